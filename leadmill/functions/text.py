@@ -15,6 +15,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, for a costly column that is filtered or joined on next.
+
+    The optimizer pushes such a filter below the column and so computes it twice. It cannot push
+    one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def empty_to_null(text: Column | str) -> Column:
     """The text, or null if it is empty. White space is not emptiness."""
     return F.nullif(as_column(text), F.lit(""))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.operators.skew import lookup_join, reads_little
-from leadmill.operators.versions import latest_per_key
+from leadmill.operators.sizing import reads_little
+from leadmill.operators.skew import lookup_join, repeatable
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.files import materialize
 
@@ -44,36 +44,31 @@ def insert_unseen(
     The batch must have one row per key. Only the table's key columns are read, and only in the
     given `partitions` if the batch is known to belong to those.
     """
-    stored = table.read(partitions)
-    if not reads_little(stored):
-        batch = materialize(batch)
-    stored = _in_range_of(stored, batch, key[0])
-    stored_keys = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
-    table.append(batch.join(stored_keys, same_key, "left_anti"))
+    table.append(_news(table.read(partitions), batch, key))
 
 
 def upsert_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
     """Store, for each key, whichever row has the later loaded_at: the old or the new.
 
-    The batch must have one row per key, and no null in a key column.
+    The batch must have one row per key, and no null in a key column. Rows that are no newer than
+    the stored ones cause no rewrite, so a whole dump can be loaded again at little cost.
     """
     if not table.exists():
         table.append(batch.repartitionByRange(*key))
         return
-    batch = materialize(batch)
+    changes = materialize(_news(table.read(), batch, key, version="loaded_at"))
     table.revise(
-        lambda stored: stored_matches(stored, batch, key),
-        lambda stored: _newest(stored, batch, key),
+        lambda stored: stored_matches(stored, changes, key),
+        lambda stored: _newest(stored, changes, key),
     )
 
 
 def update_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
     """Like `upsert_latest`, but rows whose key isn't stored are ignored."""
-    batch = materialize(batch)
+    changes = materialize(_news(table.read(), batch, key, version="loaded_at"))
     table.revise(
-        lambda stored: stored_matches(stored, batch, key),
-        lambda stored: _newest(stored, batch.join(stored, list(key), "left_semi"), key),
+        lambda stored: stored_matches(stored, changes, key),
+        lambda stored: _newest(stored, changes.join(stored, list(key), "left_semi"), key),
     )
 
 
@@ -98,6 +93,19 @@ def delete_groups(table: Dataset, groups: DataFrame) -> None:
     table.revise(lambda stored: join(stored, "left_semi"), lambda stored: join(stored, "left_anti"))
 
 
+def _news(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """The batch's rows whose key isn't stored, or only with a lower or null `version`."""
+    if not reads_little(stored):
+        batch = repeatable(batch)
+    stored = _in_range_of(stored, batch, key[0]).toDF(*(f"_stored_{n}" for n in stored.columns))
+    is_known = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
+    if version:
+        is_known.append(F.col(version) <= F.col(f"_stored_{version}"))
+    return batch.join(stored, is_known, "left_anti")
+
+
 def _in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """Bound a large table by literals, with which Parquet skips whole row groups."""
     if reads_little(stored):
@@ -106,6 +114,7 @@ def _in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
 
 def _newest(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The later of each key's one or two rows, sorted by key; a null loaded_at ranks oldest."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc_nulls_last("loaded_at")))
     versions = stored.unionByName(batch).repartitionByRange(*key)
-    # Inside a struct, a null loaded_at ranks oldest instead of being ignored.
-    return latest_per_key(versions, *key, by=F.struct("loaded_at"))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.operators.skew import lookup_join
+from leadmill.operators.skew import lookup_join, measured
 
 
 def possible_send_days(event_date: str, days: int) -> Column:
@@ -26,7 +26,7 @@ def with_response_counts(touches: DataFrame, calls: DataFrame, days: int) -> Dat
     row and no pairs of touches and calls are formed.
     """
     is_last_day = F.datediff("call_date", "_send_day") == days
-    by_send_day = (
+    by_send_day = measured(
         calls.select(
             "dealid", "call_date", F.explode(possible_send_days("call_date", days)).alias("_send_day")
         )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ ALPHABET = "etaoinshrdlcumwfgypbvkjxqz0123456789"
 
 # Blocks with more records than this are split again, up to SPLITS_PER_FIELD times for each field.
 # What is still crowded then is all but identical, and is compared in full.
-CROWDED_BLOCK = 64
+CROWDED_BLOCK = 512
 SPLITS_PER_FIELD = 2
 
 
@@ -46,7 +47,13 @@ def similar_pairs(
     should be distinct, since no split can separate copies.
     """
     key = [within, "block"]
-    crowded = records.select(within, F.lit(0).alias("block"), F.col(record_id).alias("id"), *fields)
+    crowded = records.select(
+        within,
+        F.lit(0).alias("block"),
+        F.col(record_id).alias("id"),
+        *fields,
+        *(_character_set(field).alias(f"{field}_set") for field in fields),
+    )
     splits = [(field, deal) for deal in range(SPLITS_PER_FIELD) for field in fields]
     settled = []
     for field, deal in splits:
@@ -72,14 +79,27 @@ def _deal_alphabet(classes: int, deal: int) -> list[str]:
     return dealt
 
 
+def _character_set(field: str) -> Column:
+    """One bit for each character of the alphabet that the text has."""
+    bits = (f"if(contains({field}, '{ch}'), {1 << place}L, 0L)" for place, ch in enumerate(ALPHABET))
+    return F.expr(" | ".join(bits))
+
+
 def _compare(members: DataFrame, key: list[str], fields: Sequence[str], max_edits: int) -> DataFrame:
     def side(suffix: str) -> DataFrame:
-        return members.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("id", *fields)})
-
+        own = [name for name in members.columns if name not in key]
+        return members.withColumnsRenamed({name: f"{name}_{suffix}" for name in own})
+
+    # An edit changes at most two bits of the character set, which rules out most pairs at once.
+    plausible = [
+        F.bit_count(F.col(f"{field}_set_a").bitwiseXOR(F.col(f"{field}_set_b"))) <= 2 * max_edits
+        for field in fields
+    ]
     # With a threshold, levenshtein takes linear time and gives -1 for anything farther.
     distances = {
         f"{field}_distance": F.levenshtein(f"{field}_a", f"{field}_b", max_edits) for field in fields
     }
-    candidates = pair_join(side("a"), side("b"), key).where(F.col("id_a") < F.col("id_b"))
-    measured = candidates.withColumns(distances).select("id_a", "id_b", *distances)
-    return measured.where(F.array_min(F.array(*distances)) >= 0).distinct()
+    close = [distance >= 0 for distance in distances.values()]
+    is_match = F.when(reduce(and_, plausible, F.col("id_a") < F.col("id_b")), reduce(and_, close))
+    matches = pair_join(side("a"), side("b"), key).where(is_match)
+    return matches.withColumns(distances).select("id_a", "id_b", *distances).distinct()

@@ -1,27 +1,28 @@
 """Equi-joins that spread hot keys over many tasks.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-rules out the common join to an aggregate. These joins count rows per key first and salt just the
-keys that need it. Which keys are called hot changes the plan, never the result.
+rules out the common join to an aggregate. These joins estimate the rows per key first and salt
+just the keys that need it. The estimate chooses the plan only: every row takes part in the join,
+and the result is the same whichever keys are called hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings and their defaults: a key with more rows than the first is split, and a plan
-# that reads fewer bytes than the second is not searched for such keys.
-HOT_KEY_ROWS = "spark.leadmill.hotKeyRows"
-SMALL_INPUT_BYTES = "spark.leadmill.smallInputBytes"
-DEFAULTS = {HOT_KEY_ROWS: 500_000, SMALL_INPUT_BYTES: 32 * 1024 * 1024}
+from leadmill.operators import sizing
+from leadmill.sources.files import materialize
 
 # Bounds the broadcast list of hot keys. A key beyond the list has less than a ten-thousandth
 # of the work and takes the ordinary, equally exact path.
 MAX_HOT_KEYS = 10_000
 
+# The estimate sees about this many rows of a key that is just hot, for an error of 2%.
+ROWS_SEEN_PER_HOT_KEY = 2500
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -32,11 +33,13 @@ def lookup_join(
     session's threshold; otherwise the rows of hot keys, null included, are salted.
     """
     key = _names(key)
-    if not reads_little(rows) and not _fits_broadcast(lookup):
-        hot = hot_keys(rows, key)
-        if hot is not None:
-            return _salted_join(rows, lookup, key, how, hot.withColumn("_split_left", F.lit(True)))
-    return rows.join(lookup, key, how)
+    if sizing.reads_little(rows) or sizing.fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    rows = repeatable(rows)
+    hot = hot_keys(rows, key)
+    if hot is None:
+        return rows.join(lookup, key, how)
+    return _salted_join(rows, lookup, key, how, hot.withColumn("_split_left", F.lit(True)))
 
 
 def pair_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -45,56 +48,54 @@ def pair_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> Da
     For each key that reads or makes many rows, the larger side is split and the smaller copied.
     """
     key = _names(key)
-    if not (reads_little(left) and reads_little(right)):
-        on_left, on_right = F.count_if("_left"), F.count_if(~F.col("_left"))
-        hot = _heaviest(
-            left.select(*key, F.lit(True).alias("_left"))
-            .union(right.select(*key, F.lit(False)))
-            .dropna()
-            .groupBy(*key)
-            .agg(
-                (on_left.cast("double") * on_right + on_left + on_right).alias("_rows"),
-                (on_left >= on_right).alias("_split_left"),
-            )
-        )
-        if hot is not None:
-            return _salted_join(left, right, key, "inner", hot)
-    return left.join(right, key)
+    if sizing.reads_little(left) and sizing.reads_little(right):
+        return left.join(right, key)
+    left, right = repeatable(left), repeatable(right)
+    share = _estimate_share(left)
+    # One row more than was seen, since a side can have rows that the estimate missed.
+    on_left, on_right = ((F.count_if(F.col("_left") == side) + 1) / share for side in (True, False))
+    hot = _heaviest(
+        _glimpse(left, key, share)
+        .withColumn("_left", F.lit(True))
+        .union(_glimpse(right, key, share).withColumn("_left", F.lit(False)))
+        .dropna()
+        .groupBy(*key)
+        .agg((on_left * on_right).alias("_rows"), (on_left >= on_right).alias("_split_left"))
+    )
+    return left.join(right, key) if hot is None else _salted_join(left, right, key, "inner", hot)
+
+
+def repeatable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice, and that a retried task reads in order."""
+    return rows if sizing.is_plain_scan(rows) else materialize(rows)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """A selection from large sources, written down so that the planner sees how small it is."""
+    return rows if sizing.reads_little(rows) else materialize(rows)
 
 
 def hot_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, or None if there are none.
 
-    Runs a job. The result has at most `MAX_HOT_KEYS` rows, with each key's count in `_rows`.
+    Runs a job. The result has at most `MAX_HOT_KEYS` rows, with an estimated count in `_rows`.
     """
-    if reads_little(rows):
-        return None
-    return _heaviest(rows.groupBy(*_names(key)).agg(F.count("*").alias("_rows")))
-
-
-def with_hot_key_columns(rows: DataFrame, hot: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Add the other columns of a `hot_keys` table without a shuffle; null for ordinary keys."""
-    renamed = {name: f"_hot_{name}" for name in _names(key)}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
-    marked = rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), same_key, "left")
-    return marked.drop(*renamed.values())
+    key, share = _names(key), _estimate_share(rows)
+    seen = _glimpse(rows, key, share).groupBy(*key)
+    return _heaviest(seen.agg((F.count("*") / share).alias("_rows")))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all sources of a plan together are too small for an extra pass to pay off."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return total < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
+def _estimate_share(rows: DataFrame) -> float:
+    return min(ROWS_SEEN_PER_HOT_KEY / sizing.hot_key_rows(rows.sparkSession), 1.0)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _glimpse(rows: DataFrame, key: list[str], share: float) -> DataFrame:
+    return rows.sample(fraction=share, seed=0).select(*key)
 
 
 def _heaviest(counts: DataFrame) -> DataFrame | None:
     spark = counts.sparkSession
-    too_many = F.col("_rows") > _setting(spark, HOT_KEY_ROWS)
+    too_many = F.col("_rows") > sizing.hot_key_rows(spark)
     hot = counts.where(too_many).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).toArrow()
     return spark.createDataFrame(hot, counts.schema) if hot.num_rows else None
 
@@ -104,8 +105,8 @@ def _salted_join(
 ) -> DataFrame:
     spark = left.sparkSession
     # Several salts for each task's share of rows, since salts collide when they are hashed.
-    wanted = F.ceil(F.col("_rows") * 8 / _setting(spark, HOT_KEY_ROWS))
-    ways = F.least(wanted, F.lit(8 * shuffle_partitions(spark))).cast("int")
+    wanted = F.ceil(F.col("_rows") * 8 / sizing.hot_key_rows(spark))
+    ways = F.least(wanted, F.lit(8 * sizing.shuffle_partitions(spark))).cast("int")
     hot = hot.select(*key, "_split_left", ways.alias("_ways"))
     return (
         _with_salt(left, hot, key, F.col("_split_left"))
@@ -115,25 +116,21 @@ def _salted_join(
 
 
 def _with_salt(rows: DataFrame, hot: DataFrame, key: list[str], is_split: Column) -> DataFrame:
-    # The partition id separates exact copies and, unlike rand(), is the same on a task's retry.
-    scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
+    """Give a hot key's rows one of its salts on the side that is split, and all on the other."""
+    renamed = {name: f"_hot_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
+    # A row's place separates exact copies too; in `repeatable` rows it is the same on a retry.
+    scatter = F.pmod(F.hash(F.monotonically_increasing_id()), F.col("_ways"))
     salts = (
         F.when(F.col("_ways").isNull(), F.array(F.lit(0)))
-        .when(is_split, F.array(F.pmod(scatter, F.col("_ways")).cast("int")))
+        .when(is_split, F.array(scatter))
         .otherwise(F.sequence(F.lit(0), F.col("_ways") - 1))
     )
-    marked = with_hot_key_columns(rows, hot, key).withColumn("_salts", salts)
-    return marked.select(*rows.columns, F.explode("_salts").alias("_salt"))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check will have these rows broadcast."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(DEFAULTS[name])))
+    return (
+        rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), same_key, "left")
+        .withColumn("_salts", salts)
+        .select(*rows.columns, F.explode("_salts").alias("_salt"))
+    )
 
 
 def _names(key: str | Sequence[str]) -> list[str]:

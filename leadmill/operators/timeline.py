@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadmill.operators.skew import hot_keys, shuffle_partitions, with_hot_key_columns
+from leadmill.operators.sizing import reads_little, shuffle_partitions
+from leadmill.operators.skew import hot_keys, repeatable
 from leadmill.sources.files import materialize
 
 
@@ -29,23 +31,27 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: str, *order: str) -> Timeline:
         """Order each `key`'s rows by the `order` columns. Keys must not be null."""
+        if reads_little(rows):
+            return cls(key, order, rows)
+        rows = repeatable(rows)
         hot = hot_keys(rows, key)
         if hot is None:
             return cls(key, order, rows)
-        # The serial numbers let exact copies be cut apart. They and the sampled cuts would
-        # differ if a lost task were recomputed, so each is written down before it is used.
-        is_hot = F.col("_rows").isNotNull()
-        marked = materialize(
-            with_hot_key_columns(rows, hot, key).select(
-                *rows.columns, F.when(is_hot, F.monotonically_increasing_id()).alias("_serial")
-            )
-        )
+        # Several pieces for each task, since pieces collide when they are hashed to tasks.
+        tasks = shuffle_partitions(rows.sparkSession)
+        piece_rows = math.ceil(hot.agg(F.sum("_rows")).first()[0] / (8 * tasks))
+        # Serial numbers let exact copies be cut apart. Spark would choose other cuts each time
+        # the pieces are computed, so they are written down before anything relies on them.
         pieces = materialize(
-            marked.where(F.col("_serial").isNotNull())
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order, "_serial")
-            .select(*rows.columns, F.spark_partition_id().alias("_piece"))
+            rows.join(F.broadcast(hot), key, "left_semi")
+            .withColumn("_serial", F.monotonically_increasing_id())
+            .repartitionByRange(tasks, key, *order, "_serial")
+            .sortWithinPartitions(key, *order)
+            .withColumn("_piece", F.expr(f"monotonically_increasing_id() div {piece_rows}"))
+            .drop("_serial")
         )
-        return cls(key, order, marked.where(F.col("_serial").isNull()).drop("_serial"), pieces)
+        ordinary = rows.join(F.broadcast(hot), key, "left_anti").select(*rows.columns)
+        return cls(key, order, ordinary, pieces)
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far, in no particular order."""
@@ -103,7 +109,7 @@ class Timeline:
         if self.pieces is None:
             return self
         piece = [self.key, "_piece"]
-        # Pieces are consecutive ranges, so there are at most hot keys plus partitions of them.
+        # Pieces are consecutive ranges, so they number about nine per task plus one per hot key.
         summary = F.broadcast(before.pieces.groupBy(*piece).agg(carried.alias("_carried")))
         pieces = self.pieces.join(summary, piece).withColumn(name, corrected).drop("_carried")
         return replace(self, pieces=pieces)

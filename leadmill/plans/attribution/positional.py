@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill.operators.skew import lookup_join
+from leadmill.operators.skew import lookup_join, measured
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import StoredGraph, open_graph
 from leadmill.plans.leads.cleansing import with_sale_figures
@@ -124,12 +124,14 @@ def campaign_revenue_credit(
     A lead's weights are scaled to sum to 1, so every model shares out the same totals.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    sales = (
+    sales = measured(
         with_sale_figures(read_dump(spark, input_dir, "deals"))
         .where(F.col("salesdate").isNotNull())
         .select("dealid", "salesdate", "revenue")
     )
-    touches = lookup_join(graph.touches().select("dealid", "campaign_id", "sent_at"), sales, "dealid")
+    buyers = measured(graph.contacts().join(sales, "dealid", "left_semi").select("dealid", "email"))
+    sent = graph.touches(buyers).select("dealid", "campaign_id", "sent_at")
+    touches = lookup_join(sent, sales.drop("revenue"), "dealid")
     # The decay weights are a geometric series; the other models' weights sum to 1 already.
     series = -F.expm1(-DECAY_RATE * F.col("touches")) / math.expm1(DECAY_RATE)
     total = F.when((F.col("model") == DECAY) & (F.col("touches") > 1), series).otherwise(1.0)

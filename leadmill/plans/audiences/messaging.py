@@ -66,13 +66,14 @@ CHANNELS = {channel.name: channel for channel in (EMAIL, SMS)}
 def with_audience_tests(deals: DataFrame) -> DataFrame:
     """Clean the contact points, and add outcome_code and a true or false column for each test."""
     leads = with_contact_points(deals).withColumn("outcome_code", outcome_code("lastdispo"))
-    is_terminal = contains_any("outcome_code", rules.TERMINAL_OUTCOME_CODES)
+    # One pattern rather than a test per code, since a filter would extract the code for each.
+    is_terminal = F.col("outcome_code").rlike("|".join(rules.TERMINAL_OUTCOME_CODES))
     return leads.withColumns(
         {
             "valid_email": F.col("email").isNotNull(),
             "valid_phone": F.col("home_phone").isNotNull(),
             "unsold": compact_date("salesdate").isNull(),
-            "not_terminated": F.col("outcome_code").isNotNull() & ~is_terminal,
+            "not_terminated": is_terminal.eqNullSafe(False),
             "in_group": contains_any("lead_group", rules.MESSAGE_GROUPS),
             "not_opted_out": ~is_set("dnc"),
             "eligible_status": contains_any("status", rules.MESSAGE_STATUSES),

@@ -10,6 +10,7 @@ from leadmill.functions.contacts import valid_phone, with_greeting_names
 from leadmill.functions.text import contains_any, empty_to_null, is_present, title_case
 from leadmill.operators.funnel import funnel_table, tests_passed
 from leadmill.operators.skew import lookup_join
+from leadmill.plans.leads.identity import households
 from leadmill.session import run_together
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
@@ -97,11 +98,7 @@ def crm_mail_list(spark: SparkSession, input_dir: str, output_dir: str | None =
     Reports how many leads were left after each removal.
     """
     outputs = Outputs(spark, output_dir)
-    screened = materialize(
-        with_removals_survived(*postal_inputs(spark, input_dir)).select(
-            "dealid", "status", "client_name", *ADDRESS_COLUMNS, "survived"
-        )
-    )
+    screened = _screen_leads(spark, input_dir)
     left = [F.count_if(F.col("survived") >= n).alias(name) for n, name in enumerate(FUNNEL_STEPS)]
     stored, funnel = run_together(
         spark,
@@ -126,6 +123,20 @@ def postal_lists(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return crm
 
 
+def household_mail_list(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the CRM postal list with one letter per household, to its oldest lead on the list.
+
+    Leads form a household if near-duplicate names and streets in one ZIP connect them.
+    """
+    screened = _screen_leads(spark, input_dir)
+    homes = households(screened.where(F.col("survived") == len(REMOVALS)))
+    heads = homes.where(F.col("dealid") == F.col("household_id")).drop("household_id")
+    letters = crm_letters(screened).join(heads, "dealid")
+    return Outputs(spark, output_dir).export("household_mail_list", letters)
+
+
 def mail_list_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """The leads, and their distinct streets, phones and emails, left after each CRM list removal.
 
@@ -161,6 +172,11 @@ def mail_list_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     return funnel_table(histogram, steps, first_step=0)
 
 
+def _screen_leads(spark: SparkSession, input_dir: str) -> DataFrame:
+    screened = with_removals_survived(*postal_inputs(spark, input_dir))
+    return materialize(screened.select("dealid", "status", "client_name", *ADDRESS_COLUMNS, "survived"))
+
+
 def _vendor_overlaps(leads: DataFrame, vendor: DataFrame) -> DataFrame:
     """For leads that the vendor list reaches, flags shares_id, shares_home_phone and so on.
 

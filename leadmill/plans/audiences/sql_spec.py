@@ -2,7 +2,7 @@
 
 from leadmill.functions.sql_spec import has, phone, title, ymd
 from leadmill.plans.calls.sql_spec import LAST_AGENTS_SQL
-from leadmill.plans.leads.sql_spec import CLIENT_NAMES_SQL, CONTACT_POINTS_SQL
+from leadmill.plans.leads.sql_spec import CLIENT_NAMES_SQL, CONTACT_POINTS_SQL, NEAR_DUPLICATES_SQL
 
 _LEADS = f"""
 SELECT dealid, status, lead_group, dnc, lastdispo, outcome_code, email, p.home_phone, first_name,
@@ -124,6 +124,18 @@ SELECT dealid, status, client_name, full_name, first_name, last_name,
        {title("street_address")} AS street_address, city, state, zip_code
 FROM eligible e WHERE {" AND ".join(_KEEPS.values())}"""
 
+HOUSEHOLD_LETTERS_SQL = f"""
+WITH RECURSIVE letter AS ({CRM_LETTERS_SQL}),
+link AS (SELECT unnest([dealid_a, dealid_b]) AS a, unnest([dealid_b, dealid_a]) AS b
+         FROM ({NEAR_DUPLICATES_SQL})),
+reach(dealid, member) AS (
+  SELECT dealid, dealid FROM letter
+  UNION
+  SELECT dealid, b FROM reach JOIN link ON a = member WHERE b IN (SELECT dealid FROM letter))
+SELECT * FROM letter
+JOIN (SELECT dealid, count(*) AS household_leads FROM reach GROUP BY 1 HAVING min(member) = dealid)
+  USING (dealid)"""
+
 POSTAL_FUNNEL_SQL = _POSTAL + " UNION ALL ".join(
     f"""
     SELECT {number} AS step, '{step}' AS step_name, count(*) AS leads,

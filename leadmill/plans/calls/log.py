@@ -65,12 +65,10 @@ def current_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_per_key(calls.select("dispid", "loaded_at", *columns), "dispid")
 
 
-def contact_type_counters() -> dict[str, Column]:
-    """Aggregates that count calls by their contact_type, by column name."""
-    return {
-        name: F.count_if(F.col("contact_type") == label)
-        for name, label in CONTACT_TYPE_COLUMNS.items()
-    }
+def contact_type_flags() -> list[Column]:
+    """A call's contact_type as one true or false column for each of the `CONTACT_TYPE_COLUMNS`."""
+    kind = F.col("contact_type")
+    return [(kind == label).alias(name) for name, label in CONTACT_TYPE_COLUMNS.items()]
 
 
 def call_recency() -> Column:
@@ -102,8 +100,8 @@ def find_last_agents(activity: DataFrame, agents: DataFrame) -> DataFrame:
 
 def count_contact_types(classified: DataFrame) -> DataFrame:
     """Each lead's calls by contact type; a type that it never had is null."""
-    calls = current_calls(classified, "dealid", "contact_type").dropna()
-    counts = [F.nullifzero(count).alias(name) for name, count in contact_type_counters().items()]
+    calls = current_calls(classified, "dealid", *contact_type_flags()).dropna()
+    counts = [F.nullifzero(F.count_if(name)).alias(name) for name in CONTACT_TYPE_COLUMNS]
     return calls.groupBy("dealid").agg(*counts)
 
 

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from leadmill import rules
 from leadmill.functions.outcomes import sentiment
 from leadmill.functions.text import matches_whole
-from leadmill.plans.calls.log import current_calls, with_contact_type
+from leadmill.operators.timeline import Timeline
+from leadmill.plans.calls.log import current_calls, parse_calls, with_contact_type
 from leadmill.sources.dumps import read_dump
 
 CLOCK_TIME_PATTERN = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# Attempts are reported one by one up to this number, and all later ones together with it.
+LAST_LISTED_ATTEMPT = 12
+
 
 def agent_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each agent's monthly calls, leads, contacts, appointments and sales, ranked by sales.
@@ -66,3 +70,64 @@ def best_call_times(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.count("*").alias("attempts"), F.count_if("reached").alias("contacted"))
         .withColumn("contact_rate", F.col("contacted") / F.col("attempts"))
     )
+
+
+def attempts_to_reach(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often the first, second, ... attempt gets through to a lead not reached so far.
+
+    Shows when dialling again stops paying. A lead's dated attempts are taken by date, then dispid,
+    up to and including the first that reached the person.
+    """
+    is_attempt = F.col("contact_type") != rules.ADMIN
+    attempts = current_calls(
+        with_contact_type(read_dump(spark, input_dir, "activity")),
+        "dealid",
+        "call_date",
+        F.when(is_attempt, F.col("contact_type") == rules.CONTACTED).cast("int").alias("reached"),
+    )
+    return (
+        Timeline.of(attempts.drop("loaded_at").dropna(), "dealid", "call_date", "dispid")
+        .with_position("number")
+        .with_running_sum("reached_so_far", F.col("reached"))
+        .rows()
+        .where(F.col("reached_so_far") == F.col("reached"))
+        .groupBy(F.least("number", F.lit(LAST_LISTED_ATTEMPT)).alias("attempt"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.sum("reached").alias("first_contacts"),
+            F.avg("reached").alias("contact_rate"),
+        )
+    )
+
+
+def appointment_handoffs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Completed sales by the agent who set the appointment and the agent who closed.
+
+    The fronter is whoever set the lead's last appointment on or before the day of the sale, and
+    null if there was none. Calls are folded per day first, so the calendar bounds a lead's window.
+    """
+    calls = current_calls(
+        parse_calls(read_dump(spark, input_dir, "activity")),
+        "dealid",
+        "userid",
+        "call_date",
+        (F.col("outcome") == rules.COMPLETED_SALE).alias("is_sale"),
+        F.col("outcome").contains(rules.APPOINTMENT_SET).alias("is_appointment"),
+    ).dropna(subset=["dealid", "call_date"])
+    appointment = F.when(F.col("is_appointment"), F.struct("call_date", "dispid", "userid"))
+    up_to_that_day = Window.partitionBy("dealid").orderBy("call_date")
+    waited = F.datediff("call_date", "appointment.call_date")
+    return (
+        calls.where(F.col("is_sale") | F.col("is_appointment"))
+        .groupBy("dealid", "call_date", "userid")
+        .agg(F.count_if("is_sale").alias("sales"), F.max(appointment).alias("appointment"))
+        .withColumn("appointment", F.max("appointment").over(up_to_that_day))
+        .where(F.col("sales") > 0)
+        .groupBy(F.col("appointment.userid").alias("fronter_id"), F.col("userid").alias("closer_id"))
+        .agg(
+            F.sum("sales").alias("completed_sales"),
+            (F.sum(waited * F.col("sales")) / F.sum(F.when(waited >= 0, F.col("sales")))).alias(
+                "mean_days_to_sale"
+            ),
+        )
+    )

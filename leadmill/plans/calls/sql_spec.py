@@ -71,3 +71,26 @@ FROM ({CURRENT_CALLS_SQL})
 WHERE contact_type IN ('Contacted', 'Not Contacted') AND call_date IS NOT NULL
   AND regexp_full_match(time_est, '[0-2][0-9]:[0-5][0-9]:[0-5][0-9]') AND time_est < '24'
 GROUP BY 1, 2"""
+
+ATTEMPTS_TO_REACH_SQL = f"""
+SELECT least(number, 12) AS attempt, count(*) AS calls, count(*) FILTER (reached) AS first_contacts,
+       avg(reached::INT) AS contact_rate
+FROM (SELECT contact_type = 'Contacted' AS reached, row_number() OVER history AS number
+      FROM ({CURRENT_CALLS_SQL})
+      WHERE contact_type <> 'Admin' AND dealid IS NOT NULL AND call_date IS NOT NULL
+      WINDOW history AS (PARTITION BY dealid ORDER BY call_date, dispid
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      QUALIFY bool_or(reached) OVER history IS NOT true)
+GROUP BY 1"""
+
+APPOINTMENT_HANDOFFS_SQL = f"""
+WITH dated AS (SELECT * FROM ({CURRENT_CALLS_SQL})
+               WHERE dealid IS NOT NULL AND call_date IS NOT NULL)
+SELECT fronter_id, closer_id, count(*) AS completed_sales, avg(days) AS mean_days_to_sale
+FROM (SELECT a.userid AS fronter_id, s.userid AS closer_id, s.call_date - a.call_date AS days
+      FROM dated s LEFT JOIN dated a
+        ON a.dealid = s.dealid AND a.call_date <= s.call_date AND a.outcome LIKE '%apset%'
+      WHERE s.outcome = 'sale-sales completed'
+      QUALIFY row_number() OVER (PARTITION BY s.dispid
+                                 ORDER BY a.call_date DESC, a.dispid DESC) = 1)
+GROUP BY ALL"""

@@ -13,6 +13,7 @@ from leadmill import rules
 from leadmill.plans.cases.events import (
     DEFAULT_AS_OF,
     case_attributes,
+    cases_with_closing,
     live_cases,
     read_stage_events,
     stage_gaps,
@@ -153,6 +154,32 @@ def stage_duration_summary(
     )
 
 
+def case_closing_curve(
+    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The share of cases closed by each day after the sale, per property type (Kaplan-Meier).
+
+    Averages over closed cases flatter the process, since the slow ones are still open. Here an
+    open case counts for as long as it has been watched. There is a row for each day with closings.
+    """
+    watched, duration = F.datediff(F.lit(as_of), "start_date"), F.col("days_to_close")
+    by_day = Window.partitionBy("property_type").orderBy("days")
+    from_the_end = Window.partitionBy("property_type").orderBy(F.desc("days"))
+    still_open = F.product(1 - F.col("closed") / F.col("open_before")).over(by_day)
+    return (
+        cases_with_closing(spark, input_dir)
+        .withColumn("days", F.least(duration, watched))
+        .where(F.col("days") >= 0)
+        .groupBy("property_type", "days")
+        .agg(
+            F.sum(F.count("*")).over(from_the_end).alias("open_before"),
+            F.count_if(duration <= watched).alias("closed"),
+        )
+        .where(F.col("closed") > 0)
+        .withColumn("closed_share", 1 - still_open)
+    )
+
+
 def _publish(outputs: Outputs, name: str, report: DataFrame, schema: str) -> DataFrame:
     stored = outputs.export(name, report)
     outputs.export(f"{name}_dashboard", stored.drop("hold"), schema, HEADERLESS_CSV)

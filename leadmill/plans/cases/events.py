@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadmill import rules
 from leadmill.functions.parsing import compact_date, days_between
-from leadmill.functions.text import strip, title_case
+from leadmill.functions.text import computed_once, strip, title_case
 from leadmill.operators.recode import recode
 from leadmill.operators.skew import lookup_join
 from leadmill.operators.timeline import Timeline
@@ -57,9 +57,10 @@ def stage_events(
     as_of: date = DEFAULT_AS_OF,
     fixed_labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The dated events of `cases` in the given stages: propertyid and the `EVENT_ORDER` columns.
+    """The dated events in the given stages: propertyid and the `EVENT_ORDER` columns.
 
-    Labels become stages through `fixed_labels`, or else through the aliases.
+    They come from the records of `cases` and from all rows of `case_log`. Labels become stages
+    through `fixed_labels`, or else through the aliases.
     """
     is_admin = F.col("log_name") == "admin"
     logged = case_log.select(
@@ -70,17 +71,15 @@ def stage_events(
         F.col("log_date").alias("day"),
     )
     fixed = [F.when(F.col("label") == label, name) for label, name in (fixed_labels or {}).items()]
-
-    def staged(entries: DataFrame) -> DataFrame:
-        return (
-            recode(entries, aliases, "stage", "label", "stage")
-            .withColumns({"stage": F.coalesce(*fixed, "stage"), "event_date": compact_date("day")})
-            .where(F.col("stage").isin(*stages) & F.col("event_date").isNotNull())
-            .select("propertyid", *EVENT_ORDER)
-        )
-
-    from_logs = lookup_join(staged(logged), cases.select("propertyid"), "propertyid", "left_semi")
-    return from_logs.unionByName(staged(_recorded_entries(cases, as_of)))
+    entries = logged.unionByName(_recorded_entries(cases, as_of))
+    return (
+        recode(entries, aliases, "stage", "label", "stage")
+        .withColumn("stage", F.coalesce(*fixed, "stage"))
+        .where(F.col("stage").isin(*stages) & F.col("propertyid").isNotNull())
+        .withColumn("event_date", computed_once(compact_date("day")))
+        .where(F.col("event_date").isNotNull())
+        .select("propertyid", *EVENT_ORDER)
+    )
 
 
 def read_stage_events(
@@ -91,12 +90,26 @@ def read_stage_events(
     as_of: date = DEFAULT_AS_OF,
     fixed_labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """`stage_events` with the logs and aliases of an input folder."""
+    """`stage_events` with the whole logs of an input folder.
+
+    Log rows of other cases are still among them: for callers that join `cases` after aggregating.
+    """
     case_log = read_dump(spark, input_dir, "case_log")
     aliases = read_dump(spark, input_dir, "label_aliases")
     return stage_events(cases, case_log, aliases, stages, as_of, fixed_labels)
 
 
+def read_live_events(
+    spark: SparkSession, input_dir: str, stages: Sequence[str], as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The `stage_events` of the live cases of an input folder, and of no others."""
+    cases = live_cases(spark, input_dir)
+    case_log = lookup_join(
+        read_dump(spark, input_dir, "case_log"), cases.select("propertyid"), "propertyid", "left_semi"
+    )
+    return stage_events(cases, case_log, read_dump(spark, input_dir, "label_aliases"), stages, as_of)
+
+
 def stage_gaps(events: DataFrame) -> DataFrame:
     """Rows (propertyid, stage, gap_days) that sum to the days a case took to reach each stage.
 
@@ -112,6 +125,25 @@ def stage_gaps(events: DataFrame) -> DataFrame:
     )
 
 
+def cases_with_closing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The `case_attributes` of live cases with events and a start, and days_to_close.
+
+    That runs to the first closing; it is null without one and negative for one before the start.
+    """
+    cases = live_cases(spark, input_dir)
+    closings = (
+        read_stage_events(spark, input_dir, cases, (*rules.CASE_STAGES, rules.TODAY))
+        .groupBy("propertyid")
+        .agg(F.min(F.when(F.col("stage") == rules.CLOSED, F.col("event_date"))).alias("closed_on"))
+    )
+    return (
+        case_attributes(cases)
+        .where(F.col("start_date").isNotNull())
+        .join(closings, "propertyid")
+        .withColumn("days_to_close", days_between("start_date", "closed_on"))
+    )
+
+
 def stage_visits(events: DataFrame) -> Timeline:
     """The first event of each unbroken stay in a stage, with the stay that it ended.
 
@@ -132,8 +164,7 @@ def case_stage_events(
 
     The as-of day appears as an event of the stage 'Today'. Repeated log rows stay.
     """
-    stages = (*rules.CASE_STAGES, rules.TODAY)
-    events = read_stage_events(spark, input_dir, live_cases(spark, input_dir), stages, as_of)
+    events = read_live_events(spark, input_dir, (*rules.CASE_STAGES, rules.TODAY), as_of)
     gap = F.zeroifnull(days_between("previous_date", "event_date"))
     return (
         Timeline.of(events, "propertyid", *EVENT_ORDER)
@@ -152,7 +183,8 @@ def _recorded_entries(cases: DataFrame, as_of: date) -> DataFrame:
         F.lit(f"{rules.TODAY},{as_of:%Y%m%d}"),
     )
     entries = F.posexplode(F.concat(milestones, history_segments())).alias("position", "entry")
-    fields = F.split("entry", ",")
+    # The date is the eight characters after the first comma; any later comma among them spoils it.
+    comma = F.instr("entry", ",")
     return (
         cases.where(~F.length("statusarray").eqNullSafe(1))
         .select("propertyid", entries)
@@ -160,7 +192,7 @@ def _recorded_entries(cases: DataFrame, as_of: date) -> DataFrame:
             "propertyid",
             F.lit(CASE_RECORD_RANK).alias("source_rank"),
             "position",
-            F.get(fields, 0).alias("label"),
-            F.get(fields, 1).alias("day"),
+            F.substring_index("entry", ",", 1).alias("label"),
+            F.when(comma > 0, F.substring("entry", comma + 1, 8)).alias("day"),
         )
     )

@@ -9,21 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill import rules
-from leadmill.plans.cases.events import (
-    DEFAULT_AS_OF,
-    EVENT_ORDER,
-    live_cases,
-    read_stage_events,
-    stage_visits,
-)
+from leadmill.plans.cases.events import DEFAULT_AS_OF, EVENT_ORDER, read_live_events, stage_visits
 from leadmill.sources.files import materialize
 
 
-def read_process_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The events of all live cases, without the marker for the as-of day."""
-    return read_stage_events(spark, input_dir, live_cases(spark, input_dir), rules.CASE_STAGES)
-
-
 def stage_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often cases move from one stage to another, and after how many days on average.
 
@@ -31,7 +20,7 @@ def stage_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     moves_out = F.sum("moves").over(Window.partitionBy("from_stage"))
     return (
-        stage_visits(read_process_events(spark, input_dir))
+        stage_visits(read_live_events(spark, input_dir, rules.CASE_STAGES))
         .rows()
         .where(F.col("from_stage").isNotNull())
         .groupBy("from_stage", F.col("stage").alias("to_stage"))
@@ -55,7 +44,7 @@ def case_backlog_by_day(
     horizon = F.date_add(F.lit(as_of), 1)
     next_event = F.lead("event_date").over(Window.partitionBy("propertyid").orderBy("event_date"))
     stays = (
-        read_process_events(spark, input_dir)
+        read_live_events(spark, input_dir, rules.CASE_STAGES)
         .where(F.col("event_date") < horizon)
         .groupBy("propertyid", "event_date")
         .agg(F.max_by("stage", F.struct(*EVENT_ORDER)).alias("stage"))
@@ -93,7 +82,7 @@ def expected_days_to_close(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     closes = (F.col("stage") == rules.CLOSED).cast("int")
     visits = materialize(
-        stage_visits(read_process_events(spark, input_dir))
+        stage_visits(read_live_events(spark, input_dir, rules.CASE_STAGES))
         .with_running_sum("closings_so_far", closes)
         .with_total("closings", closes)
         .rows()

@@ -104,9 +104,25 @@ SELECT backlog_date, stage, count(*) AS open_cases,
 FROM case_day d ASOF JOIN event e ON d.propertyid = e.propertyid AND backlog_date >= event_date
 WHERE stage <> 'Closed' GROUP BY ALL"""
 
+_CLOSINGS = f"""
+SELECT propertyid, property_type, start_date,
+       min(event_date) FILTER (stage = 'Closed') - start_date AS days
+FROM ({CASE_EVENTS_SQL}) JOIN ({_ATTRIBUTES}) USING (propertyid)
+WHERE start_date IS NOT NULL GROUP BY 1, 2, 3"""
+
 CASE_DURATIONS_SQL = f"""
 SELECT propertyid, coalesce(days >= 0 AND start_date < '2017-07-01', false) AS is_train,
        CASE WHEN days >= 0 THEN days END AS actual_days
-FROM (SELECT propertyid, start_date, min(event_date) FILTER (stage = 'Closed') - start_date AS days
-      FROM ({CASE_EVENTS_SQL}) JOIN ({_ATTRIBUTES}) USING (propertyid)
-      WHERE start_date IS NOT NULL GROUP BY 1, 2)"""
+FROM ({_CLOSINGS})"""
+
+CLOSING_CURVE_SQL = f"""
+WITH watch AS (SELECT *, DATE '2018-08-22' - start_date AS watched FROM ({_CLOSINGS})),
+closing AS (
+  SELECT property_type, days,
+         (SELECT count(*) FROM watch o WHERE o.property_type = w.property_type
+          AND o.watched >= w.days AND coalesce(o.days >= w.days, true)) AS open_before,
+         count(*) AS closed
+  FROM watch w WHERE days BETWEEN 0 AND watched GROUP BY 1, 2)
+SELECT *, 1 - product(1 - closed / open_before) OVER (PARTITION BY property_type ORDER BY days)
+            AS closed_share
+FROM closing"""

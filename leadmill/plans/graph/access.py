@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.contacts import valid_email
@@ -37,8 +37,8 @@ class Graph(ABC):
         """One row per campaign."""
 
     @abstractmethod
-    def call_edges(self, of: DataFrame | None = None) -> DataFrame:
-        """The call edges of some of the `contacts`, or of all."""
+    def call_edges(self, of: DataFrame | None = None, outcomes: Column | None = None) -> DataFrame:
+        """The call edges of all or some `contacts`, optionally by a condition on the outcome."""
 
     @abstractmethod
     def touches(
@@ -65,8 +65,8 @@ class DumpGraph(Graph):
     def campaigns(self) -> DataFrame:
         return self._campaigns
 
-    def call_edges(self, of: DataFrame | None = None) -> DataFrame:
-        calls = parse_calls(self._dump("activity"))
+    def call_edges(self, of: DataFrame | None = None, outcomes: Column | None = None) -> DataFrame:
+        calls = _with_outcomes(parse_calls(self._dump("activity")), outcomes)
         return tables.call_edge_rows(calls, self._contacts if of is None else of)
 
     def touches(
@@ -128,8 +128,8 @@ class StoredGraph(Graph):
     def campaigns(self) -> DataFrame:
         return self.campaign_table.read()
 
-    def call_edges(self, of: DataFrame | None = None) -> DataFrame:
-        return _of_contacts(self.call_edge_table.read(), of)
+    def call_edges(self, of: DataFrame | None = None, outcomes: Column | None = None) -> DataFrame:
+        return _of_contacts(_with_outcomes(self.call_edge_table.read(), outcomes), of)
 
     def touches(
         self, of: DataFrame | None = None, channels: Collection[str] = tables.CHANNELS
@@ -201,3 +201,7 @@ def _of_contacts(edges: DataFrame, contacts: DataFrame | None) -> DataFrame:
     if contacts is None:
         return edges
     return lookup_join(edges, contacts.select("dealid"), "dealid", "left_semi")
+
+
+def _with_outcomes(calls: DataFrame, condition: Column | None) -> DataFrame:
+    return calls if condition is None else calls.where(condition)

@@ -29,7 +29,7 @@ def campaign_conversions(
     Every pair counts, so one sale can convert several messages and the reverse.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    sales = graph.call_edges().where(F.col("outcome") == rules.COMPLETED_SALE)
+    sales = graph.call_edges(outcomes=F.col("outcome") == rules.COMPLETED_SALE)
     touches = graph.touches().select("dealid", "campaign_id", "sent_at")
     return (
         with_response_counts(touches, sales, within_days)
@@ -53,15 +53,16 @@ def email_campaign_engagement(
     Reads that are dated before their send don't enter mean_hours_to_read.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    appointments = graph.call_edges().where(F.col("outcome").contains(rules.APPOINTMENT_SET))
+    appointments = graph.call_edges(outcomes=F.col("outcome").contains(rules.APPOINTMENT_SET))
     is_read = F.col("is_read") == "1"
-    delay = F.timestamp_diff("MICROSECOND", "sent_at", "date_read") / 3.6e9
+    # Subtracted directly, since timestamp_diff would apply the session's daylight saving time.
+    seconds = (F.col("date_read") - F.col("sent_at")).cast("decimal(18, 6)").cast("double")
     touches = graph.touches(channels=[EMAIL]).select(
         "dealid",
         "campaign_id",
         "sent_at",
         is_read.alias("was_read"),
-        F.when(is_read & (F.col("date_read") >= F.col("sent_at")), delay).alias("hours_to_read"),
+        F.when(is_read & (seconds >= 0), seconds / 3600).alias("hours_to_read"),
     )
     is_booked = F.col("responses") > 0
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill import rules
-from leadmill.operators.skew import lookup_join
+from leadmill.operators.skew import lookup_join, measured
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import open_graph
 
@@ -18,9 +18,8 @@ def touches_after_opt_out(
 ) -> DataFrame:
     """Per lead and channel, the messages sent on a later day than the lead's first DNC call."""
     graph = open_graph(spark, input_dir, graph_dir)
-    opt_outs = (
-        graph.call_edges()
-        .where(F.col("outcome").startswith(rules.OPT_OUT_PREFIX))
+    opt_outs = measured(
+        graph.call_edges(outcomes=F.col("outcome").startswith(rules.OPT_OUT_PREFIX))
         .groupBy("dealid")
         .agg(F.min("call_date").alias("opted_out_on"))
     )

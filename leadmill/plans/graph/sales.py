@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadmill import rules
 from leadmill.functions.parsing import strictly_between
 from leadmill.operators.collapse import id_block, list_in_order
-from leadmill.operators.skew import lookup_join
+from leadmill.operators.skew import lookup_join, measured
 from leadmill.plans.graph.access import Graph, open_graph
 from leadmill.plans.graph.tables import EMAIL, SMS
 
@@ -32,8 +32,8 @@ def buyer_email_touches(
     messages lists their campaign names in order, with repeats; touches also counts unnamed ones.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    sold = graph.contacts().where(strictly_between("salesdate", after, before))
-    sales = graph.call_edges(sold).where(F.col("outcome") == rules.COMPLETED_SALE)
+    sold = _contacts_where(graph, strictly_between("salesdate", after, before))
+    sales = graph.call_edges(sold, outcomes=F.col("outcome") == rules.COMPLETED_SALE)
     per_campaign = graph.touches(sold, [EMAIL]).groupBy("dealid", "campaign_id").count()
     run = F.struct("campaign_name", F.col("count").cast("int").alias("times"))
     runs = F.sort_array(F.collect_list(F.when(F.col("campaign_name").isNotNull(), run)))
@@ -59,7 +59,7 @@ def won_lead_activity(
 ) -> DataFrame:
     """How many calls it took to win each lead sold in the period; uncalled leads are absent."""
     graph = open_graph(spark, input_dir, graph_dir)
-    won = graph.contacts().where(_is_won() & strictly_between("salesdate", after, before))
+    won = _contacts_where(graph, _is_won() & strictly_between("salesdate", after, before))
     calls = graph.call_edges(won).groupBy("dealid").agg(F.count("*").alias("calls"))
     return won.select("dealid", "datecr", "salesdate", "email").join(calls, "dealid")
 
@@ -76,7 +76,7 @@ def new_lead_activity(
     Undated calls come last in the list.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    created = graph.contacts().where(strictly_between("datecr", after, before))
+    created = _contacts_where(graph, strictly_between("datecr", after, before))
     block = F.struct(F.col("call_date").isNull(), "call_date", id_block("dispid"))
     histories = list_in_order(
         graph.call_edges(created), "dealid", "outcome", block, F.col("dispid"), "outcomes"
@@ -100,7 +100,7 @@ def campaign_closes(
     """
     graph = open_graph(spark, input_dir, graph_dir)
     too_late = sent_on + timedelta(days=within_days + 1)
-    buyers = graph.contacts().where(strictly_between("salesdate", sent_on, too_late))
+    buyers = _contacts_where(graph, strictly_between("salesdate", sent_on, too_late))
     campaigns = graph.campaigns().where(F.col("campaign_date") == F.lit(sent_on))
     reached = lookup_join(
         graph.touches(buyers, [SMS]).select("dealid", "campaign_id").distinct(),
@@ -120,7 +120,7 @@ def campaign_closes(
 def last_message(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
     """For every won lead, how many messages it was sent, and the last one's name and channel."""
     graph = open_graph(spark, input_dir, graph_dir)
-    won = graph.contacts().where(_is_won())
+    won = _contacts_where(graph, _is_won())
     touched = graph.touches(won).groupBy("dealid").agg(
         F.count("*").alias("messages_sent"),
         F.max_by("campaign_id", _touch_recency()).alias("campaign_id"),
@@ -150,7 +150,7 @@ def period_sale_campaigns(
     An untouched lead has one row without a campaign.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    won = graph.contacts().where(_is_won() & strictly_between("salesdate", after, before))
+    won = _contacts_where(graph, _is_won() & strictly_between("salesdate", after, before))
     latest = F.max_by("campaign_id", _touch_recency()).over(Window.partitionBy("dealid"))
     received = (
         graph.touches(won)
@@ -165,6 +165,11 @@ def period_sale_campaigns(
     )
 
 
+def _contacts_where(graph: Graph, condition: Column) -> DataFrame:
+    """Some contacts. If they prove few, they are broadcast and no other lead's edge is shuffled."""
+    return measured(graph.contacts().where(condition))
+
+
 def _is_won() -> Column:
     return F.col("status").isin(*rules.WON_LEAD_STATUSES)
 

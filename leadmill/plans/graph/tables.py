@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.parsing import compact_date, whole_number
+from leadmill.functions.text import computed_once
 from leadmill.operators.skew import lookup_join, pair_join
 from leadmill.operators.versions import earliest_per_key, latest_per_key
 from leadmill.sources.schemas import pad_to_schema
@@ -96,8 +97,9 @@ def call_edge_rows(
     A call that comes again with another lead or outcome makes a second edge.
     """
     logged = calls.where(F.col("outcome").isNotNull() & F.col("dealid").isNotNull())
-    edges = choose(pad_to_schema(logged, CALL_EDGE_SCHEMA), *CALL_EDGE_KEY)
-    return lookup_join(edges, contacts.select("dealid"), "dealid", "left_semi")
+    versions = pad_to_schema(logged, CALL_EDGE_SCHEMA)
+    attached = lookup_join(versions, contacts.select("dealid"), "dealid", "left_semi")
+    return choose(attached, *CALL_EDGE_KEY)
 
 
 def manifest_rows(entries: DataFrame, channels: Collection[str]) -> DataFrame:
@@ -129,12 +131,14 @@ def list_touch_rows(
 
 def email_touch_rows(sends: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
     """One touch per send and contact with exactly its address, with the latest engagement."""
-    addressed = sends.dropna(subset=["email_id", "email_address"]).withColumnsRenamed(
-        {"email_address": "email", "date_sent": "sent_at"}
+    addressed = (
+        sends.dropna(subset=["email_id", "email_address"])
+        .withColumnsRenamed({"email_address": "email", "date_sent": "sent_at"})
+        .withColumn("open_count", whole_number("open_count"))
     )
-    current = latest_per_key(
-        addressed.withColumn("open_count", whole_number("open_count")), "send_id", "email_id", "email"
-    )
-    of_campaign = lookup_join(current, campaigns.select("email_id", "campaign_id"), "email_id")
-    touches = pair_join(of_campaign, contacts.select("email", "dealid"), "email")
+    holders = contacts.select("dealid", computed_once(F.col("email")).alias("email"))
+    linked = pair_join(addressed, holders, "email")
+    # The email adds nothing to the key, but lets the aggregate reuse the join's partitioning.
+    current = latest_per_key(linked, "send_id", "email_id", "dealid", "email")
+    touches = lookup_join(current, campaigns.select("email_id", "campaign_id"), "email_id")
     return pad_to_schema(touches.withColumn("channel", F.lit(EMAIL)), TOUCH_SCHEMA)

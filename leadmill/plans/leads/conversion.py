@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill import rules
-from leadmill.functions.parsing import is_set
+from leadmill.functions.contacts import valid_phone
+from leadmill.functions.parsing import is_set, lowest_amount
 from leadmill.plans.calls.log import current_calls, with_contact_type
 from leadmill.plans.leads.cleansing import cleansed_leads, with_sale_figures, with_source
-from leadmill.sources.dumps import read_dump
+from leadmill.sources.dumps import read_dump, read_feed
 
 COHORT_HORIZONS = (7, 30, 60, 90, 180, 365)
 
 # The longest wait, in days, that each band holds; longer waits are '31+'.
 WAIT_BANDS = {"0": 0, "1": 1, "2-7": 7, "8-30": 30}
 
+# The lowest yearly fee of each band.
+FEE_BANDS = (0, 500, 750, 1000, 1500, 2000, 3000)
+
 
 def channel_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Leads, contacts, appointments, sales and revenue by brand, source and month of creation.
@@ -141,3 +145,64 @@ def approx_days_to_sale(spark: SparkSession, input_dir: str) -> DataFrame:
             *(quantiles[place].alias(name) for place, name in enumerate(shares)),
         )
     )
+
+
+def sales_by_fee_band(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether owners who pay higher yearly fees buy more often.
+
+    A lead's fee is the last one that could be read from its questionnaires. fee_from is the lower
+    end of its band, and null for leads without a fee.
+    """
+    fee = F.col("fee")
+    fees = (
+        read_feed(spark, input_dir, "form")
+        .withColumn("fee", lowest_amount("mfee"))
+        .groupBy("dealid")
+        .agg(F.max_by(fee, F.when(fee.isNotNull(), F.col("record_id"))).alias("fee"))
+    )
+    band = F.coalesce(*(F.when(fee >= lowest, lowest) for lowest in reversed(FEE_BANDS)))
+    return (
+        with_sale_figures(read_dump(spark, input_dir, "deals"))
+        .join(fees, "dealid", "left")
+        .groupBy(band.alias("fee_from"))
+        .agg(
+            F.count("*").alias("leads"),
+            F.sum("was_sold").alias("sold"),
+            F.avg("was_sold").alias("sale_rate"),
+            F.sum(F.col("was_sold") * F.col("revenue")).alias("revenue"),
+        )
+    )
+
+
+def tv_advert_response(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What became of the people who rang a TV advert's number, by the week of their first call.
+
+    A caller is a valid phone number. It was known if a lead with that home phone was created
+    before the day of the call, and bought if one was sold on or after that day.
+    """
+    callers = (
+        read_feed(spark, input_dir, "tv_call")
+        .groupBy(valid_phone("phone").alias("phone"))
+        .agg(F.to_date(F.min("submitted_at")).alias("rang_on"), F.count("*").alias("calls"))
+        .dropna()
+    )
+    owners = (
+        with_sale_figures(read_dump(spark, input_dir, "deals"))
+        .groupBy(valid_phone("home_phone").alias("phone"))
+        .agg(
+            F.lit(True).alias("in_crm"),
+            F.min("datecr").alias("first_created"),
+            F.max("salesdate").alias("last_sale"),
+        )
+    )
+    return (
+        callers.join(owners, "phone", "left")
+        .groupBy(F.trunc("rang_on", "week").alias("call_week"))
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.count("*").alias("callers"),
+            F.count("in_crm").alias("in_crm"),
+            F.count_if(F.col("first_created") < F.col("rang_on")).alias("known_before"),
+            F.count_if(F.col("last_sale") >= F.col("rang_on")).alias("bought"),
+        )
+    )

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from leadmill import rules
 from leadmill.functions.contacts import zip5
 from leadmill.functions.parsing import is_set
-from leadmill.functions.text import contains_any, empty_to_null, is_present
+from leadmill.functions.text import computed_once, contains_any, empty_to_null, is_present
 from leadmill.operators.collapse import first_known
 from leadmill.operators.components import connected_components
 from leadmill.operators.similarity import comparable_text, similar_pairs
-from leadmill.operators.skew import lookup_join, pair_join
+from leadmill.operators.skew import lookup_join, measured, pair_join
 from leadmill.plans.leads.cleansing import with_contact_points, with_sale_figures
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
@@ -96,16 +96,20 @@ def addressees(deals: DataFrame) -> DataFrame:
     spelling is the lowest dealid among the leads that are equal in all three.
     """
     placeholders = [text.replace(" ", "") for text in rules.PLACEHOLDER_STREETS]
-    leads = deals.select(
-        "dealid",
+    address = F.struct(
         comparable_text("client_name").alias("name"),
         comparable_text("street_address").alias("street"),
         zip5("zip_code").alias("zip5"),
-    ).where(
-        F.col("zip5").isNotNull()
-        & (F.length("name") >= MIN_TEXT_LENGTH)
-        & (F.length("street") >= MIN_TEXT_LENGTH)
-        & ~contains_any("street", placeholders)
+    )
+    leads = measured(
+        deals.select("dealid", computed_once(address).alias("address"))
+        .select("dealid", "address.*")
+        .where(
+            F.col("zip5").isNotNull()
+            & (F.length("name") >= MIN_TEXT_LENGTH)
+            & (F.length("street") >= MIN_TEXT_LENGTH)
+            & ~contains_any("street", placeholders)
+        )
     )
     key = ["zip5", "name", "street"]
     return lookup_join(leads, leads.groupBy(*key).agg(F.min("dealid").alias("spelling")), key)
@@ -117,6 +121,18 @@ def similar_spellings(leads: DataFrame) -> DataFrame:
     return similar_pairs(spellings, "spelling", "zip5", ("name", "street"), MAX_EDITS)
 
 
+def households(deals: DataFrame) -> DataFrame:
+    """Give each lead a household_id: the lowest dealid that near duplicates connect it to.
+
+    Equal spellings are tied to their first holder, so this never lists the pairs among copies.
+    """
+    leads = materialize(addressees(deals))
+    copies = leads.where(F.col("dealid") != F.col("spelling")).select("dealid", "spelling")
+    links = similar_spellings(leads).select("id_a", "id_b").union(copies).toDF("a", "b")
+    clusters = with_clusters(deals.select("dealid"), links)
+    return clusters.toDF("dealid", "household_id", "household_leads")
+
+
 def near_duplicate_leads(spark: SparkSession, input_dir: str) -> DataFrame:
     """All pairs of leads in one ZIP whose names and streets are each at most two edits apart.
 

@@ -17,12 +17,16 @@ COUNT_COLUMNS = (*log.CONTACT_TYPE_COLUMNS, *(f"{channel}_touches" for channel i
 
 def with_engagement(leads: DataFrame, activity: DataFrame, touches: DataFrame) -> DataFrame:
     """Add the `COUNT_COLUMNS`, 0 where there is nothing, and last_call and last_touch_at."""
-    lead_facing = is_lead_facing("outcome").alias("lead_facing")
     calls = log.current_calls(
-        log.with_contact_type(activity), "dealid", "userid", "call_date", "contact_type", lead_facing
+        log.with_contact_type(activity),
+        "dealid",
+        "userid",
+        "call_date",
+        is_lead_facing("outcome").alias("lead_facing"),
+        *log.contact_type_flags(),
     )
     called = calls.groupBy("dealid").agg(
-        *(count.alias(name) for name, count in log.contact_type_counters().items()),
+        *(F.count_if(name).alias(name) for name in log.CONTACT_TYPE_COLUMNS),
         F.max(F.when(F.col("lead_facing"), log.call_recency())).alias("last_call"),
     )
     touched = touches.groupBy("dealid").agg(

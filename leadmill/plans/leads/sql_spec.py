@@ -211,3 +211,26 @@ FROM (SELECT unnest(['email', 'home_phone', 'street']) AS field,
                AS contact_value
       FROM deals)
 WHERE contact_value <> '' GROUP BY ALL"""
+
+SALES_BY_FEE_BAND_SQL = f"""
+SELECT list_max(list_filter([0, 500, 750, 1000, 1500, 2000, 3000], lambda low: low <= fee))
+         AS fee_from,
+       count(*) AS leads, count(salesdate) AS sold, sold / leads AS sale_rate,
+       coalesce(sum(revenue) FILTER (salesdate IS NOT NULL), 0)::BIGINT AS revenue
+FROM ({CONTACTS_SQL})
+LEFT JOIN (SELECT dealid, arg_max(fee, record_id) AS fee FROM ({FORM_FEES_SQL}) GROUP BY 1)
+  USING (dealid)
+GROUP BY 1"""
+
+TV_ADVERT_RESPONSE_SQL = f"""
+WITH lead AS ({LEAD_MART_SQL}),
+caller AS (
+  SELECT {phone("phone")} AS number, min(submitted_at)::DATE AS rang_on, count(*) AS rings
+  FROM inbound_records WHERE feed = 'tv_call' GROUP BY 1)
+SELECT date_trunc('week', rang_on)::DATE AS call_week, sum(rings)::BIGINT AS calls,
+       count(*) AS callers, count(*) FILTER (number IN (SELECT home_phone FROM lead)) AS in_crm,
+       count(*) FILTER (EXISTS (SELECT 1 FROM lead WHERE home_phone = number AND datecr < rang_on))
+         AS known_before,
+       count(*) FILTER (EXISTS (SELECT 1 FROM lead WHERE home_phone = number
+                                AND salesdate >= rang_on)) AS bought
+FROM caller WHERE number IS NOT NULL AND rang_on IS NOT NULL GROUP BY 1"""

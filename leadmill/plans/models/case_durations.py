@@ -10,9 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
-from leadmill.functions.parsing import days_between
-from leadmill.plans.cases.events import case_attributes, live_cases, read_stage_events
+from leadmill.plans.cases.events import case_attributes, cases_with_closing, live_cases
 from leadmill.plans.models import fitting
 from leadmill.sources.files import materialize
 from leadmill.sources.outputs import Outputs
@@ -58,23 +56,11 @@ def case_duration_forecast(
     actual_days runs to the first closing and is null if there is none after the start. The report
     compares the held-out error with that of always forecasting the training median.
     """
-    live = live_cases(spark, input_dir)
-    closings = (
-        read_stage_events(spark, input_dir, live, (*rules.CASE_STAGES, rules.TODAY))
-        .groupBy("propertyid")
-        .agg(F.min(F.when(F.col("stage") == rules.CLOSED, F.col("event_date"))).alias("closed_on"))
-    )
-    duration = days_between("start_date", "closed_on")
-    is_train = F.coalesce(duration >= 0, F.lit(False)) & (F.col("start_date") < F.lit(train_before))
+    duration = F.when(F.col("days_to_close") >= 0, F.col("days_to_close"))
+    is_train = duration.isNotNull() & (F.col("start_date") < F.lit(train_before))
     cases = materialize(
-        case_attributes(live)
-        .where(F.col("start_date").isNotNull())
-        .join(closings, "propertyid")
-        .select(
-            "propertyid",
-            is_train.alias("is_train"),
-            F.when(duration >= 0, duration).alias("actual_days"),
-            *FEATURES,
+        cases_with_closing(spark, input_dir).select(
+            "propertyid", is_train.alias("is_train"), duration.alias("actual_days"), *FEATURES
         )
     )
     training = cases.where("is_train")

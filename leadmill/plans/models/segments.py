@@ -20,11 +20,19 @@ def segment_profiles(profiles: DataFrame, segments: int, seed: int = 1) -> DataF
 
     Weighted k-means on log(1 + count). Every segment is used if there are enough profiles.
     """
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+    count = profiles.count()
+    if count <= segments:
+        return _fill_empty_segments(profiles.withColumn("segment", F.lit(0)), segments)
     points = profiles.withColumn("point", array_to_vector(F.array(*map(F.log1p, COUNT_COLUMNS))))
     k_means = KMeans(
-        k=segments, featuresCol="point", weightCol="leads", predictionCol="segment", seed=seed, tol=1e-2
+        k=segments,
+        featuresCol="point",
+        weightCol="leads",
+        predictionCol="segment",
+        # Spark fails if its seeding finds too few centres, which can happen among few points.
+        initSteps=2 if count > 20 * segments else segments,
+        tol=1e-2,
+        seed=seed,
     )
     assigned = k_means.fit(points).transform(points).drop("point")
     return _fill_empty_segments(assigned, segments)
@@ -63,8 +71,8 @@ def _fill_empty_segments(profiles: DataFrame, segments: int) -> DataFrame:
     while True:
         used = profiles.groupBy("segment").agg(F.count("*"), F.max(profile)).collect()
         unused = set(range(segments)) - {row.segment for row in used}
-        variety, extreme = max(row[1:] for row in used)
-        if not unused or variety == 1:
+        variety, extreme = max((row[1:] for row in used), default=(0, None))
+        if not unused or variety <= 1:
             return profiles
         is_moved = profile == F.lit(extreme).cast("array<bigint>")
         profiles = profiles.withColumn("segment", F.when(is_moved, min(unused)).otherwise(F.col("segment")))

@@ -28,13 +28,14 @@ BUILT_IN_STAGES = (rules.SALE_DATE, rules.DOC_DATE, rules.TODAY, rules.HOLD)
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys on several rows: key_value, row_count and distinct versions.
 
-    Rows are compared by their SHA-256, so that long notes don't travel through the shuffle.
+    Rows are compared by a 128-bit digest, so that long notes don't travel through the shuffle.
     """
-    lossless = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), lossless), 256))
+    # The hash skips nulls, so it is told where they stood.
+    content = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    digest = [F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in (0, 1)]
     return (
         rows.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"), digest)
+        .groupBy(F.col(key).alias("key_value"), *digest)
         .count()
         .groupBy("key_value")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))

@@ -52,8 +52,14 @@ def csv_layout(header: bool = True, date_format: str = "yyyy-MM-dd") -> Layout:
         "dateFormat": date_format,
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
-    # Spark reads `""` as null too, unless the text for null is one that never occurs.
-    reading = {"nullValue": "￿", "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    reading = {
+        # Spark reads `""` as null too, unless the text for null is one that never occurs.
+        "nullValue": "\uffff",
+        "charToEscapeQuoteEscaping": '"',
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "enforceSchema": False,
+    }
     return Layout("csv", options, {**options, **reading})
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StructType
 
 from leadmill.functions.parsing import whole_number
 from leadmill.sources import files
@@ -37,6 +37,7 @@ class CsvDialect:
             "header": True,
             "enforceSchema": False,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "encoding": self.encoding,
             "multiLine": self.line_breaks,
         }
@@ -89,9 +90,7 @@ def read_csv_dump(
     spark: SparkSession, location: str, schema: StructType, dialect: CsvDialect = CRM_DIALECT
 ) -> DataFrame:
     """Read CSV with a header under `schema`. Text comes back as written, untrimmed."""
-    text = spark.read.options(**dialect.options()).csv(location)
-    require_columns(text.columns, schema, location)
-    return text.select(*dialect.typed(schema))
+    return _read_csv_text(spark, [location], schema, dialect).select(*dialect.typed(schema))
 
 
 def read_recipients(
@@ -102,25 +101,37 @@ def read_recipients(
     The files lie in `<input_dir>/recipients/`, or come stacked in the list_recipients dump.
     A named file that never came gives no lines.
     """
+    # A scan is planned from a list of files anyway, so this list is no larger than the plan.
+    names = None
+    if manifest is not None:
+        names = sorted({name for (name,) in manifest.select("filename").dropna().collect()})
+
     folder = f"{input_dir}/recipients"
     if not files.exists(spark, folder):
         lines = read_dump(spark, input_dir, "list_recipients")
-        return lines if manifest is None else lines.join(manifest, "filename", "left_semi")
+        return lines if names is None else lines.where(F.col("filename").isin(names))
 
     paths = [folder]
-    if manifest is not None:
-        # Spark plans a scan from a list of files, so this list is no larger than the plan.
-        named = manifest.select("filename").where(F.col("filename") != "").distinct().collect()
-        present = [name for (name,) in named if files.exists(spark, f"{folder}/{name}")]
-        paths = [f"{folder}/{_escape_glob(name)}" for name in present if "/" not in name]
+    if names is not None:
+        plain_names = [name for name in names if name.strip(".") and "/" not in name]
+        present = [name for name in plain_names if files.exists(spark, f"{folder}/{name}")]
+        paths = [f"{folder}/{_escape_glob(name)}" for name in present]
     if not paths:
         return spark.createDataFrame([], DUMP_SCHEMAS["list_recipients"])
-    schema = StructType([StructField("dealid", LongType())])
-    text = spark.read.options(**CRM_DIALECT.options()).csv(paths)
-    require_columns(text.columns, schema, folder)
+    schema = parse_schema("dealid bigint")
+    text = _read_csv_text(spark, paths, schema, CsvDialect(line_breaks=False))
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return text.select(F.url_decode(encoded_name).alias("filename"), *CRM_DIALECT.typed(schema))
 
 
+def _read_csv_text(
+    spark: SparkSession, paths: list[str], schema: StructType, dialect: CsvDialect
+) -> DataFrame:
+    """All columns that the header names, as text."""
+    text = spark.read.options(**dialect.options()).csv(paths)
+    require_columns(text.columns, schema, paths[0])
+    return text
+
+
 def _escape_glob(name: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)

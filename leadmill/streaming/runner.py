@@ -20,7 +20,7 @@ class Landing:
     job keeps looking for files; without, it ends when it has taken those that are there.
     """
 
-    location: str
+    landing_dir: str
     files_per_batch: int = 1000
     every: str | None = None
 
@@ -33,9 +33,9 @@ class Landing:
             # By default, Spark ignores a file that is dated a week before the newest one.
             maxFileAge="36500d",
         )
-        csv = f"{self.location}/{name}.csv"
+        csv = f"{self.landing_dir}/{name}.csv"
         if not files.exists(spark, csv):
-            return reader.schema(schema).parquet(f"{self.location}/{name}.parquet")
+            return reader.schema(schema).parquet(f"{self.landing_dir}/{name}.parquet")
         as_text = ", ".join(f"{column} string" for column in schema.names)
         rows = reader.schema(as_text).options(**CRM_DIALECT.options()).csv(csv)
         return rows.select(*CRM_DIALECT.typed(schema))
