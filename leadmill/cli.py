@@ -21,7 +21,7 @@ from leadmill.plans.leads import cleansing, conversion, feeds, identity, overvie
 from leadmill.plans.models import case_durations, note_types, open_scores, sale_scores, segments
 from leadmill.plans.quality import audits, call_loads
 from leadmill.session import build_session
-from leadmill.sources.datasets import latest_commit, superseded_files
+from leadmill.sources.datasets import Dataset
 from leadmill.sources.outputs import Outputs
 from leadmill.streaming import calls, emails, sign_ups
 from leadmill.streaming.runner import Landing
@@ -75,6 +75,7 @@ GRAPH_CHANGES: tuple[Job, ...] = (
     loads.merge_campaigns,
     loads.merge_activity_edges,
     loads.upsert_activity_edges,
+    loads.load_calls,
     loads.load_touches,
     loads.load_sms_touches,
     loads.load_mail_touches,
@@ -161,7 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="leadmill", description="CRM analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (*EXPORTS, *GRAPH_CHANGES, *REPORTS):
+    for job in (*EXPORTS, *GRAPH_CHANGES, *REPORTS, list_files, compact):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=description.splitlines()[0], description=description
@@ -170,17 +171,19 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job, required="graph_dir" if job in GRAPH_CHANGES else "output_dir")
         if job in REPORTS:
             command.add_argument("--output-dir", help="store the result here as Parquet")
-    command = commands.add_parser("list_files", help=inspect.getdoc(list_files))
-    command.set_defaults(job=list_files)
-    _add_options(command, list_files)
     return parser
 
 
 def list_files(spark: SparkSession, location: str, superseded: bool = False) -> None:
     """Print the files that now make up an output, or those that it no longer needs."""
-    paths = superseded_files(spark, location) if superseded else latest_commit(spark, location).files
-    for path in paths:
-        print(f"{location.rstrip('/')}/{path}")
+    dataset = Dataset.open(spark, location)
+    for path in dataset.superseded_files() if superseded else dataset.head().files:
+        print(f"{dataset.location}/{path}")
+
+
+def compact(spark: SparkSession, location: str, order_by: Sequence[str]) -> None:
+    """Merge the small files of a table that many batches have written."""
+    Dataset.open(spark, location).compact(order_by)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
                 "node", F.coalesce("final", "group").alias("group")
             )
         )
-    names = labels.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = labels.groupBy("group").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup_join(labels, names, "group").drop("group")
 
 

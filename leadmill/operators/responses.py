@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from leadmill.operators.skew import lookup_join, measured
 
 
-def possible_send_days(event_date: str, days: int) -> Column:
-    """The `days` calendar days before an event, on which a message it answers could be sent."""
-    return F.sequence(F.date_sub(event_date, days), F.date_sub(event_date, 1))
-
-
 def follows_within(event_date: Column, sent_at: Column, days: int) -> Column:
     """True if the event's midnight is after the send and less than `days` days after it."""
     midnight = event_date.cast("timestamp_ntz")
@@ -25,11 +20,10 @@ def with_response_counts(touches: DataFrame, calls: DataFrame, days: int) -> Dat
     Calls are summed onto every day on which a send could precede them, so each touch looks up one
     row and no pairs of touches and calls are formed.
     """
+    days_before = F.sequence(F.date_sub("call_date", days), F.date_sub("call_date", 1))
     is_last_day = F.datediff("call_date", "_send_day") == days
     by_send_day = measured(
-        calls.select(
-            "dealid", "call_date", F.explode(possible_send_days("call_date", days)).alias("_send_day")
-        )
+        calls.select("dealid", "call_date", F.explode(days_before).alias("_send_day"))
         .groupBy("dealid", "_send_day")
         .agg(F.count("*").alias("_in_reach"), F.count_if(is_last_day).alias("_on_last_day"))
     )

@@ -81,11 +81,13 @@ def _deal_alphabet(classes: int, deal: int) -> list[str]:
 
 def _character_set(field: str) -> Column:
     """One bit for each character of the alphabet that the text has."""
-    bits = (f"if(contains({field}, '{ch}'), {1 << place}L, 0L)" for place, ch in enumerate(ALPHABET))
+    bits = (f"if(contains({field}, '{ch}'), {1 << bit}L, 0L)" for bit, ch in enumerate(ALPHABET))
     return F.expr(" | ".join(bits))
 
 
-def _compare(members: DataFrame, key: list[str], fields: Sequence[str], max_edits: int) -> DataFrame:
+def _compare(
+    members: DataFrame, key: list[str], fields: Sequence[str], max_edits: int
+) -> DataFrame:
     def side(suffix: str) -> DataFrame:
         own = [name for name in members.columns if name not in key]
         return members.withColumnsRenamed({name: f"{name}_{suffix}" for name in own})
@@ -97,7 +99,8 @@ def _compare(members: DataFrame, key: list[str], fields: Sequence[str], max_edit
     ]
     # With a threshold, levenshtein takes linear time and gives -1 for anything farther.
     distances = {
-        f"{field}_distance": F.levenshtein(f"{field}_a", f"{field}_b", max_edits) for field in fields
+        f"{field}_distance": F.levenshtein(f"{field}_a", f"{field}_b", max_edits)
+        for field in fields
     }
     close = [distance >= 0 for distance in distances.values()]
     is_match = F.when(reduce(and_, plausible, F.col("id_a") < F.col("id_b")), reduce(and_, close))

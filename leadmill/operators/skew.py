@@ -33,7 +33,12 @@ def lookup_join(
     session's threshold; otherwise the rows of hot keys, null included, are salted.
     """
     key = _names(key)
-    if sizing.reads_little(rows) or sizing.fits_broadcast(lookup):
+    if sizing.reads_little(rows):
+        return rows.join(lookup, key, how)
+    if sizing.reads_little(lookup) and not sizing.fits_broadcast(lookup):
+        # The planner takes a join's size as the product of its sides, so let it see the real one.
+        lookup = repeatable(lookup)
+    if sizing.fits_broadcast(lookup):
         return rows.join(lookup, key, how)
     rows = repeatable(rows)
     hot = hot_keys(rows, key)
@@ -49,7 +54,10 @@ def pair_join(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> Da
     """
     key = _names(key)
     if sizing.reads_little(left) and sizing.reads_little(right):
-        return left.join(right, key)
+        # Even small inputs can make many pairs, which the task that scans them shouldn't do alone.
+        spark = left.sparkSession
+        tasks = min(spark.sparkContext.defaultParallelism, sizing.shuffle_partitions(spark))
+        return left.repartition(tasks).join(right, key)
     left, right = repeatable(left), repeatable(right)
     share = _estimate_share(left)
     # One row more than was seen, since a side can have rows that the estimate missed.

@@ -69,8 +69,9 @@ def estimate_uplift(histories: DataFrame, first_sends: DataFrame, within_days: i
         .agg(F.count("*").alias("open_leads"), F.count_if("bought").alias("open_sales"))
     )
     is_due = F.col("sent_on") == F.col("day")
+    on_own_days = lookup_join(first_sends, waves, "campaign_id").join(histories, "dealid")
     listed = (
-        _open_leads(lookup_join(first_sends, waves, "campaign_id").join(histories, "dealid"), within_days)
+        _open_leads(on_own_days, within_days)
         .groupBy("campaign_id", "day", "traits")
         .agg(
             F.count("*").alias("listed_leads"),
@@ -104,8 +105,10 @@ def campaign_uplift(
         .agg(F.to_date(F.min("sent_at")).alias("sent_on"))
         .dropna()
     )
-    effects = estimate_uplift(materialize(lead_histories(graph)), materialize(first_sends), within_days)
-    return graph.campaigns().select("campaign_id", "channel", "campaign_name").join(effects, "campaign_id")
+    histories = materialize(lead_histories(graph))
+    effects = estimate_uplift(histories, materialize(first_sends), within_days)
+    campaigns = graph.campaigns().select("campaign_id", "channel", "campaign_name")
+    return campaigns.join(effects, "campaign_id")
 
 
 def _open_leads(histories: DataFrame, within_days: int) -> DataFrame:

@@ -89,7 +89,7 @@ def screen_contacts(leads: DataFrame, last_agents: DataFrame, channel: Channel)
     lead_steps = tests_passed(F.col(test) for test in channel.lead_tests)
     is_member = F.col("lead_steps") == len(channel.lead_tests)
     contact_steps = tests_passed(F.col(test) for test in channel.contact_tests)
-    agents = last_agents.select("dealid", "agent_first", "agent_last", F.lit(True).alias("has_agent"))
+    agents = last_agents.drop("call_date", "userid").withColumn("has_agent", F.lit(True))
     return (
         leads.withColumn("lead_steps", lead_steps)
         .groupBy(F.when(is_member, F.col(channel.contact)).alias("contact"), "lead_steps")
@@ -126,7 +126,8 @@ def audience_rows(leads: DataFrame, accepted: DataFrame, channel: Channel) -> Da
     Lists of statuses are built only now, so a placeholder that was vetoed never gets one.
     """
     members = leads.where(_passes(*channel.lead_tests)).select(
-        "dealid", "email", "home_phone", "datecr", "date_asap", "client_name", "status", "lead_group"
+        "dealid", "email", "home_phone", "datecr", "date_asap", "client_name", "status",
+        "lead_group",
     )
     agents = accepted.select(F.col("contact").alias(channel.contact), "agent_first", "agent_last")
     chosen = lookup_join(members, agents, channel.contact)

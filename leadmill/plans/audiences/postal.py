@@ -174,7 +174,8 @@ def mail_list_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _screen_leads(spark: SparkSession, input_dir: str) -> DataFrame:
     screened = with_removals_survived(*postal_inputs(spark, input_dir))
-    return materialize(screened.select("dealid", "status", "client_name", *ADDRESS_COLUMNS, "survived"))
+    needed = ("dealid", "status", "client_name", *ADDRESS_COLUMNS, "survived")
+    return materialize(screened.select(*needed))
 
 
 def _vendor_overlaps(leads: DataFrame, vendor: DataFrame) -> DataFrame:

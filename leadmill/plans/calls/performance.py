@@ -117,17 +117,14 @@ def appointment_handoffs(spark: SparkSession, input_dir: str) -> DataFrame:
     appointment = F.when(F.col("is_appointment"), F.struct("call_date", "dispid", "userid"))
     up_to_that_day = Window.partitionBy("dealid").orderBy("call_date")
     waited = F.datediff("call_date", "appointment.call_date")
+    mean_wait = F.sum(waited * F.col("sales")) / F.sum(F.when(waited.isNotNull(), F.col("sales")))
     return (
         calls.where(F.col("is_sale") | F.col("is_appointment"))
         .groupBy("dealid", "call_date", "userid")
         .agg(F.count_if("is_sale").alias("sales"), F.max(appointment).alias("appointment"))
         .withColumn("appointment", F.max("appointment").over(up_to_that_day))
         .where(F.col("sales") > 0)
-        .groupBy(F.col("appointment.userid").alias("fronter_id"), F.col("userid").alias("closer_id"))
-        .agg(
-            F.sum("sales").alias("completed_sales"),
-            (F.sum(waited * F.col("sales")) / F.sum(F.when(waited >= 0, F.col("sales")))).alias(
-                "mean_days_to_sale"
-            ),
-        )
+        .withColumns({"fronter_id": F.col("appointment.userid"), "closer_id": F.col("userid")})
+        .groupBy("fronter_id", "closer_id")
+        .agg(F.sum("sales").alias("completed_sales"), mean_wait.alias("mean_days_to_sale"))
     )

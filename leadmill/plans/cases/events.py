@@ -104,10 +104,10 @@ def read_live_events(
 ) -> DataFrame:
     """The `stage_events` of the live cases of an input folder, and of no others."""
     cases = live_cases(spark, input_dir)
-    case_log = lookup_join(
-        read_dump(spark, input_dir, "case_log"), cases.select("propertyid"), "propertyid", "left_semi"
-    )
-    return stage_events(cases, case_log, read_dump(spark, input_dir, "label_aliases"), stages, as_of)
+    case_log = read_dump(spark, input_dir, "case_log")
+    aliases = read_dump(spark, input_dir, "label_aliases")
+    live_log = lookup_join(case_log, cases.select("propertyid"), "propertyid", "left_semi")
+    return stage_events(cases, live_log, aliases, stages, as_of)
 
 
 def stage_gaps(events: DataFrame) -> DataFrame:

@@ -53,12 +53,16 @@ def case_backlog_by_day(
     )
 
     def change(day: Column, opened: int, stale: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(opened).alias("opened"), F.lit(stale).alias("stale"))
+        return F.struct(
+            day.alias("day"), F.lit(opened).alias("opened"), F.lit(stale).alias("stale")
+        )
 
     # A stay that ends before it is stale turns stale on the day it ends, which cancels out.
     stale_from = F.least(F.date_add("event_date", stale_after + 1), "left_on")
     changes = F.array(
-        change(F.col("event_date"), 1, 0), change(stale_from, 0, 1), change(F.col("left_on"), -1, -1)
+        change(F.col("event_date"), opened=1, stale=0),
+        change(stale_from, opened=0, stale=1),
+        change(F.col("left_on"), opened=-1, stale=-1),
     )
     calendar = Window.partitionBy("stage").orderBy("day")
     levels = (
@@ -88,7 +92,8 @@ def expected_days_to_close(spark: SparkSession, input_dir: str) -> DataFrame:
         .rows()
         .where(F.col("closings_so_far") == closes)
     )
-    expected = _days_to_close(visits.where((F.col("closings") > 0) & F.col("from_stage").isNotNull()))
+    finished_moves = visits.where((F.col("closings") > 0) & F.col("from_stage").isNotNull())
+    expected = _days_to_close(finished_moves)
     by_stage = [F.when(F.col("last.stage") == stage, days) for stage, days in expected.items()]
     return (
         visits.where(F.col("closings") == 0)

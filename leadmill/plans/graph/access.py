@@ -103,7 +103,7 @@ class DumpGraph(Graph):
 class StoredGraph(Graph):
     """The graph's tables in a folder, or in scratch space if no location is given.
 
-    Each change is one commit and can be repeated, so a stopped load is finished by running it again.
+    Each change is one commit and can be repeated, so running a stopped load again finishes it.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
@@ -165,7 +165,8 @@ class StoredGraph(Graph):
 
     def link_email_touches(self, touches: DataFrame) -> None:
         """Add unseen email touches, as yet without send time and engagement."""
-        bare = pad_to_schema(touches.select(*tables.EMAIL_TOUCH_KEY, "channel"), tables.TOUCH_SCHEMA)
+        links = touches.select(*tables.EMAIL_TOUCH_KEY, "channel")
+        bare = pad_to_schema(links, tables.TOUCH_SCHEMA)
         merge.insert_unseen(self.touch_table, bare, tables.EMAIL_TOUCH_KEY, [tables.EMAIL])
 
     def update_email_touches(self, touches: DataFrame) -> None:

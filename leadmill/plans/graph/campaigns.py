@@ -14,7 +14,7 @@ from leadmill.plans.graph.access import open_graph
 from leadmill.plans.graph.tables import EMAIL
 from leadmill.sources.files import materialize
 
-# Sketches have 2**14 slots: the standard error is 0.8% of a reach, and 0.004 of an overlap.
+# Sketches have 2**14 slots: the standard error is 0.8% of a reach, and about 0.005 of an overlap.
 SKETCH_BITS = 14
 
 
@@ -115,7 +115,9 @@ def approx_campaign_reach(
         .touches()
         .groupBy(channel, campaign, F.trunc(F.to_date("sent_at"), "month").alias("sent_month"))
         .agg(F.count("*").alias("touches"), F.hll_sketch_agg("dealid", SKETCH_BITS).alias("leads"))
-        .groupingSets([[channel, campaign], [channel, month], [channel], []], channel, campaign, month)
+        .groupingSets(
+            [[channel, campaign], [channel, month], [channel], []], channel, campaign, month
+        )
         .agg(
             grain.alias("grain"),
             F.sum("touches").alias("touches"),
@@ -138,21 +140,18 @@ def approx_campaign_overlap(
         .touches()
         .groupBy("campaign_id")
         .agg(F.theta_sketch_agg("dealid", SKETCH_BITS).alias("leads"))
+        .withColumn("size", F.theta_sketch_estimate("leads"))
     )
     later_ids = F.slice("ids", F.col("place") + 2, F.size("ids"))
-    either = F.theta_union("leads_a", "leads_b", SKETCH_BITS)
-    # Cut down to the union's sample, both counts have the same scale and its error cancels.
-    both = F.theta_intersection(F.theta_intersection("leads_a", "leads_b"), either)
+    in_both = F.theta_sketch_estimate(F.theta_intersection("leads_a", "leads_b"))
+    in_either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         audiences.agg(F.sort_array(F.collect_list("campaign_id")).alias("ids"))
         .select("ids", F.posexplode("ids").alias("place", "campaign_a"))
         .repartition(spark.sparkContext.defaultParallelism, "campaign_a")
         .select("campaign_a", F.explode(later_ids).alias("campaign_b"))
-        .join(audiences.toDF("campaign_a", "leads_a"), "campaign_a")
-        .join(audiences.toDF("campaign_b", "leads_b"), "campaign_b")
-        .select(
-            "campaign_a",
-            "campaign_b",
-            (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("jaccard"),
-        )
+        .join(audiences.toDF("campaign_a", "leads_a", "size_a"), "campaign_a")
+        .join(audiences.toDF("campaign_b", "leads_b", "size_b"), "campaign_b")
+        .withColumn("shared", F.least(in_both, "size_a", "size_b"))
+        .select("campaign_a", "campaign_b", (F.col("shared") / in_either).alias("jaccard"))
     )

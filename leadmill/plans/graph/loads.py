@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.operators.skew import measured
 from leadmill.operators.versions import earliest_per_key, load_batches
 from leadmill.plans.calls.log import CALL_EXPORT, CALL_EXPORT_SCHEMA, parse_calls
 from leadmill.plans.graph import tables
@@ -32,23 +33,40 @@ def load_marketing_graph(
     Leads and calls come from the exports in `exports_dir`, or else from the dumps. Nodes are
     committed before edges, and a second run changes nothing. Returns the touches as stored.
     """
-    graph = StoredGraph(spark, graph_dir)
-    calls = _calls(spark, input_dir, exports_dir)
-    entries = read_dump(spark, input_dir, "campaigns")
-    graph.add_contacts(_leads(spark, input_dir, exports_dir))
+    location = StoredGraph(spark, graph_dir).location
+    merge_contacts(spark, input_dir, location, exports_dir)
+    _, touches = run_together(
+        spark,
+        lambda: load_calls(spark, input_dir, location, exports_dir),
+        lambda: load_touches(spark, input_dir, location),
+    )
+    return touches
 
-    def load_calls() -> None:
-        graph.add_outcome_types(calls)
-        graph.upsert_call_edges(tables.call_edge_rows(calls, graph.contacts()))
 
-    run_together(spark, load_calls, lambda: _load_touches(graph, input_dir, entries))
-    return graph.touches().select(*tables.TOUCH_COLUMNS)
+def load_calls(
+    spark: SparkSession,
+    input_dir: str,
+    graph_dir: str | None = None,
+    exports_dir: str | None = None,
+) -> DataFrame:
+    """Register all outcome types and upsert all call edges."""
+    graph = StoredGraph(spark, graph_dir)
+    columns = graph.call_edge_table.schema.names
+    calls = measured(_calls(spark, input_dir, exports_dir).select(*columns))
+    graph.add_outcome_types(calls)
+    graph.upsert_call_edges(tables.call_edge_rows(calls, known_contacts(graph, input_dir)))
+    return graph.call_edges().drop("loaded_at")
 
 
 def load_touches(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Register all campaigns and merge their touches on all channels, with email engagement."""
     graph = StoredGraph(spark, graph_dir)
-    _load_touches(graph, input_dir, read_dump(spark, input_dir, "campaigns"))
+    entries = read_dump(spark, input_dir, "campaigns")
+    sends = read_dump(spark, input_dir, "email_sends")
+    contacts = known_contacts(graph, input_dir)
+    graph.add_campaigns(entries)
+    graph.upsert_email_touches(tables.email_touch_rows(sends, graph.campaigns(), contacts))
+    _add_list_touches(graph, input_dir, entries, tables.LIST_CHANNELS, contacts)
     return graph.touches().select(*tables.TOUCH_COLUMNS)
 
 
@@ -188,14 +206,6 @@ def known_contacts(graph: StoredGraph, input_dir: str) -> DataFrame:
     return DumpGraph(graph.spark, input_dir).contacts()
 
 
-def _load_touches(graph: StoredGraph, input_dir: str, entries: DataFrame) -> None:
-    sends = read_dump(graph.spark, input_dir, "email_sends")
-    contacts = known_contacts(graph, input_dir)
-    graph.add_campaigns(entries)
-    graph.upsert_email_touches(tables.email_touch_rows(sends, graph.campaigns(), contacts))
-    _add_list_touches(graph, input_dir, entries, tables.LIST_CHANNELS, contacts)
-
-
 def _load_lists(graph: StoredGraph, input_dir: str, channel: str) -> DataFrame:
     entries = _entries(graph.spark, input_dir, channel)
     graph.add_campaigns(entries)
@@ -212,7 +222,8 @@ def _add_list_touches(
 ) -> None:
     manifest = tables.manifest_rows(entries, channels)
     recipients = read_recipients(graph.spark, input_dir, manifest)
-    graph.add_list_touches(tables.list_touch_rows(manifest, recipients, graph.campaigns(), contacts))
+    touches = tables.list_touch_rows(manifest, recipients, graph.campaigns(), contacts)
+    graph.add_list_touches(touches)
 
 
 def _entries(spark: SparkSession, input_dir: str, channel: str) -> DataFrame:

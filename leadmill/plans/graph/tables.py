@@ -66,9 +66,8 @@ def campaign_rows(entries: DataFrame) -> DataFrame:
     is_email, is_sms = channel == EMAIL, channel == SMS
     sms_identity = ("send_date", "sms_version", "sms_image", "sms_text")
     counts = ("category_id", "read_count", "sent_count")
-    identity = F.struct(
-        "channel", "email_id", F.when(~is_email, F.col("campaign_name")).alias("name"), *sms_identity
-    )
+    list_name = F.when(~is_email, F.col("campaign_name")).alias("name")
+    identity = F.struct("channel", "email_id", list_name, *sms_identity)
     usable = entries.where(
         (is_email & F.col("email_id").isNotNull())
         | (channel.isin(*LIST_CHANNELS) & F.col("campaign_name").isNotNull())
@@ -86,7 +85,8 @@ def campaign_rows(entries: DataFrame) -> DataFrame:
             "campaign_key": F.to_json(identity, {"ignoreNullFields": "true"}),
         }
     )
-    return earliest_per_key(pad_to_schema(described, CAMPAIGN_SCHEMA), "campaign_key", by="campaign_id")
+    candidates = pad_to_schema(described, CAMPAIGN_SCHEMA)
+    return earliest_per_key(candidates, "campaign_key", by="campaign_id")
 
 
 def call_edge_rows(

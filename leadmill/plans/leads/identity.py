@@ -80,7 +80,9 @@ def merged_lead_records(
         .groupBy("cluster_id")
         .agg(
             F.count("*").alias("leads"),
-            *(first_known(name, "dealid").alias(name) for name in ("client_name", "email", "home_phone")),
+            first_known("client_name", "dealid").alias("client_name"),
+            first_known("email", "dealid").alias("email"),
+            first_known("home_phone", "dealid").alias("home_phone"),
             F.min("datecr").alias("first_created"),
             F.max("salesdate").alias("last_sale"),
             F.bool_or(is_set("dnc")).alias("opted_out"),
@@ -141,13 +143,15 @@ def near_duplicate_leads(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     leads = materialize(addressees(read_dump(spark, input_dir, "deals")))
     repeated = leads.where(F.col("dealid") != F.col("spelling")).select("spelling").distinct()
-    pairs = similar_spellings(leads).union(repeated.select("spelling", "spelling", F.lit(0), F.lit(0)))
+    with_itself = repeated.select("spelling", "spelling", F.lit(0), F.lit(0))
+    pairs = similar_spellings(leads).union(with_itself)
     for side in ("a", "b"):
         holders = leads.select(
             F.col("spelling").alias(f"id_{side}"), F.col("dealid").alias(f"lead_{side}")
         )
         pairs = pair_join(pairs, holders, f"id_{side}")
-    return pairs.where((F.col("id_a") != F.col("id_b")) | (F.col("lead_a") < F.col("lead_b"))).select(
+    is_listed = (F.col("id_a") != F.col("id_b")) | (F.col("lead_a") < F.col("lead_b"))
+    return pairs.where(is_listed).select(
         F.least("lead_a", "lead_b").alias("dealid_a"),
         F.greatest("lead_a", "lead_b").alias("dealid_b"),
         "name_distance",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +29,12 @@ def fit_durations(training: DataFrame, cases: int) -> PipelineModel:
     rows = training.select(*FEATURES, F.log1p("actual_days").alias("label"))
     if not cases:
         rows = fitting.with_prior(rows, "label", [0])
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=fitting.HASHED_FEATURES
-    )
+    hasher = fitting.feature_hasher(FEATURES)
     regression = LinearRegression(
-        regParam=PRIOR_CASES / max(cases, 1), standardization=False, solver="l-bfgs", maxIter=30
+        regParam=PRIOR_CASES / max(cases, 1),
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=fitting.PASSES,
     )
     return PipelineModel([hasher, regression.fit(hasher.transform(rows))])
 
@@ -80,7 +80,7 @@ def case_duration_forecast(
 
 
 def forecast_new_cases(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
-    """Forecast a dump's cases with the model that `case_duration_forecast` stored in `model_dir`."""
+    """Forecast a dump's cases with the model that `case_duration_forecast` stored."""
     model = fitting.load_model(spark, model_dir, NAME)
     cases = case_attributes(live_cases(spark, input_dir))
     return with_forecast(model, cases).select("propertyid", "predicted_days")

@@ -17,9 +17,18 @@ from leadmill.sources.outputs import Outputs
 
 # Features are hashed, so no list of values is ever gathered and unseen ones need no care.
 HASHED_FEATURES = 1 << 15
+
+# Each step of a solver reads all training rows; held-out quality barely moves after this many.
+PASSES = 15
+
 SCORE_BINS = 10_000
 
 
+def feature_hasher(features: Sequence[str]) -> FeatureHasher:
+    """Hashes text and number columns into the vector `features`, skipping nulls."""
+    return FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
+
+
 def with_prior(training: DataFrame, label: str, values: Sequence[int]) -> DataFrame:
     """Add one featureless pseudo-observation per label value, as in Laplace smoothing.
 
@@ -39,22 +48,22 @@ def fit_logistic(
     The penalty is a normal prior of variance 1 / `prior_strength` on each weight. It holds back
     rare values on small data and fades as the rows grow.
     """
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = feature_hasher(features)
     rows = with_prior(training.select(*features, label), label, (0, 1))
     regression = LogisticRegression(
         labelCol=label,
         family="binomial",
         regParam=prior_strength / rows.count(),
         standardization=False,
-        maxIter=40,
-        tol=1e-5,
+        maxIter=PASSES,
     )
     return PipelineModel([hasher, regression.fit(hasher.transform(rows))])
 
 
 def with_score(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add `score`: the probability of the label 1 under a model from `fit_logistic`."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    score = vector_to_array("probability")[1].alias("score")
+    return model.transform(rows).select(*rows.columns, score)
 
 
 def ranking_quality(held_out: DataFrame, label: str) -> dict[str, Any]:

@@ -68,7 +68,7 @@ def contact_type_from_notes(
 
 
 def classify_new_notes(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
-    """Classify a dump's notes with the model that `contact_type_from_notes` stored in `model_dir`."""
+    """Classify a dump's notes with the model that `contact_type_from_notes` stored."""
     calls = current_calls(read_dump(spark, input_dir, "activity"), "description")
     model = fitting.load_model(spark, model_dir, NAME)
     classified = with_predicted_type(model, calls.where(is_present("description")))

@@ -43,11 +43,12 @@ def address_history(training: DataFrame) -> DataFrame:
 
 def send_features(sends: DataFrame, history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add the `FEATURES`. A training send's own result is taken out of its address's history."""
-    described = catalogue.where(F.col("channel") == "email").select(
-        "email_id", "entry_id", whole_number("category_id").cast("string").alias("category"), "subject"
+    emails = catalogue.where(F.col("channel") == "email")
+    campaigns = earliest_per_key(emails, "email_id", by="entry_id").select(
+        "email_id", whole_number("category_id").cast("string").alias("category"), "subject"
     )
-    campaigns = earliest_per_key(described, "email_id", by="entry_id")
-    joined = lookup_join(lookup_join(sends, campaigns, "email_id", "left"), history, "address", "left")
+    with_past = lookup_join(sends, history, "address", "left")
+    joined = lookup_join(with_past, campaigns, "email_id", "left")
 
     def others(total: str, result: int) -> Column:
         is_own = F.col("is_train") & F.col("was_read").eqNullSafe(result)

@@ -66,7 +66,7 @@ def lead_behaviour_segments(
 
 
 def _fill_empty_segments(profiles: DataFrame, segments: int) -> DataFrame:
-    """K-means can leave a segment empty; give each such one a profile of the most varied segment."""
+    """K-means can leave segments empty; give each a profile of the most varied segment."""
     profile = F.array(*COUNT_COLUMNS)
     while True:
         used = profiles.groupBy("segment").agg(F.count("*"), F.max(profile)).collect()
@@ -75,4 +75,5 @@ def _fill_empty_segments(profiles: DataFrame, segments: int) -> DataFrame:
         if not unused or variety <= 1:
             return profiles
         is_moved = profile == F.lit(extreme).cast("array<bigint>")
-        profiles = profiles.withColumn("segment", F.when(is_moved, min(unused)).otherwise(F.col("segment")))
+        segment = F.when(is_moved, min(unused)).otherwise(F.col("segment"))
+        profiles = profiles.withColumn("segment", segment)

@@ -32,14 +32,14 @@ WAVES = (
     ("lead_mart", "classified_activity", "last_agent"),
     (
         "contact_type_counts", "email_audience", "sms_audience", "vendor_mail_list",
-        "crm_mail_list", "stage_days_report", "transfer_stage_days_report", "graph_nodes",
+        "crm_mail_list", "stage_days_report", "transfer_stage_days_report", "merge_contacts",
     ),
     ("upsert_activity_edges", "load_marketing_graph"),
 )
 
-# Each step's output lies in a folder of its name, except for these.
+# Each step's output lies in a folder of its name, except for these. Contacts aren't reported.
 GRAPH_FOLDERS = {
-    "graph_nodes": None,
+    "merge_contacts": None,
     "upsert_activity_edges": "graph/call_edges",
     "load_marketing_graph": "graph/touches",
 }
@@ -68,7 +68,8 @@ def run_steps(
         return f"{output_dir}/nights/{night}/{name}.json"
 
     def complete(name: str) -> str:
-        steps[name]()
+        with files.scratch_scope():
+            steps[name]()
         files.create_json(spark, record(name), {"night": night, "input_dir": input_dir})
         log.info("Completed %s for %s", name, night)
         return name
@@ -108,11 +109,6 @@ def _steps(
     to_graph = (spark, input_dir, f"{output_dir}/graph")
     stored = {"exports_dir": output_dir}
     dated = {"as_of": as_of} if as_of else {}
-
-    def graph_nodes() -> None:
-        loads.merge_contacts(*to_graph, **stored)
-        loads.merge_disposition_types(*to_graph, **stored, batches=1)
-
     return {
         "lead_mart": partial(lead_mart, *to_exports),
         "classified_activity": partial(calls.classified_activity, *to_exports),
@@ -126,7 +122,7 @@ def _steps(
         "transfer_stage_days_report": partial(
             durations.transfer_stage_days_report, *to_exports, **dated
         ),
-        "graph_nodes": graph_nodes,
-        "upsert_activity_edges": partial(loads.upsert_activity_edges, *to_graph, **stored, batches=1),
+        "merge_contacts": partial(loads.merge_contacts, *to_graph, **stored),
+        "upsert_activity_edges": partial(loads.load_calls, *to_graph, **stored),
         "load_marketing_graph": partial(loads.load_touches, *to_graph),
     }

@@ -72,6 +72,7 @@ class Commit:
     tag: str | None = None
     schema: str | None = None
     layout: Mapping[str, Any] | None = None
+    partition_by: str | None = None
 
 
 class Dataset:
@@ -97,14 +98,14 @@ class Dataset:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Dataset:
         """The dataset at `location`, with the schema and layout that it was last written in."""
-        head = latest_commit(spark, location)
+        head = _latest_commit(spark, location)
         if not head.number:
             raise FileNotFoundError(f"{location} holds no completed output")
-        return cls(spark, location, head.schema, Layout(**head.layout))
+        return cls(spark, location, head.schema, Layout(**head.layout), head.partition_by)
 
     def head(self) -> Commit:
         """The latest commit; its number is 0 if nothing was ever committed."""
-        return latest_commit(self.spark, self.location)
+        return _latest_commit(self.spark, self.location)
 
     def exists(self) -> bool:
         """Whether anything was committed, even if it had no rows."""
@@ -126,10 +127,10 @@ class Dataset:
         head = self.head()
         self._commit(head, [path for path in head.files if not _is_in(path, partitions)], rows)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add `rows` without rewriting anything."""
         head = self.head()
-        self._commit(head, head.files, rows, tag)
+        self._commit(head, head.files, rows)
 
     def revise(self, affected: Transform, change: Transform, tag: str | None = None) -> None:
         """Rewrite only the files that hold a row which `affected` selects from the table.
@@ -145,6 +146,19 @@ class Dataset:
         kept = [path for path in head.files if path not in stale]
         self._commit(head, kept, change(self._read(sorted(stale))), tag)
 
+    def compact(self, order_by: Sequence[str]) -> None:
+        """Rewrite the many small files that batches leave as few, cut by ranges of `order_by`."""
+        head = self.head()
+        rows = self._read(head.files).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        self._commit(head, [], rows, head.tag)
+
+    def superseded_files(self) -> list[str]:
+        """The data files left over from earlier commits and failed writes."""
+        head = self.head()
+        uris = self._reader().load(f"{self.location}/data").inputFiles() if head.number else []
+        unused = set(map(_relative, uris)) - set(head.files)
+        return sorted(path for path in unused if path < f"data/{head.number + 1:08d}")
+
     def _commit(
         self, base: Commit, kept: Sequence[str], rows: DataFrame, tag: str | None = None
     ) -> None:
@@ -157,12 +171,13 @@ class Dataset:
         writer.save(f"{self.location}/{folder}", self.layout.format, **self.layout.write_options)
         uris = self._reader().load(f"{self.location}/{folder}").inputFiles()
         written = sorted(map(_relative, uris))
-        commit = Commit(number, [*kept, *written], tag, self.schema.toDDL(), asdict(self.layout))
+        reading = (self.schema.toDDL(), asdict(self.layout), self.partition_by)
+        commit = Commit(number, [*kept, *written], tag, *reading)
         files.create_json(self.spark, f"{self.location}/commits/{number:08d}.json", asdict(commit))
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return empty_table(self.spark, self.schema)
+            return _empty_table(self.spark, self.schema)
         return self._reader().load([f"{self.location}/{path}" for path in paths])
 
     def _reader(self) -> DataFrameReader:
@@ -170,24 +185,13 @@ class Dataset:
         return reader.options(**self.layout.read_options, recursiveFileLookup=True)
 
 
-def latest_commit(spark: SparkSession, location: str) -> Commit:
+def _latest_commit(spark: SparkSession, location: str) -> Commit:
     """The latest commit of the dataset at `location`, or an empty one with the number 0."""
     path = files.last_match(spark, f"{location}/commits/*.json")
     return Commit(**files.read_json(spark, path)) if path else Commit()
 
 
-def superseded_files(spark: SparkSession, location: str) -> list[str]:
-    """Data files, relative to the dataset, that only earlier commits or failed writes made."""
-    head = latest_commit(spark, location)
-    if not head.number:
-        return []
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    uris = reader.load(f"{location}/data").inputFiles()
-    unused = set(map(_relative, uris)) - set(head.files)
-    return sorted(path for path in unused if path < f"data/{head.number + 1:08d}")
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def _empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
     nulls = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)

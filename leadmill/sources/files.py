@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import tempfile
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
@@ -43,14 +47,28 @@ def create_json(spark: SparkSession, location: str, content: Any) -> None:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the cluster's shared space; it is removed when the application ends."""
+    """Make a new folder in the cluster's shared space.
+
+    It is removed when the enclosing `scratch_scope` ends, or else when the application does.
+    """
     location = f"{_shared_folder(spark)}/leadmill-{purpose}-{uuid4().hex}"
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if scope := _scratch_scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside, so that long runs don't fill the shared space."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared space and continue from there.
 

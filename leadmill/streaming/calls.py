@@ -38,8 +38,8 @@ def stream_activity_edges(
         graph.upsert_call_edges(call_edge_rows(batch, known_contacts(graph, input_dir)))
 
     calls = log.parse_calls(landing.read(spark, "activity"))
-    writer = calls.select(*graph.call_edge_table.schema.names).writeStream.foreachBatch(apply)
-    landing.run(writer, f"{graph.call_edge_table.location}/checkpoint")
+    versions = calls.select(*graph.call_edge_table.schema.names)
+    landing.run_batches(versions, apply, f"{graph.call_edge_table.location}/checkpoint")
     return graph.call_edges().drop("loaded_at")
 
 
@@ -54,7 +54,7 @@ def stream_last_agent(
     table = Dataset(spark, f"{output_dir}/live_last_agent", LAST_AGENT_SCHEMA)
 
     def candidates(calls: DataFrame) -> DataFrame:
-        return calls.where(F.col("dealid").isNotNull()).select("dealid", "call_date", "dispid", "userid")
+        return calls.dropna(subset="dealid").select("dealid", "call_date", "dispid", "userid")
 
     def refresh(added: DataFrame, withdrawn: DataFrame, before: DataFrame, tag: str) -> None:
         leads = candidates(added.union(withdrawn)).select("dealid").distinct()
@@ -81,8 +81,9 @@ def stream_daily_outcomes(spark: SparkSession, landing: Landing, output_dir: str
     """
     table = Dataset(spark, f"{output_dir}/live_daily_outcomes", DAILY_OUTCOME_SCHEMA)
     group = ("call_date", "role", "sentiment", "contact_type")
-    calls = log.classify_calls(landing.read(spark, "activity")).select("dispid", "loaded_at", *group)
-    follow_versions(landing, calls, "dispid", table, adjust_totals(table, group, "calls"))
+    calls = log.classify_calls(landing.read(spark, "activity"))
+    records = calls.select("dispid", "loaded_at", *group)
+    follow_versions(landing, records, "dispid", table, adjust_totals(table, group, "calls"))
     return table.read()
 
 
@@ -100,8 +101,8 @@ def call_spells(calls: DataFrame, max_silent_days: int = MAX_SILENT_DAYS) -> Dat
         calls.withColumn("earlier_date", F.lag("call_date").over(same_call))
         .groupBy("dealid", "call_date", "earlier_date")
         .count()
-        .withColumn("continues", F.coalesce(silence <= max_silent_days, F.lit(False)))
-        .withColumn("first_date", F.max(F.when(~F.col("continues"), F.col("call_date"))).over(lead_days))
+        .withColumn("start", F.when(silence <= max_silent_days, None).otherwise(F.col("call_date")))
+        .withColumn("first_date", F.max("start").over(lead_days))
         .groupBy("dealid", "first_date")
         .agg(
             F.max("call_date").alias("last_date"),
@@ -128,5 +129,5 @@ def stream_call_spells(spark: SparkSession, landing: Landing, output_dir: str) -
         history = lookup_join(seen.read(), leads, "dealid", "left_semi")
         replace_groups(spells, leads, call_spells(history))
 
-    landing.run(dated.writeStream.foreachBatch(apply), f"{spells.location}/checkpoint")
+    landing.run_batches(dated, apply, f"{spells.location}/checkpoint")
     return spells.read()

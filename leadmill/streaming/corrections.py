@@ -37,7 +37,7 @@ def follow_versions(
             refresh(added, changes.where(F.col("old").isNotNull()).select("old.*"), stored, tag)
         replace_groups(versions, added.select(key), added)
 
-    landing.run(records.writeStream.foreachBatch(apply), f"{result.location}/checkpoint")
+    landing.run_batches(records, apply, f"{result.location}/checkpoint")
 
 
 def adjust_totals(totals: Dataset, group: Sequence[str], count: str) -> Refresh:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill import rules
 from leadmill.functions.contacts import valid_email
 from leadmill.functions.parsing import whole_number
-from leadmill.operators.responses import follows_within, possible_send_days
+from leadmill.operators.responses import follows_within
 from leadmill.plans.calls.log import parse_calls
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
@@ -17,8 +17,8 @@ from leadmill.streaming.runner import Landing
 
 ENGAGEMENT_SCHEMA = "email_id bigint, send_day date, sends bigint, read_sends bigint, opens bigint"
 
-# The sends to one address on one day are spread over this many keys of the join's state.
-SEND_SALTS = 4
+# The sends to one address in one week are spread over this many keys of the join's state.
+SEND_SALTS = 8
 
 
 def stream_email_engagement(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_send_conversions(
             "send_id",
             F.col("date_sent").alias("sent_at"),
             F.col("email_address").alias("email"),
-            F.to_date("date_sent").alias("send_day"),
+            _period(F.to_date("date_sent")).alias("period"),
             F.pmod(F.hash("send_id"), F.lit(SEND_SALTS)).alias("salt"),
         )
         .dropna()
@@ -63,22 +63,28 @@ def stream_send_conversions(
     addresses = read_dump(spark, input_dir, "deals").select(
         "dealid", valid_email("email_address").alias("email")
     )
+    sale_period = _period(F.col("sale_date"))
     sales = (
         parse_calls(landing.read(spark, "activity"))
         .where((F.col("outcome") == rules.COMPLETED_SALE) & F.col("call_date").isNotNull())
         .select("dealid", "dispid", F.col("call_date").alias("sale_date"))
         .dropDuplicates()
         .join(addresses, "dealid")
-        .withColumn("send_day", F.explode(possible_send_days("sale_date", rules.RESPONSE_DAYS)))
+        .withColumn("period", F.explode(F.array(sale_period - 1, sale_period)))
         .withColumn("salt", F.explode(F.lit(list(range(SEND_SALTS)))))
     )
     pairs = (
-        sends.join(sales, ["email", "send_day", "salt"])
+        sends.join(sales, ["email", "period", "salt"])
         .where(follows_within(F.col("sale_date"), F.col("sent_at"), rules.RESPONSE_DAYS))
         .select("dealid", "send_id", "dispid", "sent_at", "sale_date")
         .dropDuplicates()
     )
     location = f"{output_dir}/live_send_conversions"
     writer = pairs.writeStream.format("parquet").option("path", f"{location}/data")
-    landing.run(writer, f"{location}/checkpoint")
+    landing.run(spark, writer, f"{location}/checkpoint")
     return spark.read.schema(pairs.schema).parquet(f"{location}/data")
+
+
+def _period(day: Column) -> Column:
+    """Numbers runs of days so that a sale's sends lie in its own run or the one before."""
+    return F.floor(F.unix_date(day) / rules.RESPONSE_DAYS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from leadmill.sources import files
 from leadmill.sources.dumps import CRM_DIALECT
 from leadmill.sources.schemas import DUMP_SCHEMAS, parse_schema
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -18,11 +21,13 @@ class Landing:
 
     A batch takes at most `files_per_batch` files of a dump. With `every`, such as '5 minutes', a
     job keeps looking for files; without, it ends when it has taken those that are there.
+    `state_partitions` sizes the state store of a new stream, by default like any shuffle.
     """
 
     landing_dir: str
     files_per_batch: int = 1000
     every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The arriving rows of a dump under its declared schema."""
@@ -40,10 +45,32 @@ class Landing:
         rows = reader.schema(as_text).options(**CRM_DIALECT.options()).csv(csv)
         return rows.select(*CRM_DIALECT.typed(schema))
 
-    def run(self, writer: DataStreamWriter, checkpoint_dir: str) -> None:
+    def run_batches(
+        self,
+        stream: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        checkpoint_dir: str,
+        output_mode: str = "append",
+    ) -> None:
+        """`run` a stream whose batches go to `apply`; after a stop, the last one may come again."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with files.scratch_scope():
+                apply(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy)
+        self.run(stream.sparkSession, writer, checkpoint_dir)
+
+    def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
         """Start or resume a stream and wait for it; a failed batch raises here."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
+        # A stream copies the session's settings when it starts.
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            query = writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
         try:
             query.awaitTermination()
         finally:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.contacts import valid_email
-from leadmill.operators.merge import replace_groups
+from leadmill.operators.merge import replace_groups, stored_matches
 from leadmill.plans.leads.feeds import clean_sign_ups
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
@@ -44,9 +44,10 @@ def stream_form_leads(
     )
 
     def apply(updated: DataFrame, _: int) -> None:
-        rows = materialize(updated.join(known, "email", "left"))
-        replace_groups(table, rows.select("email"), rows)
+        updated = materialize(updated)
+        emails = updated.select("email")
+        rows = updated.join(stored_matches(known, emails, ["email"]), "email", "left")
+        replace_groups(table, emails, rows)
 
-    writer = people.writeStream.outputMode("update").foreachBatch(apply)
-    landing.run(writer, f"{table.location}/checkpoint")
+    landing.run_batches(people, apply, f"{table.location}/checkpoint", output_mode="update")
     return table.read()

@@ -51,7 +51,7 @@ def assert_same_rows(actual, expected):
     """Compare two lists of sorted rows, floats up to rounding."""
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(pytest.approx(v, 1e-9) if isinstance(v, float) else v for v in wanted)
 
 
 def assert_matches_sql(frame, input_dir, sql):

@@ -31,9 +31,10 @@ STREETS = [
 PLACES = [*MISSING, "Quebec, Canada", "CANADA", "CaNaDa", *["Springfield", "o'fallon", "IL"] * 6]
 ZIPS = [*MISSING, "1234", "X0X 0X0", " 01234", *["01234", "01234-5678", "99999", "55555"] * 2]
 OUTCOMES = [
-    *MISSING, "LMS-Voicemail", "lms-voicemail", " LMS-Voicemail", "CBK-Later", "NOSALE-No", "24FOLLOW",
-    "HOLDSALE-x", "FILEUPDATE-Edited", "TEMP DNC", "DNC-Stop", "30 DAYS CBK", "-x", "SENTVO-Other",
-    "SENTVO-Sent to VO", "MTG Not Qualified (No Fraud)", "ÉCHEC-x", 'say "no",\nthen',
+    *MISSING, "LMS-Voicemail", "lms-voicemail", " LMS-Voicemail", "CBK-Later", "NOSALE-No",
+    "24FOLLOW", "HOLDSALE-x", "FILEUPDATE-Edited", "TEMP DNC", "DNC-Stop", "30 DAYS CBK", "-x",
+    "SENTVO-Other", "SENTVO-Sent to VO", "MTG Not Qualified (No Fraud)", "ÉCHEC-x",
+    'say "no",\nthen',
     *["APSET-Booked", "SALE-Sales Completed", "sale-sales completed"] * 2,
 ]
 TAGS = [*MISSING * 4, "123", "12\n", "Google", "my_ChatBot", "facebookmsg", "BBB", "ÉTÉ", "fb tv"]
@@ -77,7 +78,8 @@ def odd_tables(seed):
             dealid=pools["lead"],
         ),
         "zip_county": _rows(
-            rng, "row_no", range(12), zip=[None, "01234", "1234", "99999"], county=[None, "Ash", "Elm"]
+            rng, "row_no", range(12), zip=[None, "01234", "1234", "99999"],
+            county=[None, "Ash", "Elm"],
         ),
         "label_aliases": _aliases(),
     }
@@ -96,14 +98,15 @@ def _with_repeats(rng, rows):
 def _in_loads(rng, key, rows):
     """Give rows a load each, one version of a key per load, and repeat some."""
     loads = [datetime(2019, 1, day, 2) for day in (3, 9, 10, 16, 27)]
-    versions = {(row[key], load): {**row, "loaded_at": load} for row in rows for load in [rng.choice(loads)]}
+    loaded = [{**row, "loaded_at": rng.choice(loads)} for row in rows]
+    versions = {(row[key], row["loaded_at"]): row for row in loaded}
     return _with_repeats(rng, list(versions.values()))
 
 
 def _moments():
     """Midnights and their neighbours, whole weeks apart, so that boundaries and ties are hit."""
     days = [datetime(2019, 1, day) for day in (1, 2, 7, 8, 14, 15, 24)] + [datetime(2018, 11, 4)]
-    offsets = [timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(hours=9)]
+    offsets = [*(timedelta(microseconds=n) for n in (0, 1, -1)), timedelta(hours=9)]
     return [None, *(day + offset for day in days for offset in offsets)]
 
 
@@ -124,7 +127,8 @@ def _deals(rng, leads, pools):
         sold_tr=amounts, sold_mt=amounts, sold_tr_rev=amounts, sold_mt_rev=amounts,
         mortgage=FLAGS, hasform=FLAGS, hasapp=FLAGS, dnc=FLAGS,
         lead_group=[*MISSING, "47", "47", "12,55", "147.0", "12"], lastdispo=OUTCOMES,
-        resort_name=PLACES, reserveuser=[*MISSING, "SYSTEM", "system", "j", "jd", "JOHND", "émiló🌴"],
+        resort_name=PLACES,
+        reserveuser=[*MISSING, "SYSTEM", "system", "j", "jd", "JOHND", "émiló🌴"],
     )
 
 
@@ -145,11 +149,14 @@ def _cases(rng, pools):
 
     histories = ["|".join(segment() for _ in range(rng.randrange(1, 9))) for _ in range(14)]
     return _rows(
-        rng, "propertyid", range(40), status=[None, "2", "3", "3", "10", "10", "1j", "1D", "1d", "0"],
-        statusarray=[*MISSING, "x", "|", "🌴", *histories], startdate=CASE_DATES, doc_date=CASE_DATES,
+        rng, "propertyid", range(40),
+        status=[None, "2", "3", "3", "10", "10", "1j", "1D", "1d", "0"],
+        statusarray=[*MISSING, "x", "|", "🌴", *histories],
+        startdate=CASE_DATES, doc_date=CASE_DATES,
         mt_tr=[None, "TRANSFER", "TRANSFER", "transfer", "MORTGAGE"],
         resortfamily=[*MISSING, "sun's edge", " SUN'S EDGE\u00a0", "île-verte 2b", "\t"],
-        email=pools["email"], phone1=pools["phone"], phone2=MISSING, client=NAMES, lastdispo=OUTCOMES,
+        email=pools["email"], phone1=pools["phone"], phone2=MISSING, client=NAMES,
+        lastdispo=OUTCOMES,
     )
 
 
@@ -190,7 +197,8 @@ def _campaigns(rng):
         rng, "entry_id", range(45), channel=["email", "email", "sms", "sms", "mail", "mail", "fax"],
         campaign_name=[*MISSING, "Nov Certificate", "nov certificate", "Winter", "Émile", "Zed"],
         email_id=[None, *range(8)], category_id=COUNTS, subject=TAGS, read_count=COUNTS,
-        sent_count=COUNTS, send_date=[None, "tbd", "20190107", "20190107.0", "20190101", "20181104"],
+        sent_count=COUNTS,
+        send_date=[None, "tbd", "20190107", "20190107.0", "20190101", "20181104"],
         filename=[None, "", "a.csv", "A.csv", "b c.csv", "never.csv"], sms_version=[*MISSING, "A"],
         sms_image=[None], sms_text=[None, "Hi"], list_group=[*MISSING, "CRM"],
     )

@@ -24,7 +24,8 @@ from tests.support.dumps import call, write_dumps
 
 def mailing(entry_id, day="20190107"):
     name = f"List {entry_id}"
-    return {"entry_id": entry_id, "channel": "mail", "campaign_name": name, "filename": name, "send_date": day}
+    entry = {"entry_id": entry_id, "channel": "mail", "send_date": day}
+    return {**entry, "campaign_name": name, "filename": name}
 
 
 @pytest.fixture(params=["odd_dumps", "sample_dumps"])
@@ -135,7 +136,7 @@ def test_expected_days_equal_value_iteration(spark, folder):
 
 
 def test_uplift_finds_a_planted_effect_and_not_a_biased_list(spark, dumps):
-    # Both lists favour leads with an appointment, who buy more anyway; only the first has an effect.
+    # Both lists favour booked leads, who buy more anyway; only the first has an effect.
     rng = random.Random(5)
     deals, activity, lines = [], [], []
     for dealid in range(20_000):
@@ -143,7 +144,8 @@ def test_uplift_finds_a_planted_effect_and_not_a_biased_list(spark, dumps):
         on_list = [rng.random() < (0.7 if is_booked else 0.1) for _ in range(2)]
         buys = rng.random() < (0.30 if is_booked else 0.02) + 0.10 * on_list[0]
         created = date(2019, 1, 1) - timedelta(days=rng.randrange(200))
-        deals.append({"dealid": dealid, "datecr": f"{created:%Y%m%d}", "salesdate": "20190120" * buys})
+        sold = "20190120" if buys else None
+        deals.append({"dealid": dealid, "datecr": f"{created:%Y%m%d}", "salesdate": sold})
         activity += [call(dealid, dealid, "APSET-Booked", "20190102")] * is_booked
         lines += [{"filename": f"List {n}", "dealid": dealid} for n in (0, 1) if on_list[n]]
     folder = dumps(
@@ -159,7 +161,8 @@ def test_uplift_is_defined_on_odd_rows(spark, odd_dumps):
     effects = campaign_uplift(spark, odd_dumps).collect()
     assert {row.channel for row in effects} == {"sms", "mail"}
     for row in effects:
-        assert max(row.sales, round(row.expected_sales, 9)) <= row.matched_recipients <= row.recipients
+        assert max(row.sales, round(row.expected_sales, 9)) <= row.matched_recipients
+        assert row.matched_recipients <= row.recipients
         assert row.extra_sales_low <= row.extra_sales <= row.extra_sales_high
 
 

@@ -1,4 +1,4 @@
-"""What the export jobs write and report, on worked examples. All people are made up for the test."""
+"""What the export jobs write and report. All people are made up for the test."""
 
 import csv
 from datetime import date
@@ -10,7 +10,7 @@ from leadmill.plans.calls import log
 from leadmill.plans.cases import durations
 from leadmill.plans.leads import cleansing, feeds, identity
 from leadmill.plans.quality.call_loads import quarantine_activity
-from leadmill.sources.datasets import Dataset, latest_commit
+from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import SchemaMismatch
@@ -21,7 +21,7 @@ from tests.support.dumps import call
 def csv_lines(spark, location):
     """The lines of an export as another program would read them."""
     lines = []
-    for path in latest_commit(spark, location).files:
+    for path in Dataset.open(spark, location).head().files:
         with open(f"{location}/{path}", newline="", encoding="utf-8") as part:
             lines += csv.reader(part)
     return lines

@@ -46,7 +46,12 @@ EXAMPLES = {
     },
     outcomes.outcome_code: {"DNC-x": "DNC", "TEMP DNC": "TEMP ", "30 DAYS CBK": "3", "-x": None},
     outcomes.agent_role: {"ccbk": "Fronter", "nosale": "Closer", "fileupdate": "Other", None: None},
-    outcomes.sentiment: {"nosale": "Negative", "holdsale": "Positive", "lms": "Neutral", None: None},
+    outcomes.sentiment: {
+        "nosale": "Negative",
+        "holdsale": "Positive",
+        "lms": "Neutral",
+        None: None,
+    },
     outcomes.contact_type: {"24follow": "Not Contacted", "apset": "Contacted", "dupe": "Admin"},
     outcomes.is_lead_facing: {"lms": True, "undoholdsale": False, "temp dnc": False, None: False},
     channels.tracking_tag: {"12345": "", None: "", "Spring_ChatBot": "spring_chatbot"},
@@ -86,9 +91,12 @@ def test_title_case_agrees_with_python(spark, values):
     assert apply(spark, text.title_case, values) == {value: value.title() for value in values}
 
 
-@settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.from_regex(r"\A[0-2 +]0[01]\d[01]\d[0-3][0-9T ]?.?\Z"), min_size=100, max_size=100))
-def test_compact_date_agrees_with_the_calendar(spark, values):
+def test_compact_date_agrees_with_the_calendar_after_any_two_typos(spark):
+    values = {"20160229", "00010101", "15821010"}
+    typos = ["", *"0139 -+T.\té"]
+    for _ in range(2):
+        values |= {v[:at] + typo + v[at + 1 :] for v in values for at in range(9) for typo in typos}
+
     def expected(value):
         try:
             return date.fromisoformat(value[:8]) if re.match("[0-9]{8}", value) else None

@@ -30,8 +30,8 @@ def graph(spark, loaded, out):
 
 
 def content(graph):
-    readers = (graph.contacts, graph.outcome_types, graph.campaigns, graph.call_edges, graph.touches)
-    return [rows_of(read()) for read in readers]
+    nodes = (graph.contacts(), graph.outcome_types(), graph.campaigns())
+    return [rows_of(table) for table in (*nodes, graph.call_edges(), graph.touches())]
 
 
 def test_a_second_load_changes_nothing(spark, odd_dumps, graph):
@@ -132,6 +132,7 @@ def test_reports_read_a_stored_graph_without_the_dumps(spark, odd_dumps, loaded,
 
 def test_any_attribute_can_be_audited(spark, odd_dumps, loaded):
     from_dumps = audit_missing_attribute(spark, odd_dumps, attribute="brand")
-    assert rows_of(from_dumps) == rows_of(audit_missing_attribute(spark, odd_dumps, loaded, "brand"))
+    as_stored = audit_missing_attribute(spark, odd_dumps, loaded, "brand")
+    assert rows_of(from_dumps) == rows_of(as_stored)
     without_brand = StoredGraph(spark, loaded).contacts().where("brand IS NULL")
     assert from_dumps.where("node_label = 'contact'").count() == without_brand.count() > 0

@@ -63,7 +63,8 @@ def test_held_out_results_change_no_score(spark, odd_dumps, dumps):
         if send["date_sent"] and send["date_sent"].year == 2019 and send["is_read"] == "0":
             send["is_read"] = "1"
     changed = dumps(**tables)
-    for job, key in ((sale_scores.lead_sale_scores, "dealid"), (open_scores.email_open_scores, "send_id")):
+    keys = {sale_scores.lead_sale_scores: "dealid", open_scores.email_open_scores: "send_id"}
+    for job, key in keys.items():
         before, after = (dict(rows_of(job(spark, f), key, "score")) for f in (odd_dumps, changed))
         assert all(0 <= score <= 1 for score in before.values())
         assert after == pytest.approx(before, abs=1e-9)
@@ -105,7 +106,9 @@ def test_segments_explain_much_of_the_variance(spark, sample_dumps, out):
 
 @pytest.mark.parametrize("distinct_profiles", [0, 1, 3, 6, 7])
 def test_all_segments_are_used_if_the_profiles_allow(spark, distinct_profiles):
-    rows = [(10**6 + n if n else 0, 0, 0, 0, 0, 0, 1 if n else 10**6) for n in range(distinct_profiles)]
+    # One heavy profile, and far from it light ones that can barely be told apart.
+    profiles = [(0, 0, 0, 0, 0, 0, 10**6), *((10**6 + n, 0, 0, 0, 0, 0, 1) for n in range(1, 7))]
+    rows = profiles[:distinct_profiles]
     schema = ", ".join(f"{name} bigint" for name in (*COUNT_COLUMNS, "leads"))
     assigned = segments.segment_profiles(spark.createDataFrame(rows, schema), 6)
     used = {segment for (segment,) in rows_of(assigned, "segment")}

@@ -27,8 +27,11 @@ def test_a_restart_skips_complete_outputs_and_finishes_the_rest(spark, odd_dumps
     assert counts["load_marketing_graph"] == len(sql_rows(odd_dumps, TOUCHES_SQL))
     outputs = Outputs(spark, out)
     assert_matches_sql(outputs.read("sms_audience"), odd_dumps, SMS_AUDIENCE_SQL)
-    assert_matches_sql(outputs.read("graph/call_edges").drop("loaded_at"), odd_dumps, CALL_EDGES_SQL)
-    assert "lead_mart" in nightly.run_steps(spark, odd_dumps, out, "tuesday", stop_after="lead_mart")
+    edges = outputs.read("graph/call_edges").drop("loaded_at")
+    assert_matches_sql(edges, odd_dumps, CALL_EDGES_SQL)
+
+    next_night = nightly.run_steps(spark, odd_dumps, out, "tuesday", stop_after="lead_mart")
+    assert "lead_mart" in next_night
 
 
 def test_empty_dumps_give_empty_outputs(spark, empty_dumps, out):

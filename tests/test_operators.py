@@ -97,10 +97,12 @@ def test_similar_pairs_loses_no_pair(spark, crowded_block):
     def mistyped(text):
         for _ in range(rng.randrange(3)):
             at = rng.randrange(len(text))
-            text = text[:at] + rng.choice(["", rng.choice(ALPHABET)]) + text[at + rng.randrange(2) :]
+            typed = rng.choice(["", rng.choice(ALPHABET)])
+            text = text[:at] + typed + text[at + rng.randrange(2) :]
         return text
 
-    originals = [["".join(rng.choices(ALPHABET, k=size)) for _ in "xy"] for size in (4, 9, 20, 200) * 3]
+    lengths = (4, 9, 20, 200) * 3
+    originals = [["".join(rng.choices(ALPHABET, k=length)) for _ in "xy"] for length in lengths]
     spellings = {(rng.randrange(2), mistyped(x), mistyped(y)) for x, y in originals * 12}
     records = table(
         spark, [(n, *row) for n, row in enumerate(spellings)], "n int, zone int, x string, y string"

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from leadmill.plans.leads.cleansing import ingest_lead_dump
 from leadmill.sources import files
-from leadmill.sources.datasets import Dataset, superseded_files
+from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump, read_recipients
 from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import SchemaMismatch
 from tests.support.compare import rows_of
 
+AWKWARD_TEXTS = st.text('a ,"\\\r\n\t#\0é🌴﻿', max_size=6)
+
 
 def test_a_csv_dump_is_matched_by_header_and_keeps_its_text(spark, tmp_path):
     content = 'lname,extra,userid,fname\r\n" O""Ré, \\",x,7.0,"two\nlines"\r\nNA,,n/a,""\r\n'
@@ -42,13 +44,15 @@ def test_a_missing_dump_column_or_type_is_an_error(spark, tmp_path):
     (tmp_path / "agents.csv").write_text("userid,fname\n1,Al\n")
     with pytest.raises(SchemaMismatch, match="lname"):
         read_dump(spark, str(tmp_path), "agents")
-    spark.sql("SELECT 1L row_no, 1234 zip, 'Ash' county").write.parquet(f"{tmp_path}/zip_county.parquet")
+    numeric_zip = spark.sql("SELECT 1L row_no, 1234 zip, 'Ash' county")
+    numeric_zip.write.parquet(f"{tmp_path}/zip_county.parquet")
     with pytest.raises(SchemaMismatch, match="zip"):
         read_dump(spark, str(tmp_path), "zip_county")
 
 
 def test_parquet_integers_are_widened_and_extra_columns_ignored(spark, tmp_path):
-    spark.sql("SELECT 'Yu' lname, 1 userid, 'Al' fname, 0 x").write.parquet(f"{tmp_path}/agents.parquet")
+    written = spark.sql("SELECT 'Yu' lname, 1 userid, 'Al' fname, 0 extra")
+    written.write.parquet(f"{tmp_path}/agents.parquet")
     agents = read_dump(spark, str(tmp_path), "agents")
     assert agents.dtypes == [("userid", "bigint"), ("fname", "string"), ("lname", "string")]
 
@@ -64,7 +68,7 @@ def test_only_the_recipient_files_of_the_manifest_are_read(spark, tmp_path):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.none() | st.text('a ,"\\\r\n\t#\0é🌴\ufeff', max_size=6), min_size=200, max_size=200))
+@given(st.lists(st.none() | AWKWARD_TEXTS, min_size=200, max_size=200))
 def test_exports_read_back_exactly(spark, texts):
     moment = datetime(2018, 11, 4, 0, 30, 0, 1)
     rows = [(text, number, moment, date(1500, 1, 1), text) for number, text in enumerate(texts)]
@@ -75,7 +79,7 @@ def test_exports_read_back_exactly(spark, texts):
 def test_a_failed_write_leaves_the_previous_content(spark, out):
     table = Dataset(spark, out, "id bigint")
     table.replace(spark.range(3))
-    broken = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
+    broken = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost'))")
     with pytest.raises(Exception, match="lost"):
         table.replace(broken.toDF("id"))
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
@@ -95,7 +99,7 @@ def test_a_reader_keeps_its_version_and_old_files_are_listed(spark, out):
     before, old_files = table.read(), table.head().files
     table.replace(spark.range(5, 6))
     assert (rows_of(before), rows_of(Dataset.open(spark, out).read())) == ([(0,), (1,)], [(5,)])
-    assert superseded_files(spark, out) == old_files
+    assert table.superseded_files() == old_files
 
 
 def test_a_revision_rewrites_only_the_files_it_affects(spark, out):
@@ -124,3 +128,20 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     folder = files.scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(folder).parent == Path(shared)
+
+
+def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
+    before = files.scratch_folder(spark, "test")
+    with files.scratch_scope():
+        inside = files.scratch_folder(spark, "test")
+    after = files.scratch_folder(spark, "test")
+    assert [files.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
+def test_compaction_keeps_rows_partitions_and_tag(spark, out):
+    table = Dataset(spark, out, "id bigint, kind string", partition_by="kind")
+    rows = spark.range(8, numPartitions=8).selectExpr("id", "if(id < 3, 'a', 'b') AS kind")
+    table.replace(rows, tag="x")
+    Dataset.open(spark, out).compact(["id"])
+    assert (len(table.head().files), table.head().tag, table.read().count()) == (2, "x", 8)
+    assert rows_of(table.read(["a"]), "id") == [(0,), (1,), (2,)]

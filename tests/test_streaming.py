@@ -54,7 +54,7 @@ def test_an_older_version_of_an_edge_changes_nothing(spark, dumps, landing, arri
     assert stopped_then_resumed(run, "call_edges/commits") == [(1, 50), (2, None)]
 
 
-def test_a_corrected_call_hands_a_lead_back_to_its_earlier_agent(spark, dumps, landing, arrive, out):
+def test_a_correction_hands_a_lead_back_to_its_earlier_agent(spark, dumps, landing, arrive, out):
     def run():
         return rows_of(calls.stream_last_agent(spark, landing, dumps(), out), "dealid", "userid")
 
@@ -115,7 +115,8 @@ def test_a_pair_is_appended_once_whichever_side_comes_first(spark, dumps, landin
     leads = dumps(deals=[{"dealid": 1, "email_address": "A@mail.example"}])
 
     def run():
-        return rows_of(emails.stream_send_conversions(spark, landing, leads, out), "send_id", "dispid")
+        pairs = emails.stream_send_conversions(spark, landing, leads, out)
+        return rows_of(pairs, "send_id", "dispid")
 
     arrive("email_sends", send(1, 0))
     arrive("activity", call(1, 1, SALE, "20190107"), call(2, 1, SALE, "20190108"))
