@@ -76,6 +76,6 @@ def classify_new_notes(spark: SparkSession, input_dir: str, model_dir: str) -> D
 
 
 def _words() -> Column:
-    """The lower-cased words of the whole note. Numbers are references and amounts, and left out."""
+    """The lower-cased words of the whole note. Numbers say nothing and are left out."""
     note = F.lower(F.coalesce("description", F.lit("")))
     return F.regexp_extract_all(note, F.lit(r"\p{L}+"), 0)

@@ -46,8 +46,9 @@ def stream_send_conversions(
     """Append, once, each pair of an email and a completed sale that follows it within a week.
 
     This is a join of two streams. Sales are the few, so they get the lead's address and are copied
-    to every key that a matching send could have; the many sends are stored once and never meet
-    the lead table. Either side may come first, so the join's state is kept for good: use RocksDB.
+    to every key that a matching send could have; the many sends never meet the lead table. Repeats
+    are dropped before the join, so the state grows with the rows and not with the pairs. Either
+    side may come first, so that state is kept for good: use the RocksDB state store.
     """
     sends = (
         landing.read(spark, "email_sends")
@@ -59,6 +60,7 @@ def stream_send_conversions(
             F.pmod(F.hash("send_id"), F.lit(SEND_SALTS)).alias("salt"),
         )
         .dropna()
+        .dropDuplicates()
     )
     addresses = read_dump(spark, input_dir, "deals").select(
         "dealid", valid_email("email_address").alias("email")
@@ -77,7 +79,6 @@ def stream_send_conversions(
         sends.join(sales, ["email", "period", "salt"])
         .where(follows_within(F.col("sale_date"), F.col("sent_at"), rules.RESPONSE_DAYS))
         .select("dealid", "send_id", "dispid", "sent_at", "sale_date")
-        .dropDuplicates()
     )
     location = f"{output_dir}/live_send_conversions"
     writer = pairs.writeStream.format("parquet").option("path", f"{location}/data")

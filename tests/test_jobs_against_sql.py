@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL gives that result, on ordinary and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leadmill.plans.attribution import positional
@@ -120,17 +122,29 @@ def name_of(job):
     return job.__name__
 
 
-@pytest.mark.parametrize("job", SPECS, ids=name_of)
-def test_on_odd_rows(spark, odd_dumps, job):
-    result = job(spark, odd_dumps)
-    assert assert_matches_sql(result, odd_dumps, SPECS[job]), "the odd rows should reach every job"
-    plan = physical_plan(result)
-    assert not [step for step in SLOW_STEPS if step in plan]
+@pytest.fixture(scope="module", params=["odd_dumps", "sample_dumps"])
+def comparisons(request, spark):
+    """Run and compare the selected jobs several at a time, since one alone leaves cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["job"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
+
+    def compare(job):
+        result = job(spark, folder)
+        return assert_matches_sql(result, folder, SPECS[job]), physical_plan(result)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {job: pool.submit(compare, job) for job in SPECS if job in selected}
 
 
 @pytest.mark.parametrize("job", SPECS, ids=name_of)
-def test_on_sample_dumps(spark, sample_dumps, job):
-    assert_matches_sql(job(spark, sample_dumps), sample_dumps, SPECS[job])
+def test_result_and_plan(comparisons, job):
+    rows, plan = comparisons[job].result()
+    assert rows, "the dumps should give every job something to return"
+    assert not [step for step in SLOW_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("job", SPLITTING_JOBS, ids=name_of)

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from leadmill.plans.leads.cleansing import ingest_lead_dump
 from leadmill.sources import files
