@@ -10,17 +10,20 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.skew import lookup_join, measured
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import StoredGraph, open_graph
+from leadmill.plans.graph.tables import touch_totals
 from leadmill.plans.leads.cleansing import with_sale_figures
 from leadmill.sources.dumps import read_dump
+from leadmill.sources.schemas import parse_schema
 
 LAST_TOUCH, FIRST_TOUCH, LINEAR, DECAY = "lastTouch", "firstTouch", "linearTouch", "expDecay"
 MODELS = (LAST_TOUCH, FIRST_TOUCH, LINEAR, DECAY)
+END_MODELS = {LAST_TOUCH, FIRST_TOUCH}
 DECAY_RATE = 0.7
 
 ATTRIBUTION_SCHEMA = """
@@ -32,31 +35,18 @@ def attribute(touches: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     """The rows of all the given models, in `ATTRIBUTION_SCHEMA`, from one pass over the touches."""
     if not models or not set(models) <= set(MODELS):
         raise ValueError(f"Choose models among {', '.join(MODELS)}, not {list(models)}")
-    dated = touches.select("dealid", "campaign_id", F.col("sent_at").alias("touch_time")).dropna()
-    placed = _all_places(dated) if {LINEAR, DECAY} & set(models) else _outer_places(dated)
-    shares = [
-        F.struct(F.lit(model).alias("model"), weight.alias("weight"))
-        for model, weight in _weights().items()
-        if model in models
-    ]
-    return (
-        placed.withColumn("time_seq", F.col("touches") - F.col("touch_seq") + 1)
-        .select("*", F.inline(F.array(*shares)))
-        .where(F.col("weight").isNotNull())
-        .select(
-            "model", "dealid", "campaign_id", "touch_time", "touch_seq", "time_seq", "weight",
-            "touches",
-        )
-    )
+    if set(models) <= END_MODELS:
+        return _weigh(_end_places(touch_totals(touches)), models)
+    return _weigh(_all_places(touches), models)
 
 
-def store_attribution(graph: StoredGraph, touches: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Replace the given models' rows in the graph's attribution table in one commit.
+def store_attribution(graph: StoredGraph, rows: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Put `rows` in place of the given models' rows in the graph's attribution table.
 
-    Other models' rows stay. Returns the whole table.
+    That is one commit, and other models' rows stay. Returns the whole table.
     """
     table = graph.table("attributions", ATTRIBUTION_SCHEMA, partition_by="model")
-    table.replace_partitions(attribute(touches, models), models)
+    table.replace_partitions(rows, models)
     return table.read()
 
 
@@ -77,7 +67,7 @@ def refresh_attribution(
     if sent_before:
         touches = touches.where(F.col("sent_at") < F.lit(sent_before).cast("timestamp_ntz"))
     return (
-        store_attribution(graph, touches, models)
+        store_attribution(graph, attribute(touches, models), models)
         .groupBy("model", "campaign_id")
         .agg(
             F.count("*").alias("stored_rows"),
@@ -150,35 +140,51 @@ def campaign_revenue_credit(
     )
 
 
-def _weights() -> dict[str, Column]:
-    """Each model's weight for a placed touch; null means that the touch gets no row."""
+def _weigh(placed: DataFrame, models: Sequence[str]) -> DataFrame:
+    """A row for each model and placed touch to which the model gives a weight."""
     decayed = F.exp(-DECAY_RATE * F.col("time_seq"))
-    return {
+    weights = {
         LAST_TOUCH: F.when(F.col("time_seq") == 1, 1.0),
         FIRST_TOUCH: F.when(F.col("touch_seq") == 1, 1.0),
         LINEAR: 1.0 / F.col("touches"),
         DECAY: F.when(F.col("touches") == 1, 1.0).otherwise(decayed),
     }
+    shares = [
+        F.struct(F.lit(model).alias("model"), weight.alias("weight"))
+        for model, weight in weights.items()
+        if model in models
+    ]
+    return (
+        placed.withColumn("time_seq", F.col("touches") - F.col("touch_seq") + 1)
+        .select("*", F.inline(F.array(*shares)))
+        .where(F.col("weight").isNotNull())
+        .select(*parse_schema(ATTRIBUTION_SCHEMA).names)
+    )
 
 
-def _all_places(dated: DataFrame) -> DataFrame:
+def _all_places(touches: DataFrame) -> DataFrame:
+    dated = touches.select("dealid", "campaign_id", F.col("sent_at").alias("touch_time")).dropna()
     history = Timeline.of(dated, "dealid", "touch_time", "campaign_id")
     return history.with_position("touch_seq").with_total("touches", F.lit(1)).rows()
 
 
-def _outer_places(dated: DataFrame) -> DataFrame:
-    """Only each lead's oldest and newest touch, which an aggregate finds without a sort."""
-    touch = F.struct("touch_time", "campaign_id")
-    ends = dated.groupBy("dealid").agg(
-        F.count("*").alias("touches"), F.min(touch).alias("oldest"), F.max(touch).alias("newest")
+def _end_places(totals: DataFrame) -> DataFrame:
+    """Only each lead's oldest and newest touch, which `touch_totals` give without a sort."""
+    ends = totals.where(F.col("dated_touches") > 0).groupBy("dealid").agg(
+        F.sum("dated_touches").alias("touches"),
+        F.min("oldest").alias("oldest"),
+        F.max("newest").alias("newest"),
     )
     places = F.array_distinct(F.array(F.lit(1), "touches"))
-    at_place = F.when(F.col("touch_seq") == 1, F.col("oldest")).otherwise(F.col("newest"))
-    placed = ends.withColumn("touch_seq", F.explode(places)).withColumn("touch", at_place)
-    return placed.select("dealid", "touch.*", "touch_seq", "touches")
+    touch = F.when(F.col("touch_seq") == 1, F.col("oldest")).otherwise(F.col("newest"))
+    return ends.withColumn("touch_seq", F.explode(places)).withColumns(
+        {"touch_time": touch["sent_at"], "campaign_id": touch["campaign_id"]}
+    )
 
 
 def _run_model(spark: SparkSession, input_dir: str, graph_dir: str | None, model: str) -> DataFrame:
-    touches = open_graph(spark, input_dir, graph_dir).touches()
-    stored = store_attribution(StoredGraph(spark, graph_dir), touches, [model])
+    graph = open_graph(spark, input_dir, graph_dir)
+    is_end = model in END_MODELS
+    placed = _end_places(graph.touch_totals()) if is_end else _all_places(graph.touches())
+    stored = store_attribution(StoredGraph(spark, graph_dir), _weigh(placed, [model]), [model])
     return stored.where(F.col("model") == model)

@@ -41,8 +41,8 @@ def lead_histories(graph: Graph) -> DataFrame:
         first_call(outcome.contains(rules.APPOINTMENT_SET), "booked_on"),
         first_call(contains_any(outcome, map(str.lower, rules.TERMINAL_OUTCOME_CODES)), "lost_on"),
     )
-    emails = graph.touches(channels=[EMAIL]).groupBy("dealid").agg(
-        F.to_date(F.min("sent_at")).alias("emailed_on")
+    emails = graph.touch_totals(channels=[EMAIL]).select(
+        "dealid", F.to_date("oldest.sent_at").alias("emailed_on")
     )
     return (
         graph.contacts(with_origin=True)

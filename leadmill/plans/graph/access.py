@@ -46,6 +46,12 @@ class Graph(ABC):
     ) -> DataFrame:
         """The touches of some of the `contacts`, or of all, on the given channels."""
 
+    @abstractmethod
+    def touch_totals(
+        self, of: DataFrame | None = None, channels: Collection[str] = tables.CHANNELS
+    ) -> DataFrame:
+        """The `tables.touch_totals` of those touches, for reports that need no single ones."""
+
 
 class DumpGraph(Graph):
     """The graph that a full load of the dumps would store. Only the dumps needed are read."""
@@ -73,16 +79,31 @@ class DumpGraph(Graph):
         self, of: DataFrame | None = None, channels: Collection[str] = tables.CHANNELS
     ) -> DataFrame:
         contacts = self._contacts if of is None else of
-        parts = []
+        parts = self._list_touches(contacts, channels)
         if tables.EMAIL in channels:
             sends = self._dump("email_sends")
             parts.append(tables.email_touch_rows(sends, self._campaigns, contacts))
-        if list_channels := [name for name in tables.LIST_CHANNELS if name in channels]:
-            manifest = tables.manifest_rows(self._entries, list_channels)
-            recipients = read_recipients(self.spark, self.input_dir, manifest)
-            parts.append(tables.list_touch_rows(manifest, recipients, self._campaigns, contacts))
         return reduce(DataFrame.unionByName, parts)
 
+    def touch_totals(
+        self, of: DataFrame | None = None, channels: Collection[str] = tables.CHANNELS
+    ) -> DataFrame:
+        contacts = self._contacts if of is None else of
+        parts = [tables.touch_totals(part) for part in self._list_touches(contacts, channels)]
+        if tables.EMAIL in channels:
+            sends = self._dump("email_sends")
+            parts.append(tables.email_touch_totals(sends, self._campaigns, contacts))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _list_touches(self, contacts: DataFrame, channels: Collection[str]) -> list[DataFrame]:
+        """The text and postal touches as a list of one table, or of none if none are wanted."""
+        wanted = [name for name in tables.LIST_CHANNELS if name in channels]
+        if not wanted:
+            return []
+        manifest = tables.manifest_rows(self._entries, wanted)
+        recipients = read_recipients(self.spark, self.input_dir, manifest)
+        return [tables.list_touch_rows(manifest, recipients, self._campaigns, contacts)]
+
     @cached_property
     def _contacts(self) -> DataFrame:
         leads = with_sale_figures(self._dump("deals"))
@@ -136,6 +157,11 @@ class StoredGraph(Graph):
     ) -> DataFrame:
         return _of_contacts(self.touch_table.read(partitions=channels), of)
 
+    def touch_totals(
+        self, of: DataFrame | None = None, channels: Collection[str] = tables.CHANNELS
+    ) -> DataFrame:
+        return tables.touch_totals(self.touches(of, channels))
+
     def add_contacts(self, leads: DataFrame) -> None:
         """Add the unseen leads of a lead export. An export that repeats a dealid is refused."""
         merge.require_unique(leads, "dealid")

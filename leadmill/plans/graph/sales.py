@@ -121,9 +121,8 @@ def last_message(spark: SparkSession, input_dir: str, graph_dir: str | None = No
     """For every won lead, how many messages it was sent, and the last one's name and channel."""
     graph = open_graph(spark, input_dir, graph_dir)
     won = _contacts_where(graph, _is_won())
-    touched = graph.touches(won).groupBy("dealid").agg(
-        F.count("*").alias("messages_sent"),
-        F.max_by("campaign_id", _touch_recency()).alias("campaign_id"),
+    touched = graph.touch_totals(won).groupBy("dealid").agg(
+        F.sum("touches").alias("messages_sent"), F.max("newest")["campaign_id"].alias("campaign_id")
     )
     named = _with_campaign(touched, graph, "campaign_name", "channel")
     return won.join(named, "dealid", "left").select(
@@ -147,11 +146,12 @@ def period_sale_campaigns(
 ) -> DataFrame:
     """Every campaign that each lead won in the period received, with the latest one marked.
 
-    An untouched lead has one row without a campaign.
+    Undated touches rank oldest. An untouched lead has one row without a campaign.
     """
     graph = open_graph(spark, input_dir, graph_dir)
     won = _contacts_where(graph, _is_won() & strictly_between("salesdate", after, before))
-    latest = F.max_by("campaign_id", _touch_recency()).over(Window.partitionBy("dealid"))
+    recency = F.struct("sent_at", "campaign_id")
+    latest = F.max_by("campaign_id", recency).over(Window.partitionBy("dealid"))
     received = (
         graph.touches(won)
         .groupBy("dealid", "campaign_id")
@@ -174,10 +174,5 @@ def _is_won() -> Column:
     return F.col("status").isin(*rules.WON_LEAD_STATUSES)
 
 
-def _touch_recency() -> Column:
-    """Sorts touches by age: undated ones first, ties by campaign."""
-    return F.struct("sent_at", "campaign_id")
-
-
 def _with_campaign(rows: DataFrame, graph: Graph, *attributes: str) -> DataFrame:
     return lookup_join(rows, graph.campaigns().select("campaign_id", *attributes), "campaign_id")

@@ -131,14 +131,45 @@ def list_touch_rows(
 
 def email_touch_rows(sends: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
     """One touch per send and contact with exactly its address, with the latest engagement."""
-    addressed = (
+    holders = contacts.select("dealid", computed_once(F.col("email")).alias("email"))
+    linked = pair_join(_addressed(sends), holders, "email")
+    return pad_to_schema(_current_sends(linked, campaigns, "dealid"), TOUCH_SCHEMA)
+
+
+def touch_totals(touches: DataFrame, recipient: str = "dealid") -> DataFrame:
+    """Per recipient and channel: touches, dated_touches, and the oldest and the newest touch.
+
+    Those two are structs of sent_at and campaign_id. Undated touches rank before all others for
+    the newest, and don't count for the oldest.
+    """
+    touch = F.struct("sent_at", "campaign_id")
+    return touches.groupBy(recipient, "channel").agg(
+        F.count("*").alias("touches"),
+        F.count("sent_at").alias("dated_touches"),
+        F.min(F.when(F.col("sent_at").isNotNull(), touch)).alias("oldest"),
+        F.max(touch).alias("newest"),
+    )
+
+
+def email_touch_totals(sends: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The `touch_totals` of `email_touch_rows`, summed per address before they meet the leads.
+
+    An address with many sends and many leads then costs their sum, not their product.
+    """
+    per_address = touch_totals(_current_sends(_addressed(sends), campaigns), "email")
+    return lookup_join(contacts.select("dealid", "email"), per_address, "email").drop("email")
+
+
+def _addressed(sends: DataFrame) -> DataFrame:
+    return (
         sends.dropna(subset=["email_id", "email_address"])
         .withColumnsRenamed({"email_address": "email", "date_sent": "sent_at"})
         .withColumn("open_count", whole_number("open_count"))
     )
-    holders = contacts.select("dealid", computed_once(F.col("email")).alias("email"))
-    linked = pair_join(addressed, holders, "email")
-    # The email adds nothing to the key, but lets the aggregate reuse the join's partitioning.
-    current = latest_per_key(linked, "send_id", "email_id", "dealid", "email")
-    touches = lookup_join(current, campaigns.select("email_id", "campaign_id"), "email_id")
-    return pad_to_schema(touches.withColumn("channel", F.lit(EMAIL)), TOUCH_SCHEMA)
+
+
+def _current_sends(sends: DataFrame, campaigns: DataFrame, *more_keys: str) -> DataFrame:
+    """The latest version of each send of a known campaign to an address."""
+    current = latest_per_key(sends, "send_id", "email_id", *more_keys, "email")
+    known = lookup_join(current, campaigns.select("email_id", "campaign_id"), "email_id")
+    return known.withColumn("channel", F.lit(EMAIL))

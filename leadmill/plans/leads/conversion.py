@@ -53,16 +53,20 @@ def channel_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
         .when(F.grouping("created_month") == 1, "source")
         .otherwise("month")
     )
+    # Spark's rollup of no rows has no overall row, unless a row of zeros takes part.
+    zeros = spark.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in figures))
     return (
         cleansed_leads(spark, input_dir)
         .withColumn("created_month", F.trunc("datecr", "month"))
         .join(progress, "dealid", "left")
         .groupBy(*dimensions)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .unionByName(zeros, allowMissingColumns=True)
         .rollup(*dimensions)
         .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in figures))
+        .where((F.col("leads") > 0) | (F.col("grain") == "all"))
         .select("grain", *dimensions, *figures)
-        .withColumn("sale_rate", F.col("sold") / F.col("leads"))
+        .withColumn("sale_rate", F.try_divide("sold", "leads"))
     )
 
 

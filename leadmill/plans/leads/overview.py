@@ -15,7 +15,7 @@ from leadmill.sources.dumps import read_dump
 COUNT_COLUMNS = (*log.CONTACT_TYPE_COLUMNS, *(f"{channel}_touches" for channel in CHANNELS))
 
 
-def with_engagement(leads: DataFrame, activity: DataFrame, touches: DataFrame) -> DataFrame:
+def with_engagement(leads: DataFrame, activity: DataFrame, touch_totals: DataFrame) -> DataFrame:
     """Add the `COUNT_COLUMNS`, 0 where there is nothing, and last_call and last_touch_at."""
     calls = log.current_calls(
         log.with_contact_type(activity),
@@ -29,9 +29,10 @@ def with_engagement(leads: DataFrame, activity: DataFrame, touches: DataFrame) -
         *(F.count_if(name).alias(name) for name in log.CONTACT_TYPE_COLUMNS),
         F.max(F.when(F.col("lead_facing"), log.call_recency())).alias("last_call"),
     )
-    touched = touches.groupBy("dealid").agg(
-        *(F.count_if(F.col("channel") == name).alias(f"{name}_touches") for name in CHANNELS),
-        F.max("sent_at").alias("last_touch_at"),
+    on_channel = {name: F.when(F.col("channel") == name, F.col("touches")) for name in CHANNELS}
+    touched = touch_totals.groupBy("dealid").agg(
+        *(F.sum(touches).alias(f"{name}_touches") for name, touches in on_channel.items()),
+        F.max("newest.sent_at").alias("last_touch_at"),
     )
     joined = leads.join(called, "dealid", "left").join(touched, "dealid", "left")
     return joined.fillna(0, list(COUNT_COLUMNS))
@@ -43,7 +44,7 @@ def lead_overview(spark: SparkSession, input_dir: str, graph_dir: str | None = N
     leads = with_engagement(
         cleansed_leads(spark, input_dir).select(*origin),
         read_dump(spark, input_dir, "activity"),
-        open_graph(spark, input_dir, graph_dir).touches(),
+        open_graph(spark, input_dir, graph_dir).touch_totals(),
     )
     agents = read_dump(spark, input_dir, "agents")
     was_called = F.col("last_call").isNotNull()

@@ -128,7 +128,7 @@ SELECT CASE grouping(brand, source, created_month)
        count(salesdate) FILTER (was_cancelled) AS cancelled,
        coalesce(sum(revenue) FILTER (salesdate IS NOT NULL AND NOT was_cancelled), 0)::BIGINT
          AS revenue,
-       count(salesdate) / count(*) AS sale_rate
+       count(salesdate) / nullif(count(*), 0) AS sale_rate
 FROM (SELECT brand, source, date_trunc('month', datecr)::DATE AS created_month, salesdate, revenue,
              {has("cancelsale", "1")} AS was_cancelled,
              dealid IN (SELECT dealid FROM calls WHERE contact_type = 'Contacted') AS was_reached,

@@ -52,7 +52,7 @@ def lead_behaviour_segments(
     leads = with_engagement(
         read_dump(spark, input_dir, "deals").select("dealid"),
         read_dump(spark, input_dir, "activity"),
-        open_graph(spark, input_dir, graph_dir).touches(),
+        open_graph(spark, input_dir, graph_dir).touch_totals(),
     )
     leads = materialize(leads.select("dealid", *COUNT_COLUMNS))
     profiles = materialize(leads.groupBy(*COUNT_COLUMNS).agg(F.count("*").alias("leads")))

@@ -8,14 +8,14 @@ import pytest
 from leadmill.plans.audiences import messaging, postal
 from leadmill.plans.calls import log
 from leadmill.plans.cases import durations
-from leadmill.plans.leads import cleansing, feeds, identity
+from leadmill.plans.leads import cleansing, feeds, identity, overview
 from leadmill.plans.quality.call_loads import quarantine_activity
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import SchemaMismatch
 from tests.support.compare import rows_of
-from tests.support.dumps import call
+from tests.support.dumps import call, night
 
 
 def csv_lines(spark, location):
@@ -167,3 +167,15 @@ def test_a_contact_links_leads_up_to_the_placeholder_limit(spark, dumps, out):
     records = identity.merged_lead_records(spark, folder, out)
     assert rows_of(records, "cluster_id", "leads") == [(0, 25), *((n, 1) for n in range(25, 51))]
     assert Outputs(spark, out).read("lead_cluster_map").count() == 51
+
+
+def test_an_address_with_many_leads_and_sends_is_counted_without_listing_the_pairs(spark, dumps):
+    # Listing them would take ten billion rows.
+    shared, many = {"email_address": "none@mail.example"}, range(100_000)
+    folder = dumps(
+        deals=[{"dealid": n, **shared} for n in many],
+        email_sends=[{"send_id": n, "email_id": 1, "loaded_at": night(0), **shared} for n in many],
+        campaigns=[{"entry_id": 1, "channel": "email", "email_id": 1}],
+    )
+    touches = overview.lead_overview(spark, folder).groupBy("email_touches").count()
+    assert rows_of(touches) == [(len(many), len(many))]

@@ -150,3 +150,12 @@ def test_result_and_plan(comparisons, job):
 @pytest.mark.parametrize("job", SPLITTING_JOBS, ids=name_of)
 def test_with_hot_keys_split(spark, odd_dumps, as_at_scale, job):
     assert_matches_sql(job(spark, odd_dumps), odd_dumps, SPECS[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [conversion.channel_funnel, messaging.audience_funnels, postal.mail_list_funnel],
+    ids=name_of,
+)
+def test_funnels_show_zeros_for_empty_dumps(spark, empty_dumps, job):
+    assert assert_matches_sql(job(spark, empty_dumps), empty_dumps, SPECS[job])
