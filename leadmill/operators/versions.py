@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, *key: str, by: Column | str = "loaded_at") -> DataFrame:
+def latest_per_key(rows: DataFrame, *key: str, by: str = "loaded_at") -> DataFrame:
     """For each key, the row that is highest in `by`, nulls and all.
 
     Rows that tie must be copies. As an aggregate, this shrinks a hot key before the shuffle.
     """
-    return _one_per_key(rows, key, F.max_by, by)
+    return _one_per_key(rows, key, "max_by", by)
 
 
-def earliest_per_key(rows: DataFrame, *key: str, by: Column | str = "loaded_at") -> DataFrame:
+def earliest_per_key(rows: DataFrame, *key: str, by: str = "loaded_at") -> DataFrame:
     """Like `latest_per_key`, for the row that is lowest in `by`."""
-    return _one_per_key(rows, key, F.min_by, by)
+    return _one_per_key(rows, key, "min_by", by)
 
 
 def load_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
@@ -37,8 +37,6 @@ def load_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
     return [*result, rows]
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], pick: Callable[..., Column], by: Column | str
-) -> DataFrame:
-    values = [pick(name, by).alias(name) for name in rows.columns if name not in key]
+def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, by: str) -> DataFrame:
+    values = [F.expr(f"{pick}(`{n}`, `{by}`) AS `{n}`") for n in rows.columns if n not in key]
     return rows.groupBy(*key).agg(*values).select(*rows.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadmill.sources import files
-from leadmill.sources.schemas import parse_schema, require_exact_schema
+from leadmill.sources.schemas import parse_schema, require_exact_schema, typed_null
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -193,8 +193,7 @@ def _latest_commit(spark: SparkSession, location: str) -> Commit:
 
 def _empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
-    nulls = [f"cast(null as {field.dataType.simpleString()}) as `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*map(typed_null, schema)).limit(0)
 
 
 def _relative(uri: str) -> str:

@@ -101,7 +101,7 @@ def read_recipients(
     The files lie in `<input_dir>/recipients/`, or come stacked in the list_recipients dump.
     A named file that never came gives no lines.
     """
-    # A scan is planned from a list of files anyway, so this list is no larger than the plan.
+    # A manifest has a row per list sent, and Spark needs the list of files to plan the scan.
     names = None
     if manifest is not None:
         names = sorted({name for (name,) in manifest.select("filename").dropna().collect()})

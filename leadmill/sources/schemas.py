@@ -6,8 +6,7 @@ from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Dates, flags and counts that people or other tools typed are text here; jobs parse them.
 DUMP_SCHEMAS = {
@@ -80,7 +79,12 @@ def require_exact_schema(rows: DataFrame, schema: StructType, target: str) -> No
 
 def pad_to_schema(rows: DataFrame, ddl: str) -> DataFrame:
     """Select the declared columns in order, with nulls for those that `rows` doesn't have."""
-    schema = parse_schema(ddl)
-    absent = [field for field in schema if field.name not in rows.columns]
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
-    return rows.withColumns(nulls).select(*schema.names)
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(f"`{f.name}`" if f.name in present else typed_null(f) for f in parse_schema(ddl))
+    )
+
+
+def typed_null(field: StructField) -> str:
+    """The SQL for a null with the field's name and type."""
+    return f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`"
