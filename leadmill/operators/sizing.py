@@ -25,11 +25,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all sources of the plan together are small. An unknown size counts as large."""
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all sources of the plan together. An unknown size counts as huge."""
     sources = _items(rows._jdf.queryExecution().analyzed().collectLeaves())
-    total = sum(int(source.stats().sizeInBytes()) for source in sources)
-    return total < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
+    return sum(int(source.stats().sizeInBytes()) for source in sources)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all sources of the plan together are small."""
+    return source_bytes(rows) < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

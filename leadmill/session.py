@@ -1,14 +1,21 @@
-"""The Spark session that the command line uses, and a way to run actions side by side."""
+"""The Spark session that the command line uses, and helpers for running work on it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import Context, copy_context
+from io import BytesIO
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
+from zipfile import ZIP_DEFLATED, ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from leadmill.sources import files
+
 # No result depends on these settings; they only make runs faster and steadier.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +33,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with `SETTINGS`; master and resources come from spark-submit."""
@@ -39,5 +48,24 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package, even on executors where it isn't installed."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _supplied or not package.is_dir():
+        return
+    content = BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    # Made outside any scratch scope, because executors that start later still fetch it.
+    location = f"{Context().run(files.scratch_folder, spark, 'code')}/leadmill-tasks.zip"
+    files.create(spark, location, content.getvalue())
+    spark.sparkContext.addPyFile(location)
+    _supplied.add(spark.sparkContext)

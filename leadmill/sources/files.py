@@ -28,19 +28,29 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def read_json(spark: SparkSession, location: str) -> Any:
-    """The content of a small JSON file."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     file_system, path = _resolve(spark, location)
     with closing(file_system.open(path)) as stream:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    """The content of a small JSON file."""
+    return json.loads(read_bytes(spark, location))
 
 
 def create_json(spark: SparkSession, location: str, content: Any) -> None:
-    """Make a small JSON file that appears whole or not at all. An existing file is an error."""
+    """`create` a small JSON file."""
+    create(spark, location, json.dumps(content, indent=1, default=str).encode())
+
+
+def create(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file that appears whole or not at all. An existing file is an error."""
     file_system, path = _resolve(spark, location)
     _, draft = _resolve(spark, f"{path.getParent().toString()}/.draft-{uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(json.dumps(content, indent=1, default=str).encode())
+        stream.write(content)
     if file_system.exists(path) or not file_system.rename(draft, path):
         file_system.delete(draft, False)
         raise FileExistsError(location)
