@@ -9,6 +9,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,19 @@ from leadmill.sources.files import materialize
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 900
-PASSAGES_PER_LANGUAGE = 500
+PASSAGES_PER_LANGUAGE = 900
 PASSAGE_BYTES = 256
 WINDOW_BYTES = 2048
-LEVEL = 3
 MIN_MARGIN = 0.02
 
-# ASCII digits and punctuation say nothing about the language.
+# ASCII digits and punctuation say nothing about the language, nor does a word that comes again
+# within a stretch of this many.
 NOISE = (string.digits + string.punctuation).encode()
+STRETCH_WORDS = 1000
+
+# Zstandard stores a block as it is unless it shrinks noticeably. This filler sees to that, so
+# that even a single word's match shows in the size.
+FILLER = bytes(64)
 
 type Dictionaries = dict[str, bytes]
 
@@ -101,7 +107,8 @@ def _lowest(rows: DataFrame, order: Column, limit: int) -> DataFrame:
 
 def _windows(texts: pa.Array, size: int) -> Iterator[list[bytes]]:
     for text in each(pc.utf8_lower(texts).cast(pa.binary())):
-        plain = b" ".join(text.translate(None, NOISE).split())
+        stretches = batched(text.translate(None, NOISE).split(), STRETCH_WORDS)
+        plain = b" %b " % b" ".join(chain.from_iterable(map(dict.fromkeys, stretches)))
         yield [plain[start : start + size] for start in range(0, len(plain), size)]
 
 
@@ -111,10 +118,12 @@ def _passage_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL,
-        source_size=WINDOW_BYTES,
-        dict_size=len(content),
+    # These settings leave literals uncoded, so all that is saved is due to matches.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
+        window_log=(len(content) + 2 * WINDOW_BYTES).bit_length(),
+        hash_log=17,
         min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
@@ -133,7 +142,7 @@ def _identify_batches(
     for texts in slices(batches):
         # Two columns of infinity stand in for a missing winner and runner-up.
         sizes = np.full((len(texts), len(languages) + 2), np.inf)
-        windows = list(_windows(texts, WINDOW_BYTES))
+        windows = [[part + FILLER for part in text] for text in _windows(texts, WINDOW_BYTES)]
         for column, compress in enumerate(compressors):
             sizes[:, column] = [sum(map(len, map(compress, text))) for text in windows]
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
