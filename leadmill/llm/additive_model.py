@@ -96,17 +96,30 @@ def _histograms(
 
 
 def _grow_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int = TREE_DEPTH) -> np.ndarray:
-    """A greedy tree of Newton steps over the cells of a table, as its value in every cell."""
-    total, weight = gradient.sum(), curvature.sum()
-    best, split = total**2 / (weight + RIDGE), None
+    """A tree of Newton steps over the cells of a table, as its value in every cell.
+
+    A pair's first cut is judged with the best cuts across its halves, since an interaction can be
+    invisible to any single cut.
+    """
+    sums = np.stack([gradient, curvature])
+    total = sums.reshape(2, -1).sum(axis=1)
+    best, split = _leaf_fit(total), None
     for axis in range(gradient.ndim if depth else 0):
-        across = tuple(other for other in range(gradient.ndim) if other != axis)
-        left, left_weight = (np.cumsum(sums.sum(across))[:-1] for sums in (gradient, curvature))
-        fit = left**2 / (left_weight + RIDGE) + (total - left) ** 2 / (weight - left_weight + RIDGE)
+        rows = np.moveaxis(sums, axis + 1, 1).reshape(2, gradient.shape[axis], -1)
+        corners = rows.cumsum(axis=1).cumsum(axis=2)[:, :, 0 if depth > 1 else -1 :]
+        halves = corners[:, :-1], corners[:, -1:] - corners[:, :-1]
+        fit = sum(
+            (_leaf_fit(half) + _leaf_fit(half[:, :, -1:] - half)).max(axis=1) for half in halves
+        )
         if len(fit) and fit.max() > best:
             best, split = fit.max(), (axis, fit.argmax() + 1)
     if split is None:
-        return np.full(gradient.shape, total / (weight + RIDGE))
+        return np.full(gradient.shape, total[0] / (total[1] + RIDGE))
     axis, cut = split
-    halves = zip(np.split(gradient, [cut], axis), np.split(curvature, [cut], axis))
-    return np.concatenate([_grow_tree(*half, depth - 1) for half in halves], axis)
+    branches = [_grow_tree(*half, depth - 1) for half in np.split(sums, [cut], axis + 1)]
+    return np.concatenate(branches, axis)
+
+
+def _leaf_fit(sums: np.ndarray) -> np.ndarray:
+    gradient, curvature = sums
+    return gradient**2 / (curvature + RIDGE)
