@@ -20,6 +20,7 @@ from leadmill.plans.graph import campaigns, compliance, loads, sales
 from leadmill.plans.leads import cleansing, conversion, feeds, identity, overview
 from leadmill.plans.models import case_durations, note_types, open_scores, sale_scores, segments
 from leadmill.plans.quality import audits, call_loads
+from leadmill.rules import read_rules
 from leadmill.session import build_session
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.outputs import Outputs
@@ -197,6 +198,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["landing"] = Landing(**{name: options.pop(name) for name in fields})
 
     spark = SparkSession.getActiveSession() or build_session()
+    if rule_file := options.pop("rules", None):
+        options["rules"] = read_rules(spark, rule_file)
     if job not in REPORTS:
         job(spark, **options)
     elif output_dir := options.pop("output_dir"):
@@ -211,6 +214,8 @@ def _add_options(
     for name, parameter in inspect.signature(target).parameters.items():
         if name == "landing":
             _add_options(command, Landing)
+        elif name == "rules":
+            command.add_argument("--rules", metavar="FILE", help="JSON file of changed rules")
         elif name != "spark":
             settings = dict(OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"), {}))
             if name == required or parameter.default is parameter.empty:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.text import as_column, first_match, is_present
+from leadmill.rules import DEFAULT_RULES, Rules
 
 
 def tracking_tag(text: Column | str) -> Column:
@@ -14,10 +15,10 @@ def tracking_tag(text: Column | str) -> Column:
     return F.when(as_column(text).rlike("[^0-9]"), F.lower(text)).otherwise("")
 
 
-def medium(lead_source: Column | str) -> Column:
+def medium(lead_source: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """The medium that the raw lead source names."""
-    named = first_match(F.lower(lead_source), rules.MEDIUM_RULES)
-    return F.coalesce(named, F.lit(rules.UNTRACKED_MEDIUM))
+    named = first_match(F.lower(lead_source), rules.medium_keywords)
+    return F.coalesce(named, F.lit(terms.UNTRACKED_MEDIUM))
 
 
 def acquisition_source(
@@ -26,17 +27,18 @@ def acquisition_source(
     utm_source: Column | str,
     sub_source: Column | str,
     fallback: Column | str,
+    rules: Rules = DEFAULT_RULES,
 ) -> Column:
     """The source according to the most trusted of the cleaned fields, given in that order.
 
     A lead's own answer and a source tag settle the matter even if no rule knows them.
     """
     return F.coalesce(
-        first_match(heard_on, rules.HEARD_ON_RULES),
-        F.when(is_present(heard_on), rules.OTHER_SOURCE),
-        first_match(utm_campaign, rules.UTM_CAMPAIGN_RULES),
-        first_match(utm_source, rules.UTM_SOURCE_RULES),
-        F.when(is_present(utm_source), rules.OTHER_SOURCE),
-        first_match(sub_source, rules.SUB_SOURCE_RULES),
+        first_match(heard_on, rules.heard_on_keywords),
+        F.when(is_present(heard_on), terms.OTHER_SOURCE),
+        first_match(utm_campaign, rules.utm_campaign_keywords),
+        first_match(utm_source, rules.utm_source_keywords),
+        F.when(is_present(utm_source), terms.OTHER_SOURCE),
+        first_match(sub_source, rules.sub_source_keywords),
         fallback,
     )

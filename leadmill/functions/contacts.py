@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.text import as_column, is_present, matches_whole, strip, title_case
 
 
 def valid_email(text: Column | str) -> Column:
     """The address in lower case, or null if it is malformed or padded."""
-    return F.when(matches_whole(text, rules.EMAIL_PATTERN), F.lower(text))
+    return F.when(matches_whole(text, terms.EMAIL_PATTERN), F.lower(text))
 
 
 def valid_phone(text: Column | str) -> Column:
     """The number's digits, with leading zeros and any country code, or null if it is malformed."""
-    return F.when(matches_whole(text, rules.PHONE_PATTERN), F.regexp_replace(text, "[^0-9]+", ""))
+    return F.when(matches_whole(text, terms.PHONE_PATTERN), F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def zip5(text: Column | str) -> Column:
@@ -32,9 +32,9 @@ def greeting_name(text: Column | str) -> Column:
     """
     without_remarks = F.regexp_replace(strip(text), r"\([^\n]*\)", "")
     words = F.regexp_replace(without_remarks, "[^A-Za-z0-9 -]+", "")
-    person = F.regexp_replace(words, r"\A(?:[^ ]* ){3}[^ ]*\z", rules.COUPLE_GREETING)
+    person = F.regexp_replace(words, r"\A(?:[^ ]* ){3}[^ ]*\z", terms.COUPLE_GREETING)
     outer_words = F.regexp_replace(person, " .* ", " ")
-    return F.when(is_present(text), title_case(outer_words)).otherwise(rules.NAMELESS_GREETING)
+    return F.when(is_present(text), title_case(outer_words)).otherwise(terms.NAMELESS_GREETING)
 
 
 def with_greeting_names(rows: DataFrame, typed_name: str) -> DataFrame:
@@ -58,5 +58,5 @@ def signature_name(login: Column | str) -> Column:
         F.upper(login.substr(-1, 1)),
         F.lit("."),
     )
-    is_person = (login != rules.SYSTEM_LOGIN) & (F.length(login) >= 2)
-    return F.when(is_person, signature).otherwise(rules.DEFAULT_SIGNATURE)
+    is_person = (login != terms.SYSTEM_LOGIN) & (F.length(login) >= 2)
+    return F.when(is_person, signature).otherwise(terms.DEFAULT_SIGNATURE)

@@ -7,8 +7,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.text import as_column, contains_any, empty_to_null, first_match
+from leadmill.rules import DEFAULT_RULES, Rules
 
 
 def outcome_of(dispo: Column | str) -> Column:
@@ -18,27 +19,38 @@ def outcome_of(dispo: Column | str) -> Column:
 
 def outcome_code(dispo: Column | str) -> Column:
     """The code that starts a 'CODE-Description' text, in its own case, or null."""
-    return empty_to_null(F.regexp_extract(dispo, f"^{rules.OUTCOME_CODE_PATTERN}", 0))
+    return empty_to_null(F.regexp_extract(dispo, f"^{terms.OUTCOME_CODE_PATTERN}", 0))
 
 
-def agent_role(outcome: Column | str) -> Column:
+def agent_role(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """Who logs such an outcome: 'Fronter' (first line), 'Closer' or 'Other'."""
-    return _classify(outcome, rules.ROLE_RULES, rules.OTHER_ROLE)
+    first_line = (*rules.refusal_keywords, *rules.appointment_keywords, *rules.missed_keywords)
+    closing = ("sale", "sentvo-sent to vo", "24follow", "cancelsave")
+    return _classify(outcome, {terms.FRONTER: first_line, terms.CLOSER: closing}, terms.OTHER_ROLE)
 
 
-def sentiment(outcome: Column | str) -> Column:
+def sentiment(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """What the outcome means for a sale: 'Negative', 'Positive' or 'Neutral'."""
-    return _classify(outcome, rules.SENTIMENT_RULES, rules.NEUTRAL)
+    table = {
+        terms.NEGATIVE: (*rules.refusal_keywords, "nosale", "cancelsave"),
+        terms.POSITIVE: (*rules.appointment_keywords, "sale", "sentvo-sent to vo"),
+    }
+    return _classify(outcome, table, terms.NEUTRAL)
 
 
-def contact_type(outcome: Column | str) -> Column:
+def contact_type(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether the person was reached: 'Not Contacted', 'Contacted' or 'Admin'."""
-    return _classify(outcome, rules.CONTACT_TYPE_RULES, rules.ADMIN)
+    answered = (*rules.appointment_keywords, *rules.refusal_keywords)
+    table = {
+        terms.NOT_CONTACTED: (*rules.missed_keywords, "24follow"),
+        terms.CONTACTED: (*answered, "sale", "sentvo", "cancelsave"),
+    }
+    return _classify(outcome, table, terms.ADMIN)
 
 
-def is_lead_facing(outcome: Column | str) -> Column:
+def is_lead_facing(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """True if an outcome was logged and it isn't office work; never null."""
-    return as_column(outcome).isNotNull() & ~contains_any(outcome, rules.OFFICE_WORK_KEYWORDS)
+    return as_column(outcome).isNotNull() & ~contains_any(outcome, rules.office_work_keywords)
 
 
 def _classify(outcome: Column | str, table: Mapping[str, Iterable[str]], fallback: str) -> Column:

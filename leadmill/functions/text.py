@@ -38,7 +38,8 @@ def is_present(text: Column | str) -> Column:
 def contains_any(text: Column | str, keywords: Iterable[str]) -> Column:
     """True if any keyword is a case-sensitive substring. Null contains nothing."""
     text = as_column(text)
-    return text.isNotNull() & reduce(or_, (text.contains(word) for word in keywords))
+    tests = [text.contains(word) for word in keywords] or [F.lit(False)]
+    return text.isNotNull() & reduce(or_, tests)
 
 
 def first_match(text: Column | str, rules: Mapping[str, Iterable[str]]) -> Column:

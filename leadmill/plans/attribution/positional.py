@@ -18,26 +18,28 @@ from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import StoredGraph, open_graph
 from leadmill.plans.graph.tables import touch_totals
 from leadmill.plans.leads.cleansing import with_sale_figures
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.schemas import parse_schema
 
 LAST_TOUCH, FIRST_TOUCH, LINEAR, DECAY = "lastTouch", "firstTouch", "linearTouch", "expDecay"
 MODELS = (LAST_TOUCH, FIRST_TOUCH, LINEAR, DECAY)
 END_MODELS = {LAST_TOUCH, FIRST_TOUCH}
-DECAY_RATE = 0.7
 
 ATTRIBUTION_SCHEMA = """
     model string, dealid bigint, campaign_id bigint, touch_time timestamp_ntz, touch_seq bigint,
     time_seq bigint, weight double, touches bigint"""
 
 
-def attribute(touches: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
+def attribute(
+    touches: DataFrame, models: Sequence[str] = MODELS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The rows of all the given models, in `ATTRIBUTION_SCHEMA`, from one pass over the touches."""
     if not models or not set(models) <= set(MODELS):
         raise ValueError(f"Choose models among {', '.join(MODELS)}, not {list(models)}")
     if set(models) <= END_MODELS:
-        return _weigh(_end_places(touch_totals(touches)), models)
-    return _weigh(_all_places(touches), models)
+        return _weigh(_end_places(touch_totals(touches)), models, rules)
+    return _weigh(_all_places(touches), models, rules)
 
 
 def store_attribution(graph: StoredGraph, rows: DataFrame, models: Sequence[str]) -> DataFrame:
@@ -55,6 +57,7 @@ def refresh_attribution(
     graph_dir: str,
     models: Sequence[str] = MODELS,
     sent_before: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Recompute the given models from a stored graph's touches, optionally up to a day.
 
@@ -67,7 +70,7 @@ def refresh_attribution(
     if sent_before:
         touches = touches.where(F.col("sent_at") < F.lit(sent_before).cast("timestamp_ntz"))
     return (
-        store_attribution(graph, attribute(touches, models), models)
+        store_attribution(graph, attribute(touches, models, rules), models)
         .groupBy("model", "campaign_id")
         .agg(
             F.count("*").alias("stored_rows"),
@@ -81,33 +84,35 @@ def attribute_last_touch(
     spark: SparkSession, input_dir: str, graph_dir: str | None = None
 ) -> DataFrame:
     """Give all credit for each lead to its newest message, and store the rows."""
-    return _run_model(spark, input_dir, graph_dir, LAST_TOUCH)
+    return _run_model(spark, input_dir, graph_dir, LAST_TOUCH, DEFAULT_RULES)
 
 
 def attribute_first_touch(
     spark: SparkSession, input_dir: str, graph_dir: str | None = None
 ) -> DataFrame:
     """Give all credit for each lead to its oldest message, and store the rows."""
-    return _run_model(spark, input_dir, graph_dir, FIRST_TOUCH)
+    return _run_model(spark, input_dir, graph_dir, FIRST_TOUCH, DEFAULT_RULES)
 
 
 def attribute_linear(
     spark: SparkSession, input_dir: str, graph_dir: str | None = None
 ) -> DataFrame:
     """Split the credit for each lead evenly over its messages, and store the rows."""
-    return _run_model(spark, input_dir, graph_dir, LINEAR)
+    return _run_model(spark, input_dir, graph_dir, LINEAR, DEFAULT_RULES)
 
 
-def attribute_decay(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
+def attribute_decay(
+    spark: SparkSession, input_dir: str, graph_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Weigh each message less the more came after it, and store the rows.
 
     Weights fall by place, not by elapsed time, and aren't scaled to sum to 1.
     """
-    return _run_model(spark, input_dir, graph_dir, DECAY)
+    return _run_model(spark, input_dir, graph_dir, DECAY, rules)
 
 
 def campaign_revenue_credit(
-    spark: SparkSession, input_dir: str, graph_dir: str | None = None
+    spark: SparkSession, input_dir: str, graph_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Sales and revenue credited to each campaign by each model, from messages up to the sale.
 
@@ -123,10 +128,10 @@ def campaign_revenue_credit(
     sent = graph.touches(buyers).select("dealid", "campaign_id", "sent_at")
     touches = lookup_join(sent, sales.drop("revenue"), "dealid")
     # The decay weights are a geometric series; the other models' weights sum to 1 already.
-    series = -F.expm1(-DECAY_RATE * F.col("touches")) / math.expm1(DECAY_RATE)
+    series = -F.expm1(-rules.decay_rate * F.col("touches")) / math.expm1(rules.decay_rate)
     total = F.when((F.col("model") == DECAY) & (F.col("touches") > 1), series).otherwise(1.0)
     return (
-        attribute(touches.where(F.to_date("sent_at") <= F.col("salesdate")))
+        attribute(touches.where(F.to_date("sent_at") <= F.col("salesdate")), rules=rules)
         .groupBy("dealid", "model", "campaign_id")
         .agg(F.sum(F.col("weight") / total).alias("share"))
         .join(sales, "dealid")
@@ -140,9 +145,9 @@ def campaign_revenue_credit(
     )
 
 
-def _weigh(placed: DataFrame, models: Sequence[str]) -> DataFrame:
+def _weigh(placed: DataFrame, models: Sequence[str], rules: Rules) -> DataFrame:
     """A row for each model and placed touch to which the model gives a weight."""
-    decayed = F.exp(-DECAY_RATE * F.col("time_seq"))
+    decayed = F.exp(-rules.decay_rate * F.col("time_seq"))
     weights = {
         LAST_TOUCH: F.when(F.col("time_seq") == 1, 1.0),
         FIRST_TOUCH: F.when(F.col("touch_seq") == 1, 1.0),
@@ -182,9 +187,12 @@ def _end_places(totals: DataFrame) -> DataFrame:
     )
 
 
-def _run_model(spark: SparkSession, input_dir: str, graph_dir: str | None, model: str) -> DataFrame:
+def _run_model(
+    spark: SparkSession, input_dir: str, graph_dir: str | None, model: str, rules: Rules
+) -> DataFrame:
     graph = open_graph(spark, input_dir, graph_dir)
     is_end = model in END_MODELS
     placed = _end_places(graph.touch_totals()) if is_end else _all_places(graph.touches())
-    stored = store_attribution(StoredGraph(spark, graph_dir), _weigh(placed, [model]), [model])
+    weights = _weigh(placed, [model], rules)
+    stored = store_attribution(StoredGraph(spark, graph_dir), weights, [model])
     return stored.where(F.col("model") == model)

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.outcomes import contact_type
 from leadmill.functions.text import contains_any
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.graph.access import Graph, open_graph
 from leadmill.plans.graph.tables import EMAIL, LIST_CHANNELS
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.files import materialize
 
 # A lead's age on the send day is banded by how many of these numbers of days it exceeds.
@@ -29,7 +30,7 @@ TRAITS = (*MAIN_TRAITS, "brand", "source", "emailed")
 Z_95 = 1.96
 
 
-def lead_histories(graph: Graph) -> DataFrame:
+def lead_histories(graph: Graph, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each dated lead's origin, and the first days it was reached, booked, lost and emailed."""
 
     def first_call(condition: Column, name: str) -> Column:
@@ -37,9 +38,9 @@ def lead_histories(graph: Graph) -> DataFrame:
 
     outcome = F.col("outcome")
     calls = graph.call_edges().groupBy("dealid").agg(
-        first_call(contact_type(outcome) == rules.CONTACTED, "reached_on"),
-        first_call(outcome.contains(rules.APPOINTMENT_SET), "booked_on"),
-        first_call(contains_any(outcome, map(str.lower, rules.TERMINAL_OUTCOME_CODES)), "lost_on"),
+        first_call(contact_type(outcome, rules) == terms.CONTACTED, "reached_on"),
+        first_call(outcome.contains(terms.APPOINTMENT_SET), "booked_on"),
+        first_call(contains_any(outcome, map(str.lower, rules.terminal_outcome_codes)), "lost_on"),
     )
     emails = graph.touch_totals(channels=[EMAIL]).select(
         "dealid", F.to_date("oldest.sent_at").alias("emailed_on")
@@ -91,21 +92,25 @@ def estimate_uplift(histories: DataFrame, first_sends: DataFrame, within_days: i
 
 
 def campaign_uplift(
-    spark: SparkSession, input_dir: str, graph_dir: str | None = None, within_days: int = 30
+    spark: SparkSession,
+    input_dir: str,
+    graph_dir: str | None = None,
+    within_days: int = 30,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The extra sales that each text and postal campaign brought in the days after it was sent.
 
     A lead counts from its first dated touch by the campaign. sales and expected_sales are over the
     recipients that have look-alikes; extra_sales is their difference, with a 95% interval.
     """
-    graph = open_graph(spark, input_dir, graph_dir)
+    graph = open_graph(spark, input_dir, graph_dir, rules)
     first_sends = (
         graph.touches(channels=LIST_CHANNELS)
         .groupBy("dealid", "campaign_id")
         .agg(F.to_date(F.min("sent_at")).alias("sent_on"))
         .dropna()
     )
-    histories = materialize(lead_histories(graph))
+    histories = materialize(lead_histories(graph, rules))
     effects = estimate_uplift(histories, materialize(first_sends), within_days)
     campaigns = graph.campaigns().select("campaign_id", "channel", "campaign_name")
     return campaigns.join(effects, "campaign_id")

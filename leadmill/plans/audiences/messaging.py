@@ -6,6 +6,7 @@ is then tested as a whole, so that one member's opt-out vetoes it for all.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -13,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.contacts import with_greeting_names
 from leadmill.functions.outcomes import outcome_code
 from leadmill.functions.parsing import compact_date, is_set
@@ -23,6 +24,7 @@ from leadmill.operators.funnel import funnel_table, tests_passed
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.calls import log
 from leadmill.plans.leads.cleansing import with_contact_points
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.session import run_together
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
@@ -63,20 +65,21 @@ SMS = Channel(
 CHANNELS = {channel.name: channel for channel in (EMAIL, SMS)}
 
 
-def with_audience_tests(deals: DataFrame) -> DataFrame:
+def with_audience_tests(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean the contact points, and add outcome_code and a true or false column for each test."""
     leads = with_contact_points(deals).withColumn("outcome_code", outcome_code("lastdispo"))
     # One pattern rather than a test per code, since a filter would extract the code for each.
-    is_terminal = F.col("outcome_code").rlike("|".join(rules.TERMINAL_OUTCOME_CODES))
+    pattern = "|".join(map(re.escape, rules.terminal_outcome_codes)) or "(?!)"
+    is_terminal = F.col("outcome_code").rlike(pattern)
     return leads.withColumns(
         {
             "valid_email": F.col("email").isNotNull(),
             "valid_phone": F.col("home_phone").isNotNull(),
             "unsold": compact_date("salesdate").isNull(),
             "not_terminated": is_terminal.eqNullSafe(False),
-            "in_group": contains_any("lead_group", rules.MESSAGE_GROUPS),
+            "in_group": contains_any("lead_group", rules.message_groups),
             "not_opted_out": ~is_set("dnc"),
-            "eligible_status": contains_any("status", rules.MESSAGE_STATUSES),
+            "eligible_status": contains_any("status", rules.message_statuses),
         }
     )
 
@@ -152,6 +155,7 @@ def export_audience(
     channel: str,
     output_dir: str | None = None,
     exports_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export the send list of a channel, 'email' or 'sms' in any case, and report its funnel.
 
@@ -162,8 +166,8 @@ def export_audience(
     chosen = CHANNELS[channel.lower()]
     name = f"{chosen.name}_audience"
     outputs = Outputs(spark, output_dir)
-    leads = with_audience_tests(read_dump(spark, input_dir, "deals"))
-    last_agents = _last_agents(outputs, input_dir, exports_dir)
+    leads = with_audience_tests(read_dump(spark, input_dir, "deals"), rules)
+    last_agents = _last_agents(outputs, input_dir, exports_dir, rules)
     screened = materialize(screen_contacts(leads, last_agents, chosen))
     audience = audience_rows(leads, screened.where("accepted"), chosen)
     stored, funnel = run_together(
@@ -180,9 +184,10 @@ def email_audience(
     input_dir: str,
     output_dir: str | None = None,
     exports_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export one row per valid, unsold, contactable address, with the lead's last agent."""
-    return export_audience(spark, input_dir, EMAIL.name, output_dir, exports_dir)
+    return export_audience(spark, input_dir, EMAIL.name, output_dir, exports_dir, rules)
 
 
 def sms_audience(
@@ -190,16 +195,19 @@ def sms_audience(
     input_dir: str,
     output_dir: str | None = None,
     exports_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export one row per valid, contactable home phone, sold or not, with the lead's last agent."""
-    return export_audience(spark, input_dir, SMS.name, output_dir, exports_dir)
+    return export_audience(spark, input_dir, SMS.name, output_dir, exports_dir, rules)
 
 
-def audience_funnels(spark: SparkSession, input_dir: str) -> DataFrame:
+def audience_funnels(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How many rows are left after each filter of the email and the text-message audience."""
-    leads = with_audience_tests(read_dump(spark, input_dir, "deals"))
+    leads = with_audience_tests(read_dump(spark, input_dir, "deals"), rules)
     agents = read_dump(spark, input_dir, "agents")
-    last_agents = log.find_last_agents(read_dump(spark, input_dir, "activity"), agents)
+    last_agents = log.find_last_agents(read_dump(spark, input_dir, "activity"), agents, rules)
     email, sms = (
         audience_funnel(screen_contacts(leads, last_agents, channel), channel)
         for channel in (EMAIL, SMS)
@@ -207,10 +215,10 @@ def audience_funnels(spark: SparkSession, input_dir: str) -> DataFrame:
     return email.unionByName(sms)
 
 
-def segment_leads(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_leads(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The leads that pass the audience rules on their own, with or without a way to reach them."""
     return (
-        with_audience_tests(read_dump(spark, input_dir, "deals"))
+        with_audience_tests(read_dump(spark, input_dir, "deals"), rules)
         .where(_passes("not_opted_out", "eligible_status", "in_group", "unsold", "not_terminated"))
         .select("dealid", "status", "lead_group", "outcome_code", "email", "home_phone")
     )
@@ -221,6 +229,7 @@ def opt_out_leaks(
     input_dir: str,
     output_dir: str | None = None,
     exports_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Find audience entries that an opted-out lead shares, and export both lists without them.
 
@@ -228,9 +237,9 @@ def opt_out_leaks(
     through. Here every lead counts, by its flag or by a DNC anywhere in its last outcome.
     """
     outputs = Outputs(spark, output_dir)
-    leads = with_audience_tests(read_dump(spark, input_dir, "deals"))
-    last_agents = _last_agents(outputs, input_dir, exports_dir)
-    said_so = contains_any(F.lower("lastdispo"), [rules.OPT_OUT_PREFIX])
+    leads = with_audience_tests(read_dump(spark, input_dir, "deals"), rules)
+    last_agents = _last_agents(outputs, input_dir, exports_dir, rules)
+    said_so = contains_any(F.lower("lastdispo"), [terms.OPT_OUT_PREFIX])
     opted_out = leads.where(~F.col("not_opted_out") | said_so)
 
     def seal(channel: Channel) -> DataFrame:
@@ -254,8 +263,10 @@ def _passes(*tests: str) -> Column:
     return reduce(and_, map(F.col, tests))
 
 
-def _last_agents(outputs: Outputs, input_dir: str, exports_dir: str | None) -> DataFrame:
+def _last_agents(
+    outputs: Outputs, input_dir: str, exports_dir: str | None, rules: Rules
+) -> DataFrame:
     if exports_dir is None:
-        log.last_agent(outputs.spark, input_dir, outputs.location)
+        log.last_agent(outputs.spark, input_dir, outputs.location, rules)
     exports = Outputs(outputs.spark, exports_dir or outputs.location)
     return exports.read(log.LAST_AGENT_EXPORT, log.LAST_AGENT_SCHEMA)

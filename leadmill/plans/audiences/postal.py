@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
 from leadmill.functions.contacts import valid_phone, with_greeting_names
 from leadmill.functions.text import contains_any, empty_to_null, is_present, title_case
 from leadmill.operators.funnel import funnel_table, tests_passed
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.leads.identity import households
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.session import run_together
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
@@ -27,12 +27,14 @@ ADDRESS_COLUMNS = ("street_address", "city", "state", "zip_code")
 NAME_COLUMNS = ("full_name", "first_name", "last_name")
 
 
-def postal_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def postal_inputs(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
     """The leads whose status allows a letter, and the vendor rows with a street and an email."""
     deals = read_dump(spark, input_dir, "deals")
     vendor = read_dump(spark, input_dir, "vendor_addresses")
     return (
-        deals.where(contains_any("status", rules.POSTAL_STATUSES)),
+        deals.where(contains_any("status", rules.postal_statuses)),
         vendor.where(is_present("returned_address") & is_present("email_address")),
     )
 
@@ -54,15 +56,17 @@ def vendor_letters(leads: DataFrame, vendor: DataFrame) -> DataFrame:
     )
 
 
-def with_removals_survived(leads: DataFrame, vendor: DataFrame) -> DataFrame:
+def with_removals_survived(
+    leads: DataFrame, vendor: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add `survived`: how many of the `REMOVALS` a lead gets through before one applies."""
     in_region = [
-        is_present(name) & ~contains_any(name, rules.EXCLUDED_REGIONS) for name in ("city", "state")
+        is_present(name) & ~contains_any(name, rules.excluded_regions) for name in ("city", "state")
     ]
     removes = {
         "vendor_id": F.col("shares_id"),
         "no_street": ~is_present("street_address"),
-        "placeholder_street": contains_any(F.lower("street_address"), rules.PLACEHOLDER_STREETS),
+        "placeholder_street": contains_any(F.lower("street_address"), rules.placeholder_streets),
         "region": ~(in_region[0] & in_region[1]),
         "home_phone": F.col("shares_home_phone"),
         "secondary_phone": F.col("shares_secondary_phone"),
@@ -85,20 +89,22 @@ def crm_letters(screened: DataFrame) -> DataFrame:
 
 
 def vendor_mail_list(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Export the postal list of addresses that the vendor found for eligible leads."""
-    letters = vendor_letters(*postal_inputs(spark, input_dir))
+    letters = vendor_letters(*postal_inputs(spark, input_dir, rules))
     return Outputs(spark, output_dir).export("vendor_mail_list", letters)
 
 
-def crm_mail_list(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def crm_mail_list(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Export the postal list of usable CRM addresses, without anyone the vendor list reaches.
 
     Reports how many leads were left after each removal.
     """
     outputs = Outputs(spark, output_dir)
-    screened = _screen_leads(spark, input_dir)
+    screened = _screen_leads(spark, input_dir, rules)
     left = [F.count_if(F.col("survived") >= n).alias(name) for n, name in enumerate(FUNNEL_STEPS)]
     stored, funnel = run_together(
         spark,
@@ -109,7 +115,9 @@ def crm_mail_list(spark: SparkSession, input_dir: str, output_dir: str | None =
     return stored
 
 
-def postal_lists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def postal_lists(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Export both postal lists from the same dumps, so that no lead is on both.
 
     Returns the CRM list.
@@ -117,27 +125,29 @@ def postal_lists(spark: SparkSession, input_dir: str, output_dir: str | None = N
     location = Outputs(spark, output_dir).location
     _, crm = run_together(
         spark,
-        lambda: vendor_mail_list(spark, input_dir, location),
-        lambda: crm_mail_list(spark, input_dir, location),
+        lambda: vendor_mail_list(spark, input_dir, location, rules),
+        lambda: crm_mail_list(spark, input_dir, location, rules),
     )
     return crm
 
 
 def household_mail_list(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Export the CRM postal list with one letter per household, to its oldest lead on the list.
 
     Leads form a household if near-duplicate names and streets in one ZIP connect them.
     """
-    screened = _screen_leads(spark, input_dir)
-    homes = households(screened.where(F.col("survived") == len(REMOVALS)))
+    screened = _screen_leads(spark, input_dir, rules)
+    homes = households(screened.where(F.col("survived") == len(REMOVALS)), rules)
     heads = homes.where(F.col("dealid") == F.col("household_id")).drop("household_id")
     letters = crm_letters(screened).join(heads, "dealid")
     return Outputs(spark, output_dir).export("household_mail_list", letters)
 
 
-def mail_list_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def mail_list_funnel(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The leads, and their distinct streets, phones and emails, left after each CRM list removal.
 
     Missing values count as one value. A value is left as long as its longest-surviving lead is,
@@ -150,7 +160,7 @@ def mail_list_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     is_lead = F.col("field") == "leads"
     survivors = (
-        with_removals_survived(*postal_inputs(spark, input_dir))
+        with_removals_survived(*postal_inputs(spark, input_dir, rules), rules=rules)
         .withColumns({"leads": F.col("survived").cast("string"), **values})
         .unpivot("survived", ["leads", *values], "field", "value")
         .groupBy("field", "value")
@@ -172,8 +182,8 @@ def mail_list_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     return funnel_table(histogram, steps, first_step=0)
 
 
-def _screen_leads(spark: SparkSession, input_dir: str) -> DataFrame:
-    screened = with_removals_survived(*postal_inputs(spark, input_dir))
+def _screen_leads(spark: SparkSession, input_dir: str, rules: Rules) -> DataFrame:
+    screened = with_removals_survived(*postal_inputs(spark, input_dir, rules), rules=rules)
     needed = ("dealid", "status", "client_name", *ADDRESS_COLUMNS, "survived")
     return materialize(screened.select(*needed))
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions import outcomes
 from leadmill.functions.parsing import compact_date
 from leadmill.functions.text import empty_to_null
 from leadmill.operators.skew import lookup_join
 from leadmill.operators.versions import latest_per_key
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.outputs import Outputs
 
@@ -24,9 +25,9 @@ LAST_AGENT_SCHEMA = """
     dealid bigint, call_date date, userid bigint, agent_first string, agent_last string"""
 
 CONTACT_TYPE_COLUMNS = {
-    "admin": rules.ADMIN,
-    "contacted": rules.CONTACTED,
-    "not_contacted": rules.NOT_CONTACTED,
+    "admin": terms.ADMIN,
+    "contacted": terms.CONTACTED,
+    "not_contacted": terms.NOT_CONTACTED,
 }
 
 
@@ -37,20 +38,20 @@ def parse_calls(activity: DataFrame) -> DataFrame:
     )
 
 
-def with_contact_type(activity: DataFrame) -> DataFrame:
+def with_contact_type(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """`parse_calls` and the contact_type, null without an outcome."""
-    return parse_calls(activity).withColumn("contact_type", outcomes.contact_type("outcome"))
+    return parse_calls(activity).withColumn("contact_type", outcomes.contact_type("outcome", rules))
 
 
-def classify_calls(activity: DataFrame) -> DataFrame:
+def classify_calls(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every row of the activity dump in the columns of the call export."""
-    return with_contact_type(activity).select(
+    return with_contact_type(activity, rules).select(
         "dispid",
         "dealid",
         "userid",
         "outcome",
-        outcomes.agent_role("outcome").alias("role"),
-        outcomes.sentiment("outcome").alias("sentiment"),
+        outcomes.agent_role("outcome", rules).alias("role"),
+        outcomes.sentiment("outcome", rules).alias("sentiment"),
         "contact_type",
         "call_date",
         "loaded_at",
@@ -87,12 +88,14 @@ def with_agent_names(rows: DataFrame, agents: DataFrame) -> DataFrame:
     names = {"agent_first": "fname", "agent_last": "lname"}
     known = agents.select("userid", *(empty_to_null(raw).alias(n) for n, raw in names.items()))
     named = lookup_join(rows, known, "userid", "left").select(*rows.columns, *names)
-    return named.fillna(rules.DEFAULT_AGENT_NAME, list(names))
+    return named.fillna(terms.DEFAULT_AGENT_NAME, list(names))
 
 
-def find_last_agents(activity: DataFrame, agents: DataFrame) -> DataFrame:
+def find_last_agents(
+    activity: DataFrame, agents: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Date and agent of each lead's newest call that was not office work."""
-    lead_facing = outcomes.is_lead_facing("outcome").alias("lead_facing")
+    lead_facing = outcomes.is_lead_facing("outcome", rules).alias("lead_facing")
     calls = current_calls(parse_calls(activity), "dealid", "userid", "call_date", lead_facing)
     newest = newest_call_per_lead(calls.where(F.col("lead_facing") & F.col("dealid").isNotNull()))
     return with_agent_names(newest.drop("dispid"), agents)
@@ -106,13 +109,13 @@ def count_contact_types(classified: DataFrame) -> DataFrame:
 
 
 def classified_activity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Export the call log with each outcome's agent role, sentiment and contact type.
 
     Repeated rows and older versions of a call stay; loaded_at tells them apart.
     """
-    calls = classify_calls(read_dump(spark, input_dir, "activity"))
+    calls = classify_calls(read_dump(spark, input_dir, "activity"), rules)
     return Outputs(spark, output_dir).export(CALL_EXPORT, calls, CALL_EXPORT_SCHEMA)
 
 
@@ -121,6 +124,7 @@ def contact_type_counts(
     input_dir: str,
     output_dir: str | None = None,
     exports_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export, per lead, how many calls reached the person, missed them or were office work.
 
@@ -128,13 +132,15 @@ def contact_type_counts(
     """
     outputs = Outputs(spark, output_dir)
     if exports_dir is None:
-        classified_activity(spark, input_dir, outputs.location)
+        classified_activity(spark, input_dir, outputs.location, rules)
     calls = Outputs(spark, exports_dir or outputs.location).read(CALL_EXPORT, CALL_EXPORT_SCHEMA)
     return outputs.export("contact_type_counts", count_contact_types(calls))
 
 
-def last_agent(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def last_agent(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Export the agent who last spoke to each lead; audience lists sign messages with the name."""
     agents = read_dump(spark, input_dir, "agents")
-    rows = find_last_agents(read_dump(spark, input_dir, "activity"), agents)
+    rows = find_last_agents(read_dump(spark, input_dir, "activity"), agents, rules)
     return Outputs(spark, output_dir).export(LAST_AGENT_EXPORT, rows, LAST_AGENT_SCHEMA)

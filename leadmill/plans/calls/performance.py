@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.outcomes import sentiment
 from leadmill.functions.text import matches_whole
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.calls.log import current_calls, parse_calls, with_contact_type
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 
 CLOCK_TIME_PATTERN = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -18,19 +19,19 @@ CLOCK_TIME_PATTERN = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 LAST_LISTED_ATTEMPT = 12
 
 
-def agent_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
+def agent_scorecard(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each agent's monthly calls, leads, contacts, appointments and sales, ranked by sales.
 
     Agents with equally many sales share a rank. Agents who have left appear without a name.
     """
     tallies = {
-        "contacted": F.col("contact_type") == rules.CONTACTED,
-        "positive": sentiment("outcome") == rules.POSITIVE,
-        "appointments": F.col("outcome").contains(rules.APPOINTMENT_SET),
-        "completed_sales": F.col("outcome") == rules.COMPLETED_SALE,
+        "contacted": F.col("contact_type") == terms.CONTACTED,
+        "positive": sentiment("outcome", rules) == terms.POSITIVE,
+        "appointments": F.col("outcome").contains(terms.APPOINTMENT_SET),
+        "completed_sales": F.col("outcome") == terms.COMPLETED_SALE,
     }
     calls = current_calls(
-        with_contact_type(read_dump(spark, input_dir, "activity")),
+        with_contact_type(read_dump(spark, input_dir, "activity"), rules),
         "userid",
         "dealid",
         F.trunc("call_date", "month").alias("call_month"),
@@ -52,18 +53,18 @@ def agent_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def best_call_times(spark: SparkSession, input_dir: str) -> DataFrame:
+def best_call_times(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The share of call attempts that reach the person, by weekday (1 is Monday) and hour.
 
     Office work and calls without a date or a well-formed HH:mm:ss time are no attempts.
     """
-    is_attempt = F.col("contact_type") != rules.ADMIN
+    is_attempt = F.col("contact_type") != terms.ADMIN
     has_time = matches_whole("time_est", CLOCK_TIME_PATTERN)
     attempts = current_calls(
-        with_contact_type(read_dump(spark, input_dir, "activity")),
+        with_contact_type(read_dump(spark, input_dir, "activity"), rules),
         (F.weekday("call_date") + 1).alias("call_weekday"),
         F.when(has_time, F.substring("time_est", 1, 2)).cast("int").alias("call_hour"),
-        F.when(is_attempt, F.col("contact_type") == rules.CONTACTED).alias("reached"),
+        F.when(is_attempt, F.col("contact_type") == terms.CONTACTED).alias("reached"),
     ).dropna()
     return (
         attempts.groupBy("call_weekday", "call_hour")
@@ -72,18 +73,20 @@ def best_call_times(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def attempts_to_reach(spark: SparkSession, input_dir: str) -> DataFrame:
+def attempts_to_reach(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How often the first, second, ... attempt gets through to a lead not reached so far.
 
     Shows when dialling again stops paying. A lead's dated attempts are taken by date, then dispid,
     up to and including the first that reached the person.
     """
-    is_attempt = F.col("contact_type") != rules.ADMIN
+    is_attempt = F.col("contact_type") != terms.ADMIN
     attempts = current_calls(
-        with_contact_type(read_dump(spark, input_dir, "activity")),
+        with_contact_type(read_dump(spark, input_dir, "activity"), rules),
         "dealid",
         "call_date",
-        F.when(is_attempt, F.col("contact_type") == rules.CONTACTED).cast("int").alias("reached"),
+        F.when(is_attempt, F.col("contact_type") == terms.CONTACTED).cast("int").alias("reached"),
     )
     return (
         Timeline.of(attempts.drop("loaded_at").dropna(), "dealid", "call_date", "dispid")
@@ -111,8 +114,8 @@ def appointment_handoffs(spark: SparkSession, input_dir: str) -> DataFrame:
         "dealid",
         "userid",
         "call_date",
-        (F.col("outcome") == rules.COMPLETED_SALE).alias("is_sale"),
-        F.col("outcome").contains(rules.APPOINTMENT_SET).alias("is_appointment"),
+        (F.col("outcome") == terms.COMPLETED_SALE).alias("is_sale"),
+        F.col("outcome").contains(terms.APPOINTMENT_SET).alias("is_appointment"),
     ).dropna(subset=["dealid", "call_date"])
     appointment = F.when(F.col("is_appointment"), F.struct("call_date", "dispid", "userid"))
     up_to_that_day = Window.partitionBy("dealid").orderBy("call_date")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.plans.cases.events import (
     DEFAULT_AS_OF,
     case_attributes,
@@ -18,6 +18,7 @@ from leadmill.plans.cases.events import (
     read_stage_events,
     stage_gaps,
 )
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.outputs import HEADERLESS_CSV, Outputs
 
 # The dashboards read their datasets by position, so these lists must change with the charts.
@@ -36,7 +37,7 @@ TRANSFER_DASHBOARD_SCHEMA = """
     welcome bigint, status string, sold boolean, since_update bigint, resort_family string,
     total_days bigint, start_date date"""
 
-TRANSFER_STAGES = (*sorted({*rules.CASE_STAGES, rules.TRANSFER_STAGE} - {rules.HOLD}), rules.HOLD)
+TRANSFER_STAGES = (*sorted({*terms.CASE_STAGES, terms.TRANSFER_STAGE} - {terms.HOLD}), terms.HOLD)
 
 
 def stage_column(stage: str) -> str:
@@ -60,8 +61,8 @@ def stage_days(cases: DataFrame, events: DataFrame, stages: Sequence[str]) -> Da
         .groupBy("propertyid")
         .agg(
             *(days_where(stage == name).alias(column) for name, column in zip(stages, columns)),
-            days_where(stage == rules.TODAY).alias("idle_days"),
-            days_where(stage != rules.TODAY).alias("worked_days"),
+            days_where(stage == terms.TODAY).alias("idle_days"),
+            days_where(stage != terms.TODAY).alias("worked_days"),
         )
     )
     since_update = F.when(F.col("sold"), 0).otherwise(F.col("idle_days"))
@@ -83,15 +84,16 @@ def stage_days_report(
     input_dir: str,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export the days each live case took to reach each stage, and publish the dashboard dataset.
 
     The dataset has no header and no hold column. It is refused if its columns have drifted from
     `DASHBOARD_SCHEMA`, and a run that fails leaves the previous one whole.
     """
-    cases = live_cases(spark, input_dir)
-    events = read_stage_events(spark, input_dir, cases, (*rules.CASE_STAGES, rules.TODAY), as_of)
-    report = stage_days(cases, events, rules.CASE_STAGES)
+    cases = live_cases(spark, input_dir, rules)
+    events = read_stage_events(spark, input_dir, cases, (*terms.CASE_STAGES, terms.TODAY), as_of)
+    report = stage_days(cases, events, terms.CASE_STAGES)
     return _publish(Outputs(spark, output_dir), "stage_days_report", report, DASHBOARD_SCHEMA)
 
 
@@ -100,16 +102,17 @@ def transfer_stage_days_report(
     input_dir: str,
     output_dir: str | None = None,
     as_of: date = date(2018, 10, 3),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export and publish the stage report for transfer cases, with their extra stage."""
-    cases = live_cases(spark, input_dir).where(F.col("mt_tr") == rules.TRANSFER_TYPE)
+    cases = live_cases(spark, input_dir, rules).where(F.col("mt_tr") == terms.TRANSFER_TYPE)
     events = read_stage_events(
         spark,
         input_dir,
         cases,
-        (*TRANSFER_STAGES, rules.TODAY),
+        (*TRANSFER_STAGES, terms.TODAY),
         as_of,
-        fixed_labels={rules.TRANSFER_LABEL: rules.TRANSFER_STAGE},
+        fixed_labels={terms.TRANSFER_LABEL: terms.TRANSFER_STAGE},
     )
     report = stage_days(cases, events, TRANSFER_STAGES).drop("property_type")
     outputs = Outputs(spark, output_dir)
@@ -117,18 +120,18 @@ def transfer_stage_days_report(
 
 
 def stage_duration_summary(
-    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Mean, median, 90th percentile and most days to each stage, by resort family and type.
 
     The percentiles are exact. They are read from a histogram of days, so no group is ever sorted.
     """
-    cases = live_cases(spark, input_dir)
-    events = read_stage_events(spark, input_dir, cases, (*rules.CASE_STAGES, rules.TODAY), as_of)
+    cases = live_cases(spark, input_dir, rules)
+    events = read_stage_events(spark, input_dir, cases, (*terms.CASE_STAGES, terms.TODAY), as_of)
     group = ("resort_family", "property_type", "stage")
     histogram = (
         stage_gaps(events)
-        .where(F.col("stage") != rules.TODAY)
+        .where(F.col("stage") != terms.TODAY)
         .groupBy("propertyid", "stage")
         .agg(F.sum("gap_days").alias("days"))
         .join(case_attributes(cases), "propertyid")
@@ -155,7 +158,7 @@ def stage_duration_summary(
 
 
 def case_closing_curve(
-    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The share of cases closed by each day after the sale, per property type (Kaplan-Meier).
 
@@ -167,7 +170,7 @@ def case_closing_curve(
     from_the_end = Window.partitionBy("property_type").orderBy(F.desc("days"))
     still_open = F.product(1 - F.col("closed") / F.col("open_before")).over(by_day)
     return (
-        cases_with_closing(spark, input_dir)
+        cases_with_closing(spark, input_dir, rules)
         .withColumn("days", F.least(duration, watched))
         .where(F.col("days") >= 0)
         .groupBy("property_type", "days")

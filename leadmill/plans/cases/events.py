@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.parsing import compact_date, days_between
 from leadmill.functions.text import computed_once, strip, title_case
 from leadmill.operators.recode import recode
 from leadmill.operators.skew import lookup_join
 from leadmill.operators.timeline import Timeline
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 
 DEFAULT_AS_OF = date(2018, 8, 22)
@@ -23,20 +24,20 @@ ADMIN_LOG_RANK, CASE_RECORD_RANK, OTHER_LOG_RANK = 0, 1, 2
 EVENT_ORDER = ("event_date", "source_rank", "position", "stage")
 
 
-def live_cases(spark: SparkSession, input_dir: str) -> DataFrame:
+def live_cases(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cases that weren't cancelled or left unpaid; one without a status counts as live."""
     status = F.col("status")
     cases = read_dump(spark, input_dir, "property_cases")
-    return cases.where(status.isNull() | ~status.isin(*rules.DEAD_CASE_STATUSES))
+    return cases.where(status.isNull() | ~status.isin(*rules.dead_case_statuses))
 
 
 def case_attributes(cases: DataFrame) -> DataFrame:
     """Each case's status, sold flag, property_type, resort_family and start_date."""
-    is_transfer = F.col("mt_tr") == rules.TRANSFER_TYPE
+    is_transfer = F.col("mt_tr") == terms.TRANSFER_TYPE
     return cases.select(
         "propertyid",
         "status",
-        F.col("status").eqNullSafe(rules.SOLD_CASE_STATUS).alias("sold"),
+        F.col("status").eqNullSafe(terms.SOLD_CASE_STATUS).alias("sold"),
         F.when(is_transfer, "Transfer").otherwise("Mortgage").alias("property_type"),
         title_case(strip("resortfamily")).alias("resort_family"),
         compact_date("startdate").alias("start_date"),
@@ -100,10 +101,14 @@ def read_stage_events(
 
 
 def read_live_events(
-    spark: SparkSession, input_dir: str, stages: Sequence[str], as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    stages: Sequence[str],
+    as_of: date = DEFAULT_AS_OF,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The `stage_events` of the live cases of an input folder, and of no others."""
-    cases = live_cases(spark, input_dir)
+    cases = live_cases(spark, input_dir, rules)
     case_log = read_dump(spark, input_dir, "case_log")
     aliases = read_dump(spark, input_dir, "label_aliases")
     live_log = lookup_join(case_log, cases.select("propertyid"), "propertyid", "left_semi")
@@ -125,16 +130,18 @@ def stage_gaps(events: DataFrame) -> DataFrame:
     )
 
 
-def cases_with_closing(spark: SparkSession, input_dir: str) -> DataFrame:
+def cases_with_closing(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The `case_attributes` of live cases with events and a start, and days_to_close.
 
     That runs to the first closing; it is null without one and negative for one before the start.
     """
-    cases = live_cases(spark, input_dir)
+    cases = live_cases(spark, input_dir, rules)
     closings = (
-        read_stage_events(spark, input_dir, cases, (*rules.CASE_STAGES, rules.TODAY))
+        read_stage_events(spark, input_dir, cases, (*terms.CASE_STAGES, terms.TODAY))
         .groupBy("propertyid")
-        .agg(F.min(F.when(F.col("stage") == rules.CLOSED, F.col("event_date"))).alias("closed_on"))
+        .agg(F.min(F.when(F.col("stage") == terms.CLOSED, F.col("event_date"))).alias("closed_on"))
     )
     return (
         case_attributes(cases)
@@ -158,13 +165,13 @@ def stage_visits(events: DataFrame) -> Timeline:
 
 
 def case_stage_events(
-    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every live case's events in order, with the days since the event before.
 
     The as-of day appears as an event of the stage 'Today'. Repeated log rows stay.
     """
-    events = read_live_events(spark, input_dir, (*rules.CASE_STAGES, rules.TODAY), as_of)
+    events = read_live_events(spark, input_dir, (*terms.CASE_STAGES, terms.TODAY), as_of, rules)
     gap = F.zeroifnull(days_between("previous_date", "event_date"))
     return (
         Timeline.of(events, "propertyid", *EVENT_ORDER)
@@ -178,9 +185,9 @@ def case_stage_events(
 def _recorded_entries(cases: DataFrame, as_of: date) -> DataFrame:
     """Milestones and history segments. A history of a single character marks a case with none."""
     milestones = F.array(
-        F.concat_ws(",", F.lit(rules.SALE_DATE), "startdate"),
-        F.concat_ws(",", F.lit(rules.DOC_DATE), "doc_date"),
-        F.lit(f"{rules.TODAY},{as_of:%Y%m%d}"),
+        F.concat_ws(",", F.lit(terms.SALE_DATE), "startdate"),
+        F.concat_ws(",", F.lit(terms.DOC_DATE), "doc_date"),
+        F.lit(f"{terms.TODAY},{as_of:%Y%m%d}"),
     )
     entries = F.posexplode(F.concat(milestones, history_segments())).alias("position", "entry")
     # The date is the eight characters after the first comma; any later comma among them spoils it.

@@ -8,19 +8,22 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.plans.cases.events import DEFAULT_AS_OF, EVENT_ORDER, read_live_events, stage_visits
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.files import materialize
 
 
-def stage_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
+def stage_transitions(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How often cases move from one stage to another, and after how many days on average.
 
     move_share is a move's share of all moves out of its from_stage.
     """
     moves_out = F.sum("moves").over(Window.partitionBy("from_stage"))
     return (
-        stage_visits(read_live_events(spark, input_dir, rules.CASE_STAGES))
+        stage_visits(read_live_events(spark, input_dir, terms.CASE_STAGES, rules=rules))
         .rows()
         .where(F.col("from_stage").isNotNull())
         .groupBy("from_stage", F.col("stage").alias("to_stage"))
@@ -34,7 +37,11 @@ def stage_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def case_backlog_by_day(
-    spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF, stale_after: int = 30
+    spark: SparkSession,
+    input_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    stale_after: int = 30,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """How many open cases stood in each stage on each day up to the as-of day.
 
@@ -44,12 +51,12 @@ def case_backlog_by_day(
     horizon = F.date_add(F.lit(as_of), 1)
     next_event = F.lead("event_date").over(Window.partitionBy("propertyid").orderBy("event_date"))
     stays = (
-        read_live_events(spark, input_dir, rules.CASE_STAGES)
+        read_live_events(spark, input_dir, terms.CASE_STAGES, rules=rules)
         .where(F.col("event_date") < horizon)
         .groupBy("propertyid", "event_date")
         .agg(F.max_by("stage", F.struct(*EVENT_ORDER)).alias("stage"))
         .withColumn("left_on", F.coalesce(next_event, horizon))
-        .where(F.col("stage") != rules.CLOSED)
+        .where(F.col("stage") != terms.CLOSED)
     )
 
     def change(day: Column, opened: int, stale: int) -> Column:
@@ -78,15 +85,17 @@ def case_backlog_by_day(
     return levels.where(F.col("open_cases") > 0).select(days, "stage", "open_cases", "stale_cases")
 
 
-def expected_days_to_close(spark: SparkSession, input_dir: str) -> DataFrame:
+def expected_days_to_close(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The days each open case is expected to take from entering its current stage to closing.
 
     The moves of finished cases, up to their first closing, form a Markov chain with loops. Its
     expected time to 'Closed' is solved exactly; it is null for a stage that none of them left.
     """
-    closes = (F.col("stage") == rules.CLOSED).cast("int")
+    closes = (F.col("stage") == terms.CLOSED).cast("int")
     visits = materialize(
-        stage_visits(read_live_events(spark, input_dir, rules.CASE_STAGES))
+        stage_visits(read_live_events(spark, input_dir, terms.CASE_STAGES, rules=rules))
         .with_running_sum("closings_so_far", closes)
         .with_total("closings", closes)
         .rows()
@@ -121,6 +130,6 @@ def _days_to_close(moves: DataFrame) -> dict[str, float]:
         row = stages.index(from_stage)
         days_spent[row] += days
         equations[row, row] += count
-        if to_stage != rules.CLOSED:
+        if to_stage != terms.CLOSED:
             equations[row, stages.index(to_stage)] -= count
     return dict(zip(stages, np.linalg.solve(equations, days_spent).clip(min=0).tolist()))

@@ -15,6 +15,7 @@ from leadmill.operators.skew import lookup_join
 from leadmill.plans.calls.log import parse_calls
 from leadmill.plans.graph import tables
 from leadmill.plans.leads.cleansing import lead_mart_rows, with_sale_figures
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump, read_recipients
 from leadmill.sources.files import scratch_folder
@@ -56,13 +57,14 @@ class Graph(ABC):
 class DumpGraph(Graph):
     """The graph that a full load of the dumps would store. Only the dumps needed are read."""
 
-    def __init__(self, spark: SparkSession, input_dir: str) -> None:
+    def __init__(self, spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.input_dir = input_dir
+        self.rules = rules
 
     def contacts(self, with_origin: bool = False) -> DataFrame:
         if with_origin:
-            return tables.contact_rows(lead_mart_rows(self.spark, self.input_dir))
+            return tables.contact_rows(lead_mart_rows(self.spark, self.input_dir, self.rules))
         return self._contacts
 
     def outcome_types(self) -> DataFrame:
@@ -214,10 +216,12 @@ class StoredGraph(Graph):
             merge.delete_groups(self.campaign_table, doomed)
 
 
-def open_graph(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> Graph:
+def open_graph(
+    spark: SparkSession, input_dir: str, graph_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> Graph:
     """The graph stored in `graph_dir` if one is named, or else that of the dumps."""
     if graph_dir is None:
-        return DumpGraph(spark, input_dir)
+        return DumpGraph(spark, input_dir, rules)
     graph = StoredGraph(spark, graph_dir)
     if not graph.contact_table.exists():
         raise FileNotFoundError(f"{graph_dir} holds no loaded graph")

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.operators.responses import with_response_counts
 from leadmill.plans.graph.access import open_graph
 from leadmill.plans.graph.tables import EMAIL
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.files import materialize
 
 # Sketches have 2**14 slots: the standard error is 0.8% of a reach, and about 0.005 of an overlap.
@@ -22,14 +23,15 @@ def campaign_conversions(
     spark: SparkSession,
     input_dir: str,
     graph_dir: str | None = None,
-    within_days: int = rules.RESPONSE_DAYS,
+    within_days: int = terms.RESPONSE_DAYS,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per campaign name and sent count, how often a completed sale followed a message in time.
 
     Every pair counts, so one sale can convert several messages and the reverse.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    sales = graph.call_edges(outcomes=F.col("outcome") == rules.COMPLETED_SALE)
+    sales = graph.call_edges(outcomes=F.col("outcome") == rules.converting_outcome)
     touches = graph.touches().select("dealid", "campaign_id", "sent_at")
     return (
         with_response_counts(touches, sales, within_days)
@@ -46,14 +48,14 @@ def email_campaign_engagement(
     spark: SparkSession,
     input_dir: str,
     graph_dir: str | None = None,
-    within_days: int = rules.RESPONSE_DAYS,
+    within_days: int = terms.RESPONSE_DAYS,
 ) -> DataFrame:
     """Per email campaign, the messages read and those followed in time by an appointment.
 
     Reads that are dated before their send don't enter mean_hours_to_read.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    appointments = graph.call_edges(outcomes=F.col("outcome").contains(rules.APPOINTMENT_SET))
+    appointments = graph.call_edges(outcomes=F.col("outcome").contains(terms.APPOINTMENT_SET))
     is_read = F.col("is_read") == "1"
     # Subtracted directly, since timestamp_diff would apply the session's daylight saving time.
     seconds = (F.col("date_read") - F.col("sent_at")).cast("decimal(18, 6)").cast("double")

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.operators.skew import lookup_join, measured
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import open_graph
@@ -19,7 +19,7 @@ def touches_after_opt_out(
     """Per lead and channel, the messages sent on a later day than the lead's first DNC call."""
     graph = open_graph(spark, input_dir, graph_dir)
     opt_outs = measured(
-        graph.call_edges(outcomes=F.col("outcome").startswith(rules.OPT_OUT_PREFIX))
+        graph.call_edges(outcomes=F.col("outcome").startswith(terms.OPT_OUT_PREFIX))
         .groupBy("dealid")
         .agg(F.min("call_date").alias("opted_out_on"))
     )

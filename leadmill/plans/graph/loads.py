@@ -17,6 +17,7 @@ from leadmill.plans.calls.log import CALL_EXPORT, CALL_EXPORT_SCHEMA, parse_call
 from leadmill.plans.graph import tables
 from leadmill.plans.graph.access import DumpGraph, StoredGraph
 from leadmill.plans.leads.cleansing import LEAD_EXPORT, LEAD_EXPORT_SCHEMA, lead_mart_rows
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.session import run_together
 from leadmill.sources.dumps import read_dump, read_recipients
 from leadmill.sources.outputs import Outputs
@@ -27,6 +28,7 @@ def load_marketing_graph(
     input_dir: str,
     graph_dir: str | None = None,
     exports_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge contacts, outcome types, campaigns, call edges and all touches into the stored graph.
 
@@ -34,7 +36,7 @@ def load_marketing_graph(
     committed before edges, and a second run changes nothing. Returns the touches as stored.
     """
     location = StoredGraph(spark, graph_dir).location
-    merge_contacts(spark, input_dir, location, exports_dir)
+    merge_contacts(spark, input_dir, location, exports_dir, rules)
     _, touches = run_together(
         spark,
         lambda: load_calls(spark, input_dir, location, exports_dir),
@@ -75,13 +77,14 @@ def merge_contacts(
     input_dir: str,
     graph_dir: str | None = None,
     exports_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add the unseen leads of a lead export to the contacts, and leave known ones as they are.
 
     first_load is the number of the load that brought a contact.
     """
     graph = StoredGraph(spark, graph_dir)
-    graph.add_contacts(_leads(spark, input_dir, exports_dir))
+    graph.add_contacts(_leads(spark, input_dir, exports_dir, rules))
     return graph.contacts()
 
 
@@ -230,9 +233,9 @@ def _entries(spark: SparkSession, input_dir: str, channel: str) -> DataFrame:
     return read_dump(spark, input_dir, "campaigns").where(F.col("channel") == channel)
 
 
-def _leads(spark: SparkSession, input_dir: str, exports_dir: str | None) -> DataFrame:
+def _leads(spark: SparkSession, input_dir: str, exports_dir: str | None, rules: Rules) -> DataFrame:
     if exports_dir is None:
-        return lead_mart_rows(spark, input_dir)
+        return lead_mart_rows(spark, input_dir, rules)
     return Outputs(spark, exports_dir).read(LEAD_EXPORT, LEAD_EXPORT_SCHEMA)
 
 

@@ -10,12 +10,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.parsing import strictly_between
 from leadmill.operators.collapse import id_block, list_in_order
 from leadmill.operators.skew import lookup_join, measured
 from leadmill.plans.graph.access import Graph, open_graph
 from leadmill.plans.graph.tables import EMAIL, SMS
+from leadmill.rules import DEFAULT_RULES, Rules
 
 PERIOD_START, PERIOD_END = date(2019, 1, 1), date(2019, 1, 24)
 
@@ -33,7 +34,7 @@ def buyer_email_touches(
     """
     graph = open_graph(spark, input_dir, graph_dir)
     sold = _contacts_where(graph, strictly_between("salesdate", after, before))
-    sales = graph.call_edges(sold, outcomes=F.col("outcome") == rules.COMPLETED_SALE)
+    sales = graph.call_edges(sold, outcomes=F.col("outcome") == terms.COMPLETED_SALE)
     per_campaign = graph.touches(sold, [EMAIL]).groupBy("dealid", "campaign_id").count()
     run = F.struct("campaign_name", F.col("count").cast("int").alias("times"))
     runs = F.sort_array(F.collect_list(F.when(F.col("campaign_name").isNotNull(), run)))
@@ -56,10 +57,11 @@ def won_lead_activity(
     graph_dir: str | None = None,
     after: date = PERIOD_START,
     before: date = PERIOD_END,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """How many calls it took to win each lead sold in the period; uncalled leads are absent."""
     graph = open_graph(spark, input_dir, graph_dir)
-    won = _contacts_where(graph, _is_won() & strictly_between("salesdate", after, before))
+    won = _contacts_where(graph, _is_won(rules) & strictly_between("salesdate", after, before))
     calls = graph.call_edges(won).groupBy("dealid").agg(F.count("*").alias("calls"))
     return won.select("dealid", "datecr", "salesdate", "email").join(calls, "dealid")
 
@@ -117,10 +119,12 @@ def campaign_closes(
     )
 
 
-def last_message(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
+def last_message(
+    spark: SparkSession, input_dir: str, graph_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """For every won lead, how many messages it was sent, and the last one's name and channel."""
     graph = open_graph(spark, input_dir, graph_dir)
-    won = _contacts_where(graph, _is_won())
+    won = _contacts_where(graph, _is_won(rules))
     touched = graph.touch_totals(won).groupBy("dealid").agg(
         F.sum("touches").alias("messages_sent"), F.max("newest")["campaign_id"].alias("campaign_id")
     )
@@ -143,13 +147,14 @@ def period_sale_campaigns(
     graph_dir: str | None = None,
     after: date = PERIOD_START,
     before: date = date(2019, 1, 26),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every campaign that each lead won in the period received, with the latest one marked.
 
     Undated touches rank oldest. An untouched lead has one row without a campaign.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    won = _contacts_where(graph, _is_won() & strictly_between("salesdate", after, before))
+    won = _contacts_where(graph, _is_won(rules) & strictly_between("salesdate", after, before))
     recency = F.struct("sent_at", "campaign_id")
     latest = F.max_by("campaign_id", recency).over(Window.partitionBy("dealid"))
     received = (
@@ -170,8 +175,8 @@ def _contacts_where(graph: Graph, condition: Column) -> DataFrame:
     return measured(graph.contacts().where(condition))
 
 
-def _is_won() -> Column:
-    return F.col("status").isin(*rules.WON_LEAD_STATUSES)
+def _is_won(rules: Rules) -> Column:
+    return F.col("status").isin(*rules.won_lead_statuses)
 
 
 def _with_campaign(rows: DataFrame, graph: Graph, *attributes: str) -> DataFrame:

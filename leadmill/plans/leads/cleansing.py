@@ -13,6 +13,7 @@ from leadmill.functions.parsing import compact_date, days_between
 from leadmill.operators.recode import recode
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.calls.log import current_calls
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import CRM_DIALECT, CsvDialect, read_csv_dump, read_dump
 from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import parse_schema
@@ -60,34 +61,35 @@ def with_sale_figures(deals: DataFrame) -> DataFrame:
     )
 
 
-def with_source(deals: DataFrame) -> DataFrame:
+def with_source(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean the tracking tags, and add the medium and the acquisition source."""
     tagged = deals.withColumns(
         {
             **{tag: channels.tracking_tag(tag) for tag in TRACKING_TAGS},
             "sub_source": F.coalesce(F.lower("sub_source"), F.lit("")),
             "hearduson": F.coalesce("hearduson", F.lit("")),
-            "medium": channels.medium("lead_source"),
+            "medium": channels.medium("lead_source", rules),
         }
     )
     fields = ("hearduson", "utm_campaign", "utm_source", "sub_source")
-    return tagged.withColumn("source", channels.acquisition_source(*fields, fallback="medium"))
+    source = channels.acquisition_source(*fields, fallback="medium", rules=rules)
+    return tagged.withColumn("source", source)
 
 
-def with_origin(deals: DataFrame, aliases: DataFrame) -> DataFrame:
+def with_origin(deals: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """`with_source`, and the brand that the aliases give the lead source."""
-    return recode(with_source(deals), aliases, "brand", "lead_source", "brand")
+    return recode(with_source(deals, rules), aliases, "brand", "lead_source", "brand")
 
 
-def cleansed_leads(spark: SparkSession, input_dir: str) -> DataFrame:
+def cleansed_leads(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lead dump with its sale figures and origin."""
     deals = with_sale_figures(read_dump(spark, input_dir, "deals"))
-    return with_origin(deals, read_dump(spark, input_dir, "label_aliases"))
+    return with_origin(deals, read_dump(spark, input_dir, "label_aliases"), rules)
 
 
-def lead_mart_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+def lead_mart_rows(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every lead in the columns of the lead export."""
-    leads = with_contact_points(cleansed_leads(spark, input_dir))
+    leads = with_contact_points(cleansed_leads(spark, input_dir, rules))
     return leads.select(*parse_schema(LEAD_EXPORT_SCHEMA).names)
 
 
@@ -96,13 +98,14 @@ def lead_mart(
     input_dir: str,
     output_dir: str | None = None,
     shared_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Export the cleansed lead table that feeds the marketing reports and the graph.
 
     A second copy goes to `shared_dir` for other teams, by default `<output_dir>/shared`.
     """
     outputs = Outputs(spark, output_dir)
-    mart = outputs.export(LEAD_EXPORT, lead_mart_rows(spark, input_dir), LEAD_EXPORT_SCHEMA)
+    mart = outputs.export(LEAD_EXPORT, lead_mart_rows(spark, input_dir, rules), LEAD_EXPORT_SCHEMA)
     Outputs(spark, shared_dir or outputs.path("shared")).export(LEAD_EXPORT, mart)
     return mart
 
@@ -135,10 +138,10 @@ def clean_contact_points(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def lead_channels(spark: SparkSession, input_dir: str) -> DataFrame:
+def lead_channels(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every lead's brand, medium and acquisition source, with its cleaned tracking tags."""
     aliases = read_dump(spark, input_dir, "label_aliases")
-    return with_origin(read_dump(spark, input_dir, "deals"), aliases).select(
+    return with_origin(read_dump(spark, input_dir, "deals"), aliases, rules).select(
         "dealid", "brand", "medium", "source", "sub_source", "hearduson", *TRACKING_TAGS
     )
 

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.contacts import valid_phone
 from leadmill.functions.parsing import is_set, lowest_amount
 from leadmill.plans.calls.log import current_calls, with_contact_type
 from leadmill.plans.leads.cleansing import cleansed_leads, with_sale_figures, with_source
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump, read_feed
 
 COHORT_HORIZONS = (7, 30, 60, 90, 180, 365)
@@ -23,18 +24,18 @@ WAIT_BANDS = {"0": 0, "1": 1, "2-7": 7, "8-30": 30}
 FEE_BANDS = (0, 500, 750, 1000, 1500, 2000, 3000)
 
 
-def channel_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_funnel(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Leads, contacts, appointments, sales and revenue by brand, source and month of creation.
 
     Subtotals by source, by brand and overall are told apart by grain. Every delivered version of
     a call counts, and cancelled sales bring no revenue.
     """
     progress = (
-        with_contact_type(read_dump(spark, input_dir, "activity"))
+        with_contact_type(read_dump(spark, input_dir, "activity"), rules)
         .groupBy("dealid")
         .agg(
-            F.bool_or(F.col("contact_type") == rules.CONTACTED).alias("reached"),
-            F.bool_or(F.col("outcome").contains(rules.APPOINTMENT_SET)).alias("booked"),
+            F.bool_or(F.col("contact_type") == terms.CONTACTED).alias("reached"),
+            F.bool_or(F.col("outcome").contains(terms.APPOINTMENT_SET)).alias("booked"),
         )
     )
     is_sold, is_cancelled = F.col("salesdate").isNotNull(), is_set("cancelsale")
@@ -56,7 +57,7 @@ def channel_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     # Spark's rollup of no rows has no overall row, unless a row of zeros takes part.
     zeros = spark.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in figures))
     return (
-        cleansed_leads(spark, input_dir)
+        cleansed_leads(spark, input_dir, rules)
         .withColumn("created_month", F.trunc("datecr", "month"))
         .join(progress, "dealid", "left")
         .groupBy(*dimensions)
@@ -98,19 +99,21 @@ def lead_cohort_sales(
     )
 
 
-def speed_to_first_call(spark: SparkSession, input_dir: str) -> DataFrame:
+def speed_to_first_call(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Sale rates by acquisition source and by how long a lead waited for its first call.
 
     Office work and calls dated before the lead's creation don't count.
     """
     calls = current_calls(
-        with_contact_type(read_dump(spark, input_dir, "activity")),
+        with_contact_type(read_dump(spark, input_dir, "activity"), rules),
         "dealid",
-        F.when(F.col("contact_type") != rules.ADMIN, F.col("call_date")).alias("called_on"),
+        F.when(F.col("contact_type") != terms.ADMIN, F.col("call_date")).alias("called_on"),
     )
     call_days = calls.select("dealid", "called_on").dropna().distinct()
     leads = (
-        with_source(with_sale_figures(read_dump(spark, input_dir, "deals")))
+        with_source(with_sale_figures(read_dump(spark, input_dir, "deals")), rules)
         .where(F.col("datecr").isNotNull())
         .select("dealid", "source", "was_sold", "datecr")
     )
@@ -133,7 +136,9 @@ def speed_to_first_call(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def approx_days_to_sale(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_days_to_sale(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The median, 90th and 99th percentile of days from application to sale, by brand and source.
 
     They come from a mergeable summary and are right to within a thousandth of the rank.
@@ -141,7 +146,7 @@ def approx_days_to_sale(spark: SparkSession, input_dir: str) -> DataFrame:
     shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     quantiles = F.percentile_approx("days", list(shares.values()), 1000)
     return (
-        cleansed_leads(spark, input_dir)
+        cleansed_leads(spark, input_dir, rules)
         .where(F.col("days").isNotNull())
         .groupBy("brand", "source")
         .agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
 from leadmill.functions.contacts import zip5
 from leadmill.functions.parsing import is_set
 from leadmill.functions.text import computed_once, contains_any, empty_to_null, is_present
@@ -14,6 +13,7 @@ from leadmill.operators.components import connected_components
 from leadmill.operators.similarity import comparable_text, similar_pairs
 from leadmill.operators.skew import lookup_join, measured, pair_join
 from leadmill.plans.leads.cleansing import with_contact_points, with_sale_figures
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
 from leadmill.sources.outputs import Outputs
@@ -92,12 +92,12 @@ def merged_lead_records(
     return outputs.store("merged_lead_records", records)
 
 
-def addressees(deals: DataFrame) -> DataFrame:
+def addressees(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The leads with a usable name, street and ZIP: dealid, name, street, zip5 and spelling.
 
     spelling is the lowest dealid among the leads that are equal in all three.
     """
-    placeholders = [text.replace(" ", "") for text in rules.PLACEHOLDER_STREETS]
+    placeholders = [text.replace(" ", "") for text in rules.placeholder_streets]
     address = F.struct(
         comparable_text("client_name").alias("name"),
         comparable_text("street_address").alias("street"),
@@ -123,25 +123,27 @@ def similar_spellings(leads: DataFrame) -> DataFrame:
     return similar_pairs(spellings, "spelling", "zip5", ("name", "street"), MAX_EDITS)
 
 
-def households(deals: DataFrame) -> DataFrame:
+def households(deals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each lead a household_id: the lowest dealid that near duplicates connect it to.
 
     Equal spellings are tied to their first holder, so this never lists the pairs among copies.
     """
-    leads = materialize(addressees(deals))
+    leads = materialize(addressees(deals, rules))
     copies = leads.where(F.col("dealid") != F.col("spelling")).select("dealid", "spelling")
     links = similar_spellings(leads).select("id_a", "id_b").union(copies).toDF("a", "b")
     clusters = with_clusters(deals.select("dealid"), links)
     return clusters.toDF("dealid", "household_id", "household_leads")
 
 
-def near_duplicate_leads(spark: SparkSession, input_dir: str) -> DataFrame:
+def near_duplicate_leads(
+    spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """All pairs of leads in one ZIP whose names and streets are each at most two edits apart.
 
     Case, spaces and punctuation are ignored. Each spelling is compared once, however many leads
     have it, and the search loses no pair.
     """
-    leads = materialize(addressees(read_dump(spark, input_dir, "deals")))
+    leads = materialize(addressees(read_dump(spark, input_dir, "deals"), rules))
     repeated = leads.where(F.col("dealid") != F.col("spelling")).select("spelling").distinct()
     with_itself = repeated.select("spelling", "spelling", F.lit(0), F.lit(0))
     pairs = similar_spellings(leads).union(with_itself)

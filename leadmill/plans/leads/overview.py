@@ -10,19 +10,22 @@ from leadmill.plans.calls import log
 from leadmill.plans.graph.access import open_graph
 from leadmill.plans.graph.tables import CHANNELS
 from leadmill.plans.leads.cleansing import cleansed_leads
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 
 COUNT_COLUMNS = (*log.CONTACT_TYPE_COLUMNS, *(f"{channel}_touches" for channel in CHANNELS))
 
 
-def with_engagement(leads: DataFrame, activity: DataFrame, touch_totals: DataFrame) -> DataFrame:
+def with_engagement(
+    leads: DataFrame, activity: DataFrame, touch_totals: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add the `COUNT_COLUMNS`, 0 where there is nothing, and last_call and last_touch_at."""
     calls = log.current_calls(
-        log.with_contact_type(activity),
+        log.with_contact_type(activity, rules),
         "dealid",
         "userid",
         "call_date",
-        is_lead_facing("outcome").alias("lead_facing"),
+        is_lead_facing("outcome", rules).alias("lead_facing"),
         *log.contact_type_flags(),
     )
     called = calls.groupBy("dealid").agg(
@@ -38,13 +41,15 @@ def with_engagement(leads: DataFrame, activity: DataFrame, touch_totals: DataFra
     return joined.fillna(0, list(COUNT_COLUMNS))
 
 
-def lead_overview(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
+def lead_overview(
+    spark: SparkSession, input_dir: str, graph_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Every lead's origin, calls by type, last agent and messages by channel, for dashboards."""
     origin = ("dealid", "brand", "source", "datecr", "salesdate")
     leads = with_engagement(
-        cleansed_leads(spark, input_dir).select(*origin),
+        cleansed_leads(spark, input_dir, rules).select(*origin),
         read_dump(spark, input_dir, "activity"),
-        open_graph(spark, input_dir, graph_dir).touch_totals(),
+        open_graph(spark, input_dir, graph_dir).touch_totals(), rules,
     )
     agents = read_dump(spark, input_dir, "agents")
     was_called = F.col("last_call").isNotNull()

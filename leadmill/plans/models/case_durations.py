@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadmill.plans.cases.events import case_attributes, cases_with_closing, live_cases
 from leadmill.plans.models import fitting
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.files import materialize
 from leadmill.sources.outputs import Outputs
 
@@ -50,6 +51,7 @@ def case_duration_forecast(
     input_dir: str,
     output_dir: str | None = None,
     train_before: date = date(2017, 7, 1),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Learn from closed cases that started before a day, and forecast every dated case.
 
@@ -59,7 +61,7 @@ def case_duration_forecast(
     duration = F.when(F.col("days_to_close") >= 0, F.col("days_to_close"))
     is_train = duration.isNotNull() & (F.col("start_date") < F.lit(train_before))
     cases = materialize(
-        cases_with_closing(spark, input_dir).select(
+        cases_with_closing(spark, input_dir, rules).select(
             "propertyid", is_train.alias("is_train"), duration.alias("actual_days"), *FEATURES
         )
     )
@@ -79,8 +81,10 @@ def case_duration_forecast(
     return forecasts
 
 
-def forecast_new_cases(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+def forecast_new_cases(
+    spark: SparkSession, input_dir: str, model_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Forecast a dump's cases with the model that `case_duration_forecast` stored."""
     model = fitting.load_model(spark, model_dir, NAME)
-    cases = case_attributes(live_cases(spark, input_dir))
+    cases = case_attributes(live_cases(spark, input_dir, rules))
     return with_forecast(model, cases).select("propertyid", "predicted_days")

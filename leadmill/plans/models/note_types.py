@@ -10,16 +10,17 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.text import is_present
 from leadmill.plans.calls.log import current_calls, with_contact_type
 from leadmill.plans.models import fitting
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
 from leadmill.sources.outputs import Outputs
 
 NAME = "contact_type_from_notes"
-CONTACT_TYPES = [rules.ADMIN, rules.CONTACTED, rules.NOT_CONTACTED]
+CONTACT_TYPES = [terms.ADMIN, terms.CONTACTED, terms.NOT_CONTACTED]
 
 
 def fit_note_types(training: DataFrame) -> PipelineModel:
@@ -48,11 +49,12 @@ def contact_type_from_notes(
     input_dir: str,
     output_dir: str | None = None,
     train_before: date = date(2018, 12, 1),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Learn from calls before a day how notes sound, and classify every call that has a note."""
     is_due = F.coalesce(F.col("call_date") < F.lit(train_before), F.lit(False))
     is_train = (is_due & F.col("contact_type").isNotNull()).alias("is_train")
-    activity = with_contact_type(read_dump(spark, input_dir, "activity"))
+    activity = with_contact_type(read_dump(spark, input_dir, "activity"), rules)
     calls = current_calls(activity, is_train, "contact_type", "description")
     calls = materialize(calls.where(is_present("description")).drop("loaded_at"))
     model = fit_note_types(calls.where("is_train"))

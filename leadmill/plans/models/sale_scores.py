@@ -12,6 +12,7 @@ from leadmill.functions.parsing import is_set
 from leadmill.functions.text import strip
 from leadmill.plans.leads.cleansing import TRACKING_TAGS, cleansed_leads
 from leadmill.plans.models import fitting
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.files import materialize
 from leadmill.sources.outputs import Outputs
 
@@ -38,10 +39,11 @@ def lead_sale_scores(
     input_dir: str,
     output_dir: str | None = None,
     train_before: date = date(2018, 10, 1),
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Learn from leads created before a day which ones bought, and score every lead."""
     is_train = F.coalesce(F.col("datecr") < F.lit(train_before), F.lit(False)).alias("is_train")
-    leads = lead_features(cleansed_leads(spark, input_dir))
+    leads = lead_features(cleansed_leads(spark, input_dir, rules))
     leads = materialize(leads.select("dealid", is_train, "was_sold", *FEATURES))
     model = fitting.fit_logistic(leads.where("is_train"), FEATURES, "was_sold", prior_strength=30)
 
@@ -52,7 +54,9 @@ def lead_sale_scores(
     return scores
 
 
-def score_new_leads(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+def score_new_leads(
+    spark: SparkSession, input_dir: str, model_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Score the leads of a dump with the model that `lead_sale_scores` stored in `model_dir`."""
-    leads = lead_features(cleansed_leads(spark, input_dir)).select("dealid", *FEATURES)
+    leads = lead_features(cleansed_leads(spark, input_dir, rules)).select("dealid", *FEATURES)
     return fitting.with_score(fitting.load_model(spark, model_dir, NAME), leads).drop(*FEATURES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.graph.access import open_graph
 from leadmill.plans.leads.overview import COUNT_COLUMNS, with_engagement
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
 from leadmill.sources.outputs import Outputs
@@ -44,6 +45,7 @@ def lead_behaviour_segments(
     output_dir: str | None = None,
     graph_dir: str | None = None,
     segments: int = 6,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Put every lead into a segment by its call and message counts; export sizes and mean points.
 
@@ -52,7 +54,7 @@ def lead_behaviour_segments(
     leads = with_engagement(
         read_dump(spark, input_dir, "deals").select("dealid"),
         read_dump(spark, input_dir, "activity"),
-        open_graph(spark, input_dir, graph_dir).touch_totals(),
+        open_graph(spark, input_dir, graph_dir).touch_totals(), rules,
     )
     leads = materialize(leads.select("dealid", *COUNT_COLUMNS))
     profiles = materialize(leads.groupBy(*COUNT_COLUMNS).agg(F.count("*").alias("leads")))

@@ -15,6 +15,7 @@ from leadmill.plans.calls import log as calls
 from leadmill.plans.cases import durations
 from leadmill.plans.graph import loads
 from leadmill.plans.leads.cleansing import lead_mart
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.session import run_together
 from leadmill.sources import files
 from leadmill.sources.dumps import read_dump, read_recipients
@@ -52,13 +53,14 @@ def run_steps(
     night: str,
     stop_after: str | None = None,
     as_of: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> list[str]:
     """Run the steps that aren't yet recorded as complete for this `night`, and return their names.
 
     All dumps are checked first, so a bad one stops the run before anything is written. With
     `stop_after`, the run ends after the wave that has that step.
     """
-    steps = _steps(spark, input_dir, output_dir, as_of)
+    steps = _steps(spark, input_dir, output_dir, as_of, rules)
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"Unknown step {stop_after!r}; choose one of {', '.join(steps)}")
     checks = [partial(read_dump, spark, input_dir, name) for name in DUMPS]
@@ -84,14 +86,19 @@ def run_steps(
 
 
 def nightly_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, night: str, as_of: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    night: str,
+    as_of: date | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Bring all exports and the graph up to date, and return each output's stored row count.
 
     `night` names the run, for example by its date: started again under the same name, it skips
     what is complete and finishes the rest. `as_of` is passed to the two stage reports.
     """
-    run_steps(spark, input_dir, output_dir, night, as_of=as_of)
+    run_steps(spark, input_dir, output_dir, night, as_of=as_of, rules=rules)
     outputs = Outputs(spark, output_dir)
     folders = {name: GRAPH_FOLDERS.get(name, name) for wave in WAVES for name in wave}
     counts = (
@@ -103,26 +110,27 @@ def nightly_refresh(
 
 
 def _steps(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None, rules: Rules
 ) -> dict[str, Callable[[], object]]:
-    to_exports = (spark, input_dir, output_dir)
     to_graph = (spark, input_dir, f"{output_dir}/graph")
     stored = {"exports_dir": output_dir}
     dated = {"as_of": as_of} if as_of else {}
+
+    def export(job: Callable[..., DataFrame], **options: object) -> Callable[[], object]:
+        return partial(job, spark, input_dir, output_dir, rules=rules, **options)
+
     return {
-        "lead_mart": partial(lead_mart, *to_exports),
-        "classified_activity": partial(calls.classified_activity, *to_exports),
-        "last_agent": partial(calls.last_agent, *to_exports),
-        "contact_type_counts": partial(calls.contact_type_counts, *to_exports, **stored),
-        "email_audience": partial(messaging.email_audience, *to_exports, **stored),
-        "sms_audience": partial(messaging.sms_audience, *to_exports, **stored),
-        "vendor_mail_list": partial(postal.vendor_mail_list, *to_exports),
-        "crm_mail_list": partial(postal.crm_mail_list, *to_exports),
-        "stage_days_report": partial(durations.stage_days_report, *to_exports, **dated),
-        "transfer_stage_days_report": partial(
-            durations.transfer_stage_days_report, *to_exports, **dated
-        ),
-        "merge_contacts": partial(loads.merge_contacts, *to_graph, **stored),
+        "lead_mart": export(lead_mart),
+        "classified_activity": export(calls.classified_activity),
+        "last_agent": export(calls.last_agent),
+        "contact_type_counts": export(calls.contact_type_counts, **stored),
+        "email_audience": export(messaging.email_audience, **stored),
+        "sms_audience": export(messaging.sms_audience, **stored),
+        "vendor_mail_list": export(postal.vendor_mail_list),
+        "crm_mail_list": export(postal.crm_mail_list),
+        "stage_days_report": export(durations.stage_days_report, **dated),
+        "transfer_stage_days_report": export(durations.transfer_stage_days_report, **dated),
+        "merge_contacts": partial(loads.merge_contacts, *to_graph, **stored, rules=rules),
         "upsert_activity_edges": partial(loads.load_calls, *to_graph, **stored),
         "load_marketing_graph": partial(loads.load_touches, *to_graph),
     }

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.text import is_present
 from leadmill.plans.cases.events import history_segments
 from leadmill.plans.graph.access import open_graph
@@ -22,7 +22,7 @@ EXPECTED_KEYS = {
 }
 
 # Stages that the reports know without an alias.
-BUILT_IN_STAGES = (rules.SALE_DATE, rules.DOC_DATE, rules.TODAY, rules.HOLD)
+BUILT_IN_STAGES = (terms.SALE_DATE, terms.DOC_DATE, terms.TODAY, terms.HOLD)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -1,116 +1,125 @@
-"""The business rules: keyword lists, status codes, stage names and defaults.
-
-A rule table maps a result to its keywords. Keywords match as case-sensitive substrings, and
-the first result with a matching keyword wins.
-"""
-
-# Outcome keywords of first-line agents: a refusal, an appointment, nobody reached.
-REFUSAL_KEYWORDS = (
-    "ows", "gotrid", "cant", "notenough", "awc", "clsrnoap", "moveto", "custnoap", "spanish",
-    "mtg not qualified (no fraud)",
-)
-APPOINTMENT_KEYWORDS = ("apset", "apconfirmed", "aprschld")
-MISSED_KEYWORDS = (
-    "lms", "cbk", "email", "nas", "mbf", "nit", "dnc", "dna", "wrong", "asm", "notwknumb",
-    "allbusy",
-)
-
-# The three classifications of a lower-cased call outcome, each with its fallback.
-ROLE_RULES = {
-    "Fronter": (*REFUSAL_KEYWORDS, *APPOINTMENT_KEYWORDS, *MISSED_KEYWORDS),
-    "Closer": ("sale", "sentvo-sent to vo", "24follow", "cancelsave"),
-}
-OTHER_ROLE = "Other"
-
-POSITIVE, NEGATIVE, NEUTRAL = "Positive", "Negative", "Neutral"
-SENTIMENT_RULES = {
-    NEGATIVE: (*REFUSAL_KEYWORDS, "nosale", "cancelsave"),
-    POSITIVE: (*APPOINTMENT_KEYWORDS, "sale", "sentvo-sent to vo"),
-}
-
-ADMIN, CONTACTED, NOT_CONTACTED = "Admin", "Contacted", "Not Contacted"
-CONTACT_TYPE_RULES = {
-    NOT_CONTACTED: (*MISSED_KEYWORDS, "24follow"),
-    CONTACTED: (*APPOINTMENT_KEYWORDS, *REFUSAL_KEYWORDS, "sale", "sentvo", "cancelsave"),
-}
-
-# Outcome keywords that mark office work; such a call never makes an agent a lead's last one.
-OFFICE_WORK_KEYWORDS = (
-    "filepayupdate", "fileupdate", "closer", "dupe", "oth", "callasap", "unreserve", "2ndfr",
-    "rshsale", "spam", "undocancel", "qarecover", "vonurt", "taskdone", "error",
-    "pendingcancel", "frchg", "holdsale", "vocbk", "voblowout", "votask", "attyupdate",
-    "attyvo", "temp dnc",
-)
-
-# Single outcomes that reports look for: a whole text, a keyword and a prefix.
-COMPLETED_SALE = "sale-sales completed"
-APPOINTMENT_SET = "apset"
-OPT_OUT_PREFIX = "dnc"
-
-# The medium, read from the lower-cased lead source.
-MEDIUM_RULES = {"Facebook": ("facebook",), "Inbound Call": ("call",)}
-UNTRACKED_MEDIUM = "Organic / Untracked"
-
-# The acquisition source, read from what the lead told the agent and from three tracking tags.
+"""The business rules that a user may change: keywords, statuses, queues and two settings."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, replace
+from types import MappingProxyType
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from leadmill.sources.files import read_json
+
+type Keywords = tuple[str, ...]
+type KeywordTable = Mapping[str, Keywords]
+
 AD_NETWORKS = ("google", "bing", "youtube", "msn", "adroll", "linkedin")
-HEARD_ON_RULES = {
-    "Radio": ("RADIO", "Radio", "radio"),
-    "PPC": ("ONLINE SEARCH", "Online Search"),
-    "Facebook": ("FACEBOOK", "Facebook", "facebook"),
-    "TV": ("TV", "Tv", "tv"),
-}
-UTM_CAMPAIGN_RULES = {"Facebook Messenger": ("chatbot",)}
-UTM_SOURCE_RULES = {"Facebook": ("facebook",), "PPC": AD_NETWORKS, "BBB": ("bbb",)}
-SUB_SOURCE_RULES = {
-    "FB Call": ("facebook inbound call",),
-    "Referral": ("refer",),
-    "Facebook": ("facebook", "fb"),
-    "PPC": ("online search", "keywordcampaign", *AD_NETWORKS),
-    "TV": ("tv",),
-    "BBB": ("bbb",),
-    "Radio": ("radio",),
-}
-OTHER_SOURCE = "Other"
-
-# Who may be messaged: substrings of the outcome code, the lead status and the work queue.
-TERMINAL_OUTCOME_CODES = ("DNC", "WRONG", "GOTRID", "AWC", "CANT", "NIT")
-MESSAGE_STATUSES = ("1", "2")
-MESSAGE_GROUPS = ("47", "55")
-
-# Who may get a letter: substrings of the status, the lower-cased street, the city or state.
-POSTAL_STATUSES = ("1", "2", "5a")
-PLACEHOLDER_STREETS = ("will provide", "refused")
-EXCLUDED_REGIONS = ("Canada", "CANADA", "canada")
-
-# Exact status codes of leads and of cases.
-WON_LEAD_STATUSES = ("6", "7")
-DEAD_CASE_STATUSES = ("0", "1d", "1e", "1f", "1g", "1h", "1i", "1l", "1m", "1n")
-SOLD_CASE_STATUS = "10"
-
-# The stages of a case, in the column order of the dashboard. TODAY marks the as-of day.
-SALE_DATE, DOC_DATE, TODAY, CLOSED, HOLD = "Sale Date", "Doc Date", "Today", "Closed", "Hold"
-CASE_STAGES = (
-    "Check Requested", CLOSED, DOC_DATE, "Estoppel", "Execution", "Inventory",
-    "Inventory - Active", "Inventory - New", "Inventory - Ready to Relist",
-    "Inventory - Scheduled", "Inventory - Unsold", "Purchase Agreement", SALE_DATE,
-    "Transferred", "Welcome", HOLD,
-)
-
-# Transfer cases: their type code, and the label and name of the stage that only they have.
-TRANSFER_TYPE = "TRANSFER"
-TRANSFER_LABEL, TRANSFER_STAGE = "1b", "Transfer Days"
-
-# Stand-ins for missing or unusable names in greetings and signatures.
-NAMELESS_GREETING = "there"
-COUPLE_GREETING = "there !"
-DEFAULT_AGENT_NAME = "Taylor"
-DEFAULT_SIGNATURE = "Taylor M."
-SYSTEM_LOGIN = "SYSTEM"
-
-# What a whole email address and a whole phone number look like, and how an outcome code starts.
-EMAIL_PATTERN = r"[A-Za-z0-9_.+-]+@[A-Za-z0-9-]+\.[A-Za-z0-9.-]+"
-PHONE_PATTERN = r"(\+[0-9]{1,2}\s)?\(?[0-9]{3}\)?[\s.-]?[0-9]{3}[\s.-]?[0-9]{4}"
-OUTCOME_CODE_PATTERN = r"[A-Za-z09]*[^-]"
-
-# A sale or an appointment counts for a message if it follows within this many days.
-RESPONSE_DAYS = 7
+
+
+@dataclass(frozen=True)
+class Rules:
+    """Keywords match as case-sensitive substrings. In a table, the first result with one wins."""
+
+    # In the lower-cased outcome of a first-line call: a refusal, an appointment, nobody reached.
+    refusal_keywords: Keywords = (
+        "ows", "gotrid", "cant", "notenough", "awc", "clsrnoap", "moveto", "custnoap", "spanish",
+        "mtg not qualified (no fraud)",
+    )
+    appointment_keywords: Keywords = ("apset", "apconfirmed", "aprschld")
+    missed_keywords: Keywords = (
+        "lms", "cbk", "email", "nas", "mbf", "nit", "dnc", "dna", "wrong", "asm", "notwknumb",
+        "allbusy",
+    )
+
+    # Outcomes that mark office work; such a call never makes an agent a lead's last one.
+    office_work_keywords: Keywords = (
+        "filepayupdate", "fileupdate", "closer", "dupe", "oth", "callasap", "unreserve", "2ndfr",
+        "rshsale", "spam", "undocancel", "qarecover", "vonurt", "taskdone", "error",
+        "pendingcancel", "frchg", "holdsale", "vocbk", "voblowout", "votask", "attyupdate",
+        "attyvo", "temp dnc",
+    )
+
+    # The medium, read from the lower-cased lead source.
+    medium_keywords: KeywordTable = MappingProxyType(
+        {"Facebook": ("facebook",), "Inbound Call": ("call",)}
+    )
+
+    # The acquisition source, read from what the lead told the agent and from three tracking tags.
+    heard_on_keywords: KeywordTable = MappingProxyType(
+        {
+            "Radio": ("RADIO", "Radio", "radio"),
+            "PPC": ("ONLINE SEARCH", "Online Search"),
+            "Facebook": ("FACEBOOK", "Facebook", "facebook"),
+            "TV": ("TV", "Tv", "tv"),
+        }
+    )
+    utm_campaign_keywords: KeywordTable = MappingProxyType({"Facebook Messenger": ("chatbot",)})
+    utm_source_keywords: KeywordTable = MappingProxyType(
+        {"Facebook": ("facebook",), "PPC": AD_NETWORKS, "BBB": ("bbb",)}
+    )
+    sub_source_keywords: KeywordTable = MappingProxyType(
+        {
+            "FB Call": ("facebook inbound call",),
+            "Referral": ("refer",),
+            "Facebook": ("facebook", "fb"),
+            "PPC": ("online search", "keywordcampaign", *AD_NETWORKS),
+            "TV": ("tv",),
+            "BBB": ("bbb",),
+            "Radio": ("radio",),
+        }
+    )
+
+    # Who may be messaged: keywords of the outcome code, the lead status and the work queue.
+    terminal_outcome_codes: Keywords = ("DNC", "WRONG", "GOTRID", "AWC", "CANT", "NIT")
+    message_statuses: Keywords = ("1", "2")
+    message_groups: Keywords = ("47", "55")
+
+    # Who may get a letter: keywords of the status, the lower-cased street, the city or state.
+    postal_statuses: Keywords = ("1", "2", "5a")
+    placeholder_streets: Keywords = ("will provide", "refused")
+    excluded_regions: Keywords = ("Canada", "CANADA", "canada")
+
+    # Exact status codes of leads and of cases.
+    won_lead_statuses: Keywords = ("6", "7")
+    dead_case_statuses: Keywords = ("0", "1d", "1e", "1f", "1g", "1h", "1i", "1l", "1m", "1n")
+
+    # The whole lower-cased outcome that converts a message, and how fast its credit decays.
+    converting_outcome: str = "sale-sales completed"
+    decay_rate: float = 0.7
+
+    def changed(self, changes: Mapping[str, Any]) -> Rules:
+        """These rules with the named ones changed, as a rule file states it.
+
+        Keywords take a new list, or {"add": [...], "remove": [...]}. A table takes such changes by
+        result; a new result is tried last. An unknown name or a value of the wrong kind is refused.
+        """
+        if unknown := sorted(set(changes) - {field.name for field in fields(self)}):
+            raise ValueError(f"There is no rule called {', '.join(unknown)}")
+        new = {name: _changed(name, getattr(self, name), how) for name, how in changes.items()}
+        return replace(self, **new)
+
+
+DEFAULT_RULES = Rules()
+
+
+def read_rules(spark: SparkSession, rule_file: str) -> Rules:
+    """The default rules with the changes in a JSON file."""
+    return DEFAULT_RULES.changed(read_json(spark, rule_file))
+
+
+def _changed(name: str, current: Any, change: Any) -> Any:
+    match current, change:
+        case tuple(), [*words] if all(isinstance(word, str) and word for word in words):
+            return tuple(words)
+        case tuple(), {**edits} if set(edits) <= {"add", "remove"}:
+            added, removed = (_changed(name, (), edits.get(how, [])) for how in ("add", "remove"))
+            return tuple(word for word in (*current, *added) if word not in removed)
+        case {**table}, {**edits}:
+            new = {key: _changed(name, table.get(key, ()), how) for key, how in edits.items()}
+            return MappingProxyType(table | new)
+        case str(), str():
+            return change
+        case float(), float() | int() if change > 0:
+            return float(change)
+    raise ValueError(f"The rule {name} can't be changed to {change!r}")

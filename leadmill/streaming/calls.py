@@ -12,6 +12,7 @@ from leadmill.plans.calls import log
 from leadmill.plans.graph.access import StoredGraph
 from leadmill.plans.graph.loads import known_contacts
 from leadmill.plans.graph.tables import call_edge_rows
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
@@ -44,7 +45,11 @@ def stream_activity_edges(
 
 
 def stream_last_agent(
-    spark: SparkSession, landing: Landing, input_dir: str, output_dir: str
+    spark: SparkSession,
+    landing: Landing,
+    input_dir: str,
+    output_dir: str,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep each lead's last agent current as calls arrive and are corrected.
 
@@ -67,21 +72,23 @@ def stream_last_agent(
         replace_groups(table, leads, log.with_agent_names(newest, agents), tag)
 
     # Office work is kept as a call of no lead, since it may correct an earlier version.
-    lead = F.when(is_lead_facing("outcome"), F.col("dealid")).alias("dealid")
+    lead = F.when(is_lead_facing("outcome", rules), F.col("dealid")).alias("dealid")
     calls = log.parse_calls(landing.read(spark, "activity"))
     records = calls.select("dispid", "loaded_at", lead, "call_date", "userid")
     follow_versions(landing, records, "dispid", table, refresh)
     return table.read().drop("dispid")
 
 
-def stream_daily_outcomes(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
+def stream_daily_outcomes(
+    spark: SparkSession, landing: Landing, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep daily call counts by role, sentiment and contact type.
 
     A corrected call leaves its old count and enters the new one.
     """
     table = Dataset(spark, f"{output_dir}/live_daily_outcomes", DAILY_OUTCOME_SCHEMA)
     group = ("call_date", "role", "sentiment", "contact_type")
-    calls = log.classify_calls(landing.read(spark, "activity"))
+    calls = log.classify_calls(landing.read(spark, "activity"), rules)
     records = calls.select("dispid", "loaded_at", *group)
     follow_versions(landing, records, "dispid", table, adjust_totals(table, group, "calls"))
     return table.read()

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadmill import rules
+from leadmill import terms
 from leadmill.functions.contacts import valid_email
 from leadmill.functions.parsing import whole_number
 from leadmill.operators.responses import follows_within
 from leadmill.plans.calls.log import parse_calls
+from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.streaming.corrections import adjust_totals, follow_versions
@@ -41,7 +42,11 @@ def stream_email_engagement(spark: SparkSession, landing: Landing, output_dir: s
 
 
 def stream_send_conversions(
-    spark: SparkSession, landing: Landing, input_dir: str, output_dir: str
+    spark: SparkSession,
+    landing: Landing,
+    input_dir: str,
+    output_dir: str,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Append, once, each pair of an email and a completed sale that follows it within a week.
 
@@ -68,7 +73,7 @@ def stream_send_conversions(
     sale_period = _period(F.col("sale_date"))
     sales = (
         parse_calls(landing.read(spark, "activity"))
-        .where((F.col("outcome") == rules.COMPLETED_SALE) & F.col("call_date").isNotNull())
+        .where((F.col("outcome") == rules.converting_outcome) & F.col("call_date").isNotNull())
         .select("dealid", "dispid", F.col("call_date").alias("sale_date"))
         .dropDuplicates()
         .join(addresses, "dealid")
@@ -77,7 +82,7 @@ def stream_send_conversions(
     )
     pairs = (
         sends.join(sales, ["email", "period", "salt"])
-        .where(follows_within(F.col("sale_date"), F.col("sent_at"), rules.RESPONSE_DAYS))
+        .where(follows_within(F.col("sale_date"), F.col("sent_at"), terms.RESPONSE_DAYS))
         .select("dealid", "send_id", "dispid", "sent_at", "sale_date")
     )
     location = f"{output_dir}/live_send_conversions"
@@ -88,4 +93,4 @@ def stream_send_conversions(
 
 def _period(day: Column) -> Column:
     """Numbers runs of days so that a sale's sends lie in its own run or the one before."""
-    return F.floor(F.unix_date(day) / rules.RESPONSE_DAYS)
+    return F.floor(F.unix_date(day) / terms.RESPONSE_DAYS)

@@ -88,7 +88,7 @@ def test_a_gap_belongs_to_the_first_stage_entered_that_day(spark, case_dumps, ou
 def test_a_report_with_other_columns_is_not_published(spark, case_dumps, out, monkeypatch):
     durations.stage_days_report(spark, case_dumps, out)
     published = csv_lines(spark, f"{out}/stage_days_report_dashboard")
-    monkeypatch.setattr("leadmill.rules.CASE_STAGES", ("Welcome", "Hold"))
+    monkeypatch.setattr("leadmill.terms.CASE_STAGES", ("Welcome", "Hold"))
     with pytest.raises(SchemaMismatch):
         durations.stage_days_report(spark, case_dumps, out)
     assert csv_lines(spark, f"{out}/stage_days_report_dashboard") == published
