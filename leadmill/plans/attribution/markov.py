@@ -1,11 +1,13 @@
 """Attribution by removal effects in a first-order Markov chain (Anderl et al., 2016).
 
-Spark turns all journeys into counts of steps between campaigns. What is left is a linear system
-with one equation per campaign, whose size doesn't depend on the number of leads.
+Spark turns all journeys into counts of steps between campaigns. That sparse table doesn't grow with
+the number of leads. Each task gets it and solves the chain for its own share of the campaigns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +16,21 @@ from pyspark.sql import functions as F
 from leadmill.operators.skew import lookup_join
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import open_graph
+from leadmill.session import ship_package
 from leadmill.sources.files import materialize
 
-# The chain is solved as a dense matrix, which takes 200 MB at this many campaigns.
-MAX_CAMPAIGNS = 5000
+# A task removes this many campaigns, and solves this many neighbouring ones together.
+BLOCK = 256
 
-RESULT_SCHEMA = "campaign_id bigint, journeys bigint, removal_effect double, credit_share double"
+# A chain is solved when no more than this share of the journeys from any campaign is unaccounted.
+TOLERANCE = 1e-12
 
 
 def journey_steps(touches: DataFrame, contacts: DataFrame) -> DataFrame:
     """Count the steps into each campaign: origin (null at the start), campaign_id, sold, steps.
 
     A journey is a lead's dated touches up to the day of its sale. journeys counts each lead once
-    per campaign, on one of its steps into it.
+    per campaign, on one of its steps into it, and first_at is the earliest of the steps.
     """
     dated = touches.select("dealid", "campaign_id", "sent_at").dropna()
     is_sold = F.col("salesdate").isNotNull()
@@ -35,34 +39,45 @@ def journey_steps(touches: DataFrame, contacts: DataFrame) -> DataFrame:
         .where(~is_sold | (F.to_date("sent_at") <= F.col("salesdate")))
         .select(*dated.columns, is_sold.alias("sold"))
     )
-    ways_in = F.collect_list(F.struct("origin", "count"))
+    ways_in = F.collect_list(F.struct("origin", "steps", "first_at"))
     return (
         Timeline.of(journeys, "dealid", "sent_at", "campaign_id")
         .with_previous("origin", "campaign_id")
         .rows()
         .groupBy("dealid", "sold", "campaign_id", "origin")
-        .count()
+        .agg(F.count("*").alias("steps"), F.min("sent_at").alias("first_at"))
         .groupBy("dealid", "sold", "campaign_id")
         .agg(F.posexplode(ways_in).alias("place", "way"))
         .groupBy(F.col("way.origin").alias("origin"), "campaign_id", "sold")
-        .agg(F.sum("way.count").alias("steps"), F.count_if(F.col("place") == 0).alias("journeys"))
+        .agg(
+            F.sum("way.steps").alias("steps"),
+            F.count_if(F.col("place") == 0).alias("journeys"),
+            F.min("way.first_at").alias("first_at"),
+        )
     )
 
 
-def removal_effects(starts: np.ndarray, moves: np.ndarray, sales: np.ndarray) -> np.ndarray:
-    """The share of the chance of a sale that is lost if entering a campaign ends the journey.
+def removal_effects(steps: DataFrame) -> DataFrame:
+    """From `journey_steps`, each campaign's journeys, removal_effect and credit_share.
 
-    Takes counts per campaign: journeys starting there, steps to each other, sales right after.
-    The chance lost is that of ever entering the campaign times that of buying from there, and
-    both follow for all campaigns at once from the chain's expected numbers of visits.
+    The effect is the share of the chance of a sale that is lost if entering the campaign ends the
+    journey. credit_share scales the effects to sum to 1.
     """
-    entries = starts + moves.sum(axis=0)
-    if not sales.any():
-        return np.zeros(len(entries))
-    visits = np.linalg.inv(np.eye(len(entries)) - moves / entries[:, None])
-    buys_from = visits @ (sales / entries)
-    enters = starts @ visits / visits.diagonal()
-    return np.where(_can_reach(moves, sales > 0), enters * buys_from / (starts @ buys_from), 0.0)
+    steps = materialize(steps)
+    shares = steps.select("campaign_id").distinct().count() // BLOCK + 1
+    ship_package(steps.sparkSession)
+    # The start is given the target's id and told apart by a flag, so that ids stay integers.
+    flagged = steps.withColumns(
+        {"is_start": F.col("origin").isNull(), "origin": F.coalesce("origin", "campaign_id")}
+    )
+    effects = materialize(
+        flagged.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .repartition(2 * shares, "share")
+        .groupBy("share")
+        .applyInArrow(_solve_share, "campaign_id bigint, journeys bigint, removal_effect double")
+    )
+    (total,) = effects.agg(F.sum("removal_effect")).first()
+    return effects.withColumn("credit_share", F.col("removal_effect") / (total or 1.0))
 
 
 def markov_attribution(
@@ -70,40 +85,83 @@ def markov_attribution(
 ) -> DataFrame:
     """Each campaign's journeys, its removal effect, and that effect's share of all of them."""
     graph = open_graph(spark, input_dir, graph_dir)
-    steps = materialize(journey_steps(graph.touches(), graph.contacts()))
-    if steps.select("campaign_id").distinct().count() > MAX_CAMPAIGNS:
-        raise ValueError(f"The chain can be solved for at most {MAX_CAMPAIGNS} campaigns")
-
-    # The start is given the target's id and told apart by a flag, so that ids stay integers.
-    counted = steps.withColumns(
-        {"is_start": F.col("origin").isNull(), "origin": F.coalesce("origin", "campaign_id")}
-    ).toArrow()
-    column = {name: counted[name].to_numpy() for name in counted.column_names}
-    campaigns, target = np.unique(column["campaign_id"], return_inverse=True)
-    origin, size = np.searchsorted(campaigns, column["origin"]), len(campaigns)
-    onward = column["steps"] * ~column["is_start"]
-
-    moves = np.zeros((size, size))
-    np.add.at(moves, (origin, target), onward)
-    starts = np.bincount(target, column["steps"] - onward, size)
+    return removal_effects(journey_steps(graph.touches(), graph.contacts()))
+
+
+class SparseChain:
+    """The chances of the moves between `size` states, from each of which a journey can end."""
+
+    def __init__(
+        self, size: int, origins: np.ndarray, targets: np.ndarray, chances: np.ndarray
+    ) -> None:
+        order = origins.argsort()
+        self._size, self._moves = size, (origins[order], targets[order], chances[order])
+
+    def expected_totals(self, rewards: np.ndarray) -> np.ndarray:
+        """For a journey from each state, the expected sum of each column of `rewards` on its way.
+
+        Overlapping blocks of states are solved exactly in turn, the last first. If most moves lead
+        to later states, a few such sweeps converge, however often journeys loop within a block.
+        """
+        origins, _, chances = self._moves
+        # Every journey ends once, so what this column lacks of 1 bounds the error of the others.
+        rewards = np.column_stack([rewards, 1 - np.bincount(origins, chances, self._size)])
+        totals = np.zeros_like(rewards)
+        visits = [_visits(within) for _, within, _, _ in self._blocks()]
+        while True:
+            accounted = totals[:, -1].copy()
+            for (block, _, exits, leaving), inside in zip(self._blocks(), visits):
+                totals[block] = inside @ (rewards[block] + leaving @ totals[exits])
+            if totals[:, -1].min() >= 1 - TOLERANCE or (totals[:, -1] <= accounted).all():
+                return totals[:, :-1]
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each block, the moves within it, the other states it leads to, and the moves to those."""
+        for low in reversed(range(0, self._size, BLOCK // 2)):
+            high = min(low + BLOCK, self._size)
+            span = slice(*self._moves[0].searchsorted([low, high]))
+            origins, targets, chances = (column[span] for column in self._moves)
+            states = np.union1d(targets, np.arange(low, high))
+            moves = np.zeros((high - low, len(states)))
+            np.add.at(moves, (origins - low, states.searchsorted(targets)), chances)
+            own = (states >= low) & (states < high)
+            yield slice(low, high), moves[:, own], states[~own], moves[:, ~own]
+
+
+def _visits(moves: np.ndarray) -> np.ndarray:
+    """The sum of all powers of `moves`. Unlike inversion, this leaves impossible visits at 0."""
+    visits = np.eye(len(moves))
+    while moves.max() > TOLERANCE**2:
+        visits, moves = visits + visits @ moves, moves @ moves
+    return visits
+
+
+def _solve_share(steps: pa.Table) -> pa.Table:
+    """The chance lost is that of ever entering the campaign times that of buying from there."""
+    column = {name: steps[name].to_numpy() for name in steps.column_names}
+    entered = steps.group_by("campaign_id").aggregate([("first_at", "min"), ("journeys", "sum")])
+    entered = entered.sort_by([("first_at_min", "ascending"), ("campaign_id", "ascending")])
+    ids, size = entered["campaign_id"].to_numpy(), len(entered)
+    by_id = ids.argsort()
+    origin, target = (by_id[ids[by_id].searchsorted(column[c])] for c in ("origin", "campaign_id"))
+
+    # Steps from a campaign to itself change no chance of getting anywhere.
+    entering = column["steps"] * (column["is_start"] | (origin != target))
+    onward = entering * ~column["is_start"]
+    entries, starts = (np.bincount(target, n, size) for n in (entering, entering - onward))
     # Whoever entered a campaign on a sold journey and didn't go on from it bought there.
-    sales = np.bincount(target, column["steps"] * column["sold"], size)
+    sales = np.bincount(target, entering * column["sold"], size)
     sales -= np.bincount(origin, onward * column["sold"], size)
 
-    effects = removal_effects(starts, moves, sales)
-    result = {
-        "campaign_id": campaigns,
-        "journeys": np.bincount(target, column["journeys"], size).astype(np.int64),
-        "removal_effect": effects,
-        "credit_share": effects / (effects.sum() or 1.0),
-    }
-    return spark.createDataFrame(pa.table(result), RESULT_SCHEMA)
-
-
-def _can_reach(moves: np.ndarray, goals: np.ndarray) -> np.ndarray:
-    """Which campaigns lead to a goal at all; solving alone would leave rounding dust for others."""
-    reached, newly = goals.copy(), goals
-    while newly.any():
-        newly = moves[:, newly].any(axis=1) & ~reached
-        reached |= newly
-    return reached
+    removed = np.arange(size)[column["share"][0] * BLOCK :][:BLOCK]
+    rewards = np.column_stack([np.arange(size)[:, None] == removed, sales / entries])
+    totals = SparseChain(size, origin, target, onward / entries[origin]).expected_totals(rewards)
+    visits, buys_from = totals[:, :-1], totals[:, -1]
+    enters = starts @ visits / visits[removed].diagonal()
+    return pa.table(
+        {
+            "campaign_id": ids[removed],
+            "journeys": entered["journeys_sum"].take(removed),
+            "removal_effect": enters * buys_from[removed] / (starts @ buys_from or 1.0),
+        }
+    )

@@ -15,9 +15,6 @@ from leadmill.sources.dumps import read_dump
 
 CLOCK_TIME_PATTERN = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# Attempts are reported one by one up to this number, and all later ones together with it.
-LAST_LISTED_ATTEMPT = 12
-
 
 def agent_scorecard(spark: SparkSession, input_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each agent's monthly calls, leads, contacts, appointments and sales, ranked by sales.
@@ -90,11 +87,11 @@ def attempts_to_reach(
     )
     return (
         Timeline.of(attempts.drop("loaded_at").dropna(), "dealid", "call_date", "dispid")
-        .with_position("number")
+        .with_position("attempt")
         .with_running_sum("reached_so_far", F.col("reached"))
         .rows()
         .where(F.col("reached_so_far") == F.col("reached"))
-        .groupBy(F.least("number", F.lit(LAST_LISTED_ATTEMPT)).alias("attempt"))
+        .groupBy("attempt")
         .agg(
             F.count("*").alias("calls"),
             F.sum("reached").alias("first_contacts"),

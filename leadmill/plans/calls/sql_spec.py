@@ -73,7 +73,7 @@ WHERE contact_type IN ('Contacted', 'Not Contacted') AND call_date IS NOT NULL
 GROUP BY 1, 2"""
 
 ATTEMPTS_TO_REACH_SQL = f"""
-SELECT least(number, 12) AS attempt, count(*) AS calls, count(*) FILTER (reached) AS first_contacts,
+SELECT number AS attempt, count(*) AS calls, count(*) FILTER (reached) AS first_contacts,
        avg(reached::INT) AS contact_rate
 FROM (SELECT contact_type = 'Contacted' AS reached, row_number() OVER history AS number
       FROM ({CURRENT_CALLS_SQL})

@@ -35,7 +35,7 @@ def fit_durations(training: DataFrame, cases: int) -> PipelineModel:
         regParam=PRIOR_CASES / max(cases, 1),
         standardization=False,
         solver="l-bfgs",
-        maxIter=fitting.PASSES,
+        maxIter=fitting.UNTIL_CONVERGED,
     )
     return PipelineModel([hasher, regression.fit(hasher.transform(rows))])
 

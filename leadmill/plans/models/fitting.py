@@ -18,8 +18,8 @@ from leadmill.sources.outputs import Outputs
 # Features are hashed, so no list of values is ever gathered and unseen ones need no care.
 HASHED_FEATURES = 1 << 15
 
-# Each step of a solver reads all training rows; held-out quality barely moves after this many.
-PASSES = 15
+# Spark's solvers need a limit on their steps. With this one they end on their tolerance alone.
+UNTIL_CONVERGED = 2**31 - 1
 
 SCORE_BINS = 10_000
 
@@ -55,7 +55,7 @@ def fit_logistic(
         family="binomial",
         regParam=prior_strength / rows.count(),
         standardization=False,
-        maxIter=PASSES,
+        maxIter=UNTIL_CONVERGED,
     )
     return PipelineModel([hasher, regression.fit(hasher.transform(rows))])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.graph.access import open_graph
 from leadmill.plans.leads.overview import COUNT_COLUMNS, with_engagement
+from leadmill.plans.models.fitting import UNTIL_CONVERGED
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
@@ -32,7 +33,7 @@ def segment_profiles(profiles: DataFrame, segments: int, seed: int = 1) -> DataF
         predictionCol="segment",
         # Spark fails if its seeding finds too few centres, which can happen among few points.
         initSteps=2 if count > 20 * segments else segments,
-        tol=1e-2,
+        maxIter=UNTIL_CONVERGED,
         seed=seed,
     )
     assigned = k_means.fit(points).transform(points).drop("point")

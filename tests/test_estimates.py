@@ -115,6 +115,20 @@ def test_a_campaign_that_leads_to_no_sale_gets_exactly_nothing(spark, dumps, sal
     assert effects == [(1, 1, effect, effect), (2, 1, 0.0, 0.0)]
 
 
+def test_a_chain_of_thousands_of_campaigns_is_solved(spark):
+    # One buyer passes all 5,200 campaigns, and the other only the last 1,200. Both go back 300
+    # campaigns once, and the first also swings a million times between two of them.
+    last = 5199
+    moves = {(n - 1, n): 1 + (n > 4000) + 2 * (4400 < n <= 4700) for n in range(1, last + 1)}
+    moves |= {(None, 0): 1, (None, 4000): 1, (4700, 4400): 2, (256, 255): 10**6}
+    moves[255, 256] += 10**6
+    rows = [(origin, n, True, steps, 0, n) for (origin, n), steps in moves.items()]
+    columns = "origin long, campaign_id long, sold boolean, steps long, journeys long, first_at long"
+    effects = markov.removal_effects(spark.createDataFrame(rows, columns))
+    expected = [(n, 0.5 if n < 4000 else 1.0) for n in range(last + 1)]
+    assert_same_rows(rows_of(effects, "campaign_id", "removal_effect"), expected)
+
+
 def test_expected_days_equal_value_iteration(spark, folder):
     moves, open_cases = defaultdict(list), []
     for _, history in itertools.groupby(sql_rows(folder, STAGE_VISITS_SQL), key=lambda row: row[0]):
