@@ -53,6 +53,12 @@ def lowest_amount(text: Column | str) -> Column:
     return empty_to_null(F.substring_index(figure, ".", 1)).try_cast("bigint")
 
 
+def first_amount(text: Column | str) -> Column:
+    """The whole units of the first amount in a text: 'approx. 1,000 to 1,500' is 1000."""
+    digits = F.regexp_extract(text, "[0-9]+(?:,[0-9]{3})*", 0)
+    return empty_to_null(F.replace(digits, F.lit(","))).try_cast("bigint")
+
+
 def is_set(flag: Column | str) -> Column:
     """True for a text flag such as '1' or '1.0'; never null."""
     return contains_any(flag, ["1"])

@@ -164,6 +164,8 @@ def case_closing_curve(
 
     Averages over closed cases flatter the process, since the slow ones are still open. Here an
     open case counts for as long as it has been watched. There is a row for each day with closings.
+    Cases that start after the as-of day, or whose first closing is dated before their start, have
+    no duration and are left out.
     """
     watched, duration = F.datediff(F.lit(as_of), "start_date"), F.col("days_to_close")
     by_day = Window.partitionBy("property_type").orderBy("days")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmill import terms
 from leadmill.functions.contacts import valid_phone
-from leadmill.functions.parsing import is_set, lowest_amount
+from leadmill.functions.parsing import first_amount, is_set
 from leadmill.plans.calls.log import current_calls, with_contact_type
 from leadmill.plans.leads.cleansing import cleansed_leads, with_sale_figures, with_source
 from leadmill.rules import DEFAULT_RULES, Rules
@@ -159,13 +159,15 @@ def approx_days_to_sale(
 def sales_by_fee_band(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether owners who pay higher yearly fees buy more often.
 
-    A lead's fee is the last one that could be read from its questionnaires. fee_from is the lower
-    end of its band, and null for leads without a fee.
+    A lead's fee is the last one that could be read from its questionnaires, and of a range the
+    lower end. fee_from is the lower end of its band, and null for leads without a fee. Cancelled
+    sales count as sold but bring no revenue, as in `channel_funnel`.
     """
     fee = F.col("fee")
+    is_paid = F.col("salesdate").isNotNull() & ~is_set("cancelsale")
     fees = (
         read_feed(spark, input_dir, "form")
-        .withColumn("fee", lowest_amount("mfee"))
+        .withColumn("fee", first_amount("mfee"))
         .groupBy("dealid")
         .agg(F.max_by(fee, F.when(fee.isNotNull(), F.col("record_id"))).alias("fee"))
     )
@@ -178,7 +180,7 @@ def sales_by_fee_band(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count("*").alias("leads"),
             F.sum("was_sold").alias("sold"),
             F.avg("was_sold").alias("sale_rate"),
-            F.sum(F.col("was_sold") * F.col("revenue")).alias("revenue"),
+            F.sum(F.when(is_paid, F.col("revenue")).otherwise(0)).alias("revenue"),
         )
     )
 

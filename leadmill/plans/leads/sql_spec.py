@@ -216,10 +216,14 @@ SALES_BY_FEE_BAND_SQL = f"""
 SELECT list_max(list_filter([0, 500, 750, 1000, 1500, 2000, 3000], lambda low: low <= fee))
          AS fee_from,
        count(*) AS leads, count(salesdate) AS sold, sold / leads AS sale_rate,
-       coalesce(sum(revenue) FILTER (salesdate IS NOT NULL), 0)::BIGINT AS revenue
-FROM ({CONTACTS_SQL})
-LEFT JOIN (SELECT dealid, arg_max(fee, record_id) AS fee FROM ({FORM_FEES_SQL}) GROUP BY 1)
-  USING (dealid)
+       coalesce(sum(revenue) FILTER (salesdate IS NOT NULL AND NOT cancelled), 0)::BIGINT AS revenue
+FROM (SELECT dealid, salesdate, revenue FROM ({CONTACTS_SQL}))
+JOIN (SELECT dealid, {has("cancelsale", "1")} AS cancelled FROM deals) USING (dealid)
+LEFT JOIN (
+  SELECT dealid, arg_max(try_cast(replace(amount, ',', '') AS BIGINT), record_id) AS fee
+  FROM (SELECT *, regexp_extract(mfee, '[0-9]+(,[0-9][0-9][0-9])*') AS amount
+        FROM inbound_records WHERE feed = 'form')
+  GROUP BY 1) USING (dealid)
 GROUP BY 1"""
 
 TV_ADVERT_RESPONSE_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadmill import terms
 from leadmill.functions.text import is_present
+from leadmill.operators.skew import lookup_join, measured
 from leadmill.plans.cases.events import history_segments
 from leadmill.plans.graph.access import open_graph
 from leadmill.plans.graph.tables import LIST_CHANNELS
@@ -28,18 +29,15 @@ BUILT_IN_STAGES = (terms.SALE_DATE, terms.DOC_DATE, terms.TODAY, terms.HOLD)
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys on several rows: key_value, row_count and distinct versions.
 
-    Rows are compared by a 128-bit digest, so that long notes don't travel through the shuffle.
+    Keys are counted first, so only the rows that need comparing are shuffled in full.
     """
-    # The hash skips nulls, so it is told where they stood.
-    content = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
-    digest = [F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in (0, 1)]
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"), *digest)
-        .count()
-        .groupBy("key_value")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
-        .where(F.col("row_count") > 1)
+        lookup_join(rows, measured(repeated), key, "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
     )
 
 
