@@ -124,8 +124,7 @@ def campaign_revenue_credit(
         .where(F.col("salesdate").isNotNull())
         .select("dealid", "salesdate", "revenue")
     )
-    buyers = measured(graph.contacts().join(sales, "dealid", "left_semi").select("dealid", "email"))
-    sent = graph.touches(buyers).select("dealid", "campaign_id", "sent_at")
+    sent = graph.touches(graph.contacts_in(sales)).select("dealid", "campaign_id", "sent_at")
     touches = lookup_join(sent, sales.drop("revenue"), "dealid")
     # The decay weights are a geometric series; the other models' weights sum to 1 already.
     series = -F.expm1(-rules.decay_rate * F.col("touches")) / math.expm1(rules.decay_rate)

@@ -91,13 +91,11 @@ def read_stage_events(
     as_of: date = DEFAULT_AS_OF,
     fixed_labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """`stage_events` with the whole logs of an input folder.
-
-    Log rows of other cases are still among them: for callers that join `cases` after aggregating.
-    """
+    """The `stage_events` of `cases`, and of no others, from the logs of an input folder."""
     case_log = read_dump(spark, input_dir, "case_log")
+    own_log = lookup_join(case_log, cases.select("propertyid"), "propertyid", "left_semi")
     aliases = read_dump(spark, input_dir, "label_aliases")
-    return stage_events(cases, case_log, aliases, stages, as_of, fixed_labels)
+    return stage_events(cases, own_log, aliases, stages, as_of, fixed_labels)
 
 
 def read_live_events(
@@ -107,12 +105,8 @@ def read_live_events(
     as_of: date = DEFAULT_AS_OF,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The `stage_events` of the live cases of an input folder, and of no others."""
-    cases = live_cases(spark, input_dir, rules)
-    case_log = read_dump(spark, input_dir, "case_log")
-    aliases = read_dump(spark, input_dir, "label_aliases")
-    live_log = lookup_join(case_log, cases.select("propertyid"), "propertyid", "left_semi")
-    return stage_events(cases, live_log, aliases, stages, as_of)
+    """The `stage_events` of the live cases of an input folder."""
+    return read_stage_events(spark, input_dir, live_cases(spark, input_dir, rules), stages, as_of)
 
 
 def stage_gaps(events: DataFrame) -> DataFrame:

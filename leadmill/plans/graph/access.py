@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.contacts import valid_email
 from leadmill.operators import merge
-from leadmill.operators.skew import lookup_join
+from leadmill.operators.skew import lookup_join, measured
 from leadmill.plans.calls.log import parse_calls
 from leadmill.plans.graph import tables
 from leadmill.plans.leads.cleansing import lead_mart_rows, with_sale_figures
@@ -53,6 +53,11 @@ class Graph(ABC):
     ) -> DataFrame:
         """The `tables.touch_totals` of those touches, for reports that need no single ones."""
 
+    def contacts_in(self, rows: DataFrame) -> DataFrame:
+        """The contacts whose dealid is among `rows`, with just what `touches` needs of them."""
+        chosen = self.contacts().join(rows.select("dealid").distinct(), "dealid", "left_semi")
+        return measured(chosen.select("dealid", "email"))
+
 
 class DumpGraph(Graph):
     """The graph that a full load of the dumps would store. Only the dumps needed are read."""
@@ -83,8 +88,7 @@ class DumpGraph(Graph):
         contacts = self._contacts if of is None else of
         parts = self._list_touches(contacts, channels)
         if tables.EMAIL in channels:
-            sends = self._dump("email_sends")
-            parts.append(tables.email_touch_rows(sends, self._campaigns, contacts))
+            parts.append(tables.email_touch_rows(self._sends(of), self._campaigns, contacts))
         return reduce(DataFrame.unionByName, parts)
 
     def touch_totals(
@@ -93,10 +97,13 @@ class DumpGraph(Graph):
         contacts = self._contacts if of is None else of
         parts = [tables.touch_totals(part) for part in self._list_touches(contacts, channels)]
         if tables.EMAIL in channels:
-            sends = self._dump("email_sends")
-            parts.append(tables.email_touch_totals(sends, self._campaigns, contacts))
+            parts.append(tables.email_touch_totals(self._sends(of), self._campaigns, contacts))
         return reduce(DataFrame.unionByName, parts)
 
+    def _sends(self, of: DataFrame | None) -> DataFrame:
+        sends = self._dump("email_sends")
+        return sends if of is None else tables.sends_to(sends, of)
+
     def _list_touches(self, contacts: DataFrame, channels: Collection[str]) -> list[DataFrame]:
         """The text and postal touches as a list of one table, or of none if none are wanted."""
         wanted = [name for name in tables.LIST_CHANNELS if name in channels]

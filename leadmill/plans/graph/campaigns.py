@@ -28,11 +28,13 @@ def campaign_conversions(
 ) -> DataFrame:
     """Per campaign name and sent count, how often a completed sale followed a message in time.
 
-    Every pair counts, so one sale can convert several messages and the reverse.
+    Every pair counts, so one sale can convert several messages and the reverse. The rules may name
+    another outcome to count instead.
     """
     graph = open_graph(spark, input_dir, graph_dir)
     sales = graph.call_edges(outcomes=F.col("outcome") == rules.converting_outcome)
-    touches = graph.touches().select("dealid", "campaign_id", "sent_at")
+    sales = materialize(sales.select("dealid", "call_date"))
+    touches = graph.touches(graph.contacts_in(sales)).select("dealid", "campaign_id", "sent_at")
     return (
         with_response_counts(touches, sales, within_days)
         .where(F.col("responses") > 0)

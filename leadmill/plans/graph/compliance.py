@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill import terms
-from leadmill.operators.skew import lookup_join, measured
+from leadmill.operators.skew import lookup_join
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import open_graph
+from leadmill.sources.files import materialize
 
 
 def touches_after_opt_out(
@@ -18,13 +19,14 @@ def touches_after_opt_out(
 ) -> DataFrame:
     """Per lead and channel, the messages sent on a later day than the lead's first DNC call."""
     graph = open_graph(spark, input_dir, graph_dir)
-    opt_outs = measured(
+    opt_outs = materialize(
         graph.call_edges(outcomes=F.col("outcome").startswith(terms.OPT_OUT_PREFIX))
         .groupBy("dealid")
         .agg(F.min("call_date").alias("opted_out_on"))
     )
+    touches = graph.touches(graph.contacts_in(opt_outs)).select("dealid", "channel", "sent_at")
     return (
-        lookup_join(graph.touches().select("dealid", "channel", "sent_at"), opt_outs, "dealid")
+        lookup_join(touches, opt_outs, "dealid")
         .where(F.to_date("sent_at") > F.col("opted_out_on"))
         .groupBy("dealid", "channel", "opted_out_on")
         .agg(

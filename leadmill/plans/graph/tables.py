@@ -130,10 +130,19 @@ def list_touch_rows(
 
 
 def email_touch_rows(sends: DataFrame, campaigns: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One touch per send and contact with exactly its address, with the latest engagement."""
+    """One touch per send and contact with exactly its address, with the latest engagement.
+
+    Sends fan out to the leads of their address last, so nothing is sorted or summed after that.
+    """
     holders = contacts.select("dealid", computed_once(F.col("email")).alias("email"))
-    linked = pair_join(_addressed(sends), holders, "email")
-    return pad_to_schema(_current_sends(linked, campaigns, "dealid"), TOUCH_SCHEMA)
+    linked = pair_join(_current_sends(sends, campaigns), holders, "email")
+    return pad_to_schema(linked, TOUCH_SCHEMA)
+
+
+def sends_to(sends: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The rows of the send log that have the address of one of the contacts."""
+    addresses = contacts.select(computed_once(F.col("email")).alias("email_address")).distinct()
+    return lookup_join(sends, addresses, "email_address", "left_semi")
 
 
 def touch_totals(touches: DataFrame, recipient: str = "dealid") -> DataFrame:
@@ -156,20 +165,16 @@ def email_touch_totals(sends: DataFrame, campaigns: DataFrame, contacts: DataFra
 
     An address with many sends and many leads then costs their sum, not their product.
     """
-    per_address = touch_totals(_current_sends(_addressed(sends), campaigns), "email")
+    per_address = touch_totals(_current_sends(sends, campaigns), "email")
     return lookup_join(contacts.select("dealid", "email"), per_address, "email").drop("email")
 
 
-def _addressed(sends: DataFrame) -> DataFrame:
+def _current_sends(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The latest version of each send of a known campaign to an address."""
+    addressed = sends.dropna(subset=["email_id", "email_address"])
+    current = latest_per_key(addressed, "send_id", "email_id", "email_address")
     return (
-        sends.dropna(subset=["email_id", "email_address"])
+        lookup_join(current, campaigns.select("email_id", "campaign_id"), "email_id")
         .withColumnsRenamed({"email_address": "email", "date_sent": "sent_at"})
-        .withColumn("open_count", whole_number("open_count"))
+        .withColumns({"open_count": whole_number("open_count"), "channel": F.lit(EMAIL)})
     )
-
-
-def _current_sends(sends: DataFrame, campaigns: DataFrame, *more_keys: str) -> DataFrame:
-    """The latest version of each send of a known campaign to an address."""
-    current = latest_per_key(sends, "send_id", "email_id", *more_keys, "email")
-    known = lookup_join(current, campaigns.select("email_id", "campaign_id"), "email_id")
-    return known.withColumn("channel", F.lit(EMAIL))
