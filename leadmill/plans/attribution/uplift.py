@@ -8,6 +8,8 @@ drawn at random, so this is an estimate that holds as far as those traits explai
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,44 @@ def lead_histories(graph: Graph, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def open_leads_by_day(histories: DataFrame, days: list[date], within_days: int) -> DataFrame:
+    """Per given day and traits, the open_leads and how many of them bought in time: open_sales.
+
+    A lead changes on only a few days. It is counted out of its old kind and into its new one on
+    each, and running sums give the levels, so the rows per lead don't depend on `days`.
+    """
+    turning_points = F.array(
+        "datecr",
+        *(F.date_add("datecr", limit + 1) for limit in AGE_LIMITS),
+        *(F.date_add(f"{step}_on", 1) for step in ("lost", "booked", "reached", "emailed")),
+        F.date_sub("salesdate", within_days),
+        "salesdate",
+    )
+    sign, since = F.col("sign"), F.col("since")
+    before_and_after = (
+        histories.withColumn("since", F.explode(F.array_distinct(turning_points)))
+        .withColumn("sign", F.explode(F.lit([-1, 1])))
+        .withColumn("day", F.date_add(since, F.least(sign, F.lit(0))))
+    )
+    calendar = Window.partitionBy("traits").orderBy(since)
+    levels = (
+        _open_leads(before_and_after, within_days)
+        .groupBy("traits", since)
+        .agg(
+            F.sum(F.sum(sign)).over(calendar).alias("open_leads"),
+            F.sum(F.sum(F.when(F.col("bought"), sign))).over(calendar).alias("open_sales"),
+            F.coalesce(F.lead(since).over(calendar), F.lit(date.max)).alias("until"),
+        )
+    )
+    covered = F.filter(F.lit(days).cast("array<date>"), lambda d: (d >= since) & (d < levels.until))
+    return levels.where(F.col("open_leads") > 0).select(
+        F.explode(covered).alias("day"),
+        "traits",
+        "open_leads",
+        F.zeroifnull("open_sales").alias("open_sales"),
+    )
+
+
 def estimate_uplift(histories: DataFrame, first_sends: DataFrame, within_days: int) -> DataFrame:
     """Compare recipients (dealid, campaign_id, sent_on) with their look-alikes, per campaign.
 
@@ -63,12 +103,7 @@ def estimate_uplift(histories: DataFrame, first_sends: DataFrame, within_days: i
     waves = first_sends.select("campaign_id", F.col("sent_on").alias("day")).distinct()
     # Bounded by the calendar.
     send_days = [day for (day,) in waves.select("day").distinct().collect()]
-    on_send_days = histories.withColumn("day", F.explode(F.lit(send_days).cast("array<date>")))
-    everyone = (
-        _open_leads(on_send_days, within_days)
-        .groupBy("day", "traits")
-        .agg(F.count("*").alias("open_leads"), F.count_if("bought").alias("open_sales"))
-    )
+    everyone = open_leads_by_day(histories, send_days, within_days)
     is_due = F.col("sent_on") == F.col("day")
     on_own_days = lookup_join(first_sends, waves, "campaign_id").join(histories, "dealid")
     listed = (

@@ -5,11 +5,12 @@ Reports read the graph in `graph_dir`, or else derive it from the dumps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill import terms
 from leadmill.operators.responses import with_response_counts
+from leadmill.operators.sizing import shuffle_partitions
 from leadmill.plans.graph.access import open_graph
 from leadmill.plans.graph.tables import EMAIL
 from leadmill.rules import DEFAULT_RULES, Rules
@@ -18,6 +19,9 @@ from leadmill.sources.files import materialize
 # Sketches have 2**14 slots: the standard error is 0.8% of a reach, and about 0.005 of an overlap.
 SKETCH_BITS = 14
 
+# About this many audiences, of up to 256 KB each, are compared with as many others in one row.
+AUDIENCES_PER_BLOCK = 32
+
 
 def campaign_conversions(
     spark: SparkSession,
@@ -137,7 +141,8 @@ def approx_campaign_overlap(
     """For every two campaigns with touches, the estimated Jaccard overlap of their audiences.
 
     Each audience is reduced to one theta sketch of fixed size first, so the pairing depends on
-    the length of the campaign catalogue and not on the number of leads.
+    the length of the campaign catalogue and not on the number of leads. Sketches travel in blocks,
+    once for every other block.
     """
     audiences = materialize(
         open_graph(spark, input_dir, graph_dir)
@@ -146,16 +151,29 @@ def approx_campaign_overlap(
         .agg(F.theta_sketch_agg("dealid", SKETCH_BITS).alias("leads"))
         .withColumn("size", F.theta_sketch_estimate("leads"))
     )
-    later_ids = F.slice("ids", F.col("place") + 2, F.size("ids"))
-    in_both = F.theta_sketch_estimate(F.theta_intersection("leads_a", "leads_b"))
-    in_either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return (
-        audiences.agg(F.sort_array(F.collect_list("campaign_id")).alias("ids"))
-        .select("ids", F.posexplode("ids").alias("place", "campaign_a"))
-        .repartition(spark.sparkContext.defaultParallelism, "campaign_a")
-        .select("campaign_a", F.explode(later_ids).alias("campaign_b"))
-        .join(audiences.toDF("campaign_a", "leads_a", "size_a"), "campaign_a")
-        .join(audiences.toDF("campaign_b", "leads_b", "size_b"), "campaign_b")
-        .withColumn("shared", F.least(in_both, "size_a", "size_b"))
-        .select("campaign_a", "campaign_b", (F.col("shared") / in_either).alias("jaccard"))
+    count = audiences.count() // AUDIENCES_PER_BLOCK + 1
+    block = F.pmod(F.hash("campaign_id"), F.lit(count)).alias("block")
+    blocks = audiences.groupBy(block).agg(F.collect_list(F.struct(*audiences.columns)))
+    lowest, highest = F.lit(0), F.lit(count - 1)
+    firsts = blocks.toDF("low", "a").withColumn("high", F.explode(F.sequence("low", highest)))
+    seconds = blocks.toDF("high", "b").withColumn("low", F.explode(F.sequence(lowest, "high")))
+
+    def overlaps_of(a: Column) -> Column:
+        across = F.col("low") < F.col("high")
+        partners = F.filter("b", lambda b: across | (a.campaign_id < b.campaign_id))
+        return F.transform(partners, lambda b: _overlap(a, b))
+
+    cells = firsts.repartition(min(count**2, shuffle_partitions(spark)), "low", "high")
+    pairs = F.flatten(F.transform("a", overlaps_of))
+    return cells.join(seconds.hint("merge"), ["low", "high"]).select(F.inline(pairs))
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    shared = F.theta_sketch_estimate(F.theta_intersection(a.leads, b.leads))
+    # Written so that the intersection is computed once.
+    jaccard = 1 / (1 - F.least(shared, a["size"], b["size"]) / (a["size"] + b["size"])) - 1
+    return F.struct(
+        F.least(a.campaign_id, b.campaign_id).alias("campaign_a"),
+        F.greatest(a.campaign_id, b.campaign_id).alias("campaign_b"),
+        jaccard.alias("jaccard"),
     )
