@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.plans import nightly
+from leadmill.plans import nightly, publishing
 from leadmill.plans.attribution import markov, positional, uplift
 from leadmill.plans.audiences import messaging, postal
 from leadmill.plans.calls import log, performance
@@ -32,6 +32,7 @@ Job = Callable[..., DataFrame]
 # Jobs that write their own outputs to --output-dir.
 EXPORTS: tuple[Job, ...] = (
     nightly.nightly_refresh,
+    publishing.publish_exports,
     cleansing.ingest_lead_dump,
     cleansing.lead_mart,
     cleansing.client_name_export,
@@ -176,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def list_files(spark: SparkSession, location: str, superseded: bool = False) -> None:
-    """Print the files that now make up an output, or those that it no longer needs."""
+    """Print the files that now make up a table, or those that it no longer needs."""
     dataset = Dataset.open(spark, location)
     for path in dataset.superseded_files() if superseded else dataset.head().files:
         print(f"{dataset.location}/{path}")

@@ -1,4 +1,4 @@
-"""Folders of Parquet or CSV files that change all or nothing.
+"""Tables of Parquet files that change all or nothing.
 
 Spark's overwrite mode empties a folder before it writes, so a lost application leaves neither the
 old rows nor the new. Here every write goes to a new subfolder, and a small numbered file then
@@ -13,9 +13,8 @@ Readers follow the highest commit. Earlier files stay in place for readers that
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, fields
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -29,40 +28,6 @@ from leadmill.sources.schemas import parse_schema, require_exact_schema, typed_n
 Transform = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A file format with the options that write it and read it back unchanged."""
-
-    format: str
-    write_options: Mapping[str, str | bool] = field(default_factory=dict)
-    read_options: Mapping[str, str | bool] = field(default_factory=dict)
-
-
-PARQUET = Layout("parquet")
-
-
-def csv_layout(header: bool = True, date_format: str = "yyyy-MM-dd") -> Layout:
-    """UTF-8 CSV with doubled quotes, in which null is an empty field and empty text is `""`."""
-    options = {
-        "header": header,
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "dateFormat": date_format,
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
-    reading = {
-        # Spark reads `""` as null too, unless the text for null is one that never occurs.
-        "nullValue": "\uffff",
-        "charToEscapeQuoteEscaping": '"',
-        "multiLine": True,
-        "mode": "FAILFAST",
-        "enforceSchema": False,
-    }
-    return Layout("csv", options, {**options, **reading})
-
-
 @dataclass(frozen=True)
 class Commit:
     """One state of a dataset: its files, how to read them, and a tag of the writer's choice."""
@@ -71,7 +36,6 @@ class Commit:
     files: Sequence[str] = ()
     tag: str | None = None
     schema: str | None = None
-    layout: Mapping[str, Any] | None = None
     partition_by: str | None = None
 
 
@@ -86,22 +50,20 @@ class Dataset:
         spark: SparkSession,
         location: str,
         schema: StructType | str,
-        layout: Layout = PARQUET,
         partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = parse_schema(schema) if isinstance(schema, str) else schema
-        self.layout = layout
         self.partition_by = partition_by
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Dataset:
-        """The dataset at `location`, with the schema and layout that it was last written in."""
+        """The dataset at `location`, with the schema that it was last written in."""
         head = _latest_commit(spark, location)
         if not head.number:
             raise FileNotFoundError(f"{location} holds no completed output")
-        return cls(spark, location, head.schema, Layout(**head.layout), head.partition_by)
+        return cls(spark, location, head.schema, head.partition_by)
 
     def head(self) -> Commit:
         """The latest commit; its number is 0 if nothing was ever committed."""
@@ -168,11 +130,10 @@ class Dataset:
         writer = rows.write
         if self.partition_by:
             writer = rows.withColumn("part", F.col(self.partition_by)).write.partitionBy("part")
-        writer.save(f"{self.location}/{folder}", self.layout.format, **self.layout.write_options)
+        writer.parquet(f"{self.location}/{folder}")
         uris = self._reader().load(f"{self.location}/{folder}").inputFiles()
         written = sorted(map(_relative, uris))
-        reading = (self.schema.toDDL(), asdict(self.layout), self.partition_by)
-        commit = Commit(number, [*kept, *written], tag, *reading)
+        commit = Commit(number, [*kept, *written], tag, self.schema.toDDL(), self.partition_by)
         files.create_json(self.spark, f"{self.location}/commits/{number:08d}.json", asdict(commit))
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
@@ -181,14 +142,17 @@ class Dataset:
         return self._reader().load([f"{self.location}/{path}" for path in paths])
 
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format(self.layout.format).schema(self.schema)
-        return reader.options(**self.layout.read_options, recursiveFileLookup=True)
+        reader = self.spark.read.format("parquet").schema(self.schema)
+        return reader.options(recursiveFileLookup=True)
 
 
 def _latest_commit(spark: SparkSession, location: str) -> Commit:
     """The latest commit of the dataset at `location`, or an empty one with the number 0."""
     path = files.last_match(spark, f"{location}/commits/*.json")
-    return Commit(**files.read_json(spark, path)) if path else Commit()
+    if not path:
+        return Commit()
+    content = files.read_json(spark, path)
+    return Commit(*(content[field.name] for field in fields(Commit)))
 
 
 def _empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

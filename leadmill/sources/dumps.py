@@ -101,21 +101,17 @@ def read_recipients(
     The files lie in `<input_dir>/recipients/`, or come stacked in the list_recipients dump.
     A named file that never came gives no lines.
     """
-    # A manifest has a row per list sent, and Spark needs the list of files to plan the scan.
-    names = None
-    if manifest is not None:
-        names = sorted({name for (name,) in manifest.select("filename").dropna().collect()})
-
+    named = None if manifest is None else manifest.select("filename").dropna().distinct()
     folder = f"{input_dir}/recipients"
     if not files.exists(spark, folder):
         lines = read_dump(spark, input_dir, "list_recipients")
-        return lines if names is None else lines.where(F.col("filename").isin(names))
+        return lines if named is None else lines.join(named, "filename", "left_semi")
 
     paths = [folder]
-    if names is not None:
-        plain_names = [name for name in names if name.strip(".") and "/" not in name]
-        present = [name for name in plain_names if files.exists(spark, f"{folder}/{name}")]
-        paths = [f"{folder}/{_escape_glob(name)}" for name in present]
+    if named is not None:
+        # Spark needs the list of files to plan the scan.
+        present = files.names_in(spark, folder) & {name for (name,) in named.collect()}
+        paths = [f"{folder}/{_escape_glob(name)}" for name in sorted(present)]
     if not paths:
         return spark.createDataFrame([], DUMP_SCHEMAS["list_recipients"])
     schema = parse_schema("dealid bigint")

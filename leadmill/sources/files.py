@@ -21,6 +21,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what lies directly in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return {status.getPath().getName() for status in file_system.listStatus(path)}
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if any does."""
     file_system, path = _resolve(spark, pattern)
@@ -56,6 +62,13 @@ def create(spark: SparkSession, location: str, content: bytes) -> None:
         raise FileExistsError(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder. An existing target is an error."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the cluster's shared space.
 

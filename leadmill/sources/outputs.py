@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.sources import files
-from leadmill.sources.datasets import PARQUET, Dataset, Layout, csv_layout
+from leadmill.sources.datasets import Dataset
+from leadmill.sources.exports import Export, Layout, csv_layout
 from leadmill.sources.schemas import parse_schema, require_exact_schema
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ US_DATE_CSV = csv_layout(date_format="MM/dd/yyyy")
 
 
 class Outputs:
-    """A folder with one `Dataset` for each output; a new one replaces the old all or nothing.
+    """A folder with an `Export` or a `Dataset` for each output, replaced all or nothing.
 
     Without a location, a scratch folder is used that lasts as long as the application.
     """
@@ -37,30 +38,36 @@ class Outputs:
         self, name: str, rows: DataFrame, schema: str | None = None, layout: Layout = CSV
     ) -> DataFrame:
         """Overwrite an export, held to `schema` if one is declared, and return it as stored."""
-        dataset = Dataset(self.spark, self.path(name), schema or rows.schema, layout)
-        dataset.replace(rows)
-        log.info("Wrote %s", dataset.location)
-        return dataset.read()
+        export = Export(self.spark, self.location, name)
+        if schema:
+            require_exact_schema(rows, parse_schema(schema), export.location)
+        export.publish(export.draft(rows, layout))
+        log.info("Wrote %s", export.location)
+        return export.read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a Parquet table and return it as stored."""
-        return self.export(name, rows, layout=PARQUET)
+        table = Dataset(self.spark, self.path(name), rows.schema)
+        table.replace(rows)
+        log.info("Wrote %s", table.location)
+        return table.read()
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read an earlier job's output, held to `schema` if one is declared."""
-        rows = Dataset.open(self.spark, self.path(name)).read()
+        """Read an earlier job's export or table, held to `schema` if one is declared."""
+        export = Export(self.spark, self.location, name)
+        rows = (export if export.exists() else Dataset.open(self.spark, self.path(name))).read()
         if schema:
             require_exact_schema(rows, parse_schema(schema), f"The reader of {self.path(name)}")
         return rows
 
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
-        """Log a run's figures and keep them as the next numbered file in `<name>/reports`."""
+        """Log a run's figures and keep them as the next numbered file in `_reports/<name>`."""
         log.info("%s: %s", name, figures)
         number = (self.last_report(name) or {}).get("run", 0) + 1
-        location = f"{self.path(name)}/reports/{number:08d}.json"
+        location = f"{self.location}/_reports/{name}/{number:08d}.json"
         files.create_json(self.spark, location, {"run": number, **figures})
 
     def last_report(self, name: str) -> dict[str, Any] | None:
         """The figures that the latest run reported for an output, if any."""
-        location = files.last_match(self.spark, f"{self.path(name)}/reports/*.json")
+        location = files.last_match(self.spark, f"{self.location}/_reports/{name}/*.json")
         return files.read_json(self.spark, location) if location else None

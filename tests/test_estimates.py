@@ -123,7 +123,7 @@ def test_a_chain_of_thousands_of_campaigns_is_solved(spark):
     moves |= {(None, 0): 1, (None, 4000): 1, (4700, 4400): 2, (256, 255): 10**6}
     moves[255, 256] += 10**6
     rows = [(origin, n, True, steps, 0, n) for (origin, n), steps in moves.items()]
-    columns = "origin long, campaign_id long, sold boolean, steps long, journeys long, first_at long"
+    columns = "origin long, campaign_id long, sold boolean, steps long, journeys long, first_at int"
     effects = markov.removal_effects(spark.createDataFrame(rows, columns))
     expected = [(n, 0.5 if n < 4000 else 1.0) for n in range(last + 1)]
     assert_same_rows(rows_of(effects, "campaign_id", "removal_effect"), expected)

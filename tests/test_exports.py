@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from leadmill.plans.audiences import messaging, postal
 from leadmill.plans.calls import log
 from leadmill.plans.cases import durations
 from leadmill.plans.leads import cleansing, feeds, identity, overview
+from leadmill.plans.publishing import publish_exports
 from leadmill.plans.quality.call_loads import quarantine_activity
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
@@ -16,13 +18,14 @@ from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import SchemaMismatch
 from tests.support.compare import rows_of
 from tests.support.dumps import call, night
+from tests.support.failures import Stopped, stop_at_commit
 
 
-def csv_lines(spark, location):
-    """The lines of an export as another program would read them."""
+def csv_lines(location):
+    """The lines of all CSV files in and below a folder, as another program would read them."""
     lines = []
-    for path in Dataset.open(spark, location).head().files:
-        with open(f"{location}/{path}", newline="", encoding="utf-8") as part:
+    for path in sorted(Path(location).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as part:
             lines += csv.reader(part)
     return lines
 
@@ -80,18 +83,18 @@ def test_a_gap_belongs_to_the_first_stage_entered_that_day(spark, case_dumps, ou
         (2, 0, None, None, None, None, 20, 0, 20),
         (4, 0, None, None, None, None, None, 22, 22),
     ]
-    assert csv_lines(spark, f"{out}/stage_days_report")[0] == report.columns
-    published = csv_lines(spark, f"{out}/stage_days_report_dashboard")
+    assert csv_lines(f"{out}/stage_days_report")[0] == report.columns
+    published = csv_lines(f"{out}/stage_days_report_dashboard")
     assert sorted((line[0], len(line)) for line in published) == [("1", 23), ("2", 23), ("4", 23)]
 
 
 def test_a_report_with_other_columns_is_not_published(spark, case_dumps, out, monkeypatch):
     durations.stage_days_report(spark, case_dumps, out)
-    published = csv_lines(spark, f"{out}/stage_days_report_dashboard")
+    published = csv_lines(f"{out}/stage_days_report_dashboard")
     monkeypatch.setattr("leadmill.terms.CASE_STAGES", ("Welcome", "Hold"))
     with pytest.raises(SchemaMismatch):
         durations.stage_days_report(spark, case_dumps, out)
-    assert csv_lines(spark, f"{out}/stage_days_report_dashboard") == published
+    assert csv_lines(f"{out}/stage_days_report_dashboard") == published
 
 
 def test_an_audience_merges_vetoes_and_reports(spark, audience_dumps, out):
@@ -101,7 +104,7 @@ def test_an_audience_merges_vetoes_and_reports(spark, audience_dumps, out):
         (1, "a@mail.example", "3, 1", "Taylor Taylor"),
         (5, "c@mail.example", "10", "Taylor Taylor"),
     ]
-    assert "01/05/2018" in csv_lines(spark, f"{out}/email_audience")[-1]
+    assert "01/05/2018" in csv_lines(f"{out}/email_audience")[-1]
     funnel = Outputs(spark, out).last_report("email_audience")
     assert list(funnel.values())[1:] == [8, 8, 8, 6, 6, 4, 3, 3, 2]
 
@@ -113,6 +116,28 @@ def test_an_audience_needs_a_known_channel_and_the_named_export(spark, audience_
         messaging.sms_audience(spark, audience_dumps, out, exports_dir=out)
 
 
+def test_a_list_stays_in_one_place_and_its_changes_are_told(spark, dumps, out):
+    def publish(*dealids):
+        lead = {"status": "1", "lead_group": "47", "lastdispo": "LMS-x"}
+        deals = [{"dealid": n, "email_address": f"{n}@mail.example", **lead} for n in dealids]
+        folder = dumps(deals=deals, activity=[call(n, n) for n in dealids])
+        return rows_of(publish_exports(spark, folder, out).where("export_name = 'email_audience'"))
+
+    def listed(name):
+        return sorted(line[1] for line in csv_lines(f"{out}/{name}") if "@" in line[1])
+
+    publish(1, 2)
+    assert [row[1:] for row in publish(2, 3)] == [
+        ("1@mail.example", 1, 0, "left"),
+        ("2@mail.example", 1, 1, "stayed"),
+        ("3@mail.example", 0, 1, "joined"),
+    ]
+    with stop_at_commit("email_audience/draft"), pytest.raises(Stopped):
+        publish(4)
+    assert listed("email_audience") == ["2@mail.example", "3@mail.example"]
+    assert listed("export_changes") == ["1@mail.example", "3@mail.example"]
+
+
 def test_strict_audiences_leave_out_leaked_opt_outs(spark, audience_dumps, out):
     leaks = messaging.opt_out_leaks(spark, audience_dumps, out)
     assert rows_of(leaks) == [("email", "c@mail.example", 5, 1, 6)]

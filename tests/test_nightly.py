@@ -17,7 +17,7 @@ from tests.support.failures import Stopped, stop_at_commit
 
 
 def test_a_restart_skips_complete_outputs_and_finishes_the_rest(spark, odd_dumps, out):
-    with stop_at_commit("sms_audience/commits"), pytest.raises(Stopped):
+    with stop_at_commit("sms_audience/draft"), pytest.raises(Stopped):
         nightly.nightly_refresh(spark, odd_dumps, out, "monday")
     resumed = nightly.run_steps(spark, odd_dumps, out, "monday")
     assert resumed == ["sms_audience", "upsert_activity_edges", "load_marketing_graph"]
@@ -56,10 +56,17 @@ def test_commands_run_jobs_and_list_their_files(spark, odd_dumps, out, tmp_path,
     cli.main(["stream_daily_outcomes", "--landing-dir", str(tmp_path), "--output-dir", out])
     assert Outputs(spark, out).read("live_daily_outcomes").count() == 1
 
-    cli.main(["form_fee_export", *folders])
-    cli.main(["list_files", "--location", f"{out}/form_fee_export"])
+    cli.main(["list_files", "--location", f"{out}/lead_cohort_sales"])
     listed = capsys.readouterr().out.splitlines()
-    assert Path(listed[0]).read_text().startswith("record_id,dealid,mfee,fee\n")
+    assert listed and all(Path(path).read_bytes().startswith(b"PAR1") for path in listed)
+
+    cli.main(["form_fee_export", *folders])
+    (part,) = Path(out, "form_fee_export").glob("*.csv")
+    assert part.read_text().startswith("record_id,dealid,mfee,fee\n")
+
+    (tmp_path / "rules.json").write_text('{"message_groups": []}')
+    cli.main(["segment_leads", *folders, "--rules", str(tmp_path / "rules.json")])
+    assert Outputs(spark, out).read("segment_leads").isEmpty()
 
 
 @pytest.mark.parametrize("command", ["lead_mart", "load_marketing_graph"])

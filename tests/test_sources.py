@@ -71,10 +71,33 @@ def test_only_the_recipient_files_of_the_manifest_are_read(spark, tmp_path):
 def test_exports_read_back_exactly(spark, texts):
     moment = datetime(2018, 11, 4, 0, 30, 0, 1)
     rows = [(text, number, moment, date(1500, 1, 1), text) for number, text in enumerate(texts)]
+    rows.append(("\uffff", -1, moment, None, "\uffff"))
     frame = spark.createDataFrame(rows, "a string, n int, at timestamp_ntz, day date, z string")
     assert rows_of(Outputs(spark).export("texts", frame)) == rows_of(frame)
 
 
+def test_a_run_lost_between_the_renames_is_completed_by_the_next(spark, out, monkeypatch):
+    outputs, move = Outputs(spark, out), files.move
+    outputs.export("numbers", spark.range(1))
+
+    def lose_the_last_rename(spark, source, target):
+        if target != outputs.path("numbers"):
+            move(spark, source, target)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move", lose_the_last_rename)
+        assert outputs.export("numbers", spark.range(2)).count() == 2
+    with pytest.raises(Exception, match="lost"):
+        outputs.export("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('lost'))"))
+    assert spark.read.csv(outputs.path("numbers"), header=True).count() == 2
+
+
+def test_an_export_does_not_displace_a_folder_of_someone_else(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    with pytest.raises(FileExistsError):
+        Outputs(spark, str(tmp_path)).export("numbers", spark.range(1))
+
+
 def test_a_failed_write_leaves_the_previous_content(spark, out):
     table = Dataset(spark, out, "id bigint")
     table.replace(spark.range(3))
