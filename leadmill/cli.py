@@ -11,12 +11,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadmill.plans import nightly, publishing
+from leadmill.plans import ingestion, nightly, publishing, rule_impact
 from leadmill.plans.attribution import markov, positional, uplift
 from leadmill.plans.audiences import messaging, postal
 from leadmill.plans.calls import log, performance
 from leadmill.plans.cases import durations, events, process
-from leadmill.plans.graph import campaigns, compliance, loads, sales
+from leadmill.plans.graph import campaigns, compliance, history, loads, sales
 from leadmill.plans.leads import cleansing, conversion, feeds, identity, overview
 from leadmill.plans.models import case_durations, note_types, open_scores, sale_scores, segments
 from leadmill.plans.quality import audits, call_loads
@@ -33,6 +33,7 @@ Job = Callable[..., DataFrame]
 EXPORTS: tuple[Job, ...] = (
     nightly.nightly_refresh,
     publishing.publish_exports,
+    ingestion.ingest_crm_dumps,
     cleansing.ingest_lead_dump,
     cleansing.lead_mart,
     cleansing.client_name_export,
@@ -73,6 +74,7 @@ EXPORTS: tuple[Job, ...] = (
 GRAPH_CHANGES: tuple[Job, ...] = (
     loads.load_marketing_graph,
     loads.merge_contacts,
+    history.lead_history,
     loads.merge_disposition_types,
     loads.merge_campaigns,
     loads.merge_activity_edges,
@@ -139,6 +141,7 @@ REPORTS: tuple[Job, ...] = (
     positional.campaign_revenue_credit,
     markov.markov_attribution,
     uplift.campaign_uplift,
+    rule_impact.rule_change_impact,
     audits.audit_unique_keys,
     audits.audit_missing_attribute,
     audits.unmapped_labels,

@@ -44,7 +44,7 @@ def insert_unseen(
     The batch must have one row per key. Only the table's key columns are read, and only in the
     given `partitions` if the batch is known to belong to those.
     """
-    table.append(_news(table.read(partitions), batch, key))
+    table.append(unseen(table.read(partitions), batch, key))
 
 
 def upsert_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
@@ -56,7 +56,7 @@ def upsert_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
     if not table.exists():
         table.append(batch.repartitionByRange(*key))
         return
-    changes = materialize(_news(table.read(), batch, key, version="loaded_at"))
+    changes = materialize(unseen(table.read(), batch, key, version="loaded_at"))
     table.revise(
         lambda stored: stored_matches(stored, changes, key),
         lambda stored: _newest(stored, changes, key),
@@ -65,7 +65,7 @@ def upsert_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
 
 def update_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
     """Like `upsert_latest`, but rows whose key isn't stored are ignored."""
-    changes = materialize(_news(table.read(), batch, key, version="loaded_at"))
+    changes = materialize(unseen(table.read(), batch, key, version="loaded_at"))
     table.revise(
         lambda stored: stored_matches(stored, changes, key),
         lambda stored: _newest(stored, changes.join(stored, list(key), "left_semi"), key),
@@ -93,7 +93,7 @@ def delete_groups(table: Dataset, groups: DataFrame) -> None:
     table.revise(lambda stored: join(stored, "left_semi"), lambda stored: join(stored, "left_anti"))
 
 
-def _news(
+def unseen(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:
     """The batch's rows whose key isn't stored, or only with a lower or null `version`."""

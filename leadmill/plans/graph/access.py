@@ -18,7 +18,7 @@ from leadmill.plans.leads.cleansing import lead_mart_rows, with_sale_figures
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump, read_recipients
-from leadmill.sources.files import scratch_folder
+from leadmill.sources.files import materialize, scratch_folder
 from leadmill.sources.schemas import pad_to_schema
 
 
@@ -140,6 +140,7 @@ class StoredGraph(Graph):
         self.spark = spark
         self.location = (location or scratch_folder(spark, "graph")).rstrip("/")
         self.contact_table = self.table("contacts", tables.CONTACT_SCHEMA)
+        self.change_table = self.table("contact_changes", tables.CONTACT_CHANGE_SCHEMA)
         self.outcome_type_table = self.table("outcome_types", tables.OUTCOME_TYPE_SCHEMA)
         self.campaign_table = self.table("campaigns", tables.CAMPAIGN_SCHEMA)
         self.call_edge_table = self.table("call_edges", tables.CALL_EDGE_SCHEMA)
@@ -150,7 +151,15 @@ class StoredGraph(Graph):
         return Dataset(self.spark, f"{self.location}/{name}", schema, partition_by=partition_by)
 
     def contacts(self, with_origin: bool = False) -> DataFrame:
-        return self.contact_table.read()
+        """The contacts with the status, dates and sale that their latest lead export showed."""
+        first_seen = self.contact_table.read()
+        if not self.change_table.exists():
+            return first_seen
+        changing = self.change_table.schema.names[1:]
+        changes = self.change_table.read().select("dealid", F.struct(*changing).alias("now"))
+        latest = F.coalesce("now", F.struct(*changing))
+        joined = first_seen.join(changes, "dealid", "left")
+        return joined.withColumns({name: latest[name] for name in changing}).drop("now")
 
     def outcome_types(self) -> DataFrame:
         return self.outcome_type_table.read()
@@ -172,12 +181,23 @@ class StoredGraph(Graph):
         return tables.touch_totals(self.touches(of, channels))
 
     def add_contacts(self, leads: DataFrame) -> None:
-        """Add the unseen leads of a lead export. An export that repeats a dealid is refused."""
+        """Add the unseen leads of a lead export and `note_changes`; a repeated id is refused."""
         merge.require_unique(leads, "dealid")
+        self.note_changes(leads)
         load_number = F.lit(self.contact_table.head().number + 1)
         contacts = tables.contact_rows(leads.withColumn("first_load", load_number))
         merge.insert_unseen(self.contact_table, contacts, ["dealid"])
 
+    def note_changes(self, leads: DataFrame) -> None:
+        """Record, beside the contact table, how a lead export differs from the known contacts."""
+        if not self.contact_table.exists():
+            return
+        columns, known = self.change_table.schema.names, self.contacts()
+        exported = tables.contact_rows(leads).select(*columns)
+        differing = merge.unseen(known, exported, columns)
+        changed = materialize(differing.join(self.contact_table.read(), "dealid", "left_semi"))
+        merge.replace_groups(self.change_table, changed.select("dealid"), changed)
+
     def add_outcome_types(self, calls: DataFrame) -> None:
         """Add the unseen outcomes of parsed calls."""
         merge.insert_unseen(self.outcome_type_table, tables.outcome_type_rows(calls), ["outcome"])

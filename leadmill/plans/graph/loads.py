@@ -81,11 +81,12 @@ def merge_contacts(
 ) -> DataFrame:
     """Add the unseen leads of a lead export to the contacts, and leave known ones as they are.
 
-    first_load is the number of the load that brought a contact.
+    first_load is the number of the load that brought a contact. A known lead's new status or sale
+    is recorded beside the contacts, where reports find it.
     """
     graph = StoredGraph(spark, graph_dir)
     graph.add_contacts(_leads(spark, input_dir, exports_dir, rules))
-    return graph.contacts()
+    return graph.contact_table.read()
 
 
 def merge_disposition_types(
@@ -205,7 +206,7 @@ def delete_campaign(
 def known_contacts(graph: StoredGraph, input_dir: str) -> DataFrame:
     """The contacts to which edges may attach."""
     if graph.contact_table.exists():
-        return graph.contacts()
+        return graph.contact_table.read()
     return DumpGraph(graph.spark, input_dir).contacts()
 
 

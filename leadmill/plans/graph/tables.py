@@ -20,6 +20,9 @@ LIST_CHANNELS = (SMS, MAIL)
 CONTACT_SCHEMA = """
     dealid bigint, salesdate date, datecr date, date_asap date, days bigint, status string,
     email string, brand string, source string, sold int, cancel string, first_load int"""
+CONTACT_CHANGE_SCHEMA = """
+    dealid bigint, salesdate date, date_asap date, days bigint, status string, sold int,
+    cancel string"""
 OUTCOME_TYPE_SCHEMA = "outcome string, first_loaded_at timestamp_ntz"
 CAMPAIGN_SCHEMA = """
     campaign_id bigint, channel string, campaign_name string, campaign_date date,

@@ -8,11 +8,13 @@ import pytest
 from leadmill.operators.merge import DuplicateKey
 from leadmill.plans.attribution import positional
 from leadmill.plans.attribution.sql_spec import ATTRIBUTIONS_SQL
-from leadmill.plans.graph import campaigns, loads, sales, sql_spec, tables
+from leadmill.plans.graph import campaigns, history, loads, sales, sql_spec, tables
 from leadmill.plans.graph.access import StoredGraph
+from leadmill.plans.leads.cleansing import lead_mart
 from leadmill.plans.quality.audits import audit_missing_attribute
 from leadmill.sources.datasets import Dataset
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.dumps import call
 from tests.support.failures import Stopped, stop_at_commit
 
 
@@ -72,6 +74,42 @@ def test_known_contacts_stay_and_a_repeated_id_is_refused(spark, dumps, out):
     assert rows_of(contacts, "dealid", "status", "first_load") == [(1, None, 1), (2, "6", 2)]
 
 
+def test_reports_see_a_sale_made_after_the_contact_was_stored(spark, dumps, out):
+    def night(**lead):
+        folder = dumps(deals=[{"dealid": 1, **lead}], activity=[call(1, 1)])
+        loads.load_marketing_graph(spark, folder, out)
+        from_dumps = rows_of(sales.won_lead_activity(spark, folder))
+        assert rows_of(sales.won_lead_activity(spark, folder, out)) == from_dumps
+        return len(from_dumps)
+
+    assert night(status="2") == 0
+    assert night(status="6", salesdate="20190110") == 1
+    assert night(status="2") == 0
+
+
+def test_the_history_keeps_each_version_of_a_lead(spark, dumps, out, tmp_path):
+    exports = str(tmp_path / "exports")
+
+    def load(month, *statuses):
+        deals = [{"dealid": n, "status": s, "state": f"{month}"} for n, s in enumerate(statuses)]
+        lead_mart(spark, dumps(deals=deals), exports)
+        rows = rows_of(history.lead_history(spark, exports, date(2019, month, 1), out))
+        return [(n, start.month, end and end.month, status) for n, start, end, status, _, _ in rows]
+
+    loads.merge_contacts(spark, dumps(deals=[{"dealid": 0, "status": "2"}]), out)
+    first = load(1, "2", None)
+    with stop_at_commit("lead_history/commits"), pytest.raises(Stopped):
+        load(2, "6", None, "1")
+    assert load(1, "2", None) == first == [(0, 1, None, "2"), (1, 1, None, None)]
+    second = [(0, 1, 2, "2"), (0, 2, None, "6"), (1, 1, None, None), (2, 2, None, "1")]
+    assert load(2, "6", None, "1") == second
+    with pytest.raises(ValueError, match="later export"):
+        load(1, "2", None)
+    graph = StoredGraph(spark, out)
+    assert graph.contacts().first().status == "6"
+    assert graph.contact_table.read().first().status == "2"
+
+
 def test_an_engagement_update_adds_no_touch_and_spares_other_channels(spark, odd_dumps, out):
     sent = rows_of(loads.load_sms_touches(spark, odd_dumps, out))
     loads.merge_campaigns(spark, odd_dumps, out)
