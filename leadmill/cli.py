@@ -112,6 +112,8 @@ REPORTS: tuple[Job, ...] = (
     identity.lead_identity_clusters,
     identity.near_duplicate_leads,
     identity.approx_placeholder_contacts,
+    calls.live_last_agents,
+    calls.live_call_spells,
     performance.agent_scorecard,
     performance.best_call_times,
     performance.attempts_to_reach,

@@ -7,6 +7,8 @@ that rises with time, old files settle and a batch reads and rewrites only recen
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from leadmill.operators.skew import lookup_join, repeatable
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.files import materialize
 
+# Up to this many keys are looked up one by one, and more by the range that they span.
+FEW_KEYS = 100
+
 
 class DuplicateKey(ValueError):
     """A batch holds a key more than once."""
@@ -107,9 +112,12 @@ def unseen(
 
 
 def _in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Bound a large table by literals, with which Parquet skips whole row groups."""
+    """Bound a large table by literals, with which Parquet skips whole pages and row groups."""
     if reads_little(stored):
         return stored
+    values = batch.select(column).distinct().take(FEW_KEYS + 1)
+    if len(values) <= FEW_KEYS:
+        return stored.where(reduce(or_, (F.col(column) == key for (key,) in values), F.lit(False)))
     return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
 
 

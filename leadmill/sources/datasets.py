@@ -89,10 +89,10 @@ class Dataset:
         head = self.head()
         self._commit(head, [path for path in head.files if not _is_in(path, partitions)], rows)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add `rows` without rewriting anything."""
         head = self.head()
-        self._commit(head, head.files, rows)
+        self._commit(head, head.files, rows, tag)
 
     def revise(self, affected: Transform, change: Transform, tag: str | None = None) -> None:
         """Rewrite only the files that hold a row which `affected` selects from the table.
@@ -108,11 +108,17 @@ class Dataset:
         kept = [path for path in head.files if path not in stale]
         self._commit(head, kept, change(self._read(sorted(stale))), tag)
 
-    def compact(self, order_by: Sequence[str]) -> None:
-        """Rewrite the many small files that batches leave as few, cut by ranges of `order_by`."""
+    def compact(
+        self, order_by: Sequence[str], since: int = 1, fold: Transform = lambda rows: rows
+    ) -> None:
+        """Rewrite the many small files that batches leave as few, cut by ranges of `order_by`.
+
+        Only the files from commit number `since` on are taken, and their rows pass through `fold`.
+        """
         head = self.head()
-        rows = self._read(head.files).repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-        self._commit(head, [], rows, head.tag)
+        older = [path for path in head.files if path < f"data/{since:08d}"]
+        rows = fold(self._read(sorted(set(head.files) - set(older)))).repartitionByRange(*order_by)
+        self._commit(head, older, rows.sortWithinPartitions(*order_by), head.tag)
 
     def superseded_files(self) -> list[str]:
         """The data files left over from earlier commits and failed writes."""

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill.functions.outcomes import is_lead_facing
-from leadmill.operators.merge import insert_unseen, replace_groups, stored_matches
-from leadmill.operators.skew import lookup_join
+from leadmill.operators.merge import stored_matches
 from leadmill.plans.calls import log
 from leadmill.plans.graph.access import StoredGraph
 from leadmill.plans.graph.loads import known_contacts
@@ -16,15 +15,20 @@ from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
+from leadmill.streaming.change_log import ChangeLog
 from leadmill.streaming.corrections import adjust_totals, follow_versions
 from leadmill.streaming.runner import Landing
 
-LAST_AGENT_SCHEMA = """
+# A row that `resets` voids the lead's rows from earlier commits; without a dispid it is no call.
+LAST_AGENT_LOG = """
     dealid bigint, call_date date, dispid bigint, userid bigint, agent_first string,
-    agent_last string"""
+    agent_last string, commit int, resets boolean"""
+LEAD_CALL_LOG = "dealid bigint, call_date date, dispid bigint, userid bigint, copies bigint"
 DAILY_OUTCOME_SCHEMA = """
     call_date date, role string, sentiment string, contact_type string, calls bigint"""
-SPELL_SCHEMA = "dealid bigint, first_date date, last_date date, calls bigint"
+
+# A stretch of a spell, with the calls in it whose previous date, before the stretch, was the same.
+SPELL_LOG = "dealid bigint, first_date date, last_date date, earlier_date date, calls bigint"
 
 MAX_SILENT_DAYS = 7
 
@@ -53,30 +57,51 @@ def stream_last_agent(
 ) -> DataFrame:
     """Keep each lead's last agent current as calls arrive and are corrected.
 
-    A new call only has to beat the lead's stored one. The lead's history is searched only if that
-    very call was corrected; the lead then falls back to its next call, or loses its row.
+    A batch appends the newest call it has for each lead. A lead's history is searched only if its
+    standing call was corrected to an earlier day or away; the lead then falls back to its next
+    call, or loses its row.
     """
-    table = Dataset(spark, f"{output_dir}/live_last_agent", LAST_AGENT_SCHEMA)
-
-    def candidates(calls: DataFrame) -> DataFrame:
-        return calls.dropna(subset="dealid").select("dealid", "call_date", "dispid", "userid")
-
-    def refresh(added: DataFrame, withdrawn: DataFrame, before: DataFrame, tag: str) -> None:
-        leads = candidates(added.union(withdrawn)).select("dealid").distinct()
-        standing = stored_matches(table.read(), leads, ["dealid"])
-        unseated = standing.join(withdrawn, "dispid", "left_semi").select("dealid")
-        history = lookup_join(candidates(before), unseated, "dealid", "left_semi")
-        still_valid = candidates(standing).union(history).join(withdrawn, "dispid", "left_anti")
-        newest = log.newest_call_per_lead(candidates(added).unionByName(still_valid))
-        agents = read_dump(spark, input_dir, "agents")
-        replace_groups(table, leads, log.with_agent_names(newest, agents), tag)
+    result = _last_agent_log(spark, output_dir)
+    history = ChangeLog(spark, f"{result.table.location}/calls", LEAD_CALL_LOG, _net_calls)
+
+    def candidates(calls: DataFrame, copies: int) -> DataFrame:
+        own = calls.dropna(subset="dealid").select("dealid", "call_date", "dispid", "userid")
+        return own.withColumn("copies", F.lit(copies))
+
+    def refresh(added: DataFrame, withdrawn: DataFrame, tag: str) -> None:
+        added, withdrawn = candidates(added, 1), candidates(withdrawn, -1)
+        history.append(added.union(withdrawn), tag)
+        standing = result.read(withdrawn.select("dealid").distinct())
+        corrected = standing.join(withdrawn, ["dealid", "dispid"], "left_semi")
+        # The corrected call competes once more. If it still wins, nothing in the batch replaces it.
+        is_new = F.col("copies") > 0
+        contest = materialize(
+            added.union(candidates(corrected, 0))
+            .groupBy("dealid")
+            .agg(
+                F.max(F.struct("call_date", "dispid", "copies", "userid")).alias("call"),
+                F.bool_or(~is_new).alias("resets"),
+            )
+            .select("dealid", "call.*", "resets")
+        )
+        unseated = contest.where(~is_new).select("dealid", "resets")
+        rows = contest.where(is_new).unionByName(unseated, allowMissingColumns=True)
+        rows = rows.unionByName(history.read(unseated.select("dealid")), allowMissingColumns=True)
+        named = log.with_agent_names(rows, read_dump(spark, input_dir, "agents"))
+        result.append(named.withColumn("commit", F.lit(result.table.head().number)), tag)
 
     # Office work is kept as a call of no lead, since it may correct an earlier version.
     lead = F.when(is_lead_facing("outcome", rules), F.col("dealid")).alias("dealid")
     calls = log.parse_calls(landing.read(spark, "activity"))
     records = calls.select("dispid", "loaded_at", lead, "call_date", "userid")
-    follow_versions(landing, records, "dispid", table, refresh)
-    return table.read().drop("dispid")
+    follow_versions(landing, records, "dispid", result.table, refresh)
+    return live_last_agents(spark, output_dir)
+
+
+def live_last_agents(spark: SparkSession, stream_dir: str) -> DataFrame:
+    """Each lead's last agent as of the latest batch of a `stream_last_agent`."""
+    current = _last_agent_log(spark, stream_dir).read().where(F.col("dispid").isNotNull())
+    return current.drop("dispid", "commit", "resets")
 
 
 def stream_daily_outcomes(
@@ -94,47 +119,107 @@ def stream_daily_outcomes(
     return table.read()
 
 
-def call_spells(calls: DataFrame, max_silent_days: int = MAX_SILENT_DAYS) -> DataFrame:
-    """Group distinct (dealid, dispid, call_date) rows into spells, as in `SPELL_SCHEMA`.
+def stream_call_spells(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
+    """Keep each lead's spells of calls, which end after more than a week of silence.
 
-    Calls are first counted per day, so the calendar bounds a lead's window. A call that has
-    several dates counts only on the first of them in each spell.
+    A batch appends the stretches that its own calls form, without reading any lead's history.
+    Stretches are joined when they are read or folded, so a late call can join two spells.
     """
-    same_call = Window.partitionBy("dealid", "dispid").orderBy("call_date")
-    lead_days = Window.partitionBy("dealid").orderBy("call_date")
-    silence = F.datediff("call_date", F.lag("call_date").over(lead_days))
-    is_repeat = F.col("earlier_date") >= F.col("first_date")
-    return (
-        calls.withColumn("earlier_date", F.lag("call_date").over(same_call))
-        .groupBy("dealid", "call_date", "earlier_date")
-        .count()
-        .withColumn("start", F.when(silence <= max_silent_days, None).otherwise(F.col("call_date")))
-        .withColumn("first_date", F.max("start").over(lead_days))
-        .groupBy("dealid", "first_date")
-        .agg(
-            F.max("call_date").alias("last_date"),
-            F.sum(F.when(is_repeat, 0).otherwise(F.col("count"))).alias("calls"),
+    calls = log.parse_calls(landing.read(spark, "activity"))
+    dated = calls.select("dispid", "dealid", "call_date").dropna()
+    spells = _spell_log(spark, output_dir)
+    seen = Dataset(spark, f"{spells.table.location}/calls", dated.schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        known = stored_matches(seen.read(), batch.select("dispid").distinct(), ["dispid"])
+        dates = materialize(
+            known.withColumn("is_new", F.lit(False))
+            .union(batch.withColumn("is_new", F.lit(True)))
+            .groupBy(*dated.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
+        spells.append(_new_stretches(dates), f"batch {batch_id}")
+        seen.append(dates.where("is_new").drop("is_new").sortWithinPartitions("dispid"))
+
+    landing.run_batches(dated, apply, f"{spells.table.location}/checkpoint")
+    return live_call_spells(spark, output_dir)
+
+
+def live_call_spells(spark: SparkSession, stream_dir: str) -> DataFrame:
+    """All spells, open ones too, as of the latest batch of a `stream_call_spells`."""
+    stretches = _spell_log(spark, stream_dir).read().groupBy("dealid", "first_date")
+    return stretches.agg(F.max("last_date").alias("last_date"), F.sum("calls").alias("calls"))
+
+
+def _last_agent_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output_dir}/live_last_agent", LAST_AGENT_LOG, _newest_since_reset)
+
+
+def _newest_since_reset(rows: DataFrame) -> DataFrame:
+    call = F.struct("call_date", "dispid", "userid", "agent_first", "agent_last")
+    summary = F.max("call").alias("call"), F.bool_or("resets").alias("resets")
+    last_reset = F.max(F.when(F.col("resets"), F.col("commit"))).over(Window.partitionBy("dealid"))
+    return (
+        rows.withColumn("call", call)
+        .groupBy("dealid", "commit")
+        .agg(*summary)
+        .withColumn("last_reset", F.zeroifnull(last_reset))
+        .where(F.col("commit") >= F.col("last_reset"))
+        .groupBy("dealid")
+        .agg(*summary, F.max("commit").alias("commit"))
+        .select("*", "call.*")
     )
 
 
-def stream_call_spells(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
-    """Keep each lead's spells of calls, which end after more than a week of silence.
+def _net_calls(entries: DataFrame) -> DataFrame:
+    calls = entries.groupBy("dealid", "call_date", "dispid", "userid")
+    return calls.agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+
+
+def _spell_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output_dir}/live_call_spells", SPELL_LOG, _join_stretches)
 
-    Each batch redraws the spells of its own leads, so a late call can join two, and the table
-    always shows the spells that are still open.
+
+def _new_stretches(dates: DataFrame) -> DataFrame:
+    """One-day stretches for the new ones among all dates of some calls.
+
+    If a new date comes just before a known one, the stretch that stands for the known one is taken
+    back and entered again with its new earlier_date.
     """
-    calls = log.parse_calls(landing.read(spark, "activity"))
-    dated = calls.select("dispid", "dealid", "call_date").dropna()
-    spells = Dataset(spark, f"{output_dir}/live_call_spells", SPELL_SCHEMA)
-    seen = Dataset(spark, f"{spells.location}/calls", dated.schema)
+    day, is_new = F.col("call_date"), F.col("is_new")
+    same_call = Window.partitionBy("dispid", "dealid").orderBy(day)
+    before = same_call.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = {"now": F.max(day).over(before), "so_far": F.max(F.when(~is_new, day)).over(before)}
+    entered, taken_back = (
+        F.struct(F.col(name).alias("earlier_date"), F.lit(calls).alias("calls"))
+        for name, calls in zip(earlier, (1, -1))
+    )
+    entries = F.when(is_new, F.array(entered)).otherwise(F.array(entered, taken_back))
+    return (
+        dates.withColumns(earlier)
+        .where(is_new | ~F.col("now").eqNullSafe(F.col("so_far")))
+        .select("dealid", day.alias("first_date"), day.alias("last_date"), F.inline(entries))
+    )
 
-    def apply(batch: DataFrame, _: int) -> None:
-        batch = materialize(batch.distinct())
-        insert_unseen(seen, batch, dated.columns)
-        leads = batch.select("dealid").distinct()
-        history = lookup_join(seen.read(), leads, "dealid", "left_semi")
-        replace_groups(spells, leads, call_spells(history))
-
-    landing.run_batches(dated, apply, f"{spells.location}/checkpoint")
-    return spells.read()
+
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    """Start each stretch where its spell starts; a call with an earlier date in it counts there.
+
+    Equal stretches are summed first, so the calendar bounds a lead's window.
+    """
+    key, calls = ("dealid", "first_date", "earlier_date"), F.sum("calls").alias("calls")
+    last_date = F.max("last_date").alias("last_date")
+    in_order = Window.partitionBy("dealid").orderBy("first_date")
+    reach = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.datediff("first_date", reach) <= MAX_SILENT_DAYS
+    is_repeat = F.col("earlier_date") >= F.col("first_date")
+    void = {"earlier_date": None, "calls": 0}
+    return (
+        stretches.groupBy(*key)
+        .agg(last_date, calls)
+        .withColumn("start", F.when(continues, None).otherwise(F.col("first_date")))
+        .withColumn("first_date", F.max("start").over(in_order))
+        .withColumns({c: F.when(is_repeat, value).otherwise(F.col(c)) for c, value in void.items()})
+        .groupBy(*key)
+        .agg(last_date, calls)
+    )

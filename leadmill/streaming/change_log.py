@@ -1,0 +1,44 @@
+"""A stream's result as appended changes, so that a batch writes only as much as it brings."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadmill.operators.merge import stored_matches
+from leadmill.sources.datasets import Dataset, Transform
+
+# Every this many commits are folded into one, every this many of those again, and so on.
+FAN_IN = 16
+
+
+class ChangeLog:
+    """A table of changes, sorted by their first column, that `fold` reduces to what they amount to.
+
+    `fold` keeps the columns, and folding the changes of consecutive batches early must not alter
+    the outcome. A row is rewritten logarithmically often in the age of the stream.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, fold: Transform) -> None:
+        self.table = Dataset(spark, location, schema)
+        self._key, self._fold = self.table.schema.names[0], fold
+
+    def append(self, changes: DataFrame, tag: str) -> None:
+        """Add the changes of a batch, unless an earlier try with the same tag did."""
+        if self.table.head().tag == tag:
+            return
+        self.table.append(self._folded(changes).sortWithinPartitions(self._key), tag)
+        number, span = self.table.head().number, 1
+        while number % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        if span > 1:
+            # The first commit of the span is the folded form of the span before, if there is one.
+            first = number - span + 1 + (number > span)
+            self.table.compact([self._key], since=first, fold=self._folded)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """What all changes amount to, for some distinct keys or for all."""
+        changes = self.table.read()
+        return self._folded(changes if keys is None else stored_matches(changes, keys, [self._key]))
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return self._fold(changes).select(*self.table.schema.names)

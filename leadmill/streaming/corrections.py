@@ -12,9 +12,9 @@ from leadmill.sources.datasets import Dataset
 from leadmill.sources.files import materialize
 from leadmill.streaming.runner import Landing
 
-# Gets the versions that a batch adds, those it withdraws, all versions that counted before it,
-# and a tag. It commits the result's new state under that tag.
-Refresh = Callable[[DataFrame, DataFrame, DataFrame, str], None]
+# Gets the versions that a batch adds, those it withdraws, and a tag. It commits the result's new
+# state under that tag.
+Refresh = Callable[[DataFrame, DataFrame, str], None]
 
 
 def follow_versions(
@@ -29,12 +29,11 @@ def follow_versions(
     versions = Dataset(result.spark, f"{result.location}/versions", records.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = versions.read()
-        changes = materialize(_changes(stored, batch, key))
+        changes = materialize(_changes(versions.read(), batch, key))
         added = changes.select("new.*")
         tag = f"batch {batch_id}"
         if result.head().tag != tag:
-            refresh(added, changes.where(F.col("old").isNotNull()).select("old.*"), stored, tag)
+            refresh(added, changes.where(F.col("old").isNotNull()).select("old.*"), tag)
         replace_groups(versions, added.select(key), added)
 
     landing.run_batches(records, apply, f"{result.location}/checkpoint")
@@ -52,7 +51,7 @@ def adjust_totals(totals: Dataset, group: Sequence[str], count: str) -> Refresh:
         counted = records.dropna(subset=list(group)).withColumn(count, F.lit(1))
         return counted.select(*group, *((sign * F.col(f.name)).alias(f.name) for f in summed))
 
-    def refresh(added: DataFrame, withdrawn: DataFrame, _: DataFrame, tag: str) -> None:
+    def refresh(added: DataFrame, withdrawn: DataFrame, tag: str) -> None:
         entries = totals.read().unionByName(signed(added, 1)).unionByName(signed(withdrawn, -1))
         sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed]
         totals.replace(entries.groupBy(*group).agg(*sums).where(F.col(count) > 0), tag)

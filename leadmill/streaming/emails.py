@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from leadmill import terms
 from leadmill.functions.contacts import valid_email
 from leadmill.functions.parsing import whole_number
+from leadmill.functions.text import computed_once
 from leadmill.operators.responses import follows_within
+from leadmill.operators.sizing import shuffle_partitions
+from leadmill.operators.skew import hot_keys
 from leadmill.plans.calls.log import parse_calls
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
+from leadmill.sources.files import materialize
 from leadmill.streaming.corrections import adjust_totals, follow_versions
 from leadmill.streaming.runner import Landing
 
 ENGAGEMENT_SCHEMA = "email_id bigint, send_day date, sends bigint, read_sends bigint, opens bigint"
 
-# The sends to one address in one week are spread over this many keys of the join's state.
-SEND_SALTS = 8
+# The sends to one address in one week are spread over `salts` keys of the join's state: this many
+# for most addresses, and one for each state partition if the address is hot.
+USUAL_SALTS = 4
+SALT_SCHEMA = "email string, salts int"
 
 
 def stream_email_engagement(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
@@ -53,23 +59,26 @@ def stream_send_conversions(
     This is a join of two streams. Sales are the few, so they get the lead's address and are copied
     to every key that a matching send could have; the many sends never meet the lead table. Repeats
     are dropped before the join, so the state grows with the rows and not with the pairs. Either
-    side may come first, so that state is kept for good: use the RocksDB state store.
+    side may come first, so that state is kept for good: use the RocksDB state store. Which addresses
+    are hot is settled at the first start, and the leads' addresses are read at each start.
     """
-    sends = (
-        landing.read(spark, "email_sends")
-        .select(
-            "send_id",
-            F.col("date_sent").alias("sent_at"),
-            F.col("email_address").alias("email"),
-            _period(F.to_date("date_sent")).alias("period"),
-            F.pmod(F.hash("send_id"), F.lit(SEND_SALTS)).alias("salt"),
-        )
-        .dropna()
-        .dropDuplicates()
-    )
-    addresses = read_dump(spark, input_dir, "deals").select(
-        "dealid", valid_email("email_address").alias("email")
+    location = f"{output_dir}/live_send_conversions"
+    hot = _hot_addresses(spark, landing, f"{location}/hot_addresses")
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(hot), "email", "left").fillna(USUAL_SALTS, ["salts"])
+
+    logged = landing.read(spark, "email_sends").select("send_id", "date_sent", "email_address")
+    sends = with_salts(logged.toDF("send_id", "sent_at", "email").dropna().dropDuplicates()).select(
+        "send_id",
+        "sent_at",
+        "email",
+        _period(F.to_date("sent_at")).alias("period"),
+        F.pmod(F.hash("send_id"), "salts").alias("salt"),
     )
+    leads = read_dump(spark, input_dir, "deals")
+    addresses = leads.select("dealid", computed_once(valid_email("email_address")).alias("email"))
+    addresses = materialize(with_salts(addresses.dropna()))
     sale_period = _period(F.col("sale_date"))
     sales = (
         parse_calls(landing.read(spark, "activity"))
@@ -78,19 +87,30 @@ def stream_send_conversions(
         .dropDuplicates()
         .join(addresses, "dealid")
         .withColumn("period", F.explode(F.array(sale_period - 1, sale_period)))
-        .withColumn("salt", F.explode(F.lit(list(range(SEND_SALTS)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        .drop("salts")
     )
     pairs = (
         sends.join(sales, ["email", "period", "salt"])
         .where(follows_within(F.col("sale_date"), F.col("sent_at"), terms.RESPONSE_DAYS))
         .select("dealid", "send_id", "dispid", "sent_at", "sale_date")
     )
-    location = f"{output_dir}/live_send_conversions"
     writer = pairs.writeStream.format("parquet").option("path", f"{location}/data")
     landing.run(spark, writer, f"{location}/checkpoint")
     return spark.read.schema(pairs.schema).parquet(f"{location}/data")
 
 
+def _hot_addresses(spark: SparkSession, landing: Landing, location: str) -> DataFrame:
+    """At most `MAX_HOT_KEYS` rows. They are stored because state is found under its salt."""
+    table = Dataset(spark, location, SALT_SCHEMA)
+    if not table.exists():
+        salts = max(landing.state_partitions or shuffle_partitions(spark), USUAL_SALTS)
+        sends = landing.read_present(spark, "email_sends")
+        hot = hot_keys(sends, "email_address") or sends.limit(0)
+        table.replace(hot.select("email_address", F.lit(salts)).toDF(*table.schema.names))
+    return table.read()
+
+
 def _period(day: Column) -> Column:
     """Numbers runs of days so that a sale's sends lie in its own run or the one before."""
     return F.floor(F.unix_date(day) / terms.RESPONSE_DAYS)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from leadmill.sources import files
 from leadmill.sources.dumps import CRM_DIALECT
@@ -31,13 +31,18 @@ class Landing:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The arriving rows of a dump under its declared schema."""
-        schema = parse_schema(DUMP_SCHEMAS[name])
-        reader = spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch,
-            recursiveFileLookup=True,
-            # By default, Spark ignores a file that is dated a week before the newest one.
-            maxFileAge="36500d",
-        )
+        # By default, Spark ignores a file that is dated a week before the newest one.
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return self._read(spark, spark.readStream.options(**limits), name)
+
+    def read_present(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows of a dump that have arrived by now, as an ordinary table."""
+        return self._read(spark, spark.read, name)
+
+    def _read(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, name: str
+    ) -> DataFrame:
+        schema, reader = parse_schema(DUMP_SCHEMAS[name]), reader.options(recursiveFileLookup=True)
         csv = f"{self.landing_dir}/{name}.csv"
         if not files.exists(spark, csv):
             return reader.schema(schema).parquet(f"{self.landing_dir}/{name}.parquet")

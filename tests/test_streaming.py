@@ -1,12 +1,14 @@
 """Streams under late rows, corrections, repeats and stops. All people are made up for the test."""
 
 import itertools
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from leadmill.streaming import calls, emails, sign_ups
+from leadmill.plans.calls.log import last_agent
+from leadmill.streaming import calls, change_log, emails, sign_ups
 from leadmill.streaming.runner import Landing
 from tests.support.compare import rows_of
 from tests.support.dumps import call, night, write_rows
@@ -16,7 +18,7 @@ SALE = "SALE-Sales Completed"
 
 
 @pytest.fixture
-def landing(tmp_path):
+def landing(tmp_path, either_size):
     return Landing(str(tmp_path / "landing"), files_per_batch=1)
 
 
@@ -100,6 +102,71 @@ def test_a_late_call_joins_two_spells(spark, landing, arrive, out):
     assert stopped_then_resumed(run, "spells/commits") == expected
 
 
+@pytest.mark.parametrize("either_size", ["small"], indirect=True)
+def test_folding_the_logs_changes_no_result(spark, dumps, landing, arrive, out, monkeypatch):
+    monkeypatch.setattr(change_log, "FAN_IN", 3)
+    rng = random.Random(3)
+
+    def version(dispid, load):
+        day = f"2019{rng.randint(1, 3):02d}{rng.randint(1, 30):02d}"
+        outcome = rng.choice(["LMS-x", "LMS-x", "DUPE-x"])
+        lead = dispid % 12 + (rng.random() < 0.2)
+        return call(dispid, lead, outcome, day, load, rng.randrange(5))
+
+    rows = [version(dispid, load) for dispid in range(50) for load in range(3)]
+    rng.shuffle(rows)
+    for part in range(5):
+        arrive("activity", *rows[part::5])
+    folder = dumps(activity=rows)
+    streamed = calls.stream_last_agent(spark, landing, folder, out)
+    assert rows_of(streamed) == rows_of(last_agent(spark, folder))
+    at_once = calls.stream_call_spells(spark, Landing(landing.landing_dir), f"{out}/at once")
+    assert rows_of(calls.stream_call_spells(spark, landing, out)) == rows_of(at_once)
+
+
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(
+    spark, dumps, tmp_path, as_at_scale
+):
+    def bytes_moved():
+        (local,) = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()[:1]
+        return local.getBytesRead() + local.getBytesWritten()
+
+    def cost_after(history):
+        landing, agents = Landing(str(tmp_path / f"{history}")), dumps()
+
+        def run():
+            calls.stream_last_agent(spark, landing, agents, landing.landing_dir)
+            calls.stream_call_spells(spark, landing, landing.landing_dir)
+            return bytes_moved()
+
+        spark.range(history).selectExpr(
+            "id AS dispid", "id div 2 AS dealid", "xxhash64(id) AS userid", "'LMS-x' AS dispo",
+            "'20190105' AS dispo_date", "timestamp_ntz'2019-01-06' AS loaded_at",
+        ).write.parquet(f"{landing.landing_dir}/activity.parquet/history")
+        before = run()
+        batch = [call(15, 9, load=1), call(history, 3)]
+        write_rows(f"{landing.landing_dir}/activity.parquet/batch.parquet", "activity", batch)
+        return run() - before
+
+    # Small pages stand in for a large history. Hadoop doesn't count what vectored reads fetch.
+    settings = {"parquet.page.row.count.limit": 1000, "parquet.hadoop.vectored.io.enabled": False}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert cost_after(400_000) < 2 * cost_after(40_000)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_sends_to_a_hot_address_all_find_their_sale(spark, dumps, landing, arrive, out):
+    leads = dumps(deals=[{"dealid": 1, "email_address": "a@mail.example"}])
+    arrive("email_sends", *(send(n, 0) for n in range(60)))
+    arrive("activity", call(1, 1, SALE, "20190103"))
+    pairs = emails.stream_send_conversions(spark, landing, leads, out)
+    assert rows_of(pairs, "send_id") == [(n,) for n in range(60)]
+
+
 def test_a_wiped_send_takes_its_opens_back(spark, landing, arrive, out):
     def run():
         counts = emails.stream_email_engagement(spark, landing, out)
