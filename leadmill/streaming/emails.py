@@ -59,8 +59,9 @@ def stream_send_conversions(
     This is a join of two streams. Sales are the few, so they get the lead's address and are copied
     to every key that a matching send could have; the many sends never meet the lead table. Repeats
     are dropped before the join, so the state grows with the rows and not with the pairs. Either
-    side may come first, so that state is kept for good: use the RocksDB state store. Which addresses
-    are hot is settled at the first start, and the leads' addresses are read at each start.
+    side may come first, so that state is kept for good: use the RocksDB state store.
+
+    Which addresses are hot is settled at the first start. The leads' are read once per start.
     """
     location = f"{output_dir}/live_send_conversions"
     hot = _hot_addresses(spark, landing, f"{location}/hot_addresses")

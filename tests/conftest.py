@@ -4,16 +4,10 @@ import os
 
 import pytest
 
-from leadmill.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from leadmill.session import build_session
 from tests.support.dumps import write_dumps
 from tests.support.odd_rows import odd_tables
-
-AS_AT_SCALE = {
-    HOT_KEY_ROWS: "10",
-    SMALL_INPUT_BYTES: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support.settings import AS_AT_SCALE, configured
 
 
 @pytest.fixture(scope="session")
@@ -35,11 +29,8 @@ def spark():
 @pytest.fixture
 def as_at_scale(spark):
     """Make small rows take the paths of large ones: no automatic broadcast, and hot keys split."""
-    for name, value in AS_AT_SCALE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_AT_SCALE:
-        spark.conf.unset(name)
+    with configured(spark, AS_AT_SCALE):
+        yield
 
 
 @pytest.fixture(params=["small", "as_at_scale"])
@@ -51,6 +42,8 @@ def either_size(request):
 
 @pytest.fixture(scope="session")
 def sample_dumps():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

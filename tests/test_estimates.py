@@ -10,7 +10,7 @@ import pytest
 
 from leadmill.plans.attribution import markov
 from leadmill.plans.attribution.sql_spec import JOURNEY_TOUCHES_SQL
-from leadmill.plans.attribution.uplift import campaign_uplift
+from leadmill.plans.attribution.uplift import campaign_uplift, open_leads_by_day
 from leadmill.plans.cases.process import expected_days_to_close
 from leadmill.plans.cases.sql_spec import STAGE_VISITS_SQL
 from leadmill.plans.graph.campaigns import approx_campaign_overlap, approx_campaign_reach
@@ -171,6 +171,19 @@ def test_uplift_finds_a_planted_effect_and_not_a_biased_list(spark, dumps):
     assert useless.extra_sales_low < 0 < useless.extra_sales_high
 
 
+def test_open_leads_change_their_kind_on_the_right_days(spark):
+    start = date(2019, 1, 1)
+    days = [start + timedelta(days=n) for n in range(-2, 15)]
+    columns = ("datecr", "reached_on", "booked_on", "lost_on", "emailed_on", "salesdate")
+    dates = [n if n is None else start + timedelta(days=n) for n in (0, 2, 2, None, -5, 12)]
+    schema = "brand string, source string, " + ", ".join(f"{name} date" for name in columns)
+    counted = open_leads_by_day(spark.createDataFrame([("a", None, *dates)] * 2, schema), days, 3)
+    assert rows_of(counted, "day", "traits.age_band", "traits.progress", *counted.columns[2:]) == [
+        (start + timedelta(days=n), int(n > 7), "booked" if n > 2 else None, 2, 2 * (n >= 9))
+        for n in range(12)
+    ]
+
+
 def test_uplift_is_defined_on_odd_rows(spark, odd_dumps):
     effects = campaign_uplift(spark, odd_dumps).collect()
     assert {row.channel for row in effects} == {"sms", "mail"}

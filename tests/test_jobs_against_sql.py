@@ -19,7 +19,9 @@ from leadmill.plans.leads import cleansing, conversion, feeds, identity, overvie
 from leadmill.plans.leads import sql_spec as lead_sql
 from leadmill.plans.quality import audits, call_loads
 from leadmill.plans.quality import sql_spec as quality_sql
-from tests.support.compare import assert_matches_sql, physical_plan
+from tests.support.compare import assert_matches_sql
+from tests.support.plans import plans_of, slow_steps, watching_writes
+from tests.support.settings import AS_AT_SCALE, configured
 
 SPECS = {
     cleansing.lead_mart: lead_sql.LEAD_MART_SQL,
@@ -100,32 +102,16 @@ SPECS = {
     call_loads.activity_load_changes: quality_sql.LOAD_CHANGES_SQL,
 }
 
-# One job for each way in which the operators for hot keys are put together.
-SPLITTING_JOBS = (
-    feeds.tv_call_leads,
-    identity.near_duplicate_leads,
-    events.case_stage_events,
-    process.stage_transitions,
-    messaging.email_audience,
-    postal.postal_lists,
-    loads.upsert_activity_edges,
-    campaigns.campaign_conversions,
-    compliance.contact_pressure,
-    positional.attribute_linear,
-    call_loads.quarantine_activity,
-)
-
-SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 def name_of(job):
     return job.__name__
 
 
-@pytest.fixture(scope="module", params=["odd_dumps", "sample_dumps"])
+@pytest.fixture(scope="module", params=["odd_dumps", "sample_dumps", "odd_dumps as_at_scale"])
 def comparisons(request, spark):
     """Run and compare the selected jobs several at a time, since one alone leaves cores idle."""
-    folder = request.getfixturevalue(request.param)
+    tables, *is_large = request.param.split()
+    folder = request.getfixturevalue(tables)
     selected = {
         item.callspec.params["job"]
         for item in request.session.items
@@ -133,23 +119,19 @@ def comparisons(request, spark):
     }
 
     def compare(job):
-        result = job(spark, folder)
-        return assert_matches_sql(result, folder, SPECS[job]), physical_plan(result)
+        result, plans = plans_of(job, spark, folder)
+        return assert_matches_sql(result, folder, SPECS[job]), plans
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return {job: pool.submit(compare, job) for job in SPECS if job in selected}
+    with configured(spark, AS_AT_SCALE if is_large else {}), watching_writes():
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            return {job: pool.submit(compare, job) for job in SPECS if job in selected}
 
 
 @pytest.mark.parametrize("job", SPECS, ids=name_of)
-def test_result_and_plan(comparisons, job):
-    rows, plan = comparisons[job].result()
+def test_result_and_plans(comparisons, job):
+    rows, plans = comparisons[job].result()
     assert rows, "the dumps should give every job something to return"
-    assert not [step for step in SLOW_STEPS if step in plan]
-
-
-@pytest.mark.parametrize("job", SPLITTING_JOBS, ids=name_of)
-def test_with_hot_keys_split(spark, odd_dumps, as_at_scale, job):
-    assert_matches_sql(job(spark, odd_dumps), odd_dumps, SPECS[job])
+    assert not slow_steps(plans)
 
 
 @pytest.mark.parametrize(

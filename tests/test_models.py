@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.wrapper import JavaEstimator
 
 from leadmill.plans.cases.sql_spec import CASE_DURATIONS_SQL
 from leadmill.plans.leads.overview import COUNT_COLUMNS
 from leadmill.plans.leads.sql_spec import LEAD_OVERVIEW_SQL
 from leadmill.plans.models import case_durations, note_types, open_scores, sale_scores, segments
+from leadmill.plans.models import sql_spec as model_sql
 from leadmill.sources.outputs import Outputs
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.dumps import call
@@ -54,6 +56,38 @@ def test_notes_reveal_the_contact_type(spark, sample_dumps, out):
     assert rows_of(again) == rows_of(predictions, *again.columns)
 
 
+@pytest.mark.parametrize("tables", ["odd_dumps", "sample_dumps"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (sale_scores.lead_sale_scores, model_sql.LABELLED_LEADS_SQL),
+        (open_scores.email_open_scores, model_sql.LABELLED_SENDS_SQL),
+        (note_types.contact_type_from_notes, model_sql.LABELLED_NOTES_SQL),
+    ],
+    ids=["sales", "opens", "notes"],
+)
+def test_rows_split_and_labels_of_a_classifier(spark, request, tables, job, sql):
+    folder = request.getfixturevalue(tables)
+    assert assert_matches_sql(job(spark, folder).drop("score", "predicted_type"), folder, sql)
+
+
+def test_every_fit_ends_on_its_tolerance(spark, sample_dumps, monkeypatch):
+    fit, steps = JavaEstimator._fit, []
+
+    def fit_and_count(estimator, rows):
+        summary = (model := fit(estimator, rows)).summary
+        taken = summary.numIter if hasattr(summary, "numIter") else summary.totalIterations
+        steps.append((taken, estimator.getMaxIter(), estimator.isSet("tol")))
+        return model
+
+    monkeypatch.setattr(JavaEstimator, "_fit", fit_and_count)
+    sale_scores.lead_sale_scores(spark, sample_dumps)
+    open_scores.email_open_scores(spark, sample_dumps)
+    case_durations.case_duration_forecast(spark, sample_dumps)
+    segments.lead_behaviour_segments(spark, sample_dumps)
+    assert len(steps) == 4 and all(taken < most and not loosened for taken, most, loosened in steps)
+
+
 def test_held_out_results_change_no_score(spark, odd_dumps, dumps):
     tables = odd_tables(seed=1)
     for lead in tables["deals"]:

@@ -13,6 +13,7 @@ from leadmill.streaming.runner import Landing
 from tests.support.compare import rows_of
 from tests.support.dumps import call, night, write_rows
 from tests.support.failures import stop_at_commit
+from tests.support.settings import configured
 
 SALE = "SALE-Sales Completed"
 
@@ -150,13 +151,8 @@ def test_a_small_batch_costs_the_same_after_ten_times_the_history(
 
     # Small pages stand in for a large history. Hadoop doesn't count what vectored reads fetch.
     settings = {"parquet.page.row.count.limit": 1000, "parquet.hadoop.vectored.io.enabled": False}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+    with configured(spark, settings):
         assert cost_after(400_000) < 2 * cost_after(40_000)
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
 
 
 def test_sends_to_a_hot_address_all_find_their_sale(spark, dumps, landing, arrive, out):
