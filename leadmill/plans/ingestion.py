@@ -49,8 +49,9 @@ class CrmDump:
             sources = {name: self.headers.get(name, name) for name in schema.names}
         if missing := [name for name in schema.names if sources.get(name) not in text.columns]:
             raise SchemaMismatch(f"{self.location} has no column for {', '.join(missing)}")
-        chosen = (text[text.columns.index(sources[name])].alias(name) for name in schema.names)
-        return text.select(*chosen).select(*dialect.typed(schema))
+        names = {sources[name]: name for name in schema.names}
+        renamed = (names.get(header, f"unused_{n}") for n, header in enumerate(text.columns))
+        return text.toDF(*renamed).select(*dialect.typed(schema))
 
 
 def crm_dumps(dump_dir: str) -> dict[str, CrmDump]:
