@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.operators.merge import replace_groups, stored_matches
+from leadmill.operators.versions import latest_per_key
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.files import materialize
+from leadmill.streaming.change_log import ChangeLog
 from leadmill.streaming.runner import Landing
 
 # Gets the versions that a batch adds, those it withdraws, and a tag. It commits the result's new
@@ -22,19 +23,21 @@ def follow_versions(
 ) -> None:
     """Run a stream in which only the version of a record with the latest loaded_at counts.
 
-    The versions that count are kept in a table beside the result. The result is committed first
-    and tagged with the batch, so a batch that is replayed after a stop between the two commits
-    finds the same changes, sees that the result has them, and completes only the second.
+    `key` is the first column of `records`. The versions that count are logged beside the result.
+    The result is committed first and tagged with the batch, so a batch that is replayed after a
+    stop between the two commits finds the same changes, sees that the result has them, and
+    completes only the second.
     """
-    versions = Dataset(result.spark, f"{result.location}/versions", records.schema)
+    location, schema = f"{result.location}/versions", records.schema.toDDL()
+    versions = ChangeLog(result.spark, location, schema, lambda rows: latest_per_key(rows, key))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(_changes(versions.read(), batch, key))
+        changes = materialize(_changes(versions.read(batch.select(key).distinct()), batch, key))
         added = changes.select("new.*")
         tag = f"batch {batch_id}"
         if result.head().tag != tag:
             refresh(added, changes.where(F.col("old").isNotNull()).select("old.*"), tag)
-        replace_groups(versions, added.select(key), added)
+        versions.append(added, tag)
 
     landing.run_batches(records, apply, f"{result.location}/checkpoint")
 
@@ -59,10 +62,9 @@ def adjust_totals(totals: Dataset, group: Sequence[str], count: str) -> Refresh:
     return refresh
 
 
-def _changes(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def _changes(known: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The structs `new` and `old` of each record for which the batch has a newer version."""
     version = F.struct(*batch.columns)
-    known = stored_matches(stored, batch.select(key).distinct(), [key])
     return (
         known.select(key, version.alias("old"))
         .unionByName(batch.select(key, version.alias("new")), allowMissingColumns=True)
