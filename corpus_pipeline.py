@@ -8,6 +8,7 @@ copy, and no documents give no batches. A row without an id can't be deduplicate
 
 from __future__ import annotations
 
+import argparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from leadmill.llm.language_id import drop_unidentified, fit_languages
 from leadmill.llm.packing import pack_documents
 from leadmill.llm.queries import read_labels, read_table
 from leadmill.llm.toxicity import drop_toxic, fit_toxicity
+from leadmill.session import build_session
 from leadmill.sources import files
 
 
@@ -73,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             files.create_json(spark, record, {"folder": folder})
         docs = spark.read.parquet(f"{output_dir}/{name}/{files.read_json(spark, record)['folder']}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir")
+    parser.add_argument("output_dir")
+    options = parser.parse_args()
+    run(build_session(), options.input_dir, options.output_dir)

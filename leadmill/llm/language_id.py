@@ -53,11 +53,12 @@ def fit_languages(
     `passages_per_language` distinct passages. Rows without an id, a language or a letter are
     ignored.
     """
-    usable = docs.dropna(subset=["doc_id", "lang"]).where(F.col("text").rlike(r"\p{L}"))
-    chosen = _lowest(usable.select("doc_id", "lang"), F.xxhash64("doc_id"), docs_per_language)
+    labelled = docs.select("doc_id", "lang").dropna()
+    chosen = _lowest(labelled, F.xxhash64("doc_id"), docs_per_language)
     cut = map_column(docs.sparkSession, _passage_batches, whole_text(), "array<binary>")
     passages = (
         with_texts(materialize(chosen), docs)
+        .where(F.col("text").rlike(r"\p{L}"))
         .select("lang", F.explode_outer(cut).alias("passage"))
         .dropna()
         .distinct()

@@ -15,7 +15,7 @@ from math import ceil, inf, nan
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from leadmill.llm.hamming import CODE_BITS, MultiIndex, RotatedCodes
@@ -68,12 +68,13 @@ def nearest_neighbours(
 
     cell_rows = max(cell_numbers // width, 8 * k)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(ceil(n_vectors / cell_rows), min(n_vectors // max(FEWEST_SHARD_ROWS, 8 * k), cores))
+    for_all_cores = min(n_vectors // max(FEWEST_SHARD_ROWS, 8 * k), cores)
+    shards = max(ceil(n_vectors / cell_rows), for_all_cores)
     blocks = ceil(n_queries / cell_rows)
     search = CellSearch(codes, radius, k, at_least=min(k, ceil(2 * k / shards)))
     cells = min(4 * shards * blocks, 1 << 20)
 
-    def dealt(rows: DataFrame, shard: Column, block: Column):
+    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         placed = rows.withColumn("shard", shard).withColumn("block", block)
         return placed.repartition(cells, "shard", "block").groupBy("shard", "block")
 
@@ -102,7 +103,7 @@ class Vectors:
         return cls(ids, rows)
 
     def best(self, among: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` rows of `among`, ascending, with the largest inner products, and those products."""
+        """Of the ascending rows `among`, the `k` with the largest inner products, and those."""
         # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
         scores = np.einsum("ij,j->i", self.rows[among], query)
         cutoff = np.partition(scores, -k)[-k] if len(scores) > k else -inf

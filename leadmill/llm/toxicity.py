@@ -66,7 +66,7 @@ class Lexicon:
         return np.append(np.log(lift) * counts, 0)
 
     def without_one(self, label: int) -> Lexicon:
-        """The lexicon as a training document with that label would find it, had it been left out."""
+        """The lexicon as a training document with that label would find it if left out."""
         toxic, clean = np.maximum([self.toxic - label, self.clean - (1 - label)], 0)
         return replace(self, toxic=toxic, clean=clean)
 

@@ -28,7 +28,7 @@ def shingle_set(text, width):
 def all_links(sets, threshold):
     least = Fraction(str(threshold))
     pairs = combinations(enumerate(sets), 2)
-    return [(a, b) for (a, x), (b, y) in pairs if (both := len(x & y)) and both >= least * len(x | y)]
+    return [(a, b) for (a, x), (b, y) in pairs if (n := len(x & y)) and n >= least * len(x | y)]
 
 
 def expected_components(texts, width, threshold):

@@ -15,7 +15,7 @@ VERDICT = ("lang_pred", "lang_margin", "lang_rejected")
 def dictionaries(spark):
     names = list(SYLLABLES) * 30
     rows = [(n, prose(n, language=name), name) for n, name in enumerate(names)]
-    useless = [(100, None, "west"), (101, "1 2 3", "west"), (102, "text", None), (None, "a", "west")]
+    useless = [(100, None, "west"), (101, "1 2", "west"), (102, "text", None), (None, "a", "west")]
     return fit_languages(documents(spark, [*rows, rows[0], *useless]).withColumn("place", F.lit(0)))
 
 

@@ -4,7 +4,6 @@ from math import inf, nan
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from leadmill.llm.hamming import MultiIndex
 from leadmill.llm.neighbours import nearest_neighbours
@@ -63,7 +62,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     usable = [(1, [1.0, 1.0]), (4, [2.0]), (3, [0.0, 2.0]), (3, [0.0, 2.0]), (2, [-1.0, -1.0])]
     unusable = [None, [], [0.0, -0.0], [9.0, None], [9.0, nan], [inf, 1.0], [9.0, -inf]]
     rows = [*usable, *enumerate(unusable, start=10), (None, [9.0, 9.0])]
-    vectors = spark.createDataFrame(rows, VECTORS).withColumns({"score": F.lit(1), "shard": F.lit(1)})
+    vectors = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS score", "1 AS shard")
     found = nearest_neighbours(vectors, vectors.where("vec_id = 1 OR vec_id >= 10"), k=20)
     assert rows_of(found) == [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, -2.0)]
 

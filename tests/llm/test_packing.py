@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from leadmill.llm.packing import optimal_boundaries, pack, pack_documents
 from tests.llm.corpus import documents
@@ -58,7 +57,7 @@ def test_batches_hold_every_token_once_and_are_full(spark):
 
 def test_missing_lengths_give_no_sequence_and_repeated_rows_two(spark):
     rows = [(1, None), (2, 0), (3, -4), (4, 5), (4, 5), (None, 3)]
-    frame = spark.createDataFrame(rows, LENGTHS).withColumns({"bucket": F.lit("x"), "rank": F.lit(1)})
+    frame = spark.createDataFrame(rows, LENGTHS).selectExpr("*", "'x' AS bucket", "1 AS rank")
     assert rows_of(pack(frame, buckets=1), "doc_id", "n_tokens", "padded_length", "batch_id") == [
         (None, 3, 5, 0), (4, 5, 5, 0), (4, 5, 5, 0),
     ]

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from leadmill.llm import queries
+from leadmill.llm.__main__ import main
 from tests.llm.corpus import SYLLABLES, as_table, prose
 from tests.support.compare import rows_of
 
@@ -65,6 +66,12 @@ def test_no_documents_give_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path / "in", [], [])).count() == 0
 
 
+def test_a_command_stores_its_result(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", [(1, None, None)], [])
+    main(["token_counts", "--input-dir", folder, "--output-dir", out])
+    assert rows_of(spark.read.parquet(out)) == [(1, 0)]
+
+
 @pytest.mark.parametrize(
     "query", [queries.quality_scores, queries.toxicity_scores, queries.languages]
 )

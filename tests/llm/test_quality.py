@@ -50,7 +50,8 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     # The junk is made up: prose with symbols after every word.
     training = [(n, prose(n).replace(" ", "$$$ ") if n % 2 else prose(n)) for n in range(80)]
     marks = [(n, 1 - n % 2) for n in range(80)] + [(0, 1), (None, 0), (80, None), (999, 0)]
-    model = fit_quality(documents(spark, [*training, training[0], (80, None)]), labels(spark, marks))
+    docs = documents(spark, [*training, training[0], (80, None)])
+    model = fit_quality(docs, labels(spark, marks))
     rows = [*enumerate(varied_texts()), (None, training[1][1]), (None, training[1][1])]
     scored = score_quality(documents(spark, rows).withColumn("quality", F.lit("old")), model)
     junk, same_junk, null, empty, *rest = [row[1] for row in rows_of(scored, "doc_id", "quality")]

@@ -14,6 +14,7 @@ from leadmill.llm.grammar import Grammar
 from leadmill.llm.token_store import TokenStore
 from tests.llm.corpus import documents, tokenizer_path, varied_texts
 from tests.support.compare import rows_of
+from tests.support.settings import configured
 
 END_ID = 2
 
@@ -29,7 +30,7 @@ def as_ids(content):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 70_000]), max_size=60), st.integers(1, 9), st.data())
+@given(st.lists(st.sampled_from([0, 1, 1, 2, 70_000]), max_size=60), st.integers(1, 9), st.data())
 def test_any_stretch_comes_back_from_the_stored_grammar(phrase, times, data):
     ids = phrase * times
     grammar = Grammar.from_bytes(Grammar.compress(np.array(ids, np.uint32)).to_bytes())
@@ -63,11 +64,8 @@ def test_the_store_holds_the_ids_of_all_documents_in_order(spark, out, name):
     starts = list(accumulate(map(len, expected), initial=0))
     store = TokenStore(spark, out)
     docs = documents(spark, reversed(list(zip(doc_ids, texts)))).withColumn("start", F.lit("x"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         store.write(docs, END_ID, tokenizer_path(name), shard_text_bytes=600)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     wanted = list(zip(doc_ids, starts, map(len, expected), expected))
     assert [(*row[:3], as_ids(row[3])) for row in rows_of(store.documents())] == wanted
