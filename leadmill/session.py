@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import Context, copy_context
 from io import BytesIO
 from pathlib import Path
+from threading import Lock
 from typing import Any
 from weakref import WeakSet
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -35,6 +36,7 @@ SETTINGS = {
 }
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,14 +61,19 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def ship_package(spark: SparkSession) -> None:
     """Let tasks import this package, even on executors where it isn't installed."""
     package = Path(__file__).parent
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext in _supplied or not package.is_dir():
+            return
+        # Made outside any scratch scope, because executors that start later still fetch it.
+        location = f"{Context().run(files.scratch_folder, spark, 'code')}/leadmill-tasks.zip"
+        files.create(spark, location, _zipped(package))
+        spark.sparkContext.addPyFile(location)
+        _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    # Made outside any scratch scope, because executors that start later still fetch it.
-    location = f"{Context().run(files.scratch_folder, spark, 'code')}/leadmill-tasks.zip"
-    files.create(spark, location, content.getvalue())
-    spark.sparkContext.addPyFile(location)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
