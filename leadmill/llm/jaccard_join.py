@@ -12,10 +12,10 @@ from functools import cached_property, lru_cache, partial
 from math import inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.llm.prefixes import shingle_words, signatures, text_bytes
+from leadmill.llm.prefixes import PARITY_WORDS, shingle_words, signatures, text_bytes
 from leadmill.llm.selection import keep_one_per_group, with_texts
 from leadmill.llm.tasks import map_batches
 from leadmill.llm.words import each
@@ -26,7 +26,7 @@ from leadmill.sources.files import materialize
 # Hubs go first for as long as the prefix join would make more rows per entry than this.
 ROWS_PER_ENTRY = 2
 
-ENTRY = ("doc_id", "component", "n_shingles", "matches", "position", "probes")
+ENTRY = ("doc_id", "component", "n_shingles", "matches", "position", "parities", "probes")
 
 
 class JaccardJoin:
@@ -48,7 +48,7 @@ class JaccardJoin:
         self._docs = repeatable(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
         self._signatures = materialize(signatures(self._docs, width, self._threshold))
         # A document whose prefix has no shared token has neither a copy nor a link.
-        same_for_all = ("n_shingles", "matches", "unshared", "prefix")
+        same_for_all = ("n_shingles", "matches", "unshared", "prefix", "parities")
         self._classes = materialize(
             self._signatures.where(F.size("prefix") > 0)
             .groupBy("digest")
@@ -125,13 +125,20 @@ class JaccardJoin:
         # If this is among their first `matches` common tokens, the overlap can't be larger.
         rest = F.least(x["n_shingles"] - x["position"], y["n_shingles"] - y["position"])
         overlap = F.least(rest + matches - 1, x["n_shingles"], y["n_shingles"])
-        union = x["n_shingles"] + y["n_shingles"] - overlap
+        sizes = x["n_shingles"] + y["n_shingles"]
+        flips = (x["parities"][n].bitwiseXOR(y["parities"][n]) for n in range(PARITY_WORDS))
+
+        def tolerable(differences: Column) -> Column:
+            part, whole = self._threshold.as_integer_ratio()
+            return differences.cast("long") * (whole + part) <= sizes * (whole - part)
+
+        entries = materialize(entries.join(self._classes.select("doc_id", "parities"), "doc_id"))
         ends = [F.struct(one["doc_id"].alias("id"), one["component"].alias("of")) for one in (x, y)]
         return materialize(
             pair_join(side(entries.where("probes"), "x"), side(entries, "y"), "token")
             .where(x["component"] != y["component"])
             .where(~y["probes"] | (x["doc_id"] < y["doc_id"]))
-            .where(overlap * self._threshold.denominator >= union * self._threshold.numerator)
+            .where(tolerable(sizes - 2 * overlap) & tolerable(sum(map(F.bit_count, flips))))
             .withColumns({"a": F.least(*ends), "b": F.greatest(*ends), "needed": matches})
             .groupBy("a", "b", "needed")
             .count()
@@ -173,7 +180,7 @@ def _undecided_lists(entries: DataFrame) -> DataFrame:
 
     `pending` bounds the rows that joining a token's entries would make.
     """
-    typical = F.struct(F.col("unshared") / F.col("n_shingles"), "doc_id")
+    typical = F.struct("position", "unshared", "doc_id")
     parts = entries.groupBy("token", "component").agg(
         F.count("*").alias("size"), F.min(typical).alias("hub")
     )
@@ -194,7 +201,7 @@ def _hubs_probe(entries: DataFrame) -> DataFrame:
     """Let each document that is the hub of its longest list probe with its whole prefix."""
     hub = F.max(F.struct("entries", "hub"))["hub"]
     roles = entries.groupBy("doc_id").agg((hub == F.col("doc_id")).alias("probes"))
-    return materialize(entries.join(roles, "doc_id"))
+    return entries.join(roles, "doc_id")
 
 
 def _outsiders_probe(entries: DataFrame) -> DataFrame:

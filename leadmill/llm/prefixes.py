@@ -31,6 +31,7 @@ from leadmill.operators import sizing
 BLOCK_BYTES = 6 << 20
 INPUT_BYTES_PER_BUCKET = 4 << 20
 MAX_MATCHES = 8
+PARITY_WORDS = 4
 
 # Comparing one shingle of a candidate pair, in units of joining one pair of prefix entries.
 VERIFICATION_COST = 0.125
@@ -43,25 +44,29 @@ MESSAGE = pa.schema(
     {"block": pa.int64(), "bucket": pa.int64(), **dict.fromkeys([*PACKED, "roster"], pa.binary())}
 )
 MESSAGE_COLUMNS = "block long, bucket long, " + ", ".join(f"{n} binary" for n in MESSAGE.names[2:])
-ROSTER = np.dtype([("doc_id", np.int64), ("size", np.int64), ("digest", np.uint64, 2)])
-
-SIGNATURE = (
-    "doc_id long, n_shingles long, digest binary, matches long, unshared long, prefix array<long>"
+ROSTER = np.dtype(
+    [("doc_id", "i8"), ("size", "i8"), ("digest", "u8", 2), ("parities", "i8", PARITY_WORDS)]
 )
 
+SIGNATURE = """
+    doc_id long, n_shingles long, digest binary, matches long, unshared long, prefix array<long>,
+    parities array<long>"""
+
 
 def signatures(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One `SIGNATURE` row per document. `docs` must yield its rows in the same order on a retry.
 
     `digest` is equal for equal sets. The prefix consists of `unshared` shingles that no other
     document has and then the tokens in `prefix`; it is long enough for `matches` shared tokens.
+    Each shingle flips one bit of `parities`, so two sets differ in at least as many shingles as
+    bits. They are given only where `prefix` isn't empty.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes("text").alias("text"))
     if sizing.reads_little(texts):
         texts = spread(texts).sortWithinPartitions("doc_id", "text")
     buckets = sizing.source_bytes(docs) // INPUT_BYTES_PER_BUCKET
-    bucket_bits = min(max(buckets, 2 * sizing.shuffle_partitions(spark)).bit_length(), 30)
+    bucket_bits = min(max(buckets, 4 * sizing.shuffle_partitions(spark)).bit_length(), 30)
     return (
         map_batches(texts, partial(_send_shingles, width, bucket_bits), MESSAGE_COLUMNS)
         .groupBy("bucket")
@@ -104,6 +109,13 @@ def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return shingles.where(run_starts(shingles.values) | run_starts(shingles.owners()))
 
 
+def _parities(sets: Ragged) -> np.ndarray:
+    bits = 64 * PARITY_WORDS
+    cells = sets.owners() * bits + sets.values.view(np.int64) % bits
+    flipped = np.bincount(cells, minlength=len(sets) * bits) & 1
+    return np.packbits(flipped).view(np.int64).reshape(-1, PARITY_WORDS)
+
+
 def _messages(**columns) -> pa.RecordBatch:
     absent = pa.nulls(len(columns["block"]), pa.binary())
     return pa.record_batch([columns.get(name, absent) for name in MESSAGE.names], MESSAGE)
@@ -119,6 +131,7 @@ def _send_shingles(
         roster["doc_id"], roster["size"] = docs["doc_id"].to_numpy(), sets.lengths()
         roster["digest"][:, 0] = sets.sums()
         roster["digest"][:, 1] = sets.with_values(_mix(sets.values)).sums()
+        roster["parities"] = _parities(sets)
         # Two shingles may get one token. That can add candidates, but never lose one.
         tokens = (sets.values >> np.uint64(32 - bucket_bits)).astype(np.int64)
         order = tokens.argsort()
@@ -190,6 +203,9 @@ def _choose_prefixes(messages: pa.Table, threshold: Fraction) -> pa.Table:
     needed_for = np.maximum(least_overlap[owners] - behind + 1, 1)
     matches = cheapest_matches(sizes, least_overlap, tokens.with_values(needed_for), frequencies)
     digests = Ragged.of_lengths(roster["digest"].ravel(), np.full(len(roster), 2))
+    prefixes = tokens.where(needed_for <= matches[owners])
+    contends = prefixes.lengths() > 0
+    parities = Ragged.of_lengths(roster["parities"][contends].ravel(), PARITY_WORDS * contends)
     return pa.table(
         {
             "doc_id": roster["doc_id"],
@@ -197,7 +213,8 @@ def _choose_prefixes(messages: pa.Table, threshold: Fraction) -> pa.Table:
             "digest": digests.to_binary(),
             "matches": matches,
             "unshared": sizes - tokens.lengths(),
-            "prefix": tokens.where(needed_for <= matches[owners]).to_lists(),
+            "prefix": prefixes.to_lists(),
+            "parities": parities.to_lists(),
         }
     )
 

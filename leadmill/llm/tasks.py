@@ -16,7 +16,7 @@ from leadmill.operators import sizing
 from leadmill.session import ship_package
 
 SLICE_BYTES = 2 << 20
-SLICE_ROWS = 2**16 - 1
+SLICE_ROWS = 20_000
 
 type ArrayStep = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 type BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
