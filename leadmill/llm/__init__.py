@@ -1,6 +1,6 @@
 """Operators that prepare text and vectors for training language models.
 
-Documents are rows with a `doc_id` and a `text`. Operators that judge one document at a time add
+Documents are rows with a `doc_id` and a `text`. Operators that take one document at a time add
 columns to them; those that compare documents return tables keyed by `doc_id`. Nothing else in the
 library depends on this package.
 """

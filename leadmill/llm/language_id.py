@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.llm.selection import with_texts
+from leadmill.llm.selection import shortlisted, with_texts
 from leadmill.llm.tasks import keep_where, map_column, slices, spread, whole_text
 from leadmill.llm.words import each
 from leadmill.sources.files import materialize
@@ -54,7 +54,9 @@ def fit_languages(
     ignored.
     """
     labelled = docs.select("doc_id", "lang").dropna()
-    chosen = _lowest(labelled, F.xxhash64("doc_id"), docs_per_language)
+    sized = labelled.join(materialize(labelled.groupBy("lang").count()), "lang")
+    shortlist = sized.where(shortlisted("doc_id", docs_per_language, F.col("count")))
+    chosen = _lowest(shortlist, F.xxhash64("doc_id"), docs_per_language)
     cut = map_column(docs.sparkSession, _passage_batches, whole_text(), "array<binary>")
     passages = (
         with_texts(materialize(chosen), docs)
@@ -101,7 +103,6 @@ def _verdict(docs: DataFrame, dictionaries: Dictionaries, min_margin: float) ->
 
 
 def _lowest(rows: DataFrame, order: Column, limit: int) -> DataFrame:
-    """The first rows of each language. Spark applies a limit up to 1,000 before the shuffle too."""
     place = F.row_number().over(Window.partitionBy("lang").orderBy(order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.hamming import CODE_BITS, MultiIndex, RotatedCodes
 from leadmill.llm.ragged import Ragged
+from leadmill.llm.selection import shortlisted
 from leadmill.llm.tasks import map_batches
 from leadmill.operators.skew import repeatable
+from leadmill.sources.files import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +51,7 @@ def nearest_neighbours(
 
     Both inputs have `vec_id` and `embedding`, and other columns are ignored. A query never finds
     its own id. `score` is the exact inner product in double precision, and ties go to the lower id.
-    A query gets fewer than `k` rows only if there are no more candidates.
+    A query that finds fewer than `k` searches again more widely, until there are no more.
 
     Codes are learned from at most `fit_rows` vectors, but all are indexed. The radius is the least
     that reaches `target_recall` for `calibration_queries` queries against all vectors.
@@ -63,27 +65,26 @@ def nearest_neighbours(
     if not (n_vectors and n_queries):
         return _best(vectors.sparkSession.createDataFrame([], FOUND), k)
     width = max(width, query_width)
-    codes = RotatedCodes.fit(_sample(vectors, fit_rows, width).rows)
-    radius = _radius(vectors, _sample(queries, calibration_queries, width), codes, k, target_recall)
+    codes = RotatedCodes.fit(_sample(vectors, n_vectors, fit_rows, width).rows)
+    trial = _sample(queries, n_queries, calibration_queries, width)
+    radius = _radius(vectors, trial, codes, k, target_recall)
 
     cell_rows = max(cell_numbers // width, 8 * k)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     for_all_cores = min(n_vectors // max(FEWEST_SHARD_ROWS, 8 * k), cores)
     shards = max(ceil(n_vectors / cell_rows), for_all_cores)
-    blocks = ceil(n_queries / cell_rows)
-    search = CellSearch(codes, radius, k, at_least=min(k, ceil(2 * k / shards)))
-    cells = min(4 * shards * blocks, 1 << 20)
 
-    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        placed = rows.withColumn("shard", shard).withColumn("block", block)
-        return placed.repartition(cells, "shard", "block").groupBy("shard", "block")
+    def search(asking: DataFrame, count: int, at_least: int) -> DataFrame:
+        in_cell = CellSearch(codes, radius, k, at_least)
+        return _best(in_cell.over(vectors, shards, asking, ceil(count / cell_rows)), k)
 
-    found = (
-        dealt(vectors, _one_of(shards), _each_of(blocks))
-        .cogroup(dealt(queries.toDF(*queries.columns), _each_of(shards), _one_of(blocks)))
-        .applyInArrow(lambda shard, block: search.run(shard, block), FOUND)
-    )
-    return _best(found, k)
+    found = materialize(search(queries, n_queries, at_least=0))
+    served = found.where(F.col("rank") == k).select("query_id")
+    starved = materialize(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+    if n_starved := starved.count():
+        widened = search(starved, n_starved, at_least=min(k, ceil(2 * k / shards)))
+        found = found.join(served, "query_id", "left_semi").union(widened)
+    return found
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,20 @@ class CellSearch:
     k: int
     at_least: int
 
+    def over(self, vectors: DataFrame, shards: int, queries: DataFrame, blocks: int) -> DataFrame:
+        """What every block of the queries finds in every shard of the vectors."""
+        tasks = min(4 * shards * blocks, 1 << 20)
+
+        def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            placed = rows.toDF(*rows.columns).withColumn("shard", shard).withColumn("block", block)
+            return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+        return (
+            dealt(vectors, _one_of(shards), _each_of(blocks))
+            .cogroup(dealt(queries, _each_of(shards), _one_of(blocks)))
+            .applyInArrow(lambda shard, block: self.run(shard, block), FOUND)
+        )
+
     def run(self, shard: pa.Table, block: pa.Table) -> pa.Table:
         """The best `k` rows of the shard that each query finds."""
         vectors, queries = (Vectors.of(table, len(self.codes.centre)) for table in (shard, block))
@@ -158,8 +173,9 @@ def _extent(rows: DataFrame) -> tuple[int, int | None]:
     return tuple(rows.agg(F.count_distinct("vec_id"), F.max(F.size("embedding"))).first())
 
 
-def _sample(rows: DataFrame, limit: int, width: int) -> Vectors:
-    ids = rows.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(limit)
+def _sample(rows: DataFrame, total: int, limit: int, width: int) -> Vectors:
+    shortlist = rows.select("vec_id").where(shortlisted("vec_id", limit, total))
+    ids = shortlist.orderBy(F.xxhash64("vec_id")).limit(limit)
     chosen = rows.join(F.broadcast(ids), "vec_id", "left_semi").dropDuplicates(["vec_id"])
     return Vectors.of(chosen.toArrow(), width)
 

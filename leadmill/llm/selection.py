@@ -17,13 +17,19 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def shortlisted(id_column: str, limit: int, total: Column | int) -> Column:
+    """True for about twice `limit` of `total` ids, so that picking `limit` gathers no more."""
+    return F.pmod(F.xxhash64(id_column), F.greatest(F.lit(total), F.lit(1))) < 2 * limit + 50
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """(doc_id, text, label) for at most `max_rows` of `labels` (doc_id, label), picked by hash.
 
     Null ids and labels are ignored. A document that is labelled twice has the higher label.
     """
+    labels = labels.dropna(subset=["doc_id", "label"])
     chosen = (
-        labels.dropna(subset=["doc_id", "label"])
+        labels.where(shortlisted("doc_id", max_rows, labels.count()))
         .groupBy("doc_id")
         .agg((F.max("label") > 0).cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"))
