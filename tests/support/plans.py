@@ -15,18 +15,20 @@ _plans = ContextVar("plans")
 
 @contextmanager
 def watching_writes():
-    """A context in which `plans_of` sees every frame that is written, from any thread."""
+    """A context that lists the plan of every frame written in it, and lets `plans_of` see them."""
+    written = []
 
     def watched(write):
         def note_and_write(writer, *arguments, **options):
-            _plans.get([]).append(physical_plan(writer._df))
+            written.append(plan := physical_plan(writer._df))
+            _plans.get([]).append(plan)
             return write(writer, *arguments, **options)
 
         return note_and_write
 
     writes = {name: watched(getattr(DataFrameWriter, name)) for name in ("save", "parquet", "csv")}
     with mock.patch.multiple(DataFrameWriter, **writes):
-        yield
+        yield written
 
 
 def plans_of(job, *arguments):
