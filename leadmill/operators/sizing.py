@@ -51,6 +51,11 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return is_plain(rows._jdf.queryExecution().optimizedPlan())
 
 
+def is_whole_table(rows: DataFrame) -> bool:
+    """Whether the rows are those of their files, with nothing chosen or changed."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULTS[name])))
 
