@@ -6,9 +6,8 @@ import struct
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
-from leadmill.llm.ragged import leftmost_disjoint
+from leadmill.llm.ragged import Ragged, leftmost_disjoint, runs
 
 # A rule takes the room of about three symbols, so it pays from its fourth use.
 MIN_USES = 4
@@ -43,27 +42,23 @@ class Grammar:
         # A pair that is rare stays rare, so only frequent and new pairs are counted again.
         hopeful = np.arange(len(sequence) - 1)
         while len(hopeful):
-            pairs = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=(4,))
-            numbers, distinct = pd.factorize(pairs[hopeful])
-            counts = np.bincount(numbers)
-            frequent = np.flatnonzero((counts >= MIN_USES)[numbers])
-            if not len(frequent):
-                break
-            hopeful, numbers = hopeful[frequent], numbers[frequent]
-            winners = _local_winners(hopeful, ((counts << 32) | np.arange(len(counts)))[numbers])
-            pays = np.bincount(numbers[winners], minlength=len(counts)) >= MIN_USES
+            ranks, examples = _rank_pairs(sequence, hopeful, len(lengths))
+            winners = _local_winners(ranks)
+            won = ranks[winners].astype(np.intp)
+            pays = np.bincount(won, minlength=len(examples) + 1) >= MIN_USES
             if not pays.any():
                 break
-            winners = winners[pays[numbers[winners]]]
-            replaced = hopeful[winners]
-            sequence[replaced] = (len(lengths) - 1 + np.cumsum(pays))[numbers[winners]]
-            rules.append(distinct[pays].view(np.uint32).reshape(-1, 2))
+            rules.append(sequence[examples[pays[1:], None] + [0, 1]])
+            symbols = (len(lengths) - 1 + np.cumsum(pays)).astype(np.uint32)
             lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
-            recount, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
-            recount[hopeful] = recount[replaced - 1] = True
+            paying = np.flatnonzero(pays[won])
+            replaced = winners[paying]
+            sequence[replaced] = symbols[won[paying]]
+            recount, stays = ranks > 0, np.ones(len(sequence), bool)
             stays[replaced + 1] = False
+            recount[:-2] |= ~stays[2:]
             staying = np.flatnonzero(stays)
-            sequence, hopeful = sequence[staying], np.flatnonzero(recount[staying[:-1]])
+            sequence, hopeful = sequence.take(staying), np.flatnonzero(recount.take(staying[:-1]))
         return cls(terminals, np.concatenate(rules), lengths[terminals:], sequence)
 
     def extract(self, start: int, stop: int) -> np.ndarray:
@@ -104,12 +99,39 @@ class Grammar:
         return cls(terminals, rules.reshape(-1, 2), lengths, sequence)
 
 
-def _local_winners(places: np.ndarray, priorities: np.ndarray) -> np.ndarray:
-    """Which of the pairs at `places` no overlapping pair beats; of equal ones, every other."""
-    overlaps, rise = np.diff(places) == 1, np.diff(priorities)
-    wins = leftmost_disjoint(overlaps & (rise == 0))
-    wins[:-1] &= ~(overlaps & (rise > 0))
-    wins[1:] &= ~(overlaps & (rise < 0))
+def _rank_pairs(
+    sequence: np.ndarray, places: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rank the frequent pairs at `places` from 1 up, the most frequent highest.
+
+    Returns the rank at each place of the sequence, 0 for all other pairs, and a place of each rank.
+    """
+    pairs = sequence.take(places) * np.int64(n_symbols) + sequence[1:].take(places)
+    # Pair and place share one integer, because a plain sort is the quickest way to group.
+    place_bits = len(sequence).bit_length()
+    if n_symbols**2 >> (63 - place_bits):
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    pairs <<= place_bits
+    pairs |= places
+    pairs.sort()
+    starts, counts = runs(pairs >> place_bits)
+    frequent = np.flatnonzero(counts >= MIN_USES)
+    places = (pairs & ((1 << place_bits) - 1)).astype(np.int32)
+    by_pair = Ragged(places, np.append(starts, len(places))).take(frequent)
+    # Ties are scrambled, or a repeated passage would lose only one pair in each pass.
+    order = np.argsort((counts[frequent] << 32) | (frequent * 0x9E3779B1 & 0xFFFFFFFF))
+    rank_of_pair, ranks = np.empty(len(order), np.int32), np.zeros(len(sequence), np.int32)
+    rank_of_pair[order] = np.arange(1, len(order) + 1)
+    ranks.put(by_pair.values, np.repeat(rank_of_pair, by_pair.lengths()))
+    return ranks, places[starts[frequent[order]]]
+
+
+def _local_winners(ranks: np.ndarray) -> np.ndarray:
+    """The places of ranked pairs that no overlapping pair beats; of equal ones, every other."""
+    own, following = ranks[:-1], ranks[1:]
+    wins = leftmost_disjoint((own == following) & (own > 0)) & (ranks > 0)
+    wins[:-1] &= own >= following
+    wins[1:] &= following >= own
     return np.flatnonzero(wins)
 
 
