@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import groupby
 from math import log
 from operator import itemgetter
 from unicodedata import category
@@ -66,6 +65,12 @@ BEAM = 14.0
 # Spans with one reading: a number, or letters of which none is doubled, amid other signs.
 PLAIN = re.compile(r"[\"'#%&*-]*(\d+|(?:([^\W\d_])(?!\2))+)[.,\"'#%&*-]*")
 
+# Letters that are certain because none is doubled, or else a run of one character.
+SEGMENT = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
+
+# Under each context, the cheapest path that ends in it: its cost, and its letters as a linked list.
+type Paths = dict[str, tuple[float, tuple | None]]
+
 
 class CharacterModel:
     """An interpolated n-gram model of the characters within words."""
@@ -119,31 +124,37 @@ class Restorer:
 
     def decode(self, span: str) -> str:
         """The most probable reading of a lower-case span, which may be several words or none."""
-        # A path is its cost and its letters as a linked list, and is filed under its last letters.
-        paths, step = {BREAK: (0.0, None)}, self._step
-        for character, run in groupby(span + "\n"):
-            times = len(list(run))
-            repeat_cost = STRETCHING_COST if times > 2 else DOUBLING_COST
-            readings = _readings(character)
-            for _ in range(times):
-                limit = min(map(itemgetter(0), paths.values())) + BEAM
-                paths, earlier = {}, paths
-                for context, (so_far, trail) in earlier.items():
-                    for letter, noise in readings if so_far <= limit else ():
-                        following, surprise = step(context, letter)
-                        cost = so_far + noise + surprise
-                        if following not in paths or cost < paths[following][0]:
-                            paths[following] = cost, (trail, letter)
-                        if letter == context[-1] and letter.isalpha():
-                            cost = so_far + repeat_cost
-                            if context not in paths or cost < paths[context][0]:
-                                paths[context] = cost, trail
+        paths: Paths = {BREAK: (0.0, None)}
+        for certain, _, run, _ in SEGMENT.findall(span + "\n"):
+            for character in run:
+                repeat_cost = STRETCHING_COST if len(run) > 2 else DOUBLING_COST
+                paths = self._advance(paths, character, repeat_cost)
+            # Within a few certain letters all paths meet, and the rest can't change the winner.
+            while certain and len(paths) > 1:
+                paths, certain = self._advance(paths, certain[0], DOUBLING_COST), certain[1:]
+            if certain:
+                ((context, (cost, trail)),) = paths.items()
+                paths = {(context + certain)[1 - ORDER :]: (cost, (trail, certain))}
         letters, trail = [], paths[BREAK][1]
         while trail:
             trail, letter = trail
             letters.append(letter)
         return " ".join("".join(reversed(letters)).split())
 
+    def _advance(self, paths: Paths, character: str, repeat_cost: float) -> Paths:
+        limit, longer = min(map(itemgetter(0), paths.values())) + BEAM, {}
+        for context, (so_far, trail) in paths.items():
+            for letter, noise in _readings(character) if so_far <= limit else ():
+                following, surprise = self._step(context, letter)
+                cost = so_far + noise + surprise
+                if following not in longer or cost < longer[following][0]:
+                    longer[following] = cost, (trail, letter)
+                if letter == context[-1] and letter.isalpha():
+                    cost = so_far + repeat_cost
+                    if context not in longer or cost < longer[context][0]:
+                        longer[context] = cost, trail
+        return longer
+
     @cached_property
     def _step(self) -> Callable[[str, str], tuple[str, float]]:
         @lru_cache(maxsize=1 << 17)
