@@ -15,7 +15,7 @@ from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
-from leadmill.streaming.change_log import ChangeLog
+from leadmill.streaming.change_log import ChangeLog, in_key_order
 from leadmill.streaming.corrections import adjust_totals, follow_versions
 from leadmill.streaming.runner import Landing
 
@@ -139,7 +139,7 @@ def stream_call_spells(spark: SparkSession, landing: Landing, output_dir: str) -
             .agg(F.bool_and("is_new").alias("is_new"))
         )
         spells.append(_new_stretches(dates), f"batch {batch_id}")
-        seen.append(dates.where("is_new").drop("is_new").sortWithinPartitions("dispid"))
+        seen.append(in_key_order(dates.where("is_new").drop("is_new"), "dispid"))
 
     landing.run_batches(dated, apply, f"{spells.table.location}/checkpoint")
     return live_call_spells(spark, output_dir)

@@ -11,6 +11,11 @@ from leadmill.sources.datasets import Dataset, Transform
 FAN_IN = 16
 
 
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    """The rows laid out so that, once written, a key lies in one page of one file."""
+    return rows.repartitionByRange(key).sortWithinPartitions(key)
+
+
 class ChangeLog:
     """A table of changes, sorted by their first column, that `fold` reduces to what they amount to.
 
@@ -26,7 +31,7 @@ class ChangeLog:
         """Add the changes of a batch, unless an earlier try with the same tag did."""
         if self.table.head().tag == tag:
             return
-        self.table.append(self._folded(changes).sortWithinPartitions(self._key), tag)
+        self.table.append(in_key_order(self._folded(changes), self._key), tag)
         number, span = self.table.head().number, 1
         while number % (span * FAN_IN) == 0:
             span *= FAN_IN

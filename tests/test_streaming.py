@@ -149,8 +149,13 @@ def test_a_small_batch_costs_the_same_after_ten_times_the_history(
         write_rows(f"{landing.landing_dir}/activity.parquet/batch.parquet", "activity", batch)
         return run() - before
 
-    # Small pages stand in for a large history. Hadoop doesn't count what vectored reads fetch.
-    settings = {"parquet.page.row.count.limit": 1000, "parquet.hadoop.vectored.io.enabled": False}
+    # Bytes stand for rows here, so there are no dictionaries, which are read whole with any page
+    # of their row group. Hadoop doesn't count what vectored reads fetch.
+    settings = {
+        "parquet.page.row.count.limit": 1000,
+        "parquet.enable.dictionary": False,
+        "parquet.hadoop.vectored.io.enabled": False,
+    }
     with configured(spark, settings):
         assert cost_after(400_000) < 2 * cost_after(40_000)
 
