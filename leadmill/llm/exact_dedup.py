@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadmill.llm.selection import keep_one_per_group, with_texts
+from leadmill.operators.sizing import is_whole_table
 from leadmill.sources import files
 
 DOCUMENTS = "doc_id long, text string"
@@ -220,9 +221,11 @@ def _as_files(docs: DataFrame) -> str:
     """A Parquet location that holds the rows: the one they were read from, or else a copy."""
     spark, paths = docs.sparkSession, docs.inputFiles()
     places = set(paths) if len(paths) == 1 else {path.rpartition("/")[0] for path in paths}
-    if len(places) == 1 and all(re.fullmatch(r"[\w:/.-]+\.parquet", path) for path in paths):
+    plainly_named = all(re.fullmatch(r"[\w:/.-]+\.parquet", path) for path in paths)
+    if len(places) == 1 and plainly_named and is_whole_table(docs):
         (place,) = places
-        if docs.sameSemantics(spark.read.schema(docs.schema).parquet(place)):
+        there = spark.read.schema(DOCUMENTS).parquet(place, recursiveFileLookup=True).inputFiles()
+        if sorted(there) == sorted(paths):
             return place
     copy = files.scratch_folder(spark, "documents")
     docs.select(F.col("doc_id").cast("long"), "text").write.mode("append").parquet(copy)

@@ -1,10 +1,13 @@
 """Streaming deduplication against plain SQL, across runs, crashes and digest collisions."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from leadmill.llm import exact_dedup
 from leadmill.llm.exact_dedup import DedupStream, drop_copies, find_copies
 from leadmill.llm.queries import exact_copies
 from leadmill.llm.selection import SIEVE_WORDS
@@ -44,10 +47,16 @@ def test_odd_rows_match_the_sql(spark, source):
     assert rows_of(find_copies(docs)) == sql_over_documents(source.parent, EXACT_COPIES_SQL)
 
 
-def test_a_filtered_scan_is_not_mistaken_for_its_files(spark, source):
-    arrive(source, 0)
-    some = spark.read.parquet(str(source)).where("doc_id < 7")
-    assert rows_of(find_copies(some), "doc_id", "kept") == [(5, True), (6, True)]
+def test_only_a_whole_table_is_streamed_from_its_own_files(spark, tmp_path):
+    arrive(tmp_path, 0)
+    arrive(tmp_path, 2)
+    docs = spark.read.parquet(str(tmp_path))
+    with mock.patch.object(exact_dedup, "DedupStream", wraps=DedupStream) as streams:
+        assert find_copies(docs).count() == 7
+        some = find_copies(docs.where("doc_id < 7"))
+    assert rows_of(some, "doc_id", "kept") == [(2, True), (5, True), (6, True)]
+    in_place = [call.args[1].endswith(tmp_path.name) for call in streams.call_args_list]
+    assert in_place == [True, False]
 
 
 def test_state_on_disk_carries_over_runs_and_a_crash(spark, source, tmp_path, monkeypatch):
