@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from leadmill.llm.ragged import Ragged, leftmost_disjoint, runs
+from leadmill.llm.ragged import leftmost_disjoint, runs
 
 # A rule takes the room of about three symbols, so it pays from its fourth use.
 MIN_USES = 4
@@ -57,8 +57,9 @@ class Grammar:
             recount, stays = ranks > 0, np.ones(len(sequence), bool)
             stays[replaced + 1] = False
             recount[:-2] |= ~stays[2:]
-            staying = np.flatnonzero(stays)
-            sequence, hopeful = sequence.take(staying), np.flatnonzero(recount.take(staying[:-1]))
+            # A mask copies long runs quickly, and a list of places does better on short ones.
+            staying = stays if 20 * len(replaced) < len(sequence) else np.flatnonzero(stays)
+            sequence, hopeful = sequence[staying], np.flatnonzero(recount[staying][:-1])
         return cls(terminals, np.concatenate(rules), lengths[terminals:], sequence)
 
     def extract(self, start: int, stop: int) -> np.ndarray:
@@ -106,7 +107,9 @@ def _rank_pairs(
 
     Returns the rank at each place of the sequence, 0 for all other pairs, and a place of each rank.
     """
-    pairs = sequence.take(places) * np.int64(n_symbols) + sequence[1:].take(places)
+    pairs = sequence[places].astype(np.int64)
+    pairs *= n_symbols
+    pairs += sequence[1:][places]
     # Pair and place share one integer, because a plain sort is the quickest way to group.
     place_bits = len(sequence).bit_length()
     if n_symbols**2 >> (63 - place_bits):
@@ -114,15 +117,15 @@ def _rank_pairs(
     pairs <<= place_bits
     pairs |= places
     pairs.sort()
-    starts, counts = runs(pairs >> place_bits)
+    places = pairs & ((1 << place_bits) - 1)
+    pairs >>= place_bits
+    starts, counts = runs(pairs)
     frequent = np.flatnonzero(counts >= MIN_USES)
-    places = (pairs & ((1 << place_bits) - 1)).astype(np.int32)
-    by_pair = Ragged(places, np.append(starts, len(places))).take(frequent)
     # Ties are scrambled, or a repeated passage would lose only one pair in each pass.
     order = np.argsort((counts[frequent] << 32) | (frequent * 0x9E3779B1 & 0xFFFFFFFF))
-    rank_of_pair, ranks = np.empty(len(order), np.int32), np.zeros(len(sequence), np.int32)
-    rank_of_pair[order] = np.arange(1, len(order) + 1)
-    ranks.put(by_pair.values, np.repeat(rank_of_pair, by_pair.lengths()))
+    rank_of_pair, ranks = np.zeros(len(counts), np.int32), np.zeros(len(sequence), np.int32)
+    rank_of_pair[frequent[order]] = np.arange(1, len(order) + 1)
+    ranks[places] = np.repeat(rank_of_pair, counts)
     return ranks, places[starts[frequent[order]]]
 
 
