@@ -65,6 +65,11 @@ BEAM = 14.0
 # Spans with one reading: a number, or letters of which none is doubled, amid other signs.
 PLAIN = re.compile(r"[\"'#%&*-]*(\d+|(?:([^\W\d_])(?!\2))+)[.,\"'#%&*-]*")
 
+# Spans that show how words are spelled, as a Java pattern: one word or number (group 2) in which
+# no letter is stretched, amid signs that stand for no letter.
+MUTE_SIGNS = rf"[^\p{{L}}\p{{M}}\p{{N}}{re.escape(''.join(LOOKALIKES))}]*+"
+UNDISGUISED = rf"^(?!.*(\p{{L}})\1\1){MUTE_SIGNS}([\p{{L}}\p{{M}}]++|\p{{N}}++){MUTE_SIGNS}$"
+
 # Letters that are certain because none is doubled, or else a run of one character.
 SEGMENT = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
 
@@ -80,11 +85,15 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, max_grams: int = MAX_GRAMS) -> CharacterModel:
-        """Count the n-grams of all words in all texts, and keep the `max_grams` most frequent."""
+        """Count the n-grams of all texts, and keep the `max_grams` most frequent.
+
+        The model is of what writers mean, so it learns from undisguised words alone. Otherwise a
+        disguise that occurs in the corpus would become a spelling, and never be restored.
+        """
         texts = spread(docs.select(whole_text()))
-        tokens = map_batches(texts, _count_tokens, "token string, n long")
-        words = F.regexp_extract_all("token", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        counts = tokens.groupBy("token").agg(F.sum("n").alias("n"))
+        spans = map_batches(texts, _count_spans, "span string, n long")
+        words = F.regexp_extract_all("span", F.lit(UNDISGUISED), 2)
+        counts = spans.groupBy("span").agg(F.sum("n").alias("n"))
         counts = counts.select(F.explode(words).alias("word"), "n")
         longest = map_batches(counts, _count_longest_grams, "gram string, n long")
         size = F.explode(F.sequence(F.lit(1), F.length("gram")))
@@ -193,16 +202,10 @@ def _readings(character: str) -> tuple[tuple[str, float], ...]:
     return ((BREAK, 0.0), ("", SPACING_COST if character == " " else SEPARATOR_COST), *lookalikes)
 
 
-def _split_tokens(texts: pa.Array) -> pa.Array:
-    lists = split_words(pc.utf8_lower(texts))
-    tokens = pc.ascii_rtrim(lists.flatten(), CLOSING_PUNCTUATION)
-    return regroup(tokens, lists.value_lengths().to_numpy())
-
-
 def _split_spans(texts: pa.Array) -> pa.Array:
     """The tokens of each text, with three or more single characters in a row kept as one span."""
-    lists = _split_tokens(texts)
-    tokens = lists.flatten()
+    lists = split_words(pc.utf8_lower(texts))
+    tokens = pc.ascii_rtrim(lists.flatten(), CLOSING_PUNCTUATION)
     single = in_rows_of(lists, pc.utf8_length(tokens).to_numpy() == 1)
     continues = single.values & np.roll(single.values, 1) & ~run_starts(single.owners())
     continues &= np.roll(continues, 1) | np.roll(continues, -1)
@@ -211,10 +214,10 @@ def _split_spans(texts: pa.Array) -> pa.Array:
     return regroup(spans, single.with_values(~continues).sums())
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens, parts in word_blocks(batches, _split_tokens):
-        counts = sum(np.bincount(numbers.values, minlength=len(tokens)) for _, numbers in parts)
-        yield pa.record_batch({"token": tokens, "n": counts})
+def _count_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for spans, parts in word_blocks(batches, _split_spans):
+        counts = sum(np.bincount(numbers.values, minlength=len(spans)) for _, numbers in parts)
+        yield pa.record_batch({"span": spans, "n": counts})
 
 
 def _count_longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,11 +29,15 @@ def insulting(seed, disguise=str, words=120):
     return " ".join(parts)
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+@pytest.fixture(scope="module", params=["plain_corpus", "corpus_with_disguises"])
+def model(spark, request):
     texts = [insulting(n) if n % 5 == 0 else prose(n) + " all good books" for n in range(400)]
     marks = [(n, int(n % 5 == 0)) for n in range(400)] + [(1, 0), (None, 1), (400, None), (999, 1)]
-    docs = documents(spark, [*enumerate(texts), (1, texts[1]), (400, None), (None, "x")])
+    rows = [*enumerate(texts), (1, texts[1]), (400, None), (None, "x")]
+    if request.param == "corpus_with_disguises":
+        unlabelled = (insulting(n, how) for how in DISGUISES.values() for n in range(500, 530))
+        rows += enumerate(unlabelled, start=1000)
+    docs = documents(spark, rows)
     return fit_toxicity(docs.withColumn("label", F.lit("own")), labels(spark, marks))
 
 
