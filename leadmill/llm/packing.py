@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.llm.token_ids import with_token_lengths
+from leadmill.llm.token_ids import with_token_ids, with_token_lengths
 from leadmill.operators import sizing
 from leadmill.sources.files import materialize
 
@@ -24,6 +24,38 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, **limits:
     return pack(lengths.select("doc_id", (F.col("n_tokens") + 1).alias("n_tokens")), **limits)
 
 
+def padded_batches(
+    docs: DataFrame, end_id: int, pad_id: int, tokenizer_path: str | None = None, **limits: int
+) -> DataFrame:
+    """The batches of `pack_documents` with their ids filled in, as one row each for a trainer.
+
+    `input_ids` is a matrix with `padded_length` ids for each slot. `doc_ids`, `token_starts` and
+    `lengths` say for each slot where its ids come from and how many of them are no padding. A null
+    or empty text is just `end_id`; other odd rows are treated as by `pack`.
+    """
+    encoded = with_token_ids(docs.select("doc_id", "text"), tokenizer_path)
+    ids = F.array_append("ids", end_id)
+    ended = encoded.select("doc_id", F.size(ids).alias("n_tokens"), ids.alias("ids"))
+    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens"))
+    padded = F.concat("ids", padding).alias("ids")
+    slots = F.collect_list(F.struct("slot", "doc_id", "token_start", "n_tokens", padded))
+    # Padding is added after the shuffle, and a group is no larger than the token budget.
+    return (
+        _place(ended, **limits)
+        .repartition("batch_id")
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(slots).alias("slots"))
+        .selectExpr(
+            "batch_id",
+            "padded_length",
+            "slots.doc_id AS doc_ids",
+            "slots.token_start AS token_starts",
+            "slots.n_tokens AS lengths",
+            "slots.ids AS input_ids",
+        )
+    )
+
+
 def pack(
     lengths: DataFrame,
     max_length: int = MAX_LENGTH,
@@ -42,9 +74,19 @@ def pack(
     ties the same way in every run. A length that is null or below 1 gives no row. Repeated rows and
     null ids are packed like others, other columns are ignored, and no rows give no batches.
     """
+    return _place(lengths.select("doc_id", "n_tokens"), max_length, buckets, token_budget)
+
+
+def _place(
+    docs: DataFrame,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+) -> DataFrame:
+    """`pack` (doc_id, n_tokens). If the rows also have `ids`, each sequence takes its own along."""
     if not (0 < max_length <= token_budget and buckets > 0):
         raise ValueError("Need at least one bucket, and a budget that fits the longest sequence")
-    sequences = _cut(materialize(lengths.select("doc_id", "n_tokens")), max_length)
+    sequences = _cut(materialize(docs), max_length)
     # At most `max_length` rows.
     histogram = sorted(sequences.groupBy("n_tokens").count().collect())
     sizes, counts = np.array(histogram or [(1, 0)], np.int64).T
@@ -87,15 +129,14 @@ def optimal_boundaries(sizes: np.ndarray, counts: np.ndarray, buckets: int) -> n
     return np.array(bounds[::-1], np.int64)
 
 
-def _cut(lengths: DataFrame, max_length: int) -> DataFrame:
+def _cut(docs: DataFrame, max_length: int) -> DataFrame:
     total = F.col("n_tokens").cast("long")
     starts = F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(max_length)))
     size = F.least(total - F.col("token_start"), F.lit(max_length)).cast("int")
-    return (
-        lengths.where(total > 0)
-        .select("doc_id", "n_tokens", starts.alias("segment", "token_start"))
-        .select("doc_id", "segment", "token_start", size.alias("n_tokens"))
-    )
+    columns = ["doc_id", "segment", "token_start", size.alias("n_tokens")]
+    if "ids" in docs.columns:
+        columns.append(F.slice("ids", F.col("token_start").cast("int") + 1, size).alias("ids"))
+    return docs.where(total > 0).select("*", starts.alias("segment", "token_start")).select(columns)
 
 
 def _rank_in_bucket(sequences: DataFrame) -> DataFrame:
@@ -105,6 +146,6 @@ def _rank_in_bucket(sequences: DataFrame) -> DataFrame:
     sequences = sequences.withColumn("lane", F.shiftright(order, 64 - lane_bits))
     earlier = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
     lanes = sequences.groupBy("bucket", "lane").count().withColumn("earlier", earlier)
-    in_lane = Window.partitionBy("bucket", "lane").orderBy(order, "doc_id", "segment", "n_tokens")
+    in_lane = Window.partitionBy("bucket", "lane").orderBy(order, *sequences.columns)
     rank = F.col("earlier") + F.row_number().over(in_lane) - 1
     return sequences.join(lanes, ["bucket", "lane"]).withColumn("rank", rank)

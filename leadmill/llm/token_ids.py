@@ -28,6 +28,13 @@ def with_token_lengths(docs: DataFrame, tokenizer_path: str | None = None) -> Da
     return spread(docs).withColumn("n_tokens", lengths)
 
 
+def with_token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Add or replace `ids`: those of each whole text, none if it is null or empty."""
+    step = TextEncoder.load(tokenizer_path).encode_batches
+    ids = map_column(docs.sparkSession, step, whole_text(), "array<int>")
+    return spread(docs).withColumn("ids", ids)
+
+
 class TextEncoder:
     """Encodes whole texts without special tokens, whose strings count as ordinary text.
 
@@ -52,6 +59,10 @@ class TextEncoder:
         """Each slice of the batches, in order, with the ids of its texts."""
         return self._translator.apply(batches, slice_bytes)
 
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The list of ids of each text."""
+        return (ids.to_lists().cast(pa.list_(pa.int32())) for _, ids in self.encode(batches))
+
     def count_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The number of ids of each text."""
         return (pa.array(ids.lengths()) for _, ids in self.encode(batches))

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from leadmill.llm.packing import optimal_boundaries, pack, pack_documents
-from tests.llm.corpus import documents
+from leadmill.llm.packing import optimal_boundaries, pack, pack_documents, padded_batches
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_path
 from tests.support.compare import rows_of
 
 LENGTHS = "doc_id long, n_tokens long"
@@ -71,6 +72,34 @@ def test_texts_are_as_long_as_their_ids_and_an_end(spark):
     ]
 
 
+def test_padded_batches_follow_the_plan_and_give_back_every_text(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    texts = [*ODD_TEXTS, *(prose(n, n) for n in range(40)), prose(99, 5000)]
+    docs = documents(spark, enumerate(texts)).selectExpr("*", "'x' AS ids", "1 AS slot")
+    limits = {"max_length": 64, "buckets": 4, "token_budget": 256}
+    placed, pieces = [], defaultdict(dict)
+    for batch in padded_batches(docs, end_id=2, pad_id=-1, **limits).collect():
+        slots = zip(batch.doc_ids, batch.token_starts, batch.lengths, batch.input_ids, strict=True)
+        for slot, (doc_id, start, length, ids) in enumerate(slots):
+            assert ids[length:] == [-1] * (batch.padded_length - length)
+            placed.append((batch.batch_id, slot, doc_id, start))
+            pieces[doc_id][start] = ids[:length]
+
+    plan = pack_documents(docs, **limits)
+    assert sorted(placed) == rows_of(plan, "batch_id", "slot", "doc_id", "token_start")
+    for doc_id, text in enumerate(texts):
+        found = [token for _, ids in sorted(pieces[doc_id].items()) for token in ids]
+        assert found == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def test_padded_batches_keep_repeated_rows_and_null_ids(spark):
+    docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, None)])
+    (batch,) = padded_batches(docs, end_id=2, pad_id=0, buckets=1).collect()
+    assert sorted(batch.input_ids) == [[2, 0], [64, 2], [64, 2], [65, 2]]
+    assert padded_batches(docs.limit(0), end_id=2, pad_id=0).count() == 0
+
+
 def test_a_budget_below_the_longest_sequence_is_refused(spark):
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([], LENGTHS), max_length=10, token_budget=9)
