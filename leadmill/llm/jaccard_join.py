@@ -68,6 +68,24 @@ class JaccardJoin:
         candidates = self._candidates(self._entries().withColumn("probes", F.lit(True)))
         return self._verify(candidates).select("a", "b", "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """The `members` with `n_links`: how many other rows each links with, copies included.
+
+        Copies are counted by the size of their class and never paired.
+        """
+        members = materialize(self.members())
+        sizes = materialize(members.groupBy("class_id").agg(F.count("*").alias("size")))
+        both_ways = self.links().selectExpr("stack(2, a, b, b, a) AS (class_id, partner)")
+        reached = lookup_join(materialize(both_ways), sizes.toDF("partner", "size"), "partner")
+        counts = (
+            reached.select(sizes.columns)
+            .union(sizes)
+            .groupBy("class_id")
+            .agg((F.sum("size") - 1).alias("n_links"))
+        )
+        counted = lookup_join(members, materialize(counts), "class_id")
+        return counted.select(*members.columns, "n_links")
+
     def components(self) -> DataFrame:
         """(doc_id, n_shingles, component_id) for every document: the lowest id it is connected to.
 

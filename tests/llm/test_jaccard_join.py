@@ -2,8 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -76,6 +77,15 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold):
     assert rows_of(join.components()) == expected_components(texts, width, threshold)
 
 
+def test_link_counts_include_copies(spark):
+    texts = tangled_texts(seed=8)[:100]
+    texts += [texts[0]] * 50 + [None, ""]
+    links = all_links([shingle_set(text, 5) for text in texts], 0.8)
+    degrees = Counter(chain.from_iterable(links))
+    found = JaccardJoin(documents(spark, enumerate(texts))).link_counts()
+    assert rows_of(found, "doc_id", "n_links") == [(n, degrees[n]) for n in range(len(texts))]
+
+
 def test_hot_keys_are_split_without_losing_a_link(spark, as_at_scale):
     texts = tangled_texts(seed=7)[:90]
     found = JaccardJoin(documents(spark, enumerate(texts)), 3, 0.9).components()
