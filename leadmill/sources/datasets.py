@@ -56,6 +56,7 @@ class Dataset:
         self.location = location.rstrip("/")
         self.schema = parse_schema(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._last_seen: Commit | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Dataset:
@@ -66,8 +67,15 @@ class Dataset:
         return cls(spark, location, head.schema, head.partition_by)
 
     def head(self) -> Commit:
-        """The latest commit; its number is 0 if nothing was ever committed."""
-        return _latest_commit(self.spark, self.location)
+        """The latest commit; its number is 0 if nothing was ever committed.
+
+        Only the first call lists the commits, so a stream's batches don't slow down with its age.
+        """
+        head = self._last_seen or _latest_commit(self.spark, self.location)
+        while files.exists(self.spark, following := self._commit_file(head.number + 1)):
+            head = _read_commit(self.spark, following)
+        self._last_seen = head
+        return head
 
     def exists(self) -> bool:
         """Whether anything was committed, even if it had no rows."""
@@ -140,7 +148,10 @@ class Dataset:
         uris = self._reader().load(f"{self.location}/{folder}").inputFiles()
         written = sorted(map(_relative, uris))
         commit = Commit(number, [*kept, *written], tag, self.schema.toDDL(), self.partition_by)
-        files.create_json(self.spark, f"{self.location}/commits/{number:08d}.json", asdict(commit))
+        files.create_json(self.spark, self._commit_file(number), asdict(commit))
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.location}/commits/{number:08d}.json"
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -155,8 +166,10 @@ class Dataset:
 def _latest_commit(spark: SparkSession, location: str) -> Commit:
     """The latest commit of the dataset at `location`, or an empty one with the number 0."""
     path = files.last_match(spark, f"{location}/commits/*.json")
-    if not path:
-        return Commit()
+    return _read_commit(spark, path) if path else Commit()
+
+
+def _read_commit(spark: SparkSession, path: str) -> Commit:
     content = files.read_json(spark, path)
     return Commit(*(content[field.name] for field in fields(Commit)))
 

@@ -134,6 +134,15 @@ def test_a_revision_rewrites_only_the_files_it_affects(spark, out):
     assert set(untouched) < set(table.head().files)
 
 
+def test_later_commits_are_found_without_listing_the_earlier_ones(spark, out, monkeypatch):
+    reader, writer = (Dataset(spark, out, "id bigint") for _ in range(2))
+    assert not reader.exists() and not writer.exists()
+    monkeypatch.delattr(files, "last_match")
+    writer.append(spark.range(1))
+    writer.append(spark.range(1, 2))
+    assert reader.head().number == 2 and rows_of(reader.read()) == [(0,), (1,)]
+
+
 def test_of_two_writers_the_later_is_refused(spark, out):
     table = Dataset(spark, out, "id bigint")
 
