@@ -114,6 +114,7 @@ REPORTS: tuple[Job, ...] = (
     identity.approx_placeholder_contacts,
     calls.live_last_agents,
     calls.live_call_spells,
+    sign_ups.live_form_leads,
     performance.agent_scorecard,
     performance.best_call_times,
     performance.attempts_to_reach,

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.contacts import valid_email
-from leadmill.operators.merge import replace_groups, stored_matches
+from leadmill.operators.merge import stored_matches
 from leadmill.plans.leads.feeds import clean_sign_ups
-from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
+from leadmill.streaming.change_log import ChangeLog, in_key_order
 from leadmill.streaming.runner import Landing
 
 SIGN_UP_SCHEMA = """
@@ -23,15 +23,16 @@ def stream_form_leads(
 ) -> DataFrame:
     """Keep one row per email that signed up: its first sign-up, and how many there were.
 
-    known_dealid is the lowest lead that the CRM already has under that email. The stream's state
-    holds whole counts, not increments, so writing a batch twice does no harm.
+    known_dealid is the lowest lead that the CRM already has under that email. A batch appends the
+    rows of its own emails. They hold whole counts, not increments, so the highest is the current.
     """
-    table = Dataset(spark, f"{output_dir}/live_form_leads", SIGN_UP_SCHEMA)
-    known = materialize(
+    result = _sign_up_log(spark, output_dir)
+    first_leads = (
         read_dump(spark, input_dir, "deals")
         .groupBy(valid_email("email_address").alias("email"))
         .agg(F.min("dealid").alias("known_dealid"))
     )
+    known = materialize(in_key_order(first_leads, "email"))
     records = landing.read(spark, "inbound_records").where(F.col("feed") == "form_lead")
     people = (
         clean_sign_ups(records)
@@ -43,11 +44,25 @@ def stream_form_leads(
         .select("email", "first.*", "submissions")
     )
 
-    def apply(updated: DataFrame, _: int) -> None:
+    def apply(updated: DataFrame, batch_id: int) -> None:
         updated = materialize(updated)
         emails = updated.select("email")
         rows = updated.join(stored_matches(known, emails, ["email"]), "email", "left")
-        replace_groups(table, emails, rows)
+        result.append(rows, f"batch {batch_id}")
 
-    landing.run_batches(people, apply, f"{table.location}/checkpoint", output_mode="update")
-    return table.read()
+    landing.run_batches(people, apply, f"{result.table.location}/checkpoint", output_mode="update")
+    return live_form_leads(spark, output_dir)
+
+
+def live_form_leads(spark: SparkSession, stream_dir: str) -> DataFrame:
+    """Each email's sign-up as of the latest batch of a `stream_form_leads`."""
+    return _sign_up_log(spark, stream_dir).read()
+
+
+def _sign_up_log(spark: SparkSession, stream_dir: str) -> ChangeLog:
+    return ChangeLog(spark, f"{stream_dir}/live_form_leads", SIGN_UP_SCHEMA, _highest_counts)
+
+
+def _highest_counts(changes: DataFrame) -> DataFrame:
+    state = F.struct("submissions", "record_id", "full_name", "phone", "known_dealid")
+    return changes.groupBy("email").agg(F.max(state).alias("state")).select("email", "state.*")

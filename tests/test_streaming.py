@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadmill.plans.calls.log import last_agent
+from leadmill.sources.datasets import Dataset
 from leadmill.streaming import calls, change_log, emails, sign_ups
 from leadmill.streaming.runner import Landing
 from tests.support.compare import rows_of
@@ -208,3 +209,20 @@ def test_the_lowest_sign_up_stands_for_its_email(spark, dumps, landing, arrive,
     arrive("inbound_records", sign_up(2, "ANN@mail.example", full_name="ann lee"))
     expected = [("ann@mail.example", 2, "Ann Lee", None, 2, 4)]
     assert stopped_then_resumed(run, "form_leads/commits") == expected
+
+
+def test_a_batch_of_sign_ups_writes_only_its_own_rows(spark, dumps, landing, arrive, out):
+    def take_in(record_ids):
+        rows = [
+            {"record_id": n, "feed": "form_lead", "email": f"p{n % 50}@mail.example"}
+            for n in record_ids
+        ]
+        arrive("inbound_records", *rows)
+        sign_ups.stream_form_leads(spark, landing, dumps(), out)
+        return set(Dataset.open(spark, f"{out}/live_form_leads").head().files)
+
+    earlier, later = take_in(range(50)), take_in([57])
+    written = spark.read.parquet(*(f"{out}/live_form_leads/{path}" for path in later - earlier))
+    assert earlier < later and rows_of(written, "email", "submissions") == [("p7@mail.example", 2)]
+    current = rows_of(sign_ups.live_form_leads(spark, out), "record_id", "submissions")
+    assert current == [(n, 1 + (n == 7)) for n in range(50)]
