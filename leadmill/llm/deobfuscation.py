@@ -4,26 +4,32 @@ A writer meant some letters, and typed look-alikes for them, repeated them or pu
 between them. Each character of a span therefore has several readings, each at a cost. Viterbi
 search finds the reading of the whole span that is cheapest together with its cost under a character
 language model. All costs are negative natural logarithms of probabilities.
+
+The model's counts are a Spark table, of which tasks hold the most frequent. Spans that need others
+are joined to them, so every reading is the one that the whole table gives.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache, partial
 from math import log
 from operator import itemgetter
 from unicodedata import category
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.ragged import Ragged, run_starts
-from leadmill.llm.tasks import map_batches, map_column, spread, whole_text
+from leadmill.llm.tasks import ArrayStep, map_batches, map_column, spread, whole_text
 from leadmill.llm.words import WordTranslator, each, in_rows_of, regroup, split_words, word_blocks
+from leadmill.sources.files import materialize
 
 # Digits and signs of leetspeak, and the letters that they stand for.
 LOOKALIKES = {
@@ -54,11 +60,18 @@ DOUBLING_COST = 5.0
 STRETCHING_COST = 0.3
 
 ORDER = 5
-MAX_GRAMS = 200_000
 TRUST_IN_CONTEXT = 0.85
 UNSEEN_CHARACTER = 1e-4
 BREAK = " "
 
+# How much every task is sent. What goes beyond is joined, so no result depends on these sizes.
+HEAD_GRAMS = 200_000
+FILTER_BITS = 1 << 25
+SHARED_CORRECTION_BYTES = 4 << 20
+
+# The helper column in which a text's own corrections travel, if there are too many to share.
+CORRECTIONS = "_corrections"
+
 # Paths that cost this much more than the best one at the same place are given up.
 BEAM = 14.0
 
@@ -77,15 +90,21 @@ SEGMENT = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
 type Paths = dict[str, tuple[float, tuple | None]]
 
 
+@dataclass(frozen=True)
 class CharacterModel:
-    """An interpolated n-gram model of the characters within words."""
+    """An interpolated n-gram model of the characters within words.
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        self._counts = {**counts, "": sum(n for gram, n in counts.items() if len(gram) == 1)}
+    `grams` is (gram, n) for every n-gram, and lasts as long as the `scratch_scope` of the fit.
+    `head` has the most frequent counts, and the number of all characters under the empty gram.
+    """
+
+    grams: DataFrame
+    head: dict[str, int]
+    has_tail: bool
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_grams: int = MAX_GRAMS) -> CharacterModel:
-        """Count the n-grams of all texts, and keep the `max_grams` most frequent.
+    def fit(cls, docs: DataFrame, head_grams: int = HEAD_GRAMS) -> CharacterModel:
+        """Count all n-grams of all texts. The `head_grams` most frequent are sent to every task.
 
         The model is of what writers mean, so it learns from undisguised words alone. Otherwise a
         disguise that occurs in the corpus would become a spelling, and never be restored.
@@ -97,39 +116,25 @@ class CharacterModel:
         counts = counts.select(F.explode(words).alias("word"), "n")
         longest = map_batches(counts, _count_longest_grams, "gram string, n long")
         size = F.explode(F.sequence(F.lit(1), F.length("gram")))
-        grams = (
+        grams = materialize(
             longest.groupBy("gram")
             .agg(F.sum("n").alias("n"))
             .withColumn("size", size)
             .groupBy(F.right("gram", "size").alias("gram"))
             .agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), F.length("gram"), "gram")
-            .limit(max_grams)
-            .toArrow()
         )
-        return cls(dict(zip(grams["gram"].to_pylist(), grams["n"].to_pylist())))
-
-    def cost(self, context: str, character: str) -> float:
-        """How unlikely a character is after the ones before it."""
-        probability = UNSEEN_CHARACTER
-        for start in range(len(context), -1, -1):
-            if seen := self._counts.get(context[start:]):
-                share = self._counts.get(context[start:] + character, 0) / seen
-                probability += TRUST_IN_CONTEXT * (share - probability)
-        return -log(probability)
+        characters = F.sum(F.when(F.length("gram") == 1, F.col("n")))
+        distinct, total = grams.agg(F.count("*"), F.zeroifnull(characters)).first()
+        top = grams.orderBy(F.desc("n"), F.length("gram"), "gram").limit(head_grams).toArrow()
+        head = dict(zip(top["gram"].to_pylist(), top["n"].to_pylist()))
+        return cls(grams, {**head, "": total}, distinct > len(head))
 
 
-class Restorer:
-    """Turns texts into the lower-case words that were probably meant, with single spaces."""
+class Decoder:
+    """Viterbi search under the n-gram counts that `count` looks up."""
 
-    def __init__(self, model: CharacterModel) -> None:
-        self._model = model
-        self._translator = WordTranslator(_split_spans, self._restore_spans)
-
-    def restore_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        """The restored form of each text."""
-        for _, restored in self._translator.apply(batches):
-            yield pc.ascii_rtrim_whitespace(restored.to_strings())
+    def __init__(self, count: Callable[[str], int | None]) -> None:
+        self._step = lru_cache(maxsize=1 << 17)(partial(_step, count))
 
     def decode(self, span: str) -> str:
         """The most probable reading of a lower-case span, which may be several words or none."""
@@ -164,33 +169,199 @@ class Restorer:
                         longer[context] = cost, trail
         return longer
 
-    @cached_property
-    def _step(self) -> Callable[[str, str], tuple[str, float]]:
-        @lru_cache(maxsize=1 << 17)
-        def step(context: str, letter: str) -> tuple[str, float]:
-            if not letter or letter == context == BREAK:
-                return context, 0.0
-            following = BREAK if letter == BREAK else (context + letter)[1 - ORDER :]
-            return following, self._model.cost(context, letter)
 
-        return step
+class Restorer:
+    """Turns texts into the lower-case words that were probably meant, with single spaces.
+
+    `corrections` has the words of the spans that the counts in `head` alone would misread.
+    """
+
+    def __init__(self, head: dict[str, int], corrections: dict[str, str]) -> None:
+        self._head, self._corrections = head, corrections
+        self._decoder = Decoder(head.get)
+        self._translator = WordTranslator(_split_spans, self._restore_spans)
+
+    def restore_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """The restored form of each text."""
+        for _, restored in self._translator.apply(batches):
+            yield pc.ascii_rtrim_whitespace(restored.to_strings())
+
+    def restore_corrected(self, batches: Iterable[pa.StructArray]) -> Iterator[pa.Array]:
+        """The same for pairs of a text and the corrections that it needs."""
+        for batch in batches:
+            texts, corrections = batch.flatten()
+            self._corrections = dict(zip(*map(each, corrections.flatten().flatten())))
+            yield from self.restore_batches([texts])
 
     def __reduce__(self) -> tuple:
-        return Restorer, (self._model,)
+        return Restorer, (self._head, self._corrections)
 
     def _restore_spans(self, spans: pa.Array) -> Ragged:
         def restore(span: str) -> str:
-            words = plain[1] if (plain := PLAIN.fullmatch(span)) else self.decode(span)
+            words = plain[1] if (plain := PLAIN.fullmatch(span)) else self._corrections.get(span)
+            if words is None:
+                words = self._decoder.decode(span)
             return words and words + " "
 
         return Ragged.of_bytes(pa.array(map(restore, each(spans)), pa.string()))
 
 
+@dataclass(frozen=True)
+class TailLookup:
+    """The steps before and after spans are joined to the counts that `head` lacks.
+
+    `marks` has a bit set for the checksum of every gram, which spares asking for most unseen ones.
+    """
+
+    head: dict[str, int]
+    marks: bytes
+
+    def requests(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """For each span, the grams beyond the head that any path through its lattice may need."""
+        for spans in batches:
+            yield pa.array(map(self._needed, each(spans)), pa.list_(pa.string()))
+
+    def corrections(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The spans that read differently with their `counts`, and their words."""
+        by_head = Decoder(self.head.get)
+        for batch in batches:
+            found = {}
+            for span, counts in zip(each(batch["span"]), batch["counts"]):
+                words = self._decode(span, dict(counts.as_py()))
+                if words != by_head.decode(span):
+                    found[span] = words
+            columns = [pa.array(list(part), pa.string()) for part in (found, found.values())]
+            yield pa.record_batch(columns, ["span", "words"])
+
+    def _decode(self, span: str, tail: dict[str, int]) -> str:
+        head = self.head
+        return Decoder(lambda gram: head.get(gram) or tail.get(gram)).decode(span)
+
+    def _needed(self, span: str) -> list[str]:
+        contexts, needed = {BREAK}, set()
+        for certain, _, run, _ in SEGMENT.findall(span + "\n"):
+            for place, character in enumerate(certain or run):
+                if certain and len(contexts) == 1:
+                    contexts = {(contexts.pop() + certain[place:])[1 - ORDER :]}
+                    break
+                reached, grams = zip(*[self._moves(context, character) for context in contexts])
+                contexts = set().union(*reached)
+                needed.update(*grams)
+        return list(needed)
+
+    @cached_property
+    def _moves(self) -> Callable[[str, str], tuple[tuple[str, ...], tuple[str, ...]]]:
+        @lru_cache(maxsize=1 << 16)
+        def moves(context: str, character: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
+            letters = [letter for letter, _ in _readings(character)]
+            reached = [_following(context, letter) for letter in letters]
+            if context[-1] in letters:
+                reached.append(context)
+            endings = [context[start:] for start in range(len(context) + 1)]
+            grams = {ending + letter for ending in endings for letter in ("", *letters)}
+            return tuple(reached), tuple(filter(self._is_marked, grams.difference(self.head)))
+
+        return moves
+
+    def _is_marked(self, gram: str) -> bool:
+        byte, bit = divmod(crc32(gram.encode()) % (8 * len(self.marks)), 8)
+        return bool(self.marks[byte] >> bit & 1)
+
+
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """Add or replace `restored`: the words meant by each whole text; none if null or empty."""
-    step = Restorer(model).restore_batches
-    restored = map_column(docs.sparkSession, step, whole_text(), "string")
-    return spread(docs).withColumn("restored", restored)
+    rows, restored = map_restored(docs, model, iter, "string")
+    return spread(rows).withColumn("restored", restored).drop(CORRECTIONS)
+
+
+def map_restored(
+    docs: DataFrame, model: CharacterModel, step: ArrayStep, returns: str
+) -> tuple[DataFrame, Column]:
+    """The rows of `docs`, and the column that `step` computes from their restored texts.
+
+    The rows may have gained `CORRECTIONS`, which is to be dropped once the column has been used.
+    """
+    shared, restore, source = {}, Restorer.restore_batches, whole_text()
+    if model.has_tail:
+        corrections = _corrections(docs, model)
+        (size,) = corrections.agg(F.sum(F.octet_length(F.concat("span", "words")))).first()
+        if (size or 0) <= SHARED_CORRECTION_BYTES:
+            shared = dict(corrections.collect())
+        else:
+            docs = _with_corrections(docs, corrections)
+            restore, source = Restorer.restore_corrected, F.struct(source, CORRECTIONS)
+    both = partial(_in_turn, partial(restore, Restorer(model.head, shared)), step)
+    return docs, map_column(docs.sparkSession, both, source, returns)
+
+
+def _in_turn(first: ArrayStep, then: ArrayStep, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return then(first(batches))
+
+
+def _corrections(docs: DataFrame, model: CharacterModel) -> DataFrame:
+    """(span, words) for the spans of `docs` that the whole model reads otherwise than its head."""
+    lookup = TailLookup(model.head, _marks(model.grams))
+    spans = map_batches(spread(docs.select(whole_text())), _ambiguous_spans, "span string")
+    # Spans are few bytes for much work, so they are not left to be coalesced by size.
+    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(tasks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spans = spans.repartition(tasks, "span").distinct()
+    spans = materialize(spans.withColumn("id", _digest(F.col("span"))))
+    needed = map_column(docs.sparkSession, lookup.requests, F.col("span"), "array<string>")
+    counts = (
+        spans.select("id", F.explode(needed).alias("gram"))
+        .join(model.grams, "gram")
+        .repartition(tasks, "id")
+        .groupBy("id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("gram", "n"))).alias("counts"))
+    )
+    rows = counts.join(spans, "id").select("span", "counts")
+    return materialize(map_batches(rows, lookup.corrections, "span string, words string"))
+
+
+def _with_corrections(docs: DataFrame, corrections: DataFrame) -> DataFrame:
+    texts = spread(docs.select(whole_text())).withColumn("_digest", _digest(F.col("text")))
+    by_text = (
+        map_batches(texts, _ambiguous_spans_by_text, "_digest binary, span string")
+        .join(corrections, "span")
+        .groupBy("_digest")
+        .agg(F.collect_set(F.struct("span", "words")).alias(CORRECTIONS))
+    )
+    return docs.join(by_text, _digest(whole_text()) == F.col("_digest"), "left").drop("_digest")
+
+
+def _digest(text: Column) -> Column:
+    """A key of at most 32 bytes: a shorter text itself, or else its SHA-256."""
+    is_short = F.octet_length(text) < 32
+    return F.when(is_short, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+
+def _marks(grams: DataFrame) -> bytes:
+    filled = (
+        grams.select((F.crc32(F.col("gram").cast("binary")) % FILTER_BITS).alias("bit"))
+        .groupBy(F.expr("bit div 64").alias("place"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
+        .toArrow()
+    )
+    marks = np.zeros(FILTER_BITS // 64, "<i8")
+    marks[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return marks.tobytes()
+
+
+def _following(context: str, letter: str) -> str:
+    return BREAK if letter == BREAK else (context + letter)[1 - ORDER :]
+
+
+def _step(count: Callable[[str], int | None], context: str, letter: str) -> tuple[str, float]:
+    """The context after a letter, and how unlikely the letter is after the ones before it."""
+    if not letter or letter == context == BREAK:
+        return context, 0.0
+    probability = UNSEEN_CHARACTER
+    for start in range(len(context), -1, -1):
+        if seen := count(context[start:]):
+            share = (count(context[start:] + letter) or 0) / seen
+            probability += TRUST_IN_CONTEXT * (share - probability)
+    return _following(context, letter), -log(probability)
 
 
 @lru_cache(maxsize=4096)
@@ -214,6 +385,24 @@ def _split_spans(texts: pa.Array) -> pa.Array:
     return regroup(spans, single.with_values(~continues).sums())
 
 
+def _is_ambiguous(spans: pa.Array) -> np.ndarray:
+    return np.fromiter((not PLAIN.fullmatch(span) for span in each(spans)), bool, len(spans))
+
+
+def _ambiguous_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for spans, _ in word_blocks(batches, _split_spans):
+        yield pa.record_batch({"span": spans.filter(_is_ambiguous(spans))})
+
+
+def _ambiguous_spans_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for spans, parts in word_blocks(batches, _split_spans):
+        is_ambiguous = _is_ambiguous(spans)
+        for texts, numbers in parts:
+            used = numbers.where(is_ambiguous[numbers.values])
+            digests = texts["_digest"].take(used.owners())
+            yield pa.record_batch({"_digest": digests, "span": spans.take(used.values)})
+
+
 def _count_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for spans, parts in word_blocks(batches, _split_spans):
         counts = sum(np.bincount(numbers.values, minlength=len(spans)) for _, numbers in parts)

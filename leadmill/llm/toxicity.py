@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from leadmill.llm.additive_model import sigmoid
-from leadmill.llm.deobfuscation import CharacterModel, Restorer, restore_texts
+from leadmill.llm.deobfuscation import CORRECTIONS, CharacterModel, map_restored, restore_texts
 from leadmill.llm.ragged import Ragged, run_starts
 from leadmill.llm.selection import labelled_sample
 from leadmill.llm.tasks import keep_where, map_batches, map_column, slices, spread, whole_text
@@ -127,23 +127,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like any other without a toxic term, and equal texts score the same.
     Every row is kept with all its columns; one called `toxicity` is replaced.
     """
-    return spread(docs).withColumn("toxicity", _scores(docs, model))
+    rows, scores = _scores(docs, model)
+    return spread(rows).withColumn("toxicity", scores).drop(CORRECTIONS)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows, unchanged, to which `score_toxicity` gives less than `threshold`."""
-    return keep_where(docs, _scores(docs, model) < threshold)
+    rows, scores = _scores(docs, model)
+    return keep_where(rows, scores < threshold).drop(CORRECTIONS)
 
 
-def _scores(docs: DataFrame, model: ToxicityModel) -> Column:
-    step = partial(_score_batches, Restorer(model.characters), model.lexicon, model.coefficients)
-    return map_column(docs.sparkSession, step, whole_text(), "double")
+def _scores(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, Column]:
+    step = partial(_score_batches, model.lexicon, model.coefficients)
+    return map_restored(docs, model.characters, step, "double")
 
 
 def _score_batches(
-    restorer: Restorer, lexicon: Lexicon, coefficients: np.ndarray, batches: Iterable[pa.Array]
+    lexicon: Lexicon, coefficients: np.ndarray, batches: Iterable[pa.Array]
 ) -> Iterator[pa.Array]:
-    for restored in restorer.restore_batches(batches):
+    for restored in batches:
         weighted = lexicon.evidence(restored) * coefficients[1:]
         yield pa.array(sigmoid(coefficients[0] + weighted.sum(axis=1)))
 

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.llm.deobfuscation import restore_texts
+from leadmill.llm import deobfuscation
+from leadmill.llm.deobfuscation import CharacterModel, restore_texts
 from leadmill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, labels, prose, varied_texts
 from tests.support.compare import rows_of
@@ -84,6 +85,33 @@ def test_the_filter_leaves_rows_as_they_are(spark, model):
     assert drop_toxic(docs.limit(0), model).count() == 0
 
 
+def test_a_rare_spaced_insult_is_restored_among_more_grams_than_tasks_hold(spark):
+    # Made-up words of random ideographs, each twice, give over 200,000 more frequent grams.
+    rng = random.Random(0)
+    signs = [chr(0x4E00 + n) for n in range(500)]
+    filler = " ".join("".join(rng.choices(signs, k=10)) for _ in range(9000))
+    corpus = documents(spark, enumerate([filler, filler, "nit wit " * 2, "nitwit"]))
+    characters = CharacterModel.fit(corpus)
+    restored = restore_texts(documents(spark, [(1, "n i t w i t")]), characters)
+    assert rows_of(restored, "restored") == [("nitwit",)]
+    assert characters.grams.count() > len(characters.head)
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_readings_do_not_depend_on_how_many_grams_tasks_hold(spark, monkeypatch, joined):
+    if joined:
+        monkeypatch.setattr(deobfuscation, "SHARED_CORRECTION_BYTES", 0)
+    corpus = documents(spark, enumerate([*map(insulting, range(40)), prose(1, 500, "east")]))
+    # The junk is made up, to reach unusual paths of the lattice.
+    rng = random.Random(1)
+    junk = ["".join(rng.choices("skaavorllт1!|0$.-  ", k=200)) for _ in range(40)]
+    disguised = [insulting(n, how) for how in DISGUISES.values() for n in range(5)]
+    docs = documents(spark, enumerate([*varied_texts()[:-1], *junk, *disguised * 2]))
+    whole, split = (CharacterModel.fit(corpus, size) for size in (10**6, 20))
+    assert rows_of(restore_texts(docs, split)) == rows_of(restore_texts(docs, whole))
+    assert split.has_tail and not whole.has_tail
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     blank = fit_toxicity(documents(spark, []), labels(spark, []))
     assert max(scores(spark, [None, "d0lt", insulting(1)], blank)) < 0.5
