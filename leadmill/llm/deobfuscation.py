@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
 from math import log
 from operator import itemgetter
+from string import punctuation
 from unicodedata import category
 from zlib import crc32
 
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.llm.ragged import Ragged, run_starts
-from leadmill.llm.tasks import ArrayStep, map_batches, map_column, spread, whole_text
+from leadmill.llm.tasks import ArrayStep, map_batches, map_column, spread, text_sizes, whole_text
 from leadmill.llm.words import WordTranslator, each, in_rows_of, regroup, split_words, word_blocks
 from leadmill.sources.files import materialize
 
@@ -51,11 +52,12 @@ LOOKALIKES = {
     "|": "il",
     "€": "e",
 }
-CLOSING_PUNCTUATION = ".,;:!?\"')"
+CLOSING_PUNCTUATION = ".,;:?\"')"
 
 LOOKALIKE_COST = 2.0
 SEPARATOR_COST = 1.5
 SPACING_COST = 0.3
+CHUNKING_COST = 5.0
 DOUBLING_COST = 5.0
 STRETCHING_COST = 0.3
 
@@ -86,6 +88,10 @@ UNDISGUISED = rf"^(?!.*(\p{{L}})\1\1){MUTE_SIGNS}([\p{{L}}\p{{M}}]++|\p{{N}}++){
 # Letters that are certain because none is doubled, or else a run of one character.
 SEGMENT = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
 
+# A space beside several letters is seldom an inserted one. The lattice gets it as a `GAP`.
+BETWEEN_CHUNKS = re.compile(r"(?<=\w\w) | (?=\w\w)")
+GAP = "\t"
+
 # Under each context, the cheapest path that ends in it: its cost, and its letters as a linked list.
 type Paths = dict[str, tuple[float, tuple | None]]
 
@@ -96,11 +102,13 @@ class CharacterModel:
 
     `grams` is (gram, n) for every n-gram, and lasts as long as the `scratch_scope` of the fit.
     `head` has the most frequent counts, and the number of all characters under the empty gram.
+    `sought` are the stems, and the whole words with a space after them, that may come in chunks.
     """
 
     grams: DataFrame
     head: dict[str, int]
     has_tail: bool
+    sought: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, docs: DataFrame, head_grams: int = HEAD_GRAMS) -> CharacterModel:
@@ -130,6 +138,72 @@ class CharacterModel:
         return cls(grams, {**head, "": total}, distinct > len(head))
 
 
+class SpanSplitter:
+    """Cuts lower-cased texts into tokens, but keeps together those that may be one word.
+
+    These are three or more single characters in a row, and chunks of any length that may spell one
+    of the `sought` terms. Whether they do is left to the lattice.
+    """
+
+    def __init__(self, sought: Iterable[str] = ()) -> None:
+        terms = pa.array(list(sought), pa.string())
+        outlines, is_word = _outlines(terms), pc.ends_with(terms, BREAK)
+        self._words, self._stems = outlines.filter(is_word), outlines.filter(pc.invert(is_word))
+        self._stem_lengths = pc.utf8_length(self._stems).unique().to_pylist()
+        beginnings = {whole[: n + 1] for whole in each(outlines) for n in range(len(whole))}
+        self._beginnings = pa.array(list(beginnings), pa.string())
+        self._longest = max(map(len, each(terms)), default=0)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        lists = split_words(pc.utf8_lower(texts))
+        tokens = pc.ascii_rtrim(lists.flatten(), CLOSING_PUNCTUATION)
+        bare = pc.utf8_length(pc.ascii_rtrim(tokens, CLOSING_PUNCTUATION + "!")).to_numpy()
+        single = in_rows_of(lists, (bare <= 1) & (text_sizes(tokens) > 0))
+        follows = ~run_starts(single.owners())
+        continues = single.values & np.roll(single.values, 1) & follows
+        continues &= np.roll(continues, 1) | np.roll(continues, -1)
+        if self._longest and len(tokens):
+            continues |= self._later_chunks(tokens, np.append(follows, False))
+        starts = np.flatnonzero(~continues)
+        spans = pc.binary_join(regroup(tokens, np.diff(starts, append=len(tokens))), " ")
+        return regroup(spans, single.with_values(~continues).sums())
+
+    def _later_chunks(self, tokens: pa.Array, follows: np.ndarray) -> np.ndarray:
+        """Mark all but the first token of each run whose outline is that of a sought term."""
+        numbered = tokens.dictionary_encode()
+        distinct, numbers = numbered.dictionary, numbered.indices.to_numpy()
+        # Signs at the edges of a word may be letters, or else punctuation.
+        full, trimmed = _outlines(distinct), _outlines(pc.ascii_trim(distinct, punctuation))
+        differs = pc.not_equal(full, trimmed).to_numpy(zero_copy_only=False)
+        forms = pa.concat_arrays([full, trimmed])
+
+        def forms_at(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            own = numbers[places]
+            twice = np.flatnonzero(differs[own])
+            return np.append(np.arange(len(own)), twice), np.append(own, own[twice] + len(full))
+
+        begins = _among(forms, self._beginnings)
+        places = np.flatnonzero(begins.reshape(2, -1).any(axis=0)[numbers])
+        runs, chosen = forms_at(places)
+        places, spelled, goes_on = places[runs], forms.take(chosen), begins[chosen]
+        marks = np.zeros(len(tokens), bool)
+        for gaps in range(1, self._longest):
+            live = np.flatnonzero(goes_on & follows[places + 1])
+            if not len(live):
+                break
+            runs, chosen = forms_at(places[live] + 1)
+            places, before = places[live[runs]] + 1, spelled.take(live[runs])
+            spelled = _joined_outlines(before, forms.take(chosen))
+            found, length = _among(spelled, self._words), pc.utf8_length(before).to_numpy()
+            for size in self._stem_lengths:
+                short = np.flatnonzero(length < size)
+                stems = pc.utf8_slice_codeunits(spelled.take(short), 0, size)
+                found[short] |= _among(stems, self._stems)
+            marks[places[found, None] - np.arange(gaps)] = True
+            goes_on = _among(spelled, self._beginnings)
+        return marks
+
+
 class Decoder:
     """Viterbi search under the n-gram counts that `count` looks up."""
 
@@ -139,7 +213,7 @@ class Decoder:
     def decode(self, span: str) -> str:
         """The most probable reading of a lower-case span, which may be several words or none."""
         paths: Paths = {BREAK: (0.0, None)}
-        for certain, _, run, _ in SEGMENT.findall(span + "\n"):
+        for certain, _, run, _ in _segments(span):
             for character in run:
                 repeat_cost = STRETCHING_COST if len(run) > 2 else DOUBLING_COST
                 paths = self._advance(paths, character, repeat_cost)
@@ -176,10 +250,12 @@ class Restorer:
     `corrections` has the words of the spans that the counts in `head` alone would misread.
     """
 
-    def __init__(self, head: dict[str, int], corrections: dict[str, str]) -> None:
-        self._head, self._corrections = head, corrections
+    def __init__(
+        self, head: dict[str, int], split: SpanSplitter, corrections: dict[str, str]
+    ) -> None:
+        self._head, self._split, self._corrections = head, split, corrections
         self._decoder = Decoder(head.get)
-        self._translator = WordTranslator(_split_spans, self._restore_spans)
+        self._translator = WordTranslator(split, self._restore_spans)
 
     def restore_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The restored form of each text."""
@@ -194,7 +270,7 @@ class Restorer:
             yield from self.restore_batches([texts])
 
     def __reduce__(self) -> tuple:
-        return Restorer, (self._head, self._corrections)
+        return Restorer, (self._head, self._split, self._corrections)
 
     def _restore_spans(self, spans: pa.Array) -> Ragged:
         def restore(span: str) -> str:
@@ -239,7 +315,7 @@ class TailLookup:
 
     def _needed(self, span: str) -> list[str]:
         contexts, needed = {BREAK}, set()
-        for certain, _, run, _ in SEGMENT.findall(span + "\n"):
+        for certain, _, run, _ in _segments(span):
             for place, character in enumerate(certain or run):
                 if certain and len(contexts) == 1:
                     contexts = {(contexts.pop() + certain[place:])[1 - ORDER :]}
@@ -282,15 +358,16 @@ def map_restored(
     The rows may have gained `CORRECTIONS`, which is to be dropped once the column has been used.
     """
     shared, restore, source = {}, Restorer.restore_batches, whole_text()
+    split = SpanSplitter(model.sought)
     if model.has_tail:
-        corrections = _corrections(docs, model)
+        corrections = _corrections(docs, split, model)
         (size,) = corrections.agg(F.sum(F.octet_length(F.concat("span", "words")))).first()
         if (size or 0) <= SHARED_CORRECTION_BYTES:
             shared = dict(corrections.collect())
         else:
-            docs = _with_corrections(docs, corrections)
+            docs = _with_corrections(docs, split, corrections)
             restore, source = Restorer.restore_corrected, F.struct(source, CORRECTIONS)
-    both = partial(_in_turn, partial(restore, Restorer(model.head, shared)), step)
+    both = partial(_in_turn, partial(restore, Restorer(model.head, split, shared)), step)
     return docs, map_column(docs.sparkSession, both, source, returns)
 
 
@@ -298,10 +375,11 @@ def _in_turn(first: ArrayStep, then: ArrayStep, batches: Iterator[pa.Array]) ->
     return then(first(batches))
 
 
-def _corrections(docs: DataFrame, model: CharacterModel) -> DataFrame:
+def _corrections(docs: DataFrame, split: SpanSplitter, model: CharacterModel) -> DataFrame:
     """(span, words) for the spans of `docs` that the whole model reads otherwise than its head."""
     lookup = TailLookup(model.head, _marks(model.grams))
-    spans = map_batches(spread(docs.select(whole_text())), _ambiguous_spans, "span string")
+    texts = spread(docs.select(whole_text()))
+    spans = map_batches(texts, partial(_ambiguous_spans, split), "span string")
     # Spans are few bytes for much work, so they are not left to be coalesced by size.
     tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(tasks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -319,10 +397,10 @@ def _corrections(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return materialize(map_batches(rows, lookup.corrections, "span string, words string"))
 
 
-def _with_corrections(docs: DataFrame, corrections: DataFrame) -> DataFrame:
+def _with_corrections(docs: DataFrame, split: SpanSplitter, corrections: DataFrame) -> DataFrame:
     texts = spread(docs.select(whole_text())).withColumn("_digest", _digest(F.col("text")))
     by_text = (
-        map_batches(texts, _ambiguous_spans_by_text, "_digest binary, span string")
+        map_batches(texts, partial(_ambiguous_spans_by_text, split), "_digest binary, span string")
         .join(corrections, "span")
         .groupBy("_digest")
         .agg(F.collect_set(F.struct("span", "words")).alias(CORRECTIONS))
@@ -370,32 +448,60 @@ def _readings(character: str) -> tuple[tuple[str, float], ...]:
     lookalikes = tuple((letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, ""))
     if category(character)[0] in "LMN":
         return ((character, 0.0), *lookalikes)
-    return ((BREAK, 0.0), ("", SPACING_COST if character == " " else SEPARATOR_COST), *lookalikes)
+    dropping = {" ": SPACING_COST, GAP: CHUNKING_COST}.get(character, SEPARATOR_COST)
+    return ((BREAK, 0.0), ("", dropping), *lookalikes)
+
+
+def _segments(span: str) -> list[tuple[str, ...]]:
+    return SEGMENT.findall(BETWEEN_CHUNKS.sub(GAP, span) + "\n")
+
+
+@lru_cache(maxsize=1)
+def _outline_table() -> np.ndarray:
+    """For each code point, the one that stands for all that look like it, or 0 for a mute sign."""
+    table = np.arange(0x110000, dtype="<u4")
+    table *= np.fromiter((category(chr(point))[0] in "LMN" for point in range(len(table))), bool)
+    for sign, letters in LOOKALIKES.items():
+        table[list(map(ord, sign + letters))] = ord(letters[0])
+    return table
+
+
+def _outlines(words: pa.Array) -> pa.Array:
+    """What words share with their disguises: no mute signs or repeats, and look-alikes as one."""
+    text = Ragged.of_bytes(words).values.tobytes().decode()
+    points = _outline_table()[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+    letters = Ragged.of_lengths(points, pc.utf8_length(words).to_numpy()).where(points > 0)
+    kept = letters.where(run_starts(letters.values) | run_starts(letters.owners()))
+    sizes = kept.with_values(np.digitize(kept.values, [0, 0x80, 0x800, 0x10000])).sums()
+    utf8 = np.frombuffer(kept.values.tobytes().decode("utf-32-le").encode(), np.uint8)
+    return Ragged.of_lengths(utf8, sizes).to_strings()
+
+
+def _joined_outlines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    repeats = pc.equal(pc.utf8_slice_codeunits(firsts, -1), pc.utf8_slice_codeunits(seconds, 0, 1))
+    rests = pc.if_else(repeats, pc.utf8_slice_codeunits(seconds, 1), seconds)
+    return pc.binary_join_element_wise(firsts, rests, "")
 
 
-def _split_spans(texts: pa.Array) -> pa.Array:
-    """The tokens of each text, with three or more single characters in a row kept as one span."""
-    lists = split_words(pc.utf8_lower(texts))
-    tokens = pc.ascii_rtrim(lists.flatten(), CLOSING_PUNCTUATION)
-    single = in_rows_of(lists, pc.utf8_length(tokens).to_numpy() == 1)
-    continues = single.values & np.roll(single.values, 1) & ~run_starts(single.owners())
-    continues &= np.roll(continues, 1) | np.roll(continues, -1)
-    starts = np.flatnonzero(~continues)
-    spans = pc.binary_join(regroup(tokens, np.diff(starts, append=len(tokens))), " ")
-    return regroup(spans, single.with_values(~continues).sums())
+def _among(values: pa.Array, others: pa.Array) -> np.ndarray:
+    return pc.is_in(values, others).to_numpy(zero_copy_only=False)
 
 
 def _is_ambiguous(spans: pa.Array) -> np.ndarray:
     return np.fromiter((not PLAIN.fullmatch(span) for span in each(spans)), bool, len(spans))
 
 
-def _ambiguous_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for spans, _ in word_blocks(batches, _split_spans):
+def _ambiguous_spans(
+    split: SpanSplitter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for spans, _ in word_blocks(batches, split):
         yield pa.record_batch({"span": spans.filter(_is_ambiguous(spans))})
 
 
-def _ambiguous_spans_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for spans, parts in word_blocks(batches, _split_spans):
+def _ambiguous_spans_by_text(
+    split: SpanSplitter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for spans, parts in word_blocks(batches, split):
         is_ambiguous = _is_ambiguous(spans)
         for texts, numbers in parts:
             used = numbers.where(is_ambiguous[numbers.values])
@@ -404,9 +510,10 @@ def _ambiguous_spans_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _count_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for spans, parts in word_blocks(batches, _split_spans):
+    for spans, parts in word_blocks(batches, SpanSplitter()):
         counts = sum(np.bincount(numbers.values, minlength=len(spans)) for _, numbers in parts)
-        yield pa.record_batch({"span": spans, "n": counts})
+        bare = pc.ascii_rtrim(spans, CLOSING_PUNCTUATION + "!")
+        yield pa.record_batch({"span": bare, "n": counts})
 
 
 def _count_longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,6 +118,7 @@ def fit_toxicity(
     rows = map_batches(sample, step, "doc_id long, label int, evidence array<double>").distinct()
     table = rows.toArrow().sort_by("doc_id")
     evidence = table["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, len(EVIDENCE))
+    characters = replace(characters, sought=tuple(each(lexicon.terms)))
     return ToxicityModel(characters, lexicon, _fit_logistic(evidence, table["label"].to_numpy()))
 
 

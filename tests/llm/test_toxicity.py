@@ -67,6 +67,31 @@ def test_held_out_insults_are_caught_however_they_are_disguised(spark, model, na
     assert min(scores(spark, [insulting(n, DISGUISES[name]) for n in range(500, 530)], model)) > 0.5
 
 
+def test_chunks_are_rejoined_and_signs_may_be_letters(spark, model):
+    meant = {
+        "nit wit": "nitwit",
+        "vor sli meb all lund": "vor slimeball lund",
+        "n i t w it": "nitwit",
+        "n ! t w ! t": "nitwit",
+        "(n1t w!t!)": "nitwit",
+        "slimebal!": "slimeball",
+        "d o l t! oaf!": "dolt oaf",
+        "ska vor ! ak ul": "ska vor ak ul",
+    }
+    restored = restore_texts(documents(spark, enumerate(meant)), model.characters)
+    assert dict(restored.select("text", "restored").collect()) == meant
+
+
+def test_insults_in_chunks_are_caught(spark, model):
+    disguises = (
+        lambda word: f"{word[:2]} {word[2:]}",
+        lambda word: " ".join([*word[:-2], word[-2:]]),
+        lambda word: " ".join(word.replace("i", "!")),
+    )
+    texts = [insulting(n, how) for how in disguises for n in range(500, 530)]
+    assert sum(score > 0.5 for score in scores(spark, texts, model)) == len(texts)
+
+
 def test_clean_and_odd_texts_are_left_alone(spark, model):
     found = scores(spark, [*varied_texts(), *map(prose, range(600, 700))], model)
     assert 0 <= min(found) and max(found) < 0.5 and found[0] == found[1]
