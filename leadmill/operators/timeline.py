@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -69,13 +70,27 @@ class Timeline:
 
     def with_running_sum(self, name: str, value: Column) -> Timeline:
         """Sum a non-null `value` over each entity's rows up to and including the current one."""
+        return self.with_running(name, value, F.sum, operator.add)
+
+    def with_running(
+        self,
+        name: str,
+        value: Column,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> Timeline:
+        """Aggregate `value` over each entity's rows up to and including the current one.
+
+        `aggregate` must also merge its own partial results, and `combine` merges two of them.
+        """
 
         def add(rows: DataFrame, window: WindowSpec) -> DataFrame:
             so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return rows.withColumn(name, F.sum(value).over(so_far))
+            return rows.withColumn(name, aggregate(value).over(so_far))
 
-        earlier = F.sum(F.sum(value)).over(self._other_pieces(-1))
-        return self._apply(add)._carry(self, name, earlier, F.col(name) + F.zeroifnull("_carried"))
+        earlier = aggregate(aggregate(value)).over(self._other_pieces(-1))
+        whole = F.coalesce(combine(F.col(name), F.col("_carried")), name)
+        return self._apply(add)._carry(self, name, earlier, whole)
 
     def with_total(self, name: str, value: Column) -> Timeline:
         """Sum `value` over all of each entity's rows."""
