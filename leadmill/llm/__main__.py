@@ -21,6 +21,9 @@ COMMANDS = (
     queries.exact_copies,
     queries.similar_documents,
     queries.embedding_neighbours,
+    queries.training_triples,
+    queries.page_texts,
+    queries.conversation_prefixes,
 )
 
 

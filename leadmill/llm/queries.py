@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from leadmill.llm.byte_bpe import audit_round_trip
 from leadmill.llm.exact_dedup import find_copies
+from leadmill.llm.hard_negatives import mine_hard_negatives
+from leadmill.llm.html_extraction import extract_main_text, fit_token_weights, label_by_markup
 from leadmill.llm.jaccard_join import JaccardJoin
 from leadmill.llm.language_id import fit_languages, identify_languages
 from leadmill.llm.neighbours import nearest_neighbours
 from leadmill.llm.packing import pack_documents
+from leadmill.llm.prefix_trie import build_prefix_trie
 from leadmill.llm.quality import fit_quality, score_quality
 from leadmill.llm.selection import fold
 from leadmill.llm.token_counts import count_tokens
@@ -23,7 +26,7 @@ END_ID = 2
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels` and `embeddings`."""
+    """One of `documents`, `labels`, `embeddings`, `pages` and `conversations`."""
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
@@ -102,6 +105,24 @@ def stored_tokens(spark: SparkSession, input_dir: str, store_dir: str | None = N
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every page, by weights learned from pages that declare their article."""
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, fit_token_weights(label_by_markup(pages)))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what sharing it saves."""
+    return build_prefix_trie(read_table(spark, input_dir, "conversations")).with_end_digests()
+
+
+def training_triples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Positives and hard negatives among all embeddings for each whose id is divisible by 100."""
+    vectors = read_table(spark, input_dir, "embeddings")
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "documents").select("doc_id", "text")
 
