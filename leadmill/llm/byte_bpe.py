@@ -60,6 +60,8 @@ def audit_round_trip(docs: DataFrame, ranks_path: str | None = None) -> DataFram
     """`encode` and `decode` in one pass, adding only figures by which two runs can be compared.
 
     They are `n_tokens`, `ids_sha256` of the decimal ids joined by commas, and `decoded_sha256`.
+    A null or empty text has no tokens and the digests of nothing. Every row is kept, repeated or
+    not, with all its columns; those of the same three names are replaced. No rows give none.
     """
     step = ByteBpe.load(ranks_path).audit_batches
     fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"

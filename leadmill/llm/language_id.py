@@ -2,6 +2,9 @@
 
 Each language is a Zstandard raw-content dictionary of passages in that language. A text is
 compressed in short windows, so that the dictionary matters as much at its end as at its start.
+
+The whole text is normalised first: it is lower-cased, and loses its ASCII digits and punctuation
+and the repeats of a word within each stretch of 1,000, which would compress well in any language.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ PASSAGE_BYTES = 256
 WINDOW_BYTES = 2048
 MIN_MARGIN = 0.02
 
+# Dictionaries go to every task, so together they may not exceed this. That is over 290 full ones.
+DICTIONARY_BYTES = 64 << 20
+
 # ASCII digits and punctuation say nothing about the language, nor does a word that comes again
 # within a stretch of this many.
 NOISE = (string.digits + string.punctuation).encode()
@@ -51,7 +57,7 @@ def fit_languages(
 
     At most `docs_per_language` documents are picked by hash, and from anywhere in them at most
     `passages_per_language` distinct passages. Rows without an id, a language or a letter are
-    ignored.
+    ignored. So many languages that their passages exceed `DICTIONARY_BYTES` are refused.
     """
     labelled = docs.select("doc_id", "lang").dropna()
     sized = labelled.join(materialize(labelled.groupBy("lang").count()), "lang")
@@ -66,8 +72,12 @@ def fit_languages(
         .distinct()
     )
     picked = _lowest(passages, F.xxhash64("passage"), passages_per_language)
+    most = DICTIONARY_BYTES // PASSAGE_BYTES
+    rows = picked.select("lang", "passage").orderBy("lang", "place").take(most + 1)
+    if len(rows) > most:
+        raise ValueError("`lang` has too many values for this many passages_per_language")
     dictionaries: Dictionaries = {}
-    for language, _, passage in sorted(picked.select("lang", "place", "passage").collect()):
+    for language, passage in rows:
         dictionaries[language] = dictionaries.get(language, b"") + bytes(passage)
     return dictionaries
 
@@ -82,7 +92,7 @@ def identify_languages(
     rejected if that is below `min_margin`. A text that is null or has no letter is `und` with
     margin 0, and is rejected. With one dictionary all other texts are in its language with margin
     1, and with none they are `und` with margin 0 but not rejected. Every row is kept with all its
-    columns; those of the same three names are replaced.
+    columns; those of the same three names are replaced. No rows give none.
     """
     verdict = _verdict(docs, dictionaries, min_margin)
     names = ("lang_pred", "lang_margin", "lang_rejected")

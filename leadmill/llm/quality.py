@@ -62,7 +62,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add `quality`: the probability that each whole text is good.
 
     A null text scores like an empty one, whose features are all 0. Equal texts score the same.
-    Every row is kept with all its columns; one called `quality` is replaced.
+    Every row is kept with all its columns; one called `quality` is replaced. No rows give none.
     """
     scores = map_column(docs.sparkSession, partial(_score_batches, model), whole_text(), "double")
     return spread(docs).withColumn("quality", scores)

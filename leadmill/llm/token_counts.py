@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     `model_path` is a SentencePiece model, whose normaliser, pieces and scores are used; it is read
     as a unigram model whatever it was trained as. A null or empty text has 0 tokens, and the
     strings of special tokens are ordinary text. Every row is kept, repeated or not, with all its
-    columns; one that is already called `n_tokens` is replaced.
+    columns; one that is already called `n_tokens` is replaced. No rows give none.
     """
     counter = UnigramCounter(tokenizer_file(model_path, "piece_bpe_32k.model"))
     counts = map_column(docs.sparkSession, counter.count_batches, whole_text(), "long")

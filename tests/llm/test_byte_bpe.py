@@ -77,3 +77,10 @@ def test_every_row_and_column_is_kept(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None)]).withColumn("ids", F.lit("old"))
     assert rows_of(encode(docs), "doc_id", "ids") == [(None, []), (1, [64]), (1, [64])]
     assert decode(encode(docs.limit(0))).count() == 0
+
+
+def test_the_audit_replaces_a_clashing_column_and_takes_an_empty_table(spark):
+    docs = documents(spark, [(1, None), (1, None)]).withColumn("n_tokens", F.lit("own"))
+    nothing = sha256().hexdigest()
+    assert rows_of(audit_round_trip(docs)) == [(1, None, None, 0, nothing, nothing)] * 2
+    assert audit_round_trip(docs.limit(0)).count() == 0

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from leadmill.llm import language_id
 from leadmill.llm.language_id import drop_unidentified, fit_languages, identify_languages
 from leadmill.llm.queries import languages, read_table
 from tests.llm.corpus import SYLLABLES, documents, prose
@@ -63,3 +64,32 @@ def test_the_filter_leaves_rows_as_they_are(spark, dictionaries):
     rows = [(1, prose(700), None), (1, prose(700), None), (None, prose(701), "x"), (2, None, "x")]
     docs = documents(spark, rows).withColumn("lang_rejected", F.lit("own"))
     assert rows_of(drop_unidentified(docs, dictionaries)) == rows_of(docs.dropna(subset="text"))
+
+
+def test_verdicts_equal_compressing_with_each_dictionary_in_turn(spark, dictionaries):
+    def verdict(text):
+        words = text.lower().replace(",", "").replace(".", "").split()
+        firsts = [word for n, word in enumerate(words) if word not in words[n - n % 1000 : n]]
+        plain = f" {' '.join(firsts)} ".encode()
+        windows = [plain[at : at + 2048] + bytes(64) for at in range(0, len(plain), 2048)]
+        (best, name), (second, _), _ = sorted(
+            (sum(len(language_id._compressor(content).compress(one)) for one in windows), name)
+            for name, content in dictionaries.items()
+        )
+        return name, pytest.approx(1 - best / second), 1 - best / second < 0.02
+
+    sizes = [(2, 0), (40, 3), (30, 30), (300, 420), (5, 1500)]
+    texts = [f"{prose(n, n).upper()} {prose(m, m, 'south')}" for n, m in sizes]
+    assert verdicts(spark, texts, dictionaries) == list(map(verdict, texts))
+
+
+def test_a_clashing_column_is_replaced(spark, dictionaries):
+    docs = documents(spark, [(1, prose(700))]).withColumns(dict.fromkeys(VERDICT, F.lit("own")))
+    identified = identify_languages(docs, dictionaries)
+    assert identified.columns == docs.columns and identified.first().lang_pred == "north"
+
+
+def test_more_languages_than_can_be_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "DICTIONARY_BYTES", 10 * language_id.PASSAGE_BYTES)
+    with pytest.raises(ValueError, match="too many"):
+        fit_languages(documents(spark, [(n, "text", str(n)) for n in range(11)]))

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from leadmill.llm import queries
 from leadmill.llm.__main__ import main
-from tests.llm.corpus import SYLLABLES, as_table, prose
+from tests.llm.corpus import SYLLABLES, as_table, documents, prose
 from tests.support.compare import rows_of
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
@@ -66,6 +66,11 @@ def test_no_documents_give_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path / "in", [], [])).count() == 0
 
 
+def test_without_any_language_every_text_with_a_letter_stays(spark):
+    docs = documents(spark, [(1, "some words", None), (2, "12 34", None), (3, None, None)])
+    assert rows_of(corpus_pipeline.remove_unidentified(spark, docs, ""), "doc_id") == [(1,)]
+
+
 def test_a_command_stores_its_result(spark, tmp_path, out):
     folder = write_tables(tmp_path / "in", [(1, None, None)], [])
     main(["token_counts", "--input-dir", folder, "--output-dir", out])

@@ -1,10 +1,13 @@
 """The additive model and the quality classifier, judged on held-out rows."""
 
+from math import exp
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from leadmill.llm import additive_model
 from leadmill.llm.additive_model import AdditiveModel
 from leadmill.llm.quality import FEATURES, fit_quality, score_quality, text_features
 from leadmill.llm.queries import quality_scores, read_table
@@ -24,6 +27,40 @@ def test_a_pair_of_features_explains_what_single_ones_cannot():
     assert accuracy(AdditiveModel.fit(features[:3000], truth[:3000], pairs=0)) < 0.6
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_tree_equals_a_search_of_all_cuts(seed):
+    rng = np.random.default_rng(seed)
+    gradient, curvature = rng.normal(size=20), rng.uniform(size=20)
+
+    def step(low, high):
+        return sum(gradient[low:high]) / (sum(curvature[low:high]) + additive_model.RIDGE)
+
+    def fit(low, high):
+        return step(low, high) * sum(gradient[low:high])
+
+    def grown(low, high, depth):
+        cut = max(range(low, high), key=lambda cut: fit(low, cut) + fit(cut, high))
+        if cut == low or not depth:
+            return [step(low, high)] * (high - low)
+        return grown(low, cut, depth - 1) + grown(cut, high, depth - 1)
+
+    assert additive_model._grow_tree(gradient, curvature) == pytest.approx(grown(0, 20, 2))
+
+
+def test_scores_equal_a_plain_loop_over_the_tables():
+    features = np.random.default_rng(1).normal(size=(600, 4)).round(1)
+    model = AdditiveModel.fit(features[:500], (features[:500, :2].prod(axis=1) > 0.2) * 1, pairs=2)
+
+    def score(row):
+        bins = [sum(edge < value for edge in edges) for edges, value in zip(model.edges, row)]
+        log_odds = model.intercept
+        for term, table in model.tables.items():
+            log_odds += table[tuple(bins[n] * len(table) // additive_model.BINS for n in term)]
+        return 1 / (1 + exp(-log_odds))
+
+    assert model.probabilities(features[500:]) == pytest.approx(list(map(score, features[500:])))
+
+
 def test_features_of_a_text_worked_by_hand():
     empty, spam = text_features(pa.array(["", "BUY BUY now!\nBUY BUY now!"]))
     assert not empty.any()

@@ -1,6 +1,7 @@
 """Grammar compression, and the token store against the tokenizers library."""
 
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadmill.llm.grammar import Grammar
+from leadmill.llm.queries import read_table, stored_tokens
 from leadmill.llm.token_store import TokenStore
 from tests.llm.corpus import documents, tokenizer_path, varied_texts
 from tests.support.compare import rows_of
@@ -91,3 +93,11 @@ def test_an_empty_store_can_be_read_and_not_written_again(spark, out):
     assert store.documents().count() == store.span(0, 10).count() == 0
     with pytest.raises(AnalysisException):
         store.write(documents(spark, [(1, "a")]), END_ID)
+
+
+def test_the_report_on_the_sample_documents_equals_the_library(spark, sample_dumps):
+    doc_ids, texts = zip(*rows_of(read_table(spark, sample_dumps, "documents"), "doc_id", "text"))
+    ids = library_ids("byte_bpe_50k.json", texts)
+    checksums = [crc32(np.array(one, "<u4")) for one in ids]
+    expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), checksums)
+    assert rows_of(stored_tokens(spark, sample_dumps)) == list(expected)
