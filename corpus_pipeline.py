@@ -30,7 +30,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that aren't clearly in one of the languages named in `lang`."""
+    """Drop the documents that aren't clearly in one of the languages named in `lang`.
+
+    If no row names a language, nothing can be judged, and every text with a letter stays.
+    """
     return drop_unidentified(docs, fit_languages(docs))
 
 
