@@ -147,12 +147,11 @@ class DedupStream:
             rows = self.spark.read.schema(batch.schema).parquet(folder)
             hit = rows.where(F.col("group_size") > 1)
             arrived = rows.where(F.col("group_size").isNull()).select("digest", "doc_id", "file")
-            compared = arrived.join(hit.select("digest"), "digest", "left_semi").union(
-                hit.select("digest", "witness.doc_id", "witness.file")
-            )
+            compared = files.materialize(_comparisons(arrived, hit))
+            # The tasks that read a file reduce its copies, and its salt decides where that goes.
             verdicts = (
                 self._fetch(compared)
-                .groupBy("digest")
+                .groupBy("digest", "salt")
                 .agg((F.min("content") != F.max("content")).alias("collided"))
             )
             witness_id = F.col("witness.doc_id").alias("witness_id")
@@ -160,19 +159,20 @@ class DedupStream:
             entries.join(verdicts, "digest").write.mode("append").parquet(self._hits)
 
     def _fetch(self, located: DataFrame) -> DataFrame:
-        """(digest, doc_id, content) of the source's rows that some ledger rows point to."""
-        located = files.materialize(located.select("digest", "doc_id", "file"))
+        """Stored ledger rows with the `content` that they point to in place of their file."""
         named = located.select("file").distinct().take(MAX_NAMED_FILES + 1)
         docs = self.spark.read.schema(DOCUMENTS).parquet(self.source, recursiveFileLookup=True)
         if len(named) <= MAX_NAMED_FILES:
             docs = docs.where(F.col("_metadata.file_path").isin([row.file for row in named]))
         return (
-            with_texts(located.select("digest", "doc_id").distinct(), docs)
+            with_texts(located.drop("file").distinct(), docs)
             .where(self.digest(_content()) == F.col("digest"))
-            .select("digest", "doc_id", _content().alias("content"))
+            .withColumn("content", _content())
+            .drop("text")
         )
 
     def _group_by_content(self, located: DataFrame) -> DataFrame:
+        located = files.materialize(located.select("digest", "doc_id", "file"))
         rows = files.materialize(self._fetch(located))
         groups = rows.groupBy("content").agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -213,6 +213,20 @@ class DedupStream:
                 self.spark.conf.set(setting, value)
 
 
+def _comparisons(arrived: DataFrame, hit: DataFrame) -> DataFrame:
+    """The ledger rows that hit a digest, each under a salt, and the witness under all its salts.
+
+    A digest's salts grow with the root of its rows, so neither they nor their rows are ever many.
+    """
+    salted = hit.select("digest", "witness", F.ceil(F.sqrt("group_size") / 8).alias("salts"))
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return (
+        arrived.join(salted.drop("witness"), "digest")
+        .select("digest", "doc_id", "file", F.pmod(F.xxhash64("file"), "salts").alias("salt"))
+        .union(salted.select("digest", "witness.doc_id", "witness.file", each_salt))
+    )
+
+
 def _content() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 

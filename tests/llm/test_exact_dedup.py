@@ -105,3 +105,15 @@ def test_the_filter_keeps_one_row_of_each_text(spark):
 
 def test_no_rows_give_no_decisions(spark):
     assert find_copies(documents(spark, [])).count() == 0
+
+
+def test_a_crowd_of_copies_is_compared_under_several_salts(spark, source, tmp_path):
+    for part in range(12):
+        rows = [(100 * part + n, "odd" if (part, n) == (7, 7) else "hot") for n in range(100)]
+        pq.write_table(as_table(rows), source / f"part-{part}.parquet")
+    state = str(tmp_path / "state")
+    by_length = DedupStream(spark, str(source), state, digest=lambda t: F.unhex(F.hex(F.length(t))))
+    by_length.catch_up()
+    verdicts = pq.read_table(tmp_path / "state" / "hits")["collided"].to_pylist()
+    assert len(verdicts) > 1 and sum(verdicts) == 1
+    assert set(rows_of(by_length.decisions(), "keep_id", "group_size")) == {(707, 1), (1199, 1199)}
