@@ -1,9 +1,7 @@
 """Restoring disguised words with a noisy-channel model.
 
-A writer meant some letters, and typed look-alikes for them, repeated them or put separators
-between them. Each character of a span therefore has several readings, each at a cost. Viterbi
-search finds the reading of the whole span that is cheapest together with its cost under a character
-language model. All costs are negative natural logarithms of probabilities.
+Texts are cut into spans, and Viterbi search through each span's `lattice` finds the words that were
+most probably meant under a character language model of the corpus.
 
 The model's counts are a Spark table, of which tasks hold the most frequent. Spans that need others
 are joined to them, so every reading is the one that the whole table gives.
@@ -12,14 +10,11 @@ are joined to them, so every reading is the one that the whole table gives.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
-from math import log
-from operator import itemgetter
+from functools import cache, partial
 from string import punctuation
-from unicodedata import category
-from zlib import crc32
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -27,87 +22,52 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadmill.llm.lattice import LOOKALIKES, SIGN, GramCounts, Lattices, character_kinds, word_grams
 from leadmill.llm.ragged import Ragged, run_starts
-from leadmill.llm.tasks import ArrayStep, map_batches, map_column, spread, text_sizes, whole_text
+from leadmill.llm.tasks import (
+    ArrayStep,
+    map_batches,
+    map_column,
+    slices,
+    spread,
+    text_sizes,
+    whole_text,
+)
 from leadmill.llm.words import WordTranslator, each, in_rows_of, regroup, split_words, word_blocks
+from leadmill.operators.sizing import shuffle_partitions
+from leadmill.operators.skew import lookup_join
 from leadmill.sources.files import materialize
 
-# Digits and signs of leetspeak, and the letters that they stand for.
-LOOKALIKES = {
-    "0": "o",
-    "1": "il",
-    "2": "z",
-    "3": "e",
-    "4": "a",
-    "5": "s",
-    "6": "g",
-    "7": "t",
-    "8": "b",
-    "9": "g",
-    "!": "il",
-    "$": "s",
-    "(": "c",
-    "+": "t",
-    "@": "a",
-    "|": "il",
-    "€": "e",
-}
 CLOSING_PUNCTUATION = ".,;:?\"')"
 
-LOOKALIKE_COST = 2.0
-SEPARATOR_COST = 1.5
-SPACING_COST = 0.3
-CHUNKING_COST = 5.0
-DOUBLING_COST = 5.0
-STRETCHING_COST = 0.3
-
-ORDER = 5
-TRUST_IN_CONTEXT = 0.85
-UNSEEN_CHARACTER = 1e-4
-BREAK = " "
-
 # How much every task is sent. What goes beyond is joined, so no result depends on these sizes.
 HEAD_GRAMS = 200_000
 FILTER_BITS = 1 << 25
 SHARED_CORRECTION_BYTES = 4 << 20
 
 # The helper column in which a text's own corrections travel, if there are too many to share.
-CORRECTIONS = "_corrections"
-
-# Paths that cost this much more than the best one at the same place are given up.
-BEAM = 14.0
-
-# Spans with one reading: a number, or letters of which none is doubled, amid other signs.
-PLAIN = re.compile(r"[\"'#%&*-]*(\d+|(?:([^\W\d_])(?!\2))+)[.,\"'#%&*-]*")
+CORRECTIONS = f"corrections_{uuid4().hex}"
+READINGS = pa.schema({"span": pa.string(), "words": pa.string()})
 
 # Spans that show how words are spelled, as a Java pattern: one word or number (group 2) in which
 # no letter is stretched, amid signs that stand for no letter.
 MUTE_SIGNS = rf"[^\p{{L}}\p{{M}}\p{{N}}{re.escape(''.join(LOOKALIKES))}]*+"
 UNDISGUISED = rf"^(?!.*(\p{{L}})\1\1){MUTE_SIGNS}([\p{{L}}\p{{M}}]++|\p{{N}}++){MUTE_SIGNS}$"
 
-# Letters that are certain because none is doubled, or else a run of one character.
-SEGMENT = re.compile(r"((?:([^\W\d_])(?!\2))+)|((.)\4*)", re.DOTALL)
-
-# A space beside several letters is seldom an inserted one. The lattice gets it as a `GAP`.
-BETWEEN_CHUNKS = re.compile(r"(?<=\w\w) | (?=\w\w)")
-GAP = "\t"
-
-# Under each context, the cheapest path that ends in it: its cost, and its letters as a linked list.
-type Paths = dict[str, tuple[float, tuple | None]]
-
 
 @dataclass(frozen=True)
 class CharacterModel:
     """An interpolated n-gram model of the characters within words.
 
     `grams` is (gram, n) for every n-gram, and lasts as long as the `scratch_scope` of the fit.
-    `head` has the most frequent counts, and the number of all characters under the empty gram.
-    `sought` are the stems, and the whole words with a space after them, that may come in chunks.
+    `head` has the most frequent of them. If there are more, `marks` has a bit set for every gram,
+    which spares asking for most unseen ones. `sought` are the stems, and the whole words with a
+    space after them, that may come in chunks.
     """
 
     grams: DataFrame
-    head: dict[str, int]
-    has_tail: bool
+    head: GramCounts
+    marks: np.ndarray | None
     sought: tuple[str, ...] = ()
 
     @classmethod
@@ -121,21 +81,17 @@ class CharacterModel:
         spans = map_batches(texts, _count_spans, "span string, n long")
         words = F.regexp_extract_all("span", F.lit(UNDISGUISED), 2)
         counts = spans.groupBy("span").agg(F.sum("n").alias("n"))
-        counts = counts.select(F.explode(words).alias("word"), "n")
-        longest = map_batches(counts, _count_longest_grams, "gram string, n long")
-        size = F.explode(F.sequence(F.lit(1), F.length("gram")))
-        grams = materialize(
-            longest.groupBy("gram")
-            .agg(F.sum("n").alias("n"))
-            .withColumn("size", size)
-            .groupBy(F.right("gram", "size").alias("gram"))
-            .agg(F.sum("n").alias("n"))
-        )
-        characters = F.sum(F.when(F.length("gram") == 1, F.col("n")))
-        distinct, total = grams.agg(F.count("*"), F.zeroifnull(characters)).first()
-        top = grams.orderBy(F.desc("n"), F.length("gram"), "gram").limit(head_grams).toArrow()
-        head = dict(zip(top["gram"].to_pylist(), top["n"].to_pylist()))
-        return cls(grams, {**head, "": total}, distinct > len(head))
+        counts = counts.select(F.explode(words).alias("text"), "n")
+        grams = map_batches(counts, _count_grams, "gram long, n long")
+        grams = materialize(grams.groupBy("gram").agg(F.sum("n").alias("n")))
+        top = grams.orderBy(F.desc("n"), "gram").limit(head_grams + 1).toArrow()
+        head = GramCounts(*(column.to_numpy()[:head_grams] for column in top.columns))
+        return cls(grams, head, _marks(grams) if len(top) > head_grams else None)
+
+    @property
+    def has_tail(self) -> bool:
+        """Whether there are grams beyond the head."""
+        return self.marks is not None
 
 
 class SpanSplitter:
@@ -147,7 +103,7 @@ class SpanSplitter:
 
     def __init__(self, sought: Iterable[str] = ()) -> None:
         terms = pa.array(list(sought), pa.string())
-        outlines, is_word = _outlines(terms), pc.ends_with(terms, BREAK)
+        outlines, is_word = _outlines(terms), pc.ends_with(terms, " ")
         self._words, self._stems = outlines.filter(is_word), outlines.filter(pc.invert(is_word))
         self._stem_lengths = pc.utf8_length(self._stems).unique().to_pylist()
         beginnings = {whole[: n + 1] for whole in each(outlines) for n in range(len(whole))}
@@ -204,57 +160,14 @@ class SpanSplitter:
         return marks
 
 
-class Decoder:
-    """Viterbi search under the n-gram counts that `count` looks up."""
-
-    def __init__(self, count: Callable[[str], int | None]) -> None:
-        self._step = lru_cache(maxsize=1 << 17)(partial(_step, count))
-
-    def decode(self, span: str) -> str:
-        """The most probable reading of a lower-case span, which may be several words or none."""
-        paths: Paths = {BREAK: (0.0, None)}
-        for certain, _, run, _ in _segments(span):
-            for character in run:
-                repeat_cost = STRETCHING_COST if len(run) > 2 else DOUBLING_COST
-                paths = self._advance(paths, character, repeat_cost)
-            # Within a few certain letters all paths meet, and the rest can't change the winner.
-            while certain and len(paths) > 1:
-                paths, certain = self._advance(paths, certain[0], DOUBLING_COST), certain[1:]
-            if certain:
-                ((context, (cost, trail)),) = paths.items()
-                paths = {(context + certain)[1 - ORDER :]: (cost, (trail, certain))}
-        letters, trail = [], paths[BREAK][1]
-        while trail:
-            trail, letter = trail
-            letters.append(letter)
-        return " ".join("".join(reversed(letters)).split())
-
-    def _advance(self, paths: Paths, character: str, repeat_cost: float) -> Paths:
-        limit, longer = min(map(itemgetter(0), paths.values())) + BEAM, {}
-        for context, (so_far, trail) in paths.items():
-            for letter, noise in _readings(character) if so_far <= limit else ():
-                following, surprise = self._step(context, letter)
-                cost = so_far + noise + surprise
-                if following not in longer or cost < longer[following][0]:
-                    longer[following] = cost, (trail, letter)
-                if letter == context[-1] and letter.isalpha():
-                    cost = so_far + repeat_cost
-                    if context not in longer or cost < longer[context][0]:
-                        longer[context] = cost, trail
-        return longer
-
-
 class Restorer:
     """Turns texts into the lower-case words that were probably meant, with single spaces.
 
-    `corrections` has the words of the spans that the counts in `head` alone would misread.
+    `corrections` has the `READINGS` of the spans that the counts in `head` alone would misread.
     """
 
-    def __init__(
-        self, head: dict[str, int], split: SpanSplitter, corrections: dict[str, str]
-    ) -> None:
+    def __init__(self, head: GramCounts, split: SpanSplitter, corrections: pa.Table) -> None:
         self._head, self._split, self._corrections = head, split, corrections
-        self._decoder = Decoder(head.get)
         self._translator = WordTranslator(split, self._restore_spans)
 
     def restore_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -266,82 +179,17 @@ class Restorer:
         """The same for pairs of a text and the corrections that it needs."""
         for batch in batches:
             texts, corrections = batch.flatten()
-            self._corrections = dict(zip(*map(each, corrections.flatten().flatten())))
+            self._corrections = pa.Table.from_struct_array(corrections.flatten())
             yield from self.restore_batches([texts])
 
     def __reduce__(self) -> tuple:
         return Restorer, (self._head, self._split, self._corrections)
 
     def _restore_spans(self, spans: pa.Array) -> Ragged:
-        def restore(span: str) -> str:
-            words = plain[1] if (plain := PLAIN.fullmatch(span)) else self._corrections.get(span)
-            if words is None:
-                words = self._decoder.decode(span)
-            return words and words + " "
-
-        return Ragged.of_bytes(pa.array(map(restore, each(spans)), pa.string()))
-
-
-@dataclass(frozen=True)
-class TailLookup:
-    """The steps before and after spans are joined to the counts that `head` lacks.
-
-    `marks` has a bit set for the checksum of every gram, which spares asking for most unseen ones.
-    """
-
-    head: dict[str, int]
-    marks: bytes
-
-    def requests(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """For each span, the grams beyond the head that any path through its lattice may need."""
-        for spans in batches:
-            yield pa.array(map(self._needed, each(spans)), pa.list_(pa.string()))
-
-    def corrections(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The spans that read differently with their `counts`, and their words."""
-        by_head = Decoder(self.head.get)
-        for batch in batches:
-            found = {}
-            for span, counts in zip(each(batch["span"]), batch["counts"]):
-                words = self._decode(span, dict(counts.as_py()))
-                if words != by_head.decode(span):
-                    found[span] = words
-            columns = [pa.array(list(part), pa.string()) for part in (found, found.values())]
-            yield pa.record_batch(columns, ["span", "words"])
-
-    def _decode(self, span: str, tail: dict[str, int]) -> str:
-        head = self.head
-        return Decoder(lambda gram: head.get(gram) or tail.get(gram)).decode(span)
-
-    def _needed(self, span: str) -> list[str]:
-        contexts, needed = {BREAK}, set()
-        for certain, _, run, _ in _segments(span):
-            for place, character in enumerate(certain or run):
-                if certain and len(contexts) == 1:
-                    contexts = {(contexts.pop() + certain[place:])[1 - ORDER :]}
-                    break
-                reached, grams = zip(*[self._moves(context, character) for context in contexts])
-                contexts = set().union(*reached)
-                needed.update(*grams)
-        return list(needed)
-
-    @cached_property
-    def _moves(self) -> Callable[[str, str], tuple[tuple[str, ...], tuple[str, ...]]]:
-        @lru_cache(maxsize=1 << 16)
-        def moves(context: str, character: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
-            letters = [letter for letter, _ in _readings(character)]
-            reached = [_following(context, letter) for letter in letters]
-            if context[-1] in letters:
-                reached.append(context)
-            endings = [context[start:] for start in range(len(context) + 1)]
-            grams = {ending + letter for ending in endings for letter in ("", *letters)}
-            return tuple(reached), tuple(filter(self._is_marked, grams.difference(self.head)))
-
-        return moves
-
-    def _is_marked(self, gram: str) -> bool:
-        byte, bit = divmod(crc32(gram.encode()) % (8 * len(self.marks)), 8)
-        return bool(self.marks[byte] >> bit & 1)
+        lattices = map(Lattices, slices([spans]))
+        parts = [some.decode(lambda grams, _: self._head[grams]) for some in lattices]
+        corrected = self._corrections["words"].take(pc.index_in(spans, self._corrections["span"]))
+        return Ragged.of_bytes(pc.coalesce(corrected, pa.chunked_array(parts, pa.string())))
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
@@ -357,13 +205,13 @@ def map_restored(
 
     The rows may have gained `CORRECTIONS`, which is to be dropped once the column has been used.
     """
-    shared, restore, source = {}, Restorer.restore_batches, whole_text()
+    shared, restore, source = READINGS.empty_table(), Restorer.restore_batches, whole_text()
     split = SpanSplitter(model.sought)
     if model.has_tail:
         corrections = _corrections(docs, split, model)
         (size,) = corrections.agg(F.sum(F.octet_length(F.concat("span", "words")))).first()
         if (size or 0) <= SHARED_CORRECTION_BYTES:
-            shared = dict(corrections.collect())
+            shared = corrections.toArrow()
         else:
             docs = _with_corrections(docs, split, corrections)
             restore, source = Restorer.restore_corrected, F.struct(source, CORRECTIONS)
@@ -377,35 +225,74 @@ def _in_turn(first: ArrayStep, then: ArrayStep, batches: Iterator[pa.Array]) ->
 
 def _corrections(docs: DataFrame, split: SpanSplitter, model: CharacterModel) -> DataFrame:
     """(span, words) for the spans of `docs` that the whole model reads otherwise than its head."""
-    lookup = TailLookup(model.head, _marks(model.grams))
-    texts = spread(docs.select(whole_text()))
-    spans = map_batches(texts, partial(_ambiguous_spans, split), "span string")
+    spark, texts = docs.sparkSession, spread(docs.select(whole_text()))
+    spans = map_batches(texts, partial(_ambiguous_spans, split), "text string")
     # Spans are few bytes for much work, so they are not left to be coalesced by size.
-    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(tasks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spans = spans.repartition(tasks, "span").distinct()
-    spans = materialize(spans.withColumn("id", _digest(F.col("span"))))
-    needed = map_column(docs.sparkSession, lookup.requests, F.col("span"), "array<string>")
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    unsettled = map_batches(
+        spans.repartition(tasks, "text").distinct(),
+        partial(_read_by_head, model.head, model.marks),
+        "text string, by_head string, needed array<long>",
+    )
+    unsettled = materialize(unsettled.withColumn("id", _digest(F.col("text"))))
     counts = (
-        spans.select("id", F.explode(needed).alias("gram"))
+        unsettled.select("id", F.explode("needed").alias("gram"))
         .join(model.grams, "gram")
-        .repartition(tasks, "id")
         .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("gram", "n"))).alias("counts"))
+        .agg(F.collect_list(F.struct("gram", "n")).alias("counts"))
     )
-    rows = counts.join(spans, "id").select("span", "counts")
-    return materialize(map_batches(rows, lookup.corrections, "span string, words string"))
+    rows = unsettled.join(counts, "id").select("text", "by_head", "counts")
+    step = partial(_read_with_tail, model.head)
+    return materialize(map_batches(rows, step, "span string, words string"))
+
+
+def _read_by_head(
+    head: GramCounts, marks: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The spans in which a path meets grams beyond the head, with a first reading and those."""
+
+    def count_and_note(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        counts = head[grams]
+        rows, missed = np.nonzero(counts == 0)[0], grams[counts == 0]
+        is_marked = marks[missed % FILTER_BITS // 64] >> missed % 64 & 1 == 1
+        needs.append(np.array([owners[rows[is_marked]], missed[is_marked]]))
+        return counts
+
+    for spans in slices(batches):
+        needs = [np.empty((2, 0), np.int64)]
+        read = spans.append_column("by_head", Lattices(spans["text"]).decode(count_and_note))
+        pairs = np.hstack(needs)
+        owners, grams = pairs[:, np.lexsort(pairs[::-1])]
+        is_new = run_starts(owners) | run_starts(grams)
+        needed = Ragged.of_lengths(grams[is_new], np.bincount(owners[is_new], minlength=len(spans)))
+        yield read.append_column("needed", needed.to_lists()).filter(needed.lengths() > 0)
+
+
+def _read_with_tail(
+    head: GramCounts, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for spans in slices(batches):
+        grams, counts = (column.to_numpy() for column in spans["counts"].flatten().flatten())
+        grams, firsts = np.unique(grams, return_index=True)
+        tail = GramCounts(grams, counts[firsts])
+        words = Lattices(spans["text"]).decode(lambda asked, _: head[asked] + tail[asked])
+        differs = pc.not_equal(words, spans["by_head"])
+        yield pa.record_batch([spans["text"], words], READINGS).filter(differs)
 
 
 def _with_corrections(docs: DataFrame, split: SpanSplitter, corrections: DataFrame) -> DataFrame:
-    texts = spread(docs.select(whole_text())).withColumn("_digest", _digest(F.col("text")))
+    """Join each text to the corrections that it needs. Common spans and texts are salted."""
+    digest = _digest(whole_text()).alias("digest")
+    texts = spread(docs.select(whole_text(), digest))
+    step = partial(_ambiguous_spans_by_text, split)
+    spans = map_batches(texts, step, "digest binary, span string")
     by_text = (
-        map_batches(texts, partial(_ambiguous_spans_by_text, split), "_digest binary, span string")
-        .join(corrections, "span")
-        .groupBy("_digest")
+        lookup_join(spans, corrections, "span")
+        .groupBy("digest")
         .agg(F.collect_set(F.struct("span", "words")).alias(CORRECTIONS))
     )
-    return docs.join(by_text, _digest(whole_text()) == F.col("_digest"), "left").drop("_digest")
+    boxed = docs.select(F.struct("*").alias("row"), digest)
+    return lookup_join(boxed, by_text, "digest", "left").select("row.*", CORRECTIONS)
 
 
 def _digest(text: Column) -> Column:
@@ -414,53 +301,22 @@ def _digest(text: Column) -> Column:
     return F.when(is_short, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
 
 
-def _marks(grams: DataFrame) -> bytes:
+def _marks(grams: DataFrame) -> np.ndarray:
     filled = (
-        grams.select((F.crc32(F.col("gram").cast("binary")) % FILTER_BITS).alias("bit"))
+        grams.select(F.pmod("gram", F.lit(FILTER_BITS)).alias("bit"))
         .groupBy(F.expr("bit div 64").alias("place"))
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
         .toArrow()
     )
-    marks = np.zeros(FILTER_BITS // 64, "<i8")
+    marks = np.zeros(FILTER_BITS // 64, np.int64)
     marks[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return marks.tobytes()
-
-
-def _following(context: str, letter: str) -> str:
-    return BREAK if letter == BREAK else (context + letter)[1 - ORDER :]
-
-
-def _step(count: Callable[[str], int | None], context: str, letter: str) -> tuple[str, float]:
-    """The context after a letter, and how unlikely the letter is after the ones before it."""
-    if not letter or letter == context == BREAK:
-        return context, 0.0
-    probability = UNSEEN_CHARACTER
-    for start in range(len(context), -1, -1):
-        if seen := count(context[start:]):
-            share = (count(context[start:] + letter) or 0) / seen
-            probability += TRUST_IN_CONTEXT * (share - probability)
-    return _following(context, letter), -log(probability)
-
-
-@lru_cache(maxsize=4096)
-def _readings(character: str) -> tuple[tuple[str, float], ...]:
-    """What a character may stand for, and at what cost. The empty reading drops it."""
-    lookalikes = tuple((letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, ""))
-    if category(character)[0] in "LMN":
-        return ((character, 0.0), *lookalikes)
-    dropping = {" ": SPACING_COST, GAP: CHUNKING_COST}.get(character, SEPARATOR_COST)
-    return ((BREAK, 0.0), ("", dropping), *lookalikes)
-
-
-def _segments(span: str) -> list[tuple[str, ...]]:
-    return SEGMENT.findall(BETWEEN_CHUNKS.sub(GAP, span) + "\n")
+    return marks
 
 
-@lru_cache(maxsize=1)
+@cache
 def _outline_table() -> np.ndarray:
     """For each code point, the one that stands for all that look like it, or 0 for a mute sign."""
-    table = np.arange(0x110000, dtype="<u4")
-    table *= np.fromiter((category(chr(point))[0] in "LMN" for point in range(len(table))), bool)
+    table = np.arange(0x110000, dtype="<u4") * (character_kinds() != SIGN)
     for sign, letters in LOOKALIKES.items():
         table[list(map(ord, sign + letters))] = ord(letters[0])
     return table
@@ -468,13 +324,11 @@ def _outline_table() -> np.ndarray:
 
 def _outlines(words: pa.Array) -> pa.Array:
     """What words share with their disguises: no mute signs or repeats, and look-alikes as one."""
-    text = Ragged.of_bytes(words).values.tobytes().decode()
-    points = _outline_table()[np.frombuffer(text.encode("utf-32-le"), "<u4")]
-    letters = Ragged.of_lengths(points, pc.utf8_length(words).to_numpy()).where(points > 0)
+    typed = Ragged.of_code_points(words)
+    points = _outline_table()[typed.values]
+    letters = typed.with_values(points).where(points > 0)
     kept = letters.where(run_starts(letters.values) | run_starts(letters.owners()))
-    sizes = kept.with_values(np.digitize(kept.values, [0, 0x80, 0x800, 0x10000])).sums()
-    utf8 = np.frombuffer(kept.values.tobytes().decode("utf-32-le").encode(), np.uint8)
-    return Ragged.of_lengths(utf8, sizes).to_strings()
+    return kept.code_points_to_strings()
 
 
 def _joined_outlines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -488,14 +342,15 @@ def _among(values: pa.Array, others: pa.Array) -> np.ndarray:
 
 
 def _is_ambiguous(spans: pa.Array) -> np.ndarray:
-    return np.fromiter((not PLAIN.fullmatch(span) for span in each(spans)), bool, len(spans))
+    parts = [Lattices(some).are_ambiguous() for some in slices([spans])]
+    return np.concatenate([np.empty(0, bool), *parts])
 
 
 def _ambiguous_spans(
     split: SpanSplitter, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for spans, _ in word_blocks(batches, split):
-        yield pa.record_batch({"span": spans.filter(_is_ambiguous(spans))})
+        yield pa.record_batch({"text": spans.filter(_is_ambiguous(spans))})
 
 
 def _ambiguous_spans_by_text(
@@ -505,8 +360,8 @@ def _ambiguous_spans_by_text(
         is_ambiguous = _is_ambiguous(spans)
         for texts, numbers in parts:
             used = numbers.where(is_ambiguous[numbers.values])
-            digests = texts["_digest"].take(used.owners())
-            yield pa.record_batch({"_digest": digests, "span": spans.take(used.values)})
+            digests = texts["digest"].take(used.owners())
+            yield pa.record_batch({"digest": digests, "span": spans.take(used.values)})
 
 
 def _count_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -516,13 +371,9 @@ def _count_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"span": bare, "n": counts})
 
 
-def _count_longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each character of the words, and each word's end, the longest n-gram that ends there."""
-    for batch in batches:
-        counts: dict[str, int] = {}
-        for word, times in zip(each(batch["word"]), batch["n"].to_pylist()):
-            padded = BREAK + word + BREAK
-            for end in range(2, len(padded) + 1):
-                gram = padded[max(end - ORDER, 0) : end]
-                counts[gram] = counts.get(gram, 0) + times
-        yield pa.record_batch({"gram": list(counts), "n": list(counts.values())})
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in slices(batches, 1 << 17):
+        grams, owners = word_grams(words["text"])
+        counted = pa.table({"gram": grams, "n": words["n"].take(owners)})
+        sums = counted.group_by("gram", use_threads=False).aggregate([("n", "sum")])
+        yield from sums.rename_columns({"n_sum": "n"}).to_batches()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import numpy.typing as npt
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def of_code_points(cls, texts: pa.Array) -> Ragged:
+        """The code points of Arrow strings without nulls."""
+        utf32 = cls.of_bytes(texts).values.tobytes().decode().encode("utf-32-le")
+        return cls.of_lengths(np.frombuffer(utf32, "<u4"), pc.utf8_length(texts).to_numpy())
+
     @classmethod
     def stack(cls, parts: Sequence[Ragged]) -> Ragged:
         """The rows of all parts, one after the other."""
@@ -94,6 +101,13 @@ class Ragged:
         """Rows of valid UTF-8 as strings."""
         return self.to_binary().view(pa.string())
 
+    def code_points_to_strings(self) -> pa.Array:
+        """Rows of code points as strings."""
+        text = self.values.astype("<u4", copy=False).tobytes().decode("utf-32-le")
+        utf8 = np.frombuffer(text.encode(), np.uint8)
+        starts = np.append(np.flatnonzero(utf8 & 0xC0 != 0x80), len(utf8))
+        return Ragged(utf8, starts[self.offsets]).to_strings()
+
     def _wide(self) -> np.dtype:
         return np.dtype(f"{self.values.dtype.kind}8")
 

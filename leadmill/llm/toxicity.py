@@ -27,9 +27,9 @@ from leadmill.sources.files import materialize
 
 TOXIC_FROM = 0.5
 MAX_TRAINING_ROWS = 30_000
-MAX_TERMS = 50_000
 STEM_LENGTHS = (4, 5, 6, 7)
 FINGERPRINTS = 3
+TERM_COUNTS = "term string, toxic long, clean long"
 
 # A term counts if it is this many times more common in toxic text, and if the log-likelihood
 # ratio against chance is at least the second figure.
@@ -108,7 +108,7 @@ def fit_toxicity(
     """Learn spelling from all of `docs`, and toxicity from at most `max_rows` of `labels`.
 
     `labels` is (doc_id, label), where 1 means toxic. Null labels are ignored. Without any label,
-    every text scores below 0.5.
+    every text scores below 0.5. The lexicon has every term that is significant in those rows.
     """
     characters = CharacterModel.fit(docs)
     restored = restore_texts(labelled_sample(docs, labels, max_rows), characters)
@@ -126,7 +126,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`: the probability that each whole text is toxic.
 
     A null or empty text scores like any other without a toxic term, and equal texts score the same.
-    Every row is kept with all its columns; one called `toxicity` is replaced.
+    Every row is kept with all its columns; one called `toxicity` is replaced. No rows give none.
     """
     rows, scores = _scores(docs, model)
     return spread(rows).withColumn("toxicity", scores).drop(CORRECTIONS)
@@ -196,21 +196,21 @@ def _fingerprint_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _fit_lexicon(sample: DataFrame) -> Lexicon:
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean")]
-    counts = map_batches(sample, _count_terms, "term string, toxic long, clean long")
+    counts = map_batches(sample, _count_terms, TERM_COUNTS)
     counts = materialize(counts.groupBy("term").agg(*totals))
     toxic, clean = counts.agg(*totals).first()
     share = (toxic + 1) / (toxic + clean + 2)
-    lift = F.col("toxic") / share / (F.greatest("clean", F.lit(1)) / (1 - share))
-    table = (
-        counts.where((F.col("toxic") > 1) & (lift >= min(MIN_LIFT, 1 / share)))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
-        .limit(MAX_TERMS)
-        .toArrow()
-    )
+    telling = map_batches(counts, partial(_telling_terms, share), TERM_COUNTS)
+    table = telling.toArrow().sort_by("term")
     columns = (table[name].to_numpy() for name in ("toxic", "clean"))
-    likely = Lexicon(table["term"].combine_chunks(), *columns, share)
-    useful = likely.without_one(0).weights[:-1] > 0
-    return Lexicon(likely.terms.filter(useful), likely.toxic[useful], likely.clean[useful], share)
+    return Lexicon(table["term"].combine_chunks(), *columns, share)
+
+
+def _telling_terms(share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All terms that count, or that would if one clean document were left out."""
+    for terms in batches:
+        found = Lexicon(terms["term"], terms["toxic"].to_numpy(), terms["clean"].to_numpy(), share)
+        yield terms.filter((found.toxic > 1) & (found.without_one(0).weights[:-1] > 0))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

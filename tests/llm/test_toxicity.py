@@ -1,17 +1,21 @@
 """Restoring disguised words, and toxicity on held-out texts. Insults and disguises are made up."""
 
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.llm import deobfuscation
+from leadmill.llm import deobfuscation, queries, toxicity
 from leadmill.llm.deobfuscation import CharacterModel, restore_texts
 from leadmill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, labels, prose, varied_texts
 from tests.support.compare import rows_of
+from tests.support.settings import configured
 
 INSULTS = ("slimeball", "dolt", "nitwit", "oaf")
+HALVES = ("abcdefghijklm", "nopqrstuvwxyz")
 DISGUISES = {
     "plain": str,
     "leetspeak": lambda word: word.translate(str.maketrans("aeiost", "@310$7")),
@@ -137,6 +141,42 @@ def test_readings_do_not_depend_on_how_many_grams_tasks_hold(spark, monkeypatch,
     assert split.has_tail and not whole.has_tail
 
 
+@pytest.mark.parametrize("joined", [False, True])
+def test_columns_named_like_helpers_come_back_unchanged(spark, model, monkeypatch, joined):
+    monkeypatch.setattr(deobfuscation, "SHARED_CORRECTION_BYTES", -1 if joined else 1 << 20)
+    own = dict.fromkeys(["_corrections", "_digest", "digest", "row", "_salt", "a.b"], F.lit("own"))
+    docs = documents(spark, [(1, prose(800) + " g00d"), (2, None)]).withColumns(own)
+    split = replace(model, characters=CharacterModel.fit(docs, head_grams=20))
+    kept = drop_toxic(docs, split)
+    assert kept.columns == docs.columns and rows_of(kept) == rows_of(docs)
+
+
+def test_copies_of_one_text_get_their_corrections_in_many_tasks(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "SHARED_CORRECTION_BYTES", 0)
+    characters = CharacterModel.fit(documents(spark, enumerate(map(insulting, range(40)))), 20)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        copies = restore_texts(documents(spark, enumerate(["n1tw!t"] * 800)), characters)
+        tasks = copies.groupBy(F.spark_partition_id(), "restored").count().collect()
+    assert all(words == "nitwit" and rows < 300 for _, words, rows in tasks)
+
+
+def test_every_significant_term_counts_however_many_there_are(spark):
+    rng = random.Random(0)
+    insults, praise = (["".join(rng.sample(kind, 9)) for _ in range(16_000)] for kind in HALVES)
+    rows = [(1, " ".join(insults)), (0, " ".join(praise))] * 20
+    lexicon = toxicity._fit_lexicon(spark.createDataFrame(rows, "label int, text string"))
+    telling = set(lexicon.terms.filter(lexicon.weights[:-1] > 0).to_pylist())
+    assert len(telling) > 60_000 and all(f"{word} " in telling for word in insults)
+
+
+def test_held_out_labels_of_the_sample_documents_are_predicted(spark, sample_dumps):
+    folder = str(Path(sample_dumps).with_name("sf0.1"))
+    scored = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = scored.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.88 and flagged[0] < 0.01
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     blank = fit_toxicity(documents(spark, []), labels(spark, []))
     assert max(scores(spark, [None, "d0lt", insulting(1)], blank)) < 0.5
