@@ -232,24 +232,27 @@ def _corrections(docs: DataFrame, split: SpanSplitter, model: CharacterModel) ->
     unsettled = map_batches(
         spans.repartition(tasks, "text").distinct(),
         partial(_read_by_head, model.head, model.marks),
-        "text string, by_head string, needed array<long>",
+        "spans array<string>, by_head array<string>, needed array<long>",
     )
-    unsettled = materialize(unsettled.withColumn("id", _digest(F.col("text"))))
+    unsettled = materialize(unsettled.withColumn("block", F.monotonically_increasing_id()))
     counts = (
-        unsettled.select("id", F.explode("needed").alias("gram"))
+        unsettled.select("block", F.explode("needed").alias("gram"))
         .join(model.grams, "gram")
-        .groupBy("id")
+        .groupBy("block")
         .agg(F.collect_list(F.struct("gram", "n")).alias("counts"))
     )
-    rows = unsettled.join(counts, "id").select("text", "by_head", "counts")
+    blocks = unsettled.join(counts, "block").select("spans", "by_head", "counts")
     step = partial(_read_with_tail, model.head)
-    return materialize(map_batches(rows, step, "span string, words string"))
+    return materialize(map_batches(blocks, step, "span string, words string"))
 
 
 def _read_by_head(
     head: GramCounts, marks: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The spans in which a path meets grams beyond the head, with a first reading and those."""
+    """A row for each block of spans in which paths meet grams beyond the head.
+
+    It has those spans, their readings without such grams, and each of the grams once.
+    """
 
     def count_and_note(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
         counts = head[grams]
@@ -258,26 +261,23 @@ def _read_by_head(
         needs.append(np.array([owners[rows[is_marked]], missed[is_marked]]))
         return counts
 
-    for spans in slices(batches):
+    for spans in slices(batch["text"] for batch in batches):
         needs = [np.empty((2, 0), np.int64)]
-        read = spans.append_column("by_head", Lattices(spans["text"]).decode(count_and_note))
-        pairs = np.hstack(needs)
-        owners, grams = pairs[:, np.lexsort(pairs[::-1])]
-        is_new = run_starts(owners) | run_starts(grams)
-        needed = Ragged.of_lengths(grams[is_new], np.bincount(owners[is_new], minlength=len(spans)))
-        yield read.append_column("needed", needed.to_lists()).filter(needed.lengths() > 0)
+        readings = Lattices(spans).decode(count_and_note)
+        asking, needed = map(np.unique, np.hstack(needs))
+        block = spans.take(asking), readings.take(asking), pa.array(needed)
+        row = [regroup(items, [len(items)]) for items in block]
+        yield pa.record_batch(row, ["spans", "by_head", "needed"])
 
 
 def _read_with_tail(
     head: GramCounts, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for spans in slices(batches):
-        grams, counts = (column.to_numpy() for column in spans["counts"].flatten().flatten())
-        grams, firsts = np.unique(grams, return_index=True)
-        tail = GramCounts(grams, counts[firsts])
-        words = Lattices(spans["text"]).decode(lambda asked, _: head[asked] + tail[asked])
-        differs = pc.not_equal(words, spans["by_head"])
-        yield pa.record_batch([spans["text"], words], READINGS).filter(differs)
+    for block in (row for batch in batches for row in zip(*batch.columns)):
+        spans, by_head, counts = (items.values for items in block)
+        tail = GramCounts(*(column.to_numpy() for column in counts.flatten()))
+        words = Lattices(spans).decode(lambda asked, _: head[asked] + tail[asked])
+        yield pa.record_batch([spans, words], READINGS).filter(pc.not_equal(words, by_head))
 
 
 def _with_corrections(docs: DataFrame, split: SpanSplitter, corrections: DataFrame) -> DataFrame:

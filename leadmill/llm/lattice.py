@@ -161,8 +161,11 @@ class Lattices:
         grams = _extended(before, letters)
         same = grams[:, 0] == before[:, 1]
         written = np.flatnonzero((letters != DROPPED) & ~(same & (letters == BREAK)))
-        asked = np.hstack([before[written], grams[written]])
-        added[written] += _surprises(counts(asked, self._owners[places[sources[written]]]))
+        # Once all paths have met, the price of a certain letter can't change the winner.
+        is_alone = run_starts(places) & run_starts(places[::-1])[::-1]
+        priced = written[(self._doubts[places] | ~is_alone)[sources[written]]]
+        asked = np.hstack([before[priced], grams[priced]])
+        added[priced] += _surprises(counts(asked, self._owners[places[sources[priced]]]))
         after = before.copy()
         after[written] = _context_of(grams[written], letters[written])
         repeats = sources[same & (character_kinds()[letters] == LETTER)]
