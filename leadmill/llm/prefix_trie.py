@@ -7,7 +7,7 @@ its children's totals from a priority queue and posts its own for its parent. Th
 runs across the roots of the shards, and the shards that have others below them take in the result.
 
 A shard is a connected part of the trie with at most `SHARD_LEVELS` levels, none of which has more
-nodes than the square root of the number of conversations, however many share a prefix.
+nodes than the cube root of the number of conversations, however many share a prefix.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import batched, groupby
-from math import isqrt
+from math import cbrt, ceil
 from operator import itemgetter
 
 import pyarrow as pa
@@ -168,9 +168,10 @@ def _steps(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 def _sharded_nodes(steps: DataFrame, shard_levels: int) -> DataFrame:
     """One row per node, with its shard and with `TOTALS` that count only itself.
 
-    A shard starts every `shard_levels` levels, and where a path leaves the crowded nodes.
+    A shard starts every `shard_levels` levels, and where the members on a path fall to the
+    square of `width` and then to `width`, which is thus the most nodes that a level of it has.
     """
-    crowd = isqrt(steps.where(F.col("depth") == 0).count())
+    width = ceil(cbrt(steps.where(F.col("depth") == 0).count()))
     shared = materialize(
         steps.groupBy("node")
         .agg(
@@ -180,9 +181,8 @@ def _sharded_nodes(steps: DataFrame, shard_levels: int) -> DataFrame:
         )
         .where(F.col("n_convs") > 1)
     )
-    stretch = Window.partitionBy(
-        "conv_id", F.expr(f"depth div {shard_levels:d}"), F.col("n_convs") > crowd
-    )
+    crowding = (F.col("n_convs") > members for members in (width, width**2))
+    stretch = Window.partitionBy("conv_id", F.expr(f"depth div {shard_levels:d}"), *crowding)
     nodes = (
         lookup_join(steps, shared, "node", "left")
         .fillna(1, "n_convs")
