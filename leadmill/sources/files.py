@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -21,12 +23,28 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its file system and from the root."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def file_name(uri: Column) -> Column:
+    """The name of a file as it is written, from the escaped URI that a scan gives for it."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names of what lies directly in a folder."""
     file_system, path = _resolve(spark, folder)
     return {status.getPath().getName() for status in file_system.listStatus(path)}
 
 
+def escape_glob(location: str) -> str:
+    """A pattern that matches just this location."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern, if any does."""
     file_system, path = _resolve(spark, pattern)
@@ -51,6 +69,18 @@ def create_json(spark: SparkSession, location: str, content: Any) -> None:
     create(spark, location, json.dumps(content, indent=1, default=str).encode())
 
 
+def last_record(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """The latest of the numbered JSON files in a folder, if it has any."""
+    location = last_match(spark, f"{folder}/*.json")
+    return read_json(spark, location) if location else None
+
+
+def add_record(spark: SparkSession, folder: str, content: Mapping[str, Any]) -> None:
+    """`create` the next numbered JSON file in a folder, with that number as its `run`."""
+    number = (last_record(spark, folder) or {}).get("run", 0) + 1
+    create_json(spark, f"{folder}/{number:08d}.json", {"run": number, **content})
+
+
 def create(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a small file that appears whole or not at all. An existing file is an error."""
     file_system, path = _resolve(spark, location)
@@ -69,6 +99,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def replace_content(spark: SparkSession, location: str, draft: str) -> None:
+    """Give a file the content of a draft on the same file system, in one step on HDFS."""
+    hadoop, (_, path) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, location)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(path.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(full_path(spark, draft)), path, options)
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in `parent`, which is removed again at the end."""
+    location = f"{parent}/draft-{uuid4().hex}"
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the cluster's shared space.
 
@@ -92,12 +143,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared space and continue from there.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into shared space and continue from there, in their or another session.
 
     The copy outlives lost executors, cuts the lineage and shows the planner its real size.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     location = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

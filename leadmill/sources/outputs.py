@@ -63,11 +63,8 @@ class Outputs:
     def report(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a run's figures and keep them as the next numbered file in `_reports/<name>`."""
         log.info("%s: %s", name, figures)
-        number = (self.last_report(name) or {}).get("run", 0) + 1
-        location = f"{self.location}/_reports/{name}/{number:08d}.json"
-        files.create_json(self.spark, location, {"run": number, **figures})
+        files.add_record(self.spark, f"{self.location}/_reports/{name}", figures)
 
     def last_report(self, name: str) -> dict[str, Any] | None:
         """The figures that the latest run reported for an output, if any."""
-        location = files.last_match(self.spark, f"{self.location}/_reports/{name}/*.json")
-        return files.read_json(self.spark, location) if location else None
+        return files.last_record(self.spark, f"{self.location}/_reports/{name}")
