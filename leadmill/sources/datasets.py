@@ -88,14 +88,28 @@ class Dataset:
             paths = [path for path in paths if _is_in(path, partitions)]
         return self._read(paths)
 
+    def rewritten_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that went since a commit, and of those that came.
+
+        Raises `FileNotFoundError` if the former have expired.
+        """
+        then = set(_read_commit(self.spark, self._commit_file(number)).files)
+        now = self.head().files
+        gone = sorted(then.difference(now))
+        if not all(files.exists(self.spark, f"{self.location}/{path}") for path in gone):
+            raise FileNotFoundError(f"{self.location} no longer has all files of commit {number}")
+        return self._read(gone), self._read([path for path in now if path not in then])
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the whole content."""
         self._commit(self.head(), [], rows, tag)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str | int], tag: str | None = None
+    ) -> None:
         """Make `rows` the content of the named partitions and leave the others alone."""
         head = self.head()
-        self._commit(head, [path for path in head.files if not _is_in(path, partitions)], rows)
+        self._commit(head, [path for path in head.files if not _is_in(path, partitions)], rows, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add `rows` without rewriting anything."""
@@ -116,17 +130,11 @@ class Dataset:
         kept = [path for path in head.files if path not in stale]
         self._commit(head, kept, change(self._read(sorted(stale))), tag)
 
-    def compact(
-        self, order_by: Sequence[str], since: int = 1, fold: Transform = lambda rows: rows
-    ) -> None:
-        """Rewrite the many small files that batches leave as few, cut by ranges of `order_by`.
-
-        Only the files from commit number `since` on are taken, and their rows pass through `fold`.
-        """
+    def compact(self, order_by: Sequence[str]) -> None:
+        """Rewrite the many small files that batches leave as few, cut by ranges of `order_by`."""
         head = self.head()
-        older = [path for path in head.files if path < f"data/{since:08d}"]
-        rows = fold(self._read(sorted(set(head.files) - set(older)))).repartitionByRange(*order_by)
-        self._commit(head, older, rows.sortWithinPartitions(*order_by), head.tag)
+        rows = self._read(head.files).repartitionByRange(*order_by)
+        self._commit(head, [], rows.sortWithinPartitions(*order_by), head.tag)
 
     def superseded_files(self) -> list[str]:
         """The data files left over from earlier commits and failed writes."""
@@ -183,5 +191,5 @@ def _relative(uri: str) -> str:
     return "data/" + unquote(uri.rpartition("/data/")[2])
 
 
-def _is_in(path: str, partitions: Collection[str]) -> bool:
+def _is_in(path: str, partitions: Collection[str | int]) -> bool:
     return any(f"/part={value}/" in path for value in partitions)

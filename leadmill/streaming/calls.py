@@ -15,14 +15,14 @@ from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
-from leadmill.streaming.change_log import ChangeLog, in_key_order
-from leadmill.streaming.corrections import adjust_totals, follow_versions
+from leadmill.streaming.batch_folder import BatchFolder
+from leadmill.streaming.corrections import deliveries, keep_totals, latest_versions
 from leadmill.streaming.runner import Landing
 
-# A row that `resets` voids the lead's rows from earlier commits; without a dispid it is no call.
+# A row that `resets` voids the lead's rows from earlier batches; without a dispid it is no call.
 LAST_AGENT_LOG = """
     dealid bigint, call_date date, dispid bigint, userid bigint, agent_first string,
-    agent_last string, commit int, resets boolean"""
+    agent_last string, resets boolean"""
 LEAD_CALL_LOG = "dealid bigint, call_date date, dispid bigint, userid bigint, copies bigint"
 DAILY_OUTCOME_SCHEMA = """
     call_date date, role string, sentiment string, contact_type string, calls bigint"""
@@ -61,17 +61,18 @@ def stream_last_agent(
     standing call was corrected to an earlier day or away; the lead then falls back to its next
     call, or loses its row.
     """
-    result = _last_agent_log(spark, output_dir)
-    history = ChangeLog(spark, f"{result.table.location}/calls", LEAD_CALL_LOG, _net_calls)
+    result = _last_agents(spark, output_dir)
+    history = BatchFolder(spark, f"{output_dir}/live_last_agent/calls", LEAD_CALL_LOG)
 
     def candidates(calls: DataFrame, copies: int) -> DataFrame:
         own = calls.dropna(subset="dealid").select("dealid", "call_date", "dispid", "userid")
-        return own.withColumn("copies", F.lit(copies))
+        return own.withColumn("copies", F.lit(copies).cast("bigint"))
 
-    def refresh(added: DataFrame, withdrawn: DataFrame, tag: str) -> None:
-        added, withdrawn = candidates(added, 1), candidates(withdrawn, -1)
-        history.append(added.union(withdrawn), tag)
-        standing = result.read(withdrawn.select("dealid").distinct())
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        added = candidates(changed.select("dispid", "new.*"), 1)
+        withdrawn = candidates(changed.select("dispid", "old.*"), -1)
+        history.write(added.union(withdrawn), batch_id)
+        standing = _newest_since_reset(_of_leads(result, withdrawn))
         corrected = standing.join(withdrawn, ["dealid", "dispid"], "left_semi")
         # The corrected call competes once more. If it still wins, nothing in the batch replaces it.
         is_new = F.col("copies") > 0
@@ -86,22 +87,23 @@ def stream_last_agent(
         )
         unseated = contest.where(~is_new).select("dealid", "resets")
         rows = contest.where(is_new).unionByName(unseated, allowMissingColumns=True)
-        rows = rows.unionByName(history.read(unseated.select("dealid")), allowMissingColumns=True)
+        rows = rows.unionByName(_net_calls(_of_leads(history, unseated)), allowMissingColumns=True)
         named = log.with_agent_names(rows, read_dump(spark, input_dir, "agents"))
-        result.append(named.withColumn("commit", F.lit(result.table.head().number)), tag)
+        result.write(_newest_since_reset(named.withColumn("batch", F.lit(batch_id))), batch_id)
 
     # Office work is kept as a call of no lead, since it may correct an earlier version.
     lead = F.when(is_lead_facing("outcome", rules), F.col("dealid")).alias("dealid")
     calls = log.parse_calls(landing.read(spark, "activity"))
     records = calls.select("dispid", "loaded_at", lead, "call_date", "userid")
-    follow_versions(landing, records, "dispid", result.table, refresh)
+    checkpoint = f"{output_dir}/live_last_agent/checkpoint"
+    landing.run_updates(latest_versions(records, "dispid"), apply, checkpoint)
     return live_last_agents(spark, output_dir)
 
 
 def live_last_agents(spark: SparkSession, stream_dir: str) -> DataFrame:
     """Each lead's last agent as of the latest batch of a `stream_last_agent`."""
-    current = _last_agent_log(spark, stream_dir).read().where(F.col("dispid").isNotNull())
-    return current.drop("dispid", "commit", "resets")
+    current = _newest_since_reset(_last_agents(spark, stream_dir).read())
+    return current.where(F.col("dispid").isNotNull()).drop("dispid", "resets")
 
 
 def stream_daily_outcomes(
@@ -115,7 +117,7 @@ def stream_daily_outcomes(
     group = ("call_date", "role", "sentiment", "contact_type")
     calls = log.classify_calls(landing.read(spark, "activity"), rules)
     records = calls.select("dispid", "loaded_at", *group)
-    follow_versions(landing, records, "dispid", table, adjust_totals(table, group, "calls"))
+    keep_totals(landing, latest_versions(records, "dispid"), table, group, "calls")
     return table.read()
 
 
@@ -123,51 +125,51 @@ def stream_call_spells(spark: SparkSession, landing: Landing, output_dir: str) -
     """Keep each lead's spells of calls, which end after more than a week of silence.
 
     A batch appends the stretches that its own calls form, without reading any lead's history.
-    Stretches are joined when they are read or folded, so a late call can join two spells.
+    Stretches are joined when they are read, so a late call can join two spells.
     """
     calls = log.parse_calls(landing.read(spark, "activity"))
     dated = calls.select("dispid", "dealid", "call_date").dropna()
-    spells = _spell_log(spark, output_dir)
-    seen = Dataset(spark, f"{spells.table.location}/calls", dated.schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        known = stored_matches(seen.read(), batch.select("dispid").distinct(), ["dispid"])
-        dates = materialize(
-            known.withColumn("is_new", F.lit(False))
-            .union(batch.withColumn("is_new", F.lit(True)))
-            .groupBy(*dated.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-        spells.append(_new_stretches(dates), f"batch {batch_id}")
-        seen.append(in_key_order(dates.where("is_new").drop("is_new"), "dispid"))
+    dates = (
+        deliveries(dated, "dispid", "dealid")
+        .select("dispid", "dealid", "earlier", F.inline(F.array_distinct("versions")))
+        .withColumn("is_new", ~F.array_contains("earlier.call_date", F.col("call_date")))
+        .drop("earlier")
+    )
+
+    def apply(updated: DataFrame, batch_id: int) -> None:
+        _stretches(spark, output_dir).write(_join_stretches(_new_stretches(updated)), batch_id)
 
-    landing.run_batches(dated, apply, f"{spells.table.location}/checkpoint")
+    landing.run_updates(dates, apply, f"{output_dir}/live_call_spells/checkpoint")
     return live_call_spells(spark, output_dir)
 
 
 def live_call_spells(spark: SparkSession, stream_dir: str) -> DataFrame:
     """All spells, open ones too, as of the latest batch of a `stream_call_spells`."""
-    stretches = _spell_log(spark, stream_dir).read().groupBy("dealid", "first_date")
-    return stretches.agg(F.max("last_date").alias("last_date"), F.sum("calls").alias("calls"))
+    spells = _join_stretches(_stretches(spark, stream_dir).read()).groupBy("dealid", "first_date")
+    return spells.agg(F.max("last_date").alias("last_date"), F.sum("calls").alias("calls"))
 
 
-def _last_agent_log(spark: SparkSession, output_dir: str) -> ChangeLog:
-    return ChangeLog(spark, f"{output_dir}/live_last_agent", LAST_AGENT_LOG, _newest_since_reset)
+def _last_agents(spark: SparkSession, output_dir: str) -> BatchFolder:
+    return BatchFolder(spark, f"{output_dir}/live_last_agent/changes", LAST_AGENT_LOG)
+
+
+def _of_leads(stored: BatchFolder, calls: DataFrame) -> DataFrame:
+    return stored_matches(stored.read(), calls.select("dealid").distinct(), ["dealid"])
 
 
 def _newest_since_reset(rows: DataFrame) -> DataFrame:
     call = F.struct("call_date", "dispid", "userid", "agent_first", "agent_last")
     summary = F.max("call").alias("call"), F.bool_or("resets").alias("resets")
-    last_reset = F.max(F.when(F.col("resets"), F.col("commit"))).over(Window.partitionBy("dealid"))
+    last_reset = F.max(F.when(F.col("resets"), F.col("batch"))).over(Window.partitionBy("dealid"))
     return (
         rows.withColumn("call", call)
-        .groupBy("dealid", "commit")
+        .groupBy("dealid", "batch")
         .agg(*summary)
         .withColumn("last_reset", F.zeroifnull(last_reset))
-        .where(F.col("commit") >= F.col("last_reset"))
+        .where(F.col("batch") >= F.col("last_reset"))
         .groupBy("dealid")
-        .agg(*summary, F.max("commit").alias("commit"))
-        .select("*", "call.*")
+        .agg(*summary)
+        .select("dealid", "call.*", "resets")
     )
 
 
@@ -176,8 +178,8 @@ def _net_calls(entries: DataFrame) -> DataFrame:
     return calls.agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
 
 
-def _spell_log(spark: SparkSession, output_dir: str) -> ChangeLog:
-    return ChangeLog(spark, f"{output_dir}/live_call_spells", SPELL_LOG, _join_stretches)
+def _stretches(spark: SparkSession, output_dir: str) -> BatchFolder:
+    return BatchFolder(spark, f"{output_dir}/live_call_spells/changes", SPELL_LOG)
 
 
 def _new_stretches(dates: DataFrame) -> DataFrame:

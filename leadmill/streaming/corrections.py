@@ -1,75 +1,67 @@
-"""Keeping a result right when records come again in newer versions."""
+"""Keeping a result right when records come again in newer versions.
+
+Spark's state store holds each record's versions. An aggregation emits only its new value, so every
+version is stamped with the time of its batch, which is the same when that batch is replayed. The
+stamps tell what the batch brought from what was known before, and so what must be taken back.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadmill.operators.versions import latest_per_key
 from leadmill.sources.datasets import Dataset
-from leadmill.sources.files import materialize
-from leadmill.streaming.change_log import ChangeLog
 from leadmill.streaming.runner import Landing
 
-# Gets the versions that a batch adds, those it withdraws, and a tag. It commits the result's new
-# state under that tag.
-Refresh = Callable[[DataFrame, DataFrame, str], None]
-
 
-def follow_versions(
-    landing: Landing, records: DataFrame, key: str, result: Dataset, refresh: Refresh
-) -> None:
-    """Run a stream in which only the version of a record with the latest loaded_at counts.
+def deliveries(records: DataFrame, *key: str) -> DataFrame:
+    """A stream of updates: for each key, all `versions` of its other columns and `earlier` ones.
 
-    `key` is the first column of `records`. The versions that count are logged beside the result.
-    The result is committed first and tagged with the batch, so a batch that is replayed after a
-    stop between the two commits finds the same changes, sees that the result has them, and
-    completes only the second.
+    Copies collapse before the shuffle, so a key's state grows only with its distinct deliveries.
     """
-    location, schema = f"{result.location}/versions", records.schema.toDDL()
-    versions = ChangeLog(result.spark, location, schema, lambda rows: latest_per_key(rows, key))
+    version, now = F.struct(*records.drop(*key).columns).alias("version"), F.current_timestamp()
+    stamped = F.collect_set(F.struct(version, "batch_time")).alias("stamped")
+    earlier = F.filter("stamped", lambda delivery: delivery["batch_time"] != now)
+    return (
+        records.withColumn("batch_time", now)
+        .groupBy(*key)
+        .agg(stamped)
+        .select(*key, F.col("stamped.version").alias("versions"), earlier.version.alias("earlier"))
+    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(_changes(versions.read(batch.select(key).distinct()), batch, key))
-        added = changes.select("new.*")
-        tag = f"batch {batch_id}"
-        if result.head().tag != tag:
-            refresh(added, changes.where(F.col("old").isNotNull()).select("old.*"), tag)
-        versions.append(added, tag)
 
-    landing.run_batches(records, apply, f"{result.location}/checkpoint")
+def latest_versions(records: DataFrame, key: str) -> DataFrame:
+    """A stream of updates: the `new` and any `old` version of each record that got a later one."""
+    by_age = records.select(key, "loaded_at", *records.drop(key, "loaded_at").columns)
+    return (
+        deliveries(by_age, key)
+        .select(key, F.array_max("versions").alias("new"), F.array_max("earlier").alias("old"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+    )
 
 
-def adjust_totals(totals: Dataset, group: Sequence[str], count: str) -> Refresh:
-    """A `Refresh` that keeps a table of totals per group by adding and subtracting the changes.
+def keep_totals(
+    landing: Landing, changes: DataFrame, totals: Dataset, group: Sequence[str], count: str
+) -> None:
+    """Run a stream of `latest_versions`, adding to and subtracting from a table of totals.
 
     The column `count` counts records and each further column sums theirs of that name. Records
-    with a null in the group are left out, and a group that loses its last record goes.
+    with a null in the group are left out, and a group that loses its last record goes. The table
+    is tagged with its batch, so one that is replayed isn't counted twice.
     """
     summed = [field for field in totals.schema if field.name not in group]
 
-    def signed(records: DataFrame, sign: int) -> DataFrame:
-        counted = records.dropna(subset=list(group)).withColumn(count, F.lit(1))
+    def signed(changed: DataFrame, side: str, sign: int) -> DataFrame:
+        counted = changed.select(f"{side}.*").dropna(subset=list(group)).withColumn(count, F.lit(1))
         return counted.select(*group, *((sign * F.col(f.name)).alias(f.name) for f in summed))
 
-    def refresh(added: DataFrame, withdrawn: DataFrame, tag: str) -> None:
-        entries = totals.read().unionByName(signed(added, 1)).unionByName(signed(withdrawn, -1))
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        if totals.head().tag == (tag := f"batch {batch_id}"):
+            return
+        entries = totals.read().union(signed(changed, "new", 1)).union(signed(changed, "old", -1))
         sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in summed]
         totals.replace(entries.groupBy(*group).agg(*sums).where(F.col(count) > 0), tag)
 
-    return refresh
-
-
-def _changes(known: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The structs `new` and `old` of each record for which the batch has a newer version."""
-    version = F.struct(*batch.columns)
-    return (
-        known.select(key, version.alias("old"))
-        .unionByName(batch.select(key, version.alias("new")), allowMissingColumns=True)
-        .groupBy(key)
-        .agg(*(F.max_by(side, f"{side}.loaded_at").alias(side) for side in ("old", "new")))
-        .where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
-        .drop(key)
-    )
+    landing.run_updates(changes, apply, f"{totals.location}/checkpoint")

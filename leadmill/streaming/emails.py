@@ -17,7 +17,7 @@ from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
-from leadmill.streaming.corrections import adjust_totals, follow_versions
+from leadmill.streaming.corrections import keep_totals, latest_versions
 from leadmill.streaming.runner import Landing
 
 ENGAGEMENT_SCHEMA = "email_id bigint, send_day date, sends bigint, read_sends bigint, opens bigint"
@@ -42,8 +42,8 @@ def stream_email_engagement(spark: SparkSession, landing: Landing, output_dir: s
         F.col("is_read").eqNullSafe("1").cast("int").alias("read_sends"),
         F.zeroifnull(whole_number("open_count")).alias("opens"),
     )
-    refresh = adjust_totals(table, ("email_id", "send_day"), "sends")
-    follow_versions(landing, sends, "send_id", table, refresh)
+    changes = latest_versions(sends, "send_id")
+    keep_totals(landing, changes, table, ("email_id", "send_day"), "sends")
     return table.read()
 
 

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from leadmill.session import SETTINGS
 from leadmill.sources import files
 from leadmill.sources.dumps import CRM_DIALECT
 from leadmill.sources.schemas import DUMP_SCHEMAS, parse_schema
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_SETTINGS = {name: value for name, value in SETTINGS.items() if ".stateStore." in name}
 
 
 @dataclass(frozen=True)
@@ -66,17 +68,38 @@ class Landing:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy)
         self.run(stream.sparkSession, writer, checkpoint_dir)
 
+    def run_updates(
+        self, state: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str
+    ) -> None:
+        """`run_batches` of the rows of a streaming aggregation that each batch has updated."""
+
+        def apply_stored(updated: DataFrame, batch_id: int) -> None:
+            # State is saved only if all rows are read, and its own session isn't adaptive.
+            apply(files.materialize(updated, state.sparkSession), batch_id)
+
+        self.run_batches(state, apply_stored, checkpoint_dir, output_mode="update")
+
     def run(self, spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
-        """Start or resume a stream and wait for it; a failed batch raises here."""
+        """Start or resume a stream, with its state on disk, and wait; a failed batch raises."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A stream copies the session's settings when it starts.
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        usual = {name: spark.conf.get(name, None) for name in (*STATE_SETTINGS, SHUFFLE_PARTITIONS)}
+        unset = {name: value for name, value in STATE_SETTINGS.items() if usual[name] is None}
+        partitions = self.state_partitions or usual[SHUFFLE_PARTITIONS]
+        _configure(spark, unset | {SHUFFLE_PARTITIONS: partitions})
         try:
             query = writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
         finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+            _configure(spark, usual)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | int | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

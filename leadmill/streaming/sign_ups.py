@@ -10,7 +10,7 @@ from leadmill.operators.merge import stored_matches
 from leadmill.plans.leads.feeds import clean_sign_ups
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
-from leadmill.streaming.change_log import ChangeLog, in_key_order
+from leadmill.streaming.batch_folder import BatchFolder, in_key_order
 from leadmill.streaming.runner import Landing
 
 SIGN_UP_SCHEMA = """
@@ -24,9 +24,8 @@ def stream_form_leads(
     """Keep one row per email that signed up: its first sign-up, and how many there were.
 
     known_dealid is the lowest lead that the CRM already has under that email. A batch appends the
-    rows of its own emails. They hold whole counts, not increments, so the highest is the current.
+    rows of its own emails. They hold whole counts, not increments, so the latest is the current.
     """
-    result = _sign_up_log(spark, output_dir)
     first_leads = (
         read_dump(spark, input_dir, "deals")
         .groupBy(valid_email("email_address").alias("email"))
@@ -45,24 +44,20 @@ def stream_form_leads(
     )
 
     def apply(updated: DataFrame, batch_id: int) -> None:
-        updated = materialize(updated)
         emails = updated.select("email")
         rows = updated.join(stored_matches(known, emails, ["email"]), "email", "left")
-        result.append(rows, f"batch {batch_id}")
+        _sign_ups(spark, output_dir).write(rows, batch_id)
 
-    landing.run_batches(people, apply, f"{result.table.location}/checkpoint", output_mode="update")
+    landing.run_updates(people, apply, f"{output_dir}/live_form_leads/checkpoint")
     return live_form_leads(spark, output_dir)
 
 
 def live_form_leads(spark: SparkSession, stream_dir: str) -> DataFrame:
     """Each email's sign-up as of the latest batch of a `stream_form_leads`."""
-    return _sign_up_log(spark, stream_dir).read()
+    state = F.struct("record_id", "full_name", "phone", "submissions", "known_dealid")
+    by_email = _sign_ups(spark, stream_dir).read().groupBy("email")
+    return by_email.agg(F.max_by(state, "batch").alias("state")).select("email", "state.*")
 
 
-def _sign_up_log(spark: SparkSession, stream_dir: str) -> ChangeLog:
-    return ChangeLog(spark, f"{stream_dir}/live_form_leads", SIGN_UP_SCHEMA, _highest_counts)
-
-
-def _highest_counts(changes: DataFrame) -> DataFrame:
-    state = F.struct("submissions", "record_id", "full_name", "phone", "known_dealid")
-    return changes.groupBy("email").agg(F.max(state).alias("state")).select("email", "state.*")
+def _sign_ups(spark: SparkSession, stream_dir: str) -> BatchFolder:
+    return BatchFolder(spark, f"{stream_dir}/live_form_leads/changes", SIGN_UP_SCHEMA)

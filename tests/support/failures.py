@@ -1,5 +1,6 @@
 """Stopping a job at the worst moment: after it wrote its data and before it commits."""
 
+from contextlib import contextmanager
 from unittest import mock
 
 from leadmill.sources import files
@@ -10,12 +11,26 @@ class Stopped(Exception):
 
 
 def stop_at_commit(path_part):
-    """A context in which creating a commit or record whose path has this part raises `Stopped`."""
-    create = files.create_json
+    """A context in which a commit, record or rename whose path has this part raises `Stopped`."""
 
-    def create_or_stop(spark, location, content):
-        if path_part in location:
-            raise Stopped(location)
-        create(spark, location, content)
+    def stopping(action):
+        def act_or_stop(spark, location, content_or_target):
+            if path_part in location:
+                raise Stopped(location)
+            action(spark, location, content_or_target)
 
-    return mock.patch.object(files, "create_json", create_or_stop)
+        return act_or_stop
+
+    actions = {name: stopping(getattr(files, name)) for name in ("create_json", "move")}
+    return mock.patch.multiple(files, **actions)
+
+
+def stop_after_batch():
+    """A context in which a stream's batch writes all its output, and then raises `Stopped`."""
+
+    @contextmanager
+    def scope():
+        yield
+        raise Stopped("after the batch")
+
+    return mock.patch.object(files, "scratch_scope", scope)

@@ -14,11 +14,14 @@ AS_AT_SCALE = {
 
 @contextmanager
 def configured(spark, settings):
-    """A context in which the session has some settings that it otherwise leaves unset."""
+    """A context in which the session has some other settings."""
+    usual = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
+        for name, value in usual.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)

@@ -2,18 +2,19 @@
 
 import itertools
 import random
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadmill.plans.calls.log import last_agent
-from leadmill.sources.datasets import Dataset
-from leadmill.streaming import calls, change_log, emails, sign_ups
+from leadmill.sources import files
+from leadmill.streaming import calls, emails, sign_ups
 from leadmill.streaming.runner import Landing
 from tests.support.compare import rows_of
 from tests.support.dumps import call, night, write_rows
-from tests.support.failures import stop_at_commit
+from tests.support.failures import stop_after_batch, stop_at_commit
 from tests.support.settings import configured
 
 SALE = "SALE-Sales Completed"
@@ -35,8 +36,9 @@ def arrive(landing):
     return write
 
 
-def stopped_then_resumed(run, path_part):
-    with stop_at_commit(path_part), pytest.raises(StreamingQueryException, match="Stopped"):
+def stopped_then_resumed(run, path_part=None):
+    stop = stop_at_commit(path_part) if path_part else stop_after_batch()
+    with stop, pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     return run()
 
@@ -58,19 +60,24 @@ def test_an_older_version_of_an_edge_changes_nothing(spark, dumps, landing, arri
     assert stopped_then_resumed(run, "call_edges/commits") == [(1, 50), (2, None)]
 
 
-def test_a_correction_hands_a_lead_back_to_its_earlier_agent(spark, dumps, landing, arrive, out):
+@pytest.mark.parametrize(
+    ("either_size", "stop"),
+    [("small", "agent/changes"), ("as_at_scale", None)],
+    indirect=["either_size"],
+)
+def test_a_correction_restores_the_earlier_agent(spark, dumps, landing, arrive, out, stop):
     def run():
         return rows_of(calls.stream_last_agent(spark, landing, dumps(), out), "dealid", "userid")
 
     arrive("activity", call(1, 1, day="20190101", userid=10), call(2, 1, userid=20), call(3, 2))
     assert run() == [(1, 20), (2, 1)]
     arrive("activity", call(2, 3, load=1, userid=20), call(3, 2, "FILEUPDATE-x", load=1))
-    assert stopped_then_resumed(run, "versions/commits") == [(1, 10), (3, 20)]
+    assert stopped_then_resumed(run, stop) == [(1, 10), (3, 20)]
     arrive("activity", call(2, 1, userid=20))
     assert run() == [(1, 10), (3, 20)]
 
 
-@pytest.mark.parametrize("stop", ["outcomes/commits", "versions/commits"])
+@pytest.mark.parametrize("stop", ["outcomes/commits", None])
 def test_a_corrected_call_moves_between_counts_once(spark, landing, arrive, out, stop):
     def run():
         return rows_of(calls.stream_daily_outcomes(spark, landing, out), "role", "calls")
@@ -101,12 +108,11 @@ def test_a_late_call_joins_two_spells(spark, landing, arrive, out):
     assert run() == [(1, 1, 1, 1), (1, 15, 15, 1), (2, 5, 5, 1)]
     arrive("activity", call(3, 1, day="20190108"), call(4, 1, day="20190123"))
     expected = [(1, 1, 15, 2), (1, 23, 23, 1), (2, 5, 5, 1)]
-    assert stopped_then_resumed(run, "spells/commits") == expected
+    assert stopped_then_resumed(run, "spells/changes") == expected
 
 
 @pytest.mark.parametrize("either_size", ["small"], indirect=True)
-def test_folding_the_logs_changes_no_result(spark, dumps, landing, arrive, out, monkeypatch):
-    monkeypatch.setattr(change_log, "FAN_IN", 3)
+def test_the_cuts_between_batches_change_no_result(spark, dumps, landing, arrive, out):
     rng = random.Random(3)
 
     def version(dispid, load):
@@ -127,29 +133,31 @@ def test_folding_the_logs_changes_no_result(spark, dumps, landing, arrive, out,
 
 
 def test_a_small_batch_costs_the_same_after_ten_times_the_history(
-    spark, dumps, tmp_path, as_at_scale
+    spark, dumps, tmp_path, as_at_scale, monkeypatch
 ):
     def bytes_moved():
         (local,) = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()[:1]
         return local.getBytesRead() + local.getBytesWritten()
 
-    def cost_after(history):
-        landing, agents = Landing(str(tmp_path / f"{history}")), dumps()
-
-        def run():
-            calls.stream_last_agent(spark, landing, agents, landing.landing_dir)
-            calls.stream_call_spells(spark, landing, landing.landing_dir)
-            return bytes_moved()
+    @contextmanager
+    def noting_the_end_of_a_batch():
+        yield
+        after_batches.append(bytes_moved())
 
-        spark.range(history).selectExpr(
+    def cost_after(history):
+        landing = Landing(str(tmp_path / f"{history}"), files_per_batch=1)
+        spark.range(history, numPartitions=1).selectExpr(
             "id AS dispid", "id div 2 AS dealid", "xxhash64(id) AS userid", "'LMS-x' AS dispo",
             "'20190105' AS dispo_date", "timestamp_ntz'2019-01-06' AS loaded_at",
         ).write.parquet(f"{landing.landing_dir}/activity.parquet/history")
-        before = run()
         batch = [call(15, 9, load=1), call(history, 3)]
         write_rows(f"{landing.landing_dir}/activity.parquet/batch.parquet", "activity", batch)
-        return run() - before
+        calls.stream_last_agent(spark, landing, dumps(), landing.landing_dir)
+        calls.stream_call_spells(spark, landing, landing.landing_dir)
+        return after_batches[-1] - after_batches[-2] + after_batches[-3] - after_batches[-4]
 
+    after_batches = []
+    monkeypatch.setattr(files, "scratch_scope", noting_the_end_of_a_batch)
     # Bytes stand for rows here, so there are no dictionaries, which are read whole with any page
     # of their row group. Hadoop doesn't count what vectored reads fetch.
     settings = {
@@ -177,7 +185,7 @@ def test_a_wiped_send_takes_its_opens_back(spark, landing, arrive, out):
     arrive("email_sends", send(1, 1, is_read="1", open_count="3.0"), send(2, 1, open_count="n/a"))
     assert run() == [(2, 1, 3)]
     arrive("email_sends", send(1, 2), send(2, 0, is_read="1", open_count="9"))
-    assert stopped_then_resumed(run, "versions/commits") == [(2, 0, 0)]
+    assert stopped_then_resumed(run) == [(2, 0, 0)]
 
 
 def test_a_pair_is_appended_once_whichever_side_comes_first(spark, dumps, landing, arrive, out):
@@ -208,7 +216,7 @@ def test_the_lowest_sign_up_stands_for_its_email(spark, dumps, landing, arrive,
     assert run() == [("ann@mail.example", 5, "there", "0205550143", 1, 4)]
     arrive("inbound_records", sign_up(2, "ANN@mail.example", full_name="ann lee"))
     expected = [("ann@mail.example", 2, "Ann Lee", None, 2, 4)]
-    assert stopped_then_resumed(run, "form_leads/commits") == expected
+    assert stopped_then_resumed(run, "form_leads/changes") == expected
 
 
 def test_a_batch_of_sign_ups_writes_only_its_own_rows(spark, dumps, landing, arrive, out):
@@ -219,10 +227,10 @@ def test_a_batch_of_sign_ups_writes_only_its_own_rows(spark, dumps, landing, arr
         ]
         arrive("inbound_records", *rows)
         sign_ups.stream_form_leads(spark, landing, dumps(), out)
-        return set(Dataset.open(spark, f"{out}/live_form_leads").head().files)
 
-    earlier, later = take_in(range(50)), take_in([57])
-    written = spark.read.parquet(*(f"{out}/live_form_leads/{path}" for path in later - earlier))
-    assert earlier < later and rows_of(written, "email", "submissions") == [("p7@mail.example", 2)]
+    take_in(range(50))
+    take_in([57])
+    written = spark.read.parquet(f"{out}/live_form_leads/changes").where("batch = 1")
+    assert rows_of(written, "email", "submissions") == [("p7@mail.example", 2)]
     current = rows_of(sign_ups.live_form_leads(spark, out), "record_id", "submissions")
     assert current == [(n, 1 + (n == 7)) for n in range(50)]
