@@ -6,14 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadmill.functions.parsing import compact_date
+from leadmill.functions.parsing import compact_date, whole_number
 from leadmill.session import run_together
 from leadmill.sources import files
-from leadmill.sources.dumps import CRM_DIALECT, CsvDialect
+from leadmill.sources.csv_records import ACCEPTED, TOO_FEW, TOO_MANY, CsvRecords, read_records
+from leadmill.sources.dumps import CRM_DIALECT, CsvDialect, read_csv_dump
 from leadmill.sources.exports import PARQUET, Export
 from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import DUMP_SCHEMAS, SchemaMismatch, parse_schema
@@ -39,10 +40,10 @@ class CrmDump:
     headers: Mapping[str, str] = field(default_factory=dict)
     positions: Sequence[str] = ()
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The dump's rows under `schema`. A column that it lacks is an error."""
-        dialect = CsvDialect(self.encoding)
-        text = spark.read.options(**dialect.options()).csv(self.location)
+    def read(self, spark: SparkSession, schema: StructType) -> CsvRecords:
+        """The dump's records under `schema`. A column that it lacks is an error."""
+        records = read_records(spark, self.location, self.encoding)
+        text = records.accepted
         if self.positions:
             sources = dict(zip(self.positions, text.columns))
         else:
@@ -51,7 +52,7 @@ class CrmDump:
             raise SchemaMismatch(f"{self.location} has no column for {', '.join(missing)}")
         names = {sources[name]: name for name in schema.names}
         renamed = (names.get(header, f"unused_{n}") for n, header in enumerate(text.columns))
-        return text.toDF(*renamed).select(*dialect.typed(schema))
+        return replace(records, accepted=text.toDF(*renamed).select(*CRM_DIALECT.typed(schema)))
 
 
 def crm_dumps(dump_dir: str) -> dict[str, CrmDump]:
@@ -95,7 +96,8 @@ def ingest_crm_dumps(
     """Turn the CRM's CSV dumps into an input folder for all other jobs, and report on each column.
 
     `layout_file` is JSON that changes the location, encoding, headers or positions of dumps by
-    name. If `strict` is set and any date is bad, no table is replaced.
+    name. Records with too few or too many fields are kept aside in rejected_records. If `strict`
+    is set and there is such a record or a bad date, no table is replaced.
     """
     dumps = crm_dumps(dump_dir)
     for name, changes in (files.read_json(spark, layout_file) if layout_file else {}).items():
@@ -109,8 +111,10 @@ def ingest(
     """Store dumps as `<table>.parquet`, repeats kept, and export their `column_report`."""
     outputs, parts = Outputs(spark, output_dir), {}
     read = run_together(spark, *(partial(_read, spark, name, dump) for name, dump in dumps.items()))
-    for name, rows in zip(dumps, read):
-        parts.setdefault(_table_of(name), []).append(rows)
+    for name, records in zip(dumps, read):
+        if strict:
+            records.require_intact()
+        parts.setdefault(_table_of(name), []).append(records.accepted)
     tables = {name: Export(spark, outputs.location, f"{name}.parquet") for name in parts}
     writes = (partial(tables[n].draft, reduce(DataFrame.union, parts[n]), PARQUET) for n in tables)
     drafts = dict(zip(tables, run_together(spark, *writes)))
@@ -124,11 +128,47 @@ def ingest(
     report = files.materialize(reduce(DataFrame.union, map(report_on, dumps)))
     if strict and (bad := report.where(F.col("bad_dates") > 0).first()):
         raise BadDates(f"{bad.dump_name} has {bad.bad_dates} bad dates in {bad.column_name}")
+    rejected, counts = _counting_verdicts(reduce(DataFrame.union, (each.rejected for each in read)))
+    outputs.export("rejected_records", rejected, layout=PARQUET)
+    outputs.report("rejected_records", counts.get)
     for name, table in tables.items():
         table.publish(drafts[name])
     return outputs.export("ingestion_report", report)
 
 
+def salvage_call_dump(
+    spark: SparkSession,
+    location: str,
+    output_dir: str | None = None,
+    encoding: str = CRM_DIALECT.encoding,
+    strict: bool = False,
+) -> DataFrame:
+    """Load a call dump, even one that is a single damaged file, and account for every record.
+
+    Records with as many fields as the header replace activity.parquet, which all jobs can read.
+    The others replace activity_rejected, with their raw text and file; `strict` refuses the dump
+    instead. Returns all records as stored with their verdict, the rejected ones with only their id.
+    """
+    outputs, schema = Outputs(spark, output_dir), parse_schema(DUMP_SCHEMAS["activity"])
+    records = read_csv_dump(spark, location, schema, CsvDialect(encoding))
+    if strict:
+        records.require_intact()
+    rejected, damaged = _counting_verdicts(records.rejected)
+    accepted = records.accepted.observe(intact := Observation(), F.count("*").alias(ACCEPTED))
+    quarantine = Export(spark, outputs.location, "activity_rejected")
+    table = Export(spark, outputs.location, "activity.parquet")
+    drafts = run_together(
+        spark, partial(quarantine.draft, rejected, PARQUET), partial(table.draft, accepted, PARQUET)
+    )
+    for export, draft in zip((quarantine, table), drafts):
+        export.publish(draft)
+    counts = intact.get | damaged.get
+    outputs.report("salvage_call_dump", {"records": sum(counts.values()), **counts})
+    set_aside = quarantine.read().select(whole_number("first_field").alias("dispid"), "verdict")
+    loaded = table.read().withColumn("verdict", F.lit(ACCEPTED))
+    return set_aside.unionByName(loaded, allowMissingColumns=True)
+
+
 def column_report(rows: DataFrame) -> DataFrame:
     """Per column: rows and nulls, for text its characters, and for dates how many are bad."""
 
@@ -156,7 +196,16 @@ def _table_of(dump_name: str) -> str:
     return "case_log" if dump_name in LOG_NAMES else dump_name
 
 
-def _read(spark: SparkSession, name: str, dump: CrmDump) -> DataFrame:
+def _counting_verdicts(rejected: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and their number by verdict once they have been written."""
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in (TOO_FEW, TOO_MANY)]
+    return rejected.observe(seen := Observation(), *counts), seen
+
+
+def _read(spark: SparkSession, name: str, dump: CrmDump) -> CsvRecords:
     schema = parse_schema(DUMP_SCHEMAS[_table_of(name)])
-    rows = dump.read(spark, StructType([column for column in schema if column.name != "log_name"]))
-    return rows.withColumn("log_name", F.lit(LOG_NAMES.get(name))).select(*schema.names)
+    records = dump.read(spark, StructType([each for each in schema if each.name != "log_name"]))
+    return CsvRecords(
+        records.accepted.withColumn("log_name", F.lit(LOG_NAMES.get(name))).select(*schema.names),
+        records.rejected.select(F.lit(name).alias("dump_name"), "*"),
+    )

@@ -116,15 +116,20 @@ def ingest_lead_dump(
     output_dir: str | None = None,
     encoding: str = CRM_DIALECT.encoding,
     missing: Sequence[str] = CRM_DIALECT.missing,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn a CSV dump of leads into a typed Parquet table of their contact and sale columns.
 
-    Empty fields and the `missing` texts become null; all other text is kept as written.
+    Empty fields and the `missing` texts become null; all other text is kept as written. Records
+    with too few or too many fields go to the table leads_rejected, or are refused if `strict`.
     """
-    dialect = CsvDialect(encoding, missing)
-    leads = read_csv_dump(spark, location, parse_schema(INGESTED_COLUMNS), dialect)
-    typed = leads.withColumns({name: compact_date(name) for name in ("datecr", "salesdate")})
-    return Outputs(spark, output_dir).store("leads", typed)
+    outputs, dialect = Outputs(spark, output_dir), CsvDialect(encoding, missing)
+    records = read_csv_dump(spark, location, parse_schema(INGESTED_COLUMNS), dialect)
+    if strict:
+        records.require_intact()
+    outputs.store("leads_rejected", records.rejected)
+    dates = {name: compact_date(name) for name in ("datecr", "salesdate")}
+    return outputs.store("leads", records.accepted.withColumns(dates))
 
 
 def clean_contact_points(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ Columns are matched by name; extra ones are ignored and a missing one is an erro
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from pyspark.sql.types import IntegralType, LongType, StructType
 
 from leadmill.functions.parsing import whole_number
 from leadmill.sources import files
+from leadmill.sources.csv_records import QUOTING, CsvRecords, read_records
 from leadmill.sources.schemas import DUMP_SCHEMAS, SchemaMismatch, parse_schema, require_columns
 
 
@@ -23,8 +23,7 @@ from leadmill.sources.schemas import DUMP_SCHEMAS, SchemaMismatch, parse_schema,
 class CsvDialect:
     """How a CSV dump is written. The defaults are the CRM's.
 
-    With `line_breaks`, quoted fields may span lines, but Spark can then give each file to only
-    one task, so large dumps should come in many parts.
+    With `line_breaks`, quoted fields may span lines. Whole dumps are split over tasks either way.
     """
 
     encoding: str = "ISO-8859-1"
@@ -32,12 +31,11 @@ class CsvDialect:
     line_breaks: bool = True
 
     def options(self) -> dict[str, str | bool]:
-        """Spark's reader options. A part whose header differs from the others is an error."""
+        """Spark's reader options, for small files. A header unlike the others is an error."""
         return {
             "header": True,
             "enforceSchema": False,
-            "escape": '"',
-            "charToEscapeQuoteEscaping": '"',
+            **QUOTING,
             "encoding": self.encoding,
             "multiLine": self.line_breaks,
         }
@@ -57,16 +55,22 @@ CRM_DIALECT = CsvDialect()
 
 
 def read_dump(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The dump called `name`, with exactly its declared columns."""
-    schema = parse_schema(DUMP_SCHEMAS[name])
-    parquet, csv = f"{input_dir}/{name}.parquet", f"{input_dir}/{name}.csv"
-    if files.exists(spark, parquet):
-        return read_parquet_dump(spark, parquet, schema)
-    if files.exists(spark, csv):
-        return read_csv_dump(spark, csv, schema)
+    """The dump called `name`, with exactly its declared columns. A damaged record is an error."""
+    for location in (f"{input_dir}/{name}.parquet", f"{input_dir}/{name}.csv"):
+        if files.exists(spark, location):
+            return read_table(spark, location, DUMP_SCHEMAS[name])
     raise FileNotFoundError(f"{input_dir} has neither {name}.parquet nor {name}.csv")
 
 
+def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Some columns of a table: CSV without damage if it is called so, and otherwise Parquet."""
+    if not location.endswith(".csv"):
+        return read_parquet_dump(spark, location, parse_schema(schema))
+    records = read_csv_dump(spark, location, parse_schema(schema))
+    records.require_intact()
+    return records.accepted
+
+
 def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     """One of the feeds that are stacked in the inbound_records dump."""
     return read_dump(spark, input_dir, "inbound_records").where(F.col("feed") == feed)
@@ -88,9 +92,11 @@ def read_parquet_dump(spark: SparkSession, location: str, schema: StructType) ->
 
 def read_csv_dump(
     spark: SparkSession, location: str, schema: StructType, dialect: CsvDialect = CRM_DIALECT
-) -> DataFrame:
+) -> CsvRecords:
     """Read CSV with a header under `schema`. Text comes back as written, untrimmed."""
-    return _read_csv_text(spark, [location], schema, dialect).select(*dialect.typed(schema))
+    records = read_records(spark, location, dialect.encoding)
+    require_columns(records.accepted.columns, schema, location)
+    return CsvRecords(records.accepted.select(*dialect.typed(schema)), records.rejected)
 
 
 def read_recipients(
@@ -111,23 +117,11 @@ def read_recipients(
     if named is not None:
         # Spark needs the list of files to plan the scan.
         present = files.names_in(spark, folder) & {name for (name,) in named.collect()}
-        paths = [f"{folder}/{_escape_glob(name)}" for name in sorted(present)]
+        paths = [f"{folder}/{files.escape_glob(name)}" for name in sorted(present)]
     if not paths:
         return spark.createDataFrame([], DUMP_SCHEMAS["list_recipients"])
     schema = parse_schema("dealid bigint")
-    text = _read_csv_text(spark, paths, schema, CsvDialect(line_breaks=False))
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(F.url_decode(encoded_name).alias("filename"), *CRM_DIALECT.typed(schema))
-
-
-def _read_csv_text(
-    spark: SparkSession, paths: list[str], schema: StructType, dialect: CsvDialect
-) -> DataFrame:
-    """All columns that the header names, as text."""
-    text = spark.read.options(**dialect.options()).csv(paths)
+    text = spark.read.options(**CsvDialect(line_breaks=False).options()).csv(paths)
     require_columns(text.columns, schema, paths[0])
-    return text
-
-
-def _escape_glob(name: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+    name = files.file_name(F.col("_metadata.file_name"))
+    return text.select(name.alias("filename"), *CRM_DIALECT.typed(schema))

@@ -2,15 +2,18 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
 from leadmill.plans import ingestion
 from leadmill.plans.leads.cleansing import lead_mart
+from leadmill.sources.csv_records import DamagedRecords
 from leadmill.sources.dumps import read_dump
+from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import DUMP_SCHEMAS, SchemaMismatch
 from tests.support.compare import rows_of
-from tests.support.dumps import call, write_rows
+from tests.support.dumps import call, night, write_rows
 
 LEAD = {
     "dealid": 1,
@@ -79,3 +82,41 @@ def test_other_headers_are_an_error_unless_a_layout_file_names_them(spark, dump_
     (dump_dir / "layout.json").write_text(json.dumps(layout))
     ingestion.ingest_crm_dumps(spark, str(dump_dir), out, str(dump_dir / "layout.json"))
     assert rows_of(read_dump(spark, out, "agents")) == [(1, "Åsa", None)]
+
+
+def test_damaged_records_are_kept_aside_or_refused(spark, dump_dir, out):
+    (dump_dir / "agents.csv").write_text("userid,fname,lname\n1,Al\n2,Bo,Yu\n3,Cy,Ma,x\n")
+    with pytest.raises(DamagedRecords, match="agents.csv"):
+        ingestion.ingest_crm_dumps(spark, str(dump_dir), out, strict=True)
+    ingestion.ingest_crm_dumps(spark, str(dump_dir), out)
+    assert rows_of(read_dump(spark, out, "agents")) == [(2, "Bo", "Yu")]
+    rejected = Outputs(spark, out).read("rejected_records")
+    assert rows_of(rejected, "dump_name", "verdict", "raw_text") == [
+        ("agents", "too_few", "1,Al"), ("agents", "too_many", "3,Cy,Ma,x"),
+    ]
+
+
+def test_a_salvaged_dump_accounts_for_every_record_and_a_rerun_replaces_it(spark, tmp_path, out):
+    dump, outputs = tmp_path / "calls + notes.csv", Outputs(spark, out)
+    header = "dispid,dealid,userid,dispo,dispo_date,time_est,description,loaded_at\n"
+    whole = '1,7,,LMS-x,20190105,NA,"匿名, ""b""\n2,8",2019-02-01 02:00:00\n'
+    dump.write_text(f'{header}{whole}{whole}2,"a,\nb"\n3,,,,,,,\n4,,,,,,,,\njunk\n', "utf-8")
+    with pytest.raises(DamagedRecords):
+        ingestion.salvage_call_dump(spark, str(dump), out, "UTF-8", strict=True)
+    assert not Path(out, "activity.parquet").exists()
+
+    records = ingestion.salvage_call_dump(spark, str(dump), out, "UTF-8")
+    assert rows_of(records, "dispid", "verdict", "description") == [
+        (None, "too_few", None), *[(1, "accepted", '匿名, "b"\n2,8')] * 2,
+        (2, "too_few", None), (3, "accepted", None), (4, "too_many", None),
+    ]
+    assert rows_of(outputs.read("activity_rejected"), "file_name", "fields", "raw_text") == [
+        (dump.name, 1, "junk"), (dump.name, 2, '2,"a,\nb"'), (dump.name, 9, "4,,,,,,,,"),
+    ]
+    counts = {"run": 1, "records": 6, "accepted": 3, "too_few": 2, "too_many": 1}
+    assert outputs.last_report("salvage_call_dump") == counts
+
+    dump.write_text(header + whole, "utf-8")
+    ingestion.salvage_call_dump(spark, str(dump), out, "UTF-8", strict=True)
+    assert rows_of(read_dump(spark, out, "activity"), "dealid", "loaded_at") == [(7, night(0))]
+    assert outputs.read("activity_rejected").isEmpty()
