@@ -2,6 +2,8 @@
 
 A key's first column must not be null. Rewritten files are cut by ranges of it, so if it is an id
 that rises with time, old files settle and a batch reads and rewrites only recent ones.
+Corrections that are scattered over the whole table are found through Spark's runtime Bloom filter,
+so the stored rows that they don't concern are dropped as they are scanned.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.operators.sizing import reads_little
+from leadmill.operators.sizing import fits_broadcast, reads_little, source_bytes
 from leadmill.operators.skew import lookup_join, repeatable
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.files import materialize
@@ -21,6 +23,9 @@ from leadmill.sources.files import materialize
 # Up to this many keys are looked up one by one, and more by the range that they span.
 FEW_KEYS = 100
 
+# A table is sifted for a batch's keys if it is at least this many times as large as the batch.
+SIFTING_RATIO = 4
+
 
 class DuplicateKey(ValueError):
     """A batch holds a key more than once."""
@@ -35,7 +40,7 @@ def require_unique(batch: DataFrame, key: str) -> None:
 
 def stored_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key is in the batch, which must have one row per key."""
-    return _in_range_of(stored, batch, key[0]).join(batch, list(key), "left_semi")
+    return _candidates(stored, batch, key).join(batch, list(key), "left_semi")
 
 
 def insert_unseen(
@@ -64,17 +69,19 @@ def upsert_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
     changes = materialize(unseen(table.read(), batch, key, version="loaded_at"))
     table.revise(
         lambda stored: stored_matches(stored, changes, key),
-        lambda stored: _newest(stored, changes, key),
+        lambda stored: _superseded(stored, changes, key),
     )
 
 
 def update_latest(table: Dataset, batch: DataFrame, key: Sequence[str]) -> None:
     """Like `upsert_latest`, but rows whose key isn't stored are ignored."""
     changes = materialize(unseen(table.read(), batch, key, version="loaded_at"))
-    table.revise(
-        lambda stored: stored_matches(stored, changes, key),
-        lambda stored: _newest(stored, changes.join(stored, list(key), "left_semi"), key),
-    )
+
+    def updated(stored: DataFrame) -> DataFrame:
+        known = changes.join(_candidates(stored, changes, key), list(key), "left_semi")
+        return _superseded(stored, known, key)
+
+    table.revise(lambda stored: stored_matches(stored, changes, key), updated)
 
 
 def replace_groups(
@@ -104,25 +111,39 @@ def unseen(
     """The batch's rows whose key isn't stored, or only with a lower or null `version`."""
     if not reads_little(stored):
         batch = repeatable(batch)
-    stored = _in_range_of(stored, batch, key[0]).toDF(*(f"_stored_{n}" for n in stored.columns))
+    stored = _candidates(stored, batch, key).toDF(*(f"_stored_{n}" for n in stored.columns))
     is_known = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
     if version:
         is_known.append(F.col(version) <= F.col(f"_stored_{version}"))
     return batch.join(stored, is_known, "left_anti")
 
 
-def _in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Bound a large table by literals, with which Parquet skips whole pages and row groups."""
+def _candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All stored rows that have a key of the batch, and as few others as is cheap."""
     if reads_little(stored):
         return stored
-    values = batch.select(column).distinct().take(FEW_KEYS + 1)
+    # With literal bounds, Parquet skips whole pages and row groups.
+    first = F.col(key[0])
+    values = batch.select(first).distinct().take(FEW_KEYS + 1)
     if len(values) <= FEW_KEYS:
-        return stored.where(reduce(or_, (F.col(column) == key for (key,) in values), F.lit(False)))
-    return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
-
-
-def _newest(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The later of each key's one or two rows, sorted by key; a null loaded_at ranks oldest."""
+        return stored.where(reduce(or_, (first == value for (value,) in values), F.lit(False)))
+    batch = repeatable(batch)
+    in_range = first.between(*batch.agg(F.min(first), F.max(first)).first())
+    if source_bytes(stored) < SIFTING_RATIO * source_bytes(batch):
+        return stored.where(in_range)
+    # Spark builds a Bloom filter for each key of a join whose other side is a filtered scan.
+    # One digest gives one filter, and lets nulls match.
+    digest = F.xxhash64(*key)
+    wanted = batch.where(in_range).select(digest.alias("_wanted"))
+    return stored.where(in_range).join(wanted, digest == F.col("_wanted"), "left_semi")
+
+
+def _superseded(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows with `newer` ones in their place. Few of those move no stored row."""
+    keys = newer.select(*key)
+    if fits_broadcast(keys):
+        kept = stored.join(F.broadcast(keys), list(key), "left_anti").select(*stored.columns)
+        return kept.unionByName(newer.repartitionByRange(*key).sortWithinPartitions(*key))
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc_nulls_last("loaded_at")))
-    versions = stored.unionByName(batch).repartitionByRange(*key)
+    versions = stored.unionByName(newer).repartitionByRange(*key)
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
