@@ -35,10 +35,11 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(end, start).cast("bigint")
 
 
-def strictly_between(day: Column | str, after: date, before: date) -> Column:
-    """True for days inside the period, both ends excluded."""
+def strictly_between(day: Column | str, after: date | None, before: date | None) -> Column:
+    """True for days inside the period, both ends excluded. It is open where an end is None."""
     day = as_column(day)
-    return (day > F.lit(after)) & (day < F.lit(before))
+    has_begun = day > F.lit(after) if after else day.isNotNull()
+    return has_begun & (day < F.lit(before)) if before else has_begun
 
 
 def whole_number(text: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from leadmill.functions.contacts import valid_email
 from leadmill.operators import merge
 from leadmill.operators.skew import lookup_join, measured
 from leadmill.plans.calls.log import parse_calls
-from leadmill.plans.graph import tables
+from leadmill.plans.graph import index, tables
 from leadmill.plans.leads.cleansing import lead_mart_rows, with_sale_figures
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
@@ -53,6 +53,19 @@ class Graph(ABC):
     ) -> DataFrame:
         """The `tables.touch_totals` of those touches, for reports that need no single ones."""
 
+    def per_lead(
+        self, report: Callable[[Graph], DataFrame], months: Column | None = None
+    ) -> DataFrame:
+        """The rows of a `report` that treats each lead on its own.
+
+        An indexed graph runs it on each part of its index, and reads only the `months` it needs.
+        """
+        return report(self)
+
+    def contacts_where(self, condition: Column) -> DataFrame:
+        """Some contacts. If they prove few, they are broadcast and no other's edge is shuffled."""
+        return measured(self.contacts().where(condition))
+
     def contacts_in(self, rows: DataFrame) -> DataFrame:
         """The contacts whose dealid is among `rows`, with just what `touches` needs of them."""
         chosen = self.contacts().join(rows.select("dealid").distinct(), "dealid", "left_semi")
@@ -145,6 +158,8 @@ class StoredGraph(Graph):
         self.campaign_table = self.table("campaigns", tables.CAMPAIGN_SCHEMA)
         self.call_edge_table = self.table("call_edges", tables.CALL_EDGE_SCHEMA)
         self.touch_table = self.table("touches", tables.TOUCH_SCHEMA, partition_by="channel")
+        self.erased_table = self.table("erased", "dealid bigint")
+        self.index = index.LeadIndex(spark, f"{self.location}/by_lead")
 
     def table(self, name: str, schema: str, partition_by: str | None = None) -> Dataset:
         """A table in the graph's folder."""
@@ -180,13 +195,30 @@ class StoredGraph(Graph):
     ) -> DataFrame:
         return tables.touch_totals(self.touches(of, channels))
 
+    def per_lead(
+        self, report: Callable[[Graph], DataFrame], months: Column | None = None
+    ) -> DataFrame:
+        parts = [IndexedLeads(self, part) for part in self.index.parts(self._commits(), months)]
+        return reduce(DataFrame.unionByName, map(report, parts or [self]))
+
+    def build_index(self, buckets: int | None = None) -> None:
+        """Bring the index by lead up to date. After any later load, reports do without it."""
+        rows = (self.contacts(), self.touches(), self.call_edges())
+        self.index.build(dict(zip(index.SCHEMAS, rows)), self._commits(), buckets)
+
+    def without_erased(self, leads: DataFrame) -> DataFrame:
+        """Of rows that are one per lead, those of the leads that were never erased."""
+        if not self.erased_table.exists():
+            return leads
+        return leads.join(self.erased_table.read(), "dealid", "left_anti")
+
     def add_contacts(self, leads: DataFrame) -> None:
         """Add the unseen leads of a lead export and `note_changes`; a repeated id is refused."""
         merge.require_unique(leads, "dealid")
         self.note_changes(leads)
         load_number = F.lit(self.contact_table.head().number + 1)
         contacts = tables.contact_rows(leads.withColumn("first_load", load_number))
-        merge.insert_unseen(self.contact_table, contacts, ["dealid"])
+        merge.insert_unseen(self.contact_table, self.without_erased(contacts), ["dealid"])
 
     def note_changes(self, leads: DataFrame) -> None:
         """Record, beside the contact table, how a lead export differs from the known contacts."""
@@ -242,6 +274,49 @@ class StoredGraph(Graph):
         if drop_campaign:
             merge.delete_groups(self.campaign_table, doomed)
 
+    def _commits(self) -> list[int]:
+        indexed = (self.contact_table, self.change_table, self.touch_table, self.call_edge_table)
+        return [table.head().number for table in indexed]
+
+
+class IndexedLeads(Graph):
+    """The leads of one part of a graph's index. Nothing that is keyed by lead needs a shuffle."""
+
+    def __init__(self, whole: Graph, part: index.IndexPart) -> None:
+        self._whole, self._is_hot = whole, part.is_hot
+        self._tables = {name: rows.drop(*index.MONTHS) for name, rows in part.tables.items()}
+
+    def contacts(self, with_origin: bool = False) -> DataFrame:
+        return self._tables[index.CONTACTS]
+
+    def contacts_where(self, condition: Column) -> DataFrame:
+        return self.contacts().where(condition)
+
+    def outcome_types(self) -> DataFrame:
+        return self._whole.outcome_types()
+
+    def campaigns(self) -> DataFrame:
+        return self._whole.campaigns()
+
+    def call_edges(self, of: DataFrame | None = None, outcomes: Column | None = None) -> DataFrame:
+        return self._of(_with_outcomes(self._tables[index.CALL_EDGES], outcomes), of)
+
+    def touches(
+        self, of: DataFrame | None = None, channels: Collection[str] = tables.CHANNELS
+    ) -> DataFrame:
+        return self._of(self._tables[index.TOUCHES].where(F.col("channel").isin(*channels)), of)
+
+    def touch_totals(
+        self, of: DataFrame | None = None, channels: Collection[str] = tables.CHANNELS
+    ) -> DataFrame:
+        return tables.touch_totals(self.touches(of, channels))
+
+    def _of(self, edges: DataFrame, contacts: DataFrame | None) -> DataFrame:
+        if contacts is None:
+            return edges
+        leads = contacts.select("dealid")
+        return edges.join(F.broadcast(leads) if self._is_hot else leads, "dealid", "left_semi")
+
 
 def open_graph(
     spark: SparkSession, input_dir: str, graph_dir: str | None = None, rules: Rules = DEFAULT_RULES

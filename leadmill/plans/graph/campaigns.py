@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadmill import terms
 from leadmill.operators.responses import with_response_counts
 from leadmill.operators.sizing import shuffle_partitions
-from leadmill.plans.graph.access import open_graph
+from leadmill.plans.graph.access import Graph, open_graph
 from leadmill.plans.graph.tables import EMAIL
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.files import materialize
@@ -94,11 +94,15 @@ def campaign_outcome_paths(
 
     A path is a touch and a call of one lead. Counts are multiplied, so no path is ever listed.
     """
-    graph = open_graph(spark, input_dir, graph_dir)
-    touches = graph.touches().groupBy("dealid", "campaign_id").agg(F.count("*").alias("touches"))
-    calls = graph.call_edges().groupBy("dealid", "outcome").agg(F.count("*").alias("calls"))
+
+    def paths(leads: Graph) -> DataFrame:
+        sent = leads.touches().groupBy("dealid", "campaign_id").agg(F.count("*").alias("touches"))
+        calls = leads.call_edges().groupBy("dealid", "outcome").agg(F.count("*").alias("calls"))
+        return sent.join(calls, "dealid")
+
     return (
-        touches.join(calls, "dealid")
+        open_graph(spark, input_dir, graph_dir)
+        .per_lead(paths)
         .groupBy("campaign_id", "outcome")
         .agg(F.sum(F.col("touches") * F.col("calls")).alias("paths"), F.count("*").alias("leads"))
     )

@@ -15,7 +15,7 @@ from leadmill.operators.skew import measured
 from leadmill.operators.versions import earliest_per_key, load_batches
 from leadmill.plans.calls.log import CALL_EXPORT, CALL_EXPORT_SCHEMA, parse_calls
 from leadmill.plans.graph import tables
-from leadmill.plans.graph.access import DumpGraph, StoredGraph
+from leadmill.plans.graph.access import DumpGraph, Graph, StoredGraph
 from leadmill.plans.leads.cleansing import LEAD_EXPORT, LEAD_EXPORT_SCHEMA, lead_mart_rows
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.session import run_together
@@ -203,10 +203,34 @@ def delete_campaign(
     return campaigns.join(reach, "campaign_id", "left").fillna(0, ["touches", "leads"])
 
 
+def index_graph(spark: SparkSession, graph_dir: str, buckets: int | None = None) -> DataFrame:
+    """Index a stored graph by lead and month of sale, so that reports on it shuffle no edges.
+
+    The number of buckets follows the size of the graph unless it is given. Returns the contacts,
+    touches and calls that the index holds for each month of sale; that of unsold leads is null.
+    """
+    graph = StoredGraph(spark, graph_dir)
+    if not graph.contact_table.exists():
+        raise FileNotFoundError(f"{graph_dir} holds no loaded graph")
+    graph.build_index(buckets)
+
+    def with_edge_counts(leads: Graph) -> DataFrame:
+        touches = leads.touches().groupBy("dealid").agg(F.count("*").alias("touches"))
+        calls = leads.call_edges().groupBy("dealid").agg(F.count("*").alias("calls"))
+        return leads.contacts().join(touches, "dealid", "left").join(calls, "dealid", "left")
+
+    edges = (F.zeroifnull(F.sum(name)).alias(name) for name in ("touches", "calls"))
+    return (
+        graph.per_lead(with_edge_counts)
+        .groupBy(F.trunc("salesdate", "month").alias("sold_month"))
+        .agg(F.count("*").alias("contacts"), *edges)
+    )
+
+
 def known_contacts(graph: StoredGraph, input_dir: str) -> DataFrame:
     """The contacts to which edges may attach."""
     if graph.contact_table.exists():
-        return graph.contact_table.read()
+        return graph.without_erased(graph.contact_table.read())
     return DumpGraph(graph.spark, input_dir).contacts()
 
 

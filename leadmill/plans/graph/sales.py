@@ -1,6 +1,7 @@
 """Per-lead reports on the graph: what it took to win the leads of a period.
 
 Periods exclude both ends. Reports read the graph in `graph_dir`, or else derive it from the dumps.
+On an indexed graph they shuffle no edges, and read only the months of their period.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadmill import terms
-from leadmill.functions.parsing import strictly_between
+from leadmill.functions.parsing import days_between, strictly_between
 from leadmill.operators.collapse import id_block, list_in_order
-from leadmill.operators.skew import lookup_join, measured
+from leadmill.operators.skew import lookup_join
 from leadmill.plans.graph.access import Graph, open_graph
-from leadmill.plans.graph.tables import EMAIL, SMS
+from leadmill.plans.graph.index import created_between, sold_between
+from leadmill.plans.graph.tables import CHANNELS, EMAIL, SMS
 from leadmill.rules import DEFAULT_RULES, Rules
 
 PERIOD_START, PERIOD_END = date(2019, 1, 1), date(2019, 1, 24)
@@ -33,22 +35,22 @@ def buyer_email_touches(
     messages lists their campaign names in order, with repeats; touches also counts unnamed ones.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    sold = _contacts_where(graph, strictly_between("salesdate", after, before))
-    sales = graph.call_edges(sold, outcomes=F.col("outcome") == terms.COMPLETED_SALE)
-    per_campaign = graph.touches(sold, [EMAIL]).groupBy("dealid", "campaign_id").count()
+
+    def emails_per_campaign(leads: Graph) -> DataFrame:
+        sold = leads.contacts_where(strictly_between("salesdate", after, before))
+        sales = leads.call_edges(sold, outcomes=F.col("outcome") == terms.COMPLETED_SALE)
+        emails = leads.touches(sold, [EMAIL]).groupBy("dealid", "campaign_id").count()
+        return sold.join(sales.select("dealid").distinct(), "dealid").join(emails, "dealid")
+
+    per_campaign = graph.per_lead(emails_per_campaign, sold_between(after, before))
     run = F.struct("campaign_name", F.col("count").cast("int").alias("times"))
     runs = F.sort_array(F.collect_list(F.when(F.col("campaign_name").isNotNull(), run)))
     names = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.campaign_name, run.times)))
-    emails = (
+    return (
         _with_campaign(per_campaign, graph, "campaign_name")
-        .groupBy("dealid")
+        .groupBy("dealid", "datecr", "salesdate", "email")
         .agg(names.alias("messages"), F.sum("count").alias("touches"))
     )
-    return (
-        sold.select("dealid", "datecr", "salesdate", "email")
-        .join(sales.select("dealid").distinct(), "dealid")
-        .join(emails, "dealid")
-    )
 
 
 def won_lead_activity(
@@ -60,10 +62,14 @@ def won_lead_activity(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """How many calls it took to win each lead sold in the period; uncalled leads are absent."""
+
+    def calls_to_win(leads: Graph) -> DataFrame:
+        won = leads.contacts_where(_is_won(rules) & strictly_between("salesdate", after, before))
+        calls = leads.call_edges(won).groupBy("dealid").agg(F.count("*").alias("calls"))
+        return won.select("dealid", "datecr", "salesdate", "email").join(calls, "dealid")
+
     graph = open_graph(spark, input_dir, graph_dir)
-    won = _contacts_where(graph, _is_won(rules) & strictly_between("salesdate", after, before))
-    calls = graph.call_edges(won).groupBy("dealid").agg(F.count("*").alias("calls"))
-    return won.select("dealid", "datecr", "salesdate", "email").join(calls, "dealid")
+    return graph.per_lead(calls_to_win, sold_between(after, before))
 
 
 def new_lead_activity(
@@ -77,14 +83,18 @@ def new_lead_activity(
 
     Undated calls come last in the list.
     """
-    graph = open_graph(spark, input_dir, graph_dir)
-    created = _contacts_where(graph, strictly_between("datecr", after, before))
     block = F.struct(F.col("call_date").isNull(), "call_date", id_block("dispid"))
-    histories = list_in_order(
-        graph.call_edges(created), "dealid", "outcome", block, F.col("dispid"), "outcomes"
-    )
+
+    def with_outcomes(leads: Graph) -> DataFrame:
+        created = leads.contacts_where(strictly_between("datecr", after, before))
+        histories = list_in_order(
+            leads.call_edges(created), "dealid", "outcome", block, F.col("dispid"), "outcomes"
+        )
+        return created.join(histories, "dealid")
+
+    graph = open_graph(spark, input_dir, graph_dir)
     calls = F.size("outcomes").cast("bigint").alias("calls")
-    return created.join(histories, "dealid").select(
+    return graph.per_lead(with_outcomes, created_between(after, before)).select(
         "dealid", "datecr", calls, "sold", "cancel", "outcomes"
     )
 
@@ -102,18 +112,20 @@ def campaign_closes(
     """
     graph = open_graph(spark, input_dir, graph_dir)
     too_late = sent_on + timedelta(days=within_days + 1)
-    buyers = _contacts_where(graph, strictly_between("salesdate", sent_on, too_late))
+
+    def texted_buyers(leads: Graph) -> DataFrame:
+        buyers = leads.contacts_where(strictly_between("salesdate", sent_on, too_late))
+        reached = leads.touches(buyers, [SMS]).select("dealid", "campaign_id").distinct()
+        calls = leads.call_edges(buyers).groupBy("dealid").agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.col("call_date") > F.lit(sent_on)).alias("calls_after"),
+        )
+        return buyers.join(calls, "dealid").join(reached, "dealid")
+
+    texted = graph.per_lead(texted_buyers, sold_between(sent_on, too_late))
     campaigns = graph.campaigns().where(F.col("campaign_date") == F.lit(sent_on))
-    reached = lookup_join(
-        graph.touches(buyers, [SMS]).select("dealid", "campaign_id").distinct(),
-        campaigns.select("campaign_id", "campaign_name", "sms_version"),
-        "campaign_id",
-    )
-    calls = graph.call_edges(buyers).groupBy("dealid").agg(
-        F.count("*").alias("calls"),
-        F.count_if(F.col("call_date") > F.lit(sent_on)).alias("calls_after"),
-    )
-    return buyers.join(calls, "dealid").join(reached, "dealid").select(
+    named = campaigns.select("campaign_id", "campaign_name", "sms_version")
+    return lookup_join(texted, named, "campaign_id").select(
         "dealid", "campaign_id", "status", "salesdate", "datecr", "date_asap", "days",
         "campaign_name", "sms_version", "calls", "calls_after",
     )
@@ -124,12 +136,15 @@ def last_message(
 ) -> DataFrame:
     """For every won lead, how many messages it was sent, and the last one's name and channel."""
     graph = open_graph(spark, input_dir, graph_dir)
-    won = _contacts_where(graph, _is_won(rules))
-    touched = graph.touch_totals(won).groupBy("dealid").agg(
-        F.sum("touches").alias("messages_sent"), F.max("newest")["campaign_id"].alias("campaign_id")
-    )
-    named = _with_campaign(touched, graph, "campaign_name", "channel")
-    return won.join(named, "dealid", "left").select(
+    newest = F.max("newest")["campaign_id"].alias("campaign_id")
+
+    def with_messages(leads: Graph) -> DataFrame:
+        won = leads.contacts_where(_is_won(rules))
+        totals = leads.touch_totals(won).groupBy("dealid")
+        touched = totals.agg(F.sum("touches").alias("messages_sent"), newest)
+        return won.join(touched, "dealid", "left")
+
+    return _with_campaign(graph.per_lead(with_messages), graph, "campaign_name", "channel").select(
         "dealid",
         "datecr",
         "date_asap",
@@ -154,25 +169,66 @@ def period_sale_campaigns(
     Undated touches rank oldest. An untouched lead has one row without a campaign.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    won = _contacts_where(graph, _is_won(rules) & strictly_between("salesdate", after, before))
     recency = F.struct("sent_at", "campaign_id")
     latest = F.max_by("campaign_id", recency).over(Window.partitionBy("dealid"))
-    received = (
-        graph.touches(won)
-        .groupBy("dealid", "campaign_id")
-        .agg(F.max("sent_at").alias("sent_at"))
-        .withColumn("is_latest", F.col("campaign_id") == latest)
-    )
+
+    def with_campaigns(leads: Graph) -> DataFrame:
+        won = leads.contacts_where(_is_won(rules) & strictly_between("salesdate", after, before))
+        received = (
+            leads.touches(won)
+            .groupBy("dealid", "campaign_id")
+            .agg(F.max("sent_at").alias("sent_at"))
+            .withColumn("is_latest", F.col("campaign_id") == latest)
+        )
+        return won.select("dealid", "salesdate", "email").join(received, "dealid", "left")
+
+    received = graph.per_lead(with_campaigns, sold_between(after, before))
     return (
-        won.join(_with_campaign(received, graph, "campaign_name"), "dealid", "left")
+        _with_campaign(received, graph, "campaign_name")
         .select("dealid", "campaign_id", "salesdate", "email", "campaign_name", "is_latest")
         .fillna(False, ["is_latest"])
     )
 
 
-def _contacts_where(graph: Graph, condition: Column) -> DataFrame:
-    """Some contacts. If they prove few, they are broadcast and no other lead's edge is shuffled."""
-    return measured(graph.contacts().where(condition))
+def buyer_journeys(
+    spark: SparkSession,
+    input_dir: str,
+    graph_dir: str | None = None,
+    after: date | None = None,
+    before: date | None = None,
+) -> DataFrame:
+    """The effort behind each sale, or each of a period: messages by channel, calls and agents.
+
+    Only what is dated up to the day of the sale counts. days_worked runs from the first such
+    message or call to the sale, and is null without any.
+    """
+    sale = F.col("salesdate")
+
+    def effort(leads: Graph) -> DataFrame:
+        sold = leads.contacts_where(strictly_between(sale, after, before)).select("dealid", sale)
+        sent = leads.touches(sold).groupBy("dealid", F.to_date("sent_at").alias("day"), "channel")
+        called = leads.call_edges(sold).groupBy("dealid", F.col("call_date").alias("day"), "userid")
+        messages, calls = (
+            daily.count().join(sold, "dealid").where(F.col("day") <= sale).groupBy("dealid")
+            for daily in (sent, called)
+        )
+        by_channel = (
+            F.sum(F.when(F.col("channel") == name, F.col("count"))).alias(f"{name}_touches")
+            for name in CHANNELS
+        )
+        worked = F.sum("count").alias("calls"), F.count_distinct("userid").alias("agents")
+        return (
+            sold.join(messages.agg(*by_channel, F.min("day").alias("messaged")), "dealid", "left")
+            .join(calls.agg(*worked, F.min("day").alias("called")), "dealid", "left")
+            .fillna(0)
+        )
+
+    return (
+        open_graph(spark, input_dir, graph_dir)
+        .per_lead(effort, sold_between(after, before))
+        .withColumn("days_worked", days_between(F.least("messaged", "called"), sale))
+        .drop("messaged", "called")
+    )
 
 
 def _is_won(rules: Rules) -> Column:
@@ -180,4 +236,5 @@ def _is_won(rules: Rules) -> Column:
 
 
 def _with_campaign(rows: DataFrame, graph: Graph, *attributes: str) -> DataFrame:
-    return lookup_join(rows, graph.campaigns().select("campaign_id", *attributes), "campaign_id")
+    campaigns = graph.campaigns().select("campaign_id", *attributes)
+    return lookup_join(rows, campaigns, "campaign_id", "left")

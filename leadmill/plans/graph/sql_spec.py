@@ -176,3 +176,38 @@ SELECT a.campaign_id AS campaign_a, b.campaign_id AS campaign_b,
        coalesce(shared / (a.leads + b.leads - shared), 0) AS jaccard
 FROM audience a JOIN audience b ON a.campaign_id < b.campaign_id
 LEFT JOIN common ON id_a = a.campaign_id AND id_b = b.campaign_id"""
+
+GRAPH_BY_SALE_MONTH_SQL = f"""{_GRAPH}
+SELECT date_trunc('month', salesdate)::DATE AS sold_month, count(*) AS contacts,
+       sum((SELECT count(*) FROM touch WHERE touch.dealid = contact.dealid))::BIGINT AS touches,
+       sum((SELECT count(*) FROM edge WHERE edge.dealid = contact.dealid))::BIGINT AS calls
+FROM contact GROUP BY 1"""
+
+BUYER_JOURNEYS_SQL = f"""{_GRAPH},
+     step AS (SELECT dealid, sent_at::DATE AS day, channel, NULL AS userid FROM touch
+              UNION ALL SELECT dealid, call_date, 'call', userid FROM edge)
+SELECT contact.dealid, salesdate, count(*) FILTER (channel = 'email') AS email_touches,
+       count(*) FILTER (channel = 'sms') AS sms_touches,
+       count(*) FILTER (channel = 'mail') AS mail_touches,
+       count(*) FILTER (channel = 'call') AS calls, count(DISTINCT userid) AS agents,
+       salesdate - min(day) AS days_worked
+FROM contact LEFT JOIN step ON step.dealid = contact.dealid AND day <= salesdate
+WHERE salesdate IS NOT NULL GROUP BY 1, 2"""
+
+LEAD_TIMELINES_SQL = f"""{_GRAPH},
+     event AS (
+       SELECT dealid, datecr AS event_date, 1 AS kind FROM contact
+       UNION ALL BY NAME
+       SELECT dealid, sent_at::DATE AS event_date, 2 AS kind, sent_at, campaign_id FROM touch
+       UNION ALL BY NAME
+       SELECT dealid, call_date AS event_date, 3 AS kind, dispid, outcome FROM edge
+       UNION ALL BY NAME
+       SELECT dealid, salesdate AS event_date, 4 AS kind FROM contact),
+     numbered AS (
+       SELECT *, row_number() OVER (PARTITION BY dealid
+                   ORDER BY event_date, kind, sent_at, campaign_id, dispid, outcome) AS seq
+       FROM event WHERE event_date IS NOT NULL)
+SELECT dealid, seq, event_date, ['created', 'touch', 'call', 'sold'][kind] AS event_type,
+       campaign_id, dispid, outcome, lag(campaign_id IGNORE NULLS) OVER w AS last_campaign_id,
+       event_date - lag(sent_at::DATE IGNORE NULLS) OVER w AS days_since_touch
+FROM numbered WINDOW w AS (PARTITION BY dealid ORDER BY seq)"""

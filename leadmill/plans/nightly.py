@@ -36,13 +36,15 @@ WAVES = (
         "crm_mail_list", "stage_days_report", "transfer_stage_days_report", "merge_contacts",
     ),
     ("upsert_activity_edges", "load_marketing_graph"),
+    ("index_graph",),
 )
 
-# Each step's output lies in a folder of its name, except for these. Contacts aren't reported.
+# Each step's output lies in a folder of its name, except for these. Two aren't reported.
 GRAPH_FOLDERS = {
     "merge_contacts": None,
     "upsert_activity_edges": "graph/call_edges",
     "load_marketing_graph": "graph/touches",
+    "index_graph": None,
 }
 
 
@@ -133,4 +135,5 @@ def _steps(
         "merge_contacts": partial(loads.merge_contacts, *to_graph, **stored, rules=rules),
         "upsert_activity_edges": partial(loads.load_calls, *to_graph, **stored),
         "load_marketing_graph": partial(loads.load_touches, *to_graph),
+        "index_graph": partial(loads.index_graph, spark, f"{output_dir}/graph"),
     }

@@ -1,9 +1,12 @@
 """The Spark session and the input folders of the tests."""
 
 import os
+import shutil
 
 import pytest
 
+from leadmill.plans.graph.access import StoredGraph
+from leadmill.plans.graph.loads import load_marketing_graph
 from leadmill.session import build_session
 from tests.support.dumps import write_dumps
 from tests.support.odd_rows import odd_tables
@@ -11,12 +14,13 @@ from tests.support.settings import AS_AT_SCALE, configured
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # A zone in which some days start at 01:00 shows any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -67,3 +71,17 @@ def dumps(tmp_path_factory):
 def out(tmp_path):
     """An output folder whose name needs escaping in a URI."""
     return str(tmp_path / "nightly output")
+
+
+@pytest.fixture(scope="session")
+def loaded(spark, odd_dumps, tmp_path_factory):
+    """The folder of a graph of the odd dumps, which tests only read."""
+    location = str(tmp_path_factory.mktemp("graph"))
+    load_marketing_graph(spark, odd_dumps, location)
+    return location
+
+
+@pytest.fixture
+def graph(spark, loaded, out):
+    """A copy of the loaded graph that the test may change."""
+    return StoredGraph(spark, shutil.copytree(loaded, out))

@@ -1,6 +1,5 @@
 """The stored graph under reruns, stops, deletions and attribution refreshes."""
 
-import shutil
 from datetime import date
 
 import pytest
@@ -18,19 +17,6 @@ from tests.support.dumps import call
 from tests.support.failures import Stopped, stop_at_commit
 
 
-@pytest.fixture(scope="module")
-def loaded(spark, odd_dumps, tmp_path_factory):
-    location = str(tmp_path_factory.mktemp("graph"))
-    loads.load_marketing_graph(spark, odd_dumps, location)
-    return location
-
-
-@pytest.fixture
-def graph(spark, loaded, out):
-    """A copy of the loaded graph that the test may change."""
-    return StoredGraph(spark, shutil.copytree(loaded, out))
-
-
 def content(graph):
     nodes = (graph.contacts(), graph.outcome_types(), graph.campaigns())
     return [rows_of(table) for table in (*nodes, graph.call_edges(), graph.touches())]

@@ -20,7 +20,9 @@ def test_a_restart_skips_complete_outputs_and_finishes_the_rest(spark, odd_dumps
     with stop_at_commit("sms_audience/draft"), pytest.raises(Stopped):
         nightly.nightly_refresh(spark, odd_dumps, out, "monday")
     resumed = nightly.run_steps(spark, odd_dumps, out, "monday")
-    assert resumed == ["sms_audience", "upsert_activity_edges", "load_marketing_graph"]
+    assert resumed == [
+        "sms_audience", "upsert_activity_edges", "load_marketing_graph", "index_graph",
+    ]
 
     counts = dict(nightly.nightly_refresh(spark, odd_dumps, out, "monday").collect())
     assert len(counts) == 12 and all(counts.values())
