@@ -6,6 +6,7 @@ from the newest, and touches is their number.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from datetime import date
@@ -19,6 +20,7 @@ from leadmill.plans.graph.access import StoredGraph, open_graph
 from leadmill.plans.graph.tables import touch_totals
 from leadmill.plans.leads.cleansing import with_sale_figures
 from leadmill.rules import DEFAULT_RULES, Rules
+from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.schemas import parse_schema
 
@@ -42,13 +44,25 @@ def attribute(
     return _weigh(_all_places(touches), models, rules)
 
 
-def store_attribution(graph: StoredGraph, rows: DataFrame, models: Sequence[str]) -> DataFrame:
+def attribution_table(graph: StoredGraph) -> Dataset:
+    """The stored rows of all models."""
+    return graph.table("attributions", ATTRIBUTION_SCHEMA, partition_by="model")
+
+
+def basis_of(graph: StoredGraph, rules: Rules) -> str:
+    """What a run of all models on the graph's present touches depends on, as a commit's tag."""
+    return json.dumps({"touches": graph.touch_table.head().number, "decay_rate": rules.decay_rate})
+
+
+def store_attribution(
+    graph: StoredGraph, rows: DataFrame, models: Sequence[str], basis: str | None = None
+) -> DataFrame:
     """Put `rows` in place of the given models' rows in the graph's attribution table.
 
     That is one commit, and other models' rows stay. Returns the whole table.
     """
-    table = graph.table("attributions", ATTRIBUTION_SCHEMA, partition_by="model")
-    table.replace_partitions(rows, models)
+    table = attribution_table(graph)
+    table.replace_partitions(rows, models, basis)
     return table.read()
 
 
@@ -69,8 +83,9 @@ def refresh_attribution(
     touches = graph.touches()
     if sent_before:
         touches = touches.where(F.col("sent_at") < F.lit(sent_before).cast("timestamp_ntz"))
+    basis = basis_of(graph, rules) if set(models) == set(MODELS) and not sent_before else None
     return (
-        store_attribution(graph, attribute(touches, models, rules), models)
+        store_attribution(graph, attribute(touches, models, rules), models, basis)
         .groupBy("model", "campaign_id")
         .agg(
             F.count("*").alias("stored_rows"),

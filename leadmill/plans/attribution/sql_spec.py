@@ -3,7 +3,8 @@
 from leadmill.plans.graph.sql_spec import CAMPAIGNS_SQL, CONTACTS_SQL, TOUCHES_SQL
 
 
-def _attributions(touches: str) -> str:
+def attributions_of(touches: str) -> str:
+    """The rows of all four models for the touches of a query."""
     return f"""
     SELECT model, dealid, campaign_id, sent_at AS touch_time, touch_seq,
            touches - touch_seq + 1 AS time_seq,
@@ -19,7 +20,7 @@ def _attributions(touches: str) -> str:
     WHERE (model <> 'lastTouch' OR time_seq = 1) AND (model <> 'firstTouch' OR touch_seq = 1)"""
 
 
-ATTRIBUTIONS_SQL = _attributions(TOUCHES_SQL)
+ATTRIBUTIONS_SQL = attributions_of(TOUCHES_SQL)
 LAST_TOUCH_SQL = f"SELECT * FROM ({ATTRIBUTIONS_SQL}) WHERE model = 'lastTouch'"
 FIRST_TOUCH_SQL = f"SELECT * FROM ({ATTRIBUTIONS_SQL}) WHERE model = 'firstTouch'"
 LINEAR_CREDIT_SQL = f"SELECT * FROM ({ATTRIBUTIONS_SQL}) WHERE model = 'linearTouch'"
@@ -34,5 +35,5 @@ REVENUE_CREDIT_SQL = f"""
 SELECT model, campaign_id, channel, sum(share) AS credited_sales,
        sum(share * revenue) AS credited_revenue
 FROM (SELECT *, weight / sum(weight) OVER (PARTITION BY dealid, model) AS share
-      FROM ({_attributions(f"SELECT * FROM ({JOURNEY_TOUCHES_SQL}) WHERE sold")}))
+      FROM ({attributions_of(f"SELECT * FROM ({JOURNEY_TOUCHES_SQL}) WHERE sold")}))
 JOIN ({CONTACTS_SQL}) USING (dealid) JOIN ({CAMPAIGNS_SQL}) USING (campaign_id) GROUP BY ALL"""
