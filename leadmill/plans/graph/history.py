@@ -31,6 +31,7 @@ def record_export(graph: StoredGraph, leads: DataFrame, exported_on: date) -> Da
     if day == newest:
         return history.read()
     merge.require_unique(leads, "dealid")
+    leads = graph.without_erased(leads)
     graph.note_changes(leads)
     is_current = F.col("valid_to").isNull()
     changed = merge.unseen(history.read().where(is_current), leads.select(*VERSION), VERSION)
