@@ -1,6 +1,6 @@
 """The audits in plain DuckDB SQL over the dumps."""
 
-from leadmill.functions.sql_spec import ymd
+from leadmill.functions.sql_spec import email, phone, ymd
 from leadmill.plans.graph.sql_spec import CAMPAIGNS_SQL, CONTACTS_SQL, OUTCOME_TYPES_SQL
 
 REPEATED_KEYS_SQL = " UNION ALL ".join(
@@ -78,3 +78,54 @@ FROM (SELECT *, row_number() OVER history AS version, lag(content) OVER history
             FROM activity GROUP BY ALL)
       WINDOW history AS (PARTITION BY dispid ORDER BY loaded_at))
 GROUP BY loaded_at"""
+
+ALIAS_PROPOSALS_SQL = f"""
+WITH label AS ({UNMAPPED_LABELS_SQL}),
+     alias AS (FROM label_aliases
+               QUALIFY alias_id = min(alias_id) OVER (PARTITION BY kind, raw_text)),
+     spelled AS (
+       SELECT *, regexp_replace(' ' || translate(raw_text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                  'abcdefghijklmnopqrstuvwxyz') || ' ', ' +', ' ', 'g') AS text
+       FROM (SELECT kind, raw_text, alias_id FROM alias
+             UNION ALL SELECT kind, raw_text, NULL FROM label)),
+     counted AS (
+       SELECT kind, raw_text, alias_id, substring(text, place, 3) AS gram, count(*) AS times
+       FROM (SELECT *, unnest(range(1, length(text) - 1)) AS place FROM spelled) GROUP BY ALL),
+     weighed AS (
+       SELECT *, times * (1 + ln((1 + (SELECT count(*) FROM alias WHERE kind = counted.kind))
+                                 / (1 + count(alias_id) OVER (PARTITION BY kind, gram)))) AS weight
+       FROM counted),
+     unit AS (
+       SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY kind, raw_text)) AS part
+       FROM weighed),
+     scored AS (
+       SELECT kind, l.raw_text, a.alias_id, round(sum(l.part * a.part), 9) AS score
+       FROM unit l JOIN unit a USING (kind, gram)
+       WHERE l.alias_id IS NULL AND a.alias_id IS NOT NULL GROUP BY ALL)
+SELECT kind, raw_text,
+       row_number() OVER (PARTITION BY kind, raw_text ORDER BY score DESC, alias_id)::INTEGER
+         AS proposal_rank,
+       occurrences, alias_id, mapped_to, score
+FROM scored JOIN label USING (kind, raw_text)
+JOIN (SELECT alias_id, mapped_to FROM alias) USING (alias_id)
+QUALIFY proposal_rank <= 3"""
+
+SALES_AND_CASES_SQL = f"""
+WITH lead AS (SELECT dealid, {ymd("salesdate")} AS sale, {email("email_address")} AS email,
+                     {phone("home_phone")} AS home, {phone("secondary_phone")} AS other FROM deals),
+     held AS (FROM (SELECT DISTINCT dealid, sale, unnest([email, home, other]) AS contact FROM lead)
+              QUALIFY count(*) OVER (PARTITION BY contact) <= 25),
+     owner AS (SELECT propertyid, {ymd("startdate")} AS started,
+                      unnest([{email("email")}, {phone("phone1")}, {phone("phone2")}]) AS contact
+               FROM property_cases),
+     link AS (
+       SELECT propertyid, dealid, CASE WHEN sale IS NOT NULL THEN 'linked'
+                WHEN dealid IS NOT NULL THEN 'unsold_lead' ELSE 'no_lead' END AS link_state,
+              started - sale AS gap_days
+       FROM owner LEFT JOIN held USING (contact)
+       QUALIFY row_number() OVER (PARTITION BY propertyid
+                 ORDER BY sale IS NULL, abs(gap_days) NULLS LAST, dealid NULLS LAST) = 1)
+FROM link
+UNION ALL
+SELECT NULL, dealid, 'no_case', NULL FROM lead ANTI JOIN link USING (dealid)
+WHERE sale IS NOT NULL"""

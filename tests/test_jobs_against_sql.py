@@ -13,11 +13,11 @@ from leadmill.plans.calls import performance
 from leadmill.plans.calls import sql_spec as call_sql
 from leadmill.plans.cases import durations, events, process
 from leadmill.plans.cases import sql_spec as case_sql
-from leadmill.plans.graph import campaigns, compliance, loads, sales
+from leadmill.plans.graph import campaigns, compliance, loads, sales, timelines
 from leadmill.plans.graph import sql_spec as graph_sql
 from leadmill.plans.leads import cleansing, conversion, feeds, identity, overview
 from leadmill.plans.leads import sql_spec as lead_sql
-from leadmill.plans.quality import audits, call_loads
+from leadmill.plans.quality import aliases, audits, call_loads, reconciliation
 from leadmill.plans.quality import sql_spec as quality_sql
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import plans_of, slow_steps, watching_writes
@@ -84,6 +84,8 @@ SPECS = {
     sales.campaign_closes: graph_sql.CAMPAIGN_CLOSES_SQL,
     sales.last_message: graph_sql.LAST_MESSAGES_SQL,
     sales.period_sale_campaigns: graph_sql.PERIOD_SALE_CAMPAIGNS_SQL,
+    sales.buyer_journeys: graph_sql.BUYER_JOURNEYS_SQL,
+    timelines.lead_timelines: graph_sql.LEAD_TIMELINES_SQL,
     campaigns.campaign_conversions: graph_sql.CAMPAIGN_CONVERSIONS_SQL,
     campaigns.campaign_outcome_paths: graph_sql.CAMPAIGN_OUTCOME_PATHS_SQL,
     campaigns.email_campaign_engagement: graph_sql.EMAIL_CAMPAIGN_ENGAGEMENT_SQL,
@@ -97,6 +99,8 @@ SPECS = {
     audits.audit_unique_keys: quality_sql.REPEATED_KEYS_SQL,
     audits.audit_missing_attribute: quality_sql.NODES_WITHOUT_EMAIL_SQL,
     audits.unmapped_labels: quality_sql.UNMAPPED_LABELS_SQL,
+    aliases.alias_proposals: quality_sql.ALIAS_PROPOSALS_SQL,
+    reconciliation.reconcile_sales_cases: quality_sql.SALES_AND_CASES_SQL,
     audits.recipient_file_audit: quality_sql.RECIPIENT_FILE_AUDIT_SQL,
     call_loads.quarantine_activity: quality_sql.QUARANTINED_CALLS_SQL,
     call_loads.activity_load_changes: quality_sql.LOAD_CHANGES_SQL,
