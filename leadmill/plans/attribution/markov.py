@@ -1,30 +1,21 @@
 """Attribution by removal effects in a first-order Markov chain (Anderl et al., 2016).
 
-Spark turns all journeys into counts of steps between campaigns. That sparse table doesn't grow with
-the number of leads. Each task gets it and solves the chain for its own share of the campaigns.
+Spark turns all journeys into counts of steps between campaigns. Taking a campaign out loses the
+chance of ever entering it times that of buying from there, and `absorbing_chain` finds both for all
+campaigns at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.operators.absorbing_chain import OUTSIDE, success_through
 from leadmill.operators.skew import lookup_join
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import open_graph
-from leadmill.session import ship_package
 from leadmill.sources.files import materialize
 
-# A task removes this many campaigns, and solves this many neighbouring ones together.
-BLOCK = 256
-
-# A chain is solved when no more than this share of the journeys from any campaign is unaccounted.
-TOLERANCE = 1e-12
-
 
 def journey_steps(touches: DataFrame, contacts: DataFrame) -> DataFrame:
     """Count the steps into each campaign: origin (null at the start), campaign_id, sold, steps.
@@ -64,20 +55,27 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     journey. credit_share scales the effects to sum to 1.
     """
     steps = materialize(steps)
-    shares = steps.select("campaign_id").distinct().count() // BLOCK + 1
-    ship_package(steps.sparkSession)
-    # The start is given the target's id and told apart by a flag, so that ids stay integers.
-    flagged = steps.withColumns(
-        {"is_start": F.col("origin").isNull(), "origin": F.coalesce("origin", "campaign_id")}
+    # Steps from a campaign to itself change no chance of getting anywhere.
+    entering = F.when(~F.col("origin").eqNullSafe(F.col("campaign_id")), F.col("steps"))
+    campaigns = steps.groupBy("campaign_id", F.lit(True).alias("all")).agg(
+        F.sum("journeys").alias("journeys"),
+        F.sum(entering).alias("entries"),
+        F.min("first_at").alias("first_at"),
     )
-    effects = materialize(
-        flagged.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-        .repartition(2 * shares, "share")
-        .groupBy("share")
-        .applyInArrow(_solve_share, "campaign_id bigint, journeys bigint, removal_effect double")
+    # In order of time most steps lead to a state close by, which keeps the chain's tiles few.
+    in_order = Timeline.of(campaigns, "all", "first_at", "campaign_id").with_position("state")
+    states = materialize(in_order.rows())
+    moves = _moves(steps.withColumn("steps", entering).dropna(subset="steps"), states)
+    sales = materialize(success_through(moves, states.count()))
+    is_outside = F.col("state") == OUTSIDE
+    sums = (F.sum(F.when(side, F.col("success"))) for side in (is_outside, ~is_outside))
+    overall, total = sales.agg(*sums).first()
+    return states.join(sales, "state").select(
+        "campaign_id",
+        "journeys",
+        (F.col("success") / (overall or 1.0)).alias("removal_effect"),
+        (F.col("success") / (total or 1.0)).alias("credit_share"),
     )
-    (total,) = effects.agg(F.sum("removal_effect")).first()
-    return effects.withColumn("credit_share", F.col("removal_effect") / (total or 1.0))
 
 
 def markov_attribution(
@@ -88,80 +86,22 @@ def markov_attribution(
     return removal_effects(journey_steps(graph.touches(), graph.contacts()))
 
 
-class SparseChain:
-    """The chances of the moves between `size` states, from each of which a journey can end."""
-
-    def __init__(
-        self, size: int, origins: np.ndarray, targets: np.ndarray, chances: np.ndarray
-    ) -> None:
-        order = origins.argsort()
-        self._size, self._moves = size, (origins[order], targets[order], chances[order])
-
-    def expected_totals(self, rewards: np.ndarray) -> np.ndarray:
-        """For a journey from each state, the expected sum of each column of `rewards` on its way.
-
-        Overlapping blocks of states are solved exactly in turn, the last first. If most moves lead
-        to later states, a few such sweeps converge, however often journeys loop within a block.
-        """
-        origins, _, chances = self._moves
-        # Every journey ends once, so what this column lacks of 1 bounds the error of the others.
-        rewards = np.column_stack([rewards, 1 - np.bincount(origins, chances, self._size)])
-        totals = np.zeros_like(rewards)
-        visits = [_visits(within) for _, within, _, _ in self._blocks()]
-        while True:
-            accounted = totals[:, -1].copy()
-            for (block, _, exits, leaving), inside in zip(self._blocks(), visits):
-                totals[block] = inside @ (rewards[block] + leaving @ totals[exits])
-            if totals[:, -1].min() >= 1 - TOLERANCE or (totals[:, -1] <= accounted).all():
-                return totals[:, :-1]
-
-    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Each block, the moves within it, the other states it leads to, and the moves to those."""
-        for low in reversed(range(0, self._size, BLOCK // 2)):
-            high = min(low + BLOCK, self._size)
-            span = slice(*self._moves[0].searchsorted([low, high]))
-            origins, targets, chances = (column[span] for column in self._moves)
-            states = np.union1d(targets, np.arange(low, high))
-            moves = np.zeros((high - low, len(states)))
-            np.add.at(moves, (origins - low, states.searchsorted(targets)), chances)
-            own = (states >= low) & (states < high)
-            yield slice(low, high), moves[:, own], states[~own], moves[:, ~own]
-
-
-def _visits(moves: np.ndarray) -> np.ndarray:
-    """The sum of all powers of `moves`. Unlike inversion, this leaves impossible visits at 0."""
-    visits = np.eye(len(moves))
-    while moves.max() > TOLERANCE**2:
-        visits, moves = visits + visits @ moves, moves @ moves
-    return visits
-
-
-def _solve_share(steps: pa.Table) -> pa.Table:
-    """The chance lost is that of ever entering the campaign times that of buying from there."""
-    column = {name: steps[name].to_numpy() for name in steps.column_names}
-    entered = steps.group_by("campaign_id").aggregate([("first_at", "min"), ("journeys", "sum")])
-    entered = entered.sort_by([("first_at_min", "ascending"), ("campaign_id", "ascending")])
-    ids, size = entered["campaign_id"].to_numpy(), len(entered)
-    by_id = ids.argsort()
-    origin, target = (by_id[ids[by_id].searchsorted(column[c])] for c in ("origin", "campaign_id"))
-
-    # Steps from a campaign to itself change no chance of getting anywhere.
-    entering = column["steps"] * (column["is_start"] | (origin != target))
-    onward = entering * ~column["is_start"]
-    entries, starts = (np.bincount(target, n, size) for n in (entering, entering - onward))
+def _moves(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """The chain's moves, in which `OUTSIDE` is both the start and the sale."""
     # Whoever entered a campaign on a sold journey and didn't go on from it bought there.
-    sales = np.bincount(target, entering * column["sold"], size)
-    sales -= np.bincount(origin, onward * column["sold"], size)
-
-    removed = np.arange(size)[column["share"][0] * BLOCK :][:BLOCK]
-    rewards = np.column_stack([np.arange(size)[:, None] == removed, sales / entries])
-    totals = SparseChain(size, origin, target, onward / entries[origin]).expected_totals(rewards)
-    visits, buys_from = totals[:, :-1], totals[:, -1]
-    enters = starts @ visits / visits[removed].diagonal()
-    return pa.table(
-        {
-            "campaign_id": ids[removed],
-            "journeys": entered["journeys_sum"].take(removed),
-            "removal_effect": enters * buys_from[removed] / (starts @ buys_from or 1.0),
-        }
+    sold, nowhere = steps.where("sold"), F.lit(None)
+    counts = (
+        steps.select("origin", "campaign_id", "steps")
+        .union(sold.select("campaign_id", nowhere, "steps"))
+        .union(sold.dropna(subset="origin").select("origin", nowhere, -F.col("steps")))
+        .groupBy("origin", "campaign_id")
+        .agg(F.sum("steps").alias("steps"))
+    )
+    origins = states.selectExpr("campaign_id AS origin", "state AS source", "entries")
+    targets = states.selectExpr("campaign_id", "state AS target")
+    return (
+        counts.join(origins, "origin", "left")
+        .join(targets, "campaign_id", "left")
+        .fillna({"source": OUTSIDE, "target": OUTSIDE, "entries": 1})
+        .select("source", "target", (F.col("steps") / F.col("entries")).alias("chance"))
     )

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from leadmill.operators import absorbing_chain
 from leadmill.plans.attribution import markov
 from leadmill.plans.attribution.sql_spec import JOURNEY_TOUCHES_SQL
 from leadmill.plans.attribution.uplift import campaign_uplift, open_leads_by_day
@@ -129,6 +130,21 @@ def test_a_chain_of_thousands_of_campaigns_is_solved(spark):
     assert_same_rows(rows_of(effects, "campaign_id", "removal_effect"), expected)
 
 
+def test_a_chain_in_many_tiles_equals_inverting_it_whole(spark, monkeypatch):
+    monkeypatch.setattr(absorbing_chain, "MAX_TILE_SIDE", 5)
+    rng = np.random.default_rng(0)
+    chances = rng.random((24, 24)) * (rng.random((24, 24)) < 0.15)
+    chances /= chances.sum(axis=1, keepdims=True) + 0.1
+    moves = [(*ends, float(chance)) for ends, chance in np.ndenumerate(chances) if chance]
+    frame = spark.createDataFrame(moves, "source long, target long, chance double")
+    visits = np.linalg.inv(np.eye(23) - chances[1:, 1:])
+    from_start, succeeds = chances[0, 1:] @ visits, visits @ chances[1:, 0]
+    overall = chances[0, 0] + chances[0, 1:] @ succeeds
+    expected = [overall, *from_start / visits.diagonal() * succeeds]
+    found = rows_of(absorbing_chain.success_through(frame, 23))
+    assert [success for _, success in found] == pytest.approx(expected)
+
+
 def test_expected_days_equal_value_iteration(spark, folder):
     moves, open_cases = defaultdict(list), []
     for _, history in itertools.groupby(sql_rows(folder, STAGE_VISITS_SQL), key=lambda row: row[0]):
