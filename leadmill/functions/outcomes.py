@@ -25,15 +25,15 @@ def outcome_code(dispo: Column | str) -> Column:
 def agent_role(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """Who logs such an outcome: 'Fronter' (first line), 'Closer' or 'Other'."""
     first_line = (*rules.refusal_keywords, *rules.appointment_keywords, *rules.missed_keywords)
-    closing = ("sale", "sentvo-sent to vo", "24follow", "cancelsave")
+    closing = (*rules.sale_keywords, *rules.lost_sale_keywords, *rules.follow_up_keywords)
     return _classify(outcome, {terms.FRONTER: first_line, terms.CLOSER: closing}, terms.OTHER_ROLE)
 
 
 def sentiment(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """What the outcome means for a sale: 'Negative', 'Positive' or 'Neutral'."""
     table = {
-        terms.NEGATIVE: (*rules.refusal_keywords, "nosale", "cancelsave"),
-        terms.POSITIVE: (*rules.appointment_keywords, "sale", "sentvo-sent to vo"),
+        terms.NEGATIVE: (*rules.refusal_keywords, *rules.lost_sale_keywords),
+        terms.POSITIVE: (*rules.appointment_keywords, *rules.sale_keywords),
     }
     return _classify(outcome, table, terms.NEUTRAL)
 
@@ -41,9 +41,10 @@ def sentiment(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
 def contact_type(outcome: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """Whether the person was reached: 'Not Contacted', 'Contacted' or 'Admin'."""
     answered = (*rules.appointment_keywords, *rules.refusal_keywords)
+    decided = (*rules.sale_keywords, *rules.lost_sale_keywords)
     table = {
-        terms.NOT_CONTACTED: (*rules.missed_keywords, "24follow"),
-        terms.CONTACTED: (*answered, "sale", "sentvo", "cancelsave"),
+        terms.NOT_CONTACTED: (*rules.missed_keywords, *rules.follow_up_keywords),
+        terms.CONTACTED: (*answered, *decided, *rules.reached_keywords),
     }
     return _classify(outcome, table, terms.ADMIN)
 

@@ -32,6 +32,14 @@ class Rules:
         "allbusy",
     )
 
+    # In that of a closer's call: a sale made, a sale lost, and a reminder that reaches nobody.
+    sale_keywords: Keywords = ("sale", "sentvo-sent to vo")
+    lost_sale_keywords: Keywords = ("nosale", "cancelsave")
+    follow_up_keywords: Keywords = ("24follow",)
+
+    # Further outcomes, of any role, which show that the person was reached.
+    reached_keywords: Keywords = ("sentvo",)
+
     # Outcomes that mark office work; such a call never makes an agent a lead's last one.
     office_work_keywords: Keywords = (
         "filepayupdate", "fileupdate", "closer", "dupe", "oth", "callasap", "unreserve", "2ndfr",

@@ -5,8 +5,10 @@ from math import exp
 
 import pytest
 
+from leadmill.plans.calls.log import classify_calls
 from leadmill.plans.rule_impact import rule_change_impact
 from leadmill.rules import DEFAULT_RULES
+from leadmill.sources.dumps import read_dump
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.dumps import call
 
@@ -41,6 +43,27 @@ def test_a_mistake_in_a_rule_file_is_refused(change):
         DEFAULT_RULES.changed(change)
 
 
+def test_a_rule_file_changes_what_closers_outcomes_mean(spark, dumps):
+    outcomes = ("WON-Signed", "LOST-Price", "48REMIND-x", "24FOLLOW-x", "CHAT-x")
+    folder = dumps(activity=[call(n, 1, outcome) for n, outcome in enumerate(outcomes)])
+    rules = DEFAULT_RULES.changed(
+        {
+            "sale_keywords": {"add": ["won"]},
+            "lost_sale_keywords": {"add": ["lost"]},
+            "follow_up_keywords": ["48remind"],
+            "reached_keywords": {"add": ["chat"]},
+        }
+    )
+    calls = classify_calls(read_dump(spark, folder, "activity"), rules)
+    assert rows_of(calls, "dispid", "role", "sentiment", "contact_type") == [
+        (0, "Closer", "Positive", "Contacted"),
+        (1, "Closer", "Negative", "Contacted"),
+        (2, "Closer", "Neutral", "Not Contacted"),
+        (3, "Other", "Neutral", "Admin"),
+        (4, "Other", "Neutral", "Contacted"),
+    ]
+
+
 def test_the_impact_of_changed_rules_worked_by_hand(spark, dumps, tmp_path):
     lead = {"status": "3", "lead_group": "47", "lastdispo": "LMS-x", "sub_source": "Spot 9"}
     mailing = {"channel": "mail", "campaign_name": "A", "filename": "a", "send_date": "20190103"}
