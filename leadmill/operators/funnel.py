@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from leadmill.sources.files import materialize
+
+# Each step's name, with its aggregates by the name of their column.
+type Steps = Sequence[tuple[str, Mapping[str, Column]]]
+
 
 def tests_passed(tests: Iterable[Column]) -> Column:
     """How many of the tests a row passes before it first fails one. Null fails."""
@@ -14,12 +19,10 @@ def tests_passed(tests: Iterable[Column]) -> Column:
     return F.coalesce(*failures, F.lit(len(failures)))
 
 
-def funnel_table(
-    rows: DataFrame, steps: Sequence[tuple[str, Mapping[str, Column]]], first_step: int
-) -> DataFrame:
+def funnel_table(rows: DataFrame, steps: Steps, first_step: int) -> DataFrame:
     """One row per step, even for empty input: step, step_name and that step's aggregates.
 
-    `steps` pairs each name with its aggregates by column name; a null aggregate becomes 0.
+    A null aggregate becomes 0.
     """
     entries = [
         F.struct(
@@ -30,3 +33,11 @@ def funnel_table(
         for number, (name, figures) in enumerate(steps, first_step)
     ]
     return rows.agg(F.array(*entries).alias("steps")).select(F.inline("steps"))
+
+
+def materialize_counting(
+    rows: DataFrame, steps: Steps, figure: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize` the rows, and take one figure of each step from the tasks that write them."""
+    figures = (F.zeroifnull(aggregates[figure]).alias(name) for name, aggregates in steps)
+    return materialize(rows.observe(seen := Observation(), *figures)), seen.get

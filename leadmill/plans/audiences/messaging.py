@@ -20,7 +20,7 @@ from leadmill.functions.outcomes import outcome_code
 from leadmill.functions.parsing import compact_date, is_set
 from leadmill.functions.text import contains_any, empty_to_null
 from leadmill.operators.collapse import collapse_duplicates
-from leadmill.operators.funnel import funnel_table, tests_passed
+from leadmill.operators.funnel import Steps, funnel_table, materialize_counting, tests_passed
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.calls import log
 from leadmill.plans.leads.cleansing import with_contact_points
@@ -109,7 +109,7 @@ def screen_contacts(leads: DataFrame, last_agents: DataFrame, channel: Channel)
     )
 
 
-def audience_funnel(screened: DataFrame, channel: Channel) -> DataFrame:
+def funnel_steps(channel: Channel) -> Steps:
     """What `screen_contacts` left after each test: leads at first, contacts from 'merged' on."""
     lead_steps = [
         (name, {"rows_left": F.sum(F.when(F.col("lead_steps") >= passed, F.col("leads")))})
@@ -119,7 +119,12 @@ def audience_funnel(screened: DataFrame, channel: Channel) -> DataFrame:
         (name, {"rows_left": F.count_if(F.col("contact_steps") >= passed)})
         for passed, name in enumerate(("merged", *channel.contact_tests))
     ]
-    funnel = funnel_table(screened, lead_steps + contact_steps, first_step=1)
+    return lead_steps + contact_steps
+
+
+def audience_funnel(screened: DataFrame, channel: Channel) -> DataFrame:
+    """The `funnel_steps` of screened contacts as a table."""
+    funnel = funnel_table(screened, funnel_steps(channel), first_step=1)
     return funnel.select(F.lit(channel.name).alias("channel"), "*")
 
 
@@ -168,14 +173,11 @@ def export_audience(
     outputs = Outputs(spark, output_dir)
     leads = with_audience_tests(read_dump(spark, input_dir, "deals"), rules)
     last_agents = _last_agents(outputs, input_dir, exports_dir, rules)
-    screened = materialize(screen_contacts(leads, last_agents, chosen))
+    screened = screen_contacts(leads, last_agents, chosen)
+    screened, funnel = materialize_counting(screened, funnel_steps(chosen), "rows_left")
     audience = audience_rows(leads, screened.where("accepted"), chosen)
-    stored, funnel = run_together(
-        spark,
-        lambda: outputs.export(name, audience, layout=US_DATE_CSV),
-        audience_funnel(screened, chosen).collect,
-    )
-    outputs.report(name, {step.step_name: step.rows_left for step in funnel})
+    stored = outputs.export(name, audience, layout=US_DATE_CSV)
+    outputs.report(name, funnel)
     return stored
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.contacts import valid_phone, with_greeting_names
@@ -103,15 +103,11 @@ def crm_mail_list(
 
     Reports how many leads were left after each removal.
     """
-    outputs = Outputs(spark, output_dir)
-    screened = _screen_leads(spark, input_dir, rules)
+    outputs, funnel = Outputs(spark, output_dir), Observation()
+    screened = with_removals_survived(*postal_inputs(spark, input_dir, rules), rules=rules)
     left = [F.count_if(F.col("survived") >= n).alias(name) for n, name in enumerate(FUNNEL_STEPS)]
-    stored, funnel = run_together(
-        spark,
-        lambda: outputs.export("crm_mail_list", crm_letters(screened)),
-        screened.agg(*left).first,
-    )
-    outputs.report("crm_mail_list", funnel.asDict())
+    stored = outputs.export("crm_mail_list", crm_letters(screened.observe(funnel, *left)))
+    outputs.report("crm_mail_list", funnel.get)
     return stored
 
 

@@ -109,6 +109,14 @@ def test_an_audience_merges_vetoes_and_reports(spark, audience_dumps, out):
     assert list(funnel.values())[1:] == [8, 8, 8, 6, 6, 4, 3, 3, 2]
 
 
+def test_an_export_counts_its_funnel_while_it_writes(spark, odd_dumps, out, monkeypatch):
+    counted = messaging.audience_funnels(spark, odd_dumps).where("channel = 'sms'")
+    expected = dict(counted.select("step_name", "rows_left").collect())
+    monkeypatch.delattr(messaging, "funnel_table")
+    messaging.sms_audience(spark, odd_dumps, out)
+    assert Outputs(spark, out).last_report("sms_audience") == {"run": 1, **expected}
+
+
 def test_an_audience_needs_a_known_channel_and_the_named_export(spark, audience_dumps, out):
     with pytest.raises(ValueError, match="fax"):
         messaging.export_audience(spark, audience_dumps, "fax", out)
