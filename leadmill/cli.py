@@ -12,14 +12,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from leadmill.plans import ingestion, nightly, publishing, rule_impact
-from leadmill.plans.attribution import markov, positional, uplift
+from leadmill.plans.attribution import changes, markov, positional, uplift
 from leadmill.plans.audiences import messaging, postal
 from leadmill.plans.calls import log, performance
 from leadmill.plans.cases import durations, events, process
-from leadmill.plans.graph import campaigns, compliance, history, loads, sales
+from leadmill.plans.graph import campaigns, compliance, erasure, history, loads, sales, timelines
 from leadmill.plans.leads import cleansing, conversion, feeds, identity, overview
 from leadmill.plans.models import case_durations, note_types, open_scores, sale_scores, segments
-from leadmill.plans.quality import audits, call_loads
+from leadmill.plans.quality import aliases, audits, call_loads, reconciliation
 from leadmill.rules import read_rules
 from leadmill.session import build_session
 from leadmill.sources.datasets import Dataset
@@ -34,6 +34,7 @@ EXPORTS: tuple[Job, ...] = (
     nightly.nightly_refresh,
     publishing.publish_exports,
     ingestion.ingest_crm_dumps,
+    ingestion.salvage_call_dump,
     cleansing.ingest_lead_dump,
     cleansing.lead_mart,
     cleansing.client_name_export,
@@ -57,6 +58,7 @@ EXPORTS: tuple[Job, ...] = (
     postal.vendor_mail_list,
     postal.crm_mail_list,
     postal.household_mail_list,
+    timelines.lead_timelines,
     sale_scores.lead_sale_scores,
     open_scores.email_open_scores,
     case_durations.case_duration_forecast,
@@ -86,7 +88,10 @@ GRAPH_CHANGES: tuple[Job, ...] = (
     loads.link_email_touches,
     loads.update_email_engagement,
     loads.delete_campaign,
+    loads.index_graph,
+    erasure.erase_leads,
     positional.refresh_attribution,
+    changes.attribution_changes,
     positional.attribute_last_touch,
     positional.attribute_first_touch,
     positional.attribute_linear,
@@ -134,6 +139,8 @@ REPORTS: tuple[Job, ...] = (
     sales.campaign_closes,
     sales.last_message,
     sales.period_sale_campaigns,
+    sales.buyer_journeys,
+    timelines.look_up_timelines,
     campaigns.campaign_conversions,
     campaigns.email_campaign_engagement,
     campaigns.campaign_outcome_paths,
@@ -148,6 +155,8 @@ REPORTS: tuple[Job, ...] = (
     audits.audit_unique_keys,
     audits.audit_missing_attribute,
     audits.unmapped_labels,
+    aliases.alias_proposals,
+    reconciliation.reconcile_sales_cases,
     audits.recipient_file_audit,
     call_loads.activity_load_changes,
     sale_scores.score_new_leads,
