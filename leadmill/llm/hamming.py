@@ -1,16 +1,20 @@
-"""Binary codes for inner-product search, and an index that finds all codes within a radius."""
+"""Binary codes for inner-product search, and tables that find all codes within a radius.
+
+There is one table for each substring of the codes (Norouzi, Punjani and Fleet, 2012).
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 
-from leadmill.llm.ragged import Ragged, run_starts
+from leadmill.llm.ragged import Ragged
 
 CODE_BITS = 64
+SUBSTRINGS = 4
+SUBSTRING_BITS = CODE_BITS // SUBSTRINGS
 ROTATION_STEPS = 30
 
 
@@ -50,37 +54,42 @@ class RotatedCodes:
         return _sign_bits(queries @ self.rotation[:-1])
 
 
-class MultiIndex:
-    """One hash table for each substring of the codes (Norouzi, Punjani and Fleet, 2012).
+def substring_radii(radius: int) -> list[int]:
+    """A code within `radius` of another is within its own of these in at least one substring.
 
-    Substrings are about as long as the logarithm of the number of codes, so that a table has
-    about one code per key.
+    If radius = m * s + a for m substrings, it differs in at most s bits of one of the first a + 1
+    substrings, or in fewer than s bits of one of the others.
     """
+    share, spare = divmod(radius, SUBSTRINGS)
+    return [share - (number > spare) for number in range(SUBSTRINGS)]
 
-    def __init__(self, codes: np.ndarray) -> None:
-        self._codes = codes
-        parts = round(CODE_BITS / min(max(len(codes).bit_length() - 1, 8), 16))
-        self._spans = list(pairwise(CODE_BITS * part // parts for part in range(parts + 1)))
-        self._tables = []
-        for low, high in self._spans:
-            keys = _substring(codes, low, high)
-            sizes = np.bincount(keys, minlength=1 << (high - low))
-            self._tables.append(Ragged.of_lengths(keys.argsort(), sizes).to_binary())
 
-    def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The rows of all codes that differ from `code` in at most `radius` bits, ascending.
+@cache
+def flips(width: int, most: int) -> np.ndarray:
+    """All masks of `width` bits in which at most `most` are set."""
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << width)).astype(int) <= most)
+
+
+class SubstringTable:
+    """Some codes by their substring of one `number`, whose first `prefix_bits` they all share."""
 
-        If radius = m * s + a for m substrings, such a code differs in at most s bits of one of the
-        first a + 1 substrings, or in fewer than s bits of one of the others.
-        """
-        share, spare = divmod(radius, len(self._spans))
-        found = []
-        for part, ((low, high), table) in enumerate(zip(self._spans, self._tables)):
-            keys = _substring(code, low, high) ^ _flips(high - low, share - (part > spare))
-            rows = Ragged.of_bytes(table.take(keys), np.int64).values
-            found.append(rows[np.bitwise_count(self._codes[rows] ^ code) <= radius])
-        rows = np.sort(np.concatenate(found))
-        return rows[run_starts(rows)]
+    def __init__(self, codes: np.ndarray, number: int, prefix_bits: int = 0) -> None:
+        self._codes, self._number, self._width = codes, number, SUBSTRING_BITS - prefix_bits
+        prefixes, keys = np.divmod(_substring(codes, number), 1 << self._width)
+        sizes = np.bincount(keys, minlength=1 << self._width)
+        self._prefix, self._rows = prefixes[0], Ragged.of_lengths(keys.argsort(), sizes).to_binary()
+
+    def within(self, code: np.uint64, radius: int) -> np.ndarray:
+        """The rows, ascending, of the codes within `radius` that no earlier substring finds."""
+        radii = substring_radii(radius)
+        prefix, key = divmod(int(_substring(code, self._number)), 1 << self._width)
+        probes = key ^ flips(self._width, radii[self._number] - (prefix ^ self._prefix).bit_count())
+        rows = Ragged.of_bytes(self._rows.take(probes), np.int64).values
+        differences = self._codes[rows] ^ code
+        is_found = np.bitwise_count(differences) <= radius
+        for earlier in range(self._number):
+            is_found &= np.bitwise_count(_substring(differences, earlier)) > radii[earlier]
+        return np.sort(rows[is_found])
 
 
 def _lift(centred: np.ndarray, length: float) -> np.ndarray:
@@ -92,11 +101,5 @@ def _sign_bits(rotated: np.ndarray) -> np.ndarray:
     return np.packbits((rotated > 0).ravel()).view(np.uint64)
 
 
-def _substring(codes: np.ndarray, low: int, high: int) -> np.ndarray:
-    return ((codes >> low) & ((1 << (high - low)) - 1)).astype(np.int64)
-
-
-@cache
-def _flips(width: int, most: int) -> np.ndarray:
-    """All masks of `width` bits in which at most `most` are set."""
-    return np.flatnonzero(np.bitwise_count(np.arange(1 << width)).astype(int) <= most)
+def _substring(codes: np.ndarray, number: int) -> np.ndarray:
+    return ((codes >> number * SUBSTRING_BITS) & ((1 << SUBSTRING_BITS) - 1)).astype(np.int64)

@@ -1,26 +1,37 @@
 """Nearest neighbours by inner product, through multi-index hashing of learned binary codes.
 
-All vectors are dealt into shards of bounded size, and queries into blocks. A task indexes one
-shard and serves one block: it retrieves every code within a Hamming radius and reranks those
-vectors exactly. The radius is set by measurement, from the true neighbours of some of the queries.
+Vectors are encoded and indexed once. The index is partitioned by substring and by the first bits of
+its value, and a query's probes are joined to just the parts that the pigeonhole principle leaves.
+There it retrieves every code within a Hamming radius and reranks those vectors exactly. The radius
+is set by measurement, from the true neighbours of some of the queries.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, inf, nan
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadmill.llm.hamming import CODE_BITS, MultiIndex, RotatedCodes
+from leadmill.llm.hamming import (
+    CODE_BITS,
+    SUBSTRING_BITS,
+    SUBSTRINGS,
+    RotatedCodes,
+    SubstringTable,
+    flips,
+    substring_radii,
+)
 from leadmill.llm.ragged import Ragged
 from leadmill.llm.selection import shortlisted
+from leadmill.llm.serving import lanes_for, serve
 from leadmill.llm.tasks import map_batches
 from leadmill.operators.skew import repeatable
 from leadmill.sources.files import materialize
@@ -31,9 +42,8 @@ FIT_ROWS = 5000
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.96
 
-# The most components that a shard, or a block of queries, is expected to hold.
+# The most components that a part of the index is expected to hold.
 CELL_NUMBERS = 1 << 22
-FEWEST_SHARD_ROWS = 4096
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -68,23 +78,8 @@ def nearest_neighbours(
     codes = RotatedCodes.fit(_sample(vectors, n_vectors, fit_rows, width).rows)
     trial = _sample(queries, n_queries, calibration_queries, width)
     radius = _radius(vectors, trial, codes, k, target_recall)
-
-    cell_rows = max(cell_numbers // width, 8 * k)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    for_all_cores = min(n_vectors // max(FEWEST_SHARD_ROWS, 8 * k), cores)
-    shards = max(ceil(n_vectors / cell_rows), for_all_cores)
-
-    def search(asking: DataFrame, count: int, at_least: int) -> DataFrame:
-        in_cell = CellSearch(codes, radius, k, at_least)
-        return _best(in_cell.over(vectors, shards, asking, ceil(count / cell_rows)), k)
-
-    found = materialize(search(queries, n_queries, at_least=0))
-    served = found.where(F.col("rank") == k).select("query_id")
-    starved = materialize(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
-    if n_starved := starved.count():
-        widened = search(starved, n_starved, at_least=min(k, ceil(2 * k / shards)))
-        found = found.join(served, "query_id", "left_semi").union(widened)
-    return found
+    index = MultiIndex.build(vectors, n_vectors, codes, max(cell_numbers // width, 8 * k))
+    return index.search(queries, n_queries, radius, k)
 
 
 @dataclass(frozen=True)
@@ -114,41 +109,124 @@ class Vectors:
 
 
 @dataclass(frozen=True)
-class CellSearch:
-    """The search of one block in one shard. The radius grows until it yields `at_least` rows."""
+class MultiIndex:
+    """The stored `parts` of the tables of all substrings.
 
-    codes: RotatedCodes
-    radius: int
-    k: int
-    at_least: int
-
-    def over(self, vectors: DataFrame, shards: int, queries: DataFrame, blocks: int) -> DataFrame:
-        """What every block of the queries finds in every shard of the vectors."""
-        tasks = min(4 * shards * blocks, 1 << 20)
+    A cell is a substring's number with the first `prefix_bits` of its value. `cells` has the number
+    of pieces of each and its last part, so none is large even if a third of the vectors are equal.
+    """
 
-        def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-            placed = rows.toDF(*rows.columns).withColumn("shard", shard).withColumn("block", block)
-            return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
+    codes: RotatedCodes
+    prefix_bits: int
+    cells: DataFrame
+    parts: DataFrame
+    n_parts: int
 
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, count: int, codes: RotatedCodes, part_rows: int
+    ) -> MultiIndex:
+        """Enter all `count` vectors in the table of every substring."""
+        bits = min((ceil(count / part_rows) - 1).bit_length(), SUBSTRING_BITS)
+        entries = _in_cells(materialize(_encoded(vectors, codes, codes.of_vectors)), bits)
+        pieces = F.ceil(F.count("*") / part_rows).alias("pieces")
+        # There are at most 2**18 cells, however many vectors.
+        sizes = entries.groupBy("cell").agg(pieces).toArrow()
+        ends = np.cumsum(sizes["pieces"])
+        cells = vectors.sparkSession.createDataFrame(sizes.append_column("last", [ends - 1]))
+        parts = (
+            entries.join(F.broadcast(cells), "cell")
+            .withColumn("part", F.col("last") - F.pmod(F.xxhash64("vec_id"), "pieces"))
+            .groupBy("part")
+            .applyInArrow(lambda rows: IndexPart.packed(rows, bits), "part long, content binary")
+        )
+        return cls(codes, bits, cells, materialize(parts), int(ends[-1]))
+
+    def search(self, queries: DataFrame, count: int, radius: int, k: int) -> DataFrame:
+        """The best `k` within `radius` for `count` queries, or within wider ones if too few are."""
+        probes = self.probes(queries, radius)
+        answer = partial(IndexPart.answer, width=len(self.codes.centre), radius=radius, k=k)
+        lanes = lanes_for(probes, count, self.n_parts)
+        found = materialize(_best(serve(self.parts, probes, self.n_parts, lanes, answer, FOUND), k))
+        served = found.where(F.col("rank") == k).select("query_id")
+        starved = materialize(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+        if radius == CODE_BITS or not (n_starved := starved.count()):
+            return found
+        widened = self.search(starved, n_starved, min(2 * radius + 4, CODE_BITS), k)
+        return found.join(served, "query_id", "left_semi").union(widened)
+
+    def probes(self, queries: DataFrame, radius: int) -> DataFrame:
+        """Each query with its code, once for every part that may hold a code within `radius`."""
+        masks = [flips(self.prefix_bits, most) for most in substring_radii(radius)]
+        numbers = np.repeat(np.arange(SUBSTRINGS), list(map(len, masks)))
+        near = pa.table({"substring": numbers, "mask": np.concatenate(masks)})
         return (
-            dealt(vectors, _one_of(shards), _each_of(blocks))
-            .cogroup(dealt(queries, _each_of(shards), _one_of(blocks)))
-            .applyInArrow(lambda shard, block: self.run(shard, block), FOUND)
+            _in_cells(_encoded(queries, self.codes, self.codes.of_queries), self.prefix_bits)
+            .join(F.broadcast(queries.sparkSession.createDataFrame(near)), "substring")
+            .withColumn("cell", F.col("cell").bitwiseXOR(F.col("mask")))
+            .join(F.broadcast(self.cells), "cell")
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+            .withColumn("part", F.col("last") - F.col("piece"))
+            .select("vec_id", "embedding", "code", "part")
         )
 
-    def run(self, shard: pa.Table, block: pa.Table) -> pa.Table:
-        """The best `k` rows of the shard that each query finds."""
-        vectors, queries = (Vectors.of(table, len(self.codes.centre)) for table in (shard, block))
-        index = MultiIndex(self.codes.of_vectors(vectors.rows))
-        found = []
-        for own, query, code in zip(queries.ids, queries.rows, self.codes.of_queries(queries.rows)):
-            for radius in range(self.radius, CODE_BITS + 1):
-                near = index.within(code, radius)
-                near = near[vectors.ids[near] != own]
-                if len(near) >= self.at_least:
-                    break
-            found.append(vectors.best(near, query, self.k))
-        return pa.table(_listed(queries, vectors, found)[0])
+
+class IndexPart:
+    """The vectors of one piece of a cell, in ascending order of id, and their table."""
+
+    def __init__(self, entries: pa.Table, prefix_bits: int) -> None:
+        entries = _by_id(entries)
+        self._entries = entries.select(["vec_id", "embedding"])
+        self._table = SubstringTable(_codes(entries), entries["substring"][0].as_py(), prefix_bits)
+        self._vectors: Vectors | None = None
+
+    @classmethod
+    def packed(cls, entries: pa.Table, prefix_bits: int) -> pa.Table:
+        """The row in which a part is stored."""
+        content = pickle.dumps(cls(entries, prefix_bits))
+        return pa.table({"part": entries["part"][:1], "content": [content]})
+
+    def answer(self, probes: pa.RecordBatch, width: int, radius: int, k: int) -> pa.RecordBatch:
+        """The best `k` rows that each query finds here."""
+        vectors = self._vectors = self._vectors or Vectors.of(self._entries, width)
+        probes = _by_id(pa.table(probes))
+        queries, found = Vectors.of(probes, width), []
+        for own, query, code in zip(queries.ids, queries.rows, _codes(probes)):
+            near = self._table.within(code, radius)
+            found.append(vectors.best(near[vectors.ids[near] != own], query, k))
+        return pa.record_batch(_listed(queries, vectors, found)[0])
+
+
+def _encoded(
+    rows: DataFrame, codes: RotatedCodes, encode: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    step = partial(_with_codes, encode, len(codes.centre))
+    return map_batches(rows, step, f"vec_id long, embedding {rows.dtypes[1][1]}, code long")
+
+
+def _with_codes(
+    encode: Callable[[np.ndarray], np.ndarray], width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in map(_by_id, batches):
+        codes = encode(Vectors.of(pa.table(batch), width).rows)
+        yield batch.append_column("code", pa.array(codes.view(np.int64)))
+
+
+def _by_id[T: (pa.Table, pa.RecordBatch)](rows: T) -> T:
+    """One row for each id, in ascending order."""
+    return rows.take(np.unique(rows["vec_id"], return_index=True)[1])
+
+
+def _codes(encoded: pa.Table) -> np.ndarray:
+    return encoded["code"].to_numpy().view(np.uint64)
+
+
+def _in_cells(encoded: DataFrame, prefix_bits: int) -> DataFrame:
+    """Each row once for every substring, with its cell."""
+    shift = f"(substring + 1) * {SUBSTRING_BITS} - {prefix_bits}"
+    prefix = F.pmod(F.expr(f"shiftright(code, {shift})"), F.lit(1 << prefix_bits))
+    numbered = encoded.withColumn("substring", F.explode(F.lit(list(range(SUBSTRINGS)))))
+    return numbered.withColumn("cell", F.col("substring") * (1 << prefix_bits) + prefix)
 
 
 def _listed(queries: Vectors, vectors: Vectors, found: list) -> tuple[dict, np.ndarray, np.ndarray]:
@@ -180,14 +258,6 @@ def _sample(rows: DataFrame, total: int, limit: int, width: int) -> Vectors:
     return Vectors.of(chosen.toArrow(), width)
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(parts))
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), *found.columns[1:])

@@ -1,12 +1,15 @@
 """Multi-index hashing and the neighbour search against brute force."""
 
+import pickle
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from leadmill.llm.hamming import MultiIndex
-from leadmill.llm.neighbours import nearest_neighbours
+from leadmill.llm.hamming import SUBSTRINGS, RotatedCodes, SubstringTable
+from leadmill.llm.neighbours import MultiIndex, nearest_neighbours
 from leadmill.llm.queries import embedding_neighbours, read_table
 from tests.support.compare import rows_of
 
@@ -31,11 +34,37 @@ def test_probing_retrieves_exactly_the_codes_within_the_radius(size):
     rng = np.random.default_rng(size)
     bits = rng.random((size, 64)) < rng.random((size, 1))
     codes = np.packbits(bits).view(np.uint64)
-    index = MultiIndex(codes)
+    tables = [SubstringTable(codes, number) for number in range(SUBSTRINGS)]
     for radius in (0, 1, 3, 4, 9, 22, 31, 64):
         code = rng.choice(codes)
         expected = np.flatnonzero(np.bitwise_count(codes ^ code) <= radius)
-        assert np.array_equal(index.within(code, radius), expected)
+        found = np.concatenate([table.within(code, radius) for table in tables])
+        assert np.array_equal(np.sort(found), expected)
+
+
+def test_work_on_clustered_vectors_grows_far_slower_than_all_pairs(spark):
+    def probes_and_candidates(clusters):
+        rng = np.random.default_rng(0)
+        matrix = rng.normal(size=(clusters, 64)).repeat(20, axis=0)
+        matrix += rng.normal(size=matrix.shape) / 20
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+        codes, queries = RotatedCodes.fit(matrix), vectors.where("vec_id % 20 = 0")
+        index = MultiIndex.build(vectors, len(matrix), codes, part_rows=125)
+        probes = index.probes(queries, radius=5).toArrow()
+        found = [
+            pickle.loads(content).answer(probes.filter(pc.field("part") == part), 64, 5, 10**6)
+            for part, content in index.parts.collect()
+        ]
+        asking = codes.of_queries(matrix[::20])
+        distances = np.bitwise_count(asking[:, None] ^ codes.of_vectors(matrix))
+        expected = [(20 * n, row) for n, row in np.argwhere(distances <= 5) if 20 * n != row]
+        pairs = pa.Table.from_batches(found).to_pydict()
+        assert sorted(zip(pairs["query_id"], pairs["vec_id"])) == expected
+        return np.array([len(probes), len(expected)])
+
+    small, large = probes_and_candidates(100), probes_and_candidates(400)
+    assert small[1] > 0.9 * 19 * 100 and (large < 8 * small).all()
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_dumps):
