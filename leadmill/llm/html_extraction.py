@@ -40,6 +40,7 @@ TAG_SHARES = {
     "link": (0.90, 0.20, 0.60, 0.20),
     "paragraph": (0.98, 0.40, 0.90, 0.70),
     "list": (0.98, 0.20, 0.80, 0.30),
+    "cell": (0.98, 0.02, 0.80, 0.03),
     "container": (0.95, 0.02, 0.30, 0.03),
     "furniture": (0.95, 0.01, 0.50, 0.02),
 }
@@ -51,7 +52,8 @@ ASSUMED_SHARES = {
 TAG_KINDS = {
     **dict.fromkeys(BLOCKS, "container"),
     **dict.fromkeys("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split(), "paragraph"),
-    **dict.fromkeys("ul ol li dl dt dd thead tbody tr th td caption".split(), "list"),
+    **dict.fromkeys("ul ol li dl dt dd".split(), "list"),
+    **dict.fromkeys("caption thead tbody tfoot tr th td".split(), "cell"),
     "a": "link",
 }
 
@@ -91,7 +93,7 @@ def fit_token_weights(labelled: DataFrame) -> Weights:
     A word weighs the surprise if it were not content, and a tag costs the surprise if content went
     on across it. Spark counts all labelled pages. Without any, the assumed shares decide.
     """
-    known = labelled.where(F.col("text").isNotNull()).select(_html(), F.make_valid_utf8("text"))
+    known = labelled.select(_html(), F.make_valid_utf8("text"))
     returns = "kind string, place string, content long, seen long"
     counts = map_batches(known.toDF("text", "article"), _count_features, returns)
     shares = dict(ASSUMED_SHARES)
@@ -201,7 +203,7 @@ def _declared(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each page as it is, and as if it declared nothing, to learn for pages that don't."""
     content, seen = Counter(), Counter()
-    for rows in slices(batches):
+    for rows in slices(batch.drop_null() for batch in batches):
         for html, article in zip(each(rows["text"]), each(rows["article"])):
             page = Page(html)
             blocks = {" ".join(block.split()) for block in article.split(BLOCK_SEPARATOR)}

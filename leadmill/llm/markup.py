@@ -10,12 +10,14 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-# HTML elements by what they do: end a block of text, have no content, or end an open sibling.
+# HTML elements by what they do: end a block of text, group blocks, have no content, or end an open
+# sibling.
 BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+CONTAINERS = frozenset("article body center div form main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNNESTED = frozenset("a dd dt li option td th tr".split())
 
@@ -32,6 +34,9 @@ FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Words of classes and ids under which a header is that of the article and not of the site.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^<>]*+(?<=/)>)
@@ -54,10 +59,14 @@ MAIN, ARTICLE = 1, 2
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """One element. `mark` is `ARTICLE` or `MAIN` if it declares itself the content."""
+    """One element. `mark` is `ARTICLE` or `MAIN` if it declares itself the content.
+
+    `within` is the highest such mark from the root down, and `container` the nearest above it.
+    """
 
     name: str
     parent: Element | None
+    container: Element | None = None
     mark: int = 0
     hints: frozenset[str] = frozenset()
     within: int = 0
@@ -66,6 +75,10 @@ class Element:
     holds_title: bool = False
     words: int = 0
 
+    def holder(self) -> Element:
+        """The container of the text in this element."""
+        return self if self.name in CONTAINERS else self.container or self
+
 
 # A text with the element around it, or None with the element that a tag starts or ends.
 type Token = tuple[str | None, Element]
@@ -97,18 +110,24 @@ class Page:
         for element in self.elements[:0:-1]:
             words[element.parent] += words[element]
         marked = [element for element in self.elements if element.mark and words[element]]
+        if sum(element.mark == ARTICLE for element in marked) > 1:
+            # Teasers for other pages are articles too, but short and without the page's title.
+            everything = words[self.elements[0]]
+            marked = [one for one in marked if one.holds_title or 3 * words[one] > everything]
         return max(marked, key=lambda one: (one.holds_title, one.mark, words[one]), default=None)
 
     def wordiest_container(self) -> Element | None:
-        """The element with the most running text closely below it; one with a title counts more."""
-        credit = Counter()
+        """The container with the most running text in or just below it; the title's counts more."""
+        credit, titled = Counter(), set()
         for text, element in self.tokens:
-            if text and not (element.is_furniture or element.in_link):
-                for share in (0.9, 1.0, 0.6):
-                    credit[element] += share * len(text.strip()) * (1 + element.holds_title)
-                    if not (element := element.parent):
-                        break
-        return max(credit, key=credit.get, default=None)
+            if text and not (element.is_furniture or element.in_link or text.isspace()):
+                holder = element.holder()
+                credit[holder] += len(text)
+                if holder.container:
+                    credit[holder.container] += 0.6 * len(text)
+                if element.name == "h1" and holder.name not in ("html", "body"):
+                    titled.add(holder)
+        return max(credit, key=lambda one: credit[one] * (1 + 2 * (one in titled)), default=None)
 
     def subtree(self, top: Element | None) -> set[Element]:
         """An element and all that it holds."""
@@ -163,22 +182,26 @@ class Page:
 def _described(name: str, attributes: str, parent: Element) -> Element:
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     role = values.get("role", name)
-    names = " ".join(values.get(key, "") for key in ("role", "id", "class")).split()
+    # The id of a heading repeats its words.
+    keys = ("class",) if re.fullmatch("h[1-6]", name) else ("role", "id", "class")
+    names = " ".join(values.get(key, "") for key in keys).split()
     telling = " ".join(each for each in names if not IDLE_NAME.match(each))
-    hints = FURNITURE_WORDS.intersection(map(str.lower, NAME_WORD.findall(telling)))
-    hints |= FURNITURE_ELEMENTS & {name}
+    words = set(map(str.lower, NAME_WORD.findall(telling)))
+    hints = FURNITURE_WORDS & words | FURNITURE_ELEMENTS & {name}
     if name == "article" and parent.within == ARTICLE:
         hints |= {"comment"}
-    if parent.within:
-        hints -= {"header"}
     is_article = "article" in (name, role) or values.get("itemprop") == "articleBody"
     mark = ARTICLE if is_article else MAIN if role == "main" else 0
+    within = max(mark, parent.within, MAIN if ARTICLE_WORDS & words else 0)
+    if within:
+        hints -= {"header"}
     return Element(
         name,
         parent,
+        parent.holder(),
         mark,
         frozenset() if name in ("html", "body", "main") else hints,
-        within=max(mark, parent.within),
+        within,
         in_link=parent.in_link or name == "a" and "href" in values,
         is_furniture="hidden" in values or bool(INVISIBLE.search(values.get("style", ""))),
         holds_title=name == "h1",

@@ -120,6 +120,24 @@ def test_markup(weights, html, text):
     assert main_text(html, weights) == text
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<table><tr><td><a href=a>Home</a><br><a href=b>News</a><td><b>{0}</b><br><br>{1}"
+        "<br><br>{2}<td>{other}</table><div>{other}</div>",
+        "<div><h1>{other}</h1></div><div><div><h2>{0}</h2><p>{1}<p>{2}</div></div><p>{other}",
+        "<div><h1>{0}</h1><div>{1}</div><div>{2}</div></div><div><div>{other}</div></div>",
+        "<div class=post><header><h1>{0}</h1></header><p>{1}<p>{2}</div><header>{other}</header>",
+        "<div><h2 id=search>{0}</h2><p>{1}<p>{2}</div><article>{other}</article><article>x",
+    ],
+    ids=["table", "site_title", "divs", "own_header", "teasers"],
+)
+def test_layouts_unlike_the_labelled_ones(weights, template):
+    blocks = [prose(1, 5), prose(2, 60), prose(3, 50)]
+    other = prose(4, 3 if "<h1>{other}" in template else 15)
+    assert main_text(template.format(*blocks, other=other), weights) == "\n\n".join(blocks)
+
+
 def test_hostile_pages_take_linear_time(weights):
     start = process_time()
     for unit in ("<div>x", "<b></i>", "<a x='", "<!--", "<script ", "<", "<li><b>", "&#", "<a ="):
