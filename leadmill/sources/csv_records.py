@@ -41,12 +41,18 @@ STAYS_OPEN = f'^(?:{_QUOTED}"{_BARE},{_UP_TO_A_QUOTE})?{_QUOTED}$'
 # In place of the block in which a straddling record began: there is no such record.
 WHOLE = -1
 
-REPORTS = "file string, block long, opens boolean, stays_open boolean, never_closes boolean"
-PIECES = "file string, block long, begun_in long, is_header boolean, raw binary"
+ATTEMPTS = 5
+
+# A record that fills blocks of more than this many bytes comes from a quote that was never closed.
+LONGEST_RECORD = 100 << 20
+
+BLOCK = "file string, block long, length long"
+REPORTS = f"{BLOCK}, opens boolean, stays_open boolean, never_closes boolean"
+PIECES = f"{BLOCK}, begun_in long, is_header boolean, raw binary"
 
 
 class DamagedRecords(ValueError):
-    """A dump has a record with more or fewer fields than its header."""
+    """A dump has a record with more or fewer fields than its header, or one that never ends."""
 
 
 @dataclass(frozen=True)
@@ -105,16 +111,17 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
     lines = spark.read.text(location, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_length").alias("length"),
         F.col("value").cast("binary").alias("line"),
     )
     raw, is_whole = F.col("raw"), F.col("begun_in") == WHOLE
     text = F.decode(raw, "ISO-8859-1") if is_latin else F.make_valid_utf8(raw.cast("string"))
     parsed = {"record": F.when(is_whole, _parse(text, width)), "text": F.when(~is_whole, text)}
-    while True:
+    for _ in range(ATTEMPTS):
         # One row for each block of the scan, which Spark's driver lists in any case.
-        starts, seen = F.broadcast(materialize(_block_starts(lines))), Observation()
+        starts, seen = F.broadcast(_block_starts(lines)), Observation()
         pieces = materialize(
-            lines.join(starts, ["file", "block"], "left")
+            lines.join(starts, ["file", "block", "length"], "left")
             .mapInArrow(_join_lines, PIECES)
             .observe(seen, F.count_if(F.col("begun_in").isNull()).alias("unknown_blocks"))
             .withColumns(parsed)
@@ -123,6 +130,7 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
         # Spark cuts files by the number of cores, so a lost executor may have moved the cuts.
         if not seen.get["unknown_blocks"]:
             return pieces
+    raise OSError(f"{location} keeps changing while it is read")
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
@@ -135,14 +143,22 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     # A block keeps the state, flips it or settles it, so parity counts from the last to settle it.
     settled = F.when(opens == stays_open, opens.cast("long") - F.col("flips"))
     parity = F.zeroifnull(F.last(settled, ignorenulls=True).over(earlier)) + F.col("flips")
-    begins_a_record = ~(F.col("inside") & F.col("never_closes"))
-    begun_in = F.max(F.when(begins_a_record, F.col("block"))).over(earlier)
-    return (
+    is_swallowed = F.col("inside") & F.col("never_closes")
+    begun_in = F.max(F.when(~is_swallowed, F.col("block"))).over(earlier)
+    one_record = Window.partitionBy("file", "begun_in")
+    longest = F.max(F.struct("swallowed", "file", "begun_in")).alias("longest")
+    starts = materialize(
         reports.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
         .withColumn("inside", parity % 2 == 1)
         .withColumn("begun_in", F.when(F.col("inside"), begun_in).otherwise(WHOLE))
-        .select("file", "block", "begun_in")
+        .withColumn("swallowed", F.sum(F.when(is_swallowed, F.col("length"))).over(one_record))
+        .observe(seen := Observation(), longest)
+        .select("file", "block", "length", "begun_in")
     )
+    swallowed, file, offset = seen.get["longest"]
+    if (swallowed or 0) > LONGEST_RECORD:
+        raise DamagedRecords(f"{file} opens a quote after byte {offset} and doesn't close it")
+    return starts
 
 
 def _stitched(pieces: DataFrame, width: int) -> DataFrame:

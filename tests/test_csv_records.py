@@ -73,7 +73,7 @@ def test_cuts_that_move_between_the_two_passes_are_noticed(spark, tmp_path, monk
 
     def then_lose_cores(rows):
         stored = materialize(rows)
-        spark.conf.set(BLOCK_BYTES, 1900)
+        spark.conf.set(BLOCK_BYTES, 2400)
         return stored
 
     monkeypatch.setattr(csv_records, "materialize", then_lose_cores)
@@ -83,6 +83,13 @@ def test_cuts_that_move_between_the_two_passes_are_noticed(spark, tmp_path, monk
     assert_same_as_python(records, content)
 
 
+def test_a_quote_that_swallows_the_rest_of_a_file_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD", 2000)
+    (tmp_path / "dump.csv").write_text('a,b\n1,"never closed\n' + "2,x\n" * 1000)
+    with configured(spark, {BLOCK_BYTES: 1000}), pytest.raises(DamagedRecords, match="byte 0"):
+        read_records(spark, str(tmp_path / "dump.csv"), "UTF-8")
+
+
 def test_parts_may_be_empty_marked_or_cut_off_but_must_share_their_header(spark, tmp_path):
     parts = [b"\xef\xbb\xbfa,b\n1,\xff\n", b'"a",b\r\n', b"", b'a,b\n2,"cut\noff']
     for number, content in enumerate(parts):
