@@ -14,9 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.functions.parsing import strictly_between
 from leadmill.operators.skew import lookup_join, measured
 from leadmill.operators.timeline import Timeline
-from leadmill.plans.graph.access import StoredGraph, open_graph
+from leadmill.plans.graph.access import Graph, StoredGraph, open_graph
 from leadmill.plans.graph.tables import touch_totals
 from leadmill.plans.leads.cleansing import with_sale_figures
 from leadmill.rules import DEFAULT_RULES, Rules
@@ -80,12 +81,14 @@ def refresh_attribution(
     graph = StoredGraph(spark, graph_dir)
     if not graph.touch_table.exists():
         raise FileNotFoundError(f"{graph_dir} holds no touches")
-    touches = graph.touches()
-    if sent_before:
-        touches = touches.where(F.col("sent_at") < F.lit(sent_before).cast("timestamp_ntz"))
+
+    def weights(leads: Graph) -> DataFrame:
+        is_due = strictly_between(F.to_date("sent_at"), None, sent_before)
+        return attribute(leads.touches().where(is_due), models, rules)
+
     basis = basis_of(graph, rules) if set(models) == set(MODELS) and not sent_before else None
     return (
-        store_attribution(graph, attribute(touches, models, rules), models, basis)
+        store_attribution(graph, graph.per_lead(weights), models, basis)
         .groupBy("model", "campaign_id")
         .agg(
             F.count("*").alias("stored_rows"),
@@ -204,9 +207,10 @@ def _end_places(totals: DataFrame) -> DataFrame:
 def _run_model(
     spark: SparkSession, input_dir: str, graph_dir: str | None, model: str, rules: Rules
 ) -> DataFrame:
-    graph = open_graph(spark, input_dir, graph_dir)
-    is_end = model in END_MODELS
-    placed = _end_places(graph.touch_totals()) if is_end else _all_places(graph.touches())
-    weights = _weigh(placed, [model], rules)
+    def places(leads: Graph) -> DataFrame:
+        is_end = model in END_MODELS
+        return _end_places(leads.touch_totals()) if is_end else _all_places(leads.touches())
+
+    weights = _weigh(open_graph(spark, input_dir, graph_dir).per_lead(places), [model], rules)
     stored = store_attribution(StoredGraph(spark, graph_dir), weights, [model])
     return stored.where(F.col("model") == model)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
-from functools import cached_property, reduce
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.contacts import valid_email
 from leadmill.operators import merge
+from leadmill.operators.sizing import source_bytes
 from leadmill.operators.skew import lookup_join, measured
 from leadmill.plans.calls.log import parse_calls
 from leadmill.plans.graph import index, tables
@@ -53,6 +54,10 @@ class Graph(ABC):
     ) -> DataFrame:
         """The `tables.touch_totals` of those touches, for reports that need no single ones."""
 
+    @abstractmethod
+    def size_in_bytes(self) -> int:
+        """About how much room the edges take as Parquet."""
+
     def per_lead(
         self, report: Callable[[Graph], DataFrame], months: Column | None = None
     ) -> DataFrame:
@@ -79,6 +84,7 @@ class DumpGraph(Graph):
         self.spark = spark
         self.input_dir = input_dir
         self.rules = rules
+        self._dump = cache(partial(read_dump, spark, input_dir))
 
     def contacts(self, with_origin: bool = False) -> DataFrame:
         if with_origin:
@@ -113,6 +119,9 @@ class DumpGraph(Graph):
             parts.append(tables.email_touch_totals(self._sends(of), self._campaigns, contacts))
         return reduce(DataFrame.unionByName, parts)
 
+    def size_in_bytes(self) -> int:
+        return sum(source_bytes(self._dump(name)) for name in ("activity", "email_sends"))
+
     def _sends(self, of: DataFrame | None) -> DataFrame:
         sends = self._dump("email_sends")
         return sends if of is None else tables.sends_to(sends, of)
@@ -139,9 +148,6 @@ class DumpGraph(Graph):
     def _campaigns(self) -> DataFrame:
         return tables.campaign_rows(self._entries)
 
-    def _dump(self, name: str) -> DataFrame:
-        return read_dump(self.spark, self.input_dir, name)
-
 
 class StoredGraph(Graph):
     """The graph's tables in a folder, or in scratch space if no location is given.
@@ -195,6 +201,9 @@ class StoredGraph(Graph):
     ) -> DataFrame:
         return tables.touch_totals(self.touches(of, channels))
 
+    def size_in_bytes(self) -> int:
+        return source_bytes(self.touches()) + source_bytes(self.call_edges())
+
     def per_lead(
         self, report: Callable[[Graph], DataFrame], months: Column | None = None
     ) -> DataFrame:
@@ -311,6 +320,9 @@ class IndexedLeads(Graph):
     ) -> DataFrame:
         return tables.touch_totals(self.touches(of, channels))
 
+    def size_in_bytes(self) -> int:
+        return self._whole.size_in_bytes()
+
     def _of(self, edges: DataFrame, contacts: DataFrame | None) -> DataFrame:
         if contacts is None:
             return edges

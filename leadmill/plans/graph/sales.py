@@ -205,9 +205,11 @@ def buyer_journeys(
     sale = F.col("salesdate")
 
     def effort(leads: Graph) -> DataFrame:
-        sold = leads.contacts_where(strictly_between(sale, after, before)).select("dealid", sale)
-        sent = leads.touches(sold).groupBy("dealid", F.to_date("sent_at").alias("day"), "channel")
-        called = leads.call_edges(sold).groupBy("dealid", F.col("call_date").alias("day"), "userid")
+        buyers = leads.contacts_where(strictly_between(sale, after, before))
+        sold = buyers.select("dealid", sale)
+        sent = leads.touches(buyers).groupBy("dealid", "channel", F.to_date("sent_at").alias("day"))
+        edges = leads.call_edges(buyers)
+        called = edges.groupBy("dealid", "userid", F.col("call_date").alias("day"))
         messages, calls = (
             daily.count().join(sold, "dealid").where(F.col("day") <= sale).groupBy("dealid")
             for daily in (sent, called)

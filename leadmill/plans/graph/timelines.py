@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from leadmill.functions.parsing import days_between, strictly_between
 from leadmill.operators.merge import FEW_KEYS
-from leadmill.operators.sizing import source_bytes
 from leadmill.operators.skew import lookup_join
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import Graph, open_graph
@@ -39,7 +38,8 @@ def lead_timelines(
     """
     graph = open_graph(spark, input_dir, graph_dir)
     store = TimelineStore(spark, Outputs(spark, output_dir).path("lead_timelines"))
-    store.replace(number_events(lead_events(graph)), graph.contacts())
+    timelines = graph.per_lead(lambda leads: number_events(lead_events(leads)))
+    store.replace(timelines, graph.contacts(), buckets_for(graph.size_in_bytes()))
     return store.find()
 
 
@@ -107,9 +107,9 @@ class TimelineStore:
     spark: SparkSession
     location: str
 
-    def replace(self, timelines: DataFrame, contacts: DataFrame) -> None:
+    def replace(self, timelines: DataFrame, contacts: DataFrame, buckets: int) -> None:
         """Write a new version, which counts once it is whole."""
-        record = {"version": uuid4().hex, "buckets": buckets_for(source_bytes(timelines))}
+        record = {"version": uuid4().hex, "buckets": buckets}
         events, addresses = self._tables(record)
         dated = timelines.withColumn(events.month, month_number("event_date"))
         emails = contacts.select("email", "dealid").dropna()

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadmill.operators.sizing import HOT_KEY_ROWS
-from leadmill.plans.graph import campaigns, loads, sales, sql_spec, tables
+from leadmill.plans.attribution import positional
+from leadmill.plans.attribution.sql_spec import LINEAR_CREDIT_SQL
+from leadmill.plans.graph import campaigns, loads, sales, sql_spec, tables, timelines
 from leadmill.plans.graph.access import StoredGraph
 from leadmill.sources.schemas import pad_to_schema
 from tests.support.compare import assert_matches_sql, physical_plan, rows_of
 from tests.support.failures import Stopped, stop_at_commit
 from tests.support.metrics import executed_steps, rows_shuffled, total
+from tests.support.plans import watching_writes
 from tests.support.settings import AS_AT_SCALE, configured
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -24,6 +27,8 @@ REPORTS = {
     sales.period_sale_campaigns: sql_spec.PERIOD_SALE_CAMPAIGNS_SQL,
     sales.buyer_journeys: sql_spec.BUYER_JOURNEYS_SQL,
     campaigns.campaign_outcome_paths: sql_spec.CAMPAIGN_OUTCOME_PATHS_SQL,
+    positional.attribute_linear: LINEAR_CREDIT_SQL,
+    timelines.lead_timelines: sql_spec.LEAD_TIMELINES_SQL,
 }
 
 
@@ -66,6 +71,9 @@ def test_no_exchange_lies_below_the_joins_by_lead(spark, graph):
         assert all(map(exchanges, joined))
         graph.build_index()
         assert not any(map(exchanges, joined))
+        with watching_writes() as written:
+            positional.attribute_linear(spark, "", graph.location)
+        assert "Window" in written[-1] and "Exchange" not in written[-1]
 
 
 def test_a_hot_lead_is_read_by_many_tasks_and_shuffled_as_sums(spark, out):
