@@ -34,6 +34,9 @@ FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
+# Those of them that are also found on the wrapper of a whole layout.
+LAYOUT_WORDS = frozenset("ads footer form header menu nav sidebar widget".split())
+
 # Words of classes and ids under which a header is that of the article and not of the site.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -71,8 +74,10 @@ class Element:
     hints: frozenset[str] = frozenset()
     within: int = 0
     in_link: bool = False
+    in_code: bool = False
     is_furniture: bool = False
     holds_title: bool = False
+    holds_mark: bool = False
     words: int = 0
 
     def holder(self) -> Element:
@@ -170,21 +175,25 @@ class Page:
         for element in reversed(others):
             element.parent.words += element.words
             element.parent.holds_title |= element.holds_title
+            element.parent.holds_mark |= element.holds_mark or bool(element.mark)
         for element in others:
-            # Layouts wrap whole pages in forms, and in classes such as 'content-and-sidebar'.
-            wraps_page = 2 * element.words > root.words and (
-                element.holds_title or element.hints == {"form"} and element.words == root.words
-            )
-            if element.parent.is_furniture or element.hints and not wraps_page:
+            if element.parent.is_furniture or element.hints and not _wraps_page(element, root):
                 element.is_furniture = True
 
 
+def _wraps_page(element: Element, root: Element) -> bool:
+    """Layouts put whole pages into forms, and into classes such as 'content-and-sidebar'."""
+    is_layout = element.name in CONTAINERS and element.hints <= LAYOUT_WORDS
+    holds_all = element.holds_mark or element.words == root.words
+    return 2 * element.words > root.words and (element.holds_title or is_layout and holds_all)
+
+
 def _described(name: str, attributes: str, parent: Element) -> Element:
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     role = values.get("role", name)
-    # The id of a heading repeats its words.
+    # The id of a heading repeats its words, and classes in code are for its colours.
     keys = ("class",) if re.fullmatch("h[1-6]", name) else ("role", "id", "class")
-    names = " ".join(values.get(key, "") for key in keys).split()
+    names = [] if parent.in_code else " ".join(values.get(key, "") for key in keys).split()
     telling = " ".join(each for each in names if not IDLE_NAME.match(each))
     words = set(map(str.lower, NAME_WORD.findall(telling)))
     hints = FURNITURE_WORDS & words | FURNITURE_ELEMENTS & {name}
@@ -203,6 +212,7 @@ def _described(name: str, attributes: str, parent: Element) -> Element:
         frozenset() if name in ("html", "body", "main") else hints,
         within,
         in_link=parent.in_link or name == "a" and "href" in values,
+        in_code=parent.in_code or name in ("code", "pre"),
         is_furniture="hidden" in values or bool(INVISIBLE.search(values.get("style", ""))),
         holds_title=name == "h1",
     )

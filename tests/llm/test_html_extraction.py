@@ -110,6 +110,8 @@ def test_labels_decide_what_belongs_to_an_article(spark):
         ("<p>seen by <span hidden>not </span>all<i style='display: none'>no</i>", "seen by all"),
         ("<article class='tag-social has-comments'><p>kept</p></article>", "kept"),
         ("<main><p>text<form><p>sign up for all of our offers</form></main>", "text"),
+        ("<div class=sidebar-left><article>no title here</article><p>x</div>y", "no title here"),
+        ("<pre>x = 1\n  <span class=hljs-comment># one</span></pre>", "x = 1 # one"),
         ("<p>cut off<a href='", "cut off"),
         ("<p>open<script>never closed", "open"),
         (f"<p>a &#{'9' * 5000}; &#{'0' * 5000}66;", "a � B"),
