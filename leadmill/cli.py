@@ -25,7 +25,7 @@ from leadmill.session import build_session
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.outputs import Outputs
 from leadmill.streaming import calls, emails, sign_ups
-from leadmill.streaming.runner import Landing
+from leadmill.streaming.runner import Landing, damaged_arrivals
 
 Job = Callable[..., DataFrame]
 
@@ -120,6 +120,7 @@ REPORTS: tuple[Job, ...] = (
     calls.live_last_agents,
     calls.live_call_spells,
     sign_ups.live_form_leads,
+    damaged_arrivals,
     performance.agent_scorecard,
     performance.best_call_times,
     performance.attempts_to_reach,

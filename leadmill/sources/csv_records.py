@@ -82,7 +82,7 @@ def read_records(spark: SparkSession, location: str, encoding: str) -> CsvRecord
         raise ValueError(f"Dumps must be in Latin-1 or UTF-8, not in {encoding}")
     is_latin = codecs.lookup(encoding).name == ENCODINGS[0]
     reader = spark.read.options(**QUOTING, encoding="ISO-8859-1" if is_latin else "UTF-8")
-    names = reader.csv(location, header=True, multiLine=True).columns
+    names = reader.csv(location, header=True, multiLine=True, recursiveFileLookup=True).columns
     if not names:
         raise SchemaMismatch(f"{location} has no header")
     pieces = _parsed_pieces(spark, location, len(names), is_latin)
@@ -108,7 +108,7 @@ def read_records(spark: SparkSession, location: str, encoding: str) -> CsvRecord
 def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: bool) -> DataFrame:
     """The `record` of all that lie in one block, and the `text` of the pieces of all others."""
     ship_package(spark)
-    lines = spark.read.text(location, lineSep="\n").select(
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_block_length").alias("length"),

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from leadmill.session import SETTINGS
 from leadmill.sources import files
+from leadmill.sources.csv_records import read_records
 from leadmill.sources.dumps import CRM_DIALECT
 from leadmill.sources.schemas import DUMP_SCHEMAS, parse_schema
 
@@ -32,7 +33,7 @@ class Landing:
     state_partitions: int | None = None
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The arriving rows of a dump under its declared schema."""
+        """The arriving rows of a dump under its declared schema, but for `damaged_arrivals`."""
         # By default, Spark ignores a file that is dated a week before the newest one.
         limits = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         return self._read(spark, spark.readStream.options(**limits), name)
@@ -48,8 +49,9 @@ class Landing:
         csv = f"{self.landing_dir}/{name}.csv"
         if not files.exists(spark, csv):
             return reader.schema(schema).parquet(f"{self.landing_dir}/{name}.parquet")
-        as_text = ", ".join(f"{column} string" for column in schema.names)
-        rows = reader.schema(as_text).options(**CRM_DIALECT.options()).csv(csv)
+        as_text = ", ".join(f"{column} string" for column in (*schema.names, "damage"))
+        reader = reader.options(**CRM_DIALECT.options(), columnNameOfCorruptRecord="damage")
+        rows = reader.schema(as_text).csv(csv).where("damage IS NULL")
         return rows.select(*CRM_DIALECT.typed(schema))
 
     def run_batches(
@@ -97,6 +99,14 @@ class Landing:
             query.stop()
 
 
+def damaged_arrivals(spark: SparkSession, landing_dir: str, dump: str = "activity") -> DataFrame:
+    """The CSV records that streams pass over because they have too few or too many fields.
+
+    Once mended, they can be delivered again in a new file.
+    """
+    return read_records(spark, f"{landing_dir}/{dump}.csv", CRM_DIALECT.encoding).rejected
+
+
 def _configure(spark: SparkSession, settings: dict[str, str | int | None]) -> None:
     for name, value in settings.items():
         if value is None:

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from leadmill.plans.calls.log import last_agent
 from leadmill.sources import files
 from leadmill.streaming import calls, emails, sign_ups
-from leadmill.streaming.runner import Landing
+from leadmill.streaming.runner import Landing, damaged_arrivals
 from tests.support.compare import rows_of
 from tests.support.dumps import call, night, write_rows
 from tests.support.failures import stop_after_batch, stop_at_commit
@@ -94,9 +94,13 @@ def test_calls_may_arrive_as_csv(spark, tmp_path, landing, out):
     (folder / "monday.csv").write_text(
         "dispid,dealid,userid,dispo,dispo_date,time_est,description,loaded_at\n"
         '1,1,,LMS-x,20190105,,"a note,\non two lines",2019-01-06 02:00:00\n'
+        "2,1,,LMS-x,20190105\n"
+        "3,1,,LMS-x,20190105,,a note, unquoted,2019-01-06 02:00:00\n"
     )
     counts = calls.stream_daily_outcomes(spark, landing, out)
     assert rows_of(counts) == [(date(2019, 1, 5), "Fronter", "Neutral", "Not Contacted", 1)]
+    damaged = damaged_arrivals(spark, landing.landing_dir)
+    assert rows_of(damaged, "first_field", "verdict") == [("2", "too_few"), ("3", "too_many")]
 
 
 def test_a_late_call_joins_two_spells(spark, landing, arrive, out):
