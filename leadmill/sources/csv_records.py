@@ -46,7 +46,8 @@ ATTEMPTS = 5
 # A record that fills blocks of more than this many bytes comes from a quote that was never closed.
 LONGEST_RECORD = 100 << 20
 
-BLOCK = "file string, block long, length long"
+# Every line carries its block, so a file is known by a hash of its path.
+BLOCK = "file long, block long, length long"
 REPORTS = f"{BLOCK}, opens boolean, stays_open boolean, never_closes boolean"
 PIECES = f"{BLOCK}, begun_in long, is_header boolean, raw binary"
 
@@ -85,17 +86,23 @@ def read_records(spark: SparkSession, location: str, encoding: str) -> CsvRecord
     names = reader.csv(location, header=True, multiLine=True, recursiveFileLookup=True).columns
     if not names:
         raise SchemaMismatch(f"{location} has no header")
+    listed = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    file_names = listed.select(F.xxhash64(path), file_name(path)).toDF("file", "file_name")
     pieces = _parsed_pieces(spark, location, len(names), is_latin)
     records = pieces.where(F.col("begun_in") == WHOLE).select("file", "is_header", "record")
     records = records.union(_stitched(pieces.where(F.col("begun_in") != WHOLE), len(names)))
     headers = records.where("is_header").groupBy("record").agg(F.min("file")).take(2)
     if len(headers) > 1:
-        raise SchemaMismatch(f"{headers[0][1]} and {headers[1][1]} have different headers")
+        one, other = (file_names.where(f"file = {file}").first().file_name for _, file in headers)
+        raise SchemaMismatch(f"{one} and {other} in {location} have different headers")
     rows = records.where(~F.col("is_header")).select("file", "record.*")
     commas = F.regexp_replace("raw_text", '(?<![^,])"(?:[^"]++|"")*+"?|[^,]++', "")
     fields = F.length(commas) + 1
-    rejected = rows.where(F.col("raw_text").isNotNull()).select(
-        file_name(F.col("file")).alias("file_name"),
+    # One row for each file of the scan, which Spark's driver lists in any case.
+    named = rows.where(F.col("raw_text").isNotNull()).join(F.broadcast(file_names), "file", "left")
+    rejected = named.select(
+        "file_name",
         F.when(fields > len(names), TOO_MANY).otherwise(TOO_FEW).alias("verdict"),
         fields.alias("fields"),
         F.col("field_0").alias("first_field"),
@@ -109,7 +116,7 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
     """The `record` of all that lie in one block, and the `text` of the pieces of all others."""
     ship_package(spark)
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_block_length").alias("length"),
         F.col("value").cast("binary").alias("line"),
@@ -119,7 +126,7 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
     parsed = {"record": F.when(is_whole, _parse(text, width)), "text": F.when(~is_whole, text)}
     for _ in range(ATTEMPTS):
         # One row for each block of the scan, which Spark's driver lists in any case.
-        starts, seen = F.broadcast(_block_starts(lines)), Observation()
+        starts, seen = F.broadcast(_block_starts(lines, location)), Observation()
         pieces = materialize(
             lines.join(starts, ["file", "block", "length"], "left")
             .mapInArrow(_join_lines, PIECES)
@@ -133,7 +140,7 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
     raise OSError(f"{location} keeps changing while it is read")
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
+def _block_starts(lines: DataFrame, location: str) -> DataFrame:
     """For each block, the one in which the record that it continues has `begun_in`, or `WHOLE`."""
     telling = F.when(F.contains("line", F.lit(b'"')), F.col("line"))
     reports = lines.withColumn("line", telling).mapInArrow(_report_on_blocks, REPORTS)
@@ -146,7 +153,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     is_swallowed = F.col("inside") & F.col("never_closes")
     begun_in = F.max(F.when(~is_swallowed, F.col("block"))).over(earlier)
     one_record = Window.partitionBy("file", "begun_in")
-    longest = F.max(F.struct("swallowed", "file", "begun_in")).alias("longest")
+    longest = F.max(F.struct("swallowed", "begun_in")).alias("longest")
     starts = materialize(
         reports.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
         .withColumn("inside", parity % 2 == 1)
@@ -155,9 +162,9 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         .observe(seen := Observation(), longest)
         .select("file", "block", "length", "begun_in")
     )
-    swallowed, file, offset = seen.get["longest"]
+    swallowed, offset = seen.get["longest"]
     if (swallowed or 0) > LONGEST_RECORD:
-        raise DamagedRecords(f"{file} opens a quote after byte {offset} and doesn't close it")
+        raise DamagedRecords(f"{location} opens a quote after byte {offset} and doesn't close it")
     return starts
 
 
