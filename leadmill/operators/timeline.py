@@ -78,18 +78,20 @@ class Timeline:
         value: Column,
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
+        end: int = Window.currentRow,
     ) -> Timeline:
         """Aggregate `value` over each entity's rows up to and including the current one.
 
         `aggregate` must also merge its own partial results, and `combine` merges two of them.
+        With an `end` of -1, the current row is left out.
         """
 
         def add(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            so_far = window.rowsBetween(Window.unboundedPreceding, end)
             return rows.withColumn(name, aggregate(value).over(so_far))
 
         earlier = aggregate(aggregate(value)).over(self._other_pieces(-1))
-        whole = F.coalesce(combine(F.col(name), F.col("_carried")), name)
+        whole = F.coalesce(combine(F.col(name), F.col("_carried")), name, "_carried")
         return self._apply(add)._carry(self, name, earlier, whole)
 
     def with_total(self, name: str, value: Column) -> Timeline:

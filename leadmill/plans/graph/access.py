@@ -326,8 +326,9 @@ class IndexedLeads(Graph):
     def _of(self, edges: DataFrame, contacts: DataFrame | None) -> DataFrame:
         if contacts is None:
             return edges
-        leads = contacts.select("dealid")
-        return edges.join(F.broadcast(leads) if self._is_hot else leads, "dealid", "left_semi")
+        # Hot leads are few, and so are those of one bucket, so the edges needn't be sorted either.
+        leads = contacts.select("dealid").hint("broadcast" if self._is_hot else "shuffle_hash")
+        return edges.join(leads, "dealid", "left_semi")
 
 
 def open_graph(

@@ -88,8 +88,7 @@ def number_events(events: DataFrame) -> DataFrame:
     numbered = (
         Timeline.of(events, "dealid", *order)
         .with_position("seq")
-        .with_running("latest", touch, F.max, F.greatest)
-        .with_previous("last", "latest")
+        .with_running("last", touch, F.max, F.greatest, end=-1)
         .rows()
     )
     described = {
