@@ -6,18 +6,19 @@ the same order. So no path goes away, and commits, partitions and buckets all st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.skew import lookup_join
 from leadmill.sources import files
 
 FILES_AT_ONCE = 5000
+RENAMES_AT_ONCE = 8
 ALL_PARQUET = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
 
@@ -35,22 +36,32 @@ def scrub(folder: str, doomed: DataFrame) -> None:
     for portion in batched(found.select("file_path").distinct().toLocalIterator(), FILES_AT_ONCE):
         # Later runs also search what a lost one leaves here.
         with files.draft_folder(spark, folder) as drafts:
-            _rewrite([row.file_path for row in portion], doomed, drafts)
+            rows = spark.read.parquet(folder, **ALL_PARQUET)
+            _rewrite(rows, [row.file_path for row in portion], doomed, drafts)
 
 
-def _rewrite(uris: Sequence[str], doomed: DataFrame, drafts: str) -> None:
+def _rewrite(rows: DataFrame, uris: list[str], doomed: DataFrame, drafts: str) -> None:
     spark = doomed.sparkSession
-    rows = spark.read.parquet(*(files.escape_glob(unquote(uri)) for uri in uris), **ALL_PARQUET)
-    placed = rows.withColumns(
+    placed = rows.where(F.col("_metadata.file_path").isin(uris)).withColumns(
         {"origin": F.sha2("_metadata.file_path", 256), "place": F.col("_metadata.row_index")}
     )
     kept = lookup_join(placed, doomed, doomed.columns, "left_anti")
     ordered = kept.repartition("origin").sortWithinPartitions("origin", "place")
     writer = ordered.select(*rows.columns, "origin").write.option("maxRecordsPerFile", 0)
     writer.parquet(f"{drafts}/kept", partitionBy="origin")
-    for uri in uris:
+    rows.limit(0).write.parquet(f"{drafts}/empty")
+    empty = files.read_bytes(spark, _file_in(spark, f"{drafts}/empty"))
+
+    def put_in_place(uri: str) -> None:
         own = f"{drafts}/kept/origin={sha256(uri.encode()).hexdigest()}"
         if not files.exists(spark, own):
-            rows.limit(0).write.parquet(own)
-        (name,) = (name for name in files.names_in(spark, own) if name.endswith(".parquet"))
-        files.replace_content(spark, unquote(uri), f"{own}/{name}")
+            files.create(spark, f"{own}/empty.parquet", empty)
+        files.replace_content(spark, unquote(uri), _file_in(spark, own))
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(put_in_place, uris))
+
+
+def _file_in(spark: SparkSession, folder: str) -> str:
+    (name,) = (name for name in files.names_in(spark, folder) if name.endswith(".parquet"))
+    return f"{folder}/{name}"
