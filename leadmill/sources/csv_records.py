@@ -121,8 +121,8 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
         F.col("_metadata.file_block_length").alias("length"),
         F.col("value").cast("binary").alias("line"),
     )
-    raw, is_whole = F.col("raw"), F.col("begun_in") == WHOLE
-    text = F.decode(raw, "ISO-8859-1") if is_latin else F.make_valid_utf8(raw.cast("string"))
+    raw, text, is_whole = F.col("raw"), F.col("text"), F.col("begun_in") == WHOLE
+    decoded = F.decode(raw, "ISO-8859-1") if is_latin else F.make_valid_utf8(raw.cast("string"))
     parsed = {"record": F.when(is_whole, _parse(text, width)), "text": F.when(~is_whole, text)}
     for _ in range(ATTEMPTS):
         # One row for each block of the scan, which Spark's driver lists in any case.
@@ -131,6 +131,7 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
             lines.join(starts, ["file", "block", "length"], "left")
             .mapInArrow(_join_lines, PIECES)
             .observe(seen, F.count_if(F.col("begun_in").isNull()).alias("unknown_blocks"))
+            .withColumn("text", decoded)
             .withColumns(parsed)
             .drop("raw")
         )
