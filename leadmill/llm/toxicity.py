@@ -21,7 +21,7 @@ from leadmill.llm.additive_model import sigmoid
 from leadmill.llm.deobfuscation import CORRECTIONS, CharacterModel, map_restored, restore_texts
 from leadmill.llm.ragged import Ragged, run_starts
 from leadmill.llm.selection import labelled_sample
-from leadmill.llm.tasks import keep_where, map_batches, map_column, slices, spread, whole_text
+from leadmill.llm.tasks import keep_where, map_batches, map_column, slices, spread
 from leadmill.llm.words import each, in_rows_of, split_words
 from leadmill.sources.files import materialize
 
