@@ -16,6 +16,7 @@ CODE_BITS = 64
 SUBSTRINGS = 4
 SUBSTRING_BITS = CODE_BITS // SUBSTRINGS
 ROTATION_STEPS = 30
+TESTS_PER_PROBE = 8
 
 
 @dataclass(frozen=True)
@@ -78,18 +79,27 @@ class SubstringTable:
         prefixes, keys = np.divmod(_substring(codes, number), 1 << self._width)
         sizes = np.bincount(keys, minlength=1 << self._width)
         self._prefix, self._rows = prefixes[0], Ragged.of_lengths(keys.argsort(), sizes).to_binary()
+        self._used_keys = np.flatnonzero(sizes).astype(np.uint32)
 
     def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The rows, ascending, of the codes within `radius` that no earlier substring finds."""
+        """The rows of the codes within `radius` that no earlier substring finds."""
         radii = substring_radii(radius)
         prefix, key = divmod(int(_substring(code, self._number)), 1 << self._width)
-        probes = key ^ flips(self._width, radii[self._number] - (prefix ^ self._prefix).bit_count())
+        probes = self._keys_near(key, radii[self._number] - (prefix ^ self._prefix).bit_count())
         rows = Ragged.of_bytes(self._rows.take(probes), np.int64).values
-        differences = self._codes[rows] ^ code
+        differences = self._codes.take(rows) ^ code
         is_found = np.bitwise_count(differences) <= radius
         for earlier in range(self._number):
-            is_found &= np.bitwise_count(_substring(differences, earlier)) > radii[earlier]
-        return np.sort(rows[is_found])
+            bits = np.uint64(((1 << SUBSTRING_BITS) - 1) << earlier * SUBSTRING_BITS)
+            is_found &= np.bitwise_count(differences & bits) > radii[earlier]
+        return rows.compress(is_found)
+
+    def _keys_near(self, key: int, most: int) -> np.ndarray:
+        """The keys to probe. Testing a used key costs far less than probing an empty one."""
+        masks = flips(self._width, most)
+        if len(masks) * TESTS_PER_PROBE < len(self._used_keys):
+            return key ^ masks
+        return self._used_keys.compress(np.bitwise_count(self._used_keys ^ key) <= most)
 
 
 def _lift(centred: np.ndarray, length: float) -> np.ndarray:

@@ -4,6 +4,9 @@ Vectors are encoded and indexed once. The index is partitioned by substring and
 its value, and a query's probes are joined to just the parts that the pigeonhole principle leaves.
 There it retrieves every code within a Hamming radius and reranks those vectors exactly. The radius
 is set by measurement, from the true neighbours of some of the queries.
+
+Partitioning each table by its own substring takes a copy of the vectors for each. If the radius is
+so wide that this spares no visits, the vectors are stored once, and each part has all the tables.
 """
 
 from __future__ import annotations
@@ -45,6 +48,10 @@ TARGET_RECALL = 0.96
 # The most components that a part of the index is expected to hold.
 CELL_NUMBERS = 1 << 22
 
+# Candidates are reranked about this many components at a time, which stay in the processor's cache.
+RERANK_NUMBERS = 1 << 15
+
+PARTS = "part long, content binary"
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -78,7 +85,7 @@ def nearest_neighbours(
     codes = RotatedCodes.fit(_sample(vectors, n_vectors, fit_rows, width).rows)
     trial = _sample(queries, n_queries, calibration_queries, width)
     radius = _radius(vectors, trial, codes, k, target_recall)
-    index = MultiIndex.build(vectors, n_vectors, codes, max(cell_numbers // width, 8 * k))
+    index = MultiIndex.build(vectors, n_vectors, codes, max(cell_numbers // width, 8 * k), radius)
     return index.search(queries, n_queries, radius, k)
 
 
@@ -100,8 +107,11 @@ class Vectors:
 
     def best(self, among: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Of the ascending rows `among`, the `k` with the largest inner products, and those."""
-        # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
-        scores = np.einsum("ij,j->i", self.rows[among], query)
+        scores, step = np.empty(len(among)), ceil(RERANK_NUMBERS / len(query))
+        for first in range(0, len(among), step):
+            block = slice(first, first + step)
+            # Unlike a matrix product, this rounds equal vectors alike wherever they stand.
+            np.einsum("ij,j->i", self.rows.take(among[block], axis=0), query, out=scores[block])
         cutoff = np.partition(scores, -k)[-k] if len(scores) > k else -inf
         top = np.flatnonzero(scores >= cutoff)
         top = top[np.argsort(-scores[top], kind="stable")[:k]]
@@ -114,21 +124,28 @@ class MultiIndex:
 
     A cell is a substring's number with the first `prefix_bits` of its value. `cells` has the number
     of pieces of each and its last part, so none is large even if a third of the vectors are equal.
+    With just one of the `copies`, only the first substring has cells, and they hold all tables.
     """
 
     codes: RotatedCodes
     prefix_bits: int
+    copies: int
     cells: DataFrame
     parts: DataFrame
     n_parts: int
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, count: int, codes: RotatedCodes, part_rows: int
+        cls, vectors: DataFrame, count: int, codes: RotatedCodes, part_rows: int, radius: int
     ) -> MultiIndex:
-        """Enter all `count` vectors in the table of every substring."""
+        """Enter all `count` vectors in the table of every substring.
+
+        The layout is the one in which a search within `radius` visits fewer cells. Either answers
+        a search within any radius, with the same result.
+        """
         bits = min((ceil(count / part_rows) - 1).bit_length(), SUBSTRING_BITS)
-        entries = _in_cells(materialize(_encoded(vectors, codes, codes.of_vectors)), bits)
+        copies = min((1, SUBSTRINGS), key=lambda copies: len(_visits(bits, copies, radius)))
+        entries = _in_cells(materialize(_encoded(vectors, codes, codes.of_vectors)), bits, copies)
         pieces = F.ceil(F.count("*") / part_rows).alias("pieces")
         # There are at most 2**18 cells, however many vectors.
         sizes = entries.groupBy("cell").agg(pieces).toArrow()
@@ -138,9 +155,9 @@ class MultiIndex:
             entries.join(F.broadcast(cells), "cell")
             .withColumn("part", F.col("last") - F.pmod(F.xxhash64("vec_id"), "pieces"))
             .groupBy("part")
-            .applyInArrow(lambda rows: IndexPart.packed(rows, bits), "part long, content binary")
+            .applyInArrow(lambda rows: IndexPart.packed(rows, bits, copies), PARTS)
         )
-        return cls(codes, bits, cells, materialize(parts), int(ends[-1]))
+        return cls(codes, bits, copies, cells, materialize(parts), int(ends[-1]))
 
     def search(self, queries: DataFrame, count: int, radius: int, k: int) -> DataFrame:
         """The best `k` within `radius` for `count` queries, or within wider ones if too few are."""
@@ -157,11 +174,10 @@ class MultiIndex:
 
     def probes(self, queries: DataFrame, radius: int) -> DataFrame:
         """Each query with its code, once for every part that may hold a code within `radius`."""
-        masks = [flips(self.prefix_bits, most) for most in substring_radii(radius)]
-        numbers = np.repeat(np.arange(SUBSTRINGS), list(map(len, masks)))
-        near = pa.table({"substring": numbers, "mask": np.concatenate(masks)})
+        near = _visits(self.prefix_bits, self.copies, radius)
+        encoded = _encoded(queries, self.codes, self.codes.of_queries)
         return (
-            _in_cells(_encoded(queries, self.codes, self.codes.of_queries), self.prefix_bits)
+            _in_cells(encoded, self.prefix_bits, self.copies)
             .join(F.broadcast(queries.sparkSession.createDataFrame(near)), "substring")
             .withColumn("cell", F.col("cell").bitwiseXOR(F.col("mask")))
             .join(F.broadcast(self.cells), "cell")
@@ -172,18 +188,20 @@ class MultiIndex:
 
 
 class IndexPart:
-    """The vectors of one piece of a cell, in ascending order of id, and their table."""
+    """The vectors of one piece of a cell, in ascending order of id, and their tables."""
 
-    def __init__(self, entries: pa.Table, prefix_bits: int) -> None:
+    def __init__(self, entries: pa.Table, prefix_bits: int, copies: int) -> None:
         entries = _by_id(entries)
         self._entries = entries.select(["vec_id", "embedding"])
-        self._table = SubstringTable(_codes(entries), entries["substring"][0].as_py(), prefix_bits)
+        codes, own = _codes(entries), entries["substring"][0].as_py()
+        self._tables = [SubstringTable(codes, own, prefix_bits)]
+        self._tables += [SubstringTable(codes, number) for number in range(copies, SUBSTRINGS)]
         self._vectors: Vectors | None = None
 
     @classmethod
-    def packed(cls, entries: pa.Table, prefix_bits: int) -> pa.Table:
+    def packed(cls, entries: pa.Table, prefix_bits: int, copies: int) -> pa.Table:
         """The row in which a part is stored."""
-        content = pickle.dumps(cls(entries, prefix_bits))
+        content = pickle.dumps(cls(entries, prefix_bits, copies))
         return pa.table({"part": entries["part"][:1], "content": [content]})
 
     def answer(self, probes: pa.RecordBatch, width: int, radius: int, k: int) -> pa.RecordBatch:
@@ -192,7 +210,7 @@ class IndexPart:
         probes = _by_id(pa.table(probes))
         queries, found = Vectors.of(probes, width), []
         for own, query, code in zip(queries.ids, queries.rows, _codes(probes)):
-            near = self._table.within(code, radius)
+            near = np.sort(np.concatenate([table.within(code, radius) for table in self._tables]))
             found.append(vectors.best(near[vectors.ids[near] != own], query, k))
         return pa.record_batch(_listed(queries, vectors, found)[0])
 
@@ -221,11 +239,19 @@ def _codes(encoded: pa.Table) -> np.ndarray:
     return encoded["code"].to_numpy().view(np.uint64)
 
 
-def _in_cells(encoded: DataFrame, prefix_bits: int) -> DataFrame:
-    """Each row once for every substring, with its cell."""
+def _visits(prefix_bits: int, copies: int, radius: int) -> pa.Table:
+    """(substring, mask): how the cells that a query must visit differ from its own."""
+    radii = substring_radii(radius) if copies == SUBSTRINGS else [radius]
+    masks = [flips(prefix_bits, most) for most in radii]
+    numbers = np.repeat(np.arange(copies), list(map(len, masks)))
+    return pa.table({"substring": numbers, "mask": np.concatenate(masks)})
+
+
+def _in_cells(encoded: DataFrame, prefix_bits: int, copies: int) -> DataFrame:
+    """Each row once for each of the first `copies` substrings, with its cell."""
     shift = f"(substring + 1) * {SUBSTRING_BITS} - {prefix_bits}"
     prefix = F.pmod(F.expr(f"shiftright(code, {shift})"), F.lit(1 << prefix_bits))
-    numbered = encoded.withColumn("substring", F.explode(F.lit(list(range(SUBSTRINGS)))))
+    numbered = encoded.withColumn("substring", F.explode(F.lit(list(range(copies)))))
     return numbered.withColumn("cell", F.col("substring") * (1 << prefix_bits) + prefix)
 
 

@@ -50,7 +50,7 @@ def test_work_on_clustered_vectors_grows_far_slower_than_all_pairs(spark):
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
         vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
         codes, queries = RotatedCodes.fit(matrix), vectors.where("vec_id % 20 = 0")
-        index = MultiIndex.build(vectors, len(matrix), codes, part_rows=125)
+        index = MultiIndex.build(vectors, len(matrix), codes, part_rows=125, radius=5)
         probes = index.probes(queries, radius=5).toArrow()
         found = [
             pickle.loads(content).answer(probes.filter(pc.field("part") == part), 64, 5, 10**6)
@@ -67,6 +67,20 @@ def test_work_on_clustered_vectors_grows_far_slower_than_all_pairs(spark):
     assert small[1] > 0.9 * 19 * 100 and (large < 8 * small).all()
 
 
+@pytest.mark.parametrize("radius", [2, 24])
+def test_a_wide_radius_stores_each_vector_once_and_finds_the_same(spark, radius):
+    rng = np.random.default_rng(1)
+    matrix = rng.normal(size=(60, 16)).repeat(10, axis=0) + rng.normal(size=(600, 16)) / 50
+    matrix[:200] = matrix[0]
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    codes, queries = RotatedCodes.fit(matrix), vectors.where("vec_id % 20 = 0")
+    narrow, wide = (MultiIndex.build(vectors, 600, codes, 80, planned) for planned in (3, 30))
+    assert (narrow.copies, wide.copies) == (SUBSTRINGS, 1) and 3 * wide.n_parts < narrow.n_parts
+    found = rows_of(wide.search(queries, 30, radius, k=3))
+    assert found == rows_of(narrow.search(queries, 30, radius, k=3)) and len(found) == 90
+    assert [row[2] for row in found[:6]] == [1, 2, 3, 0, 1, 2]
+
+
 def test_recall_on_the_sample_embeddings(spark, sample_dumps):
     rows = rows_of(read_table(spark, sample_dumps, "embeddings"), "vec_id", "embedding")
     matrix = np.array([vector for _, vector in rows])
