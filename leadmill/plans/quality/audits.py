@@ -96,7 +96,10 @@ def unmapped_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def recipient_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each recipient file's usable and unusable lines, and whether it is missing or unlisted."""
+    """Each recipient file's usable and unusable lines, and whether it is missing or unlisted.
+
+    A record with too few or too many fields names no lead for certain, so it counts as blank.
+    """
     manifests = (
         read_dump(spark, input_dir, "campaigns")
         .where(F.col("channel").isin(*LIST_CHANNELS) & F.col("filename").isNotNull())
@@ -106,7 +109,7 @@ def recipient_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     leads = read_dump(spark, input_dir, "deals").select("dealid", F.lit(True).alias("known"))
     lines, is_blank = F.col("count"), F.col("dealid").isNull()
     contents = (
-        read_recipients(spark, input_dir)
+        read_recipients(spark, input_dir, strict=False)
         .groupBy("filename", "dealid")
         .count()
         .join(leads, "dealid", "left")

@@ -14,19 +14,23 @@ A quote counts only at the start of a field, so a stray one as in `5" nail` shif
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator
+import csv
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadmill.session import ship_package
-from leadmill.sources.files import file_name, materialize
-from leadmill.sources.schemas import SchemaMismatch
+from leadmill.sources.files import escape_glob, file_name, first_line, materialize
+from leadmill.sources.schemas import SchemaMismatch, require_columns
 
 ACCEPTED, TOO_FEW, TOO_MANY = "accepted", "too_few", "too_many"
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -50,6 +54,9 @@ LONGEST_RECORD = 100 << 20
 BLOCK = "file long, block long, length long"
 REPORTS = f"{BLOCK}, opens boolean, stays_open boolean, never_closes boolean"
 PIECES = f"{BLOCK}, begun_in long, is_header boolean, raw binary"
+REJECTED = "file_name string, verdict string, fields int, first_field string, raw_text string"
+
+type Paths = str | list[str]
 
 
 class DamagedRecords(ValueError):
@@ -79,19 +86,56 @@ def read_records(spark: SparkSession, location: str, encoding: str) -> CsvRecord
     Records end with a line feed, with or without a carriage return. The encoding is Latin-1 or
     UTF-8, in which broken bytes become U+FFFD. Files whose headers differ are refused.
     """
-    if codecs.lookup(encoding).name not in ENCODINGS:
-        raise ValueError(f"Dumps must be in Latin-1 or UTF-8, not in {encoding}")
-    is_latin = codecs.lookup(encoding).name == ENCODINGS[0]
+    is_latin = _is_latin(encoding)
     reader = spark.read.options(**QUOTING, encoding="ISO-8859-1" if is_latin else "UTF-8")
     names = reader.csv(location, header=True, multiLine=True, recursiveFileLookup=True).columns
     if not names:
         raise SchemaMismatch(f"{location} has no header")
+    records = _read_fields(spark, location, len(names), is_latin)
+    return CsvRecords(records.accepted.toDF(*names), records.rejected)
+
+
+def read_mixed_records(
+    spark: SparkSession, locations: Sequence[str], encoding: str, schema: StructType
+) -> CsvRecords:
+    """Like `read_records`, for files whose headers may differ but all have `schema`'s columns.
+
+    `accepted` has file_name and those columns, as text. Each record is held against its own file's
+    header, and files with the same header are scanned together. An empty file has no records.
+    """
+    is_latin, layouts = _is_latin(encoding), defaultdict(list)
+    uris = spark.read.load(list(locations), "binaryFile").inputFiles() if locations else []
+    for path in sorted(map(unquote, uris)):
+        if header := first_line(spark, path):
+            layouts[header].append(escape_glob(path))
+    as_text = ", ".join(f"`{name}` string" for name in ("file_name", *schema.names))
+    accepted, rejected = (spark.createDataFrame([], ddl).limit(0) for ddl in (as_text, REJECTED))
+    for header, paths in layouts.items():
+        (names,) = csv.reader([header.decode(encoding, "replace")])
+        require_columns(names, schema, paths[0])
+        records = _read_fields(spark, paths, len(names), is_latin, with_file_name=True)
+        wanted = (f"field_{names.index(name)}" for name in schema.names)
+        accepted = accepted.union(records.accepted.select("file_name", *wanted))
+        rejected = rejected.union(records.rejected)
+    return CsvRecords(accepted, rejected)
+
+
+def _is_latin(encoding: str) -> bool:
+    if codecs.lookup(encoding).name not in ENCODINGS:
+        raise ValueError(f"Dumps must be in Latin-1 or UTF-8, not in {encoding}")
+    return codecs.lookup(encoding).name == ENCODINGS[0]
+
+
+def _read_fields(
+    spark: SparkSession, location: Paths, width: int, is_latin: bool, with_file_name: bool = False
+) -> CsvRecords:
+    """The records of files with one header; `accepted` has field_0, field_1 and so on."""
     listed = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     file_names = listed.select(F.xxhash64(path), file_name(path)).toDF("file", "file_name")
-    pieces = _parsed_pieces(spark, location, len(names), is_latin)
+    pieces = _parsed_pieces(spark, location, width, is_latin)
     records = pieces.where(F.col("begun_in") == WHOLE).select("file", "is_header", "record")
-    records = records.union(_stitched(pieces.where(F.col("begun_in") != WHOLE), len(names)))
+    records = records.union(_stitched(pieces.where(F.col("begun_in") != WHOLE), width))
     headers = records.where("is_header").groupBy("record").agg(F.min("file")).take(2)
     if len(headers) > 1:
         one, other = (file_names.where(f"file = {file}").first().file_name for _, file in headers)
@@ -100,19 +144,19 @@ def read_records(spark: SparkSession, location: str, encoding: str) -> CsvRecord
     commas = F.regexp_replace("raw_text", '(?<![^,])"(?:[^"]++|"")*+"?|[^,]++', "")
     fields = F.length(commas) + 1
     # One row for each file of the scan, which Spark's driver lists in any case.
-    named = rows.where(F.col("raw_text").isNotNull()).join(F.broadcast(file_names), "file", "left")
-    rejected = named.select(
+    named = rows.join(F.broadcast(file_names), "file", "left")
+    rejected = named.where(F.col("raw_text").isNotNull()).select(
         "file_name",
-        F.when(fields > len(names), TOO_MANY).otherwise(TOO_FEW).alias("verdict"),
+        F.when(fields > width, TOO_MANY).otherwise(TOO_FEW).alias("verdict"),
         fields.alias("fields"),
         F.col("field_0").alias("first_field"),
         "raw_text",
     )
-    accepted = rows.where(F.col("raw_text").isNull()).drop("file", "raw_text")
-    return CsvRecords(accepted.toDF(*names), rejected)
+    accepted = (named if with_file_name else rows).where(F.col("raw_text").isNull())
+    return CsvRecords(accepted.drop("file", "raw_text"), rejected)
 
 
-def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: bool) -> DataFrame:
+def _parsed_pieces(spark: SparkSession, location: Paths, width: int, is_latin: bool) -> DataFrame:
     """The `record` of all that lie in one block, and the `text` of the pieces of all others."""
     ship_package(spark)
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
@@ -141,7 +185,7 @@ def _parsed_pieces(spark: SparkSession, location: str, width: int, is_latin: boo
     raise OSError(f"{location} keeps changing while it is read")
 
 
-def _block_starts(lines: DataFrame, location: str) -> DataFrame:
+def _block_starts(lines: DataFrame, location: Paths) -> DataFrame:
     """For each block, the one in which the record that it continues has `begun_in`, or `WHOLE`."""
     telling = F.when(F.contains("line", F.lit(b'"')), F.col("line"))
     reports = lines.withColumn("line", telling).mapInArrow(_report_on_blocks, REPORTS)

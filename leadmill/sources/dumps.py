@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, LongType, StructType
 
 from leadmill.functions.parsing import whole_number
 from leadmill.sources import files
-from leadmill.sources.csv_records import QUOTING, CsvRecords, read_records
+from leadmill.sources.csv_records import QUOTING, CsvRecords, read_mixed_records, read_records
 from leadmill.sources.schemas import DUMP_SCHEMAS, SchemaMismatch, parse_schema, require_columns
 
 
@@ -100,12 +100,13 @@ def read_csv_dump(
 
 
 def read_recipients(
-    spark: SparkSession, input_dir: str, manifest: DataFrame | None = None
+    spark: SparkSession, input_dir: str, manifest: DataFrame | None = None, strict: bool = True
 ) -> DataFrame:
     """The lines (filename, dealid) of the recipient files that `manifest` names, or of all.
 
     The files lie in `<input_dir>/recipients/`, or come stacked in the list_recipients dump.
-    A named file that never came gives no lines.
+    Each may have a header of its own, with a dealid. An empty file gives no lines, nor does a named
+    one that never came. A damaged record is an error, or unless `strict`, a line without a dealid.
     """
     named = None if manifest is None else manifest.select("filename").dropna().distinct()
     folder = f"{input_dir}/recipients"
@@ -118,10 +119,11 @@ def read_recipients(
         # Spark needs the list of files to plan the scan.
         present = files.names_in(spark, folder) & {name for (name,) in named.collect()}
         paths = [f"{folder}/{files.escape_glob(name)}" for name in sorted(present)]
-    if not paths:
-        return spark.createDataFrame([], DUMP_SCHEMAS["list_recipients"])
     schema = parse_schema("dealid bigint")
-    text = spark.read.options(**CsvDialect(line_breaks=False).options()).csv(paths)
-    require_columns(text.columns, schema, paths[0])
-    name = files.file_name(F.col("_metadata.file_name"))
-    return text.select(name.alias("filename"), *CRM_DIALECT.typed(schema))
+    records = read_mixed_records(spark, paths, CRM_DIALECT.encoding, schema)
+    text = records.accepted
+    if strict:
+        records.require_intact()
+    else:
+        text = text.unionByName(records.rejected.select("file_name"), allowMissingColumns=True)
+    return text.select(F.col("file_name").alias("filename"), *CRM_DIALECT.typed(schema))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import tempfile
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
@@ -59,6 +60,16 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def first_line(spark: SparkSession, location: str) -> bytes:
+    """A file's first line that isn't blank, as far as it lies in the first 64 KiB."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        hadoop = spark._jvm.org.apache.hadoop
+        codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+        start = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(1 << 16))
+    return next(filter(None, start.removeprefix(BOM_UTF8).splitlines()), b"")
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """The content of a small JSON file."""
     return json.loads(read_bytes(spark, location))

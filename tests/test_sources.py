@@ -1,5 +1,6 @@
 """Reading dumps, and writing outputs all or nothing. Awkward texts are made up for the test."""
 
+import gzip
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,12 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadmill.plans.leads.cleansing import ingest_lead_dump
+from leadmill.plans.quality.audits import recipient_file_audit
 from leadmill.sources import files
+from leadmill.sources.csv_records import DamagedRecords
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump, read_recipients
 from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import SchemaMismatch
 from tests.support.compare import rows_of
+from tests.support.settings import configured
 
 AWKWARD_TEXTS = st.text('a ,"\\\r\n\t#\0é🌴﻿', max_size=6)
 
@@ -66,6 +70,36 @@ def test_only_the_recipient_files_of_the_manifest_are_read(spark, tmp_path):
     assert rows_of(lines) == [("list [1]+b 5%.csv", dealid) for dealid in (None, 1, 2)]
 
 
+def test_recipient_files_may_differ_in_layout_and_hold_line_breaks(spark, tmp_path):
+    folder = tmp_path / "recipients"
+    folder.mkdir()
+    letters = "".join(f'"Flat 2,\n{n + 500}",{n}\r\n' for n in range(40))
+    (folder / "post.csv").write_text(f'street,"dealid"\r\n{letters}')
+    (folder / "sms.csv").write_text("\ufeffdealid,phone,name\n7,,Al\n")
+    (folder / "sms.csv.gz").write_bytes(gzip.compress(b"dealid,phone,name\n8,,Bo\n"))
+    (folder / "nobody.csv").write_text("dealid\n")
+    (folder / "empty.csv").touch()
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 256}):
+        lines = rows_of(read_recipients(spark, str(tmp_path)))
+    posted = [("post.csv", n) for n in range(40)]
+    assert sorted(lines) == [*posted, ("sms.csv", 7), ("sms.csv.gz", 8)]
+    none_came = spark.createDataFrame([("never.csv",)], "filename string")
+    assert read_recipients(spark, str(tmp_path), none_came).count() == 0
+    (folder / "another.csv").write_text("phone\n1\n")
+    with pytest.raises(SchemaMismatch, match="another.csv"):
+        read_recipients(spark, str(tmp_path))
+
+
+def test_damaged_recipient_records_stop_a_load_and_count_in_the_audit(spark, dumps):
+    input_dir = dumps(deals=[{"dealid": 1}, {"dealid": 12}])
+    Path(input_dir, "recipients").mkdir()
+    Path(input_dir, "recipients", "post.csv").write_text("street,dealid\nElm,1\nFlat,12,2\nAsh\n")
+    with pytest.raises(DamagedRecords, match="post.csv"):
+        read_recipients(spark, input_dir)
+    audit = recipient_file_audit(spark, input_dir)
+    assert rows_of(audit, "line_count", "blank_lines", "recipients") == [(3, 2, 1)]
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.none() | AWKWARD_TEXTS, min_size=200, max_size=200))
 def test_exports_read_back_exactly(spark, texts):
