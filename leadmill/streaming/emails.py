@@ -11,21 +11,22 @@ from leadmill.functions.parsing import whole_number
 from leadmill.functions.text import computed_once
 from leadmill.operators.responses import follows_within
 from leadmill.operators.sizing import shuffle_partitions
-from leadmill.operators.skew import hot_keys
+from leadmill.operators.skew import MAX_HOT_KEYS, hot_keys
 from leadmill.plans.calls.log import parse_calls
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.dumps import read_dump
 from leadmill.sources.files import materialize
 from leadmill.streaming.corrections import keep_totals, latest_versions
-from leadmill.streaming.runner import Landing
+from leadmill.streaming.runner import Landing, finished_batches, is_state_readable, join_state
 
 ENGAGEMENT_SCHEMA = "email_id bigint, send_day date, sends bigint, read_sends bigint, opens bigint"
 
 # The sends to one address in one week are spread over `salts` keys of the join's state: this many
-# for most addresses, and one for each state partition if the address is hot.
+# for most addresses, and one for each state partition if the address is hot. In the
+# `settled_periods`, sales were stored before it turned hot, so their sends keep to the usual salts.
 USUAL_SALTS = 4
-SALT_SCHEMA = "email string, salts int"
+SALT_SCHEMA = "email string, salts int, settled_periods array<bigint>"
 
 
 def stream_email_engagement(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
@@ -61,21 +62,25 @@ def stream_send_conversions(
     are dropped before the join, so the state grows with the rows and not with the pairs. Either
     side may come first, so that state is kept for good: use the RocksDB state store.
 
-    Which addresses are hot is settled at the first start. The leads' are read once per start.
+    Each start reads the leads' addresses, and looks for hot ones in the files that are new by then.
+    If the output's path needs escaping in a URI, only the first start looks, with the same pairs.
     """
     location = f"{output_dir}/live_send_conversions"
-    hot = _hot_addresses(spark, landing, f"{location}/hot_addresses")
+    hot = _hot_addresses(spark, landing, location)
 
     def with_salts(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(hot), "email", "left").fillna(USUAL_SALTS, ["salts"])
 
     logged = landing.read(spark, "email_sends").select("send_id", "date_sent", "email_address")
+    send_period = _period(F.to_date("sent_at"))
+    is_settled = F.array_contains("settled_periods", send_period)
+    salts = F.when(is_settled, USUAL_SALTS).otherwise(F.col("salts"))
     sends = with_salts(logged.toDF("send_id", "sent_at", "email").dropna().dropDuplicates()).select(
         "send_id",
         "sent_at",
         "email",
-        _period(F.to_date("sent_at")).alias("period"),
-        F.pmod(F.hash("send_id"), "salts").alias("salt"),
+        send_period.alias("period"),
+        F.pmod(F.hash("send_id"), salts).alias("salt"),
     )
     leads = read_dump(spark, input_dir, "deals")
     addresses = leads.select("dealid", computed_once(valid_email("email_address")).alias("email"))
@@ -102,13 +107,35 @@ def stream_send_conversions(
 
 
 def _hot_addresses(spark: SparkSession, landing: Landing, location: str) -> DataFrame:
-    """At most `MAX_HOT_KEYS` rows. They are stored because state is found under its salt."""
-    table = Dataset(spark, location, SALT_SCHEMA)
-    if not table.exists():
+    """At most `MAX_HOT_KEYS` rows. They are stored because state is found under its salt.
+
+    The table's tag is the time of the newest file searched. A batch that was cut short may have
+    left state that can't be read yet, so its salts stand and the search waits for the next start.
+    """
+    table = Dataset(spark, f"{location}/hot_addresses", SALT_SCHEMA)
+    checkpoint = f"{location}/checkpoint"
+    known, batches = table.read(), finished_batches(spark, checkpoint)
+    if batches is None or (batches and not is_state_readable(spark, checkpoint)):
+        return known
+    written = F.unix_micros("_metadata.file_modification_time").alias("written")
+    sends = (
+        landing.read_present(spark, "email_sends")
+        .select(F.col("email_address").alias("email"), written)
+        .where(F.col("email").isNotNull() & (F.col("written") > int(table.head().tag or -1)))
+    )
+    if (newest := sends.agg(F.max("written")).first()[0]) is None:
+        return known
+    if hot := hot_keys(sends.join(F.broadcast(known), "email", "left_anti"), "email"):
         salts = max(landing.state_partitions or shuffle_partitions(spark), USUAL_SALTS)
-        sends = landing.read_present(spark, "email_sends")
-        hot = hot_keys(sends, "email_address") or sends.limit(0)
-        table.replace(hot.select("email_address", F.lit(salts)).toDF(*table.schema.names))
+        heaviest = hot.orderBy(F.desc("_rows"), "email").limit(MAX_HOT_KEYS - known.count())
+        hot = heaviest.select("email", F.lit(salts).alias("salts"))
+        if batches:
+            sales = join_state(spark, checkpoint, "right").select("email", "period")
+            of_hot = sales.join(F.broadcast(hot), "email", "left_semi")
+            settled = of_hot.groupBy("email").agg(F.collect_set("period").alias("settled_periods"))
+            hot = hot.join(settled, "email", "left")
+        known = known.unionByName(hot, allowMissingColumns=True)
+    table.replace(known, tag=str(newest))
     return table.read()
 
 

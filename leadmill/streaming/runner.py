@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -107,6 +108,32 @@ def damaged_arrivals(spark: SparkSession, landing_dir: str, dump: str = "activit
     return read_records(spark, f"{landing_dir}/{dump}.csv", CRM_DIALECT.encoding).rejected
 
 
+def finished_batches(spark: SparkSession, checkpoint_dir: str) -> int | None:
+    """How many batches a stream has run, or None if it stopped in the middle of one."""
+
+    def logged(log: str) -> int:
+        folder = f"{checkpoint_dir}/{log}"
+        names = files.names_in(spark, folder) if files.exists(spark, folder) else ()
+        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
+    finished = logged("commits")
+    return finished if finished == logged("offsets") else None
+
+
+def is_state_readable(spark: SparkSession, checkpoint_dir: str) -> bool:
+    """Whether `join_state` works there: Spark's state reader misses paths that a URI escapes."""
+    path = files.full_path(spark, checkpoint_dir)
+    return quote(path, safe="/:@=+,") == path
+
+
+def join_state(spark: SparkSession, checkpoint_dir: str, side: str) -> DataFrame:
+    """The rows that a stream's one join keeps of its left or right side, after the last batch."""
+    operators = spark.read.load(checkpoint_dir, "state-metadata")
+    join = operators.where("operatorName = 'symmetricHashJoin'").first()
+    state = spark.read.load(checkpoint_dir, "statestore", operatorId=join.operatorId, joinSide=side)
+    return state.select("value.*")
+
+
 def _configure(spark: SparkSession, settings: dict[str, str | int | None]) -> None:
     for name, value in settings.items():
         if value is None:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import shutil
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from leadmill.plans.calls.log import last_agent
 from leadmill.sources import files
 from leadmill.streaming import calls, emails, sign_ups
-from leadmill.streaming.runner import Landing, damaged_arrivals
+from leadmill.streaming.runner import Landing, damaged_arrivals, finished_batches, join_state
 from tests.support.compare import rows_of
 from tests.support.dumps import call, night, write_rows
 from tests.support.failures import stop_after_batch, stop_at_commit
@@ -181,6 +182,52 @@ def test_sends_to_a_hot_address_all_find_their_sale(spark, dumps, landing, arriv
     assert rows_of(pairs, "send_id") == [(n,) for n in range(60)]
 
 
+@pytest.mark.parametrize("either_size", ["as_at_scale"], indirect=True)
+@pytest.mark.parametrize(("folder", "later_salts"), [("out", 8), ("my out", emails.USUAL_SALTS)])
+def test_an_address_that_turns_hot_is_spread_and_loses_no_pair(
+    spark, dumps, landing, arrive, tmp_path, folder, later_salts
+):
+    out = str(tmp_path / folder)
+    leads = dumps(deals=[{"dealid": 1, "email_address": "a@mail.example"}])
+    january, march = range(1, 60), range(60, 160)
+    arrive("email_sends", send(0, 0), send(160, 0, datetime(2019, 3, 1)))
+    arrive("activity", call(1, 1, SALE, "20190103"))
+    emails.stream_send_conversions(spark, landing, leads, out)
+    flood = [send(n, 1) for n in january] + [send(n, 1, datetime(2019, 3, 1)) for n in march]
+    arrive("email_sends", *flood)
+    arrive("activity", call(2, 1, SALE, "20190303"))
+    pairs = rows_of(emails.stream_send_conversions(spark, landing, leads, out), "send_id", "dispid")
+    assert sorted(pairs) == [(n, 1) for n in (0, *january)] + [(n, 2) for n in (*march, 160)]
+    readable = shutil.copytree(f"{out}/live_send_conversions/checkpoint", f"{tmp_path}/copy")
+    stored = join_state(spark, readable, "left")
+    salts = stored.selectExpr("month(sent_at) AS month", "salt").distinct().groupBy("month").count()
+    assert rows_of(salts) == [(1, emails.USUAL_SALTS), (3, later_salts)]
+
+
+def test_a_batch_that_was_cut_short_is_noticed(spark, tmp_path):
+    def after(entry):
+        files.create(spark, f"{tmp_path}/{entry}", b"")
+        return finished_batches(spark, str(tmp_path))
+
+    entries = ("metadata", "offsets/0", "commits/0", "offsets/1", "commits/1")
+    assert list(map(after, entries)) == [0, None, 1, None, 2]
+
+
+@pytest.mark.parametrize("either_size", ["as_at_scale"], indirect=True)
+def test_hot_addresses_are_found_in_csv_files_too(spark, dumps, landing, arrive, tmp_path):
+    out = str(tmp_path / "out")
+    folder = dumps(
+        deals=[{"dealid": 1, "email_address": "a@mail.example"}],
+        email_sends=[send(n, 0) for n in range(60)],
+    )
+    sends = spark.read.parquet(f"{folder}/email_sends.parquet")
+    sends.write.csv(f"{landing.landing_dir}/email_sends.csv", header=True)
+    arrive("activity", call(1, 1, SALE, "20190103"))
+    assert emails.stream_send_conversions(spark, landing, folder, out).count() == 60
+    stored = join_state(spark, f"{out}/live_send_conversions/checkpoint", "left")
+    assert stored.select("salt").distinct().count() > emails.USUAL_SALTS
+
+
 def test_a_wiped_send_takes_its_opens_back(spark, landing, arrive, out):
     def run():
         counts = emails.stream_email_engagement(spark, landing, out)
