@@ -34,3 +34,18 @@ def with_response_counts(touches: DataFrame, calls: DataFrame, days: int) -> Dat
     return lookup_join(dated, by_send_day, ["dealid", "_send_day"], "left").select(
         *touches.columns, F.zeroifnull(F.col("_in_reach") - too_late).alias("responses")
     )
+
+
+def with_response_counts_by_lead(touches: DataFrame, calls: DataFrame, days: int) -> DataFrame:
+    """`with_response_counts` for tables that share their buckets of leads, none of them hot.
+
+    Spark would shuffle both for a join on lead and day. This one is on the lead alone, whose calls
+    are first reduced to one list with an entry per day.
+    """
+    daily = F.collect_list(F.struct("call_date", "count")).alias("_daily")
+    called = calls.groupBy("dealid", "call_date").count().groupBy("dealid").agg(daily)
+    in_time = F.filter("_daily", lambda day: follows_within(day.call_date, F.col("sent_at"), days))
+    responses = F.aggregate(in_time["count"], F.lit(0).cast("long"), lambda total, n: total + n)
+    return touches.join(called.hint("shuffle_hash"), "dealid", "left").select(
+        *touches.columns, F.zeroifnull(responses).alias("responses")
+    )

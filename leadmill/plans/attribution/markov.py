@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.absorbing_chain import OUTSIDE, success_through
-from leadmill.operators.skew import lookup_join
 from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import open_graph
+from leadmill.plans.graph.layout import SCATTERED, LeadLayout
 from leadmill.sources.files import materialize
 
 
-def journey_steps(touches: DataFrame, contacts: DataFrame) -> DataFrame:
+def journey_steps(
+    touches: DataFrame, contacts: DataFrame, layout: LeadLayout = SCATTERED
+) -> DataFrame:
     """Count the steps into each campaign: origin (null at the start), campaign_id, sold, steps.
 
     A journey is a lead's dated touches up to the day of its sale. journeys counts each lead once
@@ -26,13 +28,13 @@ def journey_steps(touches: DataFrame, contacts: DataFrame) -> DataFrame:
     dated = touches.select("dealid", "campaign_id", "sent_at").dropna()
     is_sold = F.col("salesdate").isNotNull()
     journeys = (
-        lookup_join(dated, contacts.select("dealid", "salesdate"), "dealid")
+        layout.attach(dated, contacts.select("dealid", "salesdate"))
         .where(~is_sold | (F.to_date("sent_at") <= F.col("salesdate")))
         .select(*dated.columns, is_sold.alias("sold"))
     )
     ways_in = F.collect_list(F.struct("origin", "steps", "first_at"))
     return (
-        Timeline.of(journeys, "dealid", "sent_at", "campaign_id")
+        layout.timeline(journeys, "sent_at", "campaign_id")
         .with_previous("origin", "campaign_id")
         .rows()
         .groupBy("dealid", "sold", "campaign_id", "origin")
@@ -52,7 +54,7 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     """From `journey_steps`, each campaign's journeys, removal_effect and credit_share.
 
     The effect is the share of the chance of a sale that is lost if entering the campaign ends the
-    journey. credit_share scales the effects to sum to 1.
+    journey. credit_share scales the effects to sum to 1. Rows for the same step add up.
     """
     steps = materialize(steps)
     # Steps from a campaign to itself change no chance of getting anywhere.
@@ -83,7 +85,9 @@ def markov_attribution(
 ) -> DataFrame:
     """Each campaign's journeys, its removal effect, and that effect's share of all of them."""
     graph = open_graph(spark, input_dir, graph_dir)
-    return removal_effects(journey_steps(graph.touches(), graph.contacts()))
+    return removal_effects(
+        graph.per_lead(lambda leads: journey_steps(leads.touches(), leads.contacts(), leads.layout))
+    )
 
 
 def _moves(steps: DataFrame, states: DataFrame) -> DataFrame:

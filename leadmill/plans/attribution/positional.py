@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.functions.parsing import strictly_between
-from leadmill.operators.skew import lookup_join, measured
-from leadmill.operators.timeline import Timeline
+from leadmill.operators.skew import measured
 from leadmill.plans.graph.access import Graph, StoredGraph, open_graph
+from leadmill.plans.graph.layout import SCATTERED, LeadLayout
 from leadmill.plans.graph.tables import touch_totals
 from leadmill.plans.leads.cleansing import with_sale_figures
 from leadmill.rules import DEFAULT_RULES, Rules
@@ -35,14 +35,17 @@ ATTRIBUTION_SCHEMA = """
 
 
 def attribute(
-    touches: DataFrame, models: Sequence[str] = MODELS, rules: Rules = DEFAULT_RULES
+    touches: DataFrame,
+    models: Sequence[str] = MODELS,
+    rules: Rules = DEFAULT_RULES,
+    layout: LeadLayout = SCATTERED,
 ) -> DataFrame:
     """The rows of all the given models, in `ATTRIBUTION_SCHEMA`, from one pass over the touches."""
     if not models or not set(models) <= set(MODELS):
         raise ValueError(f"Choose models among {', '.join(MODELS)}, not {list(models)}")
     if set(models) <= END_MODELS:
         return _weigh(_end_places(touch_totals(touches)), models, rules)
-    return _weigh(_all_places(touches), models, rules)
+    return _weigh(_all_places(touches, layout), models, rules)
 
 
 def attribution_table(graph: StoredGraph) -> Dataset:
@@ -84,7 +87,7 @@ def refresh_attribution(
 
     def weights(leads: Graph) -> DataFrame:
         is_due = strictly_between(F.to_date("sent_at"), None, sent_before)
-        return attribute(leads.touches().where(is_due), models, rules)
+        return attribute(leads.touches().where(is_due), models, rules, leads.layout)
 
     basis = basis_of(graph, rules) if set(models) == set(MODELS) and not sent_before else None
     return (
@@ -142,16 +145,23 @@ def campaign_revenue_credit(
         .where(F.col("salesdate").isNotNull())
         .select("dealid", "salesdate", "revenue")
     )
-    sent = graph.touches(graph.contacts_in(sales)).select("dealid", "campaign_id", "sent_at")
-    touches = lookup_join(sent, sales.drop("revenue"), "dealid")
     # The decay weights are a geometric series; the other models' weights sum to 1 already.
     series = -F.expm1(-rules.decay_rate * F.col("touches")) / math.expm1(rules.decay_rate)
     total = F.when((F.col("model") == DECAY) & (F.col("touches") > 1), series).otherwise(1.0)
+
+    def shares(leads: Graph) -> DataFrame:
+        sent = leads.touches(leads.contacts_in(sales)).select("dealid", "campaign_id", "sent_at")
+        touches = leads.layout.attach(sent, sales.drop("revenue"))
+        in_time = touches.where(F.to_date("sent_at") <= F.col("salesdate"))
+        return (
+            attribute(in_time, rules=rules, layout=leads.layout)
+            .groupBy("dealid", "model", "campaign_id")
+            .agg(F.sum(F.col("weight") / total).alias("share"))
+            .join(sales, "dealid")
+        )
+
     return (
-        attribute(touches.where(F.to_date("sent_at") <= F.col("salesdate")), rules=rules)
-        .groupBy("dealid", "model", "campaign_id")
-        .agg(F.sum(F.col("weight") / total).alias("share"))
-        .join(sales, "dealid")
+        graph.per_lead(shares)
         .groupBy("model", "campaign_id")
         .agg(
             F.sum("share").alias("credited_sales"),
@@ -184,9 +194,9 @@ def _weigh(placed: DataFrame, models: Sequence[str], rules: Rules) -> DataFrame:
     )
 
 
-def _all_places(touches: DataFrame) -> DataFrame:
+def _all_places(touches: DataFrame, layout: LeadLayout) -> DataFrame:
     dated = touches.select("dealid", "campaign_id", F.col("sent_at").alias("touch_time")).dropna()
-    history = Timeline.of(dated, "dealid", "touch_time", "campaign_id")
+    history = layout.timeline(dated, "touch_time", "campaign_id")
     return history.with_position("touch_seq").with_total("touches", F.lit(1)).rows()
 
 
@@ -208,8 +218,9 @@ def _run_model(
     spark: SparkSession, input_dir: str, graph_dir: str | None, model: str, rules: Rules
 ) -> DataFrame:
     def places(leads: Graph) -> DataFrame:
-        is_end = model in END_MODELS
-        return _end_places(leads.touch_totals()) if is_end else _all_places(leads.touches())
+        if model in END_MODELS:
+            return _end_places(leads.touch_totals())
+        return _all_places(leads.touches(), leads.layout)
 
     weights = _weigh(open_graph(spark, input_dir, graph_dir).per_lead(places), [model], rules)
     stored = store_attribution(StoredGraph(spark, graph_dir), weights, [model])

@@ -15,6 +15,7 @@ from leadmill.operators.sizing import source_bytes
 from leadmill.operators.skew import lookup_join, measured
 from leadmill.plans.calls.log import parse_calls
 from leadmill.plans.graph import index, tables
+from leadmill.plans.graph.layout import BUCKETED, SCATTERED, LeadLayout
 from leadmill.plans.leads.cleansing import lead_mart_rows, with_sale_figures
 from leadmill.rules import DEFAULT_RULES, Rules
 from leadmill.sources.datasets import Dataset
@@ -26,6 +27,8 @@ from leadmill.sources.schemas import pad_to_schema
 class Graph(ABC):
     """What reports read. The tables have the schemas declared in `tables`."""
 
+    layout: LeadLayout = SCATTERED
+
     @abstractmethod
     def contacts(self, with_origin: bool = False) -> DataFrame:
         """One row per lead; brand and source may be null unless `with_origin` is set."""
@@ -293,6 +296,7 @@ class IndexedLeads(Graph):
 
     def __init__(self, whole: Graph, part: index.IndexPart) -> None:
         self._whole, self._is_hot = whole, part.is_hot
+        self.layout = SCATTERED if part.is_hot else BUCKETED
         self._tables = {name: rows.drop(*index.MONTHS) for name, rows in part.tables.items()}
 
     def contacts(self, with_origin: bool = False) -> DataFrame:
@@ -301,6 +305,9 @@ class IndexedLeads(Graph):
     def contacts_where(self, condition: Column) -> DataFrame:
         return self.contacts().where(condition)
 
+    def contacts_in(self, rows: DataFrame) -> DataFrame:
+        return self.contacts().join(rows.select("dealid").distinct(), "dealid", "left_semi")
+
     def outcome_types(self) -> DataFrame:
         return self._whole.outcome_types()
 

@@ -1,6 +1,7 @@
 """Per-campaign reports on the graph: whom campaigns reached and what followed.
 
-Reports read the graph in `graph_dir`, or else derive it from the dumps.
+Reports read the graph in `graph_dir`, or else derive it from the dumps. On an indexed graph, they
+join touches to calls without shuffling either.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill import terms
-from leadmill.operators.responses import with_response_counts
 from leadmill.operators.sizing import shuffle_partitions
 from leadmill.plans.graph.access import Graph, open_graph
 from leadmill.plans.graph.tables import EMAIL
@@ -36,11 +36,15 @@ def campaign_conversions(
     another outcome to count instead.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    sales = graph.call_edges(outcomes=F.col("outcome") == rules.converting_outcome)
-    sales = materialize(sales.select("dealid", "call_date"))
-    touches = graph.touches(graph.contacts_in(sales)).select("dealid", "campaign_id", "sent_at")
+
+    def with_sales(leads: Graph) -> DataFrame:
+        sales = leads.call_edges(outcomes=F.col("outcome") == rules.converting_outcome)
+        sales = leads.layout.reusable(sales.select("dealid", "call_date"))
+        touches = leads.touches(leads.contacts_in(sales)).select("dealid", "campaign_id", "sent_at")
+        return leads.layout.with_responses(touches, sales, within_days)
+
     return (
-        with_response_counts(touches, sales, within_days)
+        graph.per_lead(with_sales)
         .where(F.col("responses") > 0)
         .groupBy("campaign_id")
         .agg(F.sum("responses").alias("conversions"))
@@ -60,21 +64,25 @@ def email_campaign_engagement(
 
     Reads that are dated before their send don't enter mean_hours_to_read.
     """
-    graph = open_graph(spark, input_dir, graph_dir)
-    appointments = graph.call_edges(outcomes=F.col("outcome").contains(terms.APPOINTMENT_SET))
     is_read = F.col("is_read") == "1"
     # Subtracted directly, since timestamp_diff would apply the session's daylight saving time.
     seconds = (F.col("date_read") - F.col("sent_at")).cast("decimal(18, 6)").cast("double")
-    touches = graph.touches(channels=[EMAIL]).select(
-        "dealid",
-        "campaign_id",
-        "sent_at",
-        is_read.alias("was_read"),
-        F.when(is_read & (seconds >= 0), seconds / 3600).alias("hours_to_read"),
-    )
+
+    def with_appointments(leads: Graph) -> DataFrame:
+        appointments = leads.call_edges(outcomes=F.col("outcome").contains(terms.APPOINTMENT_SET))
+        touches = leads.touches(channels=[EMAIL]).select(
+            "dealid",
+            "campaign_id",
+            "sent_at",
+            is_read.alias("was_read"),
+            F.when(is_read & (seconds >= 0), seconds / 3600).alias("hours_to_read"),
+        )
+        return leads.layout.with_responses(touches, appointments, within_days)
+
     is_booked = F.col("responses") > 0
     return (
-        with_response_counts(touches, appointments, within_days)
+        open_graph(spark, input_dir, graph_dir)
+        .per_lead(with_appointments)
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("touches"),

@@ -8,33 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill import terms
-from leadmill.operators.skew import lookup_join
-from leadmill.operators.timeline import Timeline
-from leadmill.plans.graph.access import open_graph
-from leadmill.sources.files import materialize
+from leadmill.plans.graph.access import Graph, open_graph
 
 
 def touches_after_opt_out(
     spark: SparkSession, input_dir: str, graph_dir: str | None = None
 ) -> DataFrame:
     """Per lead and channel, the messages sent on a later day than the lead's first DNC call."""
-    graph = open_graph(spark, input_dir, graph_dir)
-    opt_outs = materialize(
-        graph.call_edges(outcomes=F.col("outcome").startswith(terms.OPT_OUT_PREFIX))
-        .groupBy("dealid")
-        .agg(F.min("call_date").alias("opted_out_on"))
-    )
-    touches = graph.touches(graph.contacts_in(opt_outs)).select("dealid", "channel", "sent_at")
-    return (
-        lookup_join(touches, opt_outs, "dealid")
-        .where(F.to_date("sent_at") > F.col("opted_out_on"))
-        .groupBy("dealid", "channel", "opted_out_on")
-        .agg(
-            F.count("*").alias("breaches"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
+
+    def breaches(leads: Graph) -> DataFrame:
+        opt_outs = leads.layout.reusable(
+            leads.call_edges(outcomes=F.col("outcome").startswith(terms.OPT_OUT_PREFIX))
+            .groupBy("dealid")
+            .agg(F.min("call_date").alias("opted_out_on"))
+        )
+        touches = leads.touches(leads.contacts_in(opt_outs)).select("dealid", "channel", "sent_at")
+        return (
+            leads.layout.attach(touches, opt_outs)
+            .where(F.to_date("sent_at") > F.col("opted_out_on"))
+            .groupBy("dealid", "channel", "opted_out_on")
+            .agg(
+                F.count("*").alias("breaches"),
+                F.min("sent_at").alias("first_sent_at"),
+                F.max("sent_at").alias("last_sent_at"),
+            )
         )
-    )
+
+    return open_graph(spark, input_dir, graph_dir).per_lead(breaches)
 
 
 def contact_pressure(
@@ -51,16 +51,20 @@ def contact_pressure(
         F.struct(sent_at.alias("moment"), F.lit(1).alias("change")),
         F.struct(expiry.alias("moment"), F.lit(-1).alias("change")),
     )
-    touches = open_graph(spark, input_dir, graph_dir).touches().where(sent_at.isNotNull())
-    return (
-        Timeline.of(touches.select("dealid", F.inline(changes)), "dealid", "moment", "change")
-        .with_running_sum("pressure", F.col("change"))
-        .rows()
-        .where(F.col("change") == 1)
-        .groupBy("dealid")
-        .agg(
-            F.count("*").alias("touches"),
-            F.max("pressure").alias("peak_touches"),
-            F.min_by("moment", F.struct(-F.col("pressure"), "moment")).alias("peak_at"),
+
+    def peaks(leads: Graph) -> DataFrame:
+        touches = leads.touches().where(sent_at.isNotNull())
+        return (
+            leads.layout.timeline(touches.select("dealid", F.inline(changes)), "moment", "change")
+            .with_running_sum("pressure", F.col("change"))
+            .rows()
+            .where(F.col("change") == 1)
+            .groupBy("dealid")
+            .agg(
+                F.count("*").alias("touches"),
+                F.max("pressure").alias("peak_touches"),
+                F.min_by("moment", F.struct(-F.col("pressure"), "moment")).alias("peak_at"),
+            )
         )
-    )
+
+    return open_graph(spark, input_dir, graph_dir).per_lead(peaks)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from leadmill.functions.parsing import days_between, strictly_between
 from leadmill.operators.merge import FEW_KEYS
 from leadmill.operators.skew import lookup_join
-from leadmill.operators.timeline import Timeline
 from leadmill.plans.graph.access import Graph, open_graph
+from leadmill.plans.graph.layout import SCATTERED, LeadLayout
 from leadmill.session import run_together
 from leadmill.sources import files
 from leadmill.sources.bucketed import BucketedTable, buckets_for, month_number, months_between
@@ -38,7 +38,7 @@ def lead_timelines(
     """
     graph = open_graph(spark, input_dir, graph_dir)
     store = TimelineStore(spark, Outputs(spark, output_dir).path("lead_timelines"))
-    timelines = graph.per_lead(lambda leads: number_events(lead_events(leads)))
+    timelines = graph.per_lead(lambda leads: number_events(lead_events(leads), leads.layout))
     store.replace(timelines, graph.contacts(), buckets_for(graph.size_in_bytes()))
     return store.find()
 
@@ -81,12 +81,12 @@ def lead_events(graph: Graph) -> DataFrame:
     )
 
 
-def number_events(events: DataFrame) -> DataFrame:
+def number_events(events: DataFrame, layout: LeadLayout = SCATTERED) -> DataFrame:
     """`lead_events` in `TIMELINE_SCHEMA`. A lead with very many is numbered in pieces."""
     order = ("event_date", "kind", "sent_at", "campaign_id", "dispid", "outcome")
     touch = F.when(F.col("sent_at").isNotNull(), F.struct("sent_at", "campaign_id"))
     numbered = (
-        Timeline.of(events, "dealid", *order)
+        layout.timeline(events, *order)
         .with_position("seq")
         .with_running("last", touch, F.max, F.greatest, end=-1)
         .rows()

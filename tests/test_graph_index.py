@@ -1,17 +1,19 @@
 """The graph's index by lead: the same reports, without shuffling edges or reading other months."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, time, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadmill.operators.sizing import HOT_KEY_ROWS
-from leadmill.plans.attribution import positional
-from leadmill.plans.attribution.sql_spec import LINEAR_CREDIT_SQL
-from leadmill.plans.graph import campaigns, loads, sales, sql_spec, tables, timelines
+from leadmill.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from leadmill.plans.attribution import markov, positional
+from leadmill.plans.attribution.sql_spec import LINEAR_CREDIT_SQL, REVENUE_CREDIT_SQL
+from leadmill.plans.graph import campaigns, compliance, loads, sales, sql_spec, tables, timelines
 from leadmill.plans.graph.access import StoredGraph
+from leadmill.plans.graph.layout import BUCKETED, SCATTERED
 from leadmill.sources.schemas import pad_to_schema
-from tests.support.compare import assert_matches_sql, physical_plan, rows_of
+from tests.support.compare import assert_matches_sql, in_order, physical_plan, rows_of
 from tests.support.failures import Stopped, stop_at_commit
 from tests.support.metrics import executed_steps, rows_shuffled, total
 from tests.support.plans import watching_writes
@@ -27,6 +29,11 @@ REPORTS = {
     sales.period_sale_campaigns: sql_spec.PERIOD_SALE_CAMPAIGNS_SQL,
     sales.buyer_journeys: sql_spec.BUYER_JOURNEYS_SQL,
     campaigns.campaign_outcome_paths: sql_spec.CAMPAIGN_OUTCOME_PATHS_SQL,
+    campaigns.campaign_conversions: sql_spec.CAMPAIGN_CONVERSIONS_SQL,
+    campaigns.email_campaign_engagement: sql_spec.EMAIL_CAMPAIGN_ENGAGEMENT_SQL,
+    compliance.touches_after_opt_out: sql_spec.OPT_OUT_BREACHES_SQL,
+    compliance.contact_pressure: sql_spec.CONTACT_PRESSURE_SQL,
+    positional.campaign_revenue_credit: REVENUE_CREDIT_SQL,
     positional.attribute_linear: LINEAR_CREDIT_SQL,
     timelines.lead_timelines: sql_spec.LEAD_TIMELINES_SQL,
 }
@@ -53,7 +60,9 @@ def test_reports_from_an_index_with_hot_leads_match_their_sql(spark, odd_dumps,
     assert {"-hot/" in path for path in summary.inputFiles()} == {True, False}
 
     def compare(report):
-        assert assert_matches_sql(report(spark, "", graph.location), odd_dumps, REPORTS[report])
+        # Only revenue comes from a dump.
+        dumps = odd_dumps if report is positional.campaign_revenue_credit else ""
+        assert assert_matches_sql(report(spark, dumps, graph.location), odd_dumps, REPORTS[report])
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         list(pool.map(compare, REPORTS))
@@ -76,6 +85,43 @@ def test_no_exchange_lies_below_the_joins_by_lead(spark, graph):
         assert "Window" in written[-1] and "Exchange" not in written[-1]
 
 
+def test_large_inputs_are_neither_shuffled_by_lead_nor_written_on_the_way(spark, graph):
+    graph.build_index()
+    reports = (
+        campaigns.campaign_conversions, campaigns.email_campaign_engagement,
+        compliance.touches_after_opt_out, compliance.contact_pressure,
+    )
+    with configured(spark, NO_BROADCAST | {SMALL_INPUT_BYTES: "0"}), watching_writes() as written:
+        plans = [physical_plan(report(spark, "", graph.location)) for report in reports]
+        assert not written
+        markov.markov_attribution(spark, "", graph.location)
+    assert "Window" in written[0]
+    assert not any("hashpartitioning(dealid" in plan for plan in (*plans, *written))
+
+
+def test_removal_effects_add_up_over_the_parts_of_the_index(spark, graph):
+    def effects():
+        rows = markov.markov_attribution(spark, "", graph.location)
+        return [value for row in rows_of(rows) for value in row]
+
+    expected = effects()
+    with configured(spark, AS_AT_SCALE):
+        graph.build_index()
+    assert expected and effects() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("layout", [SCATTERED, BUCKETED], ids=["scattered", "bucketed"])
+def test_responses_are_counted_alike_at_the_edges_of_their_window(spark, layout):
+    days = [date(2019, 1, day) for day in (1, 2, 2, 8, 9, 9, 9, 10)]
+    moments = [datetime(2019, 1, day, hour) for day in (1, 2, 3, 10) for hour in (0, 23)]
+    midnights = [datetime.combine(day, time()) for day in days]
+    expected = [(1, at, sum(at < day < at + timedelta(7) for day in midnights)) for at in moments]
+    expected += [expected[1], (1, None, 0), (2, moments[0], 0)]
+    touches = spark.createDataFrame(expected, "dealid long, sent_at timestamp_ntz, n int").drop("n")
+    calls = spark.createDataFrame([(1, on) for on in (*days, None)], "dealid long, call_date date")
+    assert rows_of(layout.with_responses(touches, calls, 7)) == in_order(expected)
+
+
 def test_a_hot_lead_is_read_by_many_tasks_and_shuffled_as_sums(spark, out):
     with configured(spark, AS_AT_SCALE | {HOT_KEY_ROWS: "1000"}):
         graph = monthly_graph(spark, out, months=2, hot_calls=40_000)
