@@ -140,8 +140,8 @@ def _html() -> Column:
     return F.coalesce(F.make_valid_utf8("html"), F.lit(""))
 
 
-def _pieces(page: Page, declared: Element | None) -> list[Piece]:
-    inside = page.subtree(declared or page.wordiest_container())
+def _pieces(page: Page, declared: frozenset[Element]) -> list[Piece]:
+    inside = page.subtree(declared or {page.wordiest_container()})
     within, beside = PLACES[:2] if declared else PLACES[2:]
     pieces, texts, features, after_break = [], [], Counter(), False
 
@@ -207,7 +207,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for html, article in zip(each(rows["text"]), each(rows["article"])):
             page = Page(html)
             blocks = {" ".join(block.split()) for block in article.split(BLOCK_SEPARATOR)}
-            for declared in {page.declared_content(), None}:
+            for declared in {page.declared_content(), frozenset()}:
                 pieces = _pieces(page, declared)
                 agreement = (len(one.text) * (1 if one.text in blocks else -1) for one in pieces)
                 for piece in pieces:

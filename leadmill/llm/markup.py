@@ -7,31 +7,46 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
-# HTML elements by what they do: end a block of text, group blocks, have no content, or end an open
-# sibling.
+# HTML elements by what they do: end a block of text, group blocks, head them, or have no content.
 BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 CONTAINERS = frozenset("article body center div form main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNNESTED = frozenset("a dd dt li option td th tr".split())
 
-# Elements, roles, and words of classes and ids that stand for something around an article.
+# The open blocks that the start of an item, cell or row ends, as their end tags may be left out.
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "th": {"th", "td"},
+    "td": {"th", "td"},
+    "tr": {"th", "td", "tr"},
+}
+
+# Elements, roles, and words of classes and ids that stand for something around an article. The
+# English words are followed by German, French and Spanish ones.
 FURNITURE_ELEMENTS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg
-    template video""".split()
+    """aside audio button canvas datalist dialog footer form header label menu nav object select
+    svg template video""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
     breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
     cookies copyright dialog footer gdpr header masthead menu menubar modal nav navbar navigation
     newsletter notice pager pagination popup promo related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    anzeige kommentar kommentare seitenleiste werbung
+    commentaire commentaires partager publicite
+    anuncio comentario comentarios compartir publicidad""".split()
 )
 
 # Those of them that are also found on the wrapper of a whole layout.
@@ -42,8 +57,8 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^<>]*+(?<=/)>)
-        .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
+      | <(?P<raw>script|style|title|textarea|noscript|noembed|noframes|iframe)(?=[\s>])
+        (?![^<>]*+(?<=/)>).*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
       | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
       | <[!?/][^>]*+>?""",
@@ -51,9 +66,12 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as 'has-sidebar' or 'tag-social' describe the content, and 'x7ad3' means nothing.
-IDLE_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]|.*\d[a-zA-Z]")
+# Classes such as 'has-sidebar' or 'tag-social' describe the content, and 'x7ad3' means nothing. A
+# common page builder calls every paragraph a widget.
+IDLE_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]|elementor-widget|.*\d[a-zA-Z]")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes of text that is there only for screen readers.
+UNSEEN_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
 # Python refuses to read thousands of digits, and eight are beyond Unicode already.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
@@ -64,26 +82,47 @@ MAIN, ARTICLE = 1, 2
 class Element:
     """One element. `mark` is `ARTICLE` or `MAIN` if it declares itself the content.
 
-    `within` is the highest such mark from the root down, and `container` the nearest above it.
+    `within` is the highest such mark from the root down. `container` and `block` are the nearest
+    such elements above it. `is_closed` tells whether it has an end tag of its own.
     """
 
     name: str
     parent: Element | None
     container: Element | None = None
+    block: Element | None = None
     mark: int = 0
     hints: frozenset[str] = frozenset()
     within: int = 0
+    is_body_part: bool = False
+    is_closed: bool = False
+    is_link: bool = False
     in_link: bool = False
     in_code: bool = False
     is_furniture: bool = False
     holds_title: bool = False
     holds_mark: bool = False
+    own_words: int = 0
     words: int = 0
 
     def holder(self) -> Element:
         """The container of the text in this element."""
         return self if self.name in CONTAINERS else self.container or self
 
+    def nearest_block(self) -> Element:
+        """The block of the text in this element."""
+        return self if self.name in BLOCKS else self.block
+
+
+class Traits(NamedTuple):
+    """What a start tag says by itself, wherever it stands."""
+
+    mark: int
+    hints: frozenset[str]
+    names_article: bool
+    is_article_body: bool
+    is_link: bool
+    is_hidden: bool
+
 
 # A text with the element around it, or None with the element that a tag starts or ends.
 type Token = tuple[str | None, Element]
@@ -96,6 +135,7 @@ class Page:
         self.tokens: list[Token] = []
         self.elements = [Element("html", None)]
         self._current, self._open = self.elements[0], Counter()
+        self._article_has_begun = False
         position = 0
         for found in MARKUP.finditer(html):
             self._add_text(html[position : found.start()])
@@ -105,21 +145,23 @@ class Page:
             elif found["name"]:
                 self._start(found["name"].lower(), found["attributes"])
         self._add_text(html[position:])
+        self._find_links()
         self._find_furniture()
 
-    def declared_content(self) -> Element | None:
-        """The element that the page itself calls its content, if it has one with words."""
-        words = Counter()
-        for text, element in self.tokens:
-            words[element] += len(text.split()) if text and not element.is_furniture else 0
-        for element in self.elements[:0:-1]:
-            words[element.parent] += words[element]
+    def declared_content(self) -> frozenset[Element]:
+        """The element with words that the page calls its content, or all parts of a split body."""
+        words = self._words_outside({one for one in self.elements if one.is_furniture})
         marked = [element for element in self.elements if element.mark and words[element]]
-        if sum(element.mark == ARTICLE for element in marked) > 1:
+        articles = frozenset(element for element in marked if element.mark == ARTICLE)
+        if len(articles) > 1 and all(element.is_body_part for element in marked):
+            return articles
+        if len(articles) > 1:
             # Teasers for other pages are articles too, but short and without the page's title.
             everything = words[self.elements[0]]
             marked = [one for one in marked if one.holds_title or 3 * words[one] > everything]
-        return max(marked, key=lambda one: (one.holds_title, one.mark, words[one]), default=None)
+        if not marked:
+            return frozenset()
+        return frozenset({max(marked, key=lambda one: (one.holds_title, one.mark, words[one]))})
 
     def wordiest_container(self) -> Element | None:
         """The container with the most running text in or just below it; the title's counts more."""
@@ -134,11 +176,11 @@ class Page:
                     titled.add(holder)
         return max(credit, key=lambda one: credit[one] * (1 + 2 * (one in titled)), default=None)
 
-    def subtree(self, top: Element | None) -> set[Element]:
-        """An element and all that it holds."""
+    def subtree(self, tops: Collection[Element | None]) -> set[Element]:
+        """Some elements and all that they hold."""
         inside = set()
         for element in self.elements:
-            if element is top or element.parent in inside:
+            if element in tops or element.parent in inside:
                 inside.add(element)
         return inside
 
@@ -147,14 +189,23 @@ class Page:
             text = unescape(LONG_REFERENCE.sub(r"&#0\1", text))
         if text:
             self.tokens.append((text, self._current))
-            self._current.words += len(text.split())
+            words = len(text.split())
+            self._current.own_words += words
+            if words and self._current.nearest_block().name not in HEADINGS:
+                self._article_has_begun = True
 
     def _start(self, name: str, attributes: str) -> None:
         if name in BLOCKS and self._open["p"]:
             self._end("p")
-        if name in UNNESTED and self._current.name == name:
+        if name == self._current.name == "a":
             self._end(name)
+        while name in ENDED_BY and (block := self._current.nearest_block().name) in ENDED_BY[name]:
+            self._end(block)
         element = _described(name, attributes, self._current)
+        if element.mark == ARTICLE and self._current.within != ARTICLE:
+            self._article_has_begun = False
+        elif name == "article" and self._article_has_begun:
+            element.hints |= {"comment"}
         self.elements.append(element)
         self.tokens.append((None, element))
         if name not in VOID and (name in BLOCKS or not attributes.endswith("/")):
@@ -168,18 +219,59 @@ class Page:
         while self._open[name] > remaining >= 0:
             self.tokens.append((None, self._current))
             self._open[self._current.name] -= 1
+            self._current.is_closed = self._current.name == name
             self._current = self._current.parent
 
+    def _find_links(self) -> None:
+        """A link that is never closed doesn't reach into the blocks that follow it."""
+        enclosed = self.subtree({one for one in self.elements if one.is_link and one.is_closed})
+        for element in self.elements[1:]:
+            goes_on = element.parent.in_link and element.name not in BLOCKS
+            element.in_link = element.is_link or goes_on or element in enclosed
+
     def _find_furniture(self) -> None:
         root, *others = self.elements
+        root.words = root.own_words
         for element in reversed(others):
+            element.words += element.own_words
             element.parent.words += element.words
             element.parent.holds_title |= element.holds_title
             element.parent.holds_mark |= element.holds_mark or bool(element.mark)
+        named = {one for one in others if one.hints and not _wraps_page(one, root)}
+        hidden = {one for one in others if one.is_furniture}
+        buried = self._buried_content(named, hidden)
         for element in others:
-            if element.parent.is_furniture or element.hints and not _wraps_page(element, root):
+            if element is not buried and (element in named or element.parent.is_furniture):
                 element.is_furniture = True
 
+    def _buried_content(self, named: set[Element], hidden: set[Element]) -> Element | None:
+        """Declared content that only a layout or a missing end tag has put inside furniture.
+
+        It must have more words than all that is in sight, and the title if one is.
+        """
+        doubtful = {one for one in named if one.holds_mark and _may_be_layout(one)}
+        if not doubtful:
+            return None
+        furniture = self.subtree(named | hidden)
+        in_sight = [one for one in self.elements if one not in furniture]
+        words = self._words_outside(self.subtree(named - doubtful | hidden))
+        marked = (one for one in self.elements if one.mark and one in furniture)
+        content = max(marked, key=words.get)
+        lacks_title = not content.holds_title and any(one.name == "h1" for one in in_sight)
+        is_longest = words[content] > sum(one.own_words for one in in_sight)
+        return content if is_longest and not lacks_title else None
+
+    def _words_outside(self, excluded: set[Element]) -> dict[Element, int]:
+        """The words in and below each element, without those of the `excluded` ones."""
+        words = {one: 0 if one in excluded else one.own_words for one in self.elements}
+        for element in self.elements[:0:-1]:
+            words[element.parent] += words[element]
+        return words
+
+
+def _may_be_layout(element: Element) -> bool:
+    return element.hints <= LAYOUT_WORDS and (element.name in CONTAINERS or not element.is_closed)
+
 
 def _wraps_page(element: Element, root: Element) -> bool:
     """Layouts put whole pages into forms, and into classes such as 'content-and-sidebar'."""
@@ -189,30 +281,45 @@ def _wraps_page(element: Element, root: Element) -> bool:
 
 
 def _described(name: str, attributes: str, parent: Element) -> Element:
-    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
-    role = values.get("role", name)
-    # The id of a heading repeats its words, and classes in code are for its colours.
-    keys = ("class",) if re.fullmatch("h[1-6]", name) else ("role", "id", "class")
-    names = [] if parent.in_code else " ".join(values.get(key, "") for key in keys).split()
-    telling = " ".join(each for each in names if not IDLE_NAME.match(each))
-    words = set(map(str.lower, NAME_WORD.findall(telling)))
-    hints = FURNITURE_WORDS & words | FURNITURE_ELEMENTS & {name}
-    if name == "article" and parent.within == ARTICLE:
-        hints |= {"comment"}
-    is_article = "article" in (name, role) or values.get("itemprop") == "articleBody"
-    mark = ARTICLE if is_article else MAIN if role == "main" else 0
-    within = max(mark, parent.within, MAIN if ARTICLE_WORDS & words else 0)
-    if within:
-        hints -= {"header"}
+    traits = _traits(name, attributes, parent.in_code)
+    within = max(traits.mark, parent.within, MAIN if traits.names_article else 0)
     return Element(
         name,
         parent,
         parent.holder(),
-        mark,
-        frozenset() if name in ("html", "body", "main") else hints,
+        parent.nearest_block(),
+        traits.mark,
+        traits.hints - {"header"} if within else traits.hints,
         within,
-        in_link=parent.in_link or name == "a" and "href" in values,
+        is_body_part=traits.is_article_body and parent.within != ARTICLE,
+        is_link=traits.is_link,
         in_code=parent.in_code or name in ("code", "pre"),
-        is_furniture="hidden" in values or bool(INVISIBLE.search(values.get("style", ""))),
+        is_furniture=traits.is_hidden,
         holds_title=name == "h1",
     )
+
+
+def _traits(name: str, attributes: str, in_code: bool) -> Traits:
+    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+    role = values.get("role", name)
+    # The id of a heading repeats its words, and classes in code are for its colours.
+    keys = ("class",) if name in HEADINGS else ("role", "id", "class", "itemprop")
+    names = [] if in_code else " ".join(values.get(key, "") for key in keys).split()
+    telling = " ".join(each for each in names if not IDLE_NAME.match(each))
+    words = set(map(str.lower, NAME_WORD.findall(telling)))
+    if name in CONTAINERS:
+        # A label counts only as a whole, because a longer one may be the article's title.
+        words.add(values.get("aria-label", "").lower())
+    if "data-ad-slot" in values or "data-ad-unit" in values:
+        words.add("ad")
+    hints = FURNITURE_WORDS & words | FURNITURE_ELEMENTS & {name}
+    is_article, is_body = "article" in (name, role), values.get("itemprop") == "articleBody"
+    is_unseen = "hidden" in values or not UNSEEN_CLASSES.isdisjoint(names)
+    return Traits(
+        mark=ARTICLE if is_article or is_body else MAIN if role == "main" else 0,
+        hints=frozenset() if name in ("html", "body", "main") else hints,
+        names_article=bool(ARTICLE_WORDS & words),
+        is_article_body=is_body and not is_article,
+        is_link=name == "a" and "href" in values,
+        is_hidden=is_unseen or bool(INVISIBLE.search(values.get("style", ""))),
+    )

@@ -140,10 +140,56 @@ def test_layouts_unlike_the_labelled_ones(weights, template):
     assert main_text(template.format(*blocks, other=other), weights) == "\n\n".join(blocks)
 
 
+AWKWARD_PAGES = {
+    "labelled_advert": "<article><p>{0}<div aria-label=Advertisement>{other}</div><p>{1}</article>",
+    "labelled_text": "<article><section aria-label='On social life'><p>{0}</section><p>{1}",
+    "advert_slot": "<article><p>{0}<div data-ad-slot=3>{other}</div><p>{1}</article>",
+    "microdata": "<article><p>{0}<p>{1}<div itemprop=comment>{other}</div></article>",
+    "german": "<article><p>{0}<div class=werbung>{other}</div><p>{1}<div id=kommentare>{other}",
+    "unseen": "<article><p>{0}<i class=sr-only>{other}</i><noembed>{other}</noembed><p>{1}",
+    "page_builder": "<main><div class=elementor-widget>{0}</div><div class=elementor-widget>{1}",
+    "split_body": "<p itemprop=articleBody>{0}<aside>{other}</aside><p itemprop=articleBody>{1}",
+    "doubled_article": "<article><article><p>{0}<p>{1}</article><article>{other}</article>",
+    "wrapper": "<div id=sidebar-layout><main><p>{0}<p>{1}</main></div><aside>{long}",
+    "form": "<form><article><p>{0}<p>{1}</article></form><div id=comments><article>{long}",
+    "teaser": "<div><h1>{0}</h1><p>{1}</div><div class=sidebar><article>{other}</article>",
+    "open_menu": "<nav><a href=x>{other}</a><main><p>{0}<p>{1}</main>",
+    "open_header": "<header>The site<article><p>{0}<p>{1}</article><footer>{long}</footer>",
+    "open_link": "<a href=x>Home<div><p>{0}<p>{1}</div>",
+    "open_item": "<ul><li class=ad><b>{other}<li><p>{0}<p>{1}</ul>",
+    "open_term": "<dl><dt class=ad>{other}<dd>{0}<dd>{1}</dl>",
+    "open_cell": "<table><tr><td class=ad><b>{other}<tr><td><p>{0}<p>{1}</table>",
+}
+
+
+@pytest.mark.parametrize("name", AWKWARD_PAGES)
+def test_awkward_markup_loses_no_article_and_lets_no_furniture_in(weights, name):
+    blocks = [prose(1, 60), prose(2, 20)]
+    html = AWKWARD_PAGES[name].format(*blocks, other=prose(3, 30), long=prose(4, 600))
+    assert main_text(html, weights) == "\n\n".join(blocks)
+
+
+@given(
+    st.lists(
+        st.sampled_from(
+            """<article> </article> <main> <nav> </nav> <form> <div> </div> <h1> </h1> <p> </p> <li>
+            <td> <tr> <dd> <b> </b> </a> <br> </html> </body> word word word""".split()
+            + ["<a href=x>", "<div class=sidebar>", "<p hidden>", "<div itemprop=articleBody>"]
+        ),
+        max_size=40,
+    )
+)
+def test_any_soup_of_tags_gives_some_of_its_words_in_order(weights, parts):
+    html = "".join(f" {place} " if part == "word" else part for place, part in enumerate(parts))
+    places = list(map(int, main_text(html, weights).split()))
+    assert places == sorted(set(places)) and all(parts[place] == "word" for place in places)
+
+
 def test_hostile_pages_take_linear_time(weights):
     start = process_time()
     for unit in ("<div>x", "<b></i>", "<a x='", "<!--", "<script ", "<", "<li><b>", "&#", "<a ="):
         main_text(unit * 20_000, weights)
+    main_text("<form><main>x" * 10_000, weights)
     assert process_time() - start < 20
 
 
