@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from leadmill.operators.merge import insert_unseen
 from leadmill.operators.skew import lookup_join
 from leadmill.plans.attribution.positional import attribution_table
 from leadmill.plans.graph.access import StoredGraph
+from leadmill.plans.graph.timelines import TimelineStore
 from leadmill.plans.leads.identity import identity_links, with_clusters
 from leadmill.session import run_together
 from leadmill.sources.dumps import read_dump, read_table
@@ -27,10 +29,26 @@ ERASURE_ORDER = (
 )
 
 
-def erase_leads(spark: SparkSession, input_dir: str, graph_dir: str, requests: str) -> DataFrame:
-    """Erase the leads that a Parquet or CSV table lists in its column dealid; see `erase`."""
-    listed = read_table(spark, requests, "dealid bigint")
-    return erase(StoredGraph(spark, graph_dir), read_dump(spark, input_dir, "deals"), listed)
+def erase_leads(
+    spark: SparkSession,
+    input_dir: str,
+    graph_dir: str,
+    requests: str,
+    timelines_dirs: Sequence[str] = (),
+) -> DataFrame:
+    """Erase the leads that a Parquet or CSV table lists in its column dealid; see `erase`.
+
+    `timelines_dirs` are output folders of `lead_timelines`. They lose all leads that were ever
+    erased from the graph. If one holds no timelines, nothing is erased anywhere.
+    """
+    graph, listed = StoredGraph(spark, graph_dir), read_table(spark, requests, "dealid bigint")
+    stores = [TimelineStore.under(spark, folder) for folder in timelines_dirs]
+    for store in stores:
+        store.latest()
+    report = erase(graph, read_dump(spark, input_dir, "deals"), listed)
+    for store in stores:
+        store.erase(graph.erased_table.read())
+    return report
 
 
 def erase(graph: StoredGraph, deals: DataFrame, requests: DataFrame) -> DataFrame:

@@ -19,10 +19,13 @@ from leadmill.sources import files
 from leadmill.sources.bucketed import BucketedTable, buckets_for, month_number, months_between
 from leadmill.sources.outputs import Outputs
 from leadmill.sources.schemas import pad_to_schema
+from leadmill.sources.scrubbing import scrub
 
 # The events of one day follow each other in this order.
 EVENT_TYPES = ("created", "touch", "call", "sold")
 
+EVENTS, ADDRESSES = "events", "addresses"
+
 TIMELINE_SCHEMA = """
     dealid bigint, seq bigint, event_date date, event_type string, campaign_id bigint,
     dispid bigint, outcome string, last_campaign_id bigint, days_since_touch bigint"""
@@ -37,7 +40,7 @@ def lead_timelines(
     before it, and the days since then. A stopped run leaves the previous timelines whole.
     """
     graph = open_graph(spark, input_dir, graph_dir)
-    store = TimelineStore(spark, Outputs(spark, output_dir).path("lead_timelines"))
+    store = TimelineStore.under(spark, output_dir)
     timelines = graph.per_lead(lambda leads: number_events(lead_events(leads), leads.layout))
     store.replace(timelines, graph.contacts(), buckets_for(graph.size_in_bytes()))
     return store.find()
@@ -55,7 +58,7 @@ def look_up_timelines(
 
     `timelines_dir` is the output folder of `lead_timelines`. Conditions may be combined.
     """
-    store = TimelineStore(spark, Outputs(spark, timelines_dir).path("lead_timelines"))
+    store = TimelineStore.under(spark, timelines_dir)
     return store.find(dealid, email, after, before).orderBy("dealid", "seq")
 
 
@@ -106,6 +109,17 @@ class TimelineStore:
     spark: SparkSession
     location: str
 
+    @classmethod
+    def under(cls, spark: SparkSession, output_dir: str | None) -> TimelineStore:
+        """The store in an output folder, or in scratch space if none is given."""
+        return cls(spark, Outputs(spark, output_dir).path("lead_timelines"))
+
+    def latest(self) -> dict:
+        """The record of the version that counts. Raises `FileNotFoundError` if there is none."""
+        if not (record := files.last_record(self.spark, f"{self.location}/commits")):
+            raise FileNotFoundError(f"{self.location} holds no timelines")
+        return record
+
     def replace(self, timelines: DataFrame, contacts: DataFrame, buckets: int) -> None:
         """Write a new version, which counts once it is whole."""
         record = {"version": uuid4().hex, "buckets": buckets}
@@ -123,9 +137,7 @@ class TimelineStore:
         before: date | None = None,
     ) -> DataFrame:
         """The events that meet all given conditions, from just the files that can hold them."""
-        if not (record := files.last_record(self.spark, f"{self.location}/commits")):
-            raise FileNotFoundError(f"{self.location} holds no timelines")
-        events, addresses = self._tables(record)
+        events, addresses = self._tables(self.latest())
         if email is None:
             found = events.read() if dealid is None else events.look_up([dealid])
         else:
@@ -138,12 +150,18 @@ class TimelineStore:
             found = found.where(strictly_between("event_date", after, before))
         return found.drop(events.month)
 
+    def erase(self, leads: DataFrame) -> None:
+        """Take the emails and events of some distinct dealids out of every version."""
+        for name in (ADDRESSES, EVENTS):
+            scrub(f"{self.location}/{name}", leads)
+
     def _tables(self, record: dict) -> tuple[BucketedTable, BucketedTable]:
-        folder, buckets = f"{self.location}/{record['version']}", record["buckets"]
+        version, buckets = record["version"], record["buckets"]
+        events, addresses = (f"{self.location}/{name}/{version}" for name in (EVENTS, ADDRESSES))
         dated, addressed = f"{TIMELINE_SCHEMA}, month int", "email string, dealid bigint"
         return (
-            BucketedTable(self.spark, f"{folder}/events", dated, "dealid", buckets, "month"),
-            BucketedTable(self.spark, f"{folder}/addresses", addressed, "email", buckets),
+            BucketedTable(self.spark, events, dated, "dealid", buckets, "month"),
+            BucketedTable(self.spark, addresses, addressed, "email", buckets),
         )
 
 

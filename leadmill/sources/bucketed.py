@@ -56,6 +56,8 @@ class BucketedTable:
         name = self._catalogued()
         if self.month:
             self.spark.catalog.recoverPartitions(name)
+        # The session remembers the lengths of the files, which an erasure may have changed.
+        self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
     def look_up(self, keys: Sequence[int | str]) -> DataFrame:

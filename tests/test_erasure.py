@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadmill.plans.attribution.changes import attribution_changes
-from leadmill.plans.graph import erasure, history, loads, sales
+from leadmill.plans.graph import erasure, history, loads, sales, timelines
 from leadmill.plans.graph.access import StoredGraph
 from leadmill.plans.graph.sql_spec import LAST_MESSAGES_SQL
 from leadmill.plans.leads.cleansing import lead_mart_rows
@@ -60,6 +60,31 @@ def test_no_file_keeps_an_erased_lead_and_no_load_brings_it_back(spark, odd_dump
     assert not held & doomed
 
 
+def test_every_version_of_the_timelines_loses_all_who_were_erased(spark, dumps, out, tmp_path):
+    emails = {1: "ann@mail.example", 2: "ann@mail.example", 3: "bo@mail.example"}
+    emails |= {dealid: f"other{dealid}@mail.example" for dealid in range(4, 20)}
+    leads = [{"dealid": n, "email_address": emails[n], "datecr": "20190105"} for n in emails]
+    folder, stored = dumps(deals=leads), str(tmp_path / "time lines")
+
+    def found(**conditions):
+        events = timelines.look_up_timelines(spark, stored, **conditions)
+        return [row.dealid for row in events.collect()]
+
+    loads.merge_contacts(spark, folder, out)
+    for _ in range(2):
+        timelines.lead_timelines(spark, folder, out, stored)
+    assert found(email=emails[1]) == [1, 2]
+    with pytest.raises(FileNotFoundError, match="no timelines"):
+        erasure.erase_leads(spark, folder, out, request(tmp_path, 4), [f"{stored}-mistyped"])
+    erasure.erase_leads(spark, folder, out, request(tmp_path, 3))
+    erasure.erase_leads(spark, folder, out, request(tmp_path, 2), [stored])
+
+    others = list(range(4, 20))
+    assert {row["dealid"] for rows in all_rows(stored).values() for row in rows} == set(others)
+    assert found() == others
+    assert (found(email=emails[1]), found(dealid=3), found(email=emails[4])) == ([], [], [4])
+
+
 def test_a_stop_leaves_no_edge_without_its_contact(spark, dumps, out, tmp_path, monkeypatch):
     monkeypatch.setattr(scrubbing, "FILES_AT_ONCE", 1)
     shared = {"email_address": "ann@mail.example"}
