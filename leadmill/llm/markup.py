@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -77,6 +78,10 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 MAIN, ARTICLE = 1, 2
 
+# Templates repeat their start tags, so a task remembers this many of those that are short.
+REMEMBERED_TAGS = 4096
+SHORT_TAG = 256
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -281,7 +286,8 @@ def _wraps_page(element: Element, root: Element) -> bool:
 
 
 def _described(name: str, attributes: str, parent: Element) -> Element:
-    traits = _traits(name, attributes, parent.in_code)
+    read = _remembered_traits if len(name) + len(attributes) <= SHORT_TAG else _traits
+    traits = read(name, attributes, parent.in_code)
     within = max(traits.mark, parent.within, MAIN if traits.names_article else 0)
     return Element(
         name,
@@ -323,3 +329,6 @@ def _traits(name: str, attributes: str, in_code: bool) -> Traits:
         is_link=name == "a" and "href" in values,
         is_hidden=is_unseen or bool(INVISIBLE.search(values.get("style", ""))),
     )
+
+
+_remembered_traits = lru_cache(REMEMBERED_TAGS)(_traits)
