@@ -3,7 +3,9 @@
 The stored edge tables are ordered by the ids that rise with time, which keeps loads cheap but makes
 every report shuffle them by lead. The index pays for that shuffle once. Its three tables share
 their buckets of dealid, and each row carries the months in which its lead was created and sold.
-They are partitioned by the latter, so a report on a period's sales opens no other month's files.
+They are partitioned by the month of sale, and by that of creation where it is the later one, as it
+is for all unsold leads. So a report on a period's sales opens no other month's files, and one on
+its new leads opens none that were complete before it, at about two partitions a month.
 
 A lead with too many edges for one bucket is kept apart, in files that many tasks read.
 """
@@ -34,7 +36,8 @@ from leadmill.sources.bucketed import (
 
 CONTACTS, TOUCHES, CALL_EDGES = "contacts", "touches", "call_edges"
 SCHEMAS = {CONTACTS: CONTACT_SCHEMA, TOUCHES: TOUCH_SCHEMA, CALL_EDGES: CALL_EDGE_SCHEMA}
-MONTHS = {"created_month": "datecr", "sold_month": "salesdate"}
+PARTITIONS = ("sold_month", "later_created_month")
+MONTHS = ("created_month", *PARTITIONS)
 
 
 def sold_between(after: date | None, before: date | None) -> Column:
@@ -43,8 +46,10 @@ def sold_between(after: date | None, before: date | None) -> Column:
 
 
 def created_between(after: date, before: date) -> Column:
-    """The same for new leads. Ids rise with time, so Parquet skips the pages of most others."""
-    return months_between("created_month", after, before)
+    """The same for new leads, which lie under their month or under a sale that isn't earlier."""
+    filed_as_new = months_between("later_created_month", after, before)
+    sold_since = sold_between(after, None) & (F.col("later_created_month") == NO_MONTH)
+    return (filed_as_new | sold_since) & months_between("created_month", after, before)
 
 
 @dataclass(frozen=True)
@@ -79,7 +84,7 @@ class LeadIndex:
             if hot:
                 apart = rows.join(F.broadcast(hot), "dealid", "left_semi")
                 known = None if name == CONTACTS else F.broadcast(_read_apart(contacts))
-                _with_months(apart, known).write.parquet(_apart(table), partitionBy=table.month)
+                _with_months(apart, known).write.parquet(_apart(table), partitionBy=PARTITIONS)
                 rows = rows.join(F.broadcast(hot), "dealid", "left_anti")
             known = None if name == CONTACTS else contacts.read()
             table.write(_with_months(rows.repartition(buckets, "dealid"), known))
@@ -87,7 +92,7 @@ class LeadIndex:
         store(CONTACTS)
         run_together(self.spark, partial(store, TOUCHES), partial(store, CALL_EDGES))
         record = {"version": version, "commits": commits, "buckets": buckets, "has_hot": bool(hot)}
-        files.add_record(self.spark, f"{self.location}/commits", record)
+        files.add_record(self.spark, f"{self.location}/commits", record | {"months": MONTHS})
 
     def parts(self, commits: Sequence[int], months: Column | None = None) -> list[IndexPart]:
         """The index, or some months of it. It has no parts unless it is as of those `commits`."""
@@ -102,19 +107,22 @@ class LeadIndex:
         ]
 
     def _record(self, commits: Sequence[int]) -> dict | None:
-        record = files.last_record(self.spark, f"{self.location}/commits")
-        return record if record and record["commits"] == list(commits) else None
+        record = files.last_record(self.spark, f"{self.location}/commits") or {}
+        is_current = (record.get("commits"), record.get("months")) == ([*commits], [*MONTHS])
+        return record if is_current else None
 
     def _table(self, name: str, version: str, buckets: int) -> BucketedTable:
         schema = SCHEMAS[name] + "".join(f", {month} int" for month in MONTHS)
         folder = f"{self.location}/{name}/{version}"
-        return BucketedTable(self.spark, folder, schema, "dealid", buckets, "sold_month")
+        return BucketedTable(self.spark, folder, schema, "dealid", buckets, PARTITIONS)
 
 
 def _with_months(rows: DataFrame, indexed_contacts: DataFrame | None) -> DataFrame:
     """Edges with the months of their contacts, or contacts with their own."""
     if indexed_contacts is None:
-        return rows.withColumns({month: month_number(day) for month, day in MONTHS.items()})
+        created, sold = month_number("datecr"), month_number("salesdate")
+        later_created = F.when(created > sold, created).otherwise(NO_MONTH)
+        return rows.withColumns(dict(zip(MONTHS, (created, sold, later_created))))
     months = indexed_contacts.select("dealid", *MONTHS)
     return rows.join(months, "dealid", "left").fillna(NO_MONTH, list(MONTHS))
 

@@ -6,7 +6,10 @@ runs unchanged on the dumps, on the stored tables and on the index.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadmill.operators.responses import with_response_counts, with_response_counts_by_lead
 from leadmill.operators.skew import lookup_join
@@ -25,6 +28,10 @@ class LeadLayout:
         """The edges of the leads in `facts`, which has one row for each, with that row."""
         return lookup_join(edges, facts, "dealid")
 
+    def stack(self, *kinds: DataFrame) -> DataFrame:
+        """Several kinds of rows of leads as one table, with nulls where a kind lacks a column."""
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+
     def timeline(self, rows: DataFrame, *order: str) -> Timeline:
         """Each lead's rows in order."""
         return Timeline.of(rows, "dealid", *order)
@@ -46,6 +53,10 @@ class BucketedLayout(LeadLayout):
     def attach(self, edges: DataFrame, facts: DataFrame) -> DataFrame:
         return edges.join(facts.hint("shuffle_hash"), "dealid")
 
+    def stack(self, *kinds: DataFrame) -> DataFrame:
+        # A union keeps the buckets only if the key has lost the name of its table, by an alias.
+        return super().stack(*(rows.withColumn("dealid", F.col("dealid")) for rows in kinds))
+
     def timeline(self, rows: DataFrame, *order: str) -> Timeline:
         return Timeline("dealid", order, rows)
 

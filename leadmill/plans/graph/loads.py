@@ -204,7 +204,7 @@ def delete_campaign(
 
 
 def index_graph(spark: SparkSession, graph_dir: str, buckets: int | None = None) -> DataFrame:
-    """Index a stored graph by lead and month of sale, so that reports on it shuffle no edges.
+    """Index a stored graph by lead and month, so that reports on it shuffle no edges.
 
     The number of buckets follows the size of the graph unless it is given. Returns the contacts,
     touches and calls that the index holds for each month of sale; that of unsold leads is null.

@@ -75,13 +75,8 @@ def lead_events(graph: Graph) -> DataFrame:
     calls = graph.call_edges().select(
         "dealid", call, F.col("call_date").alias("event_date"), "dispid", "outcome"
     )
-    return (
-        graph.contacts()
-        .select("dealid", F.inline(milestones))
-        .unionByName(touches, allowMissingColumns=True)
-        .unionByName(calls, allowMissingColumns=True)
-        .where(F.col("event_date").isNotNull())
-    )
+    contacts = graph.contacts().select("dealid", F.inline(milestones))
+    return graph.layout.stack(contacts, touches, calls).where(F.col("event_date").isNotNull())
 
 
 def number_events(events: DataFrame, layout: LeadLayout = SCATTERED) -> DataFrame:
@@ -124,7 +119,7 @@ class TimelineStore:
         """Write a new version, which counts once it is whole."""
         record = {"version": uuid4().hex, "buckets": buckets}
         events, addresses = self._tables(record)
-        dated = timelines.withColumn(events.month, month_number("event_date"))
+        dated = timelines.withColumn("month", month_number("event_date"))
         emails = contacts.select("email", "dealid").dropna()
         run_together(self.spark, lambda: events.gather(dated), lambda: addresses.gather(emails))
         files.add_record(self.spark, f"{self.location}/commits", record)
@@ -146,9 +141,9 @@ class TimelineStore:
                 leads = leads.where(F.col("dealid") == dealid)
             found = _of_leads(events, leads)
         if after or before:
-            found = found.where(months_between(events.month, after, before))
+            found = found.where(months_between("month", after, before))
             found = found.where(strictly_between("event_date", after, before))
-        return found.drop(events.month)
+        return found.drop("month")
 
     def erase(self, leads: DataFrame) -> None:
         """Take the emails and events of some distinct dealids out of every version."""
@@ -160,7 +155,7 @@ class TimelineStore:
         events, addresses = (f"{self.location}/{name}/{version}" for name in (EVENTS, ADDRESSES))
         dated, addressed = f"{TIMELINE_SCHEMA}, month int", "email string, dealid bigint"
         return (
-            BucketedTable(self.spark, events, dated, "dealid", buckets, "month"),
+            BucketedTable(self.spark, events, dated, "dealid", buckets, ("month",)),
             BucketedTable(self.spark, addresses, addressed, "email", buckets),
         )
 

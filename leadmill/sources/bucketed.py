@@ -30,7 +30,7 @@ NO_MONTH = 0
 class BucketedTable:
     """Parquet in `folder`, sorted by `key` in each of its `buckets`. It is written once.
 
-    `month` may name the schema's last column, which holds a `month_number`.
+    `months` may name the schema's last columns, which hold a `month_number` each.
     """
 
     spark: SparkSession
@@ -38,7 +38,7 @@ class BucketedTable:
     schema: str
     key: str
     buckets: int
-    month: str | None = None
+    months: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame) -> None:
         """Store `rows` from the tasks that they are in, in a file for each bucket and month."""
@@ -48,13 +48,13 @@ class BucketedTable:
     def gather(self, rows: DataFrame) -> None:
         """Shuffle `rows` so that they `write` few files, but a large bucket by several tasks."""
         bucket = F.pmod(F.hash(self.key), F.lit(self.buckets))
-        place = ["_bucket", self.month] if self.month else ["_bucket"]
+        place = ("_bucket", *self.months)
         self.write(rows.withColumn("_bucket", bucket).hint("rebalance", *place).drop("_bucket"))
 
     def read(self) -> DataFrame:
         """A scan that Spark knows to be partitioned by the key."""
         name = self._catalogued()
-        if self.month:
+        if self.months:
             self.spark.catalog.recoverPartitions(name)
         # The session remembers the lengths of the files, which an erasure may have changed.
         self.spark.catalog.refreshTable(name)
@@ -73,7 +73,7 @@ class BucketedTable:
     def _catalogued(self) -> str:
         folder = files.full_path(self.spark, self.folder)
         name = f"leadmill_{sha256(folder.encode()).hexdigest()[:32]}"
-        months = f"PARTITIONED BY ({self.month})" if self.month else ""
+        months = f"PARTITIONED BY ({', '.join(self.months)})" if self.months else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet {months}
             CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets:d} BUCKETS
