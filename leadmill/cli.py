@@ -16,7 +16,16 @@ from leadmill.plans.attribution import changes, markov, positional, uplift
 from leadmill.plans.audiences import messaging, postal
 from leadmill.plans.calls import log, performance
 from leadmill.plans.cases import durations, events, process
-from leadmill.plans.graph import campaigns, compliance, erasure, history, loads, sales, timelines
+from leadmill.plans.graph import (
+    campaigns,
+    compliance,
+    erasure,
+    history,
+    loads,
+    pacing,
+    sales,
+    timelines,
+)
 from leadmill.plans.leads import cleansing, conversion, feeds, identity, overview
 from leadmill.plans.models import case_durations, note_types, open_scores, sale_scores, segments
 from leadmill.plans.quality import aliases, audits, call_loads, reconciliation
@@ -149,6 +158,8 @@ REPORTS: tuple[Job, ...] = (
     campaigns.approx_campaign_overlap,
     compliance.touches_after_opt_out,
     compliance.contact_pressure,
+    pacing.response_lags,
+    pacing.message_fatigue,
     positional.campaign_revenue_credit,
     markov.markov_attribution,
     uplift.campaign_uplift,

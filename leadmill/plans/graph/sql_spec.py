@@ -156,6 +156,34 @@ FROM (SELECT *, count(*) OVER (PARTITION BY dealid ORDER BY epoch_us(sent_at)
       FROM touch WHERE sent_at IS NOT NULL)
 GROUP BY dealid"""
 
+RESPONSE_LAGS_SQL = f"""{_GRAPH}
+SELECT channel, lag_days, count(*) AS conversions,
+       sum(count(*)) OVER (PARTITION BY channel ORDER BY lag_days)
+         / sum(count(*)) OVER (PARTITION BY channel) AS share_so_far
+FROM (SELECT channel, call_date - sent_at::DATE AS lag_days
+      FROM edge LEFT JOIN touch ON touch.dealid = edge.dealid AND sent_at::DATE < call_date
+      WHERE outcome = 'sale-sales completed' AND call_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY edge.dealid, dispid
+                                 ORDER BY sent_at DESC, campaign_id DESC) = 1)
+GROUP BY 1, 2"""
+
+MESSAGE_FATIGUE_SQL = f"""{_GRAPH},
+     sent AS (SELECT dealid, sent_at::DATE AS day FROM touch WHERE sent_at IS NOT NULL),
+     send_day AS (
+       SELECT DISTINCT dealid, day, count(*) OVER (PARTITION BY dealid ORDER BY day
+                RANGE INTERVAL 6 DAY PRECEDING) AS recent_messages
+       FROM sent),
+     followed AS (
+       SELECT recent_messages,
+              bool_or(outcome LIKE 'dnc%' AND call_date - day BETWEEN 1 AND 7) AS opts_out,
+              bool_or(outcome = 'sale-sales completed' AND call_date - day BETWEEN 1 AND 7) AS buys
+       FROM send_day LEFT JOIN edge USING (dealid) GROUP BY dealid, day, recent_messages
+       HAVING count(*) FILTER (outcome LIKE 'dnc%' AND call_date <= day) = 0)
+SELECT recent_messages, count(*) AS send_days, count(*) FILTER (opts_out) AS opted_out,
+       opted_out / send_days AS opt_out_rate, count(*) FILTER (buys) AS converted,
+       converted / send_days AS conversion_rate
+FROM followed GROUP BY 1"""
+
 EXACT_REACH_SQL = f"""{_GRAPH}
 SELECT 'campaign' AS grain, channel, campaign_id, NULL::DATE AS sent_month, count(*) AS touches,
        count(DISTINCT dealid) AS reach FROM touch GROUP BY channel, campaign_id

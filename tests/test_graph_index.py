@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from leadmill.operators.sizing import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from leadmill.plans.attribution import markov, positional
 from leadmill.plans.attribution.sql_spec import LINEAR_CREDIT_SQL, REVENUE_CREDIT_SQL
-from leadmill.plans.graph import campaigns, compliance, loads, sales, sql_spec, tables, timelines
+from leadmill.plans.graph import (
+    campaigns,
+    compliance,
+    loads,
+    pacing,
+    sales,
+    sql_spec,
+    tables,
+    timelines,
+)
 from leadmill.plans.graph.access import StoredGraph
 from leadmill.plans.graph.layout import BUCKETED, SCATTERED
 from leadmill.sources.schemas import pad_to_schema
@@ -33,6 +42,8 @@ REPORTS = {
     campaigns.email_campaign_engagement: sql_spec.EMAIL_CAMPAIGN_ENGAGEMENT_SQL,
     compliance.touches_after_opt_out: sql_spec.OPT_OUT_BREACHES_SQL,
     compliance.contact_pressure: sql_spec.CONTACT_PRESSURE_SQL,
+    pacing.response_lags: sql_spec.RESPONSE_LAGS_SQL,
+    pacing.message_fatigue: sql_spec.MESSAGE_FATIGUE_SQL,
     positional.campaign_revenue_credit: REVENUE_CREDIT_SQL,
     positional.attribute_linear: LINEAR_CREDIT_SQL,
     timelines.lead_timelines: sql_spec.LEAD_TIMELINES_SQL,
@@ -89,7 +100,8 @@ def test_large_inputs_are_neither_shuffled_by_lead_nor_written_on_the_way(spark,
     graph.build_index()
     reports = (
         campaigns.campaign_conversions, campaigns.email_campaign_engagement,
-        compliance.touches_after_opt_out, compliance.contact_pressure,
+        compliance.touches_after_opt_out, compliance.contact_pressure, pacing.response_lags,
+        pacing.message_fatigue,
     )
     with configured(spark, NO_BROADCAST | {SMALL_INPUT_BYTES: "0"}), watching_writes() as written:
         plans = [physical_plan(report(spark, "", graph.location)) for report in reports]
@@ -99,6 +111,16 @@ def test_large_inputs_are_neither_shuffled_by_lead_nor_written_on_the_way(spark,
     assert not any("hashpartitioning(dealid" in plan for plan in (*plans, *written))
 
 
+def test_stacked_touches_and_calls_keep_their_buckets_beside_broadcasts(spark, odd_dumps, graph):
+    def numbered(leads):
+        return timelines.number_events(timelines.lead_events(leads), leads.layout)
+
+    graph.build_index()
+    assert "Exchange" not in physical_plan(graph.per_lead(numbered))
+    for report in (timelines.lead_timelines, pacing.response_lags, pacing.message_fatigue):
+        assert assert_matches_sql(report(spark, "", graph.location), odd_dumps, REPORTS[report])
+
+
 def test_removal_effects_add_up_over_the_parts_of_the_index(spark, graph):
     def effects():
         rows = markov.markov_attribution(spark, "", graph.location)
@@ -143,6 +165,28 @@ def test_a_month_costs_the_same_after_ten_times_the_history(spark, tmp_path):
     assert cost(months=2) == cost(months=20)
 
 
+def test_a_month_of_new_leads_costs_the_same_after_ten_times_the_history(spark, tmp_path):
+    # Of five new leads, two never buy, and the others a month before, at once and a month later.
+    def cost(months):
+        graph = StoredGraph(spark, str(tmp_path / f"{months}"))
+        leads = spark.range(5 * months).selectExpr(
+            "id AS dealid",
+            "id AS dispid",
+            "'lms-x' AS outcome",
+            "add_months(date'2019-01-10', -(id div 5)) AS datecr",
+            "if(id % 5 < 3, add_months(datecr, id % 5 - 1), null) AS salesdate",
+        )
+        graph.contact_table.replace(pad_to_schema(leads, tables.CONTACT_SCHEMA))
+        graph.call_edge_table.replace(pad_to_schema(leads, tables.CALL_EDGE_SCHEMA))
+        graph.build_index()
+        report = sales.new_lead_activity(spark, "", graph.location)
+        steps = executed_steps(report)
+        assert rows_of(report, "dealid") == [(dealid,) for dealid in range(5)]
+        return total(steps, "numFiles"), total(steps, "numOutputRows", "Scan")
+
+    assert cost(months=2) == cost(months=20)
+
+
 def test_an_index_that_is_stale_or_unfinished_is_not_used(spark, out):
     def leads_and_source():
         report = sales.won_lead_activity(spark, "", out)

@@ -13,7 +13,7 @@ from leadmill.plans.calls import performance
 from leadmill.plans.calls import sql_spec as call_sql
 from leadmill.plans.cases import durations, events, process
 from leadmill.plans.cases import sql_spec as case_sql
-from leadmill.plans.graph import campaigns, compliance, loads, sales, timelines
+from leadmill.plans.graph import campaigns, compliance, loads, pacing, sales, timelines
 from leadmill.plans.graph import sql_spec as graph_sql
 from leadmill.plans.leads import cleansing, conversion, feeds, identity, overview
 from leadmill.plans.leads import sql_spec as lead_sql
@@ -91,6 +91,8 @@ SPECS = {
     campaigns.email_campaign_engagement: graph_sql.EMAIL_CAMPAIGN_ENGAGEMENT_SQL,
     compliance.touches_after_opt_out: graph_sql.OPT_OUT_BREACHES_SQL,
     compliance.contact_pressure: graph_sql.CONTACT_PRESSURE_SQL,
+    pacing.response_lags: graph_sql.RESPONSE_LAGS_SQL,
+    pacing.message_fatigue: graph_sql.MESSAGE_FATIGUE_SQL,
     positional.attribute_last_touch: attribution_sql.LAST_TOUCH_SQL,
     positional.attribute_first_touch: attribution_sql.FIRST_TOUCH_SQL,
     positional.attribute_linear: attribution_sql.LINEAR_CREDIT_SQL,
