@@ -7,12 +7,13 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadmill.sources.files import scratch_folder
 from leadmill.sources.outputs import Outputs
 
 # Features are hashed, so no list of values is ever gathered and unseen ones need no care.
@@ -57,7 +58,18 @@ def fit_logistic(
         standardization=False,
         maxIter=UNTIL_CONVERGED,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(rows))])
+    return PipelineModel([hasher, _without_summary(regression.fit(hasher.transform(rows)), rows)])
+
+
+def _without_summary(model: LogisticRegressionModel, rows: DataFrame) -> LogisticRegressionModel:
+    """A model fitted on `rows`, as it is read back from a file.
+
+    A fresh one carries its session to every task, inside its training summary, and Spark can't
+    serialise a session in which any job has used an `Observation`.
+    """
+    location = f"{scratch_folder(rows.sparkSession, 'model')}/regression"
+    model.write().session(rows.sparkSession).save(location)
+    return LogisticRegressionModel.load(location)
 
 
 def with_score(model: Transformer, rows: DataFrame) -> DataFrame:

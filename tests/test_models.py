@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from leadmill.plans.cases.sql_spec import CASE_DURATIONS_SQL
 from leadmill.plans.leads.overview import COUNT_COLUMNS
@@ -15,6 +17,12 @@ from tests.support.dumps import call
 from tests.support.odd_rows import odd_tables
 
 
+@pytest.fixture(scope="module", autouse=True)
+def after_an_observed_job(spark):
+    """Models must work in a session in which an export has counted its rows."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def area_under_roc(held_out, label):
     positives = held_out[label].sum()
     rank_sum = held_out.score.rank()[held_out[label] == 1].sum()
