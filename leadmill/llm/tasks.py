@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,10 @@ from leadmill.session import ship_package
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 20_000
 
+# A batch on its way to Python is held several times outside the JVM's heap, and Spark lets it grow
+# to 64 MB. Sessions that don't choose a size get that of three slices. No result depends on it.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
 type ArrayStep = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 type BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -46,20 +53,41 @@ def map_column(spark: SparkSession, step: ArrayStep, column: Column, returns: st
     `step` is broadcast with the model that it belongs to, so a worker unpacks it once and keeps
     its caches from task to task.
     """
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(step)
+    shared = _share(spark, step)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from shared.value(batches)
+        yield from _tidily(shared.value, batches)
 
     return F.arrow_udf(compute, returns)(column)
 
 
 def map_batches(rows: DataFrame, step: BatchStep, returns: str) -> DataFrame:
     """The rows that `step` makes of each partition; it is broadcast as in `map_column`."""
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(step)
-    return rows.mapInArrow(lambda batches: shared.value(batches), returns)
+    shared = _share(rows.sparkSession, step)
+    return rows.mapInArrow(lambda batches: _tidily(shared.value, batches), returns)
+
+
+def _share(spark: SparkSession, step: ArrayStep | BatchStep) -> Broadcast:
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return spark.sparkContext.broadcast(step)
+
+
+def _tidily[T](step: Callable[[Iterator[T]], Iterator[T]], batches: Iterator[T]) -> Iterator[T]:
+    yield from step(batches)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Return to the system what Arrow and NumPy have freed.
+
+    Their allocators keep it otherwise, and a worker outlives its tasks. So every worker, idle ones
+    too, would go on holding as much as the most demanding step that it ever ran.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def slices[T: (pa.Array, pa.RecordBatch)](
