@@ -20,7 +20,7 @@ from leadmill.operators.skew import lookup_join, repeatable
 from leadmill.sources.datasets import Dataset
 from leadmill.sources.files import materialize
 
-# Up to this many keys are looked up one by one, and more by the range that they span.
+# Up to this many keys of a small batch are looked up one by one, and others by their range.
 FEW_KEYS = 100
 
 # A table is sifted for a batch's keys if it is at least this many times as large as the batch.
@@ -124,9 +124,10 @@ def _candidates(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
         return stored
     # With literal bounds, Parquet skips whole pages and row groups.
     first = F.col(key[0])
-    values = batch.select(first).distinct().take(FEW_KEYS + 1)
-    if len(values) <= FEW_KEYS:
-        return stored.where(reduce(or_, (first == value for (value,) in values), F.lit(False)))
+    if reads_little(batch):
+        values = batch.select(first).distinct().take(FEW_KEYS + 1)
+        if len(values) <= FEW_KEYS:
+            return stored.where(reduce(or_, (first == one for (one,) in values), F.lit(False)))
     batch = repeatable(batch)
     in_range = first.between(*batch.agg(F.min(first), F.max(first)).first())
     if source_bytes(stored) < SIFTING_RATIO * source_bytes(batch):

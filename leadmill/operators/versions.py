@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(rows: DataFrame, *key: str, by: str = "loaded_at") -> DataFrame:
     """For each key, the row that is highest in `by`, nulls and all.
 
-    Rows that tie must be copies. As an aggregate, this shrinks a hot key before the shuffle.
+    Rows that tie must be copies. Spark cuts a hot key to one row per task before the shuffle.
     """
-    return _one_per_key(rows, key, "max_by", by)
+    return _one_per_key(rows, key, by, F.desc_nulls_last(by))
 
 
 def earliest_per_key(rows: DataFrame, *key: str, by: str = "loaded_at") -> DataFrame:
     """Like `latest_per_key`, for the row that is lowest in `by`."""
-    return _one_per_key(rows, key, "min_by", by)
+    return _one_per_key(rows, key, by, F.asc_nulls_last(by))
 
 
 def load_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
@@ -37,6 +37,8 @@ def load_batches(rows: DataFrame, batches: int) -> list[DataFrame]:
     return [*result, rows]
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, by: str) -> DataFrame:
-    values = [F.expr(f"{pick}(`{n}`, `{by}`) AS `{n}`") for n in rows.columns if n not in key]
-    return rows.groupBy(*key).agg(*values).select(*rows.columns)
+def _one_per_key(rows: DataFrame, key: Sequence[str], by: str, order: Column) -> DataFrame:
+    """Each key's first row in `order`. If `by` is null in all its rows, no value is known."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    known = {n: F.when(F.col(by).isNotNull(), F.col(n)) for n in rows.columns if n not in key}
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place").withColumns(known)

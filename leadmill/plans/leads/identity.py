@@ -37,7 +37,7 @@ def identity_links(deals: DataFrame) -> DataFrame:
     held = with_contact_points(deals).select(
         F.col("dealid").alias("a"), F.explode(points).alias("contact")
     )
-    held = held.where(F.col("contact").isNotNull())
+    held = measured(held.where(F.col("contact").isNotNull()))
     shared = (
         held.groupBy("contact")
         .agg(F.min("a").alias("b"), F.count("*").alias("holders"))

@@ -2,64 +2,119 @@
 
 A file that holds such a row is replaced by a copy of itself without it, under the same name and in
 the same order. So no path goes away, and commits, partitions and buckets all stay valid.
+
+Only keys are joined, which gives a bit for each place in a file. One task then streams each file
+past its bits, so whole rows are neither shuffled nor sorted, however many keys there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from hashlib import sha256
-from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadmill.operators.skew import lookup_join
 from leadmill.sources import files
 
+# Files are rewritten in portions, which bounds the 64-bit words of marks that are broadcast.
 FILES_AT_ONCE = 5000
+WORDS_AT_ONCE = 1 << 19
 RENAMES_AT_ONCE = 8
 ALL_PARQUET = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
+# Under these settings a task reads exactly one whole file, and writes its rows as they come.
+FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(1 << 40),
+    "spark.sql.files.openCostInBytes": str(1 << 40),
+    "spark.sql.files.maxPartitionNum": str(1 << 30),
+    "spark.sql.files.maxRecordsPerFile": "0",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+
 
 def scrub(folder: str, doomed: DataFrame) -> None:
     """Take out the rows that have one of the distinct keys in `doomed`.
 
-    The files must share a schema. Those without such a row aren't touched, so running it again
-    after a stop does only what is left.
+    The files must share a schema, and nothing else may change them meanwhile. Those without such a
+    row aren't touched, so running it again after a stop does only what is left.
     """
     spark, key = doomed.sparkSession, doomed.columns
     if not files.exists(spark, folder):
         return
     keys = spark.read.schema(doomed.schema).parquet(folder, **ALL_PARQUET)
-    found = lookup_join(keys.select(*key, "_metadata.file_path"), doomed, key, "left_semi")
-    for portion in batched(found.select("file_path").distinct().toLocalIterator(), FILES_AT_ONCE):
-        # Later runs also search what a lost one leaves here.
-        with files.draft_folder(spark, folder) as drafts:
-            rows = spark.read.parquet(folder, **ALL_PARQUET)
-            _rewrite(rows, [row.file_path for row in portion], doomed, drafts)
-
-
-def _rewrite(rows: DataFrame, uris: list[str], doomed: DataFrame, drafts: str) -> None:
-    spark = doomed.sparkSession
-    placed = rows.where(F.col("_metadata.file_path").isin(uris)).withColumns(
-        {"origin": F.sha2("_metadata.file_path", 256), "place": F.col("_metadata.row_index")}
+    first_rows = keys.where(F.col("_metadata.row_index") == 0)
+    uris = first_rows.select(_origin(), "_metadata.file_path")
+    with files.scratch_scope():
+        found = lookup_join(keys.select(*key, _origin(), *_place()), doomed, key, "left_semi")
+        location = f"{files.scratch_folder(spark, 'marks')}/marks"
+        marks = found.groupBy("origin", "_word").agg(F.bit_or("_bit").alias("_bits"))
+        marks.write.parquet(location)
+        sizes = spark.read.schema(marks.schema).parquet(location).groupBy("origin").count()
+        # One row for each file, which Spark's driver lists in any case.
+        for portion in _portions(sizes.join(uris, "origin", "left").collect()):
+            reader = _file_by_file(spark).read
+            # Later runs also search what a lost one leaves here.
+            with files.draft_folder(spark, folder) as drafts:
+                rows = reader.parquet(folder, **ALL_PARQUET)
+                _rewrite(rows, portion, reader.schema(marks.schema).parquet(location), drafts)
+
+
+def _origin() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("origin")
+
+
+def _place() -> tuple[Column, Column]:
+    """The word and the bit in it that stand for a row's place in its file."""
+    word, bit = "_metadata.row_index div 64", "shiftleft(1L, int(_metadata.row_index % 64))"
+    return F.expr(word).alias("_word"), F.expr(bit).alias("_bit")
+
+
+def _portions(marked: Iterable[Row]) -> Iterator[list[tuple[int, str]]]:
+    portion, total = [], 0
+    for origin, words, uri in marked:
+        if portion and (len(portion) == FILES_AT_ONCE or total + words > WORDS_AT_ONCE):
+            yield portion
+            portion, total = [], 0
+        portion.append((origin, uri))
+        total += words
+    if portion:
+        yield portion
+
+
+def _file_by_file(spark: SparkSession) -> SparkSession:
+    """A session like `spark` but for `FILE_BY_FILE`, so that other jobs keep their settings."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for setting, value in (changed | FILE_BY_FILE).items():
+        session.conf.set(setting, value)
+    return session
+
+
+def _rewrite(
+    rows: DataFrame, portion: list[tuple[int, str]], marks: DataFrame, drafts: str
+) -> None:
+    spark, (origins, uris) = rows.sparkSession, zip(*portion)
+    kept = (
+        rows.where(F.col("_metadata.file_path").isin(*uris))
+        .select("*", _origin(), *_place())
+        .join(F.broadcast(marks.where(F.col("origin").isin(*origins))), ["origin", "_word"], "left")
+        .where(F.zeroifnull("_bits").bitwiseAND(F.col("_bit")) == 0)
     )
-    kept = lookup_join(placed, doomed, doomed.columns, "left_anti")
-    ordered = kept.repartition("origin").sortWithinPartitions("origin", "place")
-    writer = ordered.select(*rows.columns, "origin").write.option("maxRecordsPerFile", 0)
-    writer.parquet(f"{drafts}/kept", partitionBy="origin")
+    kept.select(*rows.columns, "origin").write.parquet(f"{drafts}/kept", partitionBy="origin")
     rows.limit(0).write.parquet(f"{drafts}/empty")
     empty = files.read_bytes(spark, _file_in(spark, f"{drafts}/empty"))
 
-    def put_in_place(uri: str) -> None:
-        own = f"{drafts}/kept/origin={sha256(uri.encode()).hexdigest()}"
+    def put_in_place(origin: int, uri: str) -> None:
+        own = f"{drafts}/kept/origin={origin}"
         if not files.exists(spark, own):
             files.create(spark, f"{own}/empty.parquet", empty)
         files.replace_content(spark, unquote(uri), _file_in(spark, own))
 
     with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        list(pool.map(put_in_place, uris))
+        list(pool.map(put_in_place, origins, uris))
 
 
 def _file_in(spark: SparkSession, folder: str) -> str:

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,6 +19,8 @@ from leadmill.sources import files, scrubbing
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
 from tests.support.dumps import call
 from tests.support.failures import Stopped
+from tests.support.plans import watching_writes
+from tests.support.settings import AS_AT_SCALE, configured
 
 
 def all_rows(location):
@@ -116,3 +119,27 @@ def test_a_stop_leaves_no_edge_without_its_contact(spark, dumps, out, tmp_path,
     with mock.patch.object(files, "replace_content", side_effect=Stopped):
         erasure.erase_leads(spark, folder, out, requests)
     assert leads_of(graph.erased_table.read()) == {1: 1, 2: 1, 99: 1}
+
+
+def test_scrubbed_files_keep_their_order_without_a_shuffle_or_a_sort(spark, tmp_path):
+    leads = {"mixed": [None, *range(3000, 0, -1)] * 2, "doomed": [3] * 70, "clean": [1, 2]}
+    for name, dealids in leads.items():
+        table = pa.table({"dealid": dealids, "note": list(map(str, range(len(dealids))))})
+        pq.write_table(table, tmp_path / f"{name}.parquet", row_group_size=500)
+    before, clean = all_rows(tmp_path), (tmp_path / "clean.parquet").read_bytes()
+    doomed, small_splits = range(0, 3001, 3), {"spark.sql.files.maxPartitionBytes": "16k"}
+    with configured(spark, AS_AT_SCALE | small_splits), watching_writes() as written:
+        scrubbing.scrub(str(tmp_path), spark.range(0, 3001, 3).toDF("dealid"))
+        assert small_splits.items() <= spark.conf.getAll.items()
+    assert all_rows(tmp_path) == {
+        path: [row for row in rows if row["dealid"] not in doomed] for path, rows in before.items()
+    }
+    assert (tmp_path / "clean.parquet").read_bytes() == clean
+    (copying,) = [plan for plan in written if "note#" in plan and "FileScan" in plan]
+    assert "Exchange hashpartitioning" not in copying and "Sort" not in copying
+
+
+def test_portions_of_files_are_bounded_by_their_marks(monkeypatch):
+    monkeypatch.setattr(scrubbing, "WORDS_AT_ONCE", 10)
+    marked = [(1, 30, "a"), (2, 4, "b"), (3, 6, "c"), (4, 1, "d")]
+    assert list(scrubbing._portions(marked)) == [[(1, "a")], [(2, "b"), (3, "c")], [(4, "d")]]
