@@ -31,9 +31,9 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(source.stats().sizeInBytes()) for source in sources)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all sources of the plan together are small."""
-    return source_bytes(rows) < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
+def reads_little(rows: DataFrame, weight: int = 1) -> bool:
+    """Whether all sources of the plan together are small, if each byte counts `weight` times."""
+    return weight * source_bytes(rows) < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadmill.functions.parsing import compact_date, whole_number
 from leadmill.functions.text import computed_once
-from leadmill.operators.skew import lookup_join, pair_join
+from leadmill.operators.sizing import reads_little
+from leadmill.operators.skew import hot_keys, lookup_join, pair_join
 from leadmill.operators.versions import earliest_per_key, latest_per_key
+from leadmill.sources.files import materialize
 from leadmill.sources.schemas import pad_to_schema
 
 EMAIL, SMS, MAIL = "email", "sms", "mail"
@@ -46,6 +49,11 @@ ENGAGEMENT_COLUMNS = (
     "sent_at", "is_read", "date_read", "open_source", "open_count", "last_opened", "copy_id",
 )
 
+# A recipient line shrinks to a few bytes, so Spark, which sizes tasks by bytes, would give one task
+# millions. Their bytes therefore weigh more than others, and many lines are dealt out by number.
+LINE_BYTE_WEIGHT = 16
+LINES_PER_TASK = 250_000
+
 
 def contact_rows(leads: DataFrame) -> DataFrame:
     """Cleansed leads as contacts. Attributes that `leads` doesn't have are null."""
@@ -127,7 +135,7 @@ def list_touch_rows(
     name = ["channel", "campaign_name"]
     mailings = manifest.join(campaigns.select(*name, "campaign_id"), name).drop("campaign_name")
     lines = recipients.where(F.col("dealid").isNotNull())
-    touches = lookup_join(lines, mailings, "filename").drop("filename").distinct()
+    touches = _distinct_touches(lines, mailings)
     # Without repeats, a lead has at most one row per mailing, so this join cannot be skewed.
     return pad_to_schema(touches.join(contacts, "dealid", "left_semi"), TOUCH_SCHEMA)
 
@@ -172,6 +180,19 @@ def email_touch_totals(sends: DataFrame, campaigns: DataFrame, contacts: DataFra
     return lookup_join(contacts.select("dealid", "email"), per_address, "email").drop("email")
 
 
+def _distinct_touches(lines: DataFrame, mailings: DataFrame) -> DataFrame:
+    """The distinct touches of recipient lines; if these are many, by lead in bounded tasks."""
+    if reads_little(lines, LINE_BYTE_WEIGHT):
+        return lookup_join(lines, mailings, "filename").drop("filename").distinct()
+    # Unless the planner sees how few the mailings are, it broadcasts the lines to one task.
+    touches = lookup_join(lines, materialize(mailings), "filename").drop("filename")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(lines.count() / LINES_PER_TASK), cores)
+    if hot_keys(lines, "dealid") is None:
+        return touches.repartition(tasks, "dealid").distinct()
+    return touches.repartition(tasks, *LIST_TOUCH_KEY).distinct().repartition(tasks, "dealid")
+
+
 def _current_sends(sends: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The latest version of each send of a known campaign to an address."""
     addressed = sends.dropna(subset=["email_id", "email_address"])

@@ -4,14 +4,17 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadmill.plans.graph import tables
 from leadmill.plans.graph.access import StoredGraph
 from leadmill.plans.graph.pacing import message_fatigue, response_lags
 from leadmill.rules import DEFAULT_RULES
+from leadmill.sources.files import materialize
 from leadmill.sources.schemas import pad_to_schema
 from leadmill.terms import COMPLETED_SALE as SALE
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.settings import configured
 
 OPT_OUT = "dnc-do not call"
 
@@ -68,6 +71,26 @@ def test_both_windows_can_be_widened_but_not_emptied(spark, history):
         message_fatigue(spark, "", history, within_days=0)
 
 
+@pytest.mark.parametrize("repeats", [10, 300_000], ids=["even", "hot_lead"])
+def test_no_task_gets_many_recipients_however_well_they_compress(spark, repeats):
+    lists = spark.range(4).selectExpr(
+        "'sms' AS channel",
+        "string(id) AS campaign_name",
+        "string(id) AS filename",
+        "timestamp_ntz'2019-01-01' AS sent_at",
+        "string(null) AS list_group",
+    )
+    campaigns = lists.selectExpr("channel", "campaign_name", "bigint(filename) AS campaign_id")
+    lines = spark.range(800_000 + repeats).selectExpr(
+        "string(id % 4) AS filename", "xxhash64(if(id < 800000, id div 4, 0L)) AS dealid"
+    )
+    contacts = spark.range(190_000).selectExpr("xxhash64(id) AS dealid")
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        touches = tables.list_touch_rows(lists, materialize(lines), campaigns, contacts)
+        sizes = [size for _, size in touches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4 * 190_000 and max(sizes) <= 250_000
+
+
 @pytest.mark.parametrize("report", [response_lags, message_fatigue])
 def test_empty_dumps_give_no_rows(spark, empty_dumps, report):
     assert report(spark, empty_dumps).isEmpty()
