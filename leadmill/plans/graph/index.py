@@ -74,7 +74,7 @@ class LeadIndex:
         if (record := self._record(commits)) and buckets in (None, record["buckets"]):
             return
         version = uuid4().hex
-        buckets = buckets or buckets_for(max(map(source_bytes, tables.values())))
+        buckets = buckets or max(buckets_for(source_bytes(t), t.count()) for t in tables.values())
         leads = tables[TOUCHES].select("dealid").union(tables[CALL_EDGES].select("dealid"))
         hot = None if reads_little(leads) else hot_keys(leads, "dealid")
         contacts = self._table(CONTACTS, version, buckets)

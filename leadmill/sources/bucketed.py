@@ -20,6 +20,7 @@ from leadmill.sources import files
 from leadmill.sources.schemas import parse_schema, require_exact_schema
 
 BUCKET_BYTES = 512 << 20
+BUCKET_ROWS = 1_000_000
 FEWEST_BUCKETS, MOST_BUCKETS = 4, 100_000
 
 # The number of the month of rows that have no date.
@@ -83,9 +84,14 @@ class BucketedTable:
         return name
 
 
-def buckets_for(size_in_bytes: int) -> int:
-    """How many buckets suit a table of some size."""
-    return min(max(ceil(size_in_bytes / BUCKET_BYTES), FEWEST_BUCKETS), MOST_BUCKETS)
+def buckets_for(size_in_bytes: int, row_count: int = 0) -> int:
+    """How many buckets suit a table of some size.
+
+    Give its `row_count` if tasks will sort whole buckets: a row that takes a few bytes as Parquet
+    takes over a hundred there.
+    """
+    needed = ceil(max(size_in_bytes / BUCKET_BYTES, row_count / BUCKET_ROWS))
+    return min(max(needed, FEWEST_BUCKETS), MOST_BUCKETS)
 
 
 def month_number(day: Column | str) -> Column:

@@ -154,6 +154,18 @@ def test_a_hot_lead_is_read_by_many_tasks_and_shuffled_as_sums(spark, out):
     assert rows_of(report, "calls") == [(4,)] * 49 + [(40_004,)]
 
 
+def test_buckets_stay_small_however_well_the_edges_compress(spark, out):
+    graph = StoredGraph(spark, out)
+    contacts = spark.range(50_000).toDF("dealid")
+    calls = spark.range(4_800_000).selectExpr("id div 96 AS dealid")
+    graph.contact_table.replace(pad_to_schema(contacts, tables.CONTACT_SCHEMA))
+    graph.call_edge_table.replace(pad_to_schema(calls, tables.CALL_EDGE_SCHEMA))
+    graph.build_index()
+    by_file = graph.per_lead(lambda leads: leads.call_edges()).select(F.input_file_name())
+    sizes = [size for _, size in by_file.toDF("file").groupBy("file").count().collect()]
+    assert sum(sizes) == 4_800_000 and max(sizes) <= 1_000_000
+
+
 def test_a_month_costs_the_same_after_ten_times_the_history(spark, tmp_path):
     def cost(months):
         graph = monthly_graph(spark, str(tmp_path / f"{months}"), months)
