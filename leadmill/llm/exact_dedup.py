@@ -33,6 +33,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Otherwise every partition's database stays open, outside the heap, after the stream has ended.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 # If the hits of a batch lie in more files than this, all files are searched for them.

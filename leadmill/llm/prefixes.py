@@ -126,33 +126,40 @@ def _send_shingles(
 ) -> Iterator[pa.RecordBatch]:
     first_block = TaskContext.get().partitionId() << 32
     for block, docs in enumerate(slices(batches, BLOCK_BYTES), first_block):
-        sets = _shingle_sets(docs["text"], width)
-        roster = np.empty(len(docs), ROSTER)
-        roster["doc_id"], roster["size"] = docs["doc_id"].to_numpy(), sets.lengths()
-        roster["digest"][:, 0] = sets.sums()
-        roster["digest"][:, 1] = sets.with_values(_mix(sets.values)).sums()
-        roster["parities"] = _parities(sets)
-        # Two shingles may get one token. That can add candidates, but never lose one.
-        tokens = (sets.values >> np.uint64(32 - bucket_bits)).astype(np.int64)
-        order = tokens.argsort()
-        tokens, owners = tokens[order], sets.owners().astype(np.uint16)[order]
-        firsts, counts = runs(tokens)
-        yield _messages(
-            block=[block],
-            bucket=[-1 - block],
-            owners=[owners[np.repeat(counts > 1, counts)].tobytes()],
-            roster=[roster.tobytes()],
-        )
-        entries = {"tokens": tokens[firsts], "counts": counts, "owners": owners[firsts]}
-        starts, lengths = runs(entries["tokens"] >> 32)
-        yield _messages(
-            block=np.full(len(starts), block),
-            bucket=entries["tokens"][starts] >> 32,
-            **{
-                name: Ragged.of_lengths(values.astype(PACKED[name]), lengths).to_binary()
-                for name, values in entries.items()
-            },
-        )
+        yield from _send_block(width, bucket_bits, block, docs)
+
+
+def _send_block(
+    width: int, bucket_bits: int, block: int, docs: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    """One block's messages. Its arrays, many times its size, are gone before the next begins."""
+    sets = _shingle_sets(docs["text"], width)
+    roster = np.empty(len(docs), ROSTER)
+    roster["doc_id"], roster["size"] = docs["doc_id"].to_numpy(), sets.lengths()
+    roster["digest"][:, 0] = sets.sums()
+    roster["digest"][:, 1] = sets.with_values(_mix(sets.values)).sums()
+    roster["parities"] = _parities(sets)
+    # Two shingles may get one token. That can add candidates, but never lose one.
+    tokens = (sets.values >> np.uint64(32 - bucket_bits)).astype(np.int64)
+    order = tokens.argsort()
+    tokens, owners = tokens[order], sets.owners().astype(np.uint16)[order]
+    firsts, counts = runs(tokens)
+    yield _messages(
+        block=[block],
+        bucket=[-1 - block],
+        owners=[owners[np.repeat(counts > 1, counts)].tobytes()],
+        roster=[roster.tobytes()],
+    )
+    entries = {"tokens": tokens[firsts], "counts": counts, "owners": owners[firsts]}
+    starts, lengths = runs(entries["tokens"] >> 32)
+    yield _messages(
+        block=np.full(len(starts), block),
+        bucket=entries["tokens"][starts] >> 32,
+        **{
+            name: Ragged.of_lengths(values.astype(PACKED[name]), lengths).to_binary()
+            for name, values in entries.items()
+        },
+    )
 
 
 def _unpack(messages: pa.Table, *names: str) -> list[Ragged]:

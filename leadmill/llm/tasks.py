@@ -75,11 +75,13 @@ def _share(spark: SparkSession, step: ArrayStep | BatchStep) -> Broadcast:
 
 
 def _tidily[T](step: Callable[[Iterator[T]], Iterator[T]], batches: Iterator[T]) -> Iterator[T]:
+    # With one allocator for both, NumPy can use what Arrow has freed, and the other way round.
+    pa.set_memory_pool(pa.system_memory_pool())
     yield from step(batches)
-    _release_memory()
+    release_memory()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Return to the system what Arrow and NumPy have freed.
 
     Their allocators keep it otherwise, and a worker outlives its tasks. So every worker, idle ones

@@ -19,6 +19,7 @@ from leadmill.llm.tasks import SLICE_BYTES, map_column, spread, tokenizer_file,
 from leadmill.llm.words import WordTranslator, each, regroup, split_for_bpe
 
 WORDS_PER_CALL = 100
+BLOCK_BYTES = 2 * SLICE_BYTES
 
 
 def with_token_lengths(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -44,9 +45,9 @@ class TextEncoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         if _is_plain_byte_bpe(json.loads(definition)):
-            self._translator = WordTranslator(split_for_bpe, self._encode_words)
+            self._translator = WordTranslator(split_for_bpe, self._encode_words, BLOCK_BYTES)
         else:
-            self._translator = WordTranslator(_leave_whole, self._encode_each)
+            self._translator = WordTranslator(_leave_whole, self._encode_each, BLOCK_BYTES)
 
     @classmethod
     def load(cls, tokenizer_path: str | None = None) -> TextEncoder:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from leadmill.llm.ragged import Ragged
-from leadmill.llm.tasks import SLICE_BYTES, slices, text_sizes, texts_of
+from leadmill.llm.tasks import SLICE_BYTES, release_memory, slices, text_sizes, texts_of
 
 BLOCK_BYTES = 12 << 20
 MEMO_BYTES = 48 << 20
@@ -78,14 +78,17 @@ def each(items: pa.Array, portion: int = 10_000) -> Iterator:
 
 
 def word_blocks[T: (pa.Array, pa.RecordBatch)](
-    batches: Iterable[T], split: Splitter, slice_bytes: int = SLICE_BYTES
+    batches: Iterable[T],
+    split: Splitter,
+    slice_bytes: int = SLICE_BYTES,
+    block_bytes: int | None = None,
 ) -> Iterator[tuple[pa.Array, list[tuple[T, Ragged]]]]:
     """For each block of texts: its distinct words, and its slices with their words' numbers."""
     block, size = [], 0
     for part in slices(batches, slice_bytes):
         block.append(part)
         size += int(text_sizes(part).sum()) + 64 * len(part)
-        if size >= BLOCK_BYTES:
+        if size >= (block_bytes or BLOCK_BYTES):
             yield _number_words(block, split)
             block, size = [], 0
     if block:
@@ -108,10 +111,17 @@ class WordTranslator:
 
     `translate` gets the distinct words of a block that weren't seen before. Results are
     remembered up to `MEMO_BYTES`; frequent words come early, so they are the ones that get in.
+    Working on a block takes several times its size, so a `translate` that gains nothing from
+    getting many words at once can choose fewer `block_bytes`. No result depends on them.
     """
 
-    def __init__(self, split: Splitter, translate: Callable[[pa.Array], Ragged]) -> None:
-        self._split, self._translate = split, translate
+    def __init__(
+        self,
+        split: Splitter,
+        translate: Callable[[pa.Array], Ragged],
+        block_bytes: int | None = None,
+    ) -> None:
+        self._split, self._translate, self._block_bytes = split, translate, block_bytes
         self._memo: list[tuple[pa.Array, Ragged]] = []
         self._memo_bytes = 0
 
@@ -119,18 +129,27 @@ class WordTranslator:
         self, batches: Iterable[T], slice_bytes: int = SLICE_BYTES
     ) -> Iterator[tuple[T, Ragged]]:
         """Each slice of the batches, in order, with one row of numbers per text."""
-        for words, parts in word_blocks(batches, self._split, slice_bytes):
-            table, rows = self._look_up(words)
-            for part, numbers in parts:
-                yield part, table.expand(numbers.with_values(rows[numbers.values]))
+        for words, parts in word_blocks(batches, self._split, slice_bytes, self._block_bytes):
+            release_memory()
+            yield from self._translated(words, parts)
+            release_memory()
+
+    def _translated[T](
+        self, words: pa.Array, parts: list[tuple[T, Ragged]]
+    ) -> Iterator[tuple[T, Ragged]]:
+        """Use up the slices of a block, so that none is still held when the next is read."""
+        table, rows = self._look_up(words)
+        while parts:
+            part, numbers = parts.pop(0)
+            yield part, table.expand(numbers.with_values(rows[numbers.values]))
 
     def _look_up(self, words: pa.Array) -> tuple[Ragged, np.ndarray]:
         """A table of translations, and each word's row in it."""
         known = pa.chunked_array([some for some, _ in self._memo], pa.string())
-        numbers = pc.index_in(known, words).fill_null(-1).to_numpy()
-        by_part = np.split(numbers, np.cumsum([len(some) for some, _ in self._memo], dtype=int))
-        tables = [old.take(np.flatnonzero(n >= 0)) for (_, old), n in zip(self._memo, by_part)]
-        found = numbers[numbers >= 0]
+        numbers = pc.index_in(known, words)
+        found, is_found = numbers.drop_null().to_numpy(), numbers.is_valid().to_numpy()
+        by_part = np.split(is_found, np.cumsum([len(some) for some, _ in self._memo], dtype=int))
+        tables = [old.take(np.flatnonzero(hits)) for (_, old), hits in zip(self._memo, by_part)]
         missing = np.delete(np.arange(len(words)), found)
         new_words = words.take(missing)
         tables.append(new := self._translate(new_words))
